@@ -1 +1 @@
-"""Column expressions. All are built from Spark functions and run inside the JVM."""
+"""Column expressions. All but those of ``python_lookups`` run inside the JVM."""

@@ -10,7 +10,7 @@ from itertools import batched, count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import attach
@@ -18,6 +18,8 @@ from tallyhouse.scratch import checkpoint
 
 # A task merges this many Arrow batches at a time: two million links at Spark's default size.
 BATCHES_PER_MERGE = 200
+# A search level with up to this many memberships is broadcast: some tens of megabytes of ids.
+BROADCAST_LIMIT_ROWS = 1_000_000
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -73,7 +75,7 @@ def _merge_linked_nodes(links: DataFrame, seed: int) -> DataFrame:
                 left, right = root[left], root[right]
             yield pa.record_batch({"node": nodes, "root": nodes[root]})
 
-    def draw(column: str):
+    def draw(column: str) -> Column:
         # On a single BIGINT this hash is one-to-one, so no two nodes draw the same number.
         return F.xxhash64(F.lit(seed), column)
 
@@ -117,25 +119,37 @@ def neighbour_counts(memberships: DataFrame) -> DataFrame:
     )
 
 
-def hops_from(memberships: DataFrame, source: int) -> DataFrame:
+def hops_from(
+    memberships: DataFrame, source: int | None, broadcast_limit: int = BROADCAST_LIMIT_ROWS
+) -> DataFrame:
     """Each ``member`` with its least number of ``hops`` from ``source``, or null if it has none.
 
     The search goes from members to their groups and on to those groups' members, one level at a
-    time. It reads ``memberships`` at every level, so they should be stored or checkpointed.
+    time. A level's number of memberships bounds both its members and its groups. While that is
+    small they are broadcast, and ``memberships`` is scanned but not shuffled.
     """
-    start = memberships.where(F.col("member") == source).select("member", F.lit(0).alias("hops"))
-    levels = [start.limit(1)]
-    for hops in count(1):
-        groups = memberships.join(levels[-1], "member", "left_semi").select("group").distinct()
-        reached = attach(memberships, groups, ["group"]).select("member", F.lit(hops).alias("hops"))
+    degrees = memberships.groupBy("member").agg(F.count("*").alias("degree"))
+    memberships = checkpoint(attach(memberships, degrees, ["member"]))
+
+    def at(hops: int | None, rows: DataFrame) -> DataFrame:
+        return rows.select("member", "degree", F.lit(hops).cast("int").alias("hops"))
+
+    levels: list[DataFrame] = []
+    reached = memberships.where(F.col("member") == source)
+    for hops in count():
         # A neighbour of the latest level is either new or in one of the last two levels.
-        level = checkpoint(_fewest_hops([reached, *levels[-2:]]).where(F.col("hops") == hops))
-        if level.isEmpty():
+        nearest = _fewest_hops([at(hops, reached), *levels[-2:]])
+        level = checkpoint(nearest.where(F.col("hops") == hops))
+        size = level.agg(F.sum("degree")).first()[0]
+        if not size:
             break
         levels.append(level)
-    everyone = memberships.select("member", F.lit(None).cast("int").alias("hops"))
-    return _fewest_hops([everyone, *levels])
+        shipped = F.broadcast if size <= broadcast_limit else lambda rows: rows
+        groups = memberships.join(shipped(level.select("member")), "member").select("group")
+        reached = attach(memberships, shipped(groups.distinct()), ["group"])
+    return _fewest_hops([at(None, memberships), *levels]).drop("degree")
 
 
 def _fewest_hops(levels: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, levels).groupBy("member").agg(F.min("hops").alias("hops"))
+    members = reduce(DataFrame.unionByName, levels).groupBy("member", "degree")
+    return members.agg(F.min("hops").alias("hops"))

@@ -50,6 +50,12 @@ class DateList:
         lists = upsert(carried, active, self.keys, on_conflict={self.dates: F.concat})
         return lists.withColumn("date", F.lit(day))
 
+    def rewind(self, snapshot: DataFrame, day: date) -> DataFrame:
+        """The snapshot of ``day``, from a later one."""
+        earlier = F.filter(self.dates, lambda active: active <= day)
+        known = snapshot.where(F.array_min(self.dates) <= day)
+        return known.withColumns({self.dates: earlier, "date": F.lit(day)})
+
 
 def as_map(rows: DataFrame, keys: Sequence[str], category: str, value: str) -> DataFrame:
     """Fold one row per key and category into one row per key, where ``value`` is a map.

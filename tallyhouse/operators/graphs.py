@@ -45,7 +45,7 @@ def with_properties(elements: DataFrame, schema: str) -> DataFrame:
     return parsed.select(*elements.drop("properties").columns, "_parsed.*", "properties")
 
 
-def meetings(members: DataFrame, group: str, member: str, slice_size: int = 1000) -> DataFrame:
+def meetings(members: DataFrame, group: str, member: str, slice_size: int = 256) -> DataFrame:
     """One row for each two members of a group: ``subject`` has the higher id, ``object`` the lower.
 
     Use this only where the pairs themselves are the result. ``connectivity`` answers questions

@@ -76,6 +76,14 @@ def pooled_retention(cohorts: DataFrame) -> DataFrame:
     return _with_active_share(cohorts.groupBy("days_since_first_active").agg(*counts))
 
 
+def retention_of_states(states: DataFrame) -> DataFrame:
+    """The ``pooled_retention`` from daily states, for when those are stored anyway."""
+    age = F.datediff("date", "first_active_date").alias("days_since_first_active")
+    is_active = F.col("daily_active_state").isin(STATES.new, STATES.retained, STATES.resurrected)
+    counts = (F.count("*").alias("num_users"), F.count_if(is_active).alias("active_users"))
+    return _with_active_share(states.groupBy(age).agg(*counts))
+
+
 def _with_active_share(curve: DataFrame) -> DataFrame:
     return curve.withColumn("pct_active", F.col("active_users") / F.col("num_users"))
 

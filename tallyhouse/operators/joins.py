@@ -20,8 +20,10 @@ def attach(
     lookup that was aggregated by the same key does not. Joining on a struct of the keys gives
     each side a shuffle of its own.
     """
-    key = F.struct(*keys).alias("_key")
-    keyed = lookup.where(all_present(*keys)).select(key, "*").drop(*keys)
+    key, has_key = F.struct(*keys).alias("_key"), all_present(*keys)
+    if how == "inner":
+        rows = rows.where(has_key)
+    keyed = lookup.where(has_key).select(key, "*").drop(*keys)
     return rows.select(key, "*").join(keyed, "_key", how).drop("_key")
 
 

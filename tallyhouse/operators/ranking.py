@@ -16,19 +16,21 @@ def least_first(*columns: str) -> list[Column]:
     return [F.asc_nulls_last(name) for name in dict.fromkeys(columns)]
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, rank: str = "rank"
+) -> DataFrame:
     """The first ``k`` rows of each key, numbered in ``rank``. Null keys are equal to each other.
 
     For ``k`` up to 1,000 Spark applies the limit in every input task before it shuffles, so a
     hot key sends its reducer ``k`` rows per input task, however many rows it has.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_rank", rank).where(F.col("_rank") <= k).toDF(*rows.columns, "rank")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(rank, place).where(F.col(rank) <= k)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One whole row per key. The choice is repeatable if ``order`` covers the other columns."""
-    return top_per_key(rows, keys, order, 1).toDF(*rows.columns, "_rank").drop("_rank")
+    return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column], k: int) -> DataFrame:

@@ -64,7 +64,7 @@ def best_stretch(
     length: int,
     page_size: int = 10_000,
 ) -> DataFrame:
-    """Per key, ``num_rows`` and ``best``: most rows meeting ``condition`` among ``length`` in a row.
+    """Per key, ``num_rows`` and ``best``: the most of ``length`` successive rows that qualify.
 
     The numbered rows are read in pages, each of which also gets the ``length - 1`` rows before it.
     """
@@ -77,7 +77,9 @@ def best_stretch(
         .withColumn("_page", F.explode(F.sequence(own_page, last_page)))
         .withColumn("_count", F.sum("_met").over(stretch))
         .groupBy(key)
-        .agg(F.count_if(F.col("_page") == own_page).alias("num_rows"), F.max("_count").alias("best"))
+        .agg(
+            F.count_if(F.col("_page") == own_page).alias("num_rows"), F.max("_count").alias("best")
+        )
     )
 
 

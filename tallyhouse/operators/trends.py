@@ -27,7 +27,7 @@ class DailySeries:
         return F.sum(self.value).over(Window.partitionBy(*self.keys).orderBy(self.day))
 
     def rows_back(self, farthest: int, nearest: int) -> Column:
-        """The sum of the rows ``farthest`` to ``nearest`` places back, or null if there are none."""
+        """The sum of the rows ``farthest`` to ``nearest`` places back. Null if there are none."""
         frame = Window.partitionBy(*self.keys).orderBy(self.day).rowsBetween(-farthest, -nearest)
         return F.sum(self.value).over(frame)
 

@@ -104,9 +104,13 @@ def advance_user_devices(
     return warehouse.load_partition(USER_DEVICES_CUMULATED, day, lists)
 
 
-def load_user_integers(warehouse: Warehouse, day: date) -> DataFrame:
-    """Store users' activity integers for a day, from that day's stored date lists."""
-    integers = activity_integers(warehouse.read_partition(USERS_CUMULATED, day), USER_DATES)
+def load_user_integers(
+    warehouse: Warehouse, day: date, datelists: DataFrame | None = None
+) -> DataFrame:
+    """Store users' activity integers for a day, from its date lists, by default the stored ones."""
+    if datelists is None:
+        datelists = warehouse.read_partition(USERS_CUMULATED, day)
+    integers = activity_integers(datelists, USER_DATES)
     spelt_out = integers.withColumn("datelist_bits", as_digits(F.col("datelist_int")))
     return warehouse.load_partition(USER_DATELIST_INT, day, spelt_out)
 
@@ -144,8 +148,9 @@ def user_device_datelist_int(
     spark: SparkSession, data_dir: str, day: date = LATEST_DAY
 ) -> DataFrame:
     """The last 32 days of activity per user and browser, as one integer."""
-    events = with_browsers(*read_raws(spark, data_dir, "web_events", "devices"))
-    return activity_integers(BROWSER_DATES.snapshot(events, day), BROWSER_DATES)
+    events, devices = read_raws(spark, data_dir, "web_events", "devices")
+    lists = seed_user_devices(Warehouse.scratch(spark), events, devices, day)
+    return activity_integers(lists, BROWSER_DATES)
 
 
 def user_browser_maps(spark: SparkSession, data_dir: str, day: date = LATEST_DAY) -> DataFrame:
@@ -160,4 +165,4 @@ def user_browser_maps(spark: SparkSession, data_dir: str, day: date = LATEST_DAY
 def user_activity_flags(spark: SparkSession, data_dir: str, day: date = MONTH_END) -> DataFrame:
     """Each user's daily, weekly and monthly activity flags, from their activity integer."""
     lists = USER_DATES.snapshot(read_raw(spark, data_dir, "web_events"), day)
-    return activity_flags(activity_integers(lists, USER_DATES))
+    return activity_flags(load_user_integers(Warehouse.scratch(spark), day, lists))

@@ -15,6 +15,7 @@ from tallyhouse.sources.warehouse import Table, Warehouse
 log = logging.getLogger(__name__)
 
 HORIZON = timedelta(days=churn.HORIZON_DAYS)
+SCORE_COLUMNS = ("user_id", "l32", "churn_probability")
 
 MODEL_QUALITY = Table(
     "churn_model_quality",
@@ -24,52 +25,46 @@ MODEL_QUALITY = Table(
 )
 
 
-def _model_path(warehouse: Warehouse, trained_on: date) -> str:
-    return (warehouse.root / "churn_models" / str(trained_on)).path
-
-
-def _scores(model: LogisticRegressionModel, datelists: DataFrame, day: date) -> DataFrame:
+def churn_scores(model: LogisticRegressionModel, datelists: DataFrame, day: date) -> DataFrame:
+    """Profile and churn probability of everyone who was active in the 32 days up to a day."""
     return churn.score(model, churn.activity_profiles(datelists, USER_DATES.dates, [day]))
 
 
-def train_churn_model(warehouse: Warehouse, day: date) -> LogisticRegressionModel:
-    """Fit a model to a day's stored date lists, and save it under that day."""
-    model = churn.train(warehouse.read_partition(USERS_CUMULATED, day), USER_DATES.dates, day)
-    model.write().overwrite().save(_model_path(warehouse, day))
-    return model
+def _model_path(warehouse: Warehouse, trained_on: date) -> str:
+    return (warehouse.root / "churn_models" / str(trained_on)).path
 
 
-def score_churn(warehouse: Warehouse, trained_on: date, day: date) -> DataFrame:
-    """Score everyone who was active in the 32 days up to a day with a saved model."""
-    model = LogisticRegressionModel.load(_model_path(warehouse, trained_on))
-    scores = _scores(model, warehouse.read_partition(USERS_CUMULATED, day), day)
-    return scores.select("user_id", "l32", "churn_probability")
+def train_churn_model(warehouse: Warehouse, day: date) -> DataFrame:
+    """Fit and save a model as of a day, test it on the following week, and return its scores.
+
+    Reads the stored date lists of a week after the day. That last week is held out: the model
+    neither learns from it nor scores by it, and only its stored quality depends on it.
+    """
+    week_later = warehouse.read_partition(USERS_CUMULATED, day + HORIZON)
+    known = USER_DATES.rewind(week_later, day)
+    model = churn.train(known, USER_DATES.dates, day)
+    quality = churn.quality(churn_scores(model, week_later, day))
+    stored_quality, _ = side_by_side(
+        warehouse.spark,
+        lambda: warehouse.load_partition(MODEL_QUALITY, day, quality),
+        lambda: model.write().overwrite().save(_model_path(warehouse, day)),
+    )
+    for ranking in stored_quality.collect():
+        log.info("Churn in the following week: %s", ranking.asDict())
+    return churn_scores(model, known, day).select(*SCORE_COLUMNS)
 
 
-def evaluate_churn_model(warehouse: Warehouse, trained_on: date) -> DataFrame:
-    """Store how well a saved model foretold the week after it was trained."""
+def score_churn(warehouse: Warehouse, trained_on: date, day: date) -> DataFrame:
+    """Score a day's stored date lists with the model that was trained as of an earlier day."""
     model = LogisticRegressionModel.load(_model_path(warehouse, trained_on))
-    week_later = warehouse.read_partition(USERS_CUMULATED, trained_on + HORIZON)
-    quality = churn.quality(_scores(model, week_later, trained_on))
-    return warehouse.load_partition(MODEL_QUALITY, trained_on, quality)
+    datelists = warehouse.read_partition(USERS_CUMULATED, day)
+    return churn_scores(model, datelists, day).select(*SCORE_COLUMNS)
 
 
 def user_churn_prediction(
     spark: SparkSession, data_dir: str, day: date = date(2023, 3, 24)
 ) -> DataFrame:
     """Each recently active user's probability of staying away in the week after a day."""
-    warehouse, events = Warehouse.scratch(spark), read_raw(spark, data_dir, "web_events")
-    seed_users(warehouse, events, day)
-    side_by_side(
-        spark,
-        lambda: train_churn_model(warehouse, day),
-        lambda: seed_users(warehouse, events, day + HORIZON),
-    )
-    scores, quality = side_by_side(
-        spark,
-        lambda: score_churn(warehouse, day, day),
-        lambda: evaluate_churn_model(warehouse, day).collect(),
-    )
-    for ranking in quality:
-        log.info("Churn in the following week: %s", ranking.asDict())
-    return scores
+    warehouse = Warehouse.scratch(spark)
+    seed_users(warehouse, read_raw(spark, data_dir, "web_events"), day + HORIZON)
+    return train_churn_model(warehouse, day)

@@ -1,4 +1,4 @@
-"""Checks on the raw tables: their record definitions, and the keys by which they point at others."""
+"""Checks on the raw tables: their record definitions, and the keys that link them."""
 
 from functools import reduce
 

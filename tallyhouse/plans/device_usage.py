@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import attach
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.raw import read_raw, read_raws
+from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.warehouse import Table, Warehouse
 
 STAGED_USAGE = Table(
@@ -28,10 +28,12 @@ def usage(web_events: DataFrame) -> DataFrame:
     """The number of events and the visited hosts per known user and device."""
     return (
         web_events.where(F.isnotnull("user_id"))
+        .groupBy("user_id", "device_id", "host")
+        .count()
         .groupBy("user_id", "device_id")
         .agg(
-            F.count("*").alias("event_counts"),
-            F.sort_array(F.collect_set("host")).alias("host_array"),
+            F.sum("count").alias("event_counts"),
+            F.sort_array(F.collect_list("host")).alias("host_array"),
         )
     )
 
@@ -93,13 +95,13 @@ def user_device_activity(
 
 def user_device_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits and the list of devices of each user."""
-    return devices_per_user(usage(read_raw(spark, data_dir, "web_events")))
+    return devices_per_user(user_device_activity(spark, data_dir))
 
 
 def device_user_pages(spark: SparkSession, data_dir: str, page_size: int = 100_000) -> DataFrame:
     """All users of each known device, in pages of bounded size."""
-    web_events, devices = read_raws(spark, data_dir, "web_events", "devices")
-    return user_pages_per_device(usage(web_events), devices, page_size)
+    devices = read_raw(spark, data_dir, "devices")
+    return user_pages_per_device(user_device_activity(spark, data_dir), devices, page_size)
 
 
 def device_user_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

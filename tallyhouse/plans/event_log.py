@@ -82,7 +82,9 @@ def run_sql(spark: SparkSession, statement: str, run_date: date, **inputs: DataF
     return spark.sql(statement, args={"run_date": run_date}, **inputs)
 
 
-def ingest_event_files(warehouse: Warehouse, path: str, delivery: str) -> DataFrame:
+def ingest_event_files(
+    warehouse: Warehouse, path: str, delivery: str, line_end: str = "\n"
+) -> DataFrame:
     """Load a delivery of CSV files, setting aside the records that break the event's rules.
 
     Each delivery is a partition of both tables, so loading it again adds no row twice.
@@ -90,7 +92,7 @@ def ingest_event_files(warehouse: Warehouse, path: str, delivery: str) -> DataFr
     schema = StructType.fromDDL(SCHEMAS["web_events"])
     reason = F.col("reason")
     records = checkpoint(
-        read_declared_csv(warehouse.spark, path, schema)
+        read_declared_csv(warehouse.spark, path, schema, line_end=line_end)
         .withColumn("reason", F.coalesce("parse_error", first_broken_rule(EVENT_RULES)))
         .select(*schema.names, reason, F.when(reason.isNotNull(), F.to_json("raw")).alias("record"))
     )
@@ -117,10 +119,15 @@ def events_device_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified_events(*read_raws(spark, data_dir, "web_events", "devices"))
 
 
-def events_sql_report(spark: SparkSession, data_dir: str, day: date = date(2023, 1, 1)) -> DataFrame:
-    """One day's identified events with their devices, from a SQL statement with a run date."""
-    web_events, devices = read_raws(spark, data_dir, "web_events", "devices")
-    return run_sql(spark, IDENTIFIED_EVENTS_OF_DAY, day, web_events=web_events, devices=devices)
+def events_sql_report(
+    spark: SparkSession,
+    data_dir: str,
+    statement: str = IDENTIFIED_EVENTS_OF_DAY,
+    day: date = date(2023, 1, 1),
+) -> DataFrame:
+    """A SQL statement over the raw tables, by default a day's identified events with devices."""
+    named = [name for name in SCHEMAS if f"{{{name}}}" in statement]
+    return run_sql(spark, statement, day, **{n: read_raw(spark, data_dir, n) for n in named})
 
 
 def events_partitioned_load(spark: SparkSession, data_dir: str) -> DataFrame:

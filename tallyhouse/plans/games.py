@@ -130,7 +130,7 @@ def level_totals(game_details: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def absence_rates(facts: DataFrame) -> DataFrame:
-    """Per player name, at home and away: games, points and how often they were not with the team."""
+    """Per player name, at home and away: games, points and games missed as not with the team."""
     bailed = F.count_if("dim_not_with_team")
     return facts.groupBy("dim_player_name", "dim_is_playing_at_home").agg(
         F.count("*").alias("num_games"),

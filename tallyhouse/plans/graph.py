@@ -196,7 +196,11 @@ def load_graph(
 
     Each type is a partition, so loading a type again replaces it and leaves the others alone.
     """
-    vertices = [vertices_of_players(game_details), vertices_of_teams(teams), vertices_of_games(games)]
+    vertices = [
+        vertices_of_players(game_details),
+        vertices_of_teams(teams),
+        vertices_of_games(games),
+    ]
     edges = [edges_between_players(game_details), edges_to_games(game_details)]
     edge_types = [*PLAYER_PAIR_TYPES, "plays_in"]
     if with_team_edges:

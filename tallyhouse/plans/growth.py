@@ -11,6 +11,7 @@ from tallyhouse.operators.growth import (
     cohort_retention,
     growth_history,
     pooled_retention,
+    retention_of_states,
     trailing_active_counts,
     with_growth_states,
 )
@@ -49,10 +50,16 @@ def backfill_growth(warehouse: Warehouse, web_events: DataFrame, through: date)
     active = USER_DATES.active_days(web_events, through)
     first_day = active.agg(F.min("date")).first()[0] or through
     history = growth_history(active, "user_id", USER_DATES.dates, through)
-    warehouse.load_partitions(GROWTH, _days(first_day, through), history)
+    # Without rebalancing, every task would write a file for every day.
+    warehouse.load_partitions(GROWTH, _days(first_day, through), history.hint("rebalance", "date"))
     return warehouse.read(GROWTH)
 
 
+def stored_retention(warehouse: Warehouse) -> DataFrame:
+    """The retention curve of the days that the growth accounting table holds."""
+    return retention_of_states(warehouse.read(GROWTH))
+
+
 def seed_daily_models(warehouse: Warehouse, web_events: DataFrame, day: date) -> None:
     """Start the date lists, activity integers and lifecycle states on a day, from all history."""
     activity.seed_users(warehouse, web_events, day)
@@ -128,7 +135,9 @@ def daily_models_catch_up(
     return added.select(*key, "num_active_dates", "datelist_int", "daily_active_state")
 
 
-def retention_by_cohort(spark: SparkSession, data_dir: str, through: date = LATEST_DAY) -> DataFrame:
+def retention_by_cohort(
+    spark: SparkSession, data_dir: str, through: date = LATEST_DAY
+) -> DataFrame:
     """A retention curve for each cohort of users who first came on the same day."""
     active = USER_DATES.active_days(read_raw(spark, data_dir, "web_events"), through)
     return cohort_retention(active, "user_id", through)

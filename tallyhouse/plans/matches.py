@@ -85,7 +85,9 @@ JOIN_REPORT_COLUMNS = """
 
 
 def with_completion_day(matches: DataFrame) -> DataFrame:
-    return matches.withColumn("completion_day", utc_date(F.col("completion_date").cast("timestamp")))
+    """Add the UTC date on which each match was completed."""
+    completed = F.col("completion_date").cast("timestamp")
+    return matches.withColumn("completion_day", utc_date(completed))
 
 
 def player_totals(matches: DataFrame, details: DataFrame, medals: DataFrame) -> DataFrame:
@@ -263,8 +265,9 @@ def compare_joins(
     )
     text_bytes = F.octet_length(F.concat_ws("", "match_id", "playlist_id", "mapid", "map_name"))
     size = matches.agg(F.sum(text_bytes + BROADCAST_ROW_OVERHEAD_BYTES)).first()[0] or 0
+    stored_matches = stored_matches.select(*matches.columns)
     joins = {
-        "bucketed": stored_details.join(stored_matches.drop("completion_day").hint("merge"), "match_id"),
+        "bucketed": stored_details.join(stored_matches.hint("merge"), "match_id"),
         "plain": match_details.join(matches.hint("merge"), "match_id"),
     }
     if size <= broadcast_limit:

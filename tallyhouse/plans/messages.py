@@ -1,11 +1,13 @@
 """Stored traffic messages: where they come from, how late they arrive, and their sessions."""
 
+import ipaddress
 from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.python_lookups import register_lookup
 from tallyhouse.functions.times import shift, slot_start
 from tallyhouse.operators.geolocation import (
     index_ranges,
@@ -68,12 +70,13 @@ def lateness(traffic_messages: DataFrame, disorder: timedelta = LIVE_DISORDER) -
         traffic_hits(traffic_messages).select("message_id", "event_timestamp", delay.alias("delay"))
     )
     window_start = slot_start(F.col("event_timestamp"), WINDOW)
+    closing_time = shift(window_start, WINDOW + disorder)
     return (
         with_earlier_max(hits, ["message_id"], "event_timestamp", "newest")
         .groupBy(window_start.alias("window_start"))
         .agg(
             F.count("*").alias("num_hits"),
-            F.count_if(F.col("newest") >= shift(window_start, WINDOW + disorder)).alias("late_hits"),
+            F.count_if(F.col("newest") >= closing_time).alias("late_hits"),
             F.max("delay").alias("max_delay_ms"),
         )
     )
@@ -108,6 +111,26 @@ def ip_geolocation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ip_lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the traffic can be located, and what kinds of address make up the rest."""
+
+    def why_not_located(ip: str) -> str:
+        try:
+            version = ipaddress.ip_address(ip.strip()).version
+        except ValueError:
+            return "malformed"
+        return "padded" if ip != ip.strip() else f"unlisted_ipv{version}"
+
+    register_lookup(spark, "why_not_located", why_not_located, "string")
+    outcome = F.expr("if(geodata = '{}', why_not_located(ip), 'located')").alias("outcome")
+    return (
+        ip_geolocation(spark, data_dir)
+        .select(outcome, "num_messages")
+        .groupBy("outcome")
+        .agg(F.count("*").alias("num_addresses"), F.sum("num_messages").alias("num_messages"))
+    )
+
+
 def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per window, how many hits arrive too late for the live counts."""
     return lateness(read_raw(spark, data_dir, "traffic_messages"))

@@ -76,26 +76,32 @@ def _host_traffic(web_events: DataFrame) -> DataFrame:
     )
 
 
-def _with_day_set(shape: MonthlyArrays, stored: DataFrame, daily: DataFrame, day: date) -> DataFrame:
+def _with_day_set(
+    shape: MonthlyArrays, stored: DataFrame, daily: DataFrame, day: date
+) -> DataFrame:
     """A month that is updated in place may hold later days already, and keeps them."""
     month = stored.where(F.col("month_start") == day.replace(day=1))
     any_row = month.select(F.size(shape.arrays[0])).first()
     return shape.step(month, daily, day, days_stored=any_row[0] if any_row else 0)
 
 
+def _store_site_hits(warehouse: Warehouse, months: DataFrame) -> DataFrame:
+    named = months.withColumn("metric_name", F.lit(SITE_HITS))
+    warehouse.overwrite_partitions(ARRAY_METRICS, named)
+    return warehouse.read(ARRAY_METRICS)
+
+
 def backfill_array_metrics(warehouse: Warehouse, web_events: DataFrame, through: date) -> DataFrame:
     """Load users' daily hits for all months up to a day. Other metrics stay as they are."""
     arrays = USER_METRIC.backfill(_user_hits(web_events, USER_METRIC), through)
-    warehouse.overwrite_partitions(ARRAY_METRICS, arrays.withColumn("metric_name", F.lit(SITE_HITS)))
-    return warehouse.read(ARRAY_METRICS)
+    return _store_site_hits(warehouse, arrays)
 
 
 def upsert_array_metrics(warehouse: Warehouse, web_events: DataFrame, day: date) -> DataFrame:
     """Set a day's hits in the arrays of its month, adding the users who are new that month."""
     stored = warehouse.read(ARRAY_METRICS).where(F.col("metric_name") == SITE_HITS)
     arrays = _with_day_set(USER_METRIC, stored, _user_hits(web_events, USER_METRIC), day)
-    warehouse.overwrite_partitions(ARRAY_METRICS, arrays.withColumn("metric_name", F.lit(SITE_HITS)))
-    return warehouse.read(ARRAY_METRICS)
+    return _store_site_hits(warehouse, arrays)
 
 
 def check_array_lengths(warehouse: Warehouse) -> DataFrame:

@@ -68,9 +68,8 @@ def load_device_dashboard(
     Events are counted per device first, so only those counts are joined and rolled up.
     """
     hits = web_events.groupBy("device_id").count().join(devices, "device_id")
-    totals = totals_by_level(
-        hits.fillna("unknown", DEVICE_COLUMNS), DEVICE_LEVELS, F.sum("count").alias("number_of_hits")
-    )
+    named = hits.fillna("unknown", DEVICE_COLUMNS)
+    totals = totals_by_level(named, DEVICE_LEVELS, F.sum("count").alias("number_of_hits"))
     warehouse.create(DEVICE_DASHBOARD, replace=True)
     return warehouse.overwrite(DEVICE_DASHBOARD, totals.fillna("(overall)", DEVICE_COLUMNS))
 
@@ -78,7 +77,8 @@ def load_device_dashboard(
 def device_hits_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard table of hits by browser, device and system, with most hits first."""
     inputs = read_raws(spark, data_dir, "web_events", "devices")
-    return load_device_dashboard(Warehouse.scratch(spark), *inputs).orderBy(F.desc("number_of_hits"))
+    dashboard = load_device_dashboard(Warehouse.scratch(spark), *inputs)
+    return dashboard.orderBy(F.desc("number_of_hits"))
 
 
 def funnel_conversion(

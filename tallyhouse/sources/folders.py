@@ -20,6 +20,11 @@ class Folder:
         file_system, path = self._resolve(".")
         file_system.mkdirs(path)
 
+    def uri(self) -> str:
+        """The one full spelling of the folder's path."""
+        file_system, path = self._resolve(".")
+        return file_system.makeQualified(path).toString().rstrip("/")
+
     def names(self) -> set[str]:
         """The names of the files and folders directly inside. A missing folder has none."""
         file_system, path = self._resolve(".")

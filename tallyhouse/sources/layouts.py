@@ -14,7 +14,7 @@ from tallyhouse.sources.warehouse import Table, Warehouse
 def compare_layouts(
     warehouse: Warehouse, rows: DataFrame, layouts: Mapping[str, Table]
 ) -> DataFrame:
-    """Write ``rows`` to each named table. Returns each ``layout`` with its rows, files and bytes."""
+    """Write ``rows`` to each named table, and return the rows, files and bytes of each."""
 
     def write_and_measure(name: str, table: Table) -> DataFrame:
         stored = warehouse.overwrite(table, rows).agg(F.count("*").alias("row_count"))

@@ -2,9 +2,11 @@
 
 import re
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +17,11 @@ from tallyhouse.operators.quality import Rule, enforce
 from tallyhouse.scratch import scratch_folder
 from tallyhouse.sources.folders import Folder
 
+DEFAULT_DATABASE = "tallyhouse"
+ROOT_MARKER = "_WAREHOUSE"
 COMPLETE_MARKER = "_COMPLETE"
 SEEDED = "seeded"
+FILE_SYSTEM_THREADS = 8
 
 type PartitionValue = int | date | str
 
@@ -64,13 +69,23 @@ class Warehouse:
     The folders are the record. A new session, with or without a metastore, opens the same root
     and carries on. Every write creates its table if that is missing, and none shuffles for the
     sake of the layout, so the caller decides how rows are spread over files.
+
+    Loads replace tables, so a warehouse refuses a root or a database that is not its own.
     """
 
-    def __init__(self, spark: SparkSession, root: str, database: str = "tallyhouse") -> None:
+    def __init__(self, spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> None:
         self.spark = spark
-        self.root = Folder(spark, root.rstrip("/"))
+        self.root = Folder(spark, Folder(spark, root).uri())
         self.database = database
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_quoted(self.root.path)}")
+        if not self.root.has(ROOT_MARKER):
+            if self.root.names():
+                raise ValueError(f"{root} is neither empty nor a warehouse")
+            self.root.write_note(ROOT_MARKER, "")
+        location = self.root.path
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_quoted(location)}")
+        registered = unquote(spark.catalog.getDatabase(f"`{database}`").locationUri)
+        if Folder(spark, registered).uri() != location:
+            raise ValueError(f"The database {database} exists, but not at {root}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -137,15 +152,20 @@ class Warehouse:
 
         The mark tells a finished partition, even an empty one, from one that is half written.
         """
-        before = {folder: folder.names() for folder in (self._partition(table, v) for v in values)}
-        self.overwrite_partitions(table, rows)
-        for folder, old_files in before.items():
+
+        def finish(folder: Folder, old_files: set[str]) -> None:
             if old_files - {COMPLETE_MARKER} and folder.names() == old_files:
                 # There were no rows for this partition, so Spark has kept the old ones.
                 nothing = table.no_rows(self.spark).drop(*table.partition_by)
                 nothing.write.parquet(folder.path, mode="overwrite")
             folder.write_note(COMPLETE_MARKER, note)
 
+        folders = [self._partition(table, value) for value in values]
+        with ThreadPoolExecutor(FILE_SYSTEM_THREADS) as pool:
+            before = list(pool.map(Folder.names, folders))
+            self.overwrite_partitions(table, rows)
+            list(pool.map(finish, folders, before))
+
     def load_partition(
         self, table: Table, value: PartitionValue, rows: DataFrame, note: str = ""
     ) -> DataFrame:

@@ -103,7 +103,7 @@ def start_hit_counts(
 
 
 def hits_arrived(hit_counts: StreamingQuery) -> int:
-    """The hits that a job of ``start_hit_counts`` read in its recent batches, late ones included."""
+    """The hits that a job of ``start_hit_counts`` read in its recent batches, late or not."""
     observed = (batch.observedMetrics.get("arrived") for batch in hit_counts.recentProgress)
     return sum(metrics.num_hits for metrics in observed if metrics)
 

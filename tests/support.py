@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.raw import SCHEMAS, raw_path
 
 
@@ -49,9 +50,13 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=_sort_key)
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result as tuples in ascending order. Structs become dicts and maps lists of pairs."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _as_arrow(result)
     return in_order(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
@@ -76,9 +81,27 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     """The result has the columns, types and rows that DuckDB gives for ``sql``."""
-    expected = run_duckdb(sql, data_dir)
-    found, wanted = result.schema.simpleString(), from_arrow_schema(expected.schema).simpleString()
-    assert found.replace("_ntz", "") == wanted, f"found {found}, expected {wanted}"
-    assert_rows(result, rows_of(expected))
+    actual, expected = _as_arrow(result), run_duckdb(sql, data_dir)
+    found, wanted = (
+        from_arrow_schema(table.schema, prefer_timestamp_ntz=True).simpleString()
+        for table in (actual, expected)
+    )
+    assert found == wanted, f"found {found}, expected {wanted}"
+    assert_rows(actual, rows_of(expected))
+
+
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan as it stands after the query has run."""
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    return plan.partition("== Initial Plan ==")[0]
+
+
+def local_path(folder: Folder) -> Path:
+    return Path(folder.path.removeprefix("file:"))
+
+
+def data_files(folder: Folder) -> set[Path]:
+    return set(local_path(folder).rglob("part-*.parquet"))
