@@ -34,17 +34,17 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     links = attach(memberships, hubs, ["group"]).select(F.col("member").alias("a"), "b")
     merges = []
     for seed in count():
-        merged = checkpoint(_merge_linked_nodes(links, seed))
-        merges.append(merged)
-        relinked = _follow(_follow(links, merged, "a"), merged, "b")
-        links = checkpoint(relinked.where(F.col("a") != F.col("b")).distinct())
+        links = checkpoint(links.where(F.col("a") != F.col("b")).distinct())
         if links.isEmpty():
             break
+        merged = checkpoint(_merge_linked_nodes(links, seed))
+        merges.append(merged)
+        links = _follow(_follow(links, merged, "a"), merged, "b")
 
-    # Composing from the last merge backwards keeps all joins but the final one small.
-    roots = reduce(lambda later, earlier: _follow(earlier, later, "root"), reversed(merges))
     members = memberships.select("member", F.col("member").alias("root")).distinct()
-    rooted = _follow(members, roots, "root")
+    # Composing from the last merge backwards keeps all joins but the final one small.
+    steps = reversed([members, *merges])
+    rooted = checkpoint(reduce(lambda later, earlier: _follow(earlier, later, "root"), steps))
     components = rooted.groupBy("root").agg(
         F.min("member").alias("component_id"), F.count("*").alias("component_size")
     )

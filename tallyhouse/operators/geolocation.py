@@ -8,6 +8,7 @@ equality join that keeps no state and never multiplies rows, so it also runs on
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import attach_to_stream
 from tallyhouse.operators.ranking import first_per_key, greatest_first
 
 LAST_ADDRESS = 2**32 - 1
@@ -55,15 +56,16 @@ def _cut(pieces: DataFrame, bits: int) -> DataFrame:
     )
 
 
-def locate(rows: DataFrame, index: DataFrame, ip: str = "ip") -> DataFrame:
+def locate(rows: DataFrame, index: DataFrame, ip: str, row_id: str) -> DataFrame:
     """Add ``geodata``: the address's country, state and city as a JSON object.
 
-    For an address that is malformed or in no range, the object is empty.
+    For an address that is malformed or in no range, the object is empty. ``row_id`` is any
+    column that tells the rows of a busy address apart, by which they can be spread over tasks.
     """
     return (
         rows.withColumn("ip_number", F.expr(_IP_NUMBER.format(ip=f"`{ip}`")))
         .withColumn("_block", F.expr(_BLOCK))
-        .join(index.toDF("_block", "_ranges"), "_block", "left")
+        .transform(attach_to_stream, index.toDF("_block", "_ranges"), "_block", row_id)
         .select(*rows.columns, F.expr(_GEODATA.format(ranges="_ranges")).alias("geodata"))
     )
 

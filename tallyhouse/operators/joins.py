@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import all_present
 
+BROADCAST_LIMIT_BYTES = 256 * 2**20
+HASH_ENTRY_BYTES = 64
+
 type Merge = Callable[[Column, Column], Column]
 
 
@@ -17,14 +20,41 @@ def attach(
 
     Spark broadcasts a lookup that it finds small enough. Otherwise adaptive execution can split
     a hot key over many tasks, but only when both sides come straight out of a shuffle, and a
-    lookup that was aggregated by the same key does not. Joining on a struct of the keys gives
-    each side a shuffle of its own.
+    lookup that was aggregated by the same key does not. So each key is compared as
+    ``greatest(key, key)``: the same value, but one for which both sides get a shuffle.
     """
-    key, has_key = F.struct(*keys).alias("_key"), all_present(*keys)
+    theirs = {key: f"_lookup_{key}" for key in keys}
     if how == "inner":
-        rows = rows.where(has_key)
-    keyed = lookup.where(has_key).select(key, "*").drop(*keys)
-    return rows.select(key, "*").join(keyed, "_key", how).drop("_key")
+        rows = rows.where(all_present(*keys))
+    lookup = lookup.where(all_present(*keys)).withColumnsRenamed(theirs)
+    same_keys = [F.greatest(own, own) == F.greatest(other, other) for own, other in theirs.items()]
+    return rows.join(lookup, same_keys, how).drop(*theirs.values())
+
+
+def attach_to_stream(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread_by: str,
+    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+    lanes: int = 32,
+) -> DataFrame:
+    """Left-join a stored lookup to a stream, where Spark does not split hot keys by itself.
+
+    The lookup is broadcast if it is found to fit. Otherwise it is repeated in ``lanes``, over
+    which the rows of every key are dealt by the hash of ``spread_by``.
+    """
+    if fits_broadcast(lookup, broadcast_limit):
+        return rows.join(F.broadcast(lookup), key, "left")
+    dealt = rows.withColumn("_lane", F.pmod(F.hash(spread_by), lanes))
+    repeated = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    return dealt.join(repeated, [key, "_lane"], "left").drop("_lane")
+
+
+def fits_broadcast(rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Measure ``rows``, generously, and say whether they take at most ``limit`` bytes."""
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + HASH_ENTRY_BYTES
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
 def join_records(keys: Sequence[str], how: str = "inner", **sides: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Reduced facts: one row per key and month, with an array entry for each day."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -25,18 +25,18 @@ class MonthlyArrays:
     def backfill(self, daily: DataFrame, through: date) -> DataFrame:
         """All months, each up to its last day or ``through``."""
         length = F.day(F.least(F.last_day("month_start"), F.lit(through)))
+        fill = F.lit(self.fill)
 
-        def by_day(name: str) -> Column:
-            return F.map_from_entries(F.collect_list(F.struct(F.day("date"), name))).alias(name)
-
-        def laid_out(name: str) -> Column:
-            return self._array(length, lambda n: F.try_element_at(name, n)).alias(name)
+        def month_of(name: str) -> Column:
+            # A plain aggregate per day is compiled, and much faster than collecting a map.
+            days = (F.expr(f"max(if(_day = {n}, `{name}`, NULL))") for n in range(1, 32))
+            return F.slice(F.array(*(F.coalesce(day, fill) for day in days)), 1, length).alias(name)
 
         return (
             daily.where(F.col("date") <= through)
-            .groupBy(*self.keys, F.trunc("date", "month").alias("month_start"))
-            .agg(*map(by_day, self.arrays))
-            .select(*self.keys, "month_start", *map(laid_out, self.arrays))
+            .withColumns({"month_start": F.trunc("date", "month"), "_day": F.day("date")})
+            .groupBy(*self.keys, "month_start")
+            .agg(*map(month_of, self.arrays))
         )
 
     def step(
@@ -50,22 +50,20 @@ class MonthlyArrays:
         month_start = day.replace(day=1)
         month = stored.where(F.col("month_start") == month_start)
         today = daily.where(F.col("date") == day)
+        days = F.sequence(F.lit(1), F.lit(max(day.day, days_stored)))
         old, new = F.col("_old"), F.col("_new")
 
         def updated(name: str) -> Column:
-            return self._array(
-                F.lit(max(day.day, days_stored)),
-                lambda n: F.when(n == day.day, new[name]).otherwise(F.try_element_at(old[name], n)),
-            ).alias(name)
+            def entry(n: Column) -> Column:
+                value = F.when(n == day.day, new[name]).otherwise(F.get(old[name], n - 1))
+                return F.coalesce(value, F.lit(self.fill))
+
+            return F.transform(days, entry).alias(name)
 
         return join_records(self.keys, "full", _old=month, _new=today).select(
             *self.keys, F.lit(month_start).alias("month_start"), *map(updated, self.arrays)
         )
 
-    def _array(self, length: Column, value_on: Callable[[Column], Column]) -> Column:
-        days = F.sequence(F.lit(1), length)
-        return F.transform(days, lambda n: F.coalesce(value_on(n), F.lit(self.fill)))
-
 
 def first_filled_date(array: str) -> Column:
     """The date of an array's first non-null entry."""

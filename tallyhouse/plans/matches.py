@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import all_present
 from tallyhouse.functions.times import utc_date
-from tallyhouse.operators.joins import attach
+from tallyhouse.operators.joins import BROADCAST_LIMIT_BYTES, attach, fits_broadcast
 from tallyhouse.operators.ranking import first_rows, greatest_first, least_first, top_per_key
 from tallyhouse.scratch import checkpoint
-from tallyhouse.session import side_by_side
+from tallyhouse.session import setting, side_by_side
 from tallyhouse.sources.csv_files import read_csv
 from tallyhouse.sources.layouts import compare_layouts, measure_join
 from tallyhouse.sources.raw import SCHEMAS, read_raws
@@ -25,9 +25,8 @@ log = logging.getLogger(__name__)
 
 RAW_TABLES = ("matches", "match_details", "match_medals")
 SPREE_MEDAL = "Killing Spree"
-BROADCAST_LIMIT_BYTES = 256 * 2**20
-# What a broadcast row takes besides its text: fixed-width fields and its hash table entry.
-BROADCAST_ROW_OVERHEAD_BYTES = 160
+# Off, it lets a join on match and player run in buckets that are by match alone.
+SHUFFLE_BY_ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
 
 SORT_ORDERS = {
     "unsorted": (),
@@ -93,29 +92,19 @@ def with_completion_day(matches: DataFrame) -> DataFrame:
 def player_totals(matches: DataFrame, details: DataFrame, medals: DataFrame) -> DataFrame:
     """Matches, kills, deaths and medals per player, playlist and map.
 
-    Details and medals are stacked and summed per line. Joining them would repeat a line for each
-    of its medals.
+    Medals are summed per line before the join, which would otherwise repeat the line for each.
     """
-    lines = (
-        details.withColumn("is_line", F.lit(True))
-        .unionByName(medals, allowMissingColumns=True)
-        .groupBy("match_id", "player_gamertag")
-        .agg(
-            F.bool_or("is_line").alias("has_line"),
-            F.max("player_total_kills").alias("kills"),
-            F.max("player_total_deaths").alias("deaths"),
-            F.sum("medal_count").alias("medals"),
-        )
-        .where("has_line")
-    )
+    line = ["match_id", "player_gamertag"]
+    medals_per_line = medals.groupBy(*line).agg(F.sum("medal_count").alias("medals"))
     return (
-        lines.join(matches, "match_id")
+        details.join(medals_per_line, line, "left")
+        .join(matches, "match_id")
         .groupBy("player_gamertag", "playlist_id", "mapid")
         .agg(
             F.count("*").alias("num_matches"),
-            F.sum("kills").alias("total_kills"),
-            F.sum("deaths").alias("total_deaths"),
-            F.avg("kills").alias("avg_kills"),
+            F.sum("player_total_kills").alias("total_kills"),
+            F.sum("player_total_deaths").alias("total_deaths"),
+            F.avg("player_total_kills").alias("avg_kills"),
             F.zeroifnull(F.sum("medals")).alias("total_medals"),
         )
     )
@@ -238,8 +227,23 @@ def day_details(warehouse: Warehouse, day: date, tables: MatchTables = BUCKETED)
 
 
 def load_player_totals(warehouse: Warehouse, tables: MatchTables = BUCKETED) -> DataFrame:
-    """Overwrite the totals per player, playlist and map from the bucketed tables."""
-    return warehouse.overwrite(PLAYER_TOTALS, player_totals(*map(warehouse.read, tables)))
+    """Overwrite the totals per player, playlist and map from the bucketed tables.
+
+    The tables are joined bucket by bucket, without a shuffle. If one bucket is so large that its
+    task would hold up the job, they are shuffled after all, which lets Spark split it.
+    """
+    by_bucket = not warehouse.has_hot_bucket(tables.details, tables.medals)
+    totals = player_totals(*(warehouse.read(table, by_bucket=by_bucket) for table in tables))
+    with setting(warehouse.spark, SHUFFLE_BY_ALL_KEYS, str(not by_bucket)):
+        return warehouse.overwrite(PLAYER_TOTALS, totals)
+
+
+def rank_matches(
+    warehouse: Warehouse, places: int = 1, tables: MatchTables = BUCKETED
+) -> DataFrame:
+    """The best players, playlists and maps, from the bucketed tables."""
+    by_bucket = not warehouse.has_hot_bucket(tables.details, tables.medals)
+    return leaderboards(*(warehouse.read(table, by_bucket=by_bucket) for table in tables), places)
 
 
 def load_match_dashboard(
@@ -263,14 +267,12 @@ def compare_joins(
     stored_matches, stored_details = load_bucketed(
         warehouse, BUCKETED_FOR_HISTORY, matches, match_details
     )
-    text_bytes = F.octet_length(F.concat_ws("", "match_id", "playlist_id", "mapid", "map_name"))
-    size = matches.agg(F.sum(text_bytes + BROADCAST_ROW_OVERHEAD_BYTES)).first()[0] or 0
     stored_matches = stored_matches.select(*matches.columns)
     joins = {
         "bucketed": stored_details.join(stored_matches.hint("merge"), "match_id"),
         "plain": match_details.join(matches.hint("merge"), "match_id"),
     }
-    if size <= broadcast_limit:
+    if fits_broadcast(matches, broadcast_limit):
         joins["broadcast"] = match_details.join(F.broadcast(matches), "match_id")
 
     report = {name: {"strategy": name} for name in ("bucketed", "plain", "broadcast")}
@@ -311,7 +313,7 @@ def match_star_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best average kills, most played playlist and map, and the map with most killing sprees."""
     warehouse = _bucketed_history(spark, data_dir)
-    return leaderboards(*map(warehouse.read, BUCKETED_FOR_HISTORY)).drop("rank")
+    return rank_matches(warehouse, tables=BUCKETED_FOR_HISTORY).drop("rank")
 
 
 def match_dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:

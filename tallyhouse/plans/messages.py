@@ -25,11 +25,6 @@ from tallyhouse.streaming.run import LIVE_DISORDER
 
 QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 
-IP_INDEX = Table(
-    "ip_range_index",
-    """block bigint, ranges array<struct<ip_from: bigint, low: bigint, high: bigint,
-    location: struct<country: string, state: string, city: string>>>""",
-)
 REBUILT_SESSIONS = replace(SESSIONS, name="sessions_rebuilt")
 
 
@@ -82,15 +77,6 @@ def lateness(traffic_messages: DataFrame, disorder: timedelta = LIVE_DISORDER) -
     )
 
 
-def load_ip_index(warehouse: Warehouse, ip_ranges: DataFrame) -> DataFrame:
-    """Overwrite the index by which addresses are located.
-
-    A stored index is not computed again for every batch of a stream, and Spark knows its size
-    when it decides whether to broadcast it.
-    """
-    return warehouse.overwrite(IP_INDEX, index_ranges(ip_ranges))
-
-
 def rebuild_sessions(warehouse: Warehouse, traffic_messages: DataFrame) -> DataFrame:
     """Overwrite a sessions table that also has the hits which the live job dropped as late."""
     return warehouse.overwrite(REBUILT_SESSIONS, stored_sessions(traffic_messages))

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import cached_property
+from functools import cached_property, reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +22,7 @@ ROOT_MARKER = "_WAREHOUSE"
 COMPLETE_MARKER = "_COMPLETE"
 SEEDED = "seeded"
 FILE_SYSTEM_THREADS = 8
+BUCKET_IN_FILE_NAME = r"_(\d+)\.[^/]*$"
 
 type PartitionValue = int | date | str
 
@@ -118,11 +119,10 @@ class Warehouse:
         if folder.names():
             self._refresh(table)
 
-    def read(self, table: Table) -> DataFrame:
-        """All rows of the table."""
+    def read(self, table: Table, *, by_bucket: bool = True) -> DataFrame:
+        """All rows of the table. Unless ``by_bucket``, Spark is not told about its buckets."""
         self.create(table)
-        if table.bucket_by:
-            # Only the catalog can tell Spark about buckets.
+        if table.bucket_by and by_bucket:
             return self.spark.table(self.sql_name(table)).select(*table.schema.names)
         return self._scan(table, self.folder(table))
 
@@ -206,11 +206,18 @@ class Warehouse:
 
     def file_stats(self, table: Table) -> DataFrame:
         """One row: ``num_files`` and ``size_bytes`` of the table's data files. None is opened."""
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return reader.load(self.folder(table).path).agg(
+        return self._files(table).agg(
             F.count("*").alias("num_files"), F.zeroifnull(F.sum("length")).alias("size_bytes")
         )
 
+    def has_hot_bucket(self, *tables: Table, factor: float = 3) -> bool:
+        """Whether a bucket of tables bucketed alike is over ``factor`` times the mean size."""
+        files = reduce(DataFrame.unionByName, map(self._files, tables))
+        bucket = F.regexp_extract("path", BUCKET_IN_FILE_NAME, 1)
+        sizes = files.groupBy(bucket).agg(F.sum("length").alias("size"))
+        even_share = F.sum("size") / tables[0].buckets
+        return bool(sizes.agg(F.max("size") > factor * even_share).first()[0])
+
     def declared_buckets(self, table: Table) -> int | None:
         """The number of buckets that the database records for the table."""
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.sql_name(table)}")
@@ -239,6 +246,10 @@ class Warehouse:
         else:
             self.spark.catalog.refreshTable(self.sql_name(table))
 
+    def _files(self, table: Table) -> DataFrame:
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return reader.load(self.folder(table).path).select("path", "length")
+
     def _scan(self, table: Table, folder: Folder) -> DataFrame:
         reader = self.spark.read.schema(table.columns).option("basePath", self.folder(table).path)
         return reader.parquet(folder.path).selectExpr(*(f"`{n}`" for n in table.schema.names))

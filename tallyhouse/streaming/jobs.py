@@ -50,7 +50,7 @@ def located_events(messages: DataFrame, ip_index: DataFrame | None) -> DataFrame
     events = traffic_records(messages, "ip", "referrer", "host", "url")
     if ip_index is None:
         return events.withColumn("geodata", F.lit("{}"))
-    return locate(events, ip_index)
+    return locate(events, ip_index, "ip", "message_id")
 
 
 def read_located(records: DataFrame) -> DataFrame:

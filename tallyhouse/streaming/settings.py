@@ -11,7 +11,8 @@ from string import Template
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.plans.messages import load_ip_index
+from tallyhouse.operators.geolocation import index_ranges
+from tallyhouse.scratch import checkpoint
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.raw import read_raw, stream_raw
@@ -78,9 +79,8 @@ class StreamSetup:
 
     @cached_property
     def ip_index(self) -> DataFrame:
-        """A copy of the run's own, which no other job replaces while the streams read it."""
-        ip_ranges = read_raw(self.spark, self.data_dir, "ip_ranges")
-        return load_ip_index(Warehouse.scratch(self.spark), ip_ranges)
+        """Stored once, so that it is not computed again for every batch."""
+        return checkpoint(index_ranges(read_raw(self.spark, self.data_dir, "ip_ranges")))
 
     def start(self, job: str) -> list[StreamingQuery]:
         """Start or resume the job of that name."""

@@ -117,6 +117,6 @@ def test_the_range_that_starts_last_wins_in_dataframes_and_in_sql(frame):
     index = checkpoint(index_ranges(frame(SCHEMAS["ip_ranges"], table)))
     expected = [(None, "{}"), *((str(IPv4Address(n)), geodata(n)) for n in numbers)]
     addresses = frame("ip string", [(ip,) for ip, _ in expected])
-    assert_rows(locate(addresses, index), expected)
+    assert_rows(locate(addresses, index, "ip", "ip"), expected)
     register_sql_functions(index, "whereabouts")
     assert_rows(addresses.selectExpr("ip", "whereabouts(ip)"), expected)

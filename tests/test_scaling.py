@@ -7,13 +7,13 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import attach
+from tallyhouse.operators.joins import attach, attach_to_stream
 from tallyhouse.plans import games, growth, matches, messages, players, traffic
 from tallyhouse.plans.activity import USER_DATES, USERS_CUMULATED
 from tallyhouse.scratch import CHECKPOINT_SETTING, shared_folder
 from tallyhouse.session import setting
 from tallyhouse.sources.raw import read_raw, read_raws
-from tests.support import executed_plan, given_data
+from tests.support import assert_rows, executed_plan, given_data
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -78,8 +78,29 @@ def test_bucketed_tables_are_joined_without_a_shuffle(spark, warehouse):
     one_day = executed_plan(matches.day_details(warehouse, date(2016, 1, 1)))
     assert "Exchange" not in one_day
     assert re.search(r"PartitionFilters: \[[^\]]*completion_day#\d+ = 2016-01-01", one_day)
-    shuffled_by = re.findall(r"Exchange \w+\((\w+)", executed_plan(matches.player_totals(*stored)))
-    assert shuffled_by == ["player_gamertag"]
+    with setting(spark, matches.SHUFFLE_BY_ALL_KEYS, "false"):
+        totals = executed_plan(matches.player_totals(*stored))
+    assert re.findall(r"Exchange \w+\((\w+)", totals) == ["player_gamertag"]
+
+
+@pytest.mark.parametrize("one_huge_match", [False, True])
+def test_buckets_are_used_unless_one_is_hot(spark, warehouse, data_dir, one_huge_match):
+    inputs = read_raws(spark, data_dir, *matches.RAW_TABLES)
+    if one_huge_match:
+        crowd = spark.range(9000).selectExpr("'a' AS match_id", "md5(id || '') AS player_gamertag")
+        inputs[1] = inputs[1].unionByName(crowd, allowMissingColumns=True)
+    matches.load_bucketed(warehouse, matches.BUCKETED_FOR_HISTORY, *inputs)
+    plan = executed_plan(matches.rank_matches(warehouse, tables=matches.BUCKETED_FOR_HISTORY))
+    assert ("Bucketed: true" in plan) != one_huge_match
+
+
+@pytest.mark.parametrize("limit", [10, 10_000])
+def test_a_lookup_for_a_stream_is_broadcast_or_else_salted(frame, limit):
+    rows = frame("key int, id int", [*((1, n) for n in range(99)), (None, 99)])
+    joined = attach_to_stream(rows, frame("key int, label string", [(1, "a")]), "key", "id", limit)
+    assert_rows(joined, [*((1, n, "a") for n in range(99)), (None, 99, None)])
+    plan = executed_plan(joined)
+    assert ("Broadcast" in plan, "_lane" in plan) == (limit > 10, limit == 10)
 
 
 def test_matches_are_not_broadcast_beyond_the_limit(spark, warehouse):

@@ -75,7 +75,8 @@ def forget_last_commits(run: StreamRun) -> None:
 def test_a_hit_is_dropped_once_its_window_has_closed(warehouse, frame):
     # In pairs: 314 leaves the first window open for 20, and 315 closes it before 30 arrives.
     seconds = [10, 314, 20, 315, 30, 310]
-    messages = frame(SCHEMAS["traffic_messages"], [(n, NOON, hit(s)) for n, s in enumerate(seconds)])
+    rows = [(n, NOON, hit(second)) for n, second in enumerate(seconds)]
+    messages = frame(SCHEMAS["traffic_messages"], rows)
     assert replay_host_counts(warehouse, messages, deliveries=3) == 1
     assert_rows(warehouse.read(jobs.HOST_HITS), [(at(0), "h", 2), (at(300), "h", 3)])
 
@@ -195,7 +196,8 @@ def test_credentials_come_from_the_environment_and_stay_out_of_logs(tmp_path, mo
     topic = KafkaTopic(**read_settings(str(path))["source"])
     options = topic.connection_options()
     assert options["kafka.sasl.jaas.config"].endswith('username="reader" password="se\\"cret";')
-    assert (options["kafka.security.protocol"], options["maxOffsetsPerTrigger"]) == ("SASL_SSL", "9")
+    assert options["kafka.security.protocol"] == "SASL_SSL"
+    assert options["maxOffsetsPerTrigger"] == "9"
     assert "cret" not in repr(topic)
 
 
