@@ -1,5 +1,6 @@
 """Starting a Spark session, and sharing it between jobs."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -20,6 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_SETTING_LOCKS = {}
+
 
 def build_session(
     app_name: str = "tallyhouse", settings: Mapping[str, str] | None = None
@@ -35,13 +38,14 @@ def build_session(
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change one session setting for the length of a ``with`` block."""
-    original = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, original)
+    """Change one session setting for the length of a ``with`` block. Threads take turns."""
+    with _SETTING_LOCKS.setdefault(name, threading.RLock()):
+        original = spark.conf.get(name)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, original)
 
 
 def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

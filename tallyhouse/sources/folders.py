@@ -32,6 +32,11 @@ class Folder:
             return set()
         return {entry.getPath().getName() for entry in file_system.listStatus(path)}
 
+    def size_bytes(self) -> int:
+        """The total size of all files inside, at any depth."""
+        file_system, path = self._resolve(".")
+        return file_system.getContentSummary(path).getLength()
+
     def has(self, name: str) -> bool:
         file_system, path = self._resolve(name)
         return file_system.exists(path)

@@ -111,6 +111,7 @@ class Warehouse:
         if table.partition_by:
             clauses.append(f"PARTITIONED BY ({', '.join(table.partition_by)})")
         if key := table.bucket_by:
+            self._record_buckets(table, replace)
             clauses.append(f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {table.buckets} BUCKETS")
         folder = self.folder(table)
         folder.create()
@@ -238,7 +239,16 @@ class Warehouse:
         else:
             writer = rows.write.mode(mode).option("partitionOverwriteMode", partition_mode)
             writer.parquet(self.folder(table).path, partitionBy=list(table.partition_by))
-        self._refresh(table)
+            self._refresh(table)
+
+    def _record_buckets(self, table: Table, replace: bool) -> None:
+        """Spark would silently miss rows if a table were read with the wrong number of buckets."""
+        note = f"_{table.name}.buckets"
+        stored = None if replace else self.root.read_note(note)
+        if stored is None:
+            self.root.write_note(note, str(table.buckets))
+        elif int(stored) != table.buckets:
+            raise ValueError(f"{table.name} is stored in {stored} buckets, not {table.buckets}")
 
     def _refresh(self, table: Table) -> None:
         if table.partition_by:

@@ -6,20 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.geolocation import with_location_fields
-from tallyhouse.sources.raw import read_raw
+from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.raw import raw_path, read_raw
 from tallyhouse.sources.warehouse import Table, Warehouse
 from tallyhouse.streaming import jobs
 from tallyhouse.streaming.replay import Replay
-from tallyhouse.streaming.run import StreamRun
+from tallyhouse.streaming.run import SHUFFLE_PARTITIONS, StreamRun
 from tallyhouse.streaming.settings import StreamSetup
 from tallyhouse.streaming.sinks import WarehouseSink
 from tallyhouse.streaming.user_activity import current_activity, start_user_activity
 
 log = logging.getLogger(__name__)
 
+STORED_BYTES_PER_STATE_PARTITION = 2**20
 
-def _backlog(spark: SparkSession, data_dir: str) -> StreamSetup:
-    return StreamSetup(Warehouse.scratch(spark), data_dir, {"run": {"backlog": True}})
+
+def _state_partitions(spark: SparkSession, data_dir: str, table: str) -> int:
+    """The session's shuffle partitions, or fewer if the table is too small to fill them."""
+    size = Folder(spark, raw_path(data_dir, table)).size_bytes()
+    needed = 1 + size // STORED_BYTES_PER_STATE_PARTITION
+    return min(needed, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
+def _backlog(spark: SparkSession, data_dir: str, table: str = "traffic_messages") -> StreamSetup:
+    run = {"backlog": True, "state_partitions": _state_partitions(spark, data_dir, table)}
+    return StreamSetup(Warehouse.scratch(spark), data_dir, {"run": run})
 
 
 def _finished_backlog(spark: SparkSession, data_dir: str) -> StreamSetup:
@@ -43,15 +54,16 @@ def _hit_counts(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 
 def replay_host_counts(
-    warehouse: Warehouse, traffic_messages: DataFrame, deliveries: int = 3
-) -> int:
-    """Count hits per host as the live job would have, and return how many it dropped as late.
+    traffic_messages: DataFrame, deliveries: int, state_partitions: int | None = None
+) -> tuple[DataFrame, int]:
+    """The hits per window and host that the live job would have counted, and how many it dropped.
 
     A hit is dropped if an earlier delivery has closed its window, so more deliveries come closer
     to a live run.
     """
+    warehouse = Warehouse.scratch(traffic_messages.sparkSession)
     replay, sink = Replay(traffic_messages, "message_id"), WarehouseSink(warehouse)
-    run = StreamRun(warehouse.root / "checkpoints", interval=None)
+    run = StreamRun(warehouse.root / "checkpoints", interval=None, state_partitions=state_partitions)
     arrived = 0
     for is_last in replay.deliveries(deliveries):
         if is_last:
@@ -59,10 +71,10 @@ def replay_host_counts(
         (job,) = jobs.start_hit_counts(run, replay.stream(), sink, [jobs.HOST_HITS])
         run.wait([job])
         arrived += jobs.hits_arrived(job)
-    counted = warehouse.read(jobs.HOST_HITS).agg(F.sum("num_hits")).first()[0] or 0
-    if dropped := arrived - counted:
+    counts = warehouse.read(jobs.HOST_HITS)
+    if dropped := arrived - (counts.agg(F.sum("num_hits")).first()[0] or 0):
         log.warning("%d of %d hits came after their window had closed", dropped, arrived)
-    return dropped
+    return counts, dropped
 
 
 def stream_ingest_geodata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,9 +111,10 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_drop(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Hits per window and host when windows close after 15 seconds of disorder, as they do live."""
-    warehouse = Warehouse.scratch(spark)
-    replay_host_counts(warehouse, read_raw(spark, data_dir, "traffic_messages"), deliveries)
-    return warehouse.read(jobs.HOST_HITS).where(F.isnotnull("host"))
+    messages = read_raw(spark, data_dir, "traffic_messages")
+    partitions = _state_partitions(spark, data_dir, "traffic_messages")
+    counts, _ = replay_host_counts(messages, deliveries, partitions)
+    return counts.where(F.isnotnull("host"))
 
 
 def stream_restart_recovery(spark: SparkSession, data_dir: str, restarts: int = 1) -> DataFrame:
@@ -131,7 +144,7 @@ def stream_restart_recovery(spark: SparkSession, data_dir: str, restarts: int =
 
 def stream_users_cumulated(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Each user's active dates and hits after the event log has been streamed as it is stored."""
-    setup = _backlog(spark, data_dir)
+    setup = _backlog(spark, data_dir, "web_events")
     replay = Replay(read_raw(spark, data_dir, "web_events"), "_metadata.row_index")
     for _ in replay.deliveries(deliveries):
         setup.run.wait(start_user_activity(setup.run, replay.stream(), setup.warehouse))

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.functions.times import micros, shift
+from tallyhouse.session import setting
 from tallyhouse.sources.folders import Folder
 
 LIVE_DISORDER = timedelta(seconds=15)
 LIVE_INTERVAL = timedelta(seconds=10)
 CLOCK = "_clock"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # More than lies between any two times with a four-digit year.
 ALL_OF_TIME = timedelta(days=366 * 10_000)
@@ -28,15 +30,20 @@ class StreamRun:
 
     ``interval`` is the time between batches, each of which saves the job's progress. With None a
     job works off what has arrived and stops.
+
+    ``state_partitions`` is the number of stores that hold a job's open windows, by default the
+    session's shuffle partitions. It is fixed when the job first starts, and every store is saved
+    after every batch, however little it holds.
     """
 
     checkpoints: Folder
     disorder: timedelta | None = LIVE_DISORDER
     interval: timedelta | None = LIVE_INTERVAL
+    state_partitions: int | None = None
 
     @classmethod
-    def backlog(cls, checkpoints: Folder) -> "StreamRun":
-        return cls(checkpoints, disorder=None, interval=None)
+    def backlog(cls, checkpoints: Folder, state_partitions: int | None = None) -> "StreamRun":
+        return cls(checkpoints, disorder=None, interval=None, state_partitions=state_partitions)
 
     def start(self, job: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start the job of that name, or resume it from its checkpoint."""
@@ -44,7 +51,10 @@ class StreamRun:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=as_interval(self.interval))
-        return writer.option("checkpointLocation", (self.checkpoints / job).path).start()
+        spark = self.checkpoints.spark
+        partitions = self.state_partitions or spark.conf.get(SHUFFLE_PARTITIONS)
+        with setting(spark, SHUFFLE_PARTITIONS, str(partitions)):
+            return writer.option("checkpointLocation", (self.checkpoints / job).path).start()
 
     def with_clock(self, events: DataFrame, time: str) -> DataFrame:
         """Add the watermarked column ``CLOCK``, by which windows are opened and closed.

@@ -53,10 +53,13 @@ class StreamSetup:
         default_folder = self.warehouse.root / "checkpoints"
         checkpoints = Folder(self.spark, options.get("checkpoints", default_folder.path))
         if options.get("backlog"):
-            return StreamRun.backlog(checkpoints)
-        disorder = options.get("disorder_seconds", LIVE_DISORDER.total_seconds())
-        interval = options.get("interval_seconds", LIVE_INTERVAL.total_seconds())
-        return StreamRun(checkpoints, timedelta(seconds=disorder), timedelta(seconds=interval))
+            return StreamRun.backlog(checkpoints, options.get("state_partitions"))
+        return StreamRun(
+            checkpoints,
+            timedelta(seconds=options.get("disorder_seconds", LIVE_DISORDER.total_seconds())),
+            timedelta(seconds=options.get("interval_seconds", LIVE_INTERVAL.total_seconds())),
+            options.get("state_partitions"),
+        )
 
     @cached_property
     def messages(self) -> DataFrame:

@@ -72,13 +72,14 @@ def forget_last_commits(run: StreamRun) -> None:
         (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
-def test_a_hit_is_dropped_once_its_window_has_closed(warehouse, frame):
+def test_a_hit_is_dropped_once_its_window_has_closed(frame):
     # In pairs: 314 leaves the first window open for 20, and 315 closes it before 30 arrives.
     seconds = [10, 314, 20, 315, 30, 310]
     rows = [(n, NOON, hit(second)) for n, second in enumerate(seconds)]
     messages = frame(SCHEMAS["traffic_messages"], rows)
-    assert replay_host_counts(warehouse, messages, deliveries=3) == 1
-    assert_rows(warehouse.read(jobs.HOST_HITS), [(at(0), "h", 2), (at(300), "h", 3)])
+    counts, dropped = replay_host_counts(messages, deliveries=3)
+    assert_rows(counts, [(at(0), "h", 2), (at(300), "h", 3)])
+    assert dropped == 1
 
 
 def test_live_jobs_emit_closed_windows_and_keep_running(warehouse, deliver, tmp_path):

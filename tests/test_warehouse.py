@@ -68,6 +68,13 @@ def test_another_catalog_carries_on_from_the_folders(spark, warehouse, notes, ta
     assert_rows(reopened.overwrite(table, notes((2, 2, "b"))), [(2, 2, "b")])
 
 
+def test_a_table_cannot_be_reopened_with_other_buckets(spark, warehouse):
+    warehouse.create(replace(NOTES, bucket_by="id", buckets=4))
+    reopened = Warehouse(spark, warehouse.root.path, f"{warehouse.database}_reopened")
+    with pytest.raises(ValueError, match="stored in 4 buckets, not 2"):
+        reopened.read(replace(NOTES, bucket_by="id", buckets=2))
+
+
 def test_folders_and_databases_of_others_are_refused(spark, warehouse, tmp_path):
     (tmp_path / "events").mkdir()
     with pytest.raises(ValueError, match="neither empty nor a warehouse"):
