@@ -60,6 +60,7 @@ FROM_DATA = {"data_dir", *SCHEMAS}
 PROVIDED = {"spark", "warehouse", *FROM_DATA}
 OPTION_TYPES = {
     int: {"type": int},
+    float: {"type": float},
     str: {"type": str},
     bool: {"action": argparse.BooleanOptionalAction},
     date: {"type": date.fromisoformat},
@@ -91,6 +92,7 @@ def _is_runnable(function: Callable) -> bool:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with a subcommand for each of the ``commands``."""
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Run a job or a report.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, function in commands().items():
@@ -141,6 +143,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Parse the command line, start a session and run the command."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)

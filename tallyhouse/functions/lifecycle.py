@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 
 class StateNames(NamedTuple):
+    """What the five states are called in a report."""
+
     new: str
     retained: str
     resurrected: str

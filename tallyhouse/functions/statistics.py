@@ -1,4 +1,4 @@
-"""Test statistics from the summaries of two samples. Undefined values are null."""
+"""Test statistics from counts and summaries. Undefined values are null."""
 
 from typing import NamedTuple
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 
 class Sample(NamedTuple):
+    """The summary of a sample, as columns."""
+
     size: Column
     mean: Column
     variance: Column
@@ -17,6 +19,11 @@ class Sample(NamedTuple):
         return cls(F.count(values), F.avg(values), F.var_samp(values))
 
 
+def share_z(count: Column, total: Column, share: Column) -> Column:
+    """How many standard deviations ``count`` lies above the ``share`` of ``total`` it should be."""
+    return F.try_divide(count - total * share, F.sqrt(total * share * (1 - share)))
+
+
 def welch_t(control: Sample, test: Sample) -> Column:
     """Welch's t for the test mean minus the control mean."""
     squared_error = sum(F.try_divide(sample.variance, sample.size) for sample in (control, test))

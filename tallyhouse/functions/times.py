@@ -1,8 +1,8 @@
 """Dates and times. No result depends on the session's time zone."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 24 * 60 * 60
@@ -22,14 +22,13 @@ def micros(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
 
 
-def through_day(time: Column, day: date) -> Column:
-    """Whether a TIMESTAMP_NTZ falls on or before ``day``, as a predicate that reaches the scan."""
-    return time < F.lit(day + timedelta(days=1)).cast("timestamp_ntz")
+def event_day(events: DataFrame) -> Column:
+    """The date of ``event_time``, taken from the ``event_date`` column if the events have one.
 
-
-def between_days(time: Column, first: date, last: date) -> Column:
-    """Whether a TIMESTAMP_NTZ falls on one of the days from ``first`` through ``last``."""
-    return (time >= F.lit(first).cast("timestamp_ntz")) & through_day(time, last)
+    Spark skips no Parquet data for a filter on a TIMESTAMP_NTZ. A daily job therefore reads only
+    its own day if the log is partitioned by ``event_date`` and the filter is on that column.
+    """
+    return F.col("event_date") if "event_date" in events.columns else F.to_date("event_time")
 
 
 def utc_date(instant: Column) -> Column:

@@ -8,17 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import all_present
-from tallyhouse.functions.times import between_days, through_day
+from tallyhouse.functions.times import event_day
 from tallyhouse.operators.joins import upsert
 
 
 @dataclass(frozen=True)
 class DateList:
-    """The shape of a date list table: ``keys``, the list ``dates`` and the snapshot's ``date``."""
+    """The shape of a date list table: ``keys``, the list ``dates`` and the snapshot's ``date``.
+
+    The input, ``events``, has the keys and an ``event_time`` or an ``event_date``.
+    """
 
     keys: tuple[str, ...]
     dates: str
-    time: str = "event_time"
 
     def active_days(self, events: DataFrame, through: date) -> DataFrame:
         """The distinct keys and ``date`` of the events up to ``through``, without nulls.
@@ -26,8 +28,8 @@ class DateList:
         Events are reduced before they are shuffled, and afterwards even the busiest key has only
         one row per day. That is what makes per-key windows and lists over the result safe.
         """
-        known = events.where(all_present(*self.keys) & through_day(F.col(self.time), through))
-        return known.select(*self.keys, F.to_date(self.time).alias("date")).distinct()
+        days = events.select(*self.keys, event_day(events).alias("date"))
+        return days.where(all_present(*self.keys) & (F.col("date") <= through)).distinct()
 
     def snapshot(self, events: DataFrame, day: date) -> DataFrame:
         """The snapshot of ``day``, straight from all events up to it."""
@@ -41,7 +43,7 @@ class DateList:
     def step(self, previous: DataFrame, events: DataFrame, day: date) -> DataFrame:
         """The snapshot of ``day``, from the one before it and that day's events."""
         active = (
-            events.where(all_present(*self.keys) & between_days(F.col(self.time), day, day))
+            events.where(all_present(*self.keys) & (event_day(events) == day))
             .select(*self.keys)
             .distinct()
             .withColumn(self.dates, F.array(F.lit(day)))

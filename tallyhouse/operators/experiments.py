@@ -3,14 +3,16 @@
 import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from itertools import accumulate
+from itertools import accumulate, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.statistics import Sample
+from tallyhouse.functions.statistics import Sample, share_z
 
 BUCKETS = 10_000
+# A sound split lies further from its plan than this once in a thousand experiments.
+MISMATCH_Z = 3.29
 
 
 @dataclass(frozen=True)
@@ -51,6 +53,27 @@ class Experiment:
             .withColumns({name: self._parameter(name) for name in self.defaults})
         )
 
+    def sample_ratio(self, units: DataFrame) -> DataFrame:
+        """Per variant, its share of ``units`` against the planned one.
+
+        A mismatch means that units were lost unevenly, and so that a lift cannot be trusted.
+        """
+
+        def check(variant: str, share: float) -> Column:
+            count, total = F.count_if(F.col("variant") == variant), F.count("*")
+            z = share_z(count, total, F.lit(float(share)))
+            return F.struct(
+                F.lit(variant).alias("variant"),
+                count.alias("num_units"),
+                F.lit(float(share)).alias("planned_share"),
+                F.try_divide(count, total).alias("actual_share"),
+                z.alias("statistic"),
+                (F.abs(z) > MISMATCH_Z).alias("is_mismatched"),
+            )
+
+        checks = F.array(*starmap(check, self.shares.items()))
+        return units.agg(checks.alias("rows")).select(F.inline("rows"))
+
     def _parameter(self, name: str) -> Column:
         overrides = (
             F.when(F.col("variant") == variant, F.lit(values[name]))

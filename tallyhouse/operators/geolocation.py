@@ -42,16 +42,25 @@ def index_ranges(ip_ranges: DataFrame) -> DataFrame:
         F.least("ip_to", F.lit(LAST_ADDRESS)).alias("high"),
         location.alias("location"),
     ).where(F.col("low") <= F.col("high"))
-    piece = F.struct(*pieces.columns)
-    for bits in (COARSE_BLOCK_BITS, BLOCK_BITS):
-        pieces = first_per_key(_cut(pieces, bits), ["low", "high"], greatest_first("ip_from"))
-    return pieces.groupBy("block").agg(F.sort_array(F.collect_list(piece), False).alias("ranges"))
+    ranges = F.sort_array(F.collect_list(F.struct(*pieces.columns)), asc=False).alias("ranges")
+    # Everything after the first cut stays within a coarse block, and so within one shuffle.
+    same_piece, winner_first = ["coarse", "low", "high"], greatest_first("ip_from")
+    return (
+        _cut(pieces, "coarse", COARSE_BLOCK_BITS)
+        .repartition("coarse")
+        .transform(first_per_key, same_piece, winner_first)
+        .transform(_cut, "block", BLOCK_BITS)
+        .transform(first_per_key, same_piece, winner_first)
+        .groupBy("coarse", "block")
+        .agg(ranges)
+        .drop("coarse")
+    )
 
 
-def _cut(pieces: DataFrame, bits: int) -> DataFrame:
+def _cut(pieces: DataFrame, block: str, bits: int) -> DataFrame:
     blocks = F.sequence(F.shiftright("low", bits), F.shiftright("high", bits))
-    first = F.shiftleft("block", bits)
-    return pieces.withColumn("block", F.explode(blocks)).withColumns(
+    first = F.shiftleft(block, bits)
+    return pieces.withColumn(block, F.explode(blocks)).withColumns(
         {"low": F.greatest("low", first), "high": F.least("high", first + (2**bits - 1))}
     )
 

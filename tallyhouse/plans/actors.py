@@ -8,7 +8,6 @@ from tallyhouse.operators.calendars import carry_forward
 from tallyhouse.operators.cumulative import CumulativeDimension
 from tallyhouse.operators.quality import NotNull, OneOf
 from tallyhouse.operators.scd import Type2History
-from tallyhouse.session import side_by_side
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.warehouse import Table, Warehouse
 

@@ -1,20 +1,23 @@
-"""Checks on the raw tables: their record definitions, and the keys that link them."""
+"""Checks on the raw tables: their records, the keys that link them, and their daily volume."""
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.times import event_day
+from tallyhouse.operators.calendars import fill_with_zeros
 from tallyhouse.operators.quality import (
     NotNull,
     Unique,
     audit,
     dangling_keys,
+    first_broken_rule,
     require_passed,
     require_schema,
 )
-from tallyhouse.sources.raw import SCHEMAS, raw_path, read_raws
+from tallyhouse.sources.raw import SCHEMAS, raw_path, read_raw, read_raws
 
 EVENT_RULES = (NotNull("host"), NotNull("url"), NotNull("event_time"))
 DEVICE_RULES = (
@@ -62,3 +65,31 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         for relation, (facts, dimension, key) in RELATIONS.items()
     ]
     return reduce(DataFrame.unionByName, reports)
+
+
+def event_log_health(spark: SparkSession, data_dir: str, factor: float = 2) -> DataFrame:
+    """Each day's volume and share of unusable events, to catch a bad delivery before it is used.
+
+    A day is unusual if it has over ``factor`` times as many or as few events as the median of the
+    week before it. A day that is missing from the log shows as 0.
+    """
+    events = read_raw(spark, data_dir, "web_events")
+    days = (
+        events.where(F.isnotnull("event_time"))
+        .groupBy(event_day(events).alias("date"))
+        .agg(
+            F.count("*").alias("num_events"),
+            F.count_if(F.isnull("user_id")).alias("anonymous"),
+            F.count(first_broken_rule(EVENT_RULES)).alias("incomplete"),
+        )
+    )
+    week_before = Window.orderBy("date").rowsBetween(-7, -1)
+    volume, usual = F.col("num_events"), F.percentile("num_events", 0.5).over(week_before)
+    return fill_with_zeros(days, [], "date").select(
+        "date",
+        volume,
+        F.try_divide("anonymous", volume).alias("anonymous_share"),
+        F.try_divide("incomplete", volume).alias("incomplete_share"),
+        usual.alias("usual_events"),
+        (~volume.between(usual / factor, usual * factor)).alias("is_unusual"),
+    )

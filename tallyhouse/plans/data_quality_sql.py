@@ -29,3 +29,19 @@ SELECT *, count(*) AS row_count FROM (
     SELECT 'detail_match', match_id FROM match_details ANTI JOIN matches USING (match_id)
 ) WHERE missing_key IS NOT NULL GROUP BY ALL
 """
+
+EVENT_LOG_HEALTH = """
+SELECT *, median(num_events) OVER (ORDER BY date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+        AS usual_events,
+    num_events > 2 * usual_events OR 2 * num_events < usual_events AS is_unusual
+FROM (
+    SELECT date, count(event_time) AS num_events,
+        1 - count(user_id) / nullif(num_events, 0) AS anonymous_share,
+        1 - count(host || url) / nullif(num_events, 0) AS incomplete_share
+    FROM (
+        SELECT unnest(generate_series(min(event_time)::DATE, max(event_time), INTERVAL 1 DAY))::DATE
+        FROM web_events
+    ) calendar(date) LEFT JOIN web_events ON event_time::DATE = date
+    GROUP BY date
+)
+"""

@@ -16,7 +16,7 @@ from tallyhouse.scratch import checkpoint
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.csv_files import read_declared_csv
 from tallyhouse.sources.layouts import compare_layouts
-from tallyhouse.sources.raw import SCHEMAS, read_raw, read_raws
+from tallyhouse.sources.raw import SCHEMAS, read_raw, read_raws, read_spread
 from tallyhouse.sources.warehouse import Table, Warehouse
 
 # The referrer of an enriched event that has none. Consumers expect this spelling.
@@ -114,6 +114,11 @@ def load_events(warehouse: Warehouse, web_events: DataFrame, devices: DataFrame)
     return warehouse.overwrite(EVENTS, events_with_families(web_events, devices))
 
 
+def _events_and_devices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    events = read_spread(spark, data_dir, "web_events", F.to_date("event_time"))
+    return events, read_raw(spark, data_dir, "devices")
+
+
 def events_device_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every identified event with its browser, system and device type."""
     return identified_events(*read_raws(spark, data_dir, "web_events", "devices"))
@@ -132,19 +137,18 @@ def events_sql_report(
 
 def events_partitioned_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse table of all events with their device families, as read back."""
-    inputs = read_raws(spark, data_dir, "web_events", "devices")
-    return load_events(Warehouse.scratch(spark), *inputs)
+    return load_events(Warehouse.scratch(spark), *_events_and_devices(spark, data_dir))
 
 
 def events_layout_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, files and bytes of the events table when its files are sorted and when they are not."""
-    events = events_with_families(*read_raws(spark, data_dir, "web_events", "devices"))
+    events = events_with_families(*_events_and_devices(spark, data_dir))
     return compare_layouts(Warehouse.scratch(spark), events, EVENT_LAYOUTS)
 
 
 def events_global_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole event log, numbered in one total order by date and host."""
-    events = read_raw(spark, data_dir, "web_events")
+    events = read_raw(spark, data_dir, "web_events").drop("event_date")
     # A row's place in its file breaks ties, so even copies of one row are spread over tasks.
     keyed = events.select(F.to_date("event_time").alias("event_date"), "*", "_metadata.row_index")
     return numbered(keyed, ["event_date", "host", "row_index"]).drop("row_index")
@@ -152,5 +156,5 @@ def events_global_sort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_first_rows(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """A repeatable preview: the earliest events of the log."""
-    events = read_raw(spark, data_dir, "web_events")
+    events = read_raw(spark, data_dir, "web_events").drop("event_date")
     return first_rows(events, least_first("event_time", *events.columns), count)

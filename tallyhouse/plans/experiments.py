@@ -95,6 +95,10 @@ def load_weekly_kpis(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     return warehouse.overwrite(WEEKLY_KPIS, weeks.withColumn("events_per_user", engagement))
 
 
+def _exposures_and_goals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_raw(spark, data_dir, "web_events").where(F.col("url").isin(EXPOSURE_URL, GOAL_URL))
+
+
 def experiment_assignment(
     spark: SparkSession, data_dir: str, experiment: Experiment = BUTTON_COLOR
 ) -> DataFrame:
@@ -103,10 +107,11 @@ def experiment_assignment(
     return experiment.assign(users.distinct(), "user_id")
 
 
-def experiment_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def experiment_conversion(
+    spark: SparkSession, data_dir: str, experiment: Experiment = BUTTON_COLOR
+) -> DataFrame:
     """Per variant, the exposed users and those who visited the sign-up page afterwards."""
-    events = read_raw(spark, data_dir, "web_events")
-    users = exposed_users(events.where(F.col("url").isin(EXPOSURE_URL, GOAL_URL)))
+    users = exposed_users(_exposures_and_goals(spark, data_dir), experiment)
     return users.groupBy("variant").agg(
         F.count("*").alias("exposed_users"),
         F.count_if("signup").alias("converted_users"),
@@ -114,24 +119,39 @@ def experiment_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def experiment_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+def experiment_sample_ratio(
+    spark: SparkSession, data_dir: str, experiment: Experiment = BUTTON_COLOR
+) -> DataFrame:
+    """Whether the exposed users are split between the variants as planned."""
+    return experiment.sample_ratio(exposed_users(_exposures_and_goals(spark, data_dir), experiment))
+
+
+def experiment_lift(
+    spark: SparkSession, data_dir: str, experiment: Experiment = BUTTON_COLOR
+) -> DataFrame:
     """Test against control on a leading metric, sign-up, and a lagging one, later active days."""
-    users = exposed_users(read_raw(spark, data_dir, "web_events"))
+    users = exposed_users(read_raw(spark, data_dir, "web_events"), experiment)
     return compare_variants(users, {"signup": two_proportion_z, "active_days": welch_t})
 
 
-def experiment_revenue_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+def experiment_revenue_lift(
+    spark: SparkSession, data_dir: str, experiment: Experiment = BUTTON_COLOR
+) -> DataFrame:
     """Test against control on revenue per user."""
-    units = load_unit_revenue(Warehouse.scratch(spark), read_raw(spark, data_dir, "events"))
+    events = read_raw(spark, data_dir, "events")
+    units = load_unit_revenue(Warehouse.scratch(spark), events, experiment)
     return compare_variants(units, {"revenue": welch_t})
 
 
 def experiment_daily_growth(
-    spark: SparkSession, data_dir: str, through: date = LATEST_DAY
+    spark: SparkSession,
+    data_dir: str,
+    experiment: Experiment = BUTTON_COLOR,
+    through: date = LATEST_DAY,
 ) -> DataFrame:
     """New, retained, resurrected and churned users per variant and day."""
     active = USER_DATES.active_days(read_raw(spark, data_dir, "web_events"), through)
-    assigned = BUTTON_COLOR.assign(active, "user_id")
+    assigned = experiment.assign(active, "user_id")
     days = user_movements(assigned, "user_id", "date", by=["variant"], through=through)
     return days.drop("active_users")
 

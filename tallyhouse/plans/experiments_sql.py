@@ -44,6 +44,15 @@ SELECT variant, count(*) AS exposed_users, sum(signup)::BIGINT AS converted_user
 FROM ({_EXPOSED}) GROUP BY variant
 """
 
+EXPERIMENT_SAMPLE_RATIO = f"""
+SELECT variant, count(signup) AS num_units, 0.5::DOUBLE AS planned_share,
+    num_units / nullif(sum(num_units) OVER (), 0) AS actual_share,
+    (2 * actual_share - 1) * sqrt(sum(num_units) OVER ()) AS statistic,
+    abs(statistic) > 3.29 AS is_mismatched
+FROM (VALUES ('control'), ('test')) planned(variant) LEFT JOIN ({_EXPOSED}) USING (variant)
+GROUP BY variant
+"""
+
 EXPERIMENT_LIFT = f"""
 {_comparison(_EXPOSED, "signup", pooled=True)} UNION ALL {_comparison(_EXPOSED, "active_days")}
 """

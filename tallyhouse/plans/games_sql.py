@@ -33,6 +33,7 @@ _NUMBER = "[0-9]+([.][0-9]+)?"
 
 
 def nearest_int(value: str) -> str:
+    """SQL for the nearest INT, with halves going to the even one."""
     return f"try_cast(round_even({value}::DOUBLE, 0) AS INT)"
 
 

@@ -68,6 +68,7 @@ def distinct_teams(teams: DataFrame) -> DataFrame:
 
 
 def vertices_of_teams(teams: DataFrame) -> DataFrame:
+    """A vertex per team, with its names, home and founding year."""
     return as_vertices(distinct_teams(teams), "team_id", "team", *TEAM_FIELDS)
 
 

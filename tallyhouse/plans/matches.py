@@ -7,8 +7,10 @@ from datetime import date
 from functools import partial, reduce
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.functions.nulls import all_present
 from tallyhouse.functions.times import utc_date
@@ -78,9 +80,12 @@ DASHBOARD = Table(
     num_matches bigint, num_players bigint, total_kills bigint, total_deaths bigint,
     total_medals bigint""",
 )
-JOIN_REPORT_COLUMNS = """
-    strategy string, join_operator string, joined_rows bigint, shuffles int, shuffled_rows bigint,
-    shuffled_bytes bigint, broadcast_rows bigint, broadcast_bytes bigint, seconds double"""
+JOIN_COSTS = Table(
+    "match_join_costs",
+    """strategy string, join_operator string, joined_rows bigint, shuffles int,
+    shuffled_rows bigint, shuffled_bytes bigint, broadcast_rows bigint, broadcast_bytes bigint,
+    seconds double""",
+)
 
 
 def with_completion_day(matches: DataFrame) -> DataFrame:
@@ -259,7 +264,7 @@ def compare_joins(
     match_details: DataFrame,
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
-    """Join matches to their details in three ways, and report the time and the data each moved.
+    """Join matches to their details in three ways, and store the time and the data each moved.
 
     The matches are copied to every worker only if they fit in ``broadcast_limit`` bytes.
     Otherwise that strategy's row has no figures.
@@ -281,7 +286,8 @@ def compare_joins(
         report[name] |= measure_join(joined)._asdict()
         report[name]["seconds"] = time.perf_counter() - started
         log.info("Join cost: %s", report[name])
-    return warehouse.spark.createDataFrame(list(report.values()), JOIN_REPORT_COLUMNS)
+    rows = pa.Table.from_pylist(list(report.values()), to_arrow_schema(JOIN_COSTS.schema))
+    return warehouse.overwrite(JOIN_COSTS, warehouse.spark.createDataFrame(rows))
 
 
 def _bucketed_history(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -336,5 +342,5 @@ def match_sort_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_join_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """What joining matches and details moves from bucketed tables, plain ones and a broadcast."""
     inputs = read_raws(spark, data_dir, "matches", "match_details")
-    # Timings differ from run to run. They are in the log.
+    # Timings differ from run to run. They are in the log and the stored table.
     return compare_joins(Warehouse.scratch(spark), *inputs).drop("seconds")

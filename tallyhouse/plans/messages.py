@@ -17,9 +17,9 @@ from tallyhouse.operators.geolocation import (
 from tallyhouse.operators.sequences import with_earlier_max
 from tallyhouse.operators.sessions import sessionize
 from tallyhouse.scratch import checkpoint
-from tallyhouse.sources.messages import traffic_hits, unpack
+from tallyhouse.sources.messages import read_messages, traffic_hits, unpack
 from tallyhouse.sources.raw import read_raw
-from tallyhouse.sources.warehouse import Table, Warehouse
+from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.jobs import SESSION_GAP, SESSION_KEYS, SESSIONS, WINDOW
 from tallyhouse.streaming.run import LIVE_DISORDER
 
@@ -86,7 +86,7 @@ def ip_geolocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every address seen in the traffic, located by the SQL function ``locate_ip``."""
     register_sql_functions(index_ranges(read_raw(spark, data_dir, "ip_ranges")))
     addresses = (
-        unpack(read_raw(spark, data_dir, "traffic_messages"), ["ip"])
+        unpack(read_messages(spark, data_dir), ["ip"])
         .where(F.isnotnull("ip"))
         .groupBy("ip")
         .agg(F.count("*").alias("num_messages"))
@@ -119,15 +119,15 @@ def ip_lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per window, how many hits arrive too late for the live counts."""
-    return lateness(read_raw(spark, data_dir, "traffic_messages"))
+    return lateness(read_messages(spark, data_dir))
 
 
 def session_stats_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosts compared by the average number of events in a session."""
-    messages = read_raw(spark, data_dir, "traffic_messages")
+    messages = read_messages(spark, data_dir)
     return events_per_session(rebuild_sessions(Warehouse.scratch(spark), messages))
 
 
 def session_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tail duration of sessions per host, which an average hides."""
-    return duration_quantiles(stored_sessions(read_raw(spark, data_dir, "traffic_messages")))
+    return duration_quantiles(stored_sessions(read_messages(spark, data_dir)))

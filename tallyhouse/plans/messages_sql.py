@@ -43,6 +43,7 @@ LOCATED_TRAFFIC = rf"""{TRAFFIC}, numbered AS (
 
 
 def instant(epoch_millis: str) -> str:
+    """SQL for the time that a number of milliseconds since the epoch stands for."""
     return f"make_timestamptz(({epoch_millis}) * 1000)"
 
 

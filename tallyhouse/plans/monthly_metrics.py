@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import all_present
+from tallyhouse.functions.times import event_day
 from tallyhouse.operators.metric_arrays import (
     MonthlyArrays,
     daily_totals,
@@ -62,7 +63,7 @@ VISITOR_SKETCHES = Table(
 
 def _per_day(web_events: DataFrame, key: str) -> GroupedData:
     known = web_events.where(all_present(key, "event_time"))
-    return known.groupBy(key, F.to_date("event_time").alias("date"))
+    return known.groupBy(key, event_day(web_events).alias("date"))
 
 
 def _user_hits(web_events: DataFrame, shape: MonthlyArrays) -> DataFrame:

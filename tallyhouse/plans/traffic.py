@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.nulls import all_present
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.functions.text import label_by_substring
-from tallyhouse.functions.times import between_days
 from tallyhouse.operators.calendars import fill_with_zeros
 from tallyhouse.operators.funnels import same_day_conversion
 from tallyhouse.operators.joins import attach
@@ -134,7 +133,7 @@ def host_calendar_hits(
     spark: SparkSession, data_dir: str, since: date = date(2022, 12, 20), through: date = LATEST_DAY
 ) -> DataFrame:
     """Every host's hits on every day of a calendar, so that days without traffic show as zero."""
-    in_calendar = between_days(F.col("event_time"), since, through)
+    in_calendar = F.to_date("event_time").between(since, through)
     # Other events add nothing to the first day, which keeps a host that has only such events.
     day = F.when(in_calendar, F.to_date("event_time")).otherwise(since)
     hits = (

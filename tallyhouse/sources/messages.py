@@ -2,16 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.json_text import parse_object
 from tallyhouse.functions.times import parse_utc_millis
+from tallyhouse.sources.raw import read_spread
 
 # The record in a payload. Every field is text and may be missing.
 RECORD_FIELDS = ("url", "referrer", "user_agent", "host", "ip", "headers", "event_time")
 
 
+def read_messages(spark: SparkSession, data_dir: str, *, as_stream: bool = False) -> DataFrame:
+    """The ``traffic_messages`` table, ready to be parsed on all cores."""
+    return read_spread(spark, data_dir, "traffic_messages", "message_id", as_stream=as_stream)
+
+
 def unpack(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The messages whose payload is one JSON object, with ``fields`` in place of the payload."""
     # Behind a generator, the parse is not copied into every filter on its result.

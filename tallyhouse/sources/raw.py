@@ -1,6 +1,12 @@
 """The raw tables. Each is a Parquet file or folder called ``NAME.parquet`` in one data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from tallyhouse.sources.folders import Folder
+
+# Spark gives a task at least the first amount of stored data; the second is worth one already.
+SMALLEST_SPLIT_BYTES = 4 * 2**20
+WORTHWHILE_TASK_BYTES = 128 * 2**10
 
 # Column order matters: where rows repeat a key, it decides which of them counts.
 SCHEMAS = {
@@ -62,6 +68,11 @@ def raw_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def stored_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The size of a raw table's files."""
+    return Folder(spark, raw_path(data_dir, name)).size_bytes()
+
+
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a raw table against its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(raw_path(data_dir, name))
@@ -76,3 +87,17 @@ def stream_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a raw table as a stream, each batch of which takes all files not yet read."""
     # A stream needs a folder or a pattern. The braces make a pattern of a single file's name.
     return spark.readStream.schema(SCHEMAS[name]).parquet(raw_path(data_dir, f"{{{name}}}"))
+
+
+def read_spread(
+    spark: SparkSession, data_dir: str, name: str, by: Column | str, *, as_stream: bool = False
+) -> DataFrame:
+    """Read a raw table for work that is costly per row, such as parsing or sorting.
+
+    A table that is too small for Spark to give every core a part is spread over them by the hash
+    of ``by``. A larger one is not shuffled.
+    """
+    rows = (stream_raw if as_stream else read_raw)(spark, data_dir, name)
+    size, cores = stored_bytes(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    tasks = min(cores, size // WORTHWHILE_TASK_BYTES)
+    return rows.repartition(tasks, by) if tasks > 1 + size // SMALLEST_SPLIT_BYTES else rows

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.geolocation import with_location_fields
-from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.raw import raw_path, read_raw
+from tallyhouse.sources.raw import read_raw, stored_bytes
 from tallyhouse.sources.warehouse import Table, Warehouse
 from tallyhouse.streaming import jobs
 from tallyhouse.streaming.replay import Replay
@@ -23,8 +22,7 @@ STORED_BYTES_PER_STATE_PARTITION = 2**20
 
 def _state_partitions(spark: SparkSession, data_dir: str, table: str) -> int:
     """The session's shuffle partitions, or fewer if the table is too small to fill them."""
-    size = Folder(spark, raw_path(data_dir, table)).size_bytes()
-    needed = 1 + size // STORED_BYTES_PER_STATE_PARTITION
+    needed = 1 + stored_bytes(spark, data_dir, table) // STORED_BYTES_PER_STATE_PARTITION
     return min(needed, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
@@ -63,7 +61,8 @@ def replay_host_counts(
     """
     warehouse = Warehouse.scratch(traffic_messages.sparkSession)
     replay, sink = Replay(traffic_messages, "message_id"), WarehouseSink(warehouse)
-    run = StreamRun(warehouse.root / "checkpoints", interval=None, state_partitions=state_partitions)
+    checkpoints = warehouse.root / "checkpoints"
+    run = StreamRun(checkpoints, interval=None, state_partitions=state_partitions)
     arrived = 0
     for is_last in replay.deliveries(deliveries):
         if is_last:

@@ -15,6 +15,7 @@ from tallyhouse.operators.geolocation import index_ranges
 from tallyhouse.scratch import checkpoint
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.messages import read_messages
 from tallyhouse.sources.raw import read_raw, stream_raw
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import jobs
@@ -65,7 +66,7 @@ class StreamSetup:
     def messages(self) -> DataFrame:
         if "source" in self.settings:
             return KafkaTopic(**self.settings["source"]).stream(self.spark)
-        return stream_raw(self.spark, self.data_dir, "traffic_messages")
+        return read_messages(self.spark, self.data_dir, as_stream=True)
 
     @cached_property
     def sink(self) -> Sink:

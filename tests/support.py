@@ -92,13 +92,17 @@ def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) ->
     assert_rows(actual, rows_of(expected))
 
 
-def executed_plan(result: DataFrame) -> str:
-    """The physical plan as it stands after the query has run."""
-    result.collect()
+def physical_plan(result: DataFrame) -> str:
+    """The plan as it stands now, without the one that adaptive execution started from."""
     plan = result._jdf.queryExecution().executedPlan().toString()
     return plan.partition("== Initial Plan ==")[0]
 
 
+def executed_plan(result: DataFrame) -> str:
+    result.collect()
+    return physical_plan(result)
+
+
 def local_path(folder: Folder) -> Path:
     return Path(folder.path.removeprefix("file:"))
 

@@ -2,17 +2,26 @@
 
 import re
 from contextlib import ExitStack
-from datetime import date
+from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import attach, attach_to_stream
-from tallyhouse.plans import games, growth, matches, messages, players, traffic
-from tallyhouse.plans.activity import USER_DATES, USERS_CUMULATED
+from tallyhouse.plans import (
+    activity,
+    games,
+    growth,
+    matches,
+    messages,
+    monthly_metrics,
+    players,
+    traffic,
+)
 from tallyhouse.scratch import CHECKPOINT_SETTING, shared_folder
 from tallyhouse.session import setting
-from tallyhouse.sources.raw import read_raw, read_raws
+from tallyhouse.sources.raw import SCHEMAS, raw_path, read_raw, read_raws
 from tests.support import assert_rows, executed_plan, given_data
 
 AS_IF_LARGE = {
@@ -49,11 +58,16 @@ def test_only_the_columns_that_decide_a_tie_are_read(spark, data_dir):
     assert f"ReadSchema: struct<{columns}>" in executed_plan(lines)
 
 
-def test_a_daily_step_pushes_its_day_down_to_the_scan(spark, data_dir):
-    events = read_raw(spark, data_dir, "web_events")
-    plan = executed_plan(USER_DATES.step(USERS_CUMULATED.no_rows(spark), events, date(2023, 3, 1)))
-    assert "GreaterThanOrEqual(event_time,2023-03-01T00:00)" in plan
-    assert "LessThan(event_time,2023-03-02T00:00)" in plan
+def test_a_daily_step_reads_one_partition_of_a_partitioned_log(spark, warehouse, frame, tmp_path):
+    log = frame(SCHEMAS["web_events"], [("/", "", n, 1, "h", datetime(2023, 3, n)) for n in (1, 2)])
+    path = raw_path(str(tmp_path), "web_events")
+    log.withColumn("event_date", F.to_date("event_time")).write.parquet(path, None, "event_date")
+    # This file is made up to be unreadable, so a step that opened the other day would fail.
+    Path(path, "event_date=2023-03-02", "broken.parquet").write_text("not parquet")
+    events, day = read_raw(spark, str(tmp_path), "web_events"), date(2023, 3, 1)
+    assert_rows(activity.advance_users(warehouse, events, day), [(1, [day], day)])
+    arrays = monthly_metrics.upsert_array_metrics(warehouse, events, day)
+    assert_rows(arrays, [(1, day, "site_hits", [1])])
 
 
 @pytest.mark.parametrize(
