@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import attach
-from tallyhouse.scratch import checkpoint
+from tallyhouse.scratch import checkpoint, stage
 
 # A task merges this many Arrow batches at a time: two million links at Spark's default size.
 BATCHES_PER_MERGE = 200
@@ -37,7 +37,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
         links = checkpoint(links.where(F.col("a") != F.col("b")).distinct())
         if links.isEmpty():
             break
-        merged = checkpoint(_merge_linked_nodes(links, seed))
+        merged = stage(_merge_linked_nodes(links, seed))
         merges.append(merged)
         links = _follow(_follow(links, merged, "a"), merged, "b")
 

@@ -83,7 +83,10 @@ def _with_day_set(
     """A month that is updated in place may hold later days already, and keeps them."""
     month = stored.where(F.col("month_start") == day.replace(day=1))
     any_row = month.select(F.size(shape.arrays[0])).first()
-    return shape.step(month, daily, day, days_stored=any_row[0] if any_row else 0)
+    days_stored = any_row[0] if any_row else 0
+    if (skipped := day.day - 1 - days_stored) > 0:
+        log.warning("The %d days before %s are not stored, and show as 0", skipped, day)
+    return shape.step(month, daily, day, days_stored)
 
 
 def _store_site_hits(warehouse: Warehouse, months: DataFrame) -> DataFrame:

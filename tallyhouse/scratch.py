@@ -33,3 +33,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, store them in the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table, whose true size Spark then knows.
+
+    A checkpoint keeps the size that Spark estimated. Joins multiply such estimates, so in a loop
+    they soon have millions of digits, and planning stalls.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

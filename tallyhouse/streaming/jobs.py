@@ -64,8 +64,8 @@ def start_ingest(
 ) -> list[StreamingQuery]:
     """Append the located events to one table, and the unreadable messages to another."""
     return [
-        _append(run, sink, PROCESSED_EVENTS, located_events(messages, ip_index)),
-        _append(run, sink, REJECTED_MESSAGES, unreadable(messages)),
+        sink.append(run, PROCESSED_EVENTS, located_events(messages, ip_index)),
+        sink.append(run, REJECTED_MESSAGES, unreadable(messages)),
     ]
 
 
@@ -98,7 +98,7 @@ def start_hit_counts(
         keys = [name for name in ("host", "referrer") if name in table.schema.names]
         hits = traffic_hits(messages, *keys).observe("arrived", num_hits)
         counts = tumbling(run, hits, keys, "event_timestamp", WINDOW, num_hits)
-        jobs.append(_append(run, sink, table, counts))
+        jobs.append(sink.append(run, table, counts))
     return jobs
 
 
@@ -116,7 +116,7 @@ def start_country_counts(run: StreamRun, records: DataFrame, sink: Sink) -> list
         .where(F.isnotnull("time"))
     )
     counts = tumbling(run, hits, ["country"], "time", WINDOW, F.count("*").alias("num_hits"))
-    return [_append(run, sink, COUNTRY_HITS, counts)]
+    return [sink.append(run, COUNTRY_HITS, counts)]
 
 
 def start_sessions(run: StreamRun, messages: DataFrame, sink: Sink) -> list[StreamingQuery]:
@@ -124,8 +124,4 @@ def start_sessions(run: StreamRun, messages: DataFrame, sink: Sink) -> list[Stre
     hits = traffic_hits(messages, *SESSION_KEYS)
     closed = sessions(run, hits, SESSION_KEYS, "event_timestamp", SESSION_GAP)
     with sessions_merged_before_shuffle(messages.sparkSession):
-        return [_append(run, sink, SESSIONS, closed)]
-
-
-def _append(run: StreamRun, sink: Sink, table: Table, rows: DataFrame) -> StreamingQuery:
-    return run.start(table.name, sink.writer(table, rows))
+        return [sink.append(run, SESSIONS, closed)]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.geolocation import with_location_fields
+from tallyhouse.sources.messages import read_messages
 from tallyhouse.sources.raw import read_raw, stored_bytes
 from tallyhouse.sources.warehouse import Table, Warehouse
 from tallyhouse.streaming import jobs
@@ -110,7 +111,7 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_drop(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Hits per window and host when windows close after 15 seconds of disorder, as they do live."""
-    messages = read_raw(spark, data_dir, "traffic_messages")
+    messages = read_messages(spark, data_dir)
     partitions = _state_partitions(spark, data_dir, "traffic_messages")
     counts, _ = replay_host_counts(messages, deliveries, partitions)
     return counts.where(F.isnotnull("host"))
@@ -123,7 +124,7 @@ def stream_restart_recovery(spark: SparkSession, data_dir: str, restarts: int =
     """
     setup = _backlog(spark, data_dir)
     run, sink = setup.run, setup.sink
-    replay = Replay(read_raw(spark, data_dir, "traffic_messages"), "message_id")
+    replay = Replay(read_messages(spark, data_dir), "message_id")
     for is_last in replay.deliveries(restarts + 1):
         if is_last:
             run.end_input()
@@ -144,7 +145,8 @@ def stream_restart_recovery(spark: SparkSession, data_dir: str, restarts: int =
 def stream_users_cumulated(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Each user's active dates and hits after the event log has been streamed as it is stored."""
     setup = _backlog(spark, data_dir, "web_events")
-    replay = Replay(read_raw(spark, data_dir, "web_events"), "_metadata.row_index")
+    events = read_raw(spark, data_dir, "web_events").select("user_id", "event_time")
+    replay = Replay(events, "_metadata.row_index")
     for _ in replay.deliveries(deliveries):
         setup.run.wait(start_user_activity(setup.run, replay.stream(), setup.warehouse))
     return current_activity(setup.warehouse)

@@ -43,6 +43,7 @@ class StreamRun:
 
     @classmethod
     def backlog(cls, checkpoints: Folder, state_partitions: int | None = None) -> "StreamRun":
+        """A run that drops nothing as late and stops when it has caught up."""
         return cls(checkpoints, disorder=None, interval=None, state_partitions=state_partitions)
 
     def start(self, job: str, writer: DataStreamWriter) -> StreamingQuery:
@@ -56,6 +57,10 @@ class StreamRun:
         with setting(spark, SHUFFLE_PARTITIONS, str(partitions)):
             return writer.option("checkpointLocation", (self.checkpoints / job).path).start()
 
+    def has_checkpoint(self, job: str) -> bool:
+        """Whether the job of that name has been started before."""
+        return self.checkpoints.has(job)
+
     def with_clock(self, events: DataFrame, time: str) -> DataFrame:
         """Add the watermarked column ``CLOCK``, by which windows are opened and closed.
 

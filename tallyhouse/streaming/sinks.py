@@ -4,10 +4,11 @@ from dataclasses import dataclass
 from uuid import UUID
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.warehouse import Table, Warehouse
+from tallyhouse.streaming.run import StreamRun
 
 
 @dataclass(frozen=True)
@@ -16,10 +17,15 @@ class WarehouseSink:
 
     warehouse: Warehouse
 
-    def writer(self, table: Table, rows: DataFrame) -> DataStreamWriter:
+    def append(self, run: StreamRun, table: Table, rows: DataFrame) -> StreamingQuery:
+        """Start or resume appending ``rows`` to the table, which is created if it is missing."""
+        folder = self.warehouse.folder(table)
+        if (folder / "_spark_metadata").names() and not run.has_checkpoint(table.name):
+            # Spark would take the new job's batches for ones it has logged, and skip them.
+            raise ValueError(f"{table.name} was not written from {run.checkpoints.path}")
         self.warehouse.create(table)
         writer = table.conform(rows).writeStream.partitionBy(*table.partition_by)
-        return writer.format("parquet").option("path", self.warehouse.folder(table).path)
+        return run.start(table.name, writer.format("parquet").option("path", folder.path))
 
 
 @dataclass(frozen=True)
@@ -28,14 +34,16 @@ class DatabaseSink:
 
     database: Database
 
-    def writer(self, table: Table, rows: DataFrame) -> DataStreamWriter:
-        def append(batch: DataFrame, batch_id: int) -> None:
+    def append(self, run: StreamRun, table: Table, rows: DataFrame) -> StreamingQuery:
+        """Start or resume appending ``rows`` to the table, which is created if it is missing."""
+
+        def append_batch(batch: DataFrame, batch_id: int) -> None:
             # The id is kept in the checkpoint, so it lasts exactly as long as the batch numbers.
             job = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             self.database.append_once(table, batch, UUID(job), batch_id)
 
         self.database.prepare(table)
-        return rows.writeStream.foreachBatch(append)
+        return run.start(table.name, rows.writeStream.foreachBatch(append_batch))
 
 
 type Sink = WarehouseSink | DatabaseSink

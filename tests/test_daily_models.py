@@ -91,7 +91,7 @@ def test_catch_up_redoes_a_half_written_day_and_nothing_else(warehouse, hits):
     assert data_files(warehouse.root) == caught_up
 
 
-def test_upserts_set_positions_and_leave_the_rest_alone(warehouse, frame, hits):
+def test_upserts_set_positions_and_leave_the_rest_alone(warehouse, frame, hits, caplog):
     others = [(5, march(1), "logins", [9.0]), (5, date(2023, 2, 1), "site_hits", [8.0])]
     warehouse.overwrite(ARRAY_METRICS, frame(ARRAY_METRICS.columns, others))
     for day in (3, 4, 4):
@@ -99,6 +99,7 @@ def test_upserts_set_positions_and_leave_the_rest_alone(warehouse, frame, hits):
     with_late_hit = monthly_metrics.upsert_array_metrics(warehouse, hits({2: [2]}), march(2))
     loaded = [(1, march(1), "site_hits", [0, 0, 2, 0]), (2, march(1), "site_hits", [0, 1, 0, 0])]
     assert_rows(with_late_hit, others + loaded)
+    assert caplog.messages == ["The 2 days before 2023-03-03 are not stored, and show as 0"]
 
 
 def test_a_month_with_several_array_lengths_is_reported(warehouse, frame, caplog):

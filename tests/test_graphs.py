@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from itertools import combinations, pairwise
+from itertools import combinations
 
 import pytest
 from pyspark.errors import PySparkException
@@ -60,18 +60,22 @@ def test_neighbours_are_counted_exactly(frame):
     assert_rows(neighbour_counts(memberships(frame, GROUPS)), expected)
 
 
-def test_components_follow_a_long_chain_over_many_tasks(spark, frame):
-    groups = [*GROUPS, *pairwise(range(1000, 1300))]
-    adjacent = neighbours(groups)
+def test_components_join_overlapping_groups_but_not_null_ones(frame):
+    adjacent = neighbours(GROUPS)
     reached = {member: distances(adjacent, member) for member in adjacent}
-    without_group = frame(MEMBERSHIPS, [(None, 0), (None, 1000), (None, 7777)])
-    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        scattered = memberships(frame, groups).union(without_group).repartition(8)
-        result = connected_components(scattered)
+    without_group = frame(MEMBERSHIPS, [(None, 0), (None, 5000), (None, 7777)])
+    result = connected_components(memberships(frame, GROUPS).union(without_group))
     expected = [(member, min(found), len(found)) for member, found in reached.items()]
     assert_rows(result, [*expected, (7777, 7777, 1)])
 
 
+def test_components_follow_a_long_chain_over_many_tasks_and_passes(spark):
+    chain = spark.range(50_000).selectExpr("id AS group", "explode(array(id, id + 1)) AS member")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        result = connected_components(chain)
+    assert_rows(result.groupBy("component_id", "component_size").count(), [(0, 50_001, 50_001)])
+
+
 def test_hops_are_shortest_whether_or_not_a_level_is_broadcast(frame):
     groups = [[1, 2], [2, *range(10, 30)], [29, 3], [3, 4], [10, 4], [4, 5], [8, 9]]
     adjacent = neighbours(groups)

@@ -134,6 +134,14 @@ def test_a_batch_that_is_written_again_leaves_no_duplicates(
     assert setup.located.read(warehouse.spark).count() == 3
 
 
+def test_a_table_is_not_continued_from_another_checkpoint(warehouse, deliver, tmp_path):
+    deliver(hit(1))
+    work_off(StreamSetup(warehouse, str(tmp_path), BACKLOG), "ingest")
+    elsewhere = {"run": {"checkpoints": str(tmp_path / "elsewhere")}}
+    with pytest.raises(ValueError, match="processed_events was not written from"):
+        StreamSetup(warehouse, str(tmp_path), elsewhere).start("ingest")
+
+
 def test_rows_that_a_retried_task_staged_twice_reach_the_database_once(spark, frame):
     database, job = Database(spark, in_process_database()), uuid.uuid4()
     table = Table("pairs", "first string, second string")
@@ -169,7 +177,7 @@ def test_the_sql_lookup_works_on_a_stream(spark, warehouse, frame, deliver, tmp_
     messages = stream_raw(spark, str(tmp_path), "traffic_messages")
     located = spark.sql("SELECT locate_ip(payload) AS geodata FROM {messages}", messages=messages)
     run, table = StreamRun.backlog(warehouse.root / "checkpoints"), Table("geo", "geodata string")
-    run.wait([run.start("geo", WarehouseSink(warehouse).writer(table, located))])
+    run.wait([WarehouseSink(warehouse).append(run, table, located)])
     assert_rows(warehouse.read(table), [('{"country":"XA","state":"s","city":"c"}',), ("{}",)])
 
 
