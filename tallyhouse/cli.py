@@ -24,6 +24,7 @@ from tallyhouse.plans import (
     games,
     graph,
     growth,
+    match_layouts,
     matches,
     messages,
     monthly_metrics,
@@ -51,6 +52,7 @@ MODULES = (
     traffic,
     device_usage,
     experiments,
+    match_layouts,
     matches,
     messages,
     settings,

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import attach
+from tallyhouse.operators.joins import attach, stack
 from tallyhouse.scratch import checkpoint, stage
 
 # A task merges this many Arrow batches at a time: two million links at Spark's default size.
@@ -151,5 +151,4 @@ def hops_from(
 
 
 def _fewest_hops(levels: list[DataFrame]) -> DataFrame:
-    members = reduce(DataFrame.unionByName, levels).groupBy("member", "degree")
-    return members.agg(F.min("hops").alias("hops"))
+    return stack(*levels).groupBy("member", "degree").agg(F.min("hops").alias("hops"))

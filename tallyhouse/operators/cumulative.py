@@ -1,5 +1,6 @@
 """Cumulative dimensions: each period's snapshot carries every entity's whole history."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -55,7 +56,7 @@ class CumulativeDimension:
         own = F.col(self.period)
         periods = F.sort_array(F.collect_list(F.struct(own, self.history)))
 
-        def pick(choose, name: str) -> Column:
+        def pick(choose: Callable[..., Column], name: str) -> Column:
             return choose(name, F.when(F.isnotnull(name), own)).alias(name)
 
         return (

@@ -1,6 +1,7 @@
-"""Joins that hold up when one key has a large share of the rows."""
+"""Combining tables, in ways that hold up when one key has a large share of the rows."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,11 @@ HASH_ENTRY_BYTES = 64
 type Merge = Callable[[Column, Column], Column]
 
 
+def stack(*parts: DataFrame) -> DataFrame:
+    """The rows of all parts, matched by column name. A column that a part lacks is null in it."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
 def attach(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

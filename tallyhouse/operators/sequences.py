@@ -6,7 +6,7 @@ up through a summary of one row each. ``order`` must tell the rows apart, becaus
 equal in it end up in the same block.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +21,9 @@ def _in_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn("_block", F.spark_partition_id())
 
 
-def _with_earlier_blocks(blocks: DataFrame, combine, value: Column) -> DataFrame:
+def _with_earlier_blocks(
+    blocks: DataFrame, combine: Callable[..., Column], value: Column
+) -> DataFrame:
     """Add ``_earlier``: the aggregate ``combine`` of ``value`` over all preceding blocks.
 
     The window and the broadcast here have one row per shuffle partition.

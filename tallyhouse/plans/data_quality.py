@@ -1,13 +1,12 @@
 """Checks on the raw tables: their records, the keys that link them, and their daily volume."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.times import event_day
 from tallyhouse.operators.calendars import fill_with_zeros
+from tallyhouse.operators.joins import stack
 from tallyhouse.operators.quality import (
     NotNull,
     Unique,
@@ -48,7 +47,7 @@ def events_contract_check(spark: SparkSession, data_dir: str, strict: bool = Fal
         as_stored = spark.read.parquet(raw_path(data_dir, name))
         require_schema(as_stored, name, StructType.fromDDL(SCHEMAS[name]))
         reports.append(audit(as_stored, name, rules))
-    report = reduce(DataFrame.unionByName, reports)
+    report = stack(*reports)
     if strict:
         require_passed(report)
     return report
@@ -64,7 +63,7 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for relation, (facts, dimension, key) in RELATIONS.items()
     ]
-    return reduce(DataFrame.unionByName, reports)
+    return stack(*reports)
 
 
 def event_log_health(spark: SparkSession, data_dir: str, factor: float = 2) -> DataFrame:

@@ -1,7 +1,6 @@
 """The basketball property graph: games, players and teams, and who played where and with whom."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from tallyhouse.functions.nulls import all_present
 from tallyhouse.functions.numbers import nearest_int, ratio
 from tallyhouse.operators.connectivity import connected_components, hops_from, neighbour_counts
 from tallyhouse.operators.graphs import as_edges, as_vertices, meetings, with_properties
-from tallyhouse.operators.joins import attach
+from tallyhouse.operators.joins import attach, stack
 from tallyhouse.operators.quality import OneOf, primary_key
 from tallyhouse.operators.ranking import first_per_key, least_first
 from tallyhouse.plans.games import appearances, distinct_games
@@ -209,7 +208,7 @@ def load_graph(
         edge_types.append("plays_on")
 
     def load(table: Table, types: Sequence[str], parts: list[DataFrame]) -> DataFrame:
-        warehouse.load_partitions(table, types, reduce(DataFrame.unionByName, parts))
+        warehouse.load_partitions(table, types, stack(*parts))
         counts = warehouse.read(table).groupBy(F.lit(table.name), *table.partition_by).count()
         return counts.toDF("table_name", "type", "row_count")
 

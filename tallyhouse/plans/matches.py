@@ -1,25 +1,20 @@
 """Online matches: three tables bucketed alike by match, and the totals and rankings over them."""
 
 import logging
-import time
 from dataclasses import replace
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.functions.nulls import all_present
 from tallyhouse.functions.times import utc_date
-from tallyhouse.operators.joins import BROADCAST_LIMIT_BYTES, attach, fits_broadcast
-from tallyhouse.operators.ranking import first_rows, greatest_first, least_first, top_per_key
-from tallyhouse.scratch import checkpoint
+from tallyhouse.operators.joins import attach, stack
+from tallyhouse.operators.ranking import greatest_first, least_first, top_per_key
 from tallyhouse.session import setting, side_by_side
 from tallyhouse.sources.csv_files import read_csv
-from tallyhouse.sources.layouts import compare_layouts, measure_join
 from tallyhouse.sources.raw import SCHEMAS, read_raws
 from tallyhouse.sources.warehouse import Table, Warehouse
 
@@ -30,15 +25,6 @@ SPREE_MEDAL = "Killing Spree"
 # Off, it lets a join on match and player run in buckets that are by match alone.
 SHUFFLE_BY_ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
 
-SORT_ORDERS = {
-    "unsorted": (),
-    "player": ("player_gamertag",),
-    "playlist": ("playlist_id",),
-    "map": ("mapid",),
-    "playlist_map": ("playlist_id", "mapid"),
-    "map_playlist": ("mapid", "playlist_id"),
-}
-
 
 class MatchTables(NamedTuple):
     """The three tables. Sharing one number of buckets lets them be joined without a shuffle."""
@@ -80,12 +66,6 @@ DASHBOARD = Table(
     num_matches bigint, num_players bigint, total_kills bigint, total_deaths bigint,
     total_medals bigint""",
 )
-JOIN_COSTS = Table(
-    "match_join_costs",
-    """strategy string, join_operator string, joined_rows bigint, shuffles int,
-    shuffled_rows bigint, shuffled_bytes bigint, broadcast_rows bigint, broadcast_bytes bigint,
-    seconds double""",
-)
 
 
 def with_completion_day(matches: DataFrame) -> DataFrame:
@@ -119,28 +99,31 @@ def leaderboards(
     matches: DataFrame, details: DataFrame, medals: DataFrame, places: int = 1
 ) -> DataFrame:
     """The first ``places`` for each of four questions, each answered at its own grain."""
-    no_name = F.lit(None).cast("string")
     sprees = (
         medals.where(F.col("medal_name") == SPREE_MEDAL)
         .groupBy("match_id")
         .agg(F.sum("medal_count").alias("sprees"))
     )
-    map_scores = F.create_map(F.lit("top_map"), "played", F.lit("killing_spree_map"), "sprees")
-    boards = [
+    players = (
         details.join(matches, "match_id", "left_semi")
-        .groupBy("player_gamertag")
-        .agg(no_name, F.lit("avg_kills"), F.avg("player_total_kills")),
-        matches.groupBy("playlist_id").agg(no_name, F.lit("top_playlist"), F.count("*")),
+        .groupBy(F.col("player_gamertag").alias("winner"))
+        .agg(F.avg("player_total_kills").alias("avg_kills"))
+    )
+    playlists = matches.groupBy(F.col("playlist_id").alias("winner")).agg(
+        F.count("*").alias("top_playlist")
+    )
+    maps = (
         matches.join(sprees, "match_id", "left")
-        .groupBy("mapid")
+        .groupBy(F.col("mapid").alias("winner"))
         .agg(
             F.max("map_name").alias("map_name"),
-            F.count("*").alias("played"),
-            F.sum("sprees").alias("sprees"),
+            F.count("*").alias("top_map"),
+            F.sum("sprees").alias("killing_spree_map"),
         )
-        .select("mapid", "map_name", F.explode(map_scores)),
-    ]
-    candidates = reduce(DataFrame.union, boards).toDF("winner", "map_name", "question", "score")
+    )
+    candidates = stack(players, playlists, maps).unpivot(
+        ["winner", "map_name"], None, "question", "score"
+    )
     ranked = top_per_key(
         candidates.where(all_present("winner", "score")),
         ["question"],
@@ -151,12 +134,12 @@ def leaderboards(
 
 
 def dashboard_totals(matches: DataFrame, details: DataFrame, medals: DataFrame) -> DataFrame:
-    """Matches, players, kills, deaths and medals per day, playlist, map and team mode."""
+    """Matches, players, kills, deaths and medals per day, playlist, map and team mode.
+
+    The three kinds of row are stacked and not joined to each other, so none counts twice.
+    """
     medals_per_match = medals.groupBy("match_id").agg(F.sum("medal_count").alias("medals"))
-    facts = reduce(
-        partial(DataFrame.unionByName, allowMissingColumns=True),
-        [matches.select("match_id", F.lit(1).alias("match")), details, medals_per_match],
-    )
+    facts = stack(matches.select("match_id", F.lit(1).alias("match")), details, medals_per_match)
     return (
         attach(facts, with_completion_day(matches), ["match_id"])
         .groupBy("completion_day", "playlist_id", "mapid", "is_team_game")
@@ -215,7 +198,7 @@ def load_matches(
                 F.lit(num_files).alias("num_files"),
             )
         )
-    return reduce(DataFrame.unionByName, descriptions)
+    return stack(*descriptions)
 
 
 def load_match_files(warehouse: Warehouse, path: str, tables: MatchTables = BUCKETED) -> DataFrame:
@@ -224,22 +207,29 @@ def load_match_files(warehouse: Warehouse, path: str, tables: MatchTables = BUCK
     return load_matches(warehouse, *inputs, tables)
 
 
+def _read_for_join(warehouse: Warehouse, matches: Table, *children: Table) -> list[DataFrame]:
+    """Read tables so that they are joined bucket by bucket, without a shuffle.
+
+    If one bucket is so large that its task would hold up the job, the buckets are ignored. The
+    join then shuffles after all, which lets Spark split the match that fills it.
+    """
+    by_bucket = not warehouse.has_hot_bucket(*children)
+    return [warehouse.read(table, by_bucket=by_bucket) for table in (matches, *children)]
+
+
 def day_details(warehouse: Warehouse, day: date, tables: MatchTables = BUCKETED) -> DataFrame:
     """One day's matches with their player lines. Reads only that day's partition of matches."""
-    matches = warehouse.read(tables.matches).where(F.col("completion_day") == day)
-    context = matches.select("match_id", "is_team_game", "playlist_id", "completion_date")
-    return warehouse.read(tables.details).join(context, "match_id")
+    matches, details = _read_for_join(warehouse, tables.matches, tables.details)
+    context = matches.where(F.col("completion_day") == day).select(
+        "match_id", "is_team_game", "playlist_id", "completion_date"
+    )
+    return details.join(context, "match_id")
 
 
 def load_player_totals(warehouse: Warehouse, tables: MatchTables = BUCKETED) -> DataFrame:
-    """Overwrite the totals per player, playlist and map from the bucketed tables.
-
-    The tables are joined bucket by bucket, without a shuffle. If one bucket is so large that its
-    task would hold up the job, they are shuffled after all, which lets Spark split it.
-    """
-    by_bucket = not warehouse.has_hot_bucket(tables.details, tables.medals)
-    totals = player_totals(*(warehouse.read(table, by_bucket=by_bucket) for table in tables))
-    with setting(warehouse.spark, SHUFFLE_BY_ALL_KEYS, str(not by_bucket)):
+    """Overwrite the totals per player, playlist and map from the bucketed tables."""
+    totals = player_totals(*_read_for_join(warehouse, *tables))
+    with setting(warehouse.spark, SHUFFLE_BY_ALL_KEYS, "false"):
         return warehouse.overwrite(PLAYER_TOTALS, totals)
 
 
@@ -247,8 +237,7 @@ def rank_matches(
     warehouse: Warehouse, places: int = 1, tables: MatchTables = BUCKETED
 ) -> DataFrame:
     """The best players, playlists and maps, from the bucketed tables."""
-    by_bucket = not warehouse.has_hot_bucket(tables.details, tables.medals)
-    return leaderboards(*(warehouse.read(table, by_bucket=by_bucket) for table in tables), places)
+    return leaderboards(*_read_for_join(warehouse, *tables), places)
 
 
 def load_match_dashboard(
@@ -258,38 +247,6 @@ def load_match_dashboard(
     return warehouse.overwrite(DASHBOARD, dashboard_totals(matches, match_details, match_medals))
 
 
-def compare_joins(
-    warehouse: Warehouse,
-    matches: DataFrame,
-    match_details: DataFrame,
-    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
-) -> DataFrame:
-    """Join matches to their details in three ways, and store the time and the data each moved.
-
-    The matches are copied to every worker only if they fit in ``broadcast_limit`` bytes.
-    Otherwise that strategy's row has no figures.
-    """
-    stored_matches, stored_details = load_bucketed(
-        warehouse, BUCKETED_FOR_HISTORY, matches, match_details
-    )
-    stored_matches = stored_matches.select(*matches.columns)
-    joins = {
-        "bucketed": stored_details.join(stored_matches.hint("merge"), "match_id"),
-        "plain": match_details.join(matches.hint("merge"), "match_id"),
-    }
-    if fits_broadcast(matches, broadcast_limit):
-        joins["broadcast"] = match_details.join(F.broadcast(matches), "match_id")
-
-    report = {name: {"strategy": name} for name in ("bucketed", "plain", "broadcast")}
-    for name, joined in joins.items():
-        started = time.perf_counter()
-        report[name] |= measure_join(joined)._asdict()
-        report[name]["seconds"] = time.perf_counter() - started
-        log.info("Join cost: %s", report[name])
-    rows = pa.Table.from_pylist(list(report.values()), to_arrow_schema(JOIN_COSTS.schema))
-    return warehouse.overwrite(JOIN_COSTS, warehouse.spark.createDataFrame(rows))
-
-
 def _bucketed_history(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
     load_bucketed(warehouse, BUCKETED_FOR_HISTORY, *read_raws(spark, data_dir, *RAW_TABLES))
@@ -325,22 +282,3 @@ def match_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table behind the match dashboard, by day, playlist, map and team mode."""
     return load_match_dashboard(Warehouse.scratch(spark), *read_raws(spark, data_dir, *RAW_TABLES))
-
-
-def match_sort_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of the player totals under each of several sort orders, smallest first."""
-    totals = checkpoint(player_totals(*read_raws(spark, data_dir, *RAW_TABLES)))
-    layouts = {
-        name: replace(PLAYER_TOTALS, name=f"{PLAYER_TOTALS.name}_{name}", sort_by=order)
-        for name, order in SORT_ORDERS.items()
-    }
-    sizes = compare_layouts(Warehouse.scratch(spark), totals, layouts)
-    ranked = first_rows(sizes, least_first("size_bytes", "layout"), len(layouts))
-    return ranked.withColumn("is_smallest", F.col("position") == 1)
-
-
-def match_join_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What joining matches and details moves from bucketed tables, plain ones and a broadcast."""
-    inputs = read_raws(spark, data_dir, "matches", "match_details")
-    # Timings differ from run to run. They are in the log and the stored table.
-    return compare_joins(Warehouse.scratch(spark), *inputs).drop("seconds")

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -38,10 +39,12 @@ class Folder:
         return file_system.getContentSummary(path).getLength()
 
     def has(self, name: str) -> bool:
+        """Whether a file or folder of that name is inside."""
         file_system, path = self._resolve(name)
         return file_system.exists(path)
 
     def write_note(self, name: str, text: str) -> None:
+        """Create or replace a small text file."""
         file_system, path = self._resolve(name)
         stream = file_system.create(path)
         try:
@@ -60,6 +63,7 @@ class Folder:
         finally:
             stream.close()
 
-    def _resolve(self, name: str):
+    def _resolve(self, name: str) -> tuple[JavaObject, JavaObject]:
+        """Hadoop's file system and path for an entry. PySpark has no public way to reach them."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path, name)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

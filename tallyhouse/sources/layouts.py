@@ -1,12 +1,14 @@
 """Measuring what a table's layout costs on storage and in joins."""
 
 from collections.abc import Iterator, Mapping
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import stack
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.warehouse import Table, Warehouse
 
@@ -18,11 +20,10 @@ def compare_layouts(
 
     def write_and_measure(name: str, table: Table) -> DataFrame:
         stored = warehouse.overwrite(table, rows).agg(F.count("*").alias("row_count"))
-        figures = stored.unionByName(warehouse.file_stats(table), allowMissingColumns=True)
-        return figures.withColumn("layout", F.lit(name))
+        return stack(stored, warehouse.file_stats(table)).withColumn("layout", F.lit(name))
 
     writes = (partial(write_and_measure, name, table) for name, table in layouts.items())
-    measured = reduce(DataFrame.unionByName, side_by_side(warehouse.spark, *writes))
+    measured = stack(*side_by_side(warehouse.spark, *writes))
     return measured.groupBy("layout").agg(
         *(F.sum(name).alias(name) for name in ("row_count", "num_files", "size_bytes"))
     )
@@ -63,7 +64,7 @@ def measure_join(joined: DataFrame) -> JoinCost:
     )
 
 
-def _operators(node) -> Iterator:
+def _operators(node: JavaObject) -> Iterator[JavaObject]:
     """An executed plan's operators from the top down, through the stages of an adaptive plan."""
     yield node
     name = node.nodeName()

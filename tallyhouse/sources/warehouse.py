@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import cached_property, reduce
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructType
 
 from tallyhouse.operators.calendars import Period
+from tallyhouse.operators.joins import stack
 from tallyhouse.operators.quality import Rule, enforce
 from tallyhouse.scratch import scratch_folder
 from tallyhouse.sources.folders import Folder
@@ -213,7 +214,7 @@ class Warehouse:
 
     def has_hot_bucket(self, *tables: Table, factor: float = 3) -> bool:
         """Whether a bucket of tables bucketed alike is over ``factor`` times the mean size."""
-        files = reduce(DataFrame.unionByName, map(self._files, tables))
+        files = stack(*map(self._files, tables))
         bucket = F.regexp_extract("path", BUCKET_IN_FILE_NAME, 1)
         sizes = files.groupBy(bucket).agg(F.sum("length").alias("size"))
         even_share = F.sum("size") / tables[0].buckets

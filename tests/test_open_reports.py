@@ -7,7 +7,7 @@ from tallyhouse.plans import (
     device_usage_sql,
     event_log,
     event_log_sql,
-    matches,
+    match_layouts,
     matches_sql,
     messages,
     messages_sql,
@@ -76,17 +76,18 @@ def test_sorted_events_take_less_space(spark, data_dir):
 
 
 def test_sort_order_search_names_the_smallest_layout(spark, data_dir):
-    layouts = matches.match_sort_order_search(spark, data_dir).collect()
+    layouts = match_layouts.match_sort_order_search(spark, data_dir).collect()
     expected = run_duckdb(matches_sql.MATCH_STAR_AGGREGATE, data_dir).num_rows
     assert {row.layout: row.row_count for row in layouts} == dict.fromkeys(
-        matches.SORT_ORDERS, expected
+        match_layouts.SORT_ORDERS, expected
     )
     (smallest,) = (row for row in layouts if row.is_smallest)
     assert smallest.size_bytes == min(row.size_bytes for row in layouts)
 
 
 def test_join_strategies_agree_and_move_what_they_should(spark, data_dir):
-    costs = {row.strategy: row for row in matches.match_join_comparison(spark, data_dir).collect()}
+    report = match_layouts.match_join_comparison(spark, data_dir)
+    costs = {row.strategy: row for row in report.collect()}
     num_matches, num_details, num_joined = (
         run_duckdb(f"FROM {rows}", data_dir).num_rows
         for rows in ("matches", "match_details", "matches JOIN match_details USING (match_id)")

@@ -13,6 +13,7 @@ from tallyhouse.plans import (
     activity,
     games,
     growth,
+    match_layouts,
     matches,
     messages,
     monthly_metrics,
@@ -119,7 +120,7 @@ def test_a_lookup_for_a_stream_is_broadcast_or_else_salted(frame, limit):
 
 def test_matches_are_not_broadcast_beyond_the_limit(spark, warehouse):
     inputs = read_raws(spark, given_data("sf0.001"), "matches", "match_details")
-    costs = matches.compare_joins(warehouse, *inputs, broadcast_limit=100).collect()
+    costs = match_layouts.compare_joins(warehouse, *inputs, broadcast_limit=100).collect()
     moved = {row.strategy: row.broadcast_rows for row in costs}
     assert moved == {"bucketed": 0, "plain": 0, "broadcast": None}
 
