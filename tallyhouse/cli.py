@@ -9,6 +9,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -95,17 +96,28 @@ def _is_runnable(function: Callable) -> bool:
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with a subcommand for each of the ``commands``."""
-    parser = argparse.ArgumentParser(prog="tallyhouse", description="Run a job or a report.")
-    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+    parser = argparse.ArgumentParser(
+        prog="tallyhouse",
+        description="Run a job, which works on a warehouse, or a report on the raw tables.",
+        epilog=_catalogue(),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND", help="one of those below")
     for name, function in commands().items():
-        description = inspect.getdoc(function)
-        summary = description.partition("\n")[0]
-        command = subparsers.add_parser(name, help=summary, description=description)
+        command = subparsers.add_parser(name, description=inspect.getdoc(function))
         command.set_defaults(function=function)
         _add_options(command, function)
     return parser
 
 
+def _catalogue() -> str:
+    lines = []
+    for module, functions in groupby(commands().values(), inspect.getmodule):
+        lines += ["", inspect.getdoc(module).splitlines()[0]]
+        lines += [f"  {f.__name__:<28} {inspect.getdoc(f).splitlines()[0]}" for f in functions]
+    return "\n".join(lines)
+
+
 def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
     parameters = inspect.signature(function).parameters
     if FROM_DATA & parameters.keys():

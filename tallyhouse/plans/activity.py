@@ -1,4 +1,12 @@
-"""Who was active when: daily snapshots of date lists, and the activity integers made from them."""
+"""Who was active when: daily snapshots of date lists, and the activity integers made from them.
+
+A date list lets questions about any span of days be answered from one snapshot instead of the
+whole event log. The integer holds the last 32 days as bits, which turns "active this week" into a
+mask.
+
+A key is active on the date of each of its events. Events without the key or without a time are
+ignored, and repeated events change nothing.
+"""
 
 from datetime import date, timedelta
 

@@ -1,4 +1,8 @@
-"""Actors: a cumulative table of their films with one snapshot per year, and its type-2 history."""
+"""Actors: a cumulative table of their films with one snapshot per year, and its type-2 history.
+
+An actor is an ``actorid``, never a name. Films without a year are ignored. Actors stay in every
+snapshot after their first film, and keep the quality class of their last year with one.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

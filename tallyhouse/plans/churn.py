@@ -1,4 +1,8 @@
-"""Churn risk: a saved model of who will stay away next week, its scores and its quality."""
+"""Churn risk: a saved model of who will stay away next week, its scores and its quality.
+
+A user has churned if they have no event in the seven days after the day they were scored. The
+model needs only the stored date lists, and is judged against ranking users by their active days.
+"""
 
 import logging
 from datetime import date, timedelta

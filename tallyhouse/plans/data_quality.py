@@ -1,4 +1,8 @@
-"""Checks on the raw tables: their records, the keys that link them, and their daily volume."""
+"""Checks on the raw tables: their records, the keys that link them, and their daily volume.
+
+Parquet files enforce nothing, so these reports are how broken input is noticed. None of them
+changes any data.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

@@ -1,4 +1,8 @@
-"""Which users use which devices: one staged table, and a rollup in each direction."""
+"""Which users use which devices: one staged table, and a rollup in each direction.
+
+The event log is read once, into the staged table that both rollups share. Anonymous events are
+left out; events without a device are kept together under the null device.
+"""
 
 from datetime import date
 

@@ -1,4 +1,8 @@
-"""The event log: loading it, adding device details, laying it out on storage and querying it."""
+"""The event log: loading it, adding device details, laying it out on storage and querying it.
+
+Events have no key, so repeated ones are kept. An event whose device is listed several times
+appears once for each listing.
+"""
 
 from dataclasses import replace
 from datetime import date

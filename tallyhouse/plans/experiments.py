@@ -1,4 +1,9 @@
-"""The button colour experiment, and the weekly figures behind the executive dashboard."""
+"""The button colour experiment, and the weekly figures behind the executive dashboard.
+
+A user's variant follows from their id, so no assignment has to be stored. They are exposed at
+their first visit to the page that shows the experiment, and convert by a strictly later visit to
+the goal page. Revenue is the finite value of the purchases in the ``events`` table.
+"""
 
 from datetime import date
 

@@ -1,4 +1,9 @@
-"""Box scores: the game fact table, and totals, leaders and streaks over it."""
+"""Box scores: the game fact table, and totals, leaders and streaks over it.
+
+Both raw tables repeat keys, because games are loaded twice and lines are corrected. Of a game's
+rows the earliest counts, and of a line's rows the one with most points. The remaining columns
+break ties, so no result depends on the order of the rows.
+"""
 
 import logging
 from collections.abc import Sequence

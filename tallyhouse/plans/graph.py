@@ -1,4 +1,9 @@
-"""The basketball property graph: games, players and teams, and who played where and with whom."""
+"""The basketball property graph: games, players and teams, and who played where and with whom.
+
+All kinds of vertex share one table, and all kinds of edge another, so a new kind needs no new
+schema. Edges come from one line per player and game. Player vertices sum up all lines, repeated
+ones included.
+"""
 
 from collections.abc import Sequence
 

@@ -1,4 +1,9 @@
-"""Growth: users' lifecycle states day by day, retention and active users."""
+"""Growth: users' lifecycle states day by day, retention and active users.
+
+Growth accounting explains a change in active users by who came, came back and left. On each day
+since their first, a user is New, Retained, Resurrected, Churned or Stale. The daily state counts
+one idle day as churn; the weekly state allows seven.
+"""
 
 import logging
 from datetime import date, timedelta

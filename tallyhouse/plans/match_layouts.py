@@ -1,4 +1,8 @@
-"""Choosing a layout for the match data, by measuring sort orders and join strategies."""
+"""Choosing a layout for the match data, by measuring sort orders and join strategies.
+
+Sorting files by columns with few values lets Parquet store them as runs, and bucketing saves a
+join its shuffle. How much either gains depends on the data, so these reports try them out.
+"""
 
 import logging
 import time

@@ -1,4 +1,8 @@
-"""Online matches: three tables bucketed alike by match, and the totals and rankings over them."""
+"""Online matches: three tables bucketed alike by match, and the totals and rankings over them.
+
+Details and medals are always joined to their match. Bucketing pays for that shuffle once, at load
+time. Rows whose match is unknown are stored, but count in no total.
+"""
 
 import logging
 from dataclasses import replace
@@ -185,20 +189,19 @@ def load_matches(
 ) -> DataFrame:
     """Load the three bucketed tables, and describe each by rows, matches, buckets and files."""
     stored = load_bucketed(warehouse, tables, matches, match_details, match_medals)
-    descriptions = []
-    for table, rows in zip(tables, stored, strict=True):
-        num_files = len(rows.inputFiles())
+
+    def describe(table: Table, rows: DataFrame) -> DataFrame:
+        num_files = warehouse.file_stats(table).first().num_files
         log.info("%s has %d files", table.name, num_files)
-        descriptions.append(
-            rows.agg(
-                F.lit(table.name).alias("table_name"),
-                F.count("*").alias("row_count"),
-                F.count_distinct("match_id").alias("num_matches"),
-                F.lit(warehouse.declared_buckets(table)).alias("num_buckets"),
-                F.lit(num_files).alias("num_files"),
-            )
+        return rows.agg(
+            F.lit(table.name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.count_distinct("match_id").alias("num_matches"),
+            F.lit(warehouse.declared_buckets(table)).alias("num_buckets"),
+            F.lit(num_files).alias("num_files"),
         )
-    return stack(*descriptions)
+
+    return stack(*map(describe, tables, stored))
 
 
 def load_match_files(warehouse: Warehouse, path: str, tables: MatchTables = BUCKETED) -> DataFrame:

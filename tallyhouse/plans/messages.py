@@ -1,4 +1,8 @@
-"""Stored traffic messages: where they come from, how late they arrive, and their sessions."""
+"""Stored traffic messages: where they come from, how late they arrive, and their sessions.
+
+These batch reports see every message, however late it came, which makes them the yardstick for
+the live streaming jobs. A hit is a message with a readable payload and a valid event time.
+"""
 
 import ipaddress
 from dataclasses import replace

@@ -1,4 +1,11 @@
-"""Reduced facts: a month of daily figures in one row per user or host."""
+"""Reduced facts: a month of daily figures in one row per user or host.
+
+Long-range analysis then reads one row a month instead of every event. An array's first entry is
+the first of the month, and all arrays of a month are equally long, so a position always means the
+same day.
+
+Every event that has the key and a time is a hit, repeated ones included.
+"""
 
 import logging
 from datetime import date

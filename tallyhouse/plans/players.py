@@ -1,4 +1,12 @@
-"""Basketball players: a cumulative table with one snapshot per season, and its type-2 history."""
+"""Basketball players: a cumulative table with one snapshot per season, and its type-2 history.
+
+A snapshot carries each player's whole career in one row, so questions about careers need no
+regrouping, and a new season needs only the last snapshot and its own rows. The history keeps one
+row per run of unchanged seasons, for looking up what a player was at the time.
+
+A player is an exact name. Players stay in every snapshot after their first season, and keep the
+scoring class of the last season they played.
+"""
 
 from dataclasses import replace
 

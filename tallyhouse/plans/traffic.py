@@ -1,4 +1,8 @@
-"""Web traffic analysis: the sign-up funnel, referrer channels, trends and the device dashboard."""
+"""Web traffic analysis: the sign-up funnel, referrer channels, trends and the device dashboard.
+
+The trends and the dashboard count an event once for each row that lists its device, and so not at
+all if the device is unknown. The other reports do not look at devices.
+"""
 
 from datetime import date
 

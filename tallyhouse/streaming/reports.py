@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.geolocation import with_location_fields
+from tallyhouse.operators.joins import stack
 from tallyhouse.sources.messages import read_messages
 from tallyhouse.sources.raw import read_raw, stored_bytes
 from tallyhouse.sources.warehouse import Table, Warehouse
@@ -132,7 +133,7 @@ def stream_restart_recovery(spark: SparkSession, data_dir: str, restarts: int =
         run.wait(counts + jobs.start_ingest(run, replay.stream(), None, sink))
     events, windows = map(setup.warehouse.read, (jobs.PROCESSED_EVENTS, jobs.HOST_HITS))
     return (
-        events.unionByName(windows, allowMissingColumns=True)
+        stack(events, windows)
         .groupBy("host")
         .agg(
             F.count("message_id").alias("sink_rows"),

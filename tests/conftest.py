@@ -13,6 +13,9 @@ from tallyhouse.sources.warehouse import Warehouse
 from tests.odd_rows import write_with_odd_rows
 from tests.support import given_data
 
+# The tests run many small jobs, for which the optimising compiler costs more than it saves.
+SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -30,7 +33,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+            "spark.driver.extraJavaOptions": f"{SHORT_RUN_JVM} -Dderby.system.home={scratch}",
         },
     )
     session.sparkContext.setLogLevel("OFF")

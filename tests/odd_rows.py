@@ -66,7 +66,7 @@ BY_NAME = {
     "value": [None, math.nan, math.inf, -math.inf, -2.5, 40.0],
     "ip_from": [-5, 0, 4, 9, 4095, 4096, 2**22 - 1, 2**32 - 9, 2**40],
     "ip_to": [-1, 8, 9, 4095, 4096, 2**22, 2**24],
-    "message_id": range(-1000, 0),
+    "message_id": [*range(-800, 0), *range(2**62, 2**62 + 200)],
 }
 NEVER_NULL = {
     "traffic_messages": ("message_id", "received_at"),

@@ -78,13 +78,17 @@ def test_a_daily_step_reads_one_partition_of_a_partitioned_log(spark, warehouse,
         (growth.active_users_daily, 5),
         (players.player_attribute_scd, 2),
         (traffic.host_calendar_hits, 2),
-        (messages.session_length_quantiles, 3),
     ],
 )
 def test_reports_need_one_scan_and_no_join(spark, data_dir, report, shuffles):
     plan = executed_plan(report(spark, data_dir))
     assert (plan.count("FileScan"), plan.count("Join"), plan.count("Exchange")) == (1, 0, shuffles)
-    assert plan.count("from_json") <= 1
+
+
+def test_payloads_are_parsed_once_and_reduced_before_the_session_window(spark, data_dir):
+    plan = executed_plan(messages.stored_sessions(read_raw(spark, data_dir, "traffic_messages")))
+    assert plan.count("from_json") == 1
+    assert re.search(r"Window.*Exchange.*partial_min.*FileScan", plan, re.DOTALL)
 
 
 def test_bucketed_tables_are_joined_without_a_shuffle(spark, warehouse):
