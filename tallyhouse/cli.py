@@ -125,6 +125,7 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
     if "warehouse" in parameters:
         command.add_argument("--warehouse", required=True, help="the warehouse's folder")
         command.add_argument("--database", default=DEFAULT_DATABASE, help="its name in SQL")
+        command.add_argument("--snapshot-buckets", type=int, help="for a new, large warehouse")
     for p in parameters.values():
         if p.name not in PROVIDED and p.annotation in OPTION_TYPES:
             required = p.default is p.empty
@@ -142,7 +143,9 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         if name == "spark":
             arguments[name] = spark
         elif name == "warehouse":
-            arguments[name] = Warehouse(spark, options.warehouse, options.database)
+            arguments[name] = Warehouse(
+                spark, options.warehouse, options.database, options.snapshot_buckets
+            )
         elif name in SCHEMAS:
             arguments[name] = read_raw(spark, options.data_dir, name)
         elif name in options:

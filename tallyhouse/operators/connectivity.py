@@ -1,7 +1,7 @@
 """Reach in a graph whose nodes are neighbours when they share a group.
 
 The input, ``memberships``, has distinct rows of a ``group`` of any type and a BIGINT ``member``.
-A group of n members stands for n squared edges, so nothing here pairs the members up.
+A group of n members stands for n squared edges, so these operators work on the memberships.
 """
 
 from collections.abc import Iterator
@@ -64,11 +64,13 @@ def _merge_linked_nodes(links: DataFrame, seed: int) -> DataFrame:
         for chunk in batched(batches, BATCHES_PER_MERGE):
             a, b, a_draw, b_draw = (c.to_numpy() for c in pa.Table.from_batches(chunk).columns)
             draws = np.concatenate([a_draw, b_draw])
+            # Number the chunk's nodes in the order of their draws.
             _, first_seen, ranks = np.unique(draws, return_index=True, return_inverse=True)
             nodes = np.concatenate([a, b])[first_seen]
             left, right = np.split(ranks, 2)
             root = np.arange(len(nodes))
             while (left != right).any():
+                # Hang each link's higher end under its lower one, then shorten all paths.
                 np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
                 while (root != root[root]).any():
                     root = root[root]

@@ -9,6 +9,7 @@ ignored, and repeated events change nothing.
 """
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,10 @@ HOST_DATES = DateList(("host",), "host_activity_datelist")
 BROWSER_DATES = DateList(("user_id", "browser_type"), "device_activity_datelist")
 
 USERS_CUMULATED = Table(
-    "users_cumulated", "user_id bigint, dates_active array<date>, date date", partition_by=("date",)
+    "users_cumulated",
+    "user_id bigint, dates_active array<date>, date date",
+    partition_by=("date",),
+    bucket_by=USER_DATES.keys,
 )
 HOSTS_CUMULATED = Table(
     "hosts_cumulated",
@@ -40,6 +44,7 @@ USER_DEVICES_CUMULATED = Table(
     "user_devices_cumulated",
     "user_id bigint, browser_type string, device_activity_datelist array<date>, date date",
     partition_by=("date",),
+    bucket_by=BROWSER_DATES.keys,
 )
 USER_DATELIST_INT = Table(
     "user_datelist_int",
@@ -80,8 +85,8 @@ def seed_users(warehouse: Warehouse, web_events: DataFrame, day: date) -> DataFr
 
 def advance_users(warehouse: Warehouse, web_events: DataFrame, day: date) -> DataFrame:
     """Store users' date lists for a day, from the day before and that day's events."""
-    lists = USER_DATES.step(warehouse.read_previous(USERS_CUMULATED, day), web_events, day)
-    return warehouse.load_partition(USERS_CUMULATED, day, lists)
+    step = partial(USER_DATES.step, events=web_events, day=day)
+    return warehouse.advance(USERS_CUMULATED, day, step)
 
 
 def seed_hosts(warehouse: Warehouse, web_events: DataFrame, day: date) -> DataFrame:
@@ -91,8 +96,8 @@ def seed_hosts(warehouse: Warehouse, web_events: DataFrame, day: date) -> DataFr
 
 def advance_hosts(warehouse: Warehouse, web_events: DataFrame, day: date) -> DataFrame:
     """Store hosts' date lists for a day, from the day before and that day's events."""
-    lists = HOST_DATES.step(warehouse.read_previous(HOSTS_CUMULATED, day), web_events, day)
-    return warehouse.load_partition(HOSTS_CUMULATED, day, lists)
+    step = partial(HOST_DATES.step, events=web_events, day=day)
+    return warehouse.advance(HOSTS_CUMULATED, day, step)
 
 
 def seed_user_devices(
@@ -107,9 +112,8 @@ def advance_user_devices(
     warehouse: Warehouse, web_events: DataFrame, devices: DataFrame, day: date
 ) -> DataFrame:
     """Store the date lists per user and browser for a day, from the day before and its events."""
-    previous = warehouse.read_previous(USER_DEVICES_CUMULATED, day)
-    lists = BROWSER_DATES.step(previous, with_browsers(web_events, devices), day)
-    return warehouse.load_partition(USER_DEVICES_CUMULATED, day, lists)
+    step = partial(BROWSER_DATES.step, events=with_browsers(web_events, devices), day=day)
+    return warehouse.advance(USER_DEVICES_CUMULATED, day, step)
 
 
 def load_user_integers(

@@ -67,9 +67,8 @@ def seed_actors(warehouse: Warehouse, actor_films: DataFrame, year: int) -> Data
 
 def advance_actors(warehouse: Warehouse, actor_films: DataFrame, year: int) -> DataFrame:
     """Store a year's snapshot, from the stored one before it and that year's films."""
-    previous = warehouse.read_previous(ACTORS, year)
-    snapshot = FILMOGRAPHIES.step(previous, working_years(actor_films), year)
-    return warehouse.load_partition(ACTORS, year, snapshot)
+    worked = working_years(actor_films)
+    return warehouse.advance(ACTORS, year, lambda last: FILMOGRAPHIES.step(last, worked, year))
 
 
 def backfill_actor_history(warehouse: Warehouse, actor_films: DataFrame, year: int) -> DataFrame:
@@ -84,8 +83,9 @@ def advance_actor_history(
     """Merge a year's snapshot, by default the stored one, into the history of the year before."""
     if snapshot is None:
         snapshot = warehouse.read_partition(ACTORS, year)
-    merged = STATUS_RUNS.step(warehouse.read_previous(ACTORS_HISTORY, year), snapshot, year)
-    return warehouse.load_partition(ACTORS_HISTORY, year, merged)
+    return warehouse.advance(
+        ACTORS_HISTORY, year, lambda history: STATUS_RUNS.step(history, snapshot, year)
+    )
 
 
 def actors_cumulative_step(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,7 @@ GROWTH = Table(
     """user_id string, first_active_date date, last_active_date date,
     daily_active_state string, weekly_active_state string, dates_active array<date>, date date""",
     partition_by=("date",),
+    bucket_by=USER_DATES.keys,
 )
 DAILY_MODELS = (activity.USERS_CUMULATED, activity.USER_DATELIST_INT, GROWTH)
 
@@ -46,8 +47,11 @@ def seed_growth(warehouse: Warehouse, web_events: DataFrame, day: date) -> DataF
 def advance_growth(warehouse: Warehouse, web_events: DataFrame, day: date) -> DataFrame:
     """Store users' lifecycle states for a day, from the day before and that day's events."""
     events = web_events.withColumn("user_id", F.col("user_id").cast("string"))
-    lists = USER_DATES.step(warehouse.read_previous(GROWTH, day), events, day)
-    return warehouse.load_partition(GROWTH, day, with_growth_states(lists, USER_DATES.dates))
+
+    def step(previous: DataFrame) -> DataFrame:
+        return with_growth_states(USER_DATES.step(previous, events, day), USER_DATES.dates)
+
+    return warehouse.advance(GROWTH, day, step)
 
 
 def backfill_growth(warehouse: Warehouse, web_events: DataFrame, through: date) -> DataFrame:
@@ -89,7 +93,7 @@ def catch_up(warehouse: Warehouse, web_events: DataFrame, through: date) -> list
 
 
 def _derive_from_datelists(warehouse: Warehouse, day: date, note: str = "") -> None:
-    """Load the two models that follow from a day's date lists without a shuffle."""
+    """Load the two models that follow from a day's date lists, row by row."""
     lists = warehouse.read_partition(activity.USERS_CUMULATED, day)
     states = with_growth_states(lists, USER_DATES.dates)
     side_by_side(

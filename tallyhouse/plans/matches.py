@@ -45,7 +45,7 @@ class MatchTables(NamedTuple):
         only multiplies the files for reports over the whole history.
         """
         matches, details, medals = (
-            Table(f"{name}_bucketed", SCHEMAS[name], bucket_by="match_id", buckets=buckets)
+            Table(f"{name}_bucketed", SCHEMAS[name], bucket_by=("match_id",), buckets=buckets)
             for name in RAW_TABLES
         )
         matches = replace(

@@ -50,6 +50,7 @@ MONTHLY_HITS = Table(
     """user_id bigint, hit_array array<bigint>, month_start date, first_found_date date,
     date_partition date""",
     partition_by=("date_partition",),
+    bucket_by=USER_HITS.keys,
 )
 MONTHLY_HITS_SUMMARY = Table(
     "monthly_user_site_hits_agg",
@@ -132,12 +133,14 @@ def seed_monthly_hits(warehouse: Warehouse, web_events: DataFrame, day: date) ->
 
 def advance_monthly_hits(warehouse: Warehouse, web_events: DataFrame, day: date) -> DataFrame:
     """Store a day's snapshot of month-to-date hits, from the day before and that day's events."""
+
+    def step(previous: DataFrame) -> DataFrame:
+        return _with_first_found(USER_HITS.step(previous, _user_hits(web_events, USER_HITS), day))
+
     if day.day == 1:
-        previous = MONTHLY_HITS.no_rows(warehouse.spark)
-    else:
-        previous = warehouse.read_previous(MONTHLY_HITS, day)
-    arrays = USER_HITS.step(previous, _user_hits(web_events, USER_HITS), day)
-    return warehouse.load_partition(MONTHLY_HITS, day, _with_first_found(arrays))
+        month_so_far = step(MONTHLY_HITS.no_rows(warehouse.spark))
+        return warehouse.load_partition(MONTHLY_HITS, day, month_so_far)
+    return warehouse.advance(MONTHLY_HITS, day, step)
 
 
 def _with_first_found(arrays: DataFrame) -> DataFrame:

@@ -121,9 +121,8 @@ def seed_players(warehouse: Warehouse, player_seasons: DataFrame, season: int) -
 
 def advance_players(warehouse: Warehouse, player_seasons: DataFrame, season: int) -> DataFrame:
     """Store a season's snapshot, from the stored one before it and that season's rows."""
-    previous = warehouse.read_previous(PLAYERS, season)
-    snapshot = CAREERS.step(previous, played_seasons(player_seasons, season), season)
-    return warehouse.load_partition(PLAYERS, season, snapshot)
+    played = played_seasons(player_seasons, season)
+    return warehouse.advance(PLAYERS, season, lambda last: CAREERS.step(last, played, season))
 
 
 def backfill_players(warehouse: Warehouse, player_seasons: DataFrame, through: int) -> DataFrame:
@@ -154,9 +153,10 @@ def backfill_player_history(
 
 def advance_player_history(warehouse: Warehouse, season: int) -> DataFrame:
     """Merge a season's stored snapshot into the history as of the season before."""
-    history = warehouse.read_previous(PLAYERS_HISTORY, season)
-    merged = STATUS_RUNS.step(history, warehouse.read_partition(PLAYERS, season), season)
-    return warehouse.load_partition(PLAYERS_HISTORY, season, merged)
+    snapshot = warehouse.read_partition(PLAYERS, season)
+    return warehouse.advance(
+        PLAYERS_HISTORY, season, lambda history: STATUS_RUNS.step(history, snapshot, season)
+    )
 
 
 def players_cumulative_step(spark: SparkSession, data_dir: str) -> DataFrame:

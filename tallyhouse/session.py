@@ -3,11 +3,13 @@
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the next step a shuffle.
@@ -48,6 +50,11 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
             spark.conf.set(name, original)
 
 
+def shuffle_partitions(spark: SparkSession, count: int | None) -> AbstractContextManager[None]:
+    """Shuffle into ``count`` partitions within a ``with`` block. None changes nothing."""
+    return setting(spark, SHUFFLE_PARTITIONS, str(count)) if count else nullcontext()
+
+
 def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once and return their results in order.
 

@@ -1,7 +1,8 @@
 """Declared tables, stored as Parquet folders and registered in a Spark database."""
 
+import json
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -16,6 +17,7 @@ from tallyhouse.operators.calendars import Period
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.quality import Rule, enforce
 from tallyhouse.scratch import scratch_folder
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.folders import Folder
 
 DEFAULT_DATABASE = "tallyhouse"
@@ -34,14 +36,18 @@ class MissingPartitionError(LookupError):
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns in DDL, its layout, and the rules that every write enforces."""
+    """A table's name, its columns in DDL, its layout, and the rules that every write enforces.
+
+    A table that names ``bucket_by`` but no number of ``buckets`` holds snapshots. It is bucketed
+    if and as its warehouse says.
+    """
 
     name: str
     columns: str
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
-    bucket_by: str | None = None
-    buckets: int = 16
+    bucket_by: tuple[str, ...] = ()
+    buckets: int | None = None
     rules: tuple[Rule, ...] = ()
 
     @cached_property
@@ -62,27 +68,37 @@ class Table:
 
     def bucket_id(self) -> Column:
         """The bucket in which Spark stores a row."""
-        return F.pmod(F.hash(self.bucket_by), self.buckets)
+        return F.pmod(F.hash(*self.bucket_by), self.buckets)
 
 
 class Warehouse:
     """The tables under ``root``, which SQL users find in ``database``.
 
     The folders are the record. A new session, with or without a metastore, opens the same root
-    and carries on. Every write creates its table if that is missing, and none shuffles for the
-    sake of the layout, so the caller decides how rows are spread over files.
+    and carries on. Every write creates its table if that is missing. Loads replace tables, so a
+    warehouse refuses a root or a database that is not its own.
 
-    Loads replace tables, so a warehouse refuses a root or a database that is not its own.
+    With ``snapshot_buckets``, which is fixed when the root is set up, users' daily snapshots are
+    stored in that many buckets. A daily step then shuffles only the day's rows, not the snapshot.
     """
 
-    def __init__(self, spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        database: str = DEFAULT_DATABASE,
+        snapshot_buckets: int | None = None,
+    ) -> None:
         self.spark = spark
         self.root = Folder(spark, Folder(spark, root).uri())
         self.database = database
         if not self.root.has(ROOT_MARKER):
             if self.root.names():
                 raise ValueError(f"{root} is neither empty nor a warehouse")
-            self.root.write_note(ROOT_MARKER, "")
+            self.root.write_note(ROOT_MARKER, json.dumps({"snapshot_buckets": snapshot_buckets}))
+        self.snapshot_buckets = json.loads(self.root.read_note(ROOT_MARKER))["snapshot_buckets"]
+        if snapshot_buckets not in (None, self.snapshot_buckets):
+            raise ValueError(f"{root} was set up with {self.snapshot_buckets} snapshot buckets")
         location = self.root.path
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_quoted(location)}")
         registered = unquote(spark.catalog.getDatabase(f"`{database}`").locationUri)
@@ -108,12 +124,16 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         elif self.spark.catalog.tableExists(name):
             return
-        clauses = ["USING parquet", "OPTIONS (partitionOverwriteMode 'static')"]
+        # An insert takes its overwrite mode from the table, and ignores the writer's.
+        mode = "static" if table.buckets else "dynamic"
+        clauses = ["USING parquet", f"OPTIONS (partitionOverwriteMode '{mode}')"]
         if table.partition_by:
             clauses.append(f"PARTITIONED BY ({', '.join(table.partition_by)})")
-        if key := table.bucket_by:
+        if table.buckets:
             self._record_buckets(table, replace)
-            clauses.append(f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {table.buckets} BUCKETS")
+        if buckets := self._buckets(table):
+            key = ", ".join(table.bucket_by)
+            clauses.append(f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS")
         folder = self.folder(table)
         folder.create()
         clauses.append(f"LOCATION {_quoted(folder.path)}")
@@ -124,7 +144,7 @@ class Warehouse:
     def read(self, table: Table, *, by_bucket: bool = True) -> DataFrame:
         """All rows of the table. Unless ``by_bucket``, Spark is not told about its buckets."""
         self.create(table)
-        if table.bucket_by and by_bucket:
+        if self._buckets(table) and by_bucket:
             return self.spark.table(self.sql_name(table)).select(*table.schema.names)
         return self._scan(table, self.folder(table))
 
@@ -143,8 +163,8 @@ class Warehouse:
         Spark stages the new files and swaps them in when the job has succeeded. So ``rows`` may
         read the partitions they replace, and a failed job leaves the table as it was.
         """
-        if table.bucket_by or not table.partition_by:
-            raise ValueError(f"{table.name} must be partitioned and not bucketed")
+        if table.buckets or not table.partition_by:
+            raise ValueError(f"{table.name} can only be overwritten as a whole")
         self._write(table, rows, "overwrite", partition_mode="dynamic")
 
     def load_partitions(
@@ -154,19 +174,10 @@ class Warehouse:
 
         The mark tells a finished partition, even an empty one, from one that is half written.
         """
-
-        def finish(folder: Folder, old_files: set[str]) -> None:
-            if old_files - {COMPLETE_MARKER} and folder.names() == old_files:
-                # There were no rows for this partition, so Spark has kept the old ones.
-                nothing = table.no_rows(self.spark).drop(*table.partition_by)
-                nothing.write.parquet(folder.path, mode="overwrite")
-            folder.write_note(COMPLETE_MARKER, note)
-
-        folders = [self._partition(table, value) for value in values]
-        with ThreadPoolExecutor(FILE_SYSTEM_THREADS) as pool:
-            before = list(pool.map(Folder.names, folders))
-            self.overwrite_partitions(table, rows)
-            list(pool.map(finish, folders, before))
+        if buckets := self._buckets(table):
+            # Otherwise every task would write a file into every bucket.
+            rows = table.conform(rows).repartition(buckets, *table.bucket_by)
+        self._replace_and_mark(table, values, rows, note)
 
     def load_partition(
         self, table: Table, value: PartitionValue, rows: DataFrame, note: str = ""
@@ -185,18 +196,29 @@ class Warehouse:
         folder = self._partition(table, value)
         if not folder.has(COMPLETE_MARKER):
             raise MissingPartitionError(f"{table.name} has no complete partition {value}")
+        if self._buckets(table):
+            return self.read(table).where(F.col(*table.partition_by) == value)
         return self._scan(table, folder)
 
-    def read_previous(self, table: Table, period: Period) -> DataFrame:
-        """The snapshot from which ``period`` advances, which is empty for a table's first period.
+    def advance(
+        self, table: Table, period: Period, step: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Load the snapshot that ``step`` makes of the one before, and return it as stored.
 
-        Advancing over a gap, or from nothing onto a seed, would lose history and is refused.
+        A table's first period starts from no rows. Advancing over a gap, or from nothing onto a
+        seed, would lose history and is refused.
         """
         has_history = any(value < period for value in self._partition_values(table))
         if not has_history and self.partition_note(table, period) != SEEDED:
-            return table.no_rows(self.spark)
+            return self.load_partition(table, period, step(table.no_rows(self.spark)))
         one_period = timedelta(days=1) if isinstance(period, date) else 1
-        return self.read_partition(table, period - one_period)
+        previous = self.read_partition(table, period - one_period)
+        # With more shuffle partitions than buckets, Spark would shuffle the snapshot after all.
+        # With as many, each task joins one bucket and writes one file.
+        with shuffle_partitions(self.spark, self._buckets(table)):
+            snapshot = step(previous).withColumn(*table.partition_by, F.lit(period))
+            self._replace_and_mark(table, [period], snapshot)
+        return self.read_partition(table, period)
 
     def complete_partitions(self, table: Table) -> set[PartitionValue]:
         values = self._partition_values(table)
@@ -226,6 +248,22 @@ class Warehouse:
         row = details.where(F.col("col_name") == "Num Buckets").first()
         return int(row.data_type) if row else None
 
+    def _replace_and_mark(
+        self, table: Table, values: Iterable[PartitionValue], rows: DataFrame, note: str = ""
+    ) -> None:
+        def finish(folder: Folder, old_files: set[str]) -> None:
+            if old_files - {COMPLETE_MARKER} and folder.names() == old_files:
+                # There were no rows for this partition, so Spark has kept the old ones.
+                nothing = table.no_rows(self.spark).drop(*table.partition_by)
+                nothing.write.parquet(folder.path, mode="overwrite")
+            folder.write_note(COMPLETE_MARKER, note)
+
+        folders = [self._partition(table, value) for value in values]
+        with ThreadPoolExecutor(FILE_SYSTEM_THREADS) as pool:
+            before = list(pool.map(Folder.names, folders))
+            self.overwrite_partitions(table, rows)
+            list(pool.map(finish, folders, before))
+
     def _write(
         self, table: Table, rows: DataFrame, mode: str, partition_mode: str = "static"
     ) -> None:
@@ -234,7 +272,7 @@ class Warehouse:
         if table.sort_by:
             # Spark sorts by the partition columns as it writes, unless the order starts with them.
             rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
-        if table.bucket_by:
+        if self._buckets(table):
             name = self.sql_name(table)
             rows.select(*self.spark.table(name).columns).write.mode(mode).insertInto(name)
         else:
@@ -242,6 +280,9 @@ class Warehouse:
             writer.parquet(self.folder(table).path, partitionBy=list(table.partition_by))
             self._refresh(table)
 
+    def _buckets(self, table: Table) -> int | None:
+        return (table.buckets or self.snapshot_buckets) if table.bucket_by else None
+
     def _record_buckets(self, table: Table, replace: bool) -> None:
         """Spark would silently miss rows if a table were read with the wrong number of buckets."""
         note = f"_{table.name}.buckets"

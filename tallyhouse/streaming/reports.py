@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.geolocation import with_location_fields
 from tallyhouse.operators.joins import stack
+from tallyhouse.session import SHUFFLE_PARTITIONS
 from tallyhouse.sources.messages import read_messages
 from tallyhouse.sources.raw import read_raw, stored_bytes
 from tallyhouse.sources.warehouse import Table, Warehouse
 from tallyhouse.streaming import jobs
 from tallyhouse.streaming.replay import Replay
-from tallyhouse.streaming.run import SHUFFLE_PARTITIONS, StreamRun
+from tallyhouse.streaming.run import StreamRun
 from tallyhouse.streaming.settings import StreamSetup
 from tallyhouse.streaming.sinks import WarehouseSink
 from tallyhouse.streaming.user_activity import current_activity, start_user_activity

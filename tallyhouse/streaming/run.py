@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.functions.times import micros, shift
-from tallyhouse.session import setting
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.folders import Folder
 
 LIVE_DISORDER = timedelta(seconds=15)
 LIVE_INTERVAL = timedelta(seconds=10)
 CLOCK = "_clock"
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # More than lies between any two times with a four-digit year.
 ALL_OF_TIME = timedelta(days=366 * 10_000)
@@ -52,9 +51,7 @@ class StreamRun:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=as_interval(self.interval))
-        spark = self.checkpoints.spark
-        partitions = self.state_partitions or spark.conf.get(SHUFFLE_PARTITIONS)
-        with setting(spark, SHUFFLE_PARTITIONS, str(partitions)):
+        with shuffle_partitions(self.checkpoints.spark, self.state_partitions):
             return writer.option("checkpointLocation", (self.checkpoints / job).path).start()
 
     def has_checkpoint(self, job: str) -> bool:

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.growth import with_growth_states
 from tallyhouse.operators.joins import attach, attach_to_stream
 from tallyhouse.plans import (
     activity,
@@ -20,10 +21,12 @@ from tallyhouse.plans import (
     players,
     traffic,
 )
+from tallyhouse.plans.growth_sql import GROWTH_ACCOUNTING_STEP
 from tallyhouse.scratch import CHECKPOINT_SETTING, shared_folder
 from tallyhouse.session import setting
 from tallyhouse.sources.raw import SCHEMAS, raw_path, read_raw, read_raws
-from tests.support import assert_rows, executed_plan, given_data
+from tallyhouse.sources.warehouse import Warehouse
+from tests.support import assert_matches_sql, assert_rows, data_files, executed_plan, given_data
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -71,6 +74,28 @@ def test_a_daily_step_reads_one_partition_of_a_partitioned_log(spark, warehouse,
     assert_rows(arrays, [(1, day, "site_hits", [1])])
 
 
+def test_bucketed_snapshots_advance_without_being_shuffled(spark, data_dir, tmp_path):
+    events, days = read_raw(spark, data_dir, "web_events"), [date(2023, 3, n) for n in (8, 9, 10)]
+    growth.seed_growth(Warehouse(spark, str(tmp_path), "set_up", 5), events, days[0])
+    with pytest.raises(ValueError, match="set up with 5 snapshot buckets"):
+        Warehouse(spark, str(tmp_path), "reopened", 6)
+    reopened = Warehouse(spark, str(tmp_path), "reopened")
+    for day in (days[1], days[2], days[2]):
+        snapshot = growth.advance_growth(reopened, events, day)
+    assert_matches_sql(snapshot, GROWTH_ACCOUNTING_STEP, data_dir)
+    assert len(data_files(reopened.root)) == 5 * len(days)
+    assert reopened.complete_partitions(growth.GROWTH) == set(days)
+    text_ids = events.withColumn("user_id", F.col("user_id").cast("string"))
+
+    def inspected_step(previous):
+        lists = activity.USER_DATES.step(previous, text_ids, date(2023, 3, 11))
+        plan = executed_plan(lists)
+        assert "Exchange" not in plan[: plan.index("Bucketed: true")]
+        return with_growth_states(lists, "dates_active")
+
+    reopened.advance(growth.GROWTH, date(2023, 3, 11), inspected_step)
+
+
 @pytest.mark.parametrize(
     ("report", "shuffles"),
     [

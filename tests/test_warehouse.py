@@ -52,15 +52,14 @@ def test_loading_no_rows_empties_the_partition_and_completes_it(warehouse, notes
 
 
 def test_a_step_that_would_lose_history_is_refused(warehouse, notes):
-    assert warehouse.read_previous(NOTES, 5).isEmpty()
     warehouse.seed(NOTES, 5, notes((5, 1, "a")))
-    assert_rows(warehouse.read_previous(NOTES, 6), [(5, 1, "a")])
     for period in (5, 7):
         with pytest.raises(MissingPartitionError, match=f"partition {period - 1}"):
-            warehouse.read_previous(NOTES, period)
+            warehouse.advance(NOTES, period, lambda previous: previous)
+    assert_rows(warehouse.advance(NOTES, 6, lambda previous: previous), [(6, 1, "a")])
 
 
-@pytest.mark.parametrize("table", [NOTES, replace(NOTES, bucket_by="id", buckets=2)])
+@pytest.mark.parametrize("table", [NOTES, replace(NOTES, bucket_by=("id",), buckets=2)])
 def test_another_catalog_carries_on_from_the_folders(spark, warehouse, notes, table):
     warehouse.overwrite(table, notes((1, 1, "a")))
     reopened = Warehouse(spark, warehouse.root.path, f"{warehouse.database}_reopened")
@@ -69,10 +68,10 @@ def test_another_catalog_carries_on_from_the_folders(spark, warehouse, notes, ta
 
 
 def test_a_table_cannot_be_reopened_with_other_buckets(spark, warehouse):
-    warehouse.create(replace(NOTES, bucket_by="id", buckets=4))
+    warehouse.create(replace(NOTES, bucket_by=("id",), buckets=4))
     reopened = Warehouse(spark, warehouse.root.path, f"{warehouse.database}_reopened")
     with pytest.raises(ValueError, match="stored in 4 buckets, not 2"):
-        reopened.read(replace(NOTES, bucket_by="id", buckets=2))
+        reopened.read(replace(NOTES, bucket_by=("id",), buckets=2))
 
 
 def test_folders_and_databases_of_others_are_refused(spark, warehouse, tmp_path):
