@@ -4,11 +4,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import all_present
 from tallyhouse.functions.times import event_day
+from tallyhouse.operators.calendars import carry_forward
 from tallyhouse.operators.joins import upsert
 
 
@@ -40,6 +41,13 @@ class DateList:
             .withColumn("date", F.lit(day))
         )
 
+    def backfill(self, events: DataFrame, through: date) -> DataFrame:
+        """Every snapshot from each key's first active day until ``through``."""
+        so_far = F.collect_list("date").over(Window.partitionBy(*self.keys).orderBy("date"))
+        lists = self.active_days(events, through).withColumn(self.dates, so_far)
+        snapshots = carry_forward(lists, self.keys, "date", through)
+        return snapshots.select(*self.keys, self.dates, "date")
+
     def step(self, previous: DataFrame, events: DataFrame, day: date) -> DataFrame:
         """The snapshot of ``day``, from the one before it and that day's events."""
         active = (

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.json_text import json_object
 from tallyhouse.operators.joins import attach
+from tallyhouse.session import SHUFFLE_PARTITIONS
 
 
 def as_vertices(
@@ -68,8 +69,12 @@ def meetings(members: DataFrame, group: str, member: str, slice_size: int = 256)
     )
     subjects = sliced.toDF(group, "_subject_slice", "_object_slice", "subject")
     objects = sliced.toDF(group, "_object_slice", "_subject_slice", "object")
+    tile = [group, "_subject_slice", "_object_slice"]
+    # The number of tasks is fixed, or Spark would size them by the members and not by the pairs.
+    tasks = int(members.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     return (
-        subjects.join(objects, [group, "_subject_slice", "_object_slice"])
+        subjects.repartition(tasks, *tile)
+        .join(objects.repartition(tasks, *tile), tile)
         .where(F.col("subject")[member] > F.col("object")[member])
         .select("subject", "object")
     )

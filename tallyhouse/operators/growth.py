@@ -32,13 +32,6 @@ def with_growth_states(datelists: DataFrame, dates: str) -> DataFrame:
     )
 
 
-def growth_history(active: DataFrame, key: str, dates: str, through: date) -> DataFrame:
-    """Every entity's date list and states on each day from its first until ``through``."""
-    so_far = F.collect_list("date").over(Window.partitionBy(key).orderBy("date"))
-    snapshots = carry_forward(active.withColumn(dates, so_far), [key], "date", through)
-    return with_growth_states(snapshots.select(key, dates, "date"), dates)
-
-
 def state_changes(
     active: DataFrame, key: str, period: str, through: Period, names: StateNames = STATES
 ) -> DataFrame:

@@ -17,6 +17,7 @@ from tallyhouse.sources.warehouse import Table, Warehouse
 
 LATEST_YEAR = 2021
 
+# The mean rating that a year's films must exceed for each quality class.
 QUALITY_CLASSES = Tiers(above={"star": 8, "good": 7, "average": 6}, otherwise="bad")
 
 FILMOGRAPHIES = CumulativeDimension(

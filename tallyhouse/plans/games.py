@@ -34,6 +34,7 @@ LEVELS = {
 }
 # The codes with which a line's comment explains an absence.
 ABSENCE_CODES = {"did_not_play": "DNP", "did_not_dress": "DND", "not_with_team": "NWT"}
+# The box-score columns that the fact table keeps as whole numbers.
 COUNTED_MEASURES = (
     "fgm fga fg3m fg3a ftm fta oreb dreb reb ast stl blk turnovers pf pts plus_minus".split()
 )

@@ -23,10 +23,12 @@ from tallyhouse.session import side_by_side
 from tallyhouse.sources.raw import read_raw, read_raws
 from tallyhouse.sources.warehouse import Table, Warehouse
 
+# The kinds of vertex and edge that the graph may hold.
 VERTEX_TYPES = ("player", "team", "game")
 PLAYER_PAIR_TYPES = ("plays_against", "shares_team")
 EDGE_TYPES = (*PLAYER_PAIR_TYPES, "plays_in", "plays_on")
 
+# The JSON properties of each kind.
 GAME_PROPERTIES = "pts_home double, pts_away double, winning_team bigint"
 PLAYER_PROPERTIES = (
     "player_name string, number_of_games bigint, total_points double, teams array<bigint>"

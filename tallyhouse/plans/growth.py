@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.bits import WIDTH
 from tallyhouse.operators.growth import (
     cohort_retention,
-    growth_history,
     pooled_retention,
     retention_of_states,
     trailing_active_counts,
@@ -58,9 +57,10 @@ def backfill_growth(warehouse: Warehouse, web_events: DataFrame, through: date)
     """Store users' lifecycle states for every day of the history in one run."""
     active = USER_DATES.active_days(web_events, through)
     first_day = active.agg(F.min("date")).first()[0] or through
-    history = growth_history(active, "user_id", USER_DATES.dates, through)
     # Without rebalancing, every task would write a file for every day.
-    warehouse.load_partitions(GROWTH, _days(first_day, through), history.hint("rebalance", "date"))
+    lists = USER_DATES.backfill(web_events, through).hint("rebalance", "date")
+    history = with_growth_states(lists, USER_DATES.dates)
+    warehouse.load_partitions(GROWTH, _days(first_day, through), history)
     return warehouse.read(GROWTH)
 
 

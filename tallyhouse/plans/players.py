@@ -25,10 +25,13 @@ from tallyhouse.session import side_by_side
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.warehouse import Table, Warehouse
 
+# The seasons that the tables cover, by their opening year.
 FIRST_SEASON = 1996
 LATEST_SEASON = 2022
 
+# The points per game that a season must exceed for each scoring class.
 SCORING_CLASSES = Tiers(above={"star": 20, "good": 15, "average": 10}, otherwise="bad")
+# What the lifecycle states are called for a player.
 CAREER_STATES = StateNames(
     new="New",
     retained="Continued Playing",

@@ -21,6 +21,7 @@ from tallyhouse.streaming.windows import sessions, sessions_merged_before_shuffl
 WINDOW = timedelta(minutes=5)
 SESSION_GAP = timedelta(minutes=5)
 SESSION_KEYS = ("ip", "host")
+# The text fields of a republished record.
 LOCATED_FIELDS = ("ip", "event_timestamp", "referrer", "host", "url", "geodata")
 
 PROCESSED_EVENTS = Table(

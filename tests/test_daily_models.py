@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.calendars import fill_with_zeros
 from tallyhouse.operators.growth import (
     cohort_retention,
-    growth_history,
     pooled_retention,
     trailing_active_counts,
+    with_growth_states,
 )
 from tallyhouse.operators.metric_arrays import sum_days
 from tallyhouse.plans import activity, growth, monthly_metrics
@@ -37,8 +37,8 @@ def hits(frame):
 
 
 def test_every_lifecycle_state_is_reached(hits):
-    active = USER_DATES.active_days(hits({1: [1, 2, 2, 12]}), march(12))
-    history = growth_history(active, "user_id", "dates", march(12)).sort("date").collect()
+    lists = USER_DATES.backfill(hits({1: [1, 2, 2, 12]}), march(12))
+    history = with_growth_states(lists, USER_DATES.dates).sort("date").collect()
     assert [row.daily_active_state for row in history] == (
         ["New", "Retained", "Churned"] + ["Stale"] * 8 + ["Resurrected"]
     )

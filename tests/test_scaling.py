@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.graphs import meetings
 from tallyhouse.operators.growth import with_growth_states
 from tallyhouse.operators.joins import attach, attach_to_stream
 from tallyhouse.plans import (
@@ -51,6 +52,14 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark):
     assert "skew=true" in executed_plan(attach(rows, rows.groupBy("key").count(), ["key"]))
 
 
+def test_a_huge_group_is_paired_by_many_tasks(spark):
+    members = spark.range(600).selectExpr("cast(id >= 0 AS int) AS game", "id AS player")
+    pairs = meetings(members, "game", "player", slice_size=50)
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 600 * 599 / 2
+    assert max(per_task) < sum(per_task) / 4
+
+
 def test_repeated_lines_are_dropped_before_the_shuffle(spark, data_dir):
     plan = executed_plan(games.game_details_dedupe(spark, data_dir))
     assert re.search(r"Exchange.*WindowGroupLimit.*Partial", plan, re.DOTALL)

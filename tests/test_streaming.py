@@ -97,6 +97,15 @@ def test_live_jobs_emit_closed_windows_and_keep_running(warehouse, deliver, tmp_
     assert_rows(warehouse.read(jobs.REFERRER_HITS), [(at(0), "h", None, 1)])
 
 
+def test_sessions_are_merged_before_the_shuffle(warehouse, deliver, tmp_path, capsys):
+    deliver(hit(0))
+    setup = StreamSetup(warehouse, str(tmp_path), BACKLOG)
+    (job,) = setup.start("sessions")
+    setup.run.wait([job])
+    job.explain()
+    assert "MergingSessions" in capsys.readouterr().out.partition("Exchange")[2]
+
+
 def test_an_open_session_survives_a_restart_and_a_late_hit_joins_two(warehouse, deliver, tmp_path):
     setup = StreamSetup(warehouse, str(tmp_path), BACKLOG)
     deliver(hit(0), hit(600), hit(5000))
