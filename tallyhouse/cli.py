@@ -71,6 +71,7 @@ OPTION_TYPES = {
     Experiment: {"type": lambda path: Experiment(**read_settings(path)), "metavar": "TOML_FILE"},
     MatchTables: {"type": lambda buckets: MatchTables.declare(int(buckets)), "metavar": "BUCKETS"},
 }
+FLAGS = {"tables": "--buckets"}
 
 
 def commands() -> dict[str, Callable]:
@@ -128,10 +129,13 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
         command.add_argument("--snapshot-buckets", type=int, help="for a new, large warehouse")
     for p in parameters.values():
         if p.name not in PROVIDED and p.annotation in OPTION_TYPES:
-            required = p.default is p.empty
-            flag = f"--{p.name.replace('_', '-')}"
             command.add_argument(
-                flag, required=required, default=argparse.SUPPRESS, **OPTION_TYPES[p.annotation]
+                FLAGS.get(p.name, f"--{p.name.replace('_', '-')}"),
+                dest=p.name,
+                required=p.default is p.empty,
+                default=argparse.SUPPRESS,
+                help=f"default: {p.default}" if isinstance(p.default, int | date) else None,
+                **OPTION_TYPES[p.annotation],
             )
     command.add_argument("--output", help="a new folder for the result, instead of a preview")
 

@@ -25,8 +25,10 @@ class Database:
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def read(self, table: Table) -> DataFrame:
-        return self.spark.read.jdbc(self.url, table.name, properties=dict(self.properties))
+    def read(self, table: Table, **partitioning: int | str) -> DataFrame:
+        """A table's rows. For a large one, pass ``DataFrameReader.jdbc``'s partitioning options."""
+        properties = dict(self.properties)
+        return self.spark.read.jdbc(self.url, table.name, properties=properties, **partitioning)
 
     def prepare(self, table: Table) -> None:
         """Create the table if it is missing, and the two beside it that ``append_once`` uses."""

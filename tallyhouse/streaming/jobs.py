@@ -80,7 +80,7 @@ def start_republish(
         .withColumn("event_timestamp", valid_time_text)
         .select("message_id", json_object(*LOCATED_FIELDS).alias("payload"))
     )
-    return [run.start("located_events", topic.writer(records))]
+    return [topic.publish(run, "located_events", records)]
 
 
 def start_hit_counts(

@@ -54,9 +54,16 @@ class StreamRun:
         with shuffle_partitions(self.checkpoints.spark, self.state_partitions):
             return writer.option("checkpointLocation", (self.checkpoints / job).path).start()
 
-    def has_checkpoint(self, job: str) -> bool:
-        """Whether the job of that name has been started before."""
-        return self.checkpoints.has(job)
+    def start_to_folder(self, job: str, writer: DataStreamWriter, path: str) -> StreamingQuery:
+        """Start or resume a job that writes files, of which Spark keeps a log in their folder.
+
+        A job with a new checkpoint would take its batches for logged ones and silently skip them,
+        so it is refused.
+        """
+        file_log = Folder(self.checkpoints.spark, path) / "_spark_metadata"
+        if file_log.names() and not self.checkpoints.has(job):
+            raise ValueError(f"{path} was not written from {self.checkpoints.path}")
+        return self.start(job, writer.option("path", path))
 
     def with_clock(self, events: DataFrame, time: str) -> DataFrame:
         """Add the watermarked column ``CLOCK``, by which windows are opened and closed.

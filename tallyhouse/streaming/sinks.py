@@ -19,13 +19,10 @@ class WarehouseSink:
 
     def append(self, run: StreamRun, table: Table, rows: DataFrame) -> StreamingQuery:
         """Start or resume appending ``rows`` to the table, which is created if it is missing."""
-        folder = self.warehouse.folder(table)
-        if (folder / "_spark_metadata").names() and not run.has_checkpoint(table.name):
-            # Spark would take the new job's batches for ones it has logged, and skip them.
-            raise ValueError(f"{table.name} was not written from {run.checkpoints.path}")
         self.warehouse.create(table)
         writer = table.conform(rows).writeStream.partitionBy(*table.partition_by)
-        return run.start(table.name, writer.format("parquet").option("path", folder.path))
+        path = self.warehouse.folder(table).path
+        return run.start_to_folder(table.name, writer.format("parquet"), path)
 
 
 @dataclass(frozen=True)

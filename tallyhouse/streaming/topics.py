@@ -6,7 +6,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
+
+from tallyhouse.streaming.run import StreamRun
 
 # A message id holds the partition in its low bits and the offset above them.
 PARTITION_BITS = 16
@@ -19,13 +21,17 @@ class FolderTopic:
     path: str
 
     def stream(self, spark: SparkSession) -> DataFrame:
+        """The records, from the first one on, as they are published."""
         return spark.readStream.text(self.path).toDF("payload")
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The records that have been published so far."""
         return spark.read.text(self.path).toDF("payload")
 
-    def writer(self, records: DataFrame) -> DataStreamWriter:
-        return records.select("payload").writeStream.format("text").option("path", self.path)
+    def publish(self, run: StreamRun, job: str, records: DataFrame) -> StreamingQuery:
+        """Start or resume writing ``records`` to the folder."""
+        writer = records.select("payload").writeStream.format("text")
+        return run.start_to_folder(job, writer, self.path)
 
 
 @dataclass(frozen=True)
@@ -45,6 +51,7 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def connection_options(self) -> dict[str, str]:
+        """The connector's options for both reading and writing. They hold the password."""
         options = {"kafka.bootstrap.servers": self.servers}
         if self.username:
             user = json.dumps(self.username, ensure_ascii=False)
@@ -64,10 +71,11 @@ class KafkaTopic:
         reader = spark.readStream.format("kafka").options(**self.connection_options())
         return as_messages(reader.option("subscribe", self.topic).load())
 
-    def writer(self, records: DataFrame) -> DataStreamWriter:
+    def publish(self, run: StreamRun, job: str, records: DataFrame) -> StreamingQuery:
+        """Start or resume sending ``records`` to the topic."""
         keyed = records.select(F.col("message_id").cast("string"), "payload").toDF("key", "value")
         writer = keyed.writeStream.format("kafka").options(**self.connection_options())
-        return writer.option("topic", self.topic)
+        return run.start(job, writer.option("topic", self.topic))
 
 
 def as_messages(kafka_records: DataFrame) -> DataFrame:

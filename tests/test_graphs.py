@@ -1,5 +1,6 @@
 """Graph operators against plain Python, and the stored property graph."""
 
+import math
 import random
 from collections import defaultdict
 from itertools import combinations
@@ -8,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tallyhouse.operators.connectivity import connected_components, hops_from, neighbour_counts
-from tallyhouse.operators.graphs import meetings
+from tallyhouse.operators.graphs import as_vertices, meetings, with_properties
 from tallyhouse.plans import graph
 from tallyhouse.session import setting
 from tallyhouse.sources.raw import read_raws
@@ -47,6 +48,14 @@ def distances(adjacent: dict[int, set[int]], source: int) -> dict[int, int]:
     return hops
 
 
+def test_properties_keep_nulls_large_ids_and_non_finite_numbers(frame):
+    properties = "score double, team bigint, name string"
+    rows = [("1", math.nan, 2**63 - 1, 'a"\n😀'), ("2", -math.inf, None, ""), ("3", 0.1, 0, None)]
+    elements = frame(f"id string, {properties}", [*rows, (None, 1.0, 1, "no id")])
+    vertices = as_vertices(elements, "id", "player", "score", "team", "name")
+    assert_rows(with_properties(vertices, properties).drop("type", "properties"), rows)
+
+
 def test_a_sliced_group_gives_every_pair_once(frame):
     pairs = meetings(memberships(frame, GROUPS), "group", "member", slice_size=7)
     assert_rows(
