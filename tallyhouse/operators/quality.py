@@ -134,4 +134,6 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def dangling_keys(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """The non-null keys that ``facts`` use and ``dimension`` lacks, with their ``row_count``."""
     used = facts.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("row_count"))
-    return used.join(dimension.select(key).distinct(), key, "left_anti")
+    # Spark would move an anti join below the aggregate, where a hot key still has all its rows.
+    known = dimension.select(key).distinct().withColumn("_known", F.lit(True))
+    return used.join(known, key, "left").where(F.isnull("_known")).drop("_known")

@@ -119,8 +119,7 @@ def load_events(warehouse: Warehouse, web_events: DataFrame, devices: DataFrame)
 
 
 def _events_and_devices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    events = read_spread(spark, data_dir, "web_events", F.to_date("event_time"))
-    return events, read_raw(spark, data_dir, "devices")
+    return read_spread(spark, data_dir, "web_events"), read_raw(spark, data_dir, "devices")
 
 
 def events_device_enrich(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -181,7 +181,9 @@ def fct_game_details_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_bail_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of games that each player missed as not with the team, highest first."""
-    return absence_rates(game_facts(*_box_scores(spark, data_dir))).orderBy(F.desc("bail_pct"))
+    rates = absence_rates(game_facts(*_box_scores(spark, data_dir)))
+    # Most rates are 0. Without the key to break ties, one task would sort all of those rows.
+    return rates.orderBy(F.desc("bail_pct"), "dim_player_name", "dim_is_playing_at_home")
 
 
 def game_grouping_totals(spark: SparkSession, data_dir: str) -> DataFrame:

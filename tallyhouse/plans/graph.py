@@ -157,7 +157,7 @@ def best_scores(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         per_player.join(_subject_players(vertices), "subject_identifier")
         .groupBy("player_name")
         .agg(nearest_int(F.max("pts")).alias("max_pts"))
-        .orderBy(F.desc_nulls_last("max_pts"))
+        .orderBy(F.desc_nulls_last("max_pts"), "player_name")
     )
 
 

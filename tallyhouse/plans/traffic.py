@@ -81,7 +81,7 @@ def device_hits_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard table of hits by browser, device and system, with most hits first."""
     inputs = read_raws(spark, data_dir, "web_events", "devices")
     dashboard = load_device_dashboard(Warehouse.scratch(spark), *inputs)
-    return dashboard.orderBy(F.desc("number_of_hits"))
+    return dashboard.orderBy(F.desc("number_of_hits"), *DEVICE_COLUMNS)
 
 
 def funnel_conversion(

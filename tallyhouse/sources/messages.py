@@ -15,7 +15,7 @@ RECORD_FIELDS = ("url", "referrer", "user_agent", "host", "ip", "headers", "even
 
 def read_messages(spark: SparkSession, data_dir: str, *, as_stream: bool = False) -> DataFrame:
     """The ``traffic_messages`` table, ready to be parsed on all cores."""
-    return read_spread(spark, data_dir, "traffic_messages", "message_id", as_stream=as_stream)
+    return read_spread(spark, data_dir, "traffic_messages", as_stream=as_stream)
 
 
 def unpack(messages: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """The raw tables. Each is a Parquet file or folder called ``NAME.parquet`` in one data folder."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.sources.folders import Folder
 
@@ -90,14 +91,17 @@ def stream_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(
-    spark: SparkSession, data_dir: str, name: str, by: Column | str, *, as_stream: bool = False
+    spark: SparkSession, data_dir: str, name: str, *, as_stream: bool = False
 ) -> DataFrame:
     """Read a raw table for work that is costly per row, such as parsing or sorting.
 
-    A table that is too small for Spark to give every core a part is spread over them by the hash
-    of ``by``. A larger one is not shuffled.
+    A table that is too small for Spark to give every core a part is dealt out to them in short
+    runs of rows, whatever those hold. A larger one is not shuffled.
     """
     rows = (stream_raw if as_stream else read_raw)(spark, data_dir, name)
     size, cores = stored_bytes(spark, data_dir, name), spark.sparkContext.defaultParallelism
     tasks = min(cores, size // WORTHWHILE_TASK_BYTES)
-    return rows.repartition(tasks, by) if tasks > 1 + size // SMALLEST_SPLIT_BYTES else rows
+    if tasks <= 1 + size // SMALLEST_SPLIT_BYTES:
+        return rows
+    run_of_rows = F.xxhash64("_metadata.file_path", F.shiftright("_metadata.row_index", 7))
+    return rows.withColumn("_run", run_of_rows).repartition(tasks, "_run").drop("_run")

@@ -1,21 +1,39 @@
-"""Reports whose result is an estimate or depends on the writer are held to their guarantees."""
+"""What reports guarantee beyond a fixed set of rows: order, error bounds and sizes."""
 
 from collections import Counter, defaultdict
 
+import pytest
+
 from tallyhouse.plans import (
     device_usage,
     device_usage_sql,
     event_log,
     event_log_sql,
+    games,
+    graph,
     match_layouts,
     matches_sql,
     messages,
     messages_sql,
     monthly_metrics,
     monthly_metrics_sql,
+    traffic,
 )
 from tallyhouse.streaming import reports, reports_sql
-from tests.support import assert_matches_sql, rows_of, run_duckdb
+from tests.support import assert_matches_sql, in_order, rows_of, run_duckdb
+
+
+@pytest.mark.parametrize(
+    ("report", "column"),
+    [
+        (games.player_bail_rate, "bail_pct"),
+        (graph.graph_player_max_points, "max_pts"),
+        (traffic.device_hits_dashboard, "number_of_hits"),
+    ],
+)
+def test_rankings_come_highest_first(spark, data_dir, report, column):
+    values = [row[column] for row in report(spark, data_dir).collect()]
+    assert values == in_order(values)[::-1]
 
 
 def test_global_sort_numbers_every_event_in_order(spark, data_dir):
