@@ -112,9 +112,11 @@ class Warehouse:
         return cls(spark, root, database=root.rpartition("/")[2])
 
     def folder(self, table: Table) -> Folder:
+        """Where the table's files are."""
         return self.root / table.name
 
     def sql_name(self, table: Table) -> str:
+        """The table's full name in SQL."""
         return f"`{self.database}`.`{table.name}`"
 
     def create(self, table: Table, *, replace: bool = False) -> None:
@@ -154,6 +156,8 @@ class Warehouse:
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace all rows of the table, and return them as stored."""
+        if self._buckets(table) and not table.buckets:
+            raise ValueError(f"{table.name} can only be overwritten by partition")
         self._write(table, rows, "overwrite")
         return self.read(table)
 
@@ -221,6 +225,7 @@ class Warehouse:
         return self.read_partition(table, period)
 
     def complete_partitions(self, table: Table) -> set[PartitionValue]:
+        """The values of the partitions that are marked complete."""
         values = self._partition_values(table)
         return {value for value in values if self._partition(table, value).has(COMPLETE_MARKER)}
 
