@@ -89,36 +89,44 @@ def _merge_linked_nodes(links: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def neighbour_counts(memberships: DataFrame) -> DataFrame:
+def neighbour_counts(memberships: DataFrame, large_group: int = 256) -> DataFrame:
     """Each ``member`` with the exact number of ``neighbours`` it has in all its groups together.
 
-    A member's largest group counts by its size alone, so one huge group is never expanded. Its
-    other groups are united as bitmaps, 64 ids to a word, and add whoever the largest lacks.
+    Groups are united as bitmaps, 64 ids to a word. Those of over ``large_group`` members are not
+    expanded for each member: a member's large groups form its crowd, and each distinct crowd is
+    united and counted once. A member's small groups then add whoever its crowd lacks.
     """
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("member", 64).cast("int"))
-    bitmaps = memberships.groupBy("group", F.shiftright("member", 6).alias("word")).agg(
-        F.bit_or(bit).alias("bits")
-    )
-    sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
-    largest = (
-        attach(memberships, sizes, ["group"])
+    word = F.shiftright("member", 6).alias("word")
+    bitmaps = memberships.groupBy("group", word).agg(F.bit_or(bit).alias("bits"))
+    large = memberships.groupBy("group").count().where(F.col("count") > large_group).select("group")
+
+    crowds = (
+        attach(memberships, large, ["group"])
         .groupBy("member")
-        .agg(F.max(F.struct("size", F.col("group").alias("largest"))).alias("top"))
-        .select("member", "top.*")
+        .agg(F.sort_array(F.collect_list("group")).alias("crowd"))
     )
-    met_elsewhere = (
-        attach(memberships, largest, ["member"])
-        .withColumn("group", F.nullif("group", "largest"))
-        .transform(attach, bitmaps, ["group"], "left")
-        .groupBy("member", "size", F.col("largest").alias("group"), "word")
-        .agg(F.bit_or("bits").alias("met"))
+    in_crowd = (
+        crowds.select("crowd")
+        .distinct()
+        .withColumn("group", F.explode("crowd"))
+        .transform(attach, bitmaps, ["group"])
+        .groupBy("crowd", "word")
+        .agg(F.bit_or("bits").alias("known"))
     )
-    only_elsewhere = F.bit_count(F.col("met").bitwiseAND(F.bitwise_not(F.zeroifnull("bits"))))
-    return (
-        attach(met_elsewhere, bitmaps, ["group", "word"], "left")
-        .groupBy("member")
-        .agg((F.max("size") - 1 + F.zeroifnull(F.sum(only_elsewhere))).alias("neighbours"))
+    crowd_sizes = in_crowd.groupBy("crowd").agg(F.sum(F.bit_count("known")).alias("met"))
+
+    unknown = F.col("bits").bitwiseAND(F.bitwise_not(F.zeroifnull("known")))
+    beyond_crowd = (
+        attach(memberships, bitmaps.join(large, "group", "left_anti"), ["group"])
+        .groupBy("member", "word")
+        .agg(F.bit_or("bits").alias("bits"))
+        .transform(attach, crowds, ["member"], "left")
+        .transform(attach, in_crowd, ["crowd", "word"], "left")
+        .select("member", F.bit_count(unknown).alias("met"))
     )
+    met = stack(attach(crowds, crowd_sizes, ["crowd"]), beyond_crowd)
+    return met.groupBy("member").agg((F.sum("met") - 1).alias("neighbours"))
 
 
 def hops_from(

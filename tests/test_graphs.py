@@ -64,9 +64,20 @@ def test_a_sliced_group_gives_every_pair_once(frame):
     )
 
 
-def test_neighbours_are_counted_exactly(frame):
-    expected = [(member, len(others)) for member, others in neighbours(GROUPS).items()]
-    assert_rows(neighbour_counts(memberships(frame, GROUPS)), expected)
+@pytest.mark.parametrize("large_group", [0, 10, 1000])
+def test_neighbours_are_counted_exactly(frame, large_group):
+    groups = [*GROUPS, range(20, 70)]
+    expected = [(member, len(others)) for member, others in neighbours(groups).items()]
+    assert_rows(neighbour_counts(memberships(frame, groups), large_group), expected)
+
+
+def test_two_huge_groups_that_overlap_are_not_expanded(spark):
+    size = 200_000
+    groups = spark.range(2 * size).selectExpr(
+        f"id div {size} AS group", f"xxhash64(id - id div {size} * {size // 2}) AS member"
+    )
+    counts = neighbour_counts(groups).groupBy("neighbours").count()
+    assert_rows(counts, [(size - 1, size), (size * 3 // 2 - 1, size // 2)])
 
 
 def test_components_join_overlapping_groups_but_not_null_ones(frame):
