@@ -45,10 +45,14 @@ class Folder:
 
     def write_note(self, name: str, text: str) -> None:
         """Create or replace a small text file."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create or replace a small file."""
         file_system, path = self._resolve(name)
         stream = file_system.create(path)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
