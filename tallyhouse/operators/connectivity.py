@@ -51,6 +51,18 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     return attach(rooted, components, ["root"]).drop("root")
 
 
+def least_connected(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each node number below ``nodes``, the least one that some links in memory reach."""
+    root = np.arange(nodes)
+    while (left != right).any():
+        # Hang each link's higher end under its lower one, then shorten all paths.
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while (root != root[root]).any():
+            root = root[root]
+        left, right = root[left], root[right]
+    return root
+
+
 def _follow(rows: DataFrame, merged: DataFrame, column: str) -> DataFrame:
     """Replace the nodes in ``column`` by those they were merged into."""
     moved = attach(rows, merged.toDF(column, "_root"), [column], "left")
@@ -67,14 +79,7 @@ def _merge_linked_nodes(links: DataFrame, seed: int) -> DataFrame:
             # Number the chunk's nodes in the order of their draws.
             _, first_seen, ranks = np.unique(draws, return_index=True, return_inverse=True)
             nodes = np.concatenate([a, b])[first_seen]
-            left, right = np.split(ranks, 2)
-            root = np.arange(len(nodes))
-            while (left != right).any():
-                # Hang each link's higher end under its lower one, then shorten all paths.
-                np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-                while (root != root[root]).any():
-                    root = root[root]
-                left, right = root[left], root[right]
+            root = least_connected(len(nodes), *np.split(ranks, 2))
             yield pa.record_batch({"node": nodes, "root": nodes[root]})
 
     def draw(column: str) -> Column:
