@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import pairwise
 from pathlib import Path
 
@@ -95,10 +96,15 @@ def transposed(rows: Iterable[tuple]) -> Columns:
 
 def keep(rows: DataFrame) -> DataFrame:
     """Store ``rows`` in the shared folder, and free the shuffle files that went into them."""
-    with setting(rows.sparkSession, FREE_SHUFFLE_FILES, "true"):
+    with freeing_shuffles(rows.sparkSession):
         return stage(rows)
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark drop a write's shuffle files when it ends, and not at some later collection."""
+    return setting(spark, FREE_SHUFFLE_FILES, "true")
+
+
 def _batch_maker(spark: SparkSession, schema: str) -> Callable[[Columns], pa.RecordBatch]:
     """A function for tasks that turns columns into a batch. No columns stand for no rows."""
     _ship_package(spark)
