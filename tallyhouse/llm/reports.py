@@ -3,21 +3,31 @@
 Texts and token ids are reported as digests, so that two runs are cheap to compare.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.decontamination import find_overlaps
 from tallyhouse.llm.exact_dedup import copy_groups
+from tallyhouse.llm.jaccard_join import similarity_classes
 from tallyhouse.llm.packing import SEQUENCE_LENGTH, cut_documents, pack
+from tallyhouse.llm.pseudonyms import pseudonymise
+from tallyhouse.llm.substring_dedup import drop_repeats
 from tallyhouse.llm.tables import read_table
 from tallyhouse.llm.token_counts import count_tokens
 from tallyhouse.llm.token_files import read_tokens, write_tokens
 from tallyhouse.llm.tokenizer_files import tokenizer_path
+from tallyhouse.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
+from tallyhouse.llm.warc_store import archive_pages, list_pages, read_archive
 from tallyhouse.scratch import scratch_folder
 
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 TRAINING_TOKENIZER = "byte_bpe_50k.json"
 PACKING_END_ID = 0
 STREAM_END_ID = 2
+FOLDS = 5
+KEY_SETTING = "spark.tallyhouse.pseudonyms.secret"
+# Anyone can undo pseudonyms made with this key. It is for trials, where the setting is absent.
+TRIAL_KEY = "public trial key"
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,11 +38,65 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit.alias("over_limit"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat an earlier passage, and a digest of the rest."""
+    single_spaced = F.regexp_replace("text", r"\s{2,}|[\t-\r]", " ")
+    return drop_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.trim(single_spaced), 256).alias("kept_sha256")
+    )
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, which of its exact copies stays, and how many there are."""
     return copy_groups(read_table(spark, data_dir, "documents"))
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, and list what the reconstructed records say of each."""
+    folder = scratch_folder(spark)
+    archive_pages(read_table(spark, data_dir, "pages"), folder)
+    return list_pages(read_archive(spark, folder))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, and its number of links."""
+    return similarity_classes(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out from the fitting."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, data_dir)))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scores.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels but for one fold, which is left to measure the model on."""
+    return read_table(spark, data_dir, "labels").where(~_is_held_out())
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document are quoted from the benchmark, and from which items."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_overlaps(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its personal data replaced, under the key in ``KEY_SETTING``."""
+    key = spark.conf.get(KEY_SETTING, TRIAL_KEY)
+    result = pseudonymise(read_table(spark, data_dir, "documents"), key)
+    kinds = F.array_join(F.array_sort(F.array_distinct("kinds")), ",").alias("kinds")
+    return result.select("doc_id", "text", F.size("kinds").cast("bigint").alias("n_replaced"), kinds)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where in which training sequence each piece of each document goes."""
     return packing_plan(read_table(spark, data_dir, "documents"))
@@ -49,3 +113,7 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, folder = read_table(spark, data_dir, "documents"), scratch_folder(spark)
     write_tokens(docs, folder, tokenizer_path(TRAINING_TOKENIZER), STREAM_END_ID)
     return read_tokens(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
