@@ -3,10 +3,11 @@
 1. Documents with the same n-gram set become one, represented by their least ``doc_id``.
 2. Representatives are shuffled on their MinHash bands. The least member of a bucket is its pivot,
    and the buckets of one pivot form a group, so a text travels once per pivot and not per band.
-3. Pairs that share a band are verified on their full n-gram sets, each in the group of the first
-   band that they share. A large group is cut into blocks and each two blocks make a tile, so no
-   bucket is capped and no task is large.
-4. A tile reports link counts and a spanning forest, and not its pairs.
+3. In a large group, the sets close to its consensus form a core. Jaccard distance is a metric, so
+   these are all linked, and are counted without being compared with each other.
+4. All other pairs of a group are verified on their full n-gram sets, each in the first group
+   that they share. A large group is cut into blocks and each two blocks make a tile, so no bucket
+   is capped and no task is large. A tile reports link counts and a spanning forest, not pairs.
 
 Null, empty and blank texts are all copies of each other; see ``minhash.ngram_sets`` for short
 ones. Long texts are read whole. Rows that share a ``doc_id`` are one document, with the greatest
@@ -14,30 +15,34 @@ of their texts; rows without one are left out. An empty table gives no rows.
 """
 
 import hashlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.minhash import Banding, ngram_sets, similarities
+from tallyhouse.llm.minhash import Banding, consensus, ngram_sets, overlaps, similarities
 from tallyhouse.llm.tables import identified_texts
-from tallyhouse.llm.tasks import Columns, keep, map_groups, map_texts
+from tallyhouse.llm.tasks import Columns, keep, map_groups, map_tasks, map_texts
 from tallyhouse.operators.connectivity import connected_components, least_connected
 from tallyhouse.operators.joins import attach
+from tallyhouse.operators.ranking import top_per_key
 
 TILE = ["pivot", "low", "high"]
+# Signing passes over its n-grams once per hash, so they should fit the processor's cache.
+SIGNING_BYTES = 2**20
+CONSENSUS_VOTERS = 9
 
 
 @dataclass(frozen=True)
 class Similarity:
     """Documents are linked if their sets of ``ngram`` words are at least ``threshold`` similar.
 
-    A pair exactly at the threshold is found with probability ``recall``, and closer pairs more
-    surely. A block has about ``block_sets`` sets and ``block_ngrams`` n-grams at most, which
-    bounds a task's memory and does not change the result.
+    A pair exactly at the threshold is found with at least probability ``recall``, and closer
+    pairs more surely. A block has about ``block_sets`` sets and ``block_ngrams`` n-grams at most,
+    which bounds a task's memory.
     """
 
     threshold: float = 0.8
@@ -51,6 +56,11 @@ class Similarity:
     def banding(self) -> Banding:
         return Banding.for_recall(self.threshold, self.recall, self.max_hashes)
 
+    def blocks(self, counted: Column) -> Column:
+        """An aggregate: the number of blocks that the ``counted`` members of a group need."""
+        ngrams = F.sum(F.when(counted, F.col("ngrams")))
+        return F.ceil(F.greatest(F.count_if(counted) / self.block_sets, ngrams / self.block_ngrams))
+
 
 def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each document: ``doc_id``, ``class_id``, ``n_links`` and ``kept``.
@@ -63,12 +73,19 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     def summarise(tile: pa.Table) -> Columns:
         left, right, _ = _verified_links(tile, similarity)
         ids, copies = tile["set_id"].to_numpy(), tile["copies"].to_numpy()
-        links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
+        links = np.bincount(np.r_[left, right], copies[np.r_[right, left]], len(ids))
         roots, linked = least_connected(len(ids), left, right), links > 0
         return [ids[roots[linked]], ids[linked], links[linked].astype(np.int64)]
 
-    members, tiles = _candidates(identified_texts(docs), similarity)
-    found = keep(map_groups(tiles, TILE, summarise, "group bigint, member bigint, links bigint"))
+    members, candidates = _candidates(docs, similarity)
+    cores = keep(_cores(candidates, similarity))
+    tiles = _tiles(candidates.join(cores.drop("copies"), "set_id", "left"), similarity)
+    core_sizes = cores.groupBy("core").agg(F.sum("copies").alias("size"))
+    found = keep(
+        map_groups(tiles, TILE, summarise, "group bigint, member bigint, links bigint").union(
+            attach(cores, core_sizes, ["core"]).selectExpr("core", "set_id", "size - copies")
+        )
+    )
     classes = connected_components(found.select("group", "member").distinct())
     totals = found.groupBy("member").agg(F.sum("links").alias("links")).join(classes, "member")
     class_id = F.coalesce("component_id", "set_id")
@@ -86,8 +103,8 @@ def similar_pairs(
     """The links between representatives, and each document's representative.
 
     The first table has ``set_id``, a greater ``other_set_id`` and their ``similarity``. It is
-    quadratic in a group of near copies, which ``similarity_classes`` is not. The second has
-    ``doc_id``, ``set_id`` and the number of ``copies`` of that set.
+    quadratic in a group of near copies, so it is for inspecting a part of a corpus. The second
+    has ``doc_id``, ``set_id`` and the number of ``copies`` of that set.
     """
 
     def pairs(tile: pa.Table) -> Columns:
@@ -95,7 +112,8 @@ def similar_pairs(
         ids = tile["set_id"].to_numpy()
         return [np.minimum(ids[left], ids[right]), np.maximum(ids[left], ids[right]), values]
 
-    members, tiles = _candidates(identified_texts(docs), similarity)
+    members, candidates = _candidates(docs, similarity)
+    tiles = _tiles(candidates.withColumn("core", F.lit(None).cast("bigint")), similarity)
     schema = "set_id bigint, other_set_id bigint, similarity double"
     return map_groups(tiles, TILE, pairs, schema), members
 
@@ -110,9 +128,9 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     return rows.join(keep(dropped), "doc_id", "left_anti").select("row.*")
 
 
-def _candidates(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Each document's representative, and the rows of all tiles."""
-    banding = similarity.banding
+def _candidates(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Each document's set, and the ``pivots`` and ``text`` of each set that shares a bucket."""
+    texts, banding = identified_texts(docs), similarity.banding
 
     def sign(batch: pa.RecordBatch) -> Columns:
         sets = ngram_sets(batch["text"], similarity.ngram)
@@ -120,40 +138,84 @@ def _candidates(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, Da
         return [batch["doc_id"], digests, list(map(len, sets)), list(banding.hashes(sets))]
 
     schema = "doc_id bigint, digest binary, ngrams bigint, hashes array<bigint>"
-    signed = keep(map_texts(texts, sign, schema, limit=2**20))
+    signed = keep(map_texts(texts, sign, schema, SIGNING_BYTES))
     sets = keep(
         signed.groupBy("digest", "ngrams", "hashes").agg(
             F.min("doc_id").alias("set_id"), F.count("*").alias("copies")
         )
     )
+    entries = sets.select("set_id", F.explode("hashes").alias("hash"))
+    buckets = entries.groupBy("hash").agg(F.min("set_id").alias("pivot"), F.count("*").alias("n"))
+    pivots = keep(
+        attach(entries, buckets.where(F.col("n") > 1), ["hash"])
+        .groupBy("set_id")
+        .agg(F.collect_set("pivot").alias("pivots"))
+        .join(sets.select("set_id", "copies", "ngrams"), "set_id")
+    )
     members = attach(signed.select("doc_id", "digest"), sets, ["digest"])
-    tiles = _tiles(keep(_grouped(sets, similarity)), texts.toDF("set_id", "text"))
-    return members.select("doc_id", "set_id", "copies"), tiles
+    candidates = keep(pivots.join(texts.toDF("set_id", "text"), "set_id"))
+    return members.select("doc_id", "set_id", "copies"), candidates
+
 
+def _cores(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets that are under half the allowed distance from the centre of their largest group.
+
+    The centre is a vote among a few members. That decides how much work is saved, and no link.
+    """
 
-def _grouped(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row per set and ``pivot``, with all the set's ``buckets`` and the group's ``blocks``."""
-    entries = sets.select("set_id", F.posexplode("hashes").alias("band", "hash"))
-    buckets = entries.groupBy("hash").agg(F.min("set_id").alias("pivot"), F.count("*").alias("size"))
-    placed = keep(
-        attach(entries, buckets.where(F.col("size") > 1), ["hash"])
+    def elect(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            centres = (consensus(ngram_sets(v.values, similarity.ngram)) for v in batch["voters"])
+            yield [batch["core"], [centre.tobytes() for centre in centres]]
+
+    def near_centre(batch: pa.RecordBatch) -> Columns:
+        sets, centres = ngram_sets(batch["text"], similarity.ngram), batch["centre"].to_pylist()
+        values = [
+            similarities([grams], [np.frombuffer(centre, np.uint64)]).item()
+            for grams, centre in zip(sets, centres, strict=True)
+        ]
+        is_near = np.array(values) > (1 + similarity.threshold) / 2
+        return batch.select(["set_id", "copies", "core"]).filter(is_near).columns
+
+    grouped = candidates.select("set_id", "ngrams", F.explode("pivots").alias("core"))
+    sizes = grouped.groupBy("core").agg(similarity.blocks(F.lit(True)).alias("blocks"))
+    homes = (
+        attach(grouped, sizes.where(F.col("blocks") > 1), ["core"])
         .groupBy("set_id")
-        .agg(F.collect_list(F.struct("band", "pivot")).alias("buckets"))
-        .join(sets.select("set_id", "copies", "ngrams"), "set_id")
-        .withColumn("pivot", F.explode(F.array_distinct("buckets.pivot")))
+        .agg(F.min(F.struct(-F.col("blocks"), "core"))["core"].alias("core"))
     )
-    load = F.greatest(F.count("*") / similarity.block_sets, F.sum("ngrams") / similarity.block_ngrams)
-    return attach(placed, placed.groupBy("pivot").agg(F.ceil(load).alias("blocks")), ["pivot"])
+    crowded = keep(homes.join(candidates.select("set_id", "copies", "text"), "set_id"))
+    voters = top_per_key(crowded, ["core"], [F.xxhash64("set_id")], CONSENSUS_VOTERS)
+    ballots = voters.groupBy("core").agg(F.collect_list("text").alias("voters"))
+    centres = map_tasks(ballots, elect, "core bigint, centre binary")
+    schema = "set_id bigint, copies bigint, core bigint"
+    return map_texts(attach(crowded, centres, ["core"]), near_centre, schema)
+
 
+def _tiles(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Send each member of each group to the tiles of its block.
 
-def _tiles(grouped: DataFrame, texts: DataFrame) -> DataFrame:
-    """Send each member of a group, with its text, to the tiles of its block."""
+    A group's largest core has blocks of its own, which meet only the other, ``outer`` blocks.
+    """
+    grouped = candidates.withColumn("pivot", F.explode("pivots"))
+    shares = grouped.where(F.isnotnull("core")).groupBy("pivot", "core").count()
+    mains = shares.groupBy("pivot").agg(F.max(F.struct("count", "core"))["core"].alias("main"))
+    is_inner = F.coalesce(F.col("core") == F.col("main"), F.lit(False))
+    layouts = keep(
+        attach(grouped, mains, ["pivot"], "left")
+        .groupBy("pivot", "main")
+        .agg(similarity.blocks(~is_inner), similarity.blocks(is_inner))
+        .toDF("pivot", "main", "outer", "inner")
+    )
+    outer, inner, draw = F.col("outer"), F.col("inner"), F.xxhash64("set_id")
+    block = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    partners = F.when(is_inner, outer).otherwise(outer + inner)
     return (
-        grouped.join(texts, "set_id")
-        .withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        attach(grouped, layouts.where(outer > 0), ["pivot"])
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select(*TILE, "block", "set_id", "copies", "buckets", "text")
+        .select(*TILE, "block", "set_id", "copies", "pivots", "core", "text")
     )
 
 
@@ -163,31 +225,18 @@ def _verified_links(
     """The two row numbers and the similarity of each link that this tile answers for."""
     pivot, low, high = (tile[name][0].as_py() for name in TILE)
     left, right = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
-    due = _first_meet_at(pivot, tile["buckets"].combine_chunks(), left, right)
+
+    def sides(values: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        return [values[row] for row in left], [values[row] for row in right]
+
+    pivots = (np.array(of_row, np.int64) for of_row in tile["pivots"].to_pylist())
+    due = overlaps(*sides([of_row[of_row < pivot] for of_row in pivots])) == 0
+    core, in_core = tile["core"].fill_null(0).to_numpy(), tile["core"].is_valid().to_numpy()
+    due &= ~(np.equal.outer(core[left], core[right]) & np.outer(in_core[left], in_core[right]))
     if low == high:
         due = np.triu(due, 1)
     if not due.any():
         return left[:0], right[:0], np.empty(0)
-    sets = ngram_sets(tile["text"].combine_chunks(), similarity.ngram)
-    values = similarities([sets[row] for row in left], [sets[row] for row in right])
+    values = similarities(*sides(ngram_sets(tile["text"].combine_chunks(), similarity.ngram)))
     own, other = np.nonzero(due & (values >= similarity.threshold))
     return left[own], right[other], values[own, other]
-
-
-def _first_meet_at(
-    pivot: int, buckets: pa.ListArray, left: np.ndarray, right: np.ndarray
-) -> np.ndarray:
-    """For each pair of rows, whether the first bucket that they share has this pivot."""
-    row = pc.list_parent_indices(buckets).to_numpy()
-    band, pivots = (field.to_numpy() for field in buckets.flatten().flatten())
-    names, labels = np.unique(pivots, return_inverse=True)
-    ours = np.searchsorted(names, pivot)
-    # A row that is alone in a band gets a label of its own.
-    by_band = np.tile(-1 - np.arange(len(buckets), dtype=np.int32), (band.max() + 1, 1))
-    by_band[band, row] = labels
-    met, due = np.zeros((2, len(left), len(right)), bool)
-    for label in by_band:
-        together = np.equal.outer(label[left], label[right])
-        due |= together & ~met & (label[right] == ours)
-        met |= together
-    return due

@@ -1,7 +1,7 @@
 """Word n-gram sets, their MinHash bands, and their exact overlaps."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,6 +12,7 @@ from tallyhouse.llm.words import Words, mix, offsets_of
 
 # Overlaps are counted over so many n-grams at a time.
 SLAB = 4096
+NO_WORDS = np.zeros(1, np.uint64)
 
 
 @dataclass(frozen=True)
@@ -59,32 +60,43 @@ def ngram_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     counts = np.where(lengths > 0, words.counts - lengths + 1, 0)
     text, start = words.leading(counts)
     hashes = words.window_hashes(words.first[text] + start, lengths[text])
-    return [_distinct(grams) for grams in np.split(hashes, offsets_of(counts)[1:-1])]
+    per_text = np.split(hashes, offsets_of(counts)[1:-1])
+    return [_distinct(grams) if len(grams) else NO_WORDS for grams in per_text]
+
+
+def consensus(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """The n-grams that most of the sets have."""
+    grams, votes = np.unique(np.concatenate(sets), return_counts=True)
+    return grams[2 * votes > len(sets)]
 
 
 def similarities(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndarray:
     """The Jaccard similarity of each set on the left with each on the right."""
-    sides = [(np.concatenate(sets), np.array([len(s) for s in sets])) for sets in (left, right)]
-    common = np.intersect1d(*(_distinct(grams) for grams, _ in sides), assume_unique=True)
-    overlap = np.zeros((len(left), len(right)))
-    for own, other in zip(*(_incidence(*side, common) for side in sides), strict=True):
-        overlap += own @ other.T
-    return overlap / (np.add.outer(*(sizes for _, sizes in sides)) - overlap)
-
-
-def _incidence(grams: np.ndarray, sizes: np.ndarray, common: np.ndarray):
-    """For one slab of ``common`` after another, a matrix of which set has which n-gram."""
-    column = pc.index_in(grams, value_set=pa.array(common)).fill_null(-1).to_numpy()
-    owner, slab = np.repeat(np.arange(len(sizes)), sizes), column // SLAB
+    shared = overlaps(left, right)
+    return shared / (np.add.outer(list(map(len, left)), list(map(len, right))) - shared)
+
+
+def overlaps(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndarray:
+    """How many values each set on the left shares with each on the right, by matrix products."""
+    unions = (_distinct(np.concatenate(sets)) for sets in (left, right))
+    common = np.intersect1d(*unions, assume_unique=True)
+    shared = np.zeros((len(left), len(right)))
+    for own, other in zip(_incidence(left, common), _incidence(right, common), strict=True):
+        shared += own @ other.T
+    return shared
+
+
+def _incidence(sets: Sequence[np.ndarray], common: np.ndarray) -> Iterator[np.ndarray]:
+    """For one slab of ``common`` after another, a matrix of which set has which value."""
+    column = pc.index_in(np.concatenate(sets), value_set=pa.array(common)).fill_null(-1).to_numpy()
+    owner, slab = np.repeat(np.arange(len(sets)), list(map(len, sets))), column // SLAB
     for number in range(math.ceil(len(common) / SLAB)):
         inside = np.flatnonzero(slab == number)
-        matrix = np.zeros((len(sizes), min(SLAB, len(common) - number * SLAB)), np.float32)
+        matrix = np.zeros((len(sets), min(SLAB, len(common) - number * SLAB)), np.float32)
         matrix[owner[inside], column[inside] % SLAB] = 1
         yield matrix
 
 
-def _distinct(grams: np.ndarray) -> np.ndarray:
-    if not len(grams):
-        return np.zeros(1, np.uint64)
-    grams = np.sort(grams)
-    return grams[np.concatenate([[True], grams[1:] != grams[:-1]])]
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return np.append(values[:1], values[1:][values[1:] != values[:-1]])
