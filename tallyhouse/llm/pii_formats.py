@@ -107,7 +107,8 @@ def _read_card(text: Column) -> tuple[Column, Column]:
 
 def _write_card(text: Column, digits: Column) -> Column:
     body = F.array_prepend(digits, F.substring(text, 1, 1).cast("bigint"))
-    check = F.pmod(-_luhn_remainder(F.array_append(body, 0)), 10)
+    wanted = _luhn_remainder(_numbers(text, "[0-9]"))
+    check = F.pmod(wanted - _luhn_remainder(F.array_append(body, 0)), 10)
     return _with_digits(text, F.array_append(body, check).cast("string"))
 
 
@@ -128,16 +129,22 @@ def _write_iban(text: Column, digits: Column) -> Column:
     return bind(_write_characters(F.substr(text, F.lit(5)), digits), complete)
 
 
-def _read_phone(text: Column) -> tuple[Column, Column]:
+def _area_codes(text: Column) -> tuple[Column, Column, Column]:
+    """The ten digits, and the start and size of their range of area codes: in use, or not."""
     number = F.regexp_replace(text, "[^0-9]", "").cast("bigint") % 10**10
-    area, rest = F.floor(number / 10**7) - FIRST_AREA_CODE, number % 10**7
-    return F.array(area, rest), F.lit([1000 - FIRST_AREA_CODE, 10**7])
+    first = F.when(number >= FIRST_AREA_CODE * 10**7, FIRST_AREA_CODE).otherwise(0)
+    return number, first, F.when(first > 0, 1000 - first).otherwise(FIRST_AREA_CODE)
+
+
+def _read_phone(text: Column) -> tuple[Column, Column]:
+    number, first, count = _area_codes(text)
+    return F.array(F.floor(number / 10**7) - first, number % 10**7), F.array(count, F.lit(10**7))
 
 
 def _write_phone(text: Column, digits: Column) -> Column:
+    _, first, _ = _area_codes(text)
     country = F.when(F.size(_all(text, "[0-9]")) > 10, "1").otherwise("")
-    number = F.format_string("%s%03d%07d", country, digits[0] + FIRST_AREA_CODE, digits[1])
-    return _with_digits(text, number)
+    return _with_digits(text, F.format_string("%s%03d%07d", country, digits[0] + first, digits[1]))
 
 
 def _read_ssn(text: Column) -> tuple[Column, Column]:
@@ -205,7 +212,7 @@ FORMATS = (
     Format("ssn", r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", _read_ssn, _write_ssn),
     Format(
         "phone",
-        r"(?:\+1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}|\+1[2-9]\d{9}",
+        r"(?:\+1[ .-]?|(?=\(?[2-9]))(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10}",
         _read_phone,
         _write_phone,
     ),
@@ -220,3 +227,6 @@ FORMATS = (
     _date("MM/dd/yyyy"),
     _date("dd.MM.yyyy"),
 )
+# Sixteen digits that are no valid card may be one with a typing error, which gives it away all
+# the same. The pseudonym fails the check in the same way, so it never equals a valid card's.
+MISTYPED_CARD = Format("mistyped_card", r"\d{16}|\d{4}(?:[ -]\d{4}){3}", _read_card, _write_card)

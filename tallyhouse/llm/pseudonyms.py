@@ -2,9 +2,9 @@
 
 Card numbers, bank accounts, social security and phone numbers, IPv4 addresses and dates are
 validated and then permuted under a key; so are the names in e-mail addresses, and credentials. A
-pseudonym has the length and layout of its original and passes the same checks. Equal values get
-equal pseudonyms everywhere, without a shuffle or a table of values, and different values never
-do. Whatever fails its check, such as a number with a wrong check digit, stays as it is.
+pseudonym has the layout of its original and passes the same checks. Equal values get equal
+pseudonyms everywhere, without a shuffle or a table of values, and different values never do.
+Whatever fails its check, such as a number with a wrong check digit, stays as it is.
 
 A null text stays null and an empty one empty. Every row is treated alone and whole, whatever its
 id and length, so repeated rows get equal results. An empty table gives no rows.
@@ -17,76 +17,79 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.feistel import bind, permute
-from tallyhouse.llm.pii_formats import FORMATS, Format, replace_each
+from tallyhouse.llm.pii_formats import FORMATS, MISTYPED_CARD, Format, replace_each
 
 # Every format but the access keys has one of these characters. Most texts have none.
 TELLTALE = "[0-9@]"
 ACCESS_KEY_STARTS = ("AKIA", "ASIA")
 
 
-def pseudonymise(docs: DataFrame, key: str, *, inverse: bool = False) -> DataFrame:
+def pseudonymise(
+    docs: DataFrame, key: str, *, mistyped_cards: bool = False, inverse: bool = False
+) -> DataFrame:
     """For each row: ``doc_id``, the new ``text``, and the ``kinds`` of the values replaced in it.
 
-    ``inverse`` restores the originals, given the same key. The key's hash is part of the query
+    With ``mistyped_cards``, all numbers of sixteen digits are replaced, valid or not. ``inverse``
+    restores the originals, given the same key and options. The key's hash is part of the query
     plan, so guard plans and event logs as you guard the key. Other columns are ignored; use
     ``pseudonymised`` to keep them.
     """
-    result = pseudonymised(F.col("text"), key, inverse=inverse)
+    result = pseudonymised(F.col("text"), key, mistyped_cards=mistyped_cards, inverse=inverse)
     return docs.select("doc_id", F.inline(F.array(result)))
 
 
-def pseudonymised(text: Column, key: str, *, inverse: bool = False) -> Column:
+def pseudonymised(
+    text: Column, key: str, *, mistyped_cards: bool = False, inverse: bool = False
+) -> Column:
     """A struct of the new ``text`` and the ``kinds`` replaced, in the order of their occurrence."""
     if not key:
         raise ValueError("Pseudonyms need a secret key")
     secret = hashlib.sha256(key.encode()).hexdigest()
-    pattern = r"(?<!\w)(?:" + "|".join(f"(?:{known.pattern})" for known in FORMATS) + r")(?!\w)"
+    formats = (*FORMATS, MISTYPED_CARD) if mistyped_cards else FORMATS
+    pattern = r"(?<!\w)(?:" + "|".join(f"(?:{known.pattern})" for known in formats) + r")(?!\w)"
 
     def replaced(value: Column) -> Column:
-        raw, number = value["raw"], value["format"]
+        def by_format(case: Callable[[Format], Column]) -> Column:
+            return _first_case([(value["format"] == n, case(f)) for n, f in enumerate(formats)])
 
         def as_number(known: Format) -> Column:
-            digits, radices = (part.cast("array<bigint>") for part in known.read(raw))
+            digits, radices = (part.cast("array<bigint>") for part in known.read(value["raw"]))
             return F.struct(digits.alias("digits"), radices.alias("radices"))
 
         def permuted(plain: Column) -> Column:
-            tweak = F.concat(F.lit(secret), _kind(number))
-            return permute(plain["digits"], plain["radices"], tweak, inverse=inverse)
+            tweaked = F.concat(F.lit(secret), value["kind"])
+            return permute(plain["digits"], plain["radices"], tweaked, inverse=inverse)
 
         def written(digits: Column) -> Column:
-            return _by_format(number, lambda known: known.write(raw, digits))
+            return by_format(lambda known: known.write(value["raw"], digits))
 
-        pseudonym = bind(bind(_by_format(number, as_number), permuted), written)
-        return F.when(number.isNotNull(), pseudonym).otherwise(raw)
+        pseudonym = bind(bind(by_format(as_number), permuted), written)
+        return F.when(value["format"].isNotNull(), pseudonym).otherwise(value["raw"])
 
     def rewritten(values: Column) -> Column:
         new_text = replace_each(text, pattern, F.transform(values, replaced))
-        kinds = F.array_compact(F.transform(values, lambda value: _kind(value["format"])))
         new_text = F.when(F.size(values) > 0, new_text).otherwise(text)
-        return F.struct(new_text.alias("text"), kinds.alias("kinds"))
+        return F.struct(new_text.alias("text"), F.array_compact(values["kind"]).alias("kinds"))
 
     suspect = text.rlike(TELLTALE)
     for start in ACCESS_KEY_STARTS:
         suspect |= text.contains(start)
     found = F.when(suspect, F.regexp_extract_all(text, F.lit(pattern), 0)).otherwise(F.array())
-    return bind(F.transform(found, _classified), rewritten)
+    return bind(F.transform(found, lambda raw: _classified(raw, formats)), rewritten)
 
 
-def _classified(raw: Column) -> Column:
-    """A match beside the number of its format, which is null if it fails that format's check."""
-    cases = [
-        (raw.rlike(f"^(?:{known.pattern})$"), F.when(known.is_valid(raw), number))
-        for number, known in enumerate(FORMATS)
-    ]
-    return F.struct(raw.alias("raw"), _first_case(cases).alias("format"))
-
+def _classified(raw: Column, formats: Sequence[Format]) -> Column:
+    """A match, with the number and kind of the first format whose check it passes, if any."""
 
-def _kind(number: Column) -> Column:
-    return F.get(F.lit([known.kind for known in FORMATS]), number)
+    def described(number: Column) -> Column:
+        kind = F.get(F.lit([known.kind for known in formats]), number)
+        return F.struct(raw.alias("raw"), number.alias("format"), kind.alias("kind"))
 
-
-def _by_format(number: Column, value: Callable[[Format], Column]) -> Column:
-    return _first_case([(number == place, value(known)) for place, known in enumerate(FORMATS)])
+    cases = [
+        (F.when(raw.rlike(f"^(?:{known.pattern})$"), known.is_valid(raw)), F.lit(number))
+        for number, known in enumerate(formats)
+    ]
+    return bind(_first_case(cases), described)
 
 
 def _first_case(cases: Sequence[tuple[Column, Column]]) -> Column:

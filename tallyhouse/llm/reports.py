@@ -92,7 +92,7 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its personal data replaced, under the key in ``KEY_SETTING``."""
     key = spark.conf.get(KEY_SETTING, TRIAL_KEY)
-    result = pseudonymise(read_table(spark, data_dir, "documents"), key)
+    result = pseudonymise(read_table(spark, data_dir, "documents"), key, mistyped_cards=True)
     kinds = F.array_join(F.array_sort(F.array_distinct("kinds")), ",").alias("kinds")
     return result.select("doc_id", "text", F.size("kinds").cast("bigint").alias("n_replaced"), kinds)
 
