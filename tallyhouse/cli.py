@@ -8,7 +8,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +36,7 @@ from tallyhouse.plans.matches import MatchTables
 from tallyhouse.session import build_session
 from tallyhouse.sources.raw import SCHEMAS, read_raw
 from tallyhouse.sources.warehouse import DEFAULT_DATABASE, Warehouse
-from tallyhouse.streaming import reports, settings
+from tallyhouse.streaming import reports, settings, user_activity
 from tallyhouse.streaming.settings import read_settings
 
 MODULES = (
@@ -57,6 +57,7 @@ MODULES = (
     matches,
     messages,
     settings,
+    user_activity,
     reports,
 )
 FROM_DATA = {"data_dir", *SCHEMAS}
@@ -65,9 +66,12 @@ OPTION_TYPES = {
     int: {"type": int},
     float: {"type": float},
     str: {"type": str},
+    str | None: {"type": str},
+    tuple[str, ...]: {"nargs": "+"},
     bool: {"action": argparse.BooleanOptionalAction},
     date: {"type": date.fromisoformat},
     date | None: {"type": date.fromisoformat},
+    datetime: {"type": datetime.fromisoformat},
     Experiment: {"type": lambda path: Experiment(**read_settings(path)), "metavar": "TOML_FILE"},
     MatchTables: {"type": lambda buckets: MatchTables.declare(int(buckets)), "metavar": "BUCKETS"},
 }

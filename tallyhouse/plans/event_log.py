@@ -20,7 +20,7 @@ from tallyhouse.scratch import checkpoint
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.csv_files import read_declared_csv
 from tallyhouse.sources.layouts import compare_layouts
-from tallyhouse.sources.raw import SCHEMAS, read_raw, read_raws, read_spread
+from tallyhouse.sources.raw import SCHEMAS, read_raw, read_raws
 from tallyhouse.sources.warehouse import Table, Warehouse
 
 # The referrer of an enriched event that has none. Consumers expect this spelling.
@@ -118,13 +118,13 @@ def load_events(warehouse: Warehouse, web_events: DataFrame, devices: DataFrame)
     return warehouse.overwrite(EVENTS, events_with_families(web_events, devices))
 
 
-def _events_and_devices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_spread(spark, data_dir, "web_events"), read_raw(spark, data_dir, "devices")
+def _events_and_devices(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return read_raws(spark, data_dir, "web_events", "devices")
 
 
 def events_device_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every identified event with its browser, system and device type."""
-    return identified_events(*read_raws(spark, data_dir, "web_events", "devices"))
+    return identified_events(*_events_and_devices(spark, data_dir))
 
 
 def events_sql_report(

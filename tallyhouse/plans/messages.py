@@ -18,15 +18,19 @@ from tallyhouse.operators.geolocation import (
     register_sql_functions,
     with_location_fields,
 )
+from tallyhouse.operators.joins import attach
 from tallyhouse.operators.sequences import with_earlier_max
 from tallyhouse.operators.sessions import sessionize
 from tallyhouse.scratch import checkpoint
-from tallyhouse.sources.messages import read_messages, traffic_hits, unpack
+from tallyhouse.sources.messages import traffic_hits, unpack
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.jobs import SESSION_GAP, SESSION_KEYS, SESSIONS, WINDOW
 from tallyhouse.streaming.run import LIVE_DISORDER
 
+# A session belongs to the first of these that its host contains.
+SITES = ("brindlecamp", "quillforge")
+OTHER_SITE = "other"
 QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 
 REBUILT_SESSIONS = replace(SESSIONS, name="sessions_rebuilt")
@@ -38,9 +42,9 @@ def stored_sessions(traffic_messages: DataFrame) -> DataFrame:
     return sessionize(hits, SESSION_KEYS, "event_timestamp", SESSION_GAP)
 
 
-def events_per_session(sessions: DataFrame) -> DataFrame:
-    """Sessions, events and their ratio per host, from a streamed or a rebuilt sessions table."""
-    return sessions.groupBy("host").agg(
+def events_per_session(sessions: DataFrame, keys: tuple[str, ...] = ("host",)) -> DataFrame:
+    """Sessions, events and their ratio per key, from a streamed or a rebuilt sessions table."""
+    return sessions.groupBy(*keys).agg(
         F.count("*").alias("num_sessions"),
         F.sum("num_events").alias("num_events"),
         F.avg("num_events").alias("avg_events_per_session"),
@@ -86,11 +90,19 @@ def rebuild_sessions(warehouse: Warehouse, traffic_messages: DataFrame) -> DataF
     return warehouse.overwrite(REBUILT_SESSIONS, stored_sessions(traffic_messages))
 
 
+def visitor_session_stats(warehouse: Warehouse, sites: tuple[str, ...] = SITES) -> DataFrame:
+    """Events per session of each address on each site, from the sessions that the stream stored."""
+    named = (F.when(F.col("host").contains(name), name) for name in sites)
+    sessions = warehouse.read(SESSIONS).withColumn("site", F.coalesce(*named, F.lit(OTHER_SITE)))
+    overall = sessions.groupBy("site").agg(F.avg("num_events").alias("site_avg_events_per_session"))
+    return attach(events_per_session(sessions, ("site", "ip")), overall, ["site"])
+
+
 def ip_geolocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every address seen in the traffic, located by the SQL function ``locate_ip``."""
     register_sql_functions(index_ranges(read_raw(spark, data_dir, "ip_ranges")))
     addresses = (
-        unpack(read_messages(spark, data_dir), ["ip"])
+        unpack(read_raw(spark, data_dir, "traffic_messages"), ["ip"])
         .where(F.isnotnull("ip"))
         .groupBy("ip")
         .agg(F.count("*").alias("num_messages"))
@@ -123,15 +135,15 @@ def ip_lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per window, how many hits arrive too late for the live counts."""
-    return lateness(read_messages(spark, data_dir))
+    return lateness(read_raw(spark, data_dir, "traffic_messages"))
 
 
 def session_stats_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosts compared by the average number of events in a session."""
-    messages = read_messages(spark, data_dir)
+    messages = read_raw(spark, data_dir, "traffic_messages")
     return events_per_session(rebuild_sessions(Warehouse.scratch(spark), messages))
 
 
 def session_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tail duration of sessions per host, which an average hides."""
-    return duration_quantiles(stored_sessions(read_messages(spark, data_dir)))
+    return duration_quantiles(stored_sessions(read_raw(spark, data_dir, "traffic_messages")))

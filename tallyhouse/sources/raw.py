@@ -1,14 +1,9 @@
 """The raw tables. Each is a Parquet file or folder called ``NAME.parquet`` in one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.sources.folders import Folder
 
-# Spark gives a task at least the first amount of stored data; the second is worth one already.
-SMALLEST_SPLIT_BYTES = 4 * 2**20
-WORTHWHILE_TASK_BYTES = 128 * 2**10
-
 # Column order matters: where rows repeat a key, it decides which of them counts.
 SCHEMAS = {
     "web_events": """
@@ -84,24 +79,8 @@ def read_raws(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame
     return [read_raw(spark, data_dir, name) for name in names]
 
 
-def stream_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a raw table as a stream, each batch of which takes all files not yet read."""
+def stream_raw(spark: SparkSession, data_dir: str, name: str, batch_bytes: int) -> DataFrame:
+    """Read a raw table as a stream, in batches of ``batch_bytes`` or else of one larger file."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # A stream needs a folder or a pattern. The braces make a pattern of a single file's name.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(raw_path(data_dir, f"{{{name}}}"))
-
-
-def read_spread(
-    spark: SparkSession, data_dir: str, name: str, *, as_stream: bool = False
-) -> DataFrame:
-    """Read a raw table for work that is costly per row, such as parsing or sorting.
-
-    A table that is too small for Spark to give every core a part is dealt out to them in short
-    runs of rows, whatever those hold. A larger one is not shuffled.
-    """
-    rows = (stream_raw if as_stream else read_raw)(spark, data_dir, name)
-    size, cores = stored_bytes(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // WORTHWHILE_TASK_BYTES)
-    if tasks <= 1 + size // SMALLEST_SPLIT_BYTES:
-        return rows
-    run_of_rows = F.xxhash64("_metadata.file_path", F.shiftright("_metadata.row_index", 7))
-    return rows.withColumn("_run", run_of_rows).repartition(tasks, "_run").drop("_run")
+    return reader.parquet(raw_path(data_dir, f"{{{name}}}"))

@@ -16,6 +16,7 @@ from tallyhouse.sources.warehouse import Table
 from tallyhouse.streaming.run import StreamRun
 from tallyhouse.streaming.sinks import Sink
 from tallyhouse.streaming.topics import Topic
+from tallyhouse.streaming.totals import Totals
 from tallyhouse.streaming.windows import sessions, sessions_merged_before_shuffle, tumbling
 
 WINDOW = timedelta(minutes=5)
@@ -97,32 +98,31 @@ def start_hit_counts(
     jobs = []
     for table in tables:
         keys = [name for name in ("host", "referrer") if name in table.schema.names]
-        hits = traffic_hits(messages, *keys).observe("arrived", num_hits)
-        counts = tumbling(run, hits, keys, "event_timestamp", WINDOW, num_hits)
+        hits = traffic_hits(messages, *keys).select(*keys, "event_timestamp")
+        counts = tumbling(run.clock(table.name), hits, keys, "event_timestamp", WINDOW, num_hits)
         jobs.append(sink.append(run, table, counts))
     return jobs
 
 
-def hits_arrived(hit_counts: StreamingQuery) -> int:
-    """The hits that a job of ``start_hit_counts`` read in its recent batches, late or not."""
-    observed = (batch.observedMetrics.get("arrived") for batch in hit_counts.recentProgress)
-    return sum(metrics.num_hits for metrics in observed if metrics)
-
-
 def start_country_counts(run: StreamRun, records: DataFrame, sink: Sink) -> list[StreamingQuery]:
-    """Append hits per window and country, from the records that ``start_republish`` wrote."""
-    hits = (
-        read_located(records)
-        .select("country", parse_utc_millis(F.col("event_timestamp")).alias("time"))
-        .where(F.isnotnull("time"))
+    """Append hits per window and country, from the records that ``start_republish`` wrote.
+
+    A topic that may repeat records gives each a ``key``, by which they are counted once.
+    """
+    key = "key" if "key" in records.columns else None
+    time = parse_utc_millis(F.col("event_timestamp")).alias("time")
+    hits = read_located(records).select("country", time, *filter(None, [key]))
+    clock, num_hits = run.clock(COUNTRY_HITS.name), F.count("*").alias("num_hits")
+    counts = tumbling(
+        clock, hits.where(F.isnotnull("time")), ["country"], "time", WINDOW, num_hits, once_per=key
     )
-    counts = tumbling(run, hits, ["country"], "time", WINDOW, F.count("*").alias("num_hits"))
     return [sink.append(run, COUNTRY_HITS, counts)]
 
 
 def start_sessions(run: StreamRun, messages: DataFrame, sink: Sink) -> list[StreamingQuery]:
     """Append each session of an address on a host, once five minutes of silence have ended it."""
-    hits = traffic_hits(messages, *SESSION_KEYS)
-    closed = sessions(run, hits, SESSION_KEYS, "event_timestamp", SESSION_GAP)
-    with sessions_merged_before_shuffle(messages.sparkSession):
+    hits = traffic_hits(messages, *SESSION_KEYS).select(*SESSION_KEYS, "event_timestamp")
+    closed = sessions(run.clock(SESSIONS.name), hits, SESSION_KEYS, "event_timestamp", SESSION_GAP)
+    nothing_is_late = run.disorder is None and not run.totals().get(SESSIONS.name, Totals()).stored
+    with sessions_merged_before_shuffle(messages.sparkSession, on=nothing_is_late):
         return [sink.append(run, SESSIONS, closed)]

@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.scratch import scratch_folder
@@ -11,7 +11,7 @@ from tallyhouse.sources.folders import Folder
 
 
 class Replay:
-    """Hands all ``rows``, unchanged, to a stream in consecutive ranges of a non-null column."""
+    """Hands ``rows``, unchanged, to a stream in consecutive ranges of a non-null column."""
 
     def __init__(self, rows: DataFrame, arrival_order: str) -> None:
         self.rows = rows
@@ -19,25 +19,37 @@ class Replay:
         self.inbox = Folder(rows.sparkSession, scratch_folder(rows.sparkSession))
         self.inbox.create()
 
-    def stream(self) -> DataFrame:
-        """The rows, as they are delivered."""
-        return self.rows.sparkSession.readStream.schema(self.rows.schema).parquet(self.inbox.path)
-
-    def deliveries(self, count: int) -> Iterator[bool]:
-        """Make ``count`` deliveries of similar size. After each, yield whether it was the last."""
-        bounds = self._bounds(count)
-        for after, through in pairwise([None, *bounds, None]):
-            delivery = self.rows
+    def stream(self, batch_bytes: int | None = None) -> DataFrame:
+        """The rows, as they are delivered.
+
+        A delivery's files have no order. Only jobs to which that does not matter may take it in
+        several batches, of ``batch_bytes`` each.
+        """
+        reader = self.rows.sparkSession.readStream.schema(self.rows.schema)
+        if batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", batch_bytes)
+        return reader.parquet(self.inbox.path)
+
+    def deliver(self, chosen: Column) -> None:
+        """Make one delivery of the ``chosen`` rows."""
+        self.rows.where(chosen).write.parquet(self.inbox.path, mode="append")
+
+    def deliveries(self, count: int, chosen: Column | None = None) -> Iterator[None]:
+        """Deliver the ``chosen`` rows, by default all, in ``count`` parts. Pause after each."""
+        chosen = F.lit(True) if chosen is None else chosen
+        for after, through in pairwise([None, *self._bounds(count, chosen), None]):
+            part = chosen
             if after is not None:
-                delivery = delivery.where(self.arrival_order > after)
+                part &= self.arrival_order > after
             if through is not None:
-                delivery = delivery.where(self.arrival_order <= through)
-            delivery.write.parquet(self.inbox.path, mode="append")
-            yield through is None
+                part &= self.arrival_order <= through
+            self.deliver(part)
+            yield
 
-    def _bounds(self, count: int) -> list:
+    def _bounds(self, count: int, chosen: Column) -> list:
         if count == 1:
             return []
         shares = [n / count for n in range(1, count)]
         quantiles = F.percentile_approx("_order", shares, accuracy=100 * count)
-        return self.rows.select(self.arrival_order.alias("_order")).agg(quantiles).first()[0] or []
+        order = self.rows.where(chosen).select(self.arrival_order.alias("_order"))
+        return order.agg(quantiles).first()[0] or []

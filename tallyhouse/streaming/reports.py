@@ -1,84 +1,86 @@
 """Running the streaming jobs over stored tables, and returning what their sinks then hold."""
 
 import logging
+import math
+from collections.abc import Callable
+from dataclasses import replace
+from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.geolocation import with_location_fields
 from tallyhouse.operators.joins import stack
-from tallyhouse.session import SHUFFLE_PARTITIONS
-from tallyhouse.sources.messages import read_messages
+from tallyhouse.plans.messages import SITES, visitor_session_stats
 from tallyhouse.sources.raw import read_raw, stored_bytes
 from tallyhouse.sources.warehouse import Table, Warehouse
 from tallyhouse.streaming import jobs
+from tallyhouse.streaming.redeliveries import BOOKKEEPING, UNIQUE_EVENTS, start_unique_events
 from tallyhouse.streaming.replay import Replay
-from tallyhouse.streaming.run import StreamRun
+from tallyhouse.streaming.run import LIVE_DISORDER, StreamRun
 from tallyhouse.streaming.settings import StreamSetup
-from tallyhouse.streaming.sinks import WarehouseSink
+from tallyhouse.streaming.sinks import Sink
 from tallyhouse.streaming.user_activity import current_activity, start_user_activity
 
 log = logging.getLogger(__name__)
 
-STORED_BYTES_PER_STATE_PARTITION = 2**20
+HANDOVER = datetime(2023, 3, 30, 20, 2, 30, tzinfo=UTC)
 
+type Job = Callable[[StreamRun, DataFrame, Sink], list[StreamingQuery]]
 
-def _state_partitions(spark: SparkSession, data_dir: str, table: str) -> int:
-    """The session's shuffle partitions, or fewer if the table is too small to fill them."""
-    needed = 1 + stored_bytes(spark, data_dir, table) // STORED_BYTES_PER_STATE_PARTITION
-    return min(needed, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+_start_host_counts = partial(jobs.start_hit_counts, tables=[jobs.HOST_HITS])
 
 
-def _backlog(spark: SparkSession, data_dir: str, table: str = "traffic_messages") -> StreamSetup:
-    run = {"backlog": True, "state_partitions": _state_partitions(spark, data_dir, table)}
-    return StreamSetup(Warehouse.scratch(spark), data_dir, {"run": run})
-
+def replay_live(
+    setup: StreamSetup, job: Job, deliveries: int, handover: datetime | None = None
+) -> Warehouse:
+    """Run a job over the stored messages as it would have run live, and store its totals.
 
-def _finished_backlog(spark: SparkSession, data_dir: str) -> StreamSetup:
-    """A backlog to which nothing will be added. Jobs take it in one batch and close its windows."""
-    setup = _backlog(spark, data_dir)
-    setup.run.end_input()
-    return setup
+    Messages received before ``handover`` are its backlog. The others come in the order of their
+    arrival, in at least so many ``deliveries`` of at most one batch. A hit is dropped if an
+    earlier delivery has closed its window, so more deliveries come closer to a live run.
+    """
+    table = (setup.spark, setup.data_dir, "traffic_messages")
+    replay = Replay(read_raw(*table), "message_id")
+    live = replace(setup.run, disorder=LIVE_DISORDER)
+
+    def start(run: StreamRun) -> list[StreamingQuery]:
+        return job(run, replay.stream(None if run is live else setup.batch_bytes), setup.sink)
+
+    in_backlog = F.col("received_at") < handover if handover else F.lit(False)
+    if handover:
+        replay.deliver(in_backlog)
+        live.catch_up(start)
+    batches = math.ceil(stored_bytes(*table) / setup.batch_bytes)
+    for _ in replay.deliveries(max(deliveries, batches), ~in_backlog):
+        live.wait(start(live))
+    live.end_input()
+    live.work_off(start)
+    for row in setup.store_totals().collect():
+        log.info("%s dropped %d of %d events", row.job, row.dropped_or_open, row.arrived)
+    return setup.warehouse
+
+
+def _backlog(spark: SparkSession, data_dir: str) -> StreamSetup:
+    """A run that nothing will resume on a larger cluster, so one state store per core will do."""
+    run = {"backlog": True, "state_partitions": spark.sparkContext.defaultParallelism}
+    return StreamSetup(Warehouse.scratch(spark), data_dir, {"run": run})
 
 
 def _worked_off(spark: SparkSession, data_dir: str, *names: str) -> StreamSetup:
-    setup = _finished_backlog(spark, data_dir)
-    for name in names:
-        setup.run.wait(setup.start(name))
+    setup = _backlog(spark, data_dir)
+    setup.run.finish(*(partial(setup.start, name) for name in names))
     return setup
 
 
 def _hit_counts(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    setup = _finished_backlog(spark, data_dir)
-    setup.run.wait(jobs.start_hit_counts(setup.run, setup.messages, setup.sink, [table]))
+    setup = _backlog(spark, data_dir)
+    setup.run.finish(lambda run: jobs.start_hit_counts(run, setup.messages, setup.sink, [table]))
     return setup.warehouse.read(table)
 
 
-def replay_host_counts(
-    traffic_messages: DataFrame, deliveries: int, state_partitions: int | None = None
-) -> tuple[DataFrame, int]:
-    """The hits per window and host that the live job would have counted, and how many it dropped.
-
-    A hit is dropped if an earlier delivery has closed its window, so more deliveries come closer
-    to a live run.
-    """
-    warehouse = Warehouse.scratch(traffic_messages.sparkSession)
-    replay, sink = Replay(traffic_messages, "message_id"), WarehouseSink(warehouse)
-    checkpoints = warehouse.root / "checkpoints"
-    run = StreamRun(checkpoints, interval=None, state_partitions=state_partitions)
-    arrived = 0
-    for is_last in replay.deliveries(deliveries):
-        if is_last:
-            run.end_input()
-        (job,) = jobs.start_hit_counts(run, replay.stream(), sink, [jobs.HOST_HITS])
-        run.wait([job])
-        arrived += jobs.hits_arrived(job)
-    counts = warehouse.read(jobs.HOST_HITS)
-    if dropped := arrived - (counts.agg(F.sum("num_hits")).first()[0] or 0):
-        log.warning("%d of %d hits came after their window had closed", dropped, arrived)
-    return counts, dropped
-
-
 def stream_ingest_geodata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of processed events: every readable message with its address's location."""
     events = _worked_off(spark, data_dir, "ingest").warehouse.read(jobs.PROCESSED_EVENTS)
@@ -111,12 +113,41 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _worked_off(spark, data_dir, "sessions").warehouse.read(jobs.SESSIONS)
 
 
+def stream_visitor_session_stats(
+    spark: SparkSession, data_dir: str, sites: tuple[str, ...] = SITES
+) -> DataFrame:
+    """Events per session of each visitor on each site, from the session stream's own table."""
+    return visitor_session_stats(_worked_off(spark, data_dir, "sessions").warehouse, sites)
+
+
 def stream_late_drop(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Hits per window and host when windows close after 15 seconds of disorder, as they do live."""
-    messages = read_messages(spark, data_dir)
-    partitions = _state_partitions(spark, data_dir, "traffic_messages")
-    counts, _ = replay_host_counts(messages, deliveries, partitions)
-    return counts.where(F.isnotnull("host"))
+    warehouse = replay_live(_backlog(spark, data_dir), _start_host_counts, deliveries)
+    return warehouse.read(jobs.HOST_HITS).where(F.isnotnull("host"))
+
+
+def stream_sessions_live(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
+    """The sessions as the live job finds them, where a late hit may be lost or split one."""
+    warehouse = replay_live(_backlog(spark, data_dir), jobs.start_sessions, deliveries)
+    return warehouse.read(jobs.SESSIONS)
+
+
+def stream_backlog_to_live(
+    spark: SparkSession, data_dir: str, deliveries: int = 3, handover: datetime = HANDOVER
+) -> DataFrame:
+    """Hits per window and host from a job that caught up on a backlog and then ran live."""
+    warehouse = replay_live(_backlog(spark, data_dir), _start_host_counts, deliveries, handover)
+    return warehouse.read(jobs.HOST_HITS)
+
+
+def stream_drop_redeliveries(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
+    """Each hit once, from the first of the messages that delivered its payload."""
+    setup = _backlog(spark, data_dir)
+
+    def job(run: StreamRun, messages: DataFrame, _: Sink) -> list[StreamingQuery]:
+        return start_unique_events(run, messages, setup.warehouse)
+
+    return replay_live(setup, job, deliveries).read(UNIQUE_EVENTS).drop(*BOOKKEEPING)
 
 
 def stream_restart_recovery(spark: SparkSession, data_dir: str, restarts: int = 1) -> DataFrame:
@@ -126,12 +157,13 @@ def stream_restart_recovery(spark: SparkSession, data_dir: str, restarts: int =
     """
     setup = _backlog(spark, data_dir)
     run, sink = setup.run, setup.sink
-    replay = Replay(read_messages(spark, data_dir), "message_id")
-    for is_last in replay.deliveries(restarts + 1):
-        if is_last:
-            run.end_input()
-        counts = jobs.start_hit_counts(run, replay.stream(), sink, [jobs.HOST_HITS])
-        run.wait(counts + jobs.start_ingest(run, replay.stream(), None, sink))
+    replay = Replay(read_raw(spark, data_dir, "traffic_messages"), "message_id")
+    messages = replay.stream(setup.batch_bytes)
+    for _ in replay.deliveries(restarts + 1):
+        ingest = jobs.start_ingest(run, messages, None, sink)
+        run.wait(ingest + _start_host_counts(run, messages, sink))
+    run.end_input()
+    run.wait(_start_host_counts(run, messages, sink))
     events, windows = map(setup.warehouse.read, (jobs.PROCESSED_EVENTS, jobs.HOST_HITS))
     return (
         stack(events, windows)
@@ -146,9 +178,10 @@ def stream_restart_recovery(spark: SparkSession, data_dir: str, restarts: int =
 
 def stream_users_cumulated(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Each user's active dates and hits after the event log has been streamed as it is stored."""
-    setup = _backlog(spark, data_dir, "web_events")
+    setup = _backlog(spark, data_dir)
     events = read_raw(spark, data_dir, "web_events").select("user_id", "event_time")
     replay = Replay(events, "_metadata.row_index")
+    stream = replay.stream(setup.batch_bytes)
     for _ in replay.deliveries(deliveries):
-        setup.run.wait(start_user_activity(setup.run, replay.stream(), setup.warehouse))
+        setup.run.wait(start_user_activity(setup.run, stream, setup.warehouse))
     return current_activity(setup.warehouse)

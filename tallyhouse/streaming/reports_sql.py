@@ -53,3 +53,36 @@ LIVE_COUNT_BOUNDS = f"""{TRAFFIC}
 SELECT {_WINDOW_START}, host, count(*) FILTER (NOT late) AS on_time, count(*) AS arrived
 FROM hits WHERE host IS NOT NULL GROUP BY ALL
 """
+
+# The same for a run whose early messages are a backlog, of which nothing may be lost.
+HANDOVER_COUNT_BOUNDS = f"""{TRAFFIC}, phased AS (
+    SELECT *, received_at < TIMESTAMPTZ '2023-03-30 20:02:30+00' AS in_backlog FROM hits
+)
+SELECT {_WINDOW_START}, host, count(host) FILTER (in_backlog OR NOT late AND NOT coalesce(
+        (SELECT max(ms) FROM phased WHERE in_backlog) >= window_ms + 315000, false)) AS on_time,
+    count(host) AS arrived
+FROM phased GROUP BY 1, 2
+"""
+
+# Each hit, and whether a live session may do without it.
+LIVE_SESSION_HITS = f"""{TRAFFIC}
+SELECT ip, host, {instant("ms")} AS time, max(ms) OVER (ORDER BY message_id) >= ms + 15000 AS late
+FROM hits
+"""
+
+STREAM_DROP_REDELIVERIES = f"""{TRAFFIC}
+SELECT message_id, hits.received_at, ip, {instant("ms")} AS event_timestamp, referrer, host, url
+FROM hits JOIN traffic_messages USING (message_id)
+QUALIFY message_id = min(message_id) OVER (PARTITION BY payload)
+"""
+
+STREAM_VISITOR_SESSION_STATS = f"""{TRAFFIC}
+SELECT *, num_events / num_sessions AS avg_events_per_session,
+    sum(num_events) OVER whole / sum(num_sessions) OVER whole AS site_avg_events_per_session
+FROM (
+    SELECT CASE WHEN host LIKE '%brindlecamp%' THEN 'brindlecamp'
+            WHEN host LIKE '%quillforge%' THEN 'quillforge' ELSE 'other' END AS site,
+        ip, count(*) AS num_sessions, sum(num_events)::BIGINT AS num_events
+    FROM sessions GROUP BY ALL
+) WINDOW whole AS (PARTITION BY site)
+"""

@@ -1,34 +1,37 @@
 """How streaming jobs run: where they save progress, how often, and how long they wait."""
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+import logging
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyhouse.functions.times import micros, shift
+from tallyhouse.functions.times import micros
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.folders import Folder
+from tallyhouse.streaming.clock import Clock, as_interval
+from tallyhouse.streaming.totals import Totals
+
+log = logging.getLogger(__name__)
 
 LIVE_DISORDER = timedelta(seconds=15)
 LIVE_INTERVAL = timedelta(seconds=10)
-CLOCK = "_clock"
+CLOCKS, TOTALS = "clocks", "totals"
 
-# More than lies between any two times with a four-digit year.
-ALL_OF_TIME = timedelta(days=366 * 10_000)
+# Starts or resumes some jobs under the run that it is given.
+type Starter = Callable[["StreamRun"], Iterable[StreamingQuery]]
 
 
 @dataclass(frozen=True)
 class StreamRun:
-    """Settings that a set of jobs keep over all their restarts.
+    """The settings under which a set of jobs is started or resumed.
 
     ``disorder`` is how far behind the newest event another may arrive and still count. None is
-    for a backlog, where nothing is late: all windows stay open until ``end_input``.
+    for a backlog, where nothing is late: windows stay open until they are told to close.
 
     ``interval`` is the time between batches, each of which saves the job's progress. With None a
-    job works off what has arrived and stops.
+    job works off what has arrived, in as many batches as its source allows, and stops.
 
     ``state_partitions`` is the number of stores that hold a job's open windows, by default the
     session's shuffle partitions. It is fixed when the job first starts, and every store is saved
@@ -39,20 +42,34 @@ class StreamRun:
     disorder: timedelta | None = LIVE_DISORDER
     interval: timedelta | None = LIVE_INTERVAL
     state_partitions: int | None = None
+    _job_names: dict[str, str] = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
     def backlog(cls, checkpoints: Folder, state_partitions: int | None = None) -> "StreamRun":
         """A run that drops nothing as late and stops when it has caught up."""
         return cls(checkpoints, disorder=None, interval=None, state_partitions=state_partitions)
 
+    def clock(self, job: str) -> Clock:
+        """The clock for the windows of the job of that name."""
+        return Clock(self.checkpoints / CLOCKS / job, self.disorder)
+
+    def totals(self) -> dict[str, Totals]:
+        """The figures of each job that has run under these checkpoints."""
+        folder = self.checkpoints / TOTALS
+        return {job: Totals.load(folder / job) for job in sorted(folder.names())}
+
     def start(self, job: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start the job of that name, or resume it from its checkpoint."""
+        if self.disorder is not None:
+            self._require_open(job)
         if self.interval is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=as_interval(self.interval))
         with shuffle_partitions(self.checkpoints.spark, self.state_partitions):
-            return writer.option("checkpointLocation", (self.checkpoints / job).path).start()
+            started = writer.option("checkpointLocation", (self.checkpoints / job).path).start()
+        self._job_names[started.id] = job
+        return started
 
     def start_to_folder(self, job: str, writer: DataStreamWriter, path: str) -> StreamingQuery:
         """Start or resume a job that writes files, of which Spark keeps a log in their folder.
@@ -65,62 +82,78 @@ class StreamRun:
             raise ValueError(f"{path} was not written from {self.checkpoints.path}")
         return self.start(job, writer.option("path", path))
 
-    def with_clock(self, events: DataFrame, time: str) -> DataFrame:
-        """Add the watermarked column ``CLOCK``, by which windows are opened and closed.
-
-        Spark closes a window only when it sees a later event, so the last ones would stay open
-        for ever. The clock therefore also follows the note that ``end_input`` leaves, which
-        stands for a time after all others.
-        """
-        delay = ALL_OF_TIME if self.disorder is None else self.disorder
-        self._signals.create()
-        signals = events.sparkSession.readStream.text(self._signals.path)
-        end = F.timestamp_micros(F.lit(micros(ALL_OF_TIME + self._lead + delay)))
-        return (
-            events.withColumn(CLOCK, shift(F.col(time), self._lead))
-            .unionByName(signals.select(end.alias(CLOCK)), allowMissingColumns=True)
-            .withWatermark(CLOCK, as_interval(delay))
-        )
-
-    def event_time(self, clock: Column) -> Column:
-        """The event time at a reading of ``CLOCK``."""
-        return shift(clock, -self._lead)
-
-    def end_input(self) -> None:
-        """Declare that no more events will come, so that all open windows close.
-
-        This takes effect after each job's next batch, and is final. Call it when the jobs have
-        caught up, or when their source has no limit per batch.
-        """
-        self._signals.write_note("end", "end")
-
     def wait(self, jobs: Iterable[StreamingQuery]) -> None:
-        """Wait until all jobs have stopped. If one fails, stop the others and raise its error."""
-        jobs = list(jobs)
+        """Keep the jobs' totals until all have stopped. If one fails, stop the others and raise."""
+        running = []
+        before = self.totals()
         try:
-            while not all([job.awaitTermination(1) for job in jobs]):
-                continue
+            running.extend(jobs)
+            while not all([job.awaitTermination(1) for job in running]):
+                self._record(running)
         finally:
-            for job in jobs:
+            for job in running:
                 job.stop()
-        if self.disorder is None and any(map(_dropped_late_rows, jobs)):
-            raise RuntimeError("Events arrived after the end of the backlog and were not counted")
-
-    @property
-    def _signals(self) -> Folder:
-        return self.checkpoints / "end_of_input"
-
-    @property
-    def _lead(self) -> timedelta:
-        # Spark's watermark starts in 1970. A backlog's clock runs ahead, so older events count.
-        return ALL_OF_TIME if self.disorder is None else timedelta()
+            after = self._record(running)
+        for name, totals in after.items():
+            if totals.late_groups > before.get(name, Totals()).late_groups:
+                if self.clock(name).has_ended:
+                    raise RuntimeError(f"Events came after the end of the backlog of {name}")
+                log.warning("%s dropped events that came for closed windows", name)
 
+    def work_off(self, *starters: Starter) -> list[str]:
+        """Run jobs as a backlog until they have caught up, and name those that have windows.
 
-def as_interval(duration: timedelta) -> str:
-    """A duration in the form that Spark's windows, watermarks and triggers take."""
-    return f"{duration // timedelta(milliseconds=1)} milliseconds"
+        The starters take turns, since the output of one may be the input of the next.
+        """
+        backlog = replace(self, disorder=None, interval=None, _job_names={})
+        for start in starters:
+            backlog.wait(start(backlog))
+        return sorted((self.checkpoints / CLOCKS).names() & {*backlog._job_names.values()})
 
+    def catch_up(self, *starters: Starter) -> None:
+        """Work off the input without loss, and leave the jobs as this live run would have.
 
-def _dropped_late_rows(job: StreamingQuery) -> bool:
-    states = (state for batch in job.recentProgress for state in batch.stateOperators)
-    return any(state.numRowsDroppedByWatermark for state in states)
+        The windows that it would have closed are stored, and the others stay open for it.
+        """
+        for job in (self.checkpoints / CLOCKS).names():
+            self._require_open(job)
+        windowed, totals = self.work_off(*starters), self.totals()
+        for job in windowed:
+            if (newest := totals.get(job, Totals()).newest_micros) is not None:
+                self.clock(job).close_until(newest - micros(self.disorder))
+        if windowed:
+            self.work_off(*starters)
+
+    def finish(self, *starters: Starter) -> None:
+        """Work off the input without loss, and then close the jobs' windows for good."""
+        if windowed := self.work_off(*starters):
+            self.end_input(*windowed)
+            self.work_off(*starters)
+
+    def end_input(self, *jobs: str) -> None:
+        """Declare that jobs which have caught up, by default all, will get no more events.
+
+        This is final. Their open windows are stored when they next work off their input.
+        """
+        for job in jobs or (self.checkpoints / CLOCKS).names():
+            self.clock(job).end()
+
+    def _require_open(self, job: str) -> None:
+        if self.clock(job).has_ended:
+            raise ValueError(
+                f"The input of {job} has ended in {self.checkpoints.path}, so a live run would"
+                " drop every event. To go from a backlog to live, catch up instead of ending it."
+            )
+
+    def _record(self, jobs: Iterable[StreamingQuery]) -> dict[str, Totals]:
+        recorded = {}
+        for job in jobs:
+            name = self._job_names[job.id]
+            folder = self.checkpoints / TOTALS / name
+            totals, latest = Totals.load(folder), job.lastProgress
+            if latest and latest.batchId >= totals.batches:
+                # Fetching all the reports that Spark remembers is slow, and seldom needed.
+                is_next = latest.batchId == totals.batches
+                totals = totals.record(folder, [latest] if is_next else job.recentProgress)
+            recorded[name] = totals
+        return recorded

@@ -3,27 +3,40 @@
 import os
 import tomllib
 from collections.abc import Mapping
-from datetime import timedelta
-from functools import cached_property
+from dataclasses import asdict
+from datetime import UTC, datetime, timedelta
+from functools import cached_property, partial
 from pathlib import Path
 from string import Template
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions.times import micros
 from tallyhouse.operators.geolocation import index_ranges
 from tallyhouse.scratch import checkpoint
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.messages import read_messages
 from tallyhouse.sources.raw import read_raw, stream_raw
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Table, Warehouse
 from tallyhouse.streaming import jobs
+from tallyhouse.streaming.redeliveries import start_unique_events
 from tallyhouse.streaming.run import LIVE_DISORDER, LIVE_INTERVAL, StreamRun
 from tallyhouse.streaming.sinks import DatabaseSink, Sink, WarehouseSink
 from tallyhouse.streaming.topics import FolderTopic, KafkaTopic, Topic
 from tallyhouse.streaming.user_activity import start_user_activity
 
+# About what a core parses in ten seconds, so that a backlog saves its progress that often too.
+BATCH_BYTES_PER_CORE = 32 * 2**20
+
+STREAM_TOTALS = Table(
+    "stream_totals",
+    """job string, batches bigint, unseen_batches bigint, arrived bigint, stored bigint,
+    dropped_or_open bigint, late_groups bigint, has_ended boolean""",
+)
+
 
 def read_settings(path: str) -> dict:
     """Read a TOML file. ``${NAME}`` in a value is replaced by that environment variable."""
@@ -62,11 +75,16 @@ class StreamSetup:
             options.get("state_partitions"),
         )
 
+    @cached_property
+    def batch_bytes(self) -> int:
+        default = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return self.settings.get("run", {}).get("batch_bytes", default)
+
     @cached_property
     def messages(self) -> DataFrame:
         if "source" in self.settings:
-            return KafkaTopic(**self.settings["source"]).stream(self.spark)
-        return read_messages(self.spark, self.data_dir, as_stream=True)
+            return KafkaTopic(**self.settings["source"]).stream(self.spark, self.batch_bytes)
+        return stream_raw(self.spark, self.data_dir, "traffic_messages", self.batch_bytes)
 
     @cached_property
     def sink(self) -> Sink:
@@ -86,34 +104,57 @@ class StreamSetup:
         """Stored once, so that it is not computed again for every batch."""
         return checkpoint(index_ranges(read_raw(self.spark, self.data_dir, "ip_ranges")))
 
-    def start(self, job: str) -> list[StreamingQuery]:
-        """Start or resume the job of that name."""
+    def start(self, job: str, run: StreamRun | None = None) -> list[StreamingQuery]:
+        """Start or resume the job of that name, by default under the run of the settings."""
+        run = run or self.run
         match job:
             case "ingest":
-                return jobs.start_ingest(self.run, self.messages, self.ip_index, self.sink)
+                return jobs.start_ingest(run, self.messages, self.ip_index, self.sink)
             case "republish":
-                return jobs.start_republish(self.run, self.messages, self.ip_index, self.located)
+                return jobs.start_republish(run, self.messages, self.ip_index, self.located)
             case "hit_counts":
-                return jobs.start_hit_counts(self.run, self.messages, self.sink)
+                return jobs.start_hit_counts(run, self.messages, self.sink)
             case "country_counts":
-                records = self.located.stream(self.spark)
-                return jobs.start_country_counts(self.run, records, self.sink)
+                records = self.located.stream(self.spark, self.batch_bytes)
+                return jobs.start_country_counts(run, records, self.sink)
             case "sessions":
-                return jobs.start_sessions(self.run, self.messages, self.sink)
+                return jobs.start_sessions(run, self.messages, self.sink)
+            case "unique_events":
+                return start_unique_events(run, self.messages, self.warehouse)
             case "user_activity":
-                events = stream_raw(self.spark, self.data_dir, "web_events")
-                return start_user_activity(self.run, events, self.warehouse)
+                events = stream_raw(self.spark, self.data_dir, "web_events", self.batch_bytes)
+                return start_user_activity(run, events, self.warehouse)
         raise ValueError(f"There is no streaming job called {job}")
 
+    def store_totals(self) -> DataFrame:
+        """Overwrite the table of what each job with windows has read, stored and dropped."""
+        rows = [
+            asdict(totals) | {"job": job, "dropped_or_open": totals.missing, "has_ended": ended}
+            for job, totals in self.run.totals().items()
+            if (ended := self.run.clock(job).has_ended) or totals.arrived
+        ]
+        table = pa.Table.from_pylist(rows, to_arrow_schema(STREAM_TOTALS.schema))
+        return self.warehouse.overwrite(STREAM_TOTALS, self.spark.createDataFrame(table))
+
 
-def run_streams(warehouse: Warehouse, data_dir: str, settings: str) -> None:
-    """Run the streaming jobs that a settings file lists, live or until their backlog is done."""
+def run_streams(warehouse: Warehouse, data_dir: str, settings: str) -> DataFrame:
+    """Run the streaming jobs of a settings file: live, as a backlog, or one after the other."""
     setup = StreamSetup(warehouse, data_dir, read_settings(settings))
-    run, names = setup.run, setup.settings["jobs"]
-    if run.interval is None:
-        # One job's output may be the next one's input, and a source may limit its batches. The
-        # input has ended only when each job in turn has caught up.
-        for name in names:
-            run.wait(setup.start(name))
-        run.end_input()
-    run.wait(job for name in names for job in setup.start(name))
+    run, options = setup.run, setup.settings.get("run", {})
+    starters = [partial(setup.start, name) for name in setup.settings["jobs"]]
+    if not options.get("backlog"):
+        if options.get("catch_up", True):
+            run.catch_up(*starters)
+        run.wait(job for start in starters for job in start(run))
+    elif complete_until := options.get("complete_until"):
+        for job in run.work_off(*starters):
+            run.clock(job).close_until(micros(complete_until - datetime.fromtimestamp(0, UTC)))
+        run.work_off(*starters)
+    else:
+        run.finish(*starters)
+    return setup.store_totals()
+
+
+def stream_totals(warehouse: Warehouse, settings: str) -> DataFrame:
+    """Store what the windowed streaming jobs have read, stored and dropped so far."""
+    return StreamSetup(warehouse, "", read_settings(settings)).store_totals()

@@ -12,6 +12,8 @@ from tallyhouse.streaming.run import StreamRun
 
 # A message id holds the partition in its low bits and the offset above them.
 PARTITION_BITS = 16
+# The connector limits a batch by messages. This is roughly what one takes in a compressed file.
+STORED_BYTES_PER_MESSAGE = 32
 
 
 @dataclass(frozen=True)
@@ -20,9 +22,10 @@ class FolderTopic:
 
     path: str
 
-    def stream(self, spark: SparkSession) -> DataFrame:
+    def stream(self, spark: SparkSession, batch_bytes: int) -> DataFrame:
         """The records, from the first one on, as they are published."""
-        return spark.readStream.text(self.path).toDF("payload")
+        reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+        return reader.text(self.path).toDF("payload")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The records that have been published so far."""
@@ -66,9 +69,10 @@ class KafkaTopic:
             }
         return options | dict(self.options)
 
-    def stream(self, spark: SparkSession) -> DataFrame:
+    def stream(self, spark: SparkSession, batch_bytes: int) -> DataFrame:
         """New messages. A job without a checkpoint starts at the latest offset."""
-        reader = spark.readStream.format("kafka").options(**self.connection_options())
+        limit = {"maxOffsetsPerTrigger": 1 + batch_bytes // STORED_BYTES_PER_MESSAGE}
+        reader = spark.readStream.format("kafka").options(**limit | self.connection_options())
         return as_messages(reader.option("subscribe", self.topic).load())
 
     def publish(self, run: StreamRun, job: str, records: DataFrame) -> StreamingQuery:
@@ -79,11 +83,15 @@ class KafkaTopic:
 
 
 def as_messages(kafka_records: DataFrame) -> DataFrame:
-    """Rows of the Kafka connector with the columns of the ``traffic_messages`` table."""
+    """Rows of the Kafka connector with the columns of the ``traffic_messages`` table.
+
+    They keep their ``key``, which is the same for a record and its repeats.
+    """
     return kafka_records.select(
         (F.shiftleft("offset", PARTITION_BITS) + F.col("partition")).alias("message_id"),
         F.col("timestamp").alias("received_at"),
         F.col("value").cast("string").alias("payload"),
+        "key",
     )
 
 

@@ -1,81 +1,92 @@
 """Keeping every user's active dates current from a stream of web events.
 
-The table has two partitions, which take turns: a batch merges its events into the one that the
-batch before it wrote, and replaces the other. A batch that fails, or is run again, therefore
-finds its starting point intact, and the table never takes more than twice its size.
+A batch stores a row only for the users that it has seen, as a layer of the table, and readers
+merge the layers. These are compacted as the digits of a counter carry: every eighth batch unites
+the seven layers before it, every 64th also the seven such unions before it, and so on. So an
+event is rewritten, and a reader opens layers, only in proportion to the logarithm of the number
+of batches. A batch never replaces a layer that is in use, and so may fail or be run again.
 """
 
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.nulls import all_present
-from tallyhouse.operators.joins import upsert
 from tallyhouse.sources.warehouse import MissingPartitionError, Table, Warehouse
 from tallyhouse.streaming.run import StreamRun
 
-TURNS = 2
+FAN_IN = 8
 
 USER_ACTIVITY = Table(
     "users_cumulated_live",
-    """user_id bigint, dates_active array<date>, first_active_date date, last_active_date date,
-    num_hits bigint, turn int""",
-    partition_by=("turn",),
+    "user_id bigint, dates_active array<date>, num_hits bigint, layer int",
+    partition_by=("layer",),
 )
 
 
-def merge_events(stored: DataFrame, events: DataFrame) -> DataFrame:
-    """Add events to users' stored activity. The order in which they come makes no difference."""
-    arrived = (
-        events.where(all_present("user_id", "event_time"))
-        .groupBy("user_id", F.to_date("event_time").alias("date"))
-        .count()
-        .groupBy("user_id")
-        .agg(
-            F.sort_array(F.collect_list("date")).alias("dates_active"),
-            F.min("date").alias("first_active_date"),
-            F.max("date").alias("last_active_date"),
-            F.sum("count").alias("num_hits"),
-        )
-    )
-    on_conflict = {
-        "dates_active": lambda old, new: F.sort_array(F.array_union(old, new)),
-        "first_active_date": F.least,
-        "last_active_date": F.greatest,
-        "num_hits": lambda old, new: old + new,
-    }
-    return upsert(stored, arrived, ["user_id"], on_conflict)
-
-
-def _last_batch(warehouse: Warehouse) -> int:
-    notes = (warehouse.partition_note(USER_ACTIVITY, turn) for turn in range(TURNS))
-    return max((int(note) for note in notes if note), default=-1)
-
-
 def current_activity(warehouse: Warehouse) -> DataFrame:
     """Every user's activity as of the last batch that was stored completely."""
-    last = _last_batch(warehouse)
-    if last < 0:
-        return USER_ACTIVITY.no_rows(warehouse.spark).drop("turn")
-    return warehouse.read_partition(USER_ACTIVITY, last % TURNS).drop("turn")
+    return _merged(_read(warehouse, _layers(_batches_stored(warehouse)))).select(
+        "user_id",
+        "dates_active",
+        F.array_min("dates_active").alias("first_active_date"),
+        F.array_max("dates_active").alias("last_active_date"),
+        "num_hits",
+    )
 
 
 def apply_batch(warehouse: Warehouse, events: DataFrame, batch_id: int) -> None:
     """Merge the next batch into the table, or do nothing if it has been merged already."""
-    last = _last_batch(warehouse)
+    last = _batches_stored(warehouse) - 1
     if batch_id == last:
         return
     if batch_id != last + 1:
         raise MissingPartitionError(f"{USER_ACTIVITY.name} is at batch {last}, not {batch_id - 1}")
-    merged = merge_events(current_activity(warehouse), events)
-    warehouse.load_partition(USER_ACTIVITY, batch_id % TURNS, merged, note=str(batch_id))
+    days = (
+        events.where(all_present("user_id", "event_time"))
+        .groupBy("user_id", F.array(F.to_date("event_time")).alias("dates_active"))
+        .agg(F.count("*").alias("num_hits"))
+    )
+    before, after = _layers(batch_id), _layers(batch_id + 1)
+    if absorbed := before - after:
+        days = days.unionByName(_read(warehouse, absorbed))
+    (layer,) = after - before
+    warehouse.load_partition(USER_ACTIVITY, layer, _merged(days), note=str(batch_id + 1))
 
 
 def start_user_activity(
     run: StreamRun, web_events: DataFrame, warehouse: Warehouse
 ) -> list[StreamingQuery]:
-    """Keep the table current. Each batch rewrites it, so a large one wants a long interval."""
+    """Keep the table current."""
     writer = web_events.writeStream.foreachBatch(partial(apply_batch, warehouse))
     return [run.start(USER_ACTIVITY.name, writer)]
+
+
+def _layers(batches: int) -> set[int]:
+    """The layers that hold so many batches: at each level, as many as that digit says."""
+    layers = set()
+    for level in count():
+        batches, digit = divmod(batches, FAN_IN)
+        layers.update(range(level * FAN_IN, level * FAN_IN + digit))
+        if not batches:
+            return layers
+
+
+def _batches_stored(warehouse: Warehouse) -> int:
+    layers = warehouse.complete_partitions(USER_ACTIVITY)
+    return max((int(warehouse.partition_note(USER_ACTIVITY, n) or 0) for n in layers), default=0)
+
+
+def _read(warehouse: Warehouse, layers: set[int]) -> DataFrame:
+    return warehouse.read(USER_ACTIVITY).where(F.col("layer").isin(layers)).drop("layer")
+
+
+def _merged(rows: DataFrame) -> DataFrame:
+    """One row per user, from at most one per layer and one per day. Order makes no difference."""
+    dates = F.sort_array(F.array_distinct(F.flatten(F.collect_list("dates_active"))))
+    return rows.groupBy("user_id").agg(
+        dates.alias("dates_active"), F.sum("num_hits").alias("num_hits")
+    )

@@ -8,47 +8,60 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.session import setting
-from tallyhouse.streaming.run import CLOCK, StreamRun, as_interval
+from tallyhouse.streaming.clock import CLOCK, Clock, as_interval, event_time
+from tallyhouse.streaming.totals import count_arrivals, count_stored
 
 
 def tumbling(
-    run: StreamRun,
+    clock: Clock,
     events: DataFrame,
     keys: Sequence[str],
     time: str,
     length: timedelta,
     *measures: Column,
+    once_per: str | None = None,
 ) -> DataFrame:
-    """Aggregate per ``window_start`` and key, in back-to-back windows that divide the day."""
+    """Aggregate per ``window_start`` and key, in back-to-back windows that divide the day.
+
+    Events that agree in their time and in the column ``once_per`` count as one.
+    """
     if timedelta(days=1) % length:
         raise ValueError(f"Windows of {length} do not divide a day")
+    timed = clock.follow(count_arrivals(events, time), time)
+    if once_per:
+        timed = timed.dropDuplicates([once_per, CLOCK])
     return (
-        run.with_clock(events, time)
-        .groupBy(F.window(CLOCK, as_interval(length)), *keys)
-        .agg(*measures)
-        .select(run.event_time(F.col("window.start")).alias("window_start"), "*")
-        .drop("window")
+        timed.groupBy(F.window(CLOCK, as_interval(length)), *keys)
+        .agg(*measures, F.count("*").alias("_events"))
+        .transform(count_stored, "_events")
+        .select(event_time(F.col("window.start")).alias("window_start"), "*")
+        .drop("window", "_events")
     )
 
 
 def sessions(
-    run: StreamRun, events: DataFrame, keys: Sequence[str], time: str, gap: timedelta
+    clock: Clock, events: DataFrame, keys: Sequence[str], time: str, gap: timedelta
 ) -> DataFrame:
     """Runs of a key's events that each come at most ``gap`` after the one before."""
     return (
-        run.with_clock(events, time)
+        clock.follow(count_arrivals(events, time), time)
         .groupBy(F.session_window(CLOCK, as_interval(gap)), *keys)
         .agg(F.count("*").alias("num_events"))
+        .transform(count_stored, "num_events")
         .select(
             *keys,
-            run.event_time(F.col("session_window.start")).alias("session_start"),
-            run.event_time(F.col("session_window.end")).alias("session_end"),
+            event_time(F.col("session_window.start")).alias("session_start"),
+            event_time(F.col("session_window.end")).alias("session_end"),
             "num_events",
         )
     )
 
 
-def sessions_merged_before_shuffle(spark: SparkSession) -> AbstractContextManager[None]:
-    """Jobs started in this context shuffle a hot key's partial sessions and not its every event."""
+def sessions_merged_before_shuffle(spark: SparkSession, on: bool) -> AbstractContextManager[None]:
+    """Whether jobs started in this context shuffle a hot key's partial sessions, or its events.
+
+    Spark merges before it drops late events. Once sessions have been stored, a late event could
+    so be carried into a new session that overlaps a stored one.
+    """
     name = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-    return setting(spark, name, "true")
+    return setting(spark, name, str(on).lower())

@@ -1,6 +1,7 @@
 """What reports guarantee beyond a fixed set of rows: order, error bounds and sizes."""
 
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pytest
 
@@ -20,6 +21,7 @@ from tallyhouse.plans import (
     traffic,
 )
 from tallyhouse.streaming import reports, reports_sql
+from tallyhouse.streaming.jobs import SESSION_GAP
 from tests.support import assert_matches_sql, in_order, rows_of, run_duckdb
 
 
@@ -63,10 +65,18 @@ def test_session_quantiles_are_durations_of_the_right_rank(spark, data_dir):
             assert sum(d < value for d in durations[host]) <= (share + 0.01) * count
 
 
-def test_live_counts_lose_late_hits_only(spark, data_dir):
-    result = rows_of(reports.stream_late_drop(spark, data_dir))
+@pytest.mark.parametrize(
+    ("report", "sql"),
+    [
+        (reports.stream_late_drop, reports_sql.LIVE_COUNT_BOUNDS),
+        (reports.stream_backlog_to_live, reports_sql.HANDOVER_COUNT_BOUNDS),
+    ],
+    ids=["live", "backlog_to_live"],
+)
+def test_live_counts_lose_late_hits_only(spark, data_dir, report, sql):
+    result = rows_of(report(spark, data_dir))
     counts = {(start, host): hits for start, host, hits in result}
-    bounds = rows_of(run_duckdb(reports_sql.LIVE_COUNT_BOUNDS, data_dir))
+    bounds = rows_of(run_duckdb(sql, data_dir))
     assert len(counts) == len(result)
     assert counts.keys() <= {row[:2] for row in bounds}
     for start, host, on_time, arrived in bounds:
@@ -74,6 +84,25 @@ def test_live_counts_lose_late_hits_only(spark, data_dir):
     assert sum(counts.values()) < sum(arrived for *_, arrived in bounds)
 
 
+def test_live_sessions_are_disjoint_and_lose_or_split_only_at_late_hits(spark, data_dir):
+    sessions, hits = defaultdict(list), defaultdict(list)
+    for ip, host, start, end, size in rows_of(reports.stream_sessions_live(spark, data_dir)):
+        sessions[ip, host].append((start, end - SESSION_GAP, size))
+    for ip, host, *hit in rows_of(run_duckdb(reports_sql.LIVE_SESSION_HITS, data_dir)):
+        hits[ip, host].append(hit)
+    assert sessions.keys() <= hits.keys()
+    for key, own in hits.items():
+        on_time = [time for time, late in own if not late]
+        assert all(earlier[1] < later[0] for earlier, later in pairwise(sessions[key]))
+        for first, last, size in sessions[key]:
+            inside = [time for time, _ in own if first <= time <= last]
+            assert (inside[0], inside[-1]) == (first, last)
+            assert sum(first <= time <= last for time in on_time) <= size <= len(inside)
+        for time, following in pairwise([*on_time, *on_time[-1:]]):
+            reach = following if following - time <= SESSION_GAP else time
+            assert any(first <= time <= reach <= last for first, last, _ in sessions[key])
+
+
 def test_device_pages_are_small_and_hold_every_user_once(spark, data_dir):
     pages = rows_of(device_usage.device_user_pages(spark, data_dir, page_size=20))
     merged = defaultdict(list)

@@ -128,6 +128,8 @@ STATED_RESULTS = {
     reports.stream_sessions: reports_sql.STREAM_SESSIONS,
     reports.stream_restart_recovery: reports_sql.STREAM_RESTART_RECOVERY,
     reports.stream_users_cumulated: reports_sql.STREAM_USERS_CUMULATED,
+    reports.stream_drop_redeliveries: reports_sql.STREAM_DROP_REDELIVERIES,
+    reports.stream_visitor_session_stats: reports_sql.STREAM_VISITOR_SESSION_STATS,
 }
 
 

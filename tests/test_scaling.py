@@ -5,7 +5,6 @@ from contextlib import ExitStack
 from datetime import date, datetime
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +13,7 @@ from tallyhouse.operators.growth import with_growth_states
 from tallyhouse.operators.joins import attach, attach_to_stream
 from tallyhouse.plans import (
     activity,
+    event_log,
     games,
     growth,
     match_layouts,
@@ -26,10 +26,8 @@ from tallyhouse.plans import (
 from tallyhouse.plans.growth_sql import GROWTH_ACCOUNTING_STEP
 from tallyhouse.scratch import CHECKPOINT_SETTING, shared_folder
 from tallyhouse.session import setting
-from tallyhouse.sources.raw import SCHEMAS, raw_path, read_raw, read_raws, read_spread
-from tallyhouse.sources.warehouse import Table, Warehouse
-from tallyhouse.streaming.run import StreamRun
-from tallyhouse.streaming.sinks import WarehouseSink
+from tallyhouse.sources.raw import SCHEMAS, raw_path, read_raw, read_raws
+from tallyhouse.sources.warehouse import Warehouse
 from tests.support import assert_matches_sql, assert_rows, data_files, executed_plan, given_data
 
 AS_IF_LARGE = {
@@ -63,18 +61,9 @@ def test_a_huge_group_is_paired_by_many_tasks(spark):
     assert max(per_task) < sum(per_task) / 4
 
 
-@pytest.mark.parametrize("as_stream", [False, True])
-def test_a_small_table_is_dealt_out_whole_and_evenly(spark, warehouse, data_dir, as_stream):
-    events = read_spread(spark, data_dir, "web_events", as_stream=as_stream)
-    copy = Table("copy", SCHEMAS["web_events"])
-    if as_stream:
-        run = StreamRun.backlog(warehouse.root / "checkpoints")
-        run.wait([WarehouseSink(warehouse).append(run, copy, events)])
-    else:
-        warehouse.overwrite(copy, events)
-    assert_matches_sql(warehouse.read(copy), "FROM web_events", data_dir)
-    per_task = [pq.read_metadata(file).num_rows for file in data_files(warehouse.folder(copy))]
-    assert max(per_task) < 2 * min(per_task)
+def test_events_are_loaded_without_a_shuffle_of_their_own(spark, data_dir):
+    events, _ = event_log._events_and_devices(spark, data_dir)
+    assert "Exchange" not in executed_plan(events)
 
 
 def test_repeated_lines_are_dropped_before_the_shuffle(spark, data_dir):

@@ -3,6 +3,7 @@
 import json
 import uuid
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 from itertools import count
 
 import pytest
@@ -10,20 +11,25 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.geolocation import index_ranges, register_sql_functions
+from tallyhouse.plans.messages import visitor_session_stats
 from tallyhouse.session import setting
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.raw import SCHEMAS, raw_path, stream_raw
 from tallyhouse.sources.warehouse import MissingPartitionError, Table
-from tallyhouse.streaming import jobs, user_activity
-from tallyhouse.streaming.reports import replay_host_counts
+from tallyhouse.streaming import jobs, redeliveries, user_activity
+from tallyhouse.streaming.reports import replay_live
 from tallyhouse.streaming.run import StreamRun
-from tallyhouse.streaming.settings import StreamSetup, read_settings, run_streams
+from tallyhouse.streaming.settings import STREAM_TOTALS, StreamSetup, read_settings, run_streams
 from tallyhouse.streaming.sinks import WarehouseSink
 from tallyhouse.streaming.topics import KafkaTopic, as_messages
-from tests.support import assert_rows, local_path
+from tallyhouse.streaming.totals import count_arrivals
+from tests.support import assert_rows, data_files, local_path
 
 NOON = datetime(2023, 3, 30, 12, tzinfo=UTC)
+KAFKA_COLUMNS = "partition int, offset bigint, timestamp timestamp, key binary, value binary"
 BACKLOG = {"run": {"backlog": True}}
+FILE_BY_FILE = {"run": {"backlog": True, "batch_bytes": 1}}
+HOST_COUNTS = partial(jobs.start_hit_counts, tables=[jobs.HOST_HITS])
 
 
 def at(seconds: int) -> datetime:
@@ -72,14 +78,88 @@ def forget_last_commits(run: StreamRun) -> None:
         (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
-def test_a_hit_is_dropped_once_its_window_has_closed(frame):
+def test_a_hit_is_dropped_once_its_window_has_closed(warehouse, deliver, tmp_path):
     # In pairs: 314 leaves the first window open for 20, and 315 closes it before 30 arrives.
-    seconds = [10, 314, 20, 315, 30, 310]
-    rows = [(n, NOON, hit(second)) for n, second in enumerate(seconds)]
-    messages = frame(SCHEMAS["traffic_messages"], rows)
-    counts, dropped = replay_host_counts(messages, deliveries=3)
-    assert_rows(counts, [(at(0), "h", 2), (at(300), "h", 3)])
-    assert dropped == 1
+    deliver(*map(hit, [10, 314, 20, 315, 30, 310]))
+    replay_live(StreamSetup(warehouse, str(tmp_path), BACKLOG), HOST_COUNTS, deliveries=3)
+    assert_rows(warehouse.read(jobs.HOST_HITS), [(at(0), "h", 2), (at(300), "h", 3)])
+    totals = warehouse.read(STREAM_TOTALS).select("arrived", "dropped_or_open", "has_ended")
+    assert_rows(totals, [(6, 1, True)])
+
+
+def test_a_late_hit_never_reopens_a_stored_session(warehouse, deliver, tmp_path):
+    # 50 lies inside the stored session, and only 300 links it to one that is still open.
+    deliver(*map(hit, [0, 100, 420, 50, 300, 430]))
+    replay_live(StreamSetup(warehouse, str(tmp_path), BACKLOG), jobs.start_sessions, deliveries=2)
+    sessions = warehouse.read(jobs.SESSIONS).drop(*jobs.SESSION_KEYS)
+    assert_rows(sessions, [(at(0), at(400), 2), (at(300), at(730), 3)])
+
+
+def test_a_disordered_backlog_goes_in_batches_and_resumes_midway(warehouse, deliver, tmp_path):
+    seconds = [90_000, 5, 600, 10, 90_001]
+    for second in seconds:
+        deliver(hit(second))
+    setup = StreamSetup(warehouse, str(tmp_path), FILE_BY_FILE)
+    stopping = setup.messages.where(F.assert_true(F.col("message_id") != 3).isNull())
+    with pytest.raises(StreamingQueryException):
+        setup.run.finish(lambda run: HOST_COUNTS(run, stopping, setup.sink))
+    assert setup.run.totals()[jobs.HOST_HITS.name].arrived == 3
+    setup.run.finish(lambda run: HOST_COUNTS(run, setup.messages, setup.sink))
+    expected = [(at(0), "h", 2), (at(600), "h", 1), (at(90_000), "h", 2)]
+    assert_rows(warehouse.read(jobs.HOST_HITS), expected)
+    totals = setup.run.totals()[jobs.HOST_HITS.name]
+    assert totals.batches > totals.arrived == totals.stored == len(seconds)
+
+
+def test_totals_cover_more_batches_than_spark_remembers(spark, warehouse, tmp_path):
+    for number in range(105):
+        (tmp_path / f"{number}.txt").write_text("2023-03-30")
+    lines = spark.readStream.option("maxFilesPerTrigger", 1).text(str(tmp_path))
+    events = count_arrivals(lines.select(F.to_timestamp("value").alias("time")), "time")
+    run = StreamRun.backlog(warehouse.root / "checkpoints")
+    job = run.start("lines", events.writeStream.format("noop"))
+    run.wait([job])
+    assert len(job.recentProgress) < run.totals()["lines"].arrived == 105
+
+
+def test_a_finished_backlog_refuses_to_go_live_before_reading(warehouse, deliver, tmp_path):
+    deliver(hit(1))
+    backlog = StreamSetup(warehouse, str(tmp_path), BACKLOG)
+    backlog.run.finish(partial(backlog.start, "sessions"))
+    deliver(hit(700))
+    progress = backlog.run.checkpoints / jobs.SESSIONS.name / "offsets"
+    batches = progress.names()
+    with pytest.raises(ValueError, match="has ended"):
+        StreamSetup(warehouse, str(tmp_path), {}).start("sessions")
+    (tmp_path / "live.toml").write_text('jobs = ["sessions"]')
+    with pytest.raises(ValueError, match="has ended"):
+        run_streams(warehouse, str(tmp_path), str(tmp_path / "live.toml"))
+    assert progress.names() == batches
+
+
+def test_catching_up_stores_finished_windows_and_hands_open_ones_on(warehouse, deliver, tmp_path):
+    for second in (610, 5, 320):
+        deliver(hit(second))
+    setup = StreamSetup(warehouse, str(tmp_path), FILE_BY_FILE)
+    live = StreamRun(setup.run.checkpoints, interval=None)
+    live.catch_up(lambda run: HOST_COUNTS(run, setup.messages, setup.sink))
+    assert_rows(warehouse.read(jobs.HOST_HITS), [(at(0), "h", 1)])
+    deliver(hit(599), hit(6), hit(620), hit(915))
+    live.wait(HOST_COUNTS(live, setup.messages, setup.sink))
+    expected = [(at(0), "h", 1), (at(300), "h", 2), (at(600), "h", 2)]
+    assert_rows(warehouse.read(jobs.HOST_HITS), expected)
+    assert live.totals()[jobs.HOST_HITS.name].late_groups == 1
+
+
+def test_a_long_backlog_can_be_closed_range_by_range(warehouse, deliver, tmp_path):
+    deliver(hit(900), hit(1))
+    path = tmp_path / "streams.toml"
+    path.write_text(
+        'jobs = ["sessions"]\nrun.backlog = true\nrun.complete_until = 2023-03-30T12:10:00Z\n'
+    )
+    totals = run_streams(warehouse, str(tmp_path), str(path))
+    assert_rows(totals.select("stored", "dropped_or_open", "has_ended"), [(1, 1, False)])
+    assert_rows(warehouse.read(jobs.SESSIONS).select("session_start"), [(at(1),)])
 
 
 def test_live_jobs_emit_closed_windows_and_keep_running(warehouse, deliver, tmp_path):
@@ -119,6 +199,9 @@ def test_an_open_session_survives_a_restart_and_a_late_hit_joins_two(warehouse,
     sessions = warehouse.read(jobs.SESSIONS).drop(*jobs.SESSION_KEYS)
     assert_rows(sessions, [(at(0), at(900), 3), (at(5000), at(5300), 1)])
 
+    stats = visitor_session_stats(warehouse, sites=("H", "h"))
+    assert_rows(stats, [("h", "0.0.0.1", 2, 4, 2.0, 2.0)])
+
     deliver(hit(6000))
     with pytest.raises(RuntimeError, match="after the end of the backlog"):
         work_off(setup, "sessions")
@@ -156,7 +239,8 @@ def test_rows_that_a_retried_task_staged_twice_reach_the_database_once(spark, fr
     table = Table("pairs", "first string, second string")
     database.prepare(table)
     rows = [("a", None), (None, "a")]
-    database.append_once(table, frame(table.columns, rows * 2), job, 0)
+    # One task stages both copies: Derby can fail two that ask for a first identity value at once.
+    database.append_once(table, frame(table.columns, rows * 2).coalesce(1), job, 0)
     database.append_once(table, frame(table.columns, [("other", "job")]), uuid.uuid4(), 0)
     assert_rows(database.read(table), [*rows, ("other", "job")])
 
@@ -172,7 +256,7 @@ def test_chained_jobs_run_from_a_settings_file(warehouse, deliver, tmp_path):
 def test_a_failing_job_stops_the_others(spark, warehouse, deliver, tmp_path):
     deliver(hit(1))
     run = StreamRun(warehouse.root / "checkpoints")
-    messages = stream_raw(spark, str(tmp_path), "traffic_messages")
+    messages = stream_raw(spark, str(tmp_path), "traffic_messages", batch_bytes=1)
     healthy = run.start("healthy", messages.writeStream.format("noop"))
     failing = run.start("failing", messages.select(F.raise_error("x")).writeStream.format("noop"))
     with pytest.raises(StreamingQueryException):
@@ -183,7 +267,7 @@ def test_a_failing_job_stops_the_others(spark, warehouse, deliver, tmp_path):
 def test_the_sql_lookup_works_on_a_stream(spark, warehouse, frame, deliver, tmp_path):
     deliver("0.0.0.1", "0.0.1.0")
     register_sql_functions(index_ranges(frame(SCHEMAS["ip_ranges"], [(0, 9, "XA", "s", "c")])))
-    messages = stream_raw(spark, str(tmp_path), "traffic_messages")
+    messages = stream_raw(spark, str(tmp_path), "traffic_messages", batch_bytes=1)
     located = spark.sql("SELECT locate_ip(payload) AS geodata FROM {messages}", messages=messages)
     run, table = StreamRun.backlog(warehouse.root / "checkpoints"), Table("geo", "geodata string")
     run.wait([WarehouseSink(warehouse).append(run, table, located)])
@@ -203,6 +287,36 @@ def test_user_activity_counts_a_batch_once_and_sorts_in_late_days(warehouse, fra
         user_activity.apply_batch(warehouse, events(5), 0)
 
 
+def test_a_small_batch_writes_only_its_own_users_and_layers_are_compacted(
+    spark, warehouse, monkeypatch
+):
+    def events(users: int, day: int):
+        time = F.lit(date(2023, 1, day)).cast("timestamp_ntz").alias("event_time")
+        return spark.range(users).select(F.col("id").alias("user_id"), time)
+
+    monkeypatch.setattr(user_activity, "FAN_IN", 3)
+    user_activity.apply_batch(warehouse, events(500, 1), 0)
+    written = []
+    for batch_id in range(1, 7):
+        before = data_files(warehouse.root)
+        user_activity.apply_batch(warehouse, events(1, batch_id), batch_id)
+        written.append(spark.read.parquet(*map(str, data_files(warehouse.root) - before)).count())
+    assert written == [1, 500, 1, 1, 1, 1]
+    activity = user_activity.current_activity(warehouse)
+    assert_rows(activity.groupBy(F.size("dates_active"), "num_hits").count(), [(1, 1, 499), (6, 7, 1)])
+
+
+def test_redeliveries_are_dropped_across_batches_and_restarts(warehouse, deliver, tmp_path):
+    setup = StreamSetup(warehouse, str(tmp_path), BACKLOG)
+    deliver(hit(1), hit(1), f" {hit(1)}", "{}")
+    work_off(setup, "unique_events")
+    forget_last_commits(setup.run)
+    deliver(hit(900_000), hit(1), hit(2))
+    work_off(setup, "unique_events")
+    stored = warehouse.read(redeliveries.UNIQUE_EVENTS).select("message_id", "event_timestamp")
+    assert_rows(stored, [(0, at(1)), (2, at(1)), (4, at(900_000)), (6, at(2))])
+
+
 def test_credentials_come_from_the_environment_and_stay_out_of_logs(tmp_path, monkeypatch):
     # The broker and the credentials are made up for the test.
     monkeypatch.setenv("TOPIC_SECRET", 'se"cret')
@@ -220,6 +334,17 @@ def test_credentials_come_from_the_environment_and_stay_out_of_logs(tmp_path, mo
 
 
 def test_kafka_records_get_ids_that_differ_across_partitions(frame):
-    columns = "partition int, offset bigint, timestamp timestamp, value binary"
-    records = frame(columns, [(0, 1, NOON, "é".encode()), (1, 1, NOON, None)])
-    assert_rows(as_messages(records), [(65536, NOON, "é"), (65537, NOON, None)])
+    records = frame(KAFKA_COLUMNS, [(0, 1, NOON, b"7", "é".encode()), (1, 1, NOON, None, None)])
+    assert_rows(as_messages(records), [(65536, NOON, "é", b"7"), (65537, NOON, None, None)])
+
+
+def test_a_record_that_a_topic_repeats_is_counted_once(spark, warehouse, frame, tmp_path):
+    record = {"event_timestamp": "2023-03-30T12:00:01.000Z", "geodata": '{"country":"XA"}'}
+    for offset, key in enumerate([b"1", b"2", b"1"]):
+        sent = frame(KAFKA_COLUMNS, [(0, offset, NOON, key, json.dumps(record).encode())])
+        sent.coalesce(1).write.parquet(str(tmp_path), "append")
+    reader = spark.readStream.schema(KAFKA_COLUMNS).option("maxFilesPerTrigger", 2)
+    records, sink = as_messages(reader.parquet(str(tmp_path))), WarehouseSink(warehouse)
+    backlog = StreamRun.backlog(warehouse.root / "checkpoints")
+    backlog.finish(lambda run: jobs.start_country_counts(run, records, sink))
+    assert_rows(warehouse.read(jobs.COUNTRY_HITS), [(NOON, "XA", 2)])
