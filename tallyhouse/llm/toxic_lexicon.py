@@ -43,15 +43,15 @@ def normalise(text: str | None) -> str:
     return (text or "").lower().replace("’", "'")
 
 
-def terms_of(word: str) -> list[str]:
-    """Every term that would match a word."""
-    return [word, *(f"{word[:length]}*" for length in STEM_LENGTHS if length < len(word))]
+def stems_of(word: str) -> list[str]:
+    """The terms that match a word, other than itself."""
+    return [f"{word[:length]}*" for length in STEM_LENGTHS if length < len(word)]
 
 
 def possible_terms(text: str | None) -> set[str]:
     """Every term that would match an insult in a text."""
     words = set(TOKEN.findall(normalise(text))) - ROLES.keys()
-    return {term for word in words for term in terms_of(word)}
+    return words.union(*map(stems_of, words))
 
 
 class ClauseReader:
@@ -69,7 +69,7 @@ class ClauseReader:
         found = Counter()
         for clause in self._suspect_clauses(normalise(text)):
             words = TOKEN.findall(clause)
-            terms = [self._terms.intersection(terms_of(word)) for word in words]
+            terms = [self._terms & {word, *stems_of(word)} for word in words]
             roles = [
                 ROLES.get(word, Role.INSULT if matched else Role.OTHER)
                 for word, matched in zip(words, terms, strict=True)

@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.tables import or_empty
 from tallyhouse.llm.tasks import Columns, column_function, keep, map_texts, transposed
-from tallyhouse.llm.toxic_lexicon import SEED_WEIGHTS, ClauseReader, possible_terms
+from tallyhouse.llm.toxic_lexicon import SEED_WEIGHTS, ClauseReader, possible_terms, stems_of
 
 THRESHOLD = 0.5
 MAX_EXAMPLES = 20_000
 MAX_TERMS = 2_000
-# A term is worth weighing if it is in so many toxic examples, and mostly in toxic ones.
+# A term is worth weighing if so many, and such a share, of the examples that have it are toxic.
 MIN_TOXIC_EXAMPLES = 3
-MIN_TOXIC_SHARE = 0.6
+MIN_TOXIC_SHARE = 0.4
 # Each term counts as seen so often before: harmlessly if it is new, or else at its seed weight.
 PRIOR_SIGHTINGS = 1.0
 FITTING_ROUNDS = 300
@@ -91,7 +91,7 @@ def fit_toxicity(
     return _fit_weights(terms, _evidence(examples, terms).toArrow().combine_chunks())
 
 
-def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
+def _telling_terms(examples: DataFrame, limit: int) -> set[str]:
     def count(batch: pa.RecordBatch) -> Columns:
         seen = {False: Counter(), True: Counter()}
         for row in batch.to_pylist():
@@ -103,9 +103,17 @@ def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen"))
     )
-    toxic = F.col("toxic")
-    telling = counts.where((toxic >= MIN_TOXIC_EXAMPLES) & (toxic >= MIN_TOXIC_SHARE * F.col("seen")))
-    return [row.term for row in telling.orderBy(toxic.desc(), "term").limit(limit).collect()]
+    needed = F.greatest(F.lit(MIN_TOXIC_EXAMPLES), MIN_TOXIC_SHARE * F.col("seen"))
+    telling = counts.where(F.col("toxic") >= needed).orderBy(F.desc("toxic"), "term").limit(limit)
+    support = {row.term: row.toxic for row in telling.collect()}
+    # If "path*" finds no more than "pathetic" does, it could only wrong other words.
+    needless = {
+        stem
+        for term in support
+        for stem in stems_of(term.removesuffix("*"))
+        if support.get(stem) == support[term]
+    }
+    return support.keys() - needless
 
 
 def _evidence(examples: DataFrame, terms: list[str]) -> DataFrame:

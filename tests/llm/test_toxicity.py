@@ -55,10 +55,10 @@ def test_an_unknown_stem_is_learned_and_bystanders_are_not(documents, frame):
     draw = random.Random(0)
 
     def text(number: int) -> str:
-        slurs = f"grok{draw.random()} zorp{number} " if number % 5 == 0 else ""
+        slurs = f"grokking zorp{draw.randrange(1000)} zorp{number} " if number % 5 == 0 else ""
         return slurs + "bystander " * (number % 25 == 0) + prose(number, 40, vocabulary=300)
 
-    docs = documents([*map(text, range(200)), "a bystander", "zorpish"])
+    docs = documents([*map(text, range(200)), "a bystander groks", "zorpish zorps"])
     labels = frame(LABELS, [(n, int(n % 5 == 0), None) for n in range(150)])
     scores = rows_of(score_toxicity(docs, fit_toxicity(docs, labels, max_examples=120)))
     assert [doc_id for doc_id, score in scores if score >= 0.5] == [*range(0, 200, 5), 201]
