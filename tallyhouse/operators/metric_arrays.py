@@ -44,13 +44,13 @@ class MonthlyArrays:
     ) -> DataFrame:
         """All rows of the month of ``day``, with that day's entry set.
 
-        The entry is set by position and not appended, so loading a day twice changes nothing. To
-        load a day after later ones, pass the stored arrays' length as ``days_stored``.
+        The entry is set by position and not appended, so loading a day twice changes nothing. No
+        array is ever shortened, and all are filled up to ``days_stored``.
         """
         month_start = day.replace(day=1)
         month = stored.where(F.col("month_start") == month_start)
         today = daily.where(F.col("date") == day)
-        days = F.sequence(F.lit(1), F.lit(max(day.day, days_stored)))
+        least_length = F.lit(max(day.day, days_stored))
         old, new = F.col("_old"), F.col("_new")
 
         def updated(name: str) -> Column:
@@ -58,6 +58,7 @@ class MonthlyArrays:
                 value = F.when(n == day.day, new[name]).otherwise(F.get(old[name], n - 1))
                 return F.coalesce(value, F.lit(self.fill))
 
+            days = F.sequence(F.lit(1), F.greatest(least_length, F.array_size(old[name])))
             return F.transform(days, entry).alias(name)
 
         return join_records(self.keys, "full", _old=month, _new=today).select(

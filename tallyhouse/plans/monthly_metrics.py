@@ -9,6 +9,7 @@ Every event that has the key and a time is a hit, repeated ones included.
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
@@ -85,35 +86,43 @@ def _host_traffic(web_events: DataFrame) -> DataFrame:
     )
 
 
-def _with_day_set(
-    shape: MonthlyArrays, stored: DataFrame, daily: DataFrame, day: date
-) -> DataFrame:
-    """A month that is updated in place may hold later days already, and keeps them."""
-    month = stored.where(F.col("month_start") == day.replace(day=1))
-    any_row = month.select(F.size(shape.arrays[0])).first()
-    days_stored = any_row[0] if any_row else 0
-    if (skipped := day.day - 1 - days_stored) > 0:
+def _with_day_set(shape: MonthlyArrays, month: DataFrame, daily: DataFrame, day: date) -> DataFrame:
+    """A month that is updated in place may hold later days already, and keeps all of them."""
+    lengths = F.array(*map(F.array_size, shape.arrays))
+    shortest, longest = month.agg(
+        F.zeroifnull(F.min(F.array_min(lengths))), F.zeroifnull(F.max(F.array_max(lengths)))
+    ).first()
+    if shortest < longest:
+        log.warning("Arrays of %d to %d days were stored; all now get as many", shortest, longest)
+    if (skipped := day.day - 1 - longest) > 0:
         log.warning("The %d days before %s are not stored, and show as 0", skipped, day)
-    return shape.step(month, daily, day, days_stored)
+    return shape.step(month, daily, day, longest)
 
 
-def _store_site_hits(warehouse: Warehouse, months: DataFrame) -> DataFrame:
-    named = months.withColumn("metric_name", F.lit(SITE_HITS))
-    warehouse.overwrite_partitions(ARRAY_METRICS, named)
-    return warehouse.read(ARRAY_METRICS)
+def _month_of(day: date) -> dict[str, list[date]]:
+    return {"month_start": [day.replace(day=1)]}
 
 
 def backfill_array_metrics(warehouse: Warehouse, web_events: DataFrame, through: date) -> DataFrame:
     """Load users' daily hits for all months up to a day. Other metrics stay as they are."""
     arrays = USER_METRIC.backfill(_user_hits(web_events, USER_METRIC), through)
-    return _store_site_hits(warehouse, arrays)
+    warehouse.overwrite_partitions(ARRAY_METRICS, _as_site_hits(arrays))
+    return warehouse.read(ARRAY_METRICS)
 
 
 def upsert_array_metrics(warehouse: Warehouse, web_events: DataFrame, day: date) -> DataFrame:
     """Set a day's hits in the arrays of its month, adding the users who are new that month."""
-    stored = warehouse.read(ARRAY_METRICS).where(F.col("metric_name") == SITE_HITS)
-    arrays = _with_day_set(USER_METRIC, stored, _user_hits(web_events, USER_METRIC), day)
-    return _store_site_hits(warehouse, arrays)
+    daily = _user_hits(web_events, USER_METRIC)
+    warehouse.rewrite_partitions(
+        ARRAY_METRICS,
+        _month_of(day) | {"metric_name": [SITE_HITS]},
+        lambda month: _as_site_hits(_with_day_set(USER_METRIC, month, daily, day)),
+    )
+    return warehouse.read(ARRAY_METRICS)
+
+
+def _as_site_hits(arrays: DataFrame) -> DataFrame:
+    return arrays.withColumn("metric_name", F.lit(SITE_HITS))
 
 
 def check_array_lengths(warehouse: Warehouse) -> DataFrame:
@@ -165,9 +174,8 @@ def backfill_host_activity(warehouse: Warehouse, web_events: DataFrame, through:
 
 def upsert_host_activity(warehouse: Warehouse, web_events: DataFrame, day: date) -> DataFrame:
     """Set a day's hits and visitors in its month, adding the hosts that are new that month."""
-    stored = warehouse.read(HOST_ACTIVITY)
-    month = _with_day_set(HOST_TRAFFIC, stored, _host_traffic(web_events), day)
-    warehouse.overwrite_partitions(HOST_ACTIVITY, month)
+    set_day = partial(_with_day_set, HOST_TRAFFIC, daily=_host_traffic(web_events), day=day)
+    warehouse.rewrite_partitions(HOST_ACTIVITY, _month_of(day), set_day)
     return warehouse.read(HOST_ACTIVITY)
 
 
@@ -183,11 +191,15 @@ def load_visitor_sketches(
         )
         .withColumn("month_start", F.trunc("date", "month"))
     )
-    if day is not None:
-        is_day = F.col("date") == day
-        month = warehouse.read(VISITOR_SKETCHES).where(F.col("month_start") == day.replace(day=1))
-        sketches = month.where(~is_day).unionByName(sketches.where(is_day))
-    warehouse.overwrite_partitions(VISITOR_SKETCHES, sketches)
+    if day is None:
+        warehouse.overwrite_partitions(VISITOR_SKETCHES, sketches)
+        return
+    is_day = F.col("date") == day
+    warehouse.rewrite_partitions(
+        VISITOR_SKETCHES,
+        _month_of(day),
+        lambda month: month.where(~is_day).unionByName(sketches.where(is_day)),
+    )
 
 
 def monthly_visitors(warehouse: Warehouse) -> DataFrame:

@@ -1,12 +1,13 @@
 """Declared tables, stored as Parquet folders and registered in a Spark database."""
 
 import json
+import operator
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import cached_property
+from functools import cached_property, reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -146,31 +147,58 @@ class Warehouse:
     def read(self, table: Table, *, by_bucket: bool = True) -> DataFrame:
         """All rows of the table. Unless ``by_bucket``, Spark is not told about its buckets."""
         self.create(table)
+        if journal := self._journal(table):
+            untouched = self._scan(table, self.folder(table)).where(~_within(journal["partitions"]))
+            return untouched.unionByName(self.read(_undo_table(table)))
         if self._buckets(table) and by_bucket:
             return self.spark.table(self.sql_name(table)).select(*table.schema.names)
         return self._scan(table, self.folder(table))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows. The table's rules are checked among the new rows only."""
+        self._roll_back(table)
         self._write(table, rows, "append")
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace all rows of the table, and return them as stored."""
         if self._buckets(table) and not table.buckets:
             raise ValueError(f"{table.name} can only be overwritten by partition")
+        self._roll_back(table)
         self._write(table, rows, "overwrite")
         return self.read(table)
 
     def overwrite_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and leave the others alone.
 
-        Spark stages the new files and swaps them in when the job has succeeded. So ``rows`` may
-        read the partitions they replace, and a failed job leaves the table as it was.
+        Spark stages the new files and swaps them in when the job has succeeded, so a failed job
+        leaves the table as it was. A stop during the swap calls for a rerun. Rows that are made
+        from the partitions which they replace therefore belong in ``rewrite_partitions``.
         """
         if table.buckets or not table.partition_by:
             raise ValueError(f"{table.name} can only be overwritten as a whole")
+        self._roll_back(table)
         self._write(table, rows, "overwrite", partition_mode="dynamic")
 
+    def rewrite_partitions(
+        self,
+        table: Table,
+        partitions: Mapping[str, Sequence[PartitionValue]],
+        change: Callable[[DataFrame], DataFrame],
+    ) -> DataFrame:
+        """Replace partitions by what ``change`` makes of their rows, all of them or none.
+
+        Their rows are first copied to the table ``NAME_undo``, which is returned. Until the swap
+        has ended, readers are given that copy, and after a stop the next write puts it back.
+        """
+        self._roll_back(table)
+        chosen = {column: list(map(str, partitions[column])) for column in table.partition_by}
+        before = self.overwrite(_undo_table(table), self.read(table).where(_within(chosen)))
+        markable = chosen[table.partition_by[0]] if len(chosen) == 1 else []
+        marks = {value: self.partition_note(table, value) for value in markable}
+        self._keep_journal(table, {"partitions": chosen, "marks": marks})
+        self._swap_in(table, change(before), marks)
+        return before
+
     def load_partitions(
         self, table: Table, values: Iterable[PartitionValue], rows: DataFrame, note: str = ""
     ) -> None:
@@ -178,10 +206,7 @@ class Warehouse:
 
         The mark tells a finished partition, even an empty one, from one that is half written.
         """
-        if buckets := self._buckets(table):
-            # Otherwise every task would write a file into every bucket.
-            rows = table.conform(rows).repartition(buckets, *table.bucket_by)
-        self._replace_and_mark(table, values, rows, note)
+        self._replace_and_mark(table, values, self._by_bucket(table, rows), note)
 
     def load_partition(
         self, table: Table, value: PartitionValue, rows: DataFrame, note: str = ""
@@ -197,12 +222,11 @@ class Warehouse:
 
     def read_partition(self, table: Table, value: PartitionValue) -> DataFrame:
         """The rows of one complete partition. No other partition is listed or read."""
-        folder = self._partition(table, value)
-        if not folder.has(COMPLETE_MARKER):
+        if self.partition_note(table, value) is None:
             raise MissingPartitionError(f"{table.name} has no complete partition {value}")
-        if self._buckets(table):
+        if self._buckets(table) or self._journal(table):
             return self.read(table).where(F.col(*table.partition_by) == value)
-        return self._scan(table, folder)
+        return self._scan(table, self._partition(table, value))
 
     def advance(
         self, table: Table, period: Period, step: Callable[[DataFrame], DataFrame]
@@ -212,6 +236,7 @@ class Warehouse:
         A table's first period starts from no rows. Advancing over a gap, or from nothing onto a
         seed, would lose history and is refused.
         """
+        self._roll_back(table)
         has_history = any(value < period for value in self._partition_values(table))
         if not has_history and self.partition_note(table, period) != SEEDED:
             return self.load_partition(table, period, step(table.no_rows(self.spark)))
@@ -227,11 +252,12 @@ class Warehouse:
     def complete_partitions(self, table: Table) -> set[PartitionValue]:
         """The values of the partitions that are marked complete."""
         values = self._partition_values(table)
-        return {value for value in values if self._partition(table, value).has(COMPLETE_MARKER)}
+        return {value for value in values if self.partition_note(table, value) is not None}
 
     def partition_note(self, table: Table, value: PartitionValue) -> str | None:
         """The note that a partition was loaded with, or None if it is not complete."""
-        return self._partition(table, value).read_note(COMPLETE_MARKER)
+        note = self._partition(table, value).read_note(COMPLETE_MARKER)
+        return self._journal(table).get("marks", {}).get(str(value)) if note is None else note
 
     def file_stats(self, table: Table) -> DataFrame:
         """One row: ``num_files`` and ``size_bytes`` of the table's data files. None is opened."""
@@ -263,12 +289,36 @@ class Warehouse:
                 nothing.write.parquet(folder.path, mode="overwrite")
             folder.write_note(COMPLETE_MARKER, note)
 
+        self._roll_back(table)
         folders = [self._partition(table, value) for value in values]
         with ThreadPoolExecutor(FILE_SYSTEM_THREADS) as pool:
             before = list(pool.map(Folder.names, folders))
             self.overwrite_partitions(table, rows)
             list(pool.map(finish, folders, before))
 
+    def _journal(self, table: Table) -> dict:
+        """The ``partitions`` and ``marks`` of a rewrite that has not ended, or nothing."""
+        return json.loads(self.root.read_note(f"_{table.name}.rewrite") or "{}")
+
+    def _keep_journal(self, table: Table, journal: dict) -> None:
+        self.root.write_note(f"_{table.name}.rewrite", json.dumps(journal))
+
+    def _roll_back(self, table: Table) -> None:
+        if journal := self._journal(table):
+            self._swap_in(table, self.read(_undo_table(table)), journal["marks"])
+
+    def _swap_in(self, table: Table, rows: DataFrame, marks: Mapping[str, str | None]) -> None:
+        self._write(table, self._by_bucket(table, rows), "overwrite", partition_mode="dynamic")
+        for value, note in marks.items():
+            if note is not None:
+                self._partition(table, value).write_note(COMPLETE_MARKER, note)
+        self._keep_journal(table, {})
+
+    def _by_bucket(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Without this, every task would write a file into every bucket."""
+        buckets = self._buckets(table)
+        return table.conform(rows).repartition(buckets, *table.bucket_by) if buckets else rows
+
     def _write(
         self, table: Table, rows: DataFrame, mode: str, partition_mode: str = "static"
     ) -> None:
@@ -328,7 +378,20 @@ class Warehouse:
                 parse = str
         prefix = f"{column}="
         names = self.folder(table).names()
-        return [parse(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
+        values = {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+        return list(map(parse, values.union(self._journal(table).get("marks", ()))))
+
+
+def _undo_table(table: Table) -> Table:
+    return Table(f"{table.name}_undo", table.columns)
+
+
+def _within(partitions: Mapping[str, Sequence[str]]) -> Column:
+    listed = (
+        F.isnotnull(column) & F.col(column).cast("string").isin(values)
+        for column, values in partitions.items()
+    )
+    return reduce(operator.and_, listed)
 
 
 def _quoted(text: str) -> str:
