@@ -1,17 +1,18 @@
-"""Date lists: for each key, every date on which it was active, ascending."""
+"""Date lists: for each key, every date on which it was active, in order."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import all_present
 from tallyhouse.functions.times import event_day
-from tallyhouse.operators.calendars import carry_forward
 from tallyhouse.operators.joins import upsert
 
+DAYS_PER_TASK = 16
+
 
 @dataclass(frozen=True)
 class DateList:
@@ -22,6 +23,7 @@ class DateList:
 
     keys: tuple[str, ...]
     dates: str
+    newest_first: bool = False
 
     def active_days(self, events: DataFrame, through: date) -> DataFrame:
         """The distinct keys and ``date`` of the events up to ``through``, without nulls.
@@ -37,16 +39,25 @@ class DateList:
         return (
             self.active_days(events, day)
             .groupBy(*self.keys)
-            .agg(F.sort_array(F.collect_list("date")).alias(self.dates))
+            .agg(self._ordered(F.collect_list("date")).alias(self.dates))
             .withColumn("date", F.lit(day))
         )
 
     def backfill(self, events: DataFrame, through: date) -> DataFrame:
         """Every snapshot from each key's first active day until ``through``."""
-        so_far = F.collect_list("date").over(Window.partitionBy(*self.keys).orderBy("date"))
-        lists = self.active_days(events, through).withColumn(self.dates, so_far)
-        snapshots = carry_forward(lists, self.keys, "date", through)
-        return snapshots.select(*self.keys, self.dates, "date")
+        return self.history(self.snapshot(events, through))
+
+    def history(self, latest: DataFrame) -> DataFrame:
+        """The snapshot ``latest`` and all before it, with each task holding only a few dates.
+
+        A key is shuffled once per run of ``DAYS_PER_TASK`` dates, and only then becomes a row per
+        date. So the result can be written by date as it is, without a file per task and date.
+        """
+        first, last, run = F.array_min(self.dates), F.col("date"), F.col("_run")
+        runs = F.sequence(F.lit(0), F.datediff(last, first), F.lit(DAYS_PER_TASK))
+        days = F.sequence(F.greatest(first, last - run - (DAYS_PER_TASK - 1)), last - run)
+        dealt = latest.withColumn("_run", F.explode(runs)).hint("rebalance", "_run")
+        return self._as_of_each(dealt, days)
 
     def step(self, previous: DataFrame, events: DataFrame, day: date) -> DataFrame:
         """The snapshot of ``day``, from the one before it and that day's events."""
@@ -57,7 +68,8 @@ class DateList:
             .withColumn(self.dates, F.array(F.lit(day)))
         )
         carried = previous.select(*self.keys, self.dates)
-        lists = upsert(carried, active, self.keys, on_conflict={self.dates: F.concat})
+        extend = (lambda old, new: F.concat(new, old)) if self.newest_first else F.concat
+        lists = upsert(carried, active, self.keys, on_conflict={self.dates: extend})
         return lists.withColumn("date", F.lit(day))
 
     def rewind(self, snapshot: DataFrame, day: date) -> DataFrame:
@@ -66,6 +78,20 @@ class DateList:
         known = snapshot.where(F.array_min(self.dates) <= day)
         return known.withColumns({self.dates: earlier, "date": F.lit(day)})
 
+    def restate(self, snapshots: DataFrame, late: DataFrame, days: Sequence[date]) -> DataFrame:
+        """The ``snapshots`` of ``days``, as if they had known the ``late`` events too."""
+        additions = self._as_of_each(self.snapshot(late, max(days)), F.lit(list(days)))
+        merge = {self.dates: lambda old, new: self._ordered(F.array_union(old, new))}
+        return upsert(snapshots, additions, [*self.keys, "date"], on_conflict=merge)
+
+    def _as_of_each(self, latest: DataFrame, days: Column) -> DataFrame:
+        so_far = F.filter(self.dates, lambda active: active <= F.col("date")).alias(self.dates)
+        dated = latest.withColumn("date", F.explode(days))
+        return dated.where(F.array_min(self.dates) <= F.col("date")).select(*self.keys, so_far, "date")
+
+    def _ordered(self, dates: Column) -> Column:
+        return F.sort_array(dates, asc=not self.newest_first)
+
 
 def as_map(rows: DataFrame, keys: Sequence[str], category: str, value: str) -> DataFrame:
     """Fold one row per key and category into one row per key, where ``value`` is a map.

@@ -8,6 +8,7 @@ A key is active on the date of each of its events. Events without the key or wit
 ignored, and repeated events change nothing.
 """
 
+from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.bits import WIDTH, as_digits, count_days, pack_dates
 from tallyhouse.operators.datelists import DateList, as_map
-from tallyhouse.operators.joins import attach
+from tallyhouse.operators.joins import attach, join_records
 from tallyhouse.sources.raw import read_raw, read_raws
 from tallyhouse.sources.warehouse import Table, Warehouse
 
@@ -35,6 +36,7 @@ USERS_CUMULATED = Table(
     partition_by=("date",),
     bucket_by=USER_DATES.keys,
 )
+USERS_NEWEST_FIRST = replace(USERS_CUMULATED, name="users_cumulated_newest_first")
 HOSTS_CUMULATED = Table(
     "hosts_cumulated",
     "host string, host_activity_datelist array<date>, date date",
@@ -78,15 +80,52 @@ def activity_flags(integers: DataFrame) -> DataFrame:
     )
 
 
-def seed_users(warehouse: Warehouse, web_events: DataFrame, day: date) -> DataFrame:
+def _user_lists(newest_first: bool) -> tuple[Table, DateList]:
+    """Each order of the dates has a table of its own, so that none ever holds both."""
+    table = USERS_NEWEST_FIRST if newest_first else USERS_CUMULATED
+    return table, replace(USER_DATES, newest_first=newest_first)
+
+
+def seed_users(
+    warehouse: Warehouse, web_events: DataFrame, day: date, newest_first: bool = False
+) -> DataFrame:
     """Store users' date lists for a day, built from all history."""
-    return warehouse.seed(USERS_CUMULATED, day, USER_DATES.snapshot(web_events, day))
+    table, shape = _user_lists(newest_first)
+    return warehouse.seed(table, day, shape.snapshot(web_events, day))
 
 
-def advance_users(warehouse: Warehouse, web_events: DataFrame, day: date) -> DataFrame:
+def advance_users(
+    warehouse: Warehouse, web_events: DataFrame, day: date, newest_first: bool = False
+) -> DataFrame:
     """Store users' date lists for a day, from the day before and that day's events."""
-    step = partial(USER_DATES.step, events=web_events, day=day)
-    return warehouse.advance(USERS_CUMULATED, day, step)
+    table, shape = _user_lists(newest_first)
+    return warehouse.advance(table, day, partial(shape.step, events=web_events, day=day))
+
+
+def restate_users(
+    warehouse: Warehouse, web_events: DataFrame, newest_first: bool = False
+) -> DataFrame:
+    """Work events that arrived late into all stored date lists from their first day on.
+
+    ``web_events`` holds only the late ones. Returns the corrected snapshots, in which
+    ``restatement`` says whether a row was added, changed or left unchanged.
+    """
+    table, shape = _user_lists(newest_first)
+    (first_day,) = shape.active_days(web_events, date.max).agg(F.min("date")).first()
+    days = sorted(day for day in warehouse.complete_partitions(table) if day >= (first_day or date.max))
+    before = table.no_rows(warehouse.spark)
+    if days:
+        correct = partial(shape.restate, late=web_events, days=days)
+        before = warehouse.rewrite_partitions(table, {"date": days}, correct)
+    return restatements(before, warehouse.read(table).where(F.col("date").isin(days)))
+
+
+def restatements(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Users' date lists ``after`` a correction, with the ``restatement`` that each underwent."""
+    old, new = F.col("old")[USER_DATES.dates], F.col("new")[USER_DATES.dates]
+    outcome = F.when(old.isNull(), "added").when(old == new, "unchanged").otherwise("changed")
+    both = join_records([*USER_DATES.keys, "date"], "left", new=after, old=before)
+    return both.select("user_id", "date", new.alias(USER_DATES.dates), outcome.alias("restatement"))
 
 
 def seed_hosts(warehouse: Warehouse, web_events: DataFrame, day: date) -> DataFrame:

@@ -21,6 +21,7 @@ from tallyhouse.operators.growth import (
 )
 from tallyhouse.plans import activity
 from tallyhouse.plans.activity import LATEST_DAY, MONTH_END, ONE_DAY, USER_DATES
+from tallyhouse.scratch import stage
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.warehouse import SEEDED, MissingPartitionError, Table, Warehouse
@@ -55,11 +56,9 @@ def advance_growth(warehouse: Warehouse, web_events: DataFrame, day: date) -> Da
 
 def backfill_growth(warehouse: Warehouse, web_events: DataFrame, through: date) -> DataFrame:
     """Store users' lifecycle states for every day of the history in one run."""
-    active = USER_DATES.active_days(web_events, through)
-    first_day = active.agg(F.min("date")).first()[0] or through
-    # Without rebalancing, every task would write a file for every day.
-    lists = USER_DATES.backfill(web_events, through).hint("rebalance", "date")
-    history = with_growth_states(lists, USER_DATES.dates)
+    latest = stage(USER_DATES.snapshot(web_events, through))
+    first_day = latest.agg(F.min(F.array_min(USER_DATES.dates))).first()[0] or through
+    history = with_growth_states(USER_DATES.history(latest), USER_DATES.dates)
     warehouse.load_partitions(GROWTH, _days(first_day, through), history)
     return warehouse.read(GROWTH)
 

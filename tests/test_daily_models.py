@@ -1,6 +1,9 @@
 """Date lists, lifecycle states and monthly arrays, and the daily jobs that keep them."""
 
+import shutil
+from contextlib import contextmanager
 from datetime import date, datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,9 +17,9 @@ from tallyhouse.operators.growth import (
 )
 from tallyhouse.operators.metric_arrays import sum_days
 from tallyhouse.plans import activity, growth, monthly_metrics
-from tallyhouse.plans.activity import USER_DATES
+from tallyhouse.plans.activity import USER_DATES, USERS_NEWEST_FIRST
 from tallyhouse.plans.monthly_metrics import ARRAY_METRICS
-from tallyhouse.sources.warehouse import COMPLETE_MARKER, MissingPartitionError
+from tallyhouse.sources.warehouse import COMPLETE_MARKER, MissingPartitionError, Table, Warehouse
 from tests.support import assert_rows, data_files, local_path, rows_of
 
 
@@ -102,6 +105,74 @@ def test_upserts_set_positions_and_leave_the_rest_alone(warehouse, frame, hits,
     assert caplog.messages == ["The 2 days before 2023-03-03 are not stored, and show as 0"]
 
 
+def test_an_upsert_into_a_misaligned_month_shortens_nothing(warehouse, frame, hits, caplog):
+    arrays = [(1, march(1), "site_hits", [1.0]), (2, march(1), "site_hits", [1.0, 2.0, 3.0, 4.0])]
+    warehouse.overwrite(ARRAY_METRICS, frame(ARRAY_METRICS.columns, arrays).coalesce(1))
+    month = monthly_metrics.upsert_array_metrics(warehouse, hits({2: [2] * 7}), march(2))
+    assert_rows(month.select("user_id", "metric_array"), [(1, [1, 0, 0, 0]), (2, [1, 7, 3, 4])])
+    assert "Arrays of 1 to 4 days" in caplog.text
+
+
+@contextmanager
+def stopped_at_the_swap(warehouse: Warehouse, table: Table, partition: str):
+    """Stops a load when a partition's old files have gone, and its new ones are not there yet."""
+    write = warehouse._write
+
+    def stopping(target: Table, *arguments, **options) -> None:
+        if target != table:
+            return write(target, *arguments, **options)
+        shutil.rmtree(local_path(warehouse.folder(table)) / partition)
+        raise KeyboardInterrupt
+
+    with patch.object(warehouse, "_write", stopping), pytest.raises(KeyboardInterrupt):
+        yield
+
+
+@pytest.mark.parametrize(
+    ("load", "table", "parent"),
+    [
+        (monthly_metrics.upsert_array_metrics, ARRAY_METRICS, "metric_name=site_hits"),
+        (monthly_metrics.upsert_host_activity, monthly_metrics.HOST_ACTIVITY, "."),
+        (monthly_metrics.load_visitor_sketches, monthly_metrics.VISITOR_SKETCHES, "."),
+    ],
+)
+def test_a_month_survives_a_stop_in_the_middle_of_its_swap(spark, hits, load, table, parent):
+    events, stopped, undisturbed = hits({1: [1, 2]}), *map(Warehouse.scratch, [spark] * 2)
+    for warehouse, day in [(stopped, 1), (undisturbed, 1), (undisturbed, 2)]:
+        load(warehouse, events, march(day))
+    previous = rows_of(stopped.read(table))
+    with stopped_at_the_swap(stopped, table, f"{parent}/month_start=2023-03-01"):
+        load(stopped, events, march(2))
+    assert_rows(stopped.read(table), previous)
+    load(stopped, events, march(2))
+    assert_rows(spark.table(stopped.sql_name(table))[table.schema.names], rows_of(undisturbed.read(table)))
+
+
+@pytest.mark.parametrize("buckets", [None, 2])
+def test_late_events_correct_all_later_snapshots_once(spark, hits, tmp_path, buckets):
+    warehouse, table = Warehouse(spark, str(tmp_path), f"late_{buckets}", buckets), USERS_NEWEST_FIRST
+    for day in (1, 2, 3):
+        activity.advance_users(warehouse, hits({1: [1, 3], 2: [2]}), march(day), newest_first=True)
+    previous, late = rows_of(warehouse.read(table)), hits({1: [2], 2: [2], 3: [3, 4]})
+    first_day = data_files(warehouse.folder(table) / "date=2023-03-01")
+    with stopped_at_the_swap(warehouse, table, "date=2023-03-02"):
+        activity.restate_users(warehouse, late, newest_first=True)
+    assert_rows(warehouse.read(table), previous)
+    assert warehouse.read_partition(table, march(2)).count() == 2
+
+    expected = [
+        (1, march(2), [march(2), march(1)], "changed"),
+        (1, march(3), [march(3), march(2), march(1)], "changed"),
+        *((2, march(day), [march(2)], "unchanged") for day in (2, 3)),
+        (3, march(3), [march(3)], "added"),
+    ]
+    assert_rows(activity.restate_users(warehouse, late, newest_first=True), expected)
+    again = activity.restate_users(warehouse, late, newest_first=True)
+    assert_rows(again, [(*row[:3], "unchanged") for row in expected])
+    assert first_day < data_files(warehouse.root)
+    assert warehouse.complete_partitions(table) == {march(1), march(2), march(3)}
+
+
 def test_a_month_with_several_array_lengths_is_reported(warehouse, frame, caplog):
     arrays = [(1, march(1), "site_hits", [1.0]), (2, march(1), "site_hits", [1.0, 2.0])]
     warehouse.overwrite(ARRAY_METRICS, frame(ARRAY_METRICS.columns, arrays))
