@@ -10,7 +10,7 @@ from itertools import batched, count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import attach, stack
@@ -20,6 +20,7 @@ from tallyhouse.scratch import checkpoint, stage
 BATCHES_PER_MERGE = 200
 # A search level with up to this many memberships is broadcast: some tens of megabytes of ids.
 BROADCAST_LIMIT_ROWS = 1_000_000
+FIRST_TRIES = 16
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -94,27 +95,53 @@ def _merge_linked_nodes(links: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def neighbour_counts(memberships: DataFrame, large_group: int = 256) -> DataFrame:
-    """Each ``member`` with the exact number of ``neighbours`` it has in all its groups together.
+def best_connected(memberships: DataFrame, first_tries: int = FIRST_TRIES) -> int | None:
+    """The member with the most distinct neighbours, and of several the least.
+
+    The sizes of a member's groups bound its neighbours. Those with the highest bounds are counted
+    exactly, and then only those whose bound could still beat the best of these.
+    """
+    sizes = memberships.groupBy("group").agg((F.count("*") - 1).alias("others"))
+    bounds = checkpoint(
+        attach(memberships, sizes, ["group"]).groupBy("member").agg(F.sum("others").alias("bound"))
+    )
+
+    def best_of(contenders: DataFrame) -> Row | None:
+        counts = neighbour_counts(memberships, contenders.select("member"))
+        return counts.orderBy(F.desc("neighbours"), "member").first()
+
+    bound, member = F.col("bound"), F.col("member")
+    best = best_of(bounds.orderBy(bound.desc(), member).limit(first_tries))
+    if best is None:
+        return None
+    rivals = bounds.where((bound > best.neighbours) | (bound == best.neighbours) & (member <= best.member))
+    return (best if rivals.count() <= first_tries else best_of(rivals)).member
+
+
+def neighbour_counts(
+    memberships: DataFrame, members: DataFrame | None = None, large_group: int = 256
+) -> DataFrame:
+    """Each of ``members``, by default of all, with its exact number of distinct ``neighbours``.
 
     Groups are united as bitmaps, 64 ids to a word. Those of over ``large_group`` members are not
     expanded for each member: a member's large groups form its crowd, and each distinct crowd is
     united and counted once. A member's small groups then add whoever its crowd lacks.
     """
+    own = memberships if members is None else checkpoint(attach(memberships, members, ["member"]))
+    reached = attach(memberships, own.select("group").distinct(), ["group"])
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("member", 64).cast("int"))
     word = F.shiftright("member", 6).alias("word")
-    bitmaps = memberships.groupBy("group", word).agg(F.bit_or(bit).alias("bits"))
-    large = memberships.groupBy("group").count().where(F.col("count") > large_group).select("group")
-
-    crowds = (
-        attach(memberships, large, ["group"])
-        .groupBy("member")
-        .agg(F.sort_array(F.collect_list("group")).alias("crowd"))
-    )
+    bitmaps = checkpoint(reached.groupBy("group", word).agg(F.bit_or(bit).alias("bits")))
+    sizes = bitmaps.groupBy("group").agg(F.sum(F.bit_count("bits")).alias("size"))
+    large = sizes.where(F.col("size") > large_group).select("group")
+
+    # A crowd is named by 128 bits of hash, which no order of its groups changes.
+    in_large = attach(own, large, ["group"])
+    name = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "group")) for seed in range(2)))
+    crowds = in_large.groupBy("member").agg(name.alias("crowd"))
+    delegates = crowds.groupBy("crowd").agg(F.min("member").alias("member"))
     in_crowd = (
-        crowds.select("crowd")
-        .distinct()
-        .withColumn("group", F.explode("crowd"))
+        attach(in_large, delegates, ["member"])
         .transform(attach, bitmaps, ["group"])
         .groupBy("crowd", "word")
         .agg(F.bit_or("bits").alias("known"))
@@ -123,7 +150,7 @@ def neighbour_counts(memberships: DataFrame, large_group: int = 256) -> DataFram
 
     unknown = F.col("bits").bitwiseAND(F.bitwise_not(F.zeroifnull("known")))
     beyond_crowd = (
-        attach(memberships, bitmaps.join(large, "group", "left_anti"), ["group"])
+        attach(own, bitmaps.join(large, "group", "left_anti"), ["group"])
         .groupBy("member", "word")
         .agg(F.bit_or("bits").alias("bits"))
         .transform(attach, crowds, ["member"], "left")
@@ -141,7 +168,8 @@ def hops_from(
 
     The search goes from members to their groups and on to those groups' members, one level at a
     time. A level's number of memberships bounds both its members and its groups. While that is
-    small they are broadcast, and ``memberships`` is scanned but not shuffled.
+    small they are broadcast, and ``memberships`` is scanned but not shuffled. Whenever half of
+    its rows are of members that were visited, those are dropped.
     """
     degrees = memberships.groupBy("member").agg(F.count("*").alias("degree"))
     memberships = checkpoint(attach(memberships, degrees, ["member"]))
@@ -151,6 +179,7 @@ def hops_from(
 
     levels: list[DataFrame] = []
     reached = memberships.where(F.col("member") == source)
+    remaining, visited, first_unpruned = memberships.count(), 0, 0
     for hops in count():
         # A neighbour of the latest level is either new or in one of the last two levels.
         nearest = _fewest_hops([at(hops, reached), *levels[-2:]])
@@ -158,7 +187,12 @@ def hops_from(
         size = level.agg(F.sum("degree")).first()[0]
         if not size:
             break
+        if 2 * visited > remaining:
+            done = stack(*levels[first_unpruned:])
+            memberships = stage(memberships.join(done, "member", "left_anti"))
+            remaining, visited, first_unpruned = remaining - visited, 0, hops
         levels.append(level)
+        visited += size
         shipped = F.broadcast if size <= broadcast_limit else lambda rows: rows
         groups = memberships.join(shipped(level.select("member")), "member").select("group")
         reached = attach(memberships, shipped(groups.distinct()), ["group"])

@@ -5,14 +5,14 @@ schema. Edges come from one line per player and game. Player vertices sum up all
 ones included.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import all_present
 from tallyhouse.functions.numbers import nearest_int, ratio
-from tallyhouse.operators.connectivity import connected_components, hops_from, neighbour_counts
+from tallyhouse.operators.connectivity import best_connected, connected_components, hops_from
 from tallyhouse.operators.graphs import as_edges, as_vertices, meetings, with_properties
 from tallyhouse.operators.joins import attach, stack
 from tallyhouse.operators.quality import OneOf, primary_key
@@ -115,14 +115,19 @@ def edges_to_teams(game_details: DataFrame) -> DataFrame:
 
 
 def edges_between_players(game_details: DataFrame) -> DataFrame:
-    """An edge per two players who met and the way they met, from the higher id to the lower."""
+    """An edge per two players who met and the way they met, from the higher id to the lower.
+
+    The pairs are grouped by the key as it is stored, so checking that key needs no new shuffle.
+    """
     same_side = F.col("subject.team_abbreviation") == F.col("object.team_abbreviation")
+    lines = appearances(game_details, "team_abbreviation")
+    named = lines.withColumn("identifier", F.col("player_id").cast("string"))
     totals = (
-        meetings(appearances(game_details, "team_abbreviation"), "game_id", "player_id")
+        meetings(named, "game_id", "player_id")
         .groupBy(
-            F.col("subject.player_id").alias("subject_id"),
-            F.col("object.player_id").alias("object_id"),
-            F.coalesce(same_side, F.lit(False)).alias("same_side"),
+            F.col("subject.identifier").alias("subject_id"),
+            F.col("object.identifier").alias("object_id"),
+            F.when(same_side, "shares_team").otherwise("plays_against").alias("way"),
         )
         .agg(
             F.count("*").alias("num_games"),
@@ -130,15 +135,9 @@ def edges_between_players(game_details: DataFrame) -> DataFrame:
             F.sum("object.pts").alias("object_points"),
         )
     )
-    return as_edges(
-        totals,
-        ("subject_id", "player"),
-        F.when(F.col("same_side"), "shares_team").otherwise("plays_against"),
-        ("object_id", "player"),
-        "num_games",
-        "subject_points",
-        "object_points",
-    )
+    source, target = ("subject_id", "player"), ("object_id", "player")
+    properties = ("num_games", "subject_points", "object_points")
+    return as_edges(totals, source, F.col("way"), target, *properties)
 
 
 def _subject_players(vertices: DataFrame) -> DataFrame:
@@ -208,25 +207,38 @@ def load_graph(
         vertices_of_teams(teams),
         vertices_of_games(games),
     ]
-    edges = [edges_between_players(game_details), edges_to_games(game_details)]
-    edge_types = [*PLAYER_PAIR_TYPES, "plays_in"]
+    edges = {
+        PLAYER_PAIR_TYPES: edges_between_players(game_details),
+        ("plays_in",): edges_to_games(game_details),
+    }
     if with_team_edges:
-        edges.append(edges_to_teams(game_details))
-        edge_types.append("plays_on")
+        edges[("plays_on",)] = edges_to_teams(game_details)
 
-    def load(table: Table, types: Sequence[str], parts: list[DataFrame]) -> DataFrame:
-        warehouse.load_partitions(table, types, stack(*parts))
+    def load(table: Table, parts: Mapping[Sequence[str], DataFrame]) -> DataFrame:
+        # Stacked with other edges, the pairs would be shuffled again for the check of their key.
+        for types, rows in parts.items():
+            warehouse.load_partitions(table, types, rows)
         counts = warehouse.read(table).groupBy(F.lit(table.name), *table.partition_by).count()
         return counts.toDF("table_name", "type", "row_count")
 
     vertex_counts, edge_counts = side_by_side(
         warehouse.spark,
-        lambda: load(VERTICES, VERTEX_TYPES, vertices),
-        lambda: load(EDGES, edge_types, edges),
+        lambda: load(VERTICES, {VERTEX_TYPES: stack(*vertices)}),
+        lambda: load(EDGES, edges),
     )
     return vertex_counts.unionByName(edge_counts)
 
 
+def stored_best_scores(warehouse: Warehouse) -> DataFrame:
+    """Each player name's best score in a single game, from the stored graph."""
+    return best_scores(warehouse.read(VERTICES), warehouse.read(EDGES))
+
+
+def stored_pair_metrics(warehouse: Warehouse) -> DataFrame:
+    """Each edge between players with the subject's games per point, from the stored graph."""
+    return pair_metrics(warehouse.read(VERTICES), warehouse.read(EDGES))
+
+
 def _stored(table: Table, types: Sequence[str], rows: DataFrame, properties: str) -> DataFrame:
     """Load some types into a scratch graph, and read them back with their properties."""
     warehouse = Warehouse.scratch(rows.sparkSession)
@@ -299,8 +311,7 @@ def player_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's degrees of separation from the player who has met the most others."""
     details = read_raw(spark, data_dir, "game_details").where(all_present("game_id", "player_id"))
     rosters = checkpoint(details.select("game_id", "player_id").toDF("group", "member").distinct())
-    best_connected = neighbour_counts(rosters).orderBy(F.desc("neighbours"), "member").first()
-    source = best_connected.member if best_connected else None
+    source = best_connected(rosters)
     return hops_from(rosters, source).select(
         F.col("member").alias("player_id"),
         F.lit(source).cast("bigint").alias("source_player_id"),

@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.errors import PySparkException
 
+from tallyhouse.operators import connectivity
 from tallyhouse.operators.connectivity import connected_components, hops_from, neighbour_counts
 from tallyhouse.operators.graphs import as_vertices, meetings, with_properties
 from tallyhouse.plans import graph
@@ -68,7 +69,20 @@ def test_a_sliced_group_gives_every_pair_once(frame):
 def test_neighbours_are_counted_exactly(frame, large_group):
     groups = [*GROUPS, range(20, 70)]
     expected = [(member, len(others)) for member, others in neighbours(groups).items()]
-    assert_rows(neighbour_counts(memberships(frame, groups), large_group), expected)
+    assert_rows(neighbour_counts(memberships(frame, groups), large_group=large_group), expected)
+
+
+def test_the_best_connected_member_is_found_without_counting_everybody(frame, monkeypatch):
+    def noting(rows, members):
+        counted.update(row.member for row in members.collect())
+        return neighbour_counts(rows, members)
+
+    # 1 and 2 have the highest bounds, but only meet each other. 11 ties with 12, who is greater.
+    groups = [*[[1, 2]] * 9, [10, 11, 12, 13], [11, 12, 14], *([n, -n] for n in range(50, 99))]
+    counted = set()
+    monkeypatch.setattr(connectivity, "neighbour_counts", noting)
+    assert connectivity.best_connected(memberships(frame, groups), first_tries=3) == 11
+    assert counted == {1, 2, 11, 12}
 
 
 def test_two_huge_groups_that_overlap_are_not_expanded(spark):
