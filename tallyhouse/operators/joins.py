@@ -57,10 +57,25 @@ def attach_to_stream(
     return dealt.join(repeated, [key, "_lane"], "left").drop("_lane")
 
 
+def attach_dimension(
+    rows: DataFrame, dimension: DataFrame, key: str, broadcast_limit: int = BROADCAST_LIMIT_BYTES
+) -> DataFrame:
+    """Left-join a dimension, which is broadcast if it is found to fit and else shuffled."""
+    if fits_broadcast(dimension, broadcast_limit):
+        return rows.join(F.broadcast(dimension), key, "left")
+    return attach(rows, dimension, [key], "left")
+
+
 def fits_broadcast(rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> bool:
-    """Measure ``rows``, generously, and say whether they take at most ``limit`` bytes."""
+    """Whether ``rows`` are measured to take at most ``limit`` bytes."""
+    _, size = broadcast_size(rows)
+    return size <= limit
+
+
+def broadcast_size(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows, and a generous measure of their bytes in a hash table."""
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + HASH_ENTRY_BYTES
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return tuple(rows.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first())
 
 
 def join_records(keys: Sequence[str], how: str = "inner", **sides: DataFrame) -> DataFrame:

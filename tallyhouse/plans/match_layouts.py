@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tallyhouse.operators.joins import BROADCAST_LIMIT_BYTES, fits_broadcast
+from tallyhouse.operators.joins import BROADCAST_LIMIT_BYTES, broadcast_size
 from tallyhouse.operators.ranking import first_rows, least_first
 from tallyhouse.plans.matches import (
     BUCKETED_FOR_HISTORY,
@@ -40,7 +40,7 @@ SORT_ORDERS = {
 
 JOIN_COSTS = Table(
     "match_join_costs",
-    """strategy string, join_operator string, joined_rows bigint, shuffles int,
+    """strategy string, was_run boolean, join_operator string, joined_rows bigint, shuffles int,
     shuffled_rows bigint, shuffled_bytes bigint, broadcast_rows bigint, broadcast_bytes bigint,
     seconds double""",
 )
@@ -55,7 +55,7 @@ def compare_joins(
     """Join matches to their details in three ways, and store the time and the data each moved.
 
     The matches are copied to every worker only if they fit in ``broadcast_limit`` bytes.
-    Otherwise that strategy's row has no figures.
+    Otherwise that strategy's row says that it was not run, and what it would have copied.
     """
     stored_matches, stored_details = load_bucketed(
         warehouse, BUCKETED_FOR_HISTORY, matches, match_details
@@ -65,10 +65,14 @@ def compare_joins(
         "bucketed": stored_details.join(stored_matches.hint("merge"), "match_id"),
         "plain": match_details.join(matches.hint("merge"), "match_id"),
     }
-    if fits_broadcast(matches, broadcast_limit):
+    num_matches, size = broadcast_size(matches)
+    if size <= broadcast_limit:
         joins["broadcast"] = match_details.join(F.broadcast(matches), "match_id")
 
-    report = {name: {"strategy": name} for name in ("bucketed", "plain", "broadcast")}
+    strategies = ("bucketed", "plain", "broadcast")
+    report = {name: {"strategy": name, "was_run": name in joins} for name in strategies}
+    report["broadcast"] |= {"broadcast_rows": num_matches, "broadcast_bytes": size}
+    report["broadcast"] |= {"shuffles": 0, "shuffled_rows": 0, "shuffled_bytes": 0}
     for name, joined in joins.items():
         started = time.perf_counter()
         report[name] |= measure_join(joined)._asdict()

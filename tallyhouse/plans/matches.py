@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import all_present
 from tallyhouse.functions.times import utc_date
-from tallyhouse.operators.joins import attach, stack
+from tallyhouse.operators.joins import attach, attach_dimension, stack
+from tallyhouse.operators.quality import primary_key
 from tallyhouse.operators.ranking import greatest_first, least_first, top_per_key
 from tallyhouse.session import setting, side_by_side
 from tallyhouse.sources.csv_files import read_csv
@@ -64,6 +65,13 @@ PLAYER_TOTALS = Table(
     """player_gamertag string, playlist_id string, mapid string, num_matches bigint,
     total_kills bigint, total_deaths bigint, avg_kills double, total_medals bigint""",
 )
+MEDALS = Table("medals", "medal_id bigint, medal_name string", rules=primary_key("medal_id"))
+MAPS = Table("maps", "mapid string, map_name string", rules=primary_key("mapid"))
+MEDALS_BY_MAP = Table(
+    "match_medals_by_map",
+    """mapid string, map_name string, medal_id bigint, medal_name string, total_medals bigint,
+    num_matches bigint, num_players bigint, avg_kills double""",
+)
 DASHBOARD = Table(
     "match_dashboard_extract",
     """completion_day date, playlist_id string, mapid string, is_team_game boolean,
@@ -137,6 +145,24 @@ def leaderboards(
     return ranked.select("question", "rank", "winner", "map_name", "score")
 
 
+def medal_totals(matches: DataFrame, details: DataFrame, medals: DataFrame) -> DataFrame:
+    """Per map and medal: how often, in how many matches and by how many players it was earned.
+
+    A player has one row per match and medal, so their kills enter the average once.
+    """
+    return (
+        medals.join(details, ["match_id", "player_gamertag"], "left")
+        .join(matches, "match_id")
+        .groupBy("mapid", "medal_id")
+        .agg(
+            F.zeroifnull(F.sum("medal_count")).alias("total_medals"),
+            F.count_distinct("match_id").alias("num_matches"),
+            F.count_distinct("player_gamertag").alias("num_players"),
+            F.avg("player_total_kills").alias("avg_kills"),
+        )
+    )
+
+
 def dashboard_totals(matches: DataFrame, details: DataFrame, medals: DataFrame) -> DataFrame:
     """Matches, players, kills, deaths and medals per day, playlist, map and team mode.
 
@@ -236,6 +262,39 @@ def load_player_totals(warehouse: Warehouse, tables: MatchTables = BUCKETED) ->
         return warehouse.overwrite(PLAYER_TOTALS, totals)
 
 
+def load_match_dimensions(
+    warehouse: Warehouse,
+    medals_path: str | None = None,
+    maps_path: str | None = None,
+    tables: MatchTables = BUCKETED,
+) -> None:
+    """Overwrite the medals and the maps, from delivered Parquet tables or else from the facts.
+
+    Each id gets one row, with the greatest of its names.
+    """
+
+    def load(dimension: Table, path: str | None, facts: Table) -> None:
+        key, name = dimension.schema.names
+        rows = warehouse.spark.read.parquet(path) if path else warehouse.read(facts, by_bucket=False)
+        named = rows.where(F.isnotnull(key)).groupBy(key).agg(F.max(name).alias(name))
+        warehouse.overwrite(dimension, named)
+
+    side_by_side(
+        warehouse.spark,
+        partial(load, MEDALS, medals_path, tables.medals),
+        partial(load, MAPS, maps_path, tables.matches),
+    )
+
+
+def load_medals_by_map(warehouse: Warehouse, tables: MatchTables = BUCKETED) -> DataFrame:
+    """Overwrite the totals per map and medal, with names from the stored dimensions."""
+    totals = medal_totals(*_read_for_join(warehouse, *tables))
+    for dimension in (MEDALS, MAPS):
+        totals = attach_dimension(totals, warehouse.read(dimension), dimension.schema.names[0])
+    with setting(warehouse.spark, SHUFFLE_BY_ALL_KEYS, "false"):
+        return warehouse.overwrite(MEDALS_BY_MAP, totals)
+
+
 def rank_matches(
     warehouse: Warehouse, places: int = 1, tables: MatchTables = BUCKETED
 ) -> DataFrame:
@@ -282,6 +341,13 @@ def match_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_matches(warehouse, tables=BUCKETED_FOR_HISTORY).drop("rank")
 
 
+def match_medals_by_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals of every medal on every map, named through a medal and a map dimension."""
+    warehouse = _bucketed_history(spark, data_dir)
+    load_match_dimensions(warehouse, tables=BUCKETED_FOR_HISTORY)
+    return load_medals_by_map(warehouse, BUCKETED_FOR_HISTORY)
+
+
 def match_dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table behind the match dashboard, by day, playlist, map and team mode."""
     return load_match_dashboard(Warehouse.scratch(spark), *read_raws(spark, data_dir, *RAW_TABLES))

@@ -53,3 +53,18 @@ FROM matches LEFT JOIN (
 ) USING (match_id)
 GROUP BY ALL
 """
+
+MATCH_MEDALS_BY_MAP = """
+SELECT mapid, (SELECT max(map_name) FROM matches m WHERE m.mapid = totals.mapid) AS map_name,
+    medal_id,
+    (SELECT max(medal_name) FROM match_medals m WHERE m.medal_id = totals.medal_id) AS medal_name,
+    totals.* EXCLUDE (mapid, medal_id)
+FROM (
+    SELECT mapid, medal_id, coalesce(sum(medal_count), 0)::BIGINT AS total_medals,
+        count(DISTINCT match_id) AS num_matches, count(DISTINCT player_gamertag) AS num_players,
+        avg(player_total_kills) AS avg_kills
+    FROM match_medals JOIN matches USING (match_id)
+        LEFT JOIN match_details USING (match_id, player_gamertag)
+    GROUP BY ALL
+) totals
+"""
