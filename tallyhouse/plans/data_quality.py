@@ -4,6 +4,8 @@ Parquet files enforce nothing, so these reports are how broken input is noticed.
 changes any data.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,6 +22,8 @@ from tallyhouse.operators.quality import (
     require_passed,
     require_schema,
 )
+from tallyhouse.plans.activity import LATEST_DAY
+from tallyhouse.scratch import checkpoint
 from tallyhouse.sources.raw import SCHEMAS, raw_path, read_raw, read_raws
 
 EVENT_RULES = (NotNull("host"), NotNull("url"), NotNull("event_time"))
@@ -70,29 +74,39 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(*reports)
 
 
-def event_log_health(spark: SparkSession, data_dir: str, factor: float = 2) -> DataFrame:
-    """Each day's volume and share of unusable events, to catch a bad delivery before it is used.
+def daily_health(web_events: DataFrame, factor: float, through: date | None) -> DataFrame:
+    """Each day's volume and shares of anonymous and incomplete events, until at least ``through``.
 
     A day is unusual if it has over ``factor`` times as many or as few events as the median of the
-    week before it. A day that is missing from the log shows as 0.
+    week before it. A day that is missing from the log shows as 0. Events without a time belong to
+    no day, and are counted in a row whose date is null.
     """
-    events = read_raw(spark, data_dir, "web_events")
-    days = (
-        events.where(F.isnotnull("event_time"))
-        .groupBy(event_day(events).alias("date"))
-        .agg(
+    days = checkpoint(
+        web_events.groupBy(event_day(web_events).alias("date")).agg(
             F.count("*").alias("num_events"),
             F.count_if(F.isnull("user_id")).alias("anonymous"),
             F.count(first_broken_rule(EVENT_RULES)).alias("incomplete"),
         )
     )
-    week_before = Window.orderBy("date").rowsBetween(-7, -1)
-    volume, usual = F.col("num_events"), F.percentile("num_events", 0.5).over(week_before)
-    return fill_with_zeros(days, [], "date").select(
+    (last_day,) = days.agg(F.greatest(F.max("date"), F.lit(through))).first()
+    calendar = fill_with_zeros(days.where(F.isnotnull("date")), [], "date", through=last_day)
+    median = F.percentile("num_events", 0.5).over(Window.orderBy("date").rowsBetween(-7, -1))
+    volume, usual = F.col("num_events"), F.col("usual_events")
+    return stack(calendar.withColumn("usual_events", median), days.where(F.isnull("date"))).select(
         "date",
         volume,
         F.try_divide("anonymous", volume).alias("anonymous_share"),
         F.try_divide("incomplete", volume).alias("incomplete_share"),
-        usual.alias("usual_events"),
+        usual,
         (~volume.between(usual / factor, usual * factor)).alias("is_unusual"),
     )
+
+
+def event_log_health(
+    spark: SparkSession, data_dir: str, factor: float = 2, through: date | None = LATEST_DAY
+) -> DataFrame:
+    """Each day's volume and share of unusable events, to catch a bad delivery before it is used.
+
+    ``through`` is the last day that should have been delivered.
+    """
+    return daily_health(read_raw(spark, data_dir, "web_events"), factor, through)

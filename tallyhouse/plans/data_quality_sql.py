@@ -39,9 +39,13 @@ FROM (
         1 - count(user_id) / nullif(num_events, 0) AS anonymous_share,
         1 - count(host || url) / nullif(num_events, 0) AS incomplete_share
     FROM (
-        SELECT unnest(generate_series(min(event_time)::DATE, max(event_time), INTERVAL 1 DAY))::DATE
+        SELECT unnest(generate_series(
+            min(event_time)::DATE, greatest(max(event_time), '2023-04-05'), INTERVAL 1 DAY))::DATE
         FROM web_events
     ) calendar(date) LEFT JOIN web_events ON event_time::DATE = date
     GROUP BY date
 )
+UNION ALL
+SELECT NULL, count(*), 1 - count(user_id) / count(*), 1, NULL, NULL
+FROM web_events WHERE event_time IS NULL HAVING count(*) > 0
 """

@@ -5,6 +5,7 @@ the live streaming jobs. A hit is a message with a readable payload and a valid
 """
 
 import ipaddress
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import timedelta
 
@@ -18,7 +19,7 @@ from tallyhouse.operators.geolocation import (
     register_sql_functions,
     with_location_fields,
 )
-from tallyhouse.operators.joins import attach
+from tallyhouse.operators.joins import attach, stack
 from tallyhouse.operators.sequences import with_earlier_max
 from tallyhouse.operators.sessions import sessionize
 from tallyhouse.scratch import checkpoint
@@ -113,21 +114,50 @@ def ip_geolocation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ip_lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the traffic can be located, and what kinds of address make up the rest."""
+def lookup_outcomes(addresses: DataFrame) -> DataFrame:
+    """Add to rows of ``ip_geolocation`` the ``outcome`` of their lookup, or why it had none.
+
+    IPv4 is judged by the lookup's own rule. Only text with a colon goes to Python, whose parser
+    knows the many spellings of IPv6; an IPv4 address inside one is then looked up after all.
+    """
+    register_lookup(addresses.sparkSession, "ipv4_in_ipv6", _ipv4_in_ipv6(), "string")
+    trimmed = addresses.withColumn("bare", F.regexp_replace("ip", r"^\s+|\s+$", ""))
+    has_colon, inner = F.col("ip").contains(":"), F.col("inner")
+    as_ipv4 = F.when(F.col("geodata") != "{}", "located").when(
+        F.expr("ipv4_number(bare) IS NOT NULL"), "unlisted_ipv4"
+    )
+    as_ipv6 = F.when(F.col("inner_geodata") != "{}", "locatable_as_ipv4").when(
+        inner.isNotNull(), "unlisted_ipv6"
+    )
+    ipv6 = (
+        trimmed.where(has_colon)
+        .withColumn("inner", F.expr("ipv4_in_ipv6(bare)"))
+        .withColumn("inner_geodata", F.expr("locate_ip(inner)"))
+    )
+    judged = stack(trimmed.where(~has_colon).withColumn("kind", as_ipv4), ipv6.withColumn("kind", as_ipv6))
+    flaw = F.when(F.isnull("kind"), "malformed").when(F.col("ip") != F.col("bare"), "padded")
+    return judged.select(*addresses.columns, F.coalesce(flaw, "kind").alias("outcome"))
 
-    def why_not_located(ip: str) -> str:
+
+def _ipv4_in_ipv6() -> Callable[[str], str | None]:
+    """Made inside a function, it is sent to executors whole, and they need not import it."""
+
+    def embedded(text: str) -> str | None:
+        """The IPv4 address that an IPv6 one carries: '' if there is none, None if it is no IPv6."""
         try:
-            version = ipaddress.ip_address(ip.strip()).version
+            address = ipaddress.IPv6Address(text)
         except ValueError:
-            return "malformed"
-        return "padded" if ip != ip.strip() else f"unlisted_ipv{version}"
+            return None
+        _, teredo_client = address.teredo or (None, None)
+        return str(address.ipv4_mapped or address.sixtofour or teredo_client or "")
+
+    return embedded
 
-    register_lookup(spark, "why_not_located", why_not_located, "string")
-    outcome = F.expr("if(geodata = '{}', why_not_located(ip), 'located')").alias("outcome")
+
+def ip_lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the traffic can be located, and what kinds of address make up the rest."""
     return (
-        ip_geolocation(spark, data_dir)
-        .select(outcome, "num_messages")
+        lookup_outcomes(checkpoint(ip_geolocation(spark, data_dir)))
         .groupBy("outcome")
         .agg(F.count("*").alias("num_addresses"), F.sum("num_messages").alias("num_messages"))
     )
