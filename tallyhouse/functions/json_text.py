@@ -18,15 +18,16 @@ def parse_object(text: Column, fields: Sequence[str]) -> Column:
 
     Spark's parser stops after the first value, so it would accept trailing junk. The text is
     therefore parsed as the first of two array elements. The parser reaches the second, which
-    holds the text's length, only if the first ended where the text does.
+    holds the text's SHA-256, only if the first ended where the text does. No text can forge that
+    element, since none contains its own hash.
     """
-    members = ", ".join(f"`{name}`: string" for name in [*fields, "_length"])
-    length = F.octet_length(text).cast("string")
-    framed = F.concat(F.lit("["), text, F.lit(',{"_length":"'), length, F.lit('"}]'))
+    members = ", ".join(f"`{name}`: string" for name in [*fields, "_seal"])
+    seal = F.sha2(text, 256)
+    framed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
 
     def first_if_whole(parsed: Column) -> Column:
-        whole = (F.size(parsed) == 2) & (F.get(parsed, 1)["_length"] == length)
-        return F.when(whole, F.get(parsed, 0).dropFields("_length"))
+        whole = (F.size(parsed) == 2) & (F.get(parsed, 1)["_seal"] == seal)
+        return F.when(whole, F.get(parsed, 0).dropFields("_seal"))
 
     # As a lambda argument the text is parsed once, however often the result is looked at.
     parsed = F.from_json(framed, f"array<struct<{members}>>", STRICT_SYNTAX)

@@ -78,12 +78,9 @@ def backfill_actor_history(warehouse: Warehouse, actor_films: DataFrame, year: i
     return warehouse.seed(ACTORS_HISTORY, year, history)
 
 
-def advance_actor_history(
-    warehouse: Warehouse, year: int, snapshot: DataFrame | None = None
-) -> DataFrame:
-    """Merge a year's snapshot, by default the stored one, into the history of the year before."""
-    if snapshot is None:
-        snapshot = warehouse.read_partition(ACTORS, year)
+def advance_actor_history(warehouse: Warehouse, year: int) -> DataFrame:
+    """Merge a year's stored snapshot into the stored history of the year before."""
+    snapshot = warehouse.read_partition(ACTORS, year)
     return warehouse.advance(
         ACTORS_HISTORY, year, lambda history: STATUS_RUNS.step(history, snapshot, year)
     )
@@ -106,5 +103,5 @@ def actors_scd_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of quality class and activity after the latest year is merged into it."""
     warehouse, films = Warehouse.scratch(spark), read_raw(spark, data_dir, "actor_films")
     backfill_actor_history(warehouse, films, LATEST_YEAR - 1)
-    snapshot = FILMOGRAPHIES.snapshot(working_years(films), LATEST_YEAR)
-    return advance_actor_history(warehouse, LATEST_YEAR, snapshot)
+    seed_actors(warehouse, films, LATEST_YEAR)
+    return advance_actor_history(warehouse, LATEST_YEAR)

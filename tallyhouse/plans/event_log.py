@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.text import unicode_upper
+from tallyhouse.functions.times import event_day
 from tallyhouse.operators.quality import first_broken_rule
 from tallyhouse.operators.ranking import first_rows, least_first
 from tallyhouse.operators.sequences import numbered
@@ -29,7 +30,7 @@ DEFAULT_REFERRER = "unknow"
 IDENTIFIED_EVENTS_OF_DAY = """
     SELECT user_id, device_id, browser_type, os_type, device_type, referrer, host, url, event_time
     FROM {web_events} JOIN {devices} USING (device_id)
-    WHERE user_id IS NOT NULL AND CAST(event_time AS DATE) = :run_date
+    WHERE user_id IS NOT NULL AND event_date = :run_date
 """
 
 LOADED_EVENTS = Table(
@@ -87,7 +88,7 @@ def run_sql(spark: SparkSession, statement: str, run_date: date, **inputs: DataF
 
 
 def ingest_event_files(
-    warehouse: Warehouse, path: str, delivery: str, line_end: str = "\n"
+    warehouse: Warehouse, path: str, delivery: str, line_end: str | None = None
 ) -> DataFrame:
     """Load a delivery of CSV files, setting aside the records that break the event's rules.
 
@@ -133,9 +134,14 @@ def events_sql_report(
     statement: str = IDENTIFIED_EVENTS_OF_DAY,
     day: date = date(2023, 1, 1),
 ) -> DataFrame:
-    """A SQL statement over the raw tables, by default a day's identified events with devices."""
-    named = [name for name in SCHEMAS if f"{{{name}}}" in statement]
-    return run_sql(spark, statement, day, **{n: read_raw(spark, data_dir, n) for n in named})
+    """A SQL statement over the raw tables, by default a day's identified events with devices.
+
+    ``web_events`` has an ``event_date``, by which a statement reads one day of a partitioned log.
+    """
+    inputs = {name: read_raw(spark, data_dir, name) for name in SCHEMAS if f"{{{name}}}" in statement}
+    if (events := inputs.get("web_events")) is not None:
+        inputs["web_events"] = events.withColumn("event_date", event_day(events))
+    return run_sql(spark, statement, day, **inputs)
 
 
 def events_partitioned_load(spark: SparkSession, data_dir: str) -> DataFrame:

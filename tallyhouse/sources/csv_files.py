@@ -2,7 +2,7 @@
 
 An empty field is null and a quoted empty field is empty text. Quotes are doubled, white space is
 kept, and quoted fields may span lines. Spark cannot split such files, so large deliveries should
-come as many files.
+come as many files. Unless it is given, the line end of a delivery is that of its first header.
 """
 
 import uuid
@@ -27,14 +27,14 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, *, infer_types: bool = False, line_end: str = "\n"
+    spark: SparkSession, path: str, *, infer_types: bool = False, line_end: str | None = None
 ) -> DataFrame:
     """Read CSV files with all columns as text, or with types inferred in an extra pass."""
-    return _reader(spark, line_end).csv(path, inferSchema=infer_types)
+    return _reader(spark, path, line_end).csv(path, inferSchema=infer_types)
 
 
 def read_declared_csv(
-    spark: SparkSession, path: str, schema: StructType, *, line_end: str = "\n"
+    spark: SparkSession, path: str, schema: StructType, *, line_end: str | None = None
 ) -> DataFrame:
     """Read CSV files against ``schema`` without losing the records that do not fit it.
 
@@ -42,7 +42,7 @@ def read_declared_csv(
     delivered. A file whose header names other columns fails the job.
     """
     as_text = ", ".join(f"`{name}` string" for name in [*schema.names, "malformed_line"])
-    text = _reader(spark, line_end).csv(
+    text = _reader(spark, path, line_end).csv(
         path, as_text, enforceSchema=False, columnNameOfCorruptRecord="malformed_line"
     )
     typed = {field.name: F.col(field.name).try_cast(field.dataType) for field in schema}
@@ -57,7 +57,10 @@ def read_declared_csv(
     )
 
 
-def _reader(spark: SparkSession, line_end: str) -> DataFrameReader:
+def _reader(spark: SparkSession, path: str, line_end: str | None) -> DataFrameReader:
+    if line_end is None:
+        header = spark.read.text(path, lineSep="\n").first()
+        line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
     # Spark reads an empty field as ``nullValue``, and any text equal to that as null. A value
     # that no file holds keeps empty text from turning into null.
     return spark.read.options(

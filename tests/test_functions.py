@@ -83,6 +83,7 @@ def test_text_must_be_exactly_one_json_object(check):
     broken = [
         *('{"a": "x"} junk', '{"a": "x"}{}', '{"a": "x"},{}', '{"a": "x"}]', '{"a": "x"},{}] '),
         *('[{"a": "x"}]', "{'a': 'x'}", '{"a": NaN}', '{"a": "x"', '"a"', "null", "", None),
+        *('{"ip":"0.0.0.2"},{"_length":"34"}]', '{"a": "x"},{"_seal": "0"}]'),
     ]
     sound = {' {"a": "x", "b": {"a": 1}}\n': {"a": "x"}, "{}": {"a": None}, '{"a": 7}': {"a": "7"}}
     check(lambda text: parse_object(text, ["a"]), "string", sound | dict.fromkeys(broken))

@@ -73,7 +73,8 @@ def test_event_files_are_split_by_year_and_sorted(spark, warehouse, data_dir):
         assert {f"event_year={day.year}" for day, _ in keys if day} <= {file.parent.name}
 
 
-def test_matches_load_from_csv_files_into_buckets(warehouse, frame, tmp_path):
+@pytest.mark.parametrize("line_end", [b"\n", b"\r\n"])
+def test_matches_load_from_csv_files_into_buckets(warehouse, frame, tmp_path, line_end):
     last_moment = datetime(2016, 1, 1, 23, 59, 59, 999_999, UTC)
     delivered = {
         "matches": [("m1", True, "p", last_moment, "x", ""), ("m2", None, None, None, None, None)],
@@ -81,7 +82,11 @@ def test_matches_load_from_csv_files_into_buckets(warehouse, frame, tmp_path):
         "match_medals": [("m1", "Zoë ", 2**40, "Killing Spree", 2)],
     }
     for name, rows in delivered.items():
-        write_csv(frame(SCHEMAS[name], rows), str(tmp_path / f"{name}.csv"))
+        write_csv(frame(SCHEMAS[name], rows), str(tmp_path / name))
+        (tmp_path / f"{name}.csv").mkdir()
+        for file in (tmp_path / name).glob("part-*"):
+            content = file.read_bytes().replace(b"\n", line_end)
+            (tmp_path / f"{name}.csv" / file.name).write_bytes(content)
     tables = matches.MatchTables.declare(buckets=4)
     for _ in range(2):
         described = matches.load_match_files(warehouse, str(tmp_path), tables)
