@@ -19,13 +19,15 @@ def same_day_conversion(
     are never paired with each other.
     """
     moment = F.col(time)
-    visits = events.where(all_present(user, time)).select(user, time, step)
-    day = F.to_date(moment).alias("_day")
-    days = visits.groupBy(user, day).agg(
+    dated = events.select(user, time, step, F.to_date(moment).alias("_day"))
+    visits = dated.where(all_present(user, "_day")).distinct()
+    is_goal = F.col(step) == goal
+    days = visits.groupBy(user, "_day").agg(
         F.max(moment).alias("_last_event"),
-        F.max(F.when(F.col(step) == goal, moment)).alias("_last_goal"),
+        # For maxima alone, Spark would scan the events again instead of reusing the visits.
+        F.when(F.count_if(is_goal) > 0, F.max(F.when(is_goal, moment))).alias("_last_goal"),
     )
-    visits = attach(visits.distinct().select("*", day), days, [user, "_day"])
+    visits = attach(visits, days, [user, "_day"])
     if not include_exits:
         visits = visits.where(moment < F.col("_last_event"))
     return visits.groupBy(step).agg(

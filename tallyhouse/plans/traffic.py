@@ -95,6 +95,11 @@ def funnel_conversion(
     return pages.where((F.col("num_visits") > more_visits_than) & (F.col("conversion_rate") > 0))
 
 
+def funnel_conversion_with_exits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same share among all visits, each user's last of the day included."""
+    return funnel_conversion(spark, data_dir, include_exits=True)
+
+
 def referrer_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits and distinct visitors per traffic channel."""
     return (

@@ -37,7 +37,7 @@ SELECT *, count(*) AS number_of_hits FROM (
 ) GROUP BY ALL
 """
 
-FUNNEL_CONVERSION = """
+_FUNNEL = """
 WITH moments AS (
     SELECT DISTINCT user_id, event_time, url FROM web_events
     WHERE user_id IS NOT NULL AND event_time IS NOT NULL
@@ -49,8 +49,10 @@ WITH moments AS (
         RANGE BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
 )
 SELECT url, count(*) AS num_visits, avg(sign(goals)) AS conversion_rate
-FROM outlook WHERE followers > 0 GROUP BY url HAVING num_visits > 100 AND max(goals) > 0
+FROM outlook WHERE followers >= {followers} GROUP BY url HAVING num_visits > 100 AND max(goals) > 0
 """
+FUNNEL_CONVERSION = _FUNNEL.format(followers=1)
+FUNNEL_CONVERSION_WITH_EXITS = _FUNNEL.format(followers=0)
 
 REFERRER_CHANNELS = f"""
 SELECT {_CHANNEL} AS channel, count(*) AS num_hits, count(DISTINCT user_id) AS num_users

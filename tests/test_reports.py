@@ -91,6 +91,7 @@ STATED_RESULTS = {
     monthly_metrics.host_activity_reduced: monthly_metrics_sql.HOST_ACTIVITY_REDUCED,
     traffic.device_hits_dashboard: traffic_sql.DEVICE_HITS_DASHBOARD,
     traffic.funnel_conversion: traffic_sql.FUNNEL_CONVERSION,
+    traffic.funnel_conversion_with_exits: traffic_sql.FUNNEL_CONVERSION_WITH_EXITS,
     traffic.referrer_channels: traffic_sql.REFERRER_CHANNELS,
     traffic.traffic_trend: traffic_sql.TRAFFIC_TREND,
     traffic.traffic_trend_calendar: traffic_sql.TRAFFIC_TREND_CALENDAR,
@@ -109,6 +110,7 @@ STATED_RESULTS = {
     matches.matches_day_details: matches_sql.MATCHES_DAY_DETAILS,
     matches.match_star_aggregate: matches_sql.MATCH_STAR_AGGREGATE,
     matches.match_leaderboards: matches_sql.MATCH_LEADERBOARDS,
+    matches.match_medals_by_map: matches_sql.MATCH_MEDALS_BY_MAP,
     matches.match_dashboard_extract: matches_sql.MATCH_DASHBOARD_EXTRACT,
     experiments.experiment_assignment: experiments_sql.EXPERIMENT_ASSIGNMENT,
     experiments.experiment_conversion: experiments_sql.EXPERIMENT_CONVERSION,

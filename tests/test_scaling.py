@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.graphs import meetings
 from tallyhouse.operators.growth import with_growth_states
-from tallyhouse.operators.joins import attach, attach_to_stream
+from tallyhouse.operators.joins import attach, attach_dimension, attach_to_stream
+from tallyhouse.operators.scd import Type2History
 from tallyhouse.plans import (
     activity,
+    actors,
     event_log,
     games,
+    graph,
     growth,
     match_layouts,
     matches,
@@ -28,7 +31,14 @@ from tallyhouse.scratch import CHECKPOINT_SETTING, shared_folder
 from tallyhouse.session import setting
 from tallyhouse.sources.raw import SCHEMAS, raw_path, read_raw, read_raws
 from tallyhouse.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, assert_rows, data_files, executed_plan, given_data
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    data_files,
+    executed_plan,
+    given_data,
+    rows_of,
+)
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -87,6 +97,37 @@ def test_a_daily_step_reads_one_partition_of_a_partitioned_log(spark, warehouse,
     assert_rows(activity.advance_users(warehouse, events, day), [(1, [day], day)])
     arrays = monthly_metrics.upsert_array_metrics(warehouse, events, day)
     assert_rows(arrays, [(1, day, "site_hits", [1])])
+    frame("device_id bigint", [(1,)]).write.parquet(raw_path(str(tmp_path), "devices"))
+    assert_rows(event_log.events_sql_report(spark, str(tmp_path), day=day)[["user_id"]], [(1,)])
+
+
+def test_a_history_is_shuffled_before_it_becomes_a_row_per_day(spark, data_dir):
+    events = read_raw(spark, data_dir, "web_events")
+    lists = activity.USER_DATES.backfill(events, date(2023, 1, 10))
+    plan = executed_plan(with_growth_states(lists, "dates_active"))
+    assert re.findall("Generate|Exchange", plan)[:3] == ["Generate", "Exchange", "Generate"]
+    assert plan.count("FileScan") == 1
+
+
+def test_checking_the_key_of_pair_edges_adds_no_shuffle(spark):
+    edges = graph.edges_between_players(read_raw(spark, given_data("sf0.001"), "game_details"))
+    plan = executed_plan(graph.EDGES.conform(edges))
+    assert re.findall(r"Window |Exchange|HashAggregate", plan)[:2] == ["Window ", "HashAggregate"]
+
+
+def test_the_funnel_scans_the_log_once(spark, data_dir):
+    assert executed_plan(traffic.funnel_conversion(spark, data_dir)).count("FileScan") == 1
+
+
+def test_the_actor_merge_reads_only_stored_tables(spark, data_dir, monkeypatch):
+    def noting(runs, history, snapshot, period):
+        read.extend(history.inputFiles() + snapshot.inputFiles())
+        return step(runs, history, snapshot, period)
+
+    read, step = [], Type2History.step
+    monkeypatch.setattr(Type2History, "step", noting)
+    actors.actors_scd_incremental(spark, data_dir)
+    assert read and not any("actor_films" in file for file in read)
 
 
 def test_bucketed_snapshots_advance_without_being_shuffled(spark, data_dir, tmp_path):
@@ -149,8 +190,17 @@ def test_buckets_are_used_unless_one_is_hot(spark, warehouse, data_dir, one_huge
         crowd = spark.range(9000).selectExpr("'a' AS match_id", "md5(id || '') AS player_gamertag")
         inputs[1] = inputs[1].unionByName(crowd, allowMissingColumns=True)
     matches.load_bucketed(warehouse, matches.BUCKETED_FOR_HISTORY, *inputs)
-    plan = executed_plan(matches.rank_matches(warehouse, tables=matches.BUCKETED_FOR_HISTORY))
-    assert ("Bucketed: true" in plan) != one_huge_match
+    ranked = matches.rank_matches(warehouse, places=20, tables=matches.BUCKETED_FOR_HISTORY)
+    assert ("Bucketed: true" in executed_plan(ranked)) != one_huge_match
+    assert_rows(ranked, rows_of(matches.leaderboards(*inputs, places=20)))
+
+
+@pytest.mark.parametrize("limit", [10, 10_000])
+def test_a_dimension_is_broadcast_only_if_it_fits(frame, limit):
+    dimension = frame("key int, label string", [(1, "a")])
+    joined = attach_dimension(frame("key int", [(1,), (None,)]), dimension, "key", limit)
+    assert_rows(joined, [(1, "a"), (None, None)])
+    assert ("Broadcast" in executed_plan(joined)) == (limit > 10)
 
 
 @pytest.mark.parametrize("limit", [10, 10_000])
@@ -165,8 +215,9 @@ def test_a_lookup_for_a_stream_is_broadcast_or_else_salted(frame, limit):
 def test_matches_are_not_broadcast_beyond_the_limit(spark, warehouse):
     inputs = read_raws(spark, given_data("sf0.001"), "matches", "match_details")
     costs = match_layouts.compare_joins(warehouse, *inputs, broadcast_limit=100).collect()
-    moved = {row.strategy: row.broadcast_rows for row in costs}
-    assert moved == {"bucketed": 0, "plain": 0, "broadcast": None}
+    moved = {r.strategy: (r.was_run, r.broadcast_rows, r.broadcast_bytes > 100) for r in costs}
+    assert moved.pop("broadcast") == (False, inputs[0].count(), True)
+    assert moved == dict.fromkeys(["bucketed", "plain"], (True, 0, False))
 
 
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
