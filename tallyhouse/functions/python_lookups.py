@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from tallyhouse.shipping import ship_package
+
 
 def register_lookup(
     spark: SparkSession,
@@ -32,4 +34,5 @@ def register_lookup(
             answers = [remembered(value) for value in encoded.dictionary.to_pylist()]
             yield pa.array(answers, arrow_type).take(encoded.indices)
 
+    ship_package(spark)
     spark.udf.register(name, F.arrow_udf(look_up, return_type))

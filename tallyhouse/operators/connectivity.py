@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import attach, stack
 from tallyhouse.scratch import checkpoint, stage
+from tallyhouse.shipping import ship_package
 
 # A task merges this many Arrow batches at a time: two million links at Spark's default size.
 BATCHES_PER_MERGE = 200
@@ -87,6 +88,7 @@ def _merge_linked_nodes(links: DataFrame, seed: int) -> DataFrame:
         # On a single BIGINT this hash is one-to-one, so no two nodes draw the same number.
         return F.xxhash64(F.lit(seed), column)
 
+    ship_package(links.sparkSession)
     return (
         links.select("a", "b", draw("a").alias("a_draw"), draw("b").alias("b_draw"))
         .mapInArrow(local_roots, "node bigint, root bigint")
@@ -114,7 +116,8 @@ def best_connected(memberships: DataFrame, first_tries: int = FIRST_TRIES) -> in
     best = best_of(bounds.orderBy(bound.desc(), member).limit(first_tries))
     if best is None:
         return None
-    rivals = bounds.where((bound > best.neighbours) | (bound == best.neighbours) & (member <= best.member))
+    could_tie = (bound == best.neighbours) & (member <= best.member)
+    rivals = bounds.where((bound > best.neighbours) | could_tie)
     return (best if rivals.count() <= first_tries else best_of(rivals)).member
 
 

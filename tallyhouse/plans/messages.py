@@ -120,38 +120,32 @@ def lookup_outcomes(addresses: DataFrame) -> DataFrame:
     IPv4 is judged by the lookup's own rule. Only text with a colon goes to Python, whose parser
     knows the many spellings of IPv6; an IPv4 address inside one is then looked up after all.
     """
-    register_lookup(addresses.sparkSession, "ipv4_in_ipv6", _ipv4_in_ipv6(), "string")
+    register_lookup(addresses.sparkSession, "ipv4_in_ipv6", _ipv4_in_ipv6, "string")
     trimmed = addresses.withColumn("bare", F.regexp_replace("ip", r"^\s+|\s+$", ""))
-    has_colon, inner = F.col("ip").contains(":"), F.col("inner")
-    as_ipv4 = F.when(F.col("geodata") != "{}", "located").when(
-        F.expr("ipv4_number(bare) IS NOT NULL"), "unlisted_ipv4"
+    has_colon = F.col("ip").contains(":")
+    ipv4 = trimmed.where(~has_colon).selectExpr(
+        "*",
+        """CASE WHEN geodata <> '{}' THEN 'located'
+            WHEN ipv4_number(bare) IS NOT NULL THEN 'unlisted_ipv4' END AS kind""",
     )
-    as_ipv6 = F.when(F.col("inner_geodata") != "{}", "locatable_as_ipv4").when(
-        inner.isNotNull(), "unlisted_ipv6"
+    unwrapped = trimmed.where(has_colon).withColumn("carried", F.expr("ipv4_in_ipv6(bare)"))
+    ipv6 = unwrapped.selectExpr(
+        "*",
+        """CASE WHEN locate_ip(carried) <> '{}' THEN 'locatable_as_ipv4'
+            WHEN carried IS NOT NULL THEN 'unlisted_ipv6' END AS kind""",
     )
-    ipv6 = (
-        trimmed.where(has_colon)
-        .withColumn("inner", F.expr("ipv4_in_ipv6(bare)"))
-        .withColumn("inner_geodata", F.expr("locate_ip(inner)"))
-    )
-    judged = stack(trimmed.where(~has_colon).withColumn("kind", as_ipv4), ipv6.withColumn("kind", as_ipv6))
     flaw = F.when(F.isnull("kind"), "malformed").when(F.col("ip") != F.col("bare"), "padded")
-    return judged.select(*addresses.columns, F.coalesce(flaw, "kind").alias("outcome"))
-
-
-def _ipv4_in_ipv6() -> Callable[[str], str | None]:
-    """Made inside a function, it is sent to executors whole, and they need not import it."""
+    return stack(ipv4, ipv6).select(*addresses.columns, F.coalesce(flaw, "kind").alias("outcome"))
 
-    def embedded(text: str) -> str | None:
-        """The IPv4 address that an IPv6 one carries: '' if there is none, None if it is no IPv6."""
-        try:
-            address = ipaddress.IPv6Address(text)
-        except ValueError:
-            return None
-        _, teredo_client = address.teredo or (None, None)
-        return str(address.ipv4_mapped or address.sixtofour or teredo_client or "")
 
-    return embedded
+def _ipv4_in_ipv6(text: str) -> str | None:
+    """The IPv4 address that an IPv6 one carries: '' if there is none, None if it is no IPv6."""
+    try:
+        address = ipaddress.IPv6Address(text)
+    except ValueError:
+        return None
+    _, teredo_client = address.teredo or (None, None)
+    return str(address.ipv4_mapped or address.sixtofour or teredo_client or "")
 
 
 def ip_lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
