@@ -87,7 +87,8 @@ class DateList:
     def _as_of_each(self, latest: DataFrame, days: Column) -> DataFrame:
         so_far = F.filter(self.dates, lambda active: active <= F.col("date")).alias(self.dates)
         dated = latest.withColumn("date", F.explode(days))
-        return dated.where(F.array_min(self.dates) <= F.col("date")).select(*self.keys, so_far, "date")
+        known = dated.where(F.array_min(self.dates) <= F.col("date"))
+        return known.select(*self.keys, so_far, "date")
 
     def _ordered(self, dates: Column) -> Column:
         return F.sort_array(dates, asc=not self.newest_first)

@@ -112,7 +112,8 @@ def restate_users(
     """
     table, shape = _user_lists(newest_first)
     (first_day,) = shape.active_days(web_events, date.max).agg(F.min("date")).first()
-    days = sorted(day for day in warehouse.complete_partitions(table) if day >= (first_day or date.max))
+    stored_days = sorted(warehouse.complete_partitions(table))
+    days = [day for day in stored_days if first_day and day >= first_day]
     before = table.no_rows(warehouse.spark)
     if days:
         correct = partial(shape.restate, late=web_events, days=days)

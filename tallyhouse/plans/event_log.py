@@ -138,7 +138,8 @@ def events_sql_report(
 
     ``web_events`` has an ``event_date``, by which a statement reads one day of a partitioned log.
     """
-    inputs = {name: read_raw(spark, data_dir, name) for name in SCHEMAS if f"{{{name}}}" in statement}
+    named = [name for name in SCHEMAS if f"{{{name}}}" in statement]
+    inputs = {name: read_raw(spark, data_dir, name) for name in named}
     if (events := inputs.get("web_events")) is not None:
         inputs["web_events"] = events.withColumn("event_date", event_day(events))
     return run_sql(spark, statement, day, **inputs)

@@ -275,7 +275,7 @@ def load_match_dimensions(
 
     def load(dimension: Table, path: str | None, facts: Table) -> None:
         key, name = dimension.schema.names
-        rows = warehouse.spark.read.parquet(path) if path else warehouse.read(facts, by_bucket=False)
+        rows = warehouse.spark.read.parquet(path) if path else warehouse.read(facts)
         named = rows.where(F.isnotnull(key)).groupBy(key).agg(F.max(name).alias(name))
         warehouse.overwrite(dimension, named)
 

@@ -35,9 +35,8 @@ def append_new_events(warehouse: Warehouse, messages: DataFrame, _batch_id: int
     """Append the first message of each hit whose exact payload is not in the table yet."""
     keyed = messages.withColumn("payload_sha256", F.unhex(F.sha2("payload", 256)))
     time = F.col("event_timestamp")
-    hits = traffic_hits(keyed, *FIELDS).withColumns(
-        {"epoch_hour": F.floor(F.unix_seconds(time) / SECONDS_PER_HOUR), "event_date": utc_date(time)}
-    )
+    hour, day = F.floor(F.unix_seconds(time) / SECONDS_PER_HOUR), utc_date(time)
+    hits = traffic_hits(keyed, *FIELDS).withColumns({"epoch_hour": hour, "event_date": day})
     firsts = first_per_key(hits, ["payload_sha256"], least_first("message_id")).persist()
     try:
         dates, hours = firsts.agg(F.collect_set("event_date"), F.collect_set("epoch_hour")).first()

@@ -145,12 +145,14 @@ def test_a_month_survives_a_stop_in_the_middle_of_its_swap(spark, hits, load, ta
         load(stopped, events, march(2))
     assert_rows(stopped.read(table), previous)
     load(stopped, events, march(2))
-    assert_rows(spark.table(stopped.sql_name(table))[table.schema.names], rows_of(undisturbed.read(table)))
+    in_sql = spark.table(stopped.sql_name(table)).select(*table.schema.names)
+    assert_rows(in_sql, rows_of(undisturbed.read(table)))
 
 
 @pytest.mark.parametrize("buckets", [None, 2])
 def test_late_events_correct_all_later_snapshots_once(spark, hits, tmp_path, buckets):
-    warehouse, table = Warehouse(spark, str(tmp_path), f"late_{buckets}", buckets), USERS_NEWEST_FIRST
+    warehouse = Warehouse(spark, str(tmp_path), f"late_{buckets}", buckets)
+    table = USERS_NEWEST_FIRST
     for day in (1, 2, 3):
         activity.advance_users(warehouse, hits({1: [1, 3], 2: [2]}), march(day), newest_first=True)
     previous, late = rows_of(warehouse.read(table)), hits({1: [2], 2: [2], 3: [3, 4]})

@@ -302,8 +302,8 @@ def test_a_small_batch_writes_only_its_own_users_and_layers_are_compacted(
         user_activity.apply_batch(warehouse, events(1, batch_id), batch_id)
         written.append(spark.read.parquet(*map(str, data_files(warehouse.root) - before)).count())
     assert written == [1, 500, 1, 1, 1, 1]
-    activity = user_activity.current_activity(warehouse)
-    assert_rows(activity.groupBy(F.size("dates_active"), "num_hits").count(), [(1, 1, 499), (6, 7, 1)])
+    users = user_activity.current_activity(warehouse).groupBy(F.size("dates_active"), "num_hits")
+    assert_rows(users.count(), [(1, 1, 499), (6, 7, 1)])
 
 
 def test_redeliveries_are_dropped_across_batches_and_restarts(warehouse, deliver, tmp_path):

@@ -37,8 +37,9 @@ def table(frame, folder):
 def test_leaders_tie_to_the_lowest_ids_and_a_win_counts_once(spark, table, folder):
     played = [(1, 2020, 7, 8, 0), (2, 2021, 7, 8, 1), (3, None, 7, 9, None)]
     table("games", "game_id season home_team_id visitor_team_id home_team_wins", played)
-    lines = [(1, 8, 2, 30), (1, 8, 2, 5), (1, 8, 5, None), (2, 7, 2, 30), (3, 9, 4, 31), (3, 7, 3, 31)]
-    table("game_details", "game_id team_id player_id pts", [*lines, (99, 7, 1, 90)])
+    lines = [(1, 8, 2, 30), (1, 8, 2, 5), (1, 8, 5, None), (2, 7, 2, 30)]
+    lines += [(3, 9, 4, 31), (3, 7, 3, 31), (99, 7, 1, 90)]
+    table("game_details", "game_id team_id player_id pts", lines)
     expected = [
         ("player_team", 3, 7, None, 31.0),
         ("player_season", 2, None, 2020, 30.0),
@@ -51,7 +52,8 @@ def test_a_line_gets_the_class_of_the_latest_season_up_to_its_own(spark, table,
     seasons = [("A", 2001, 20), ("A", 2003, 20.5), ("A", 2003, 1), ("B", 2001, 10)]
     table("player_seasons", "player_name season pts", seasons)
     table("games", "game_id season", [(0, 2000), (2, 2002), (2, 2003), (3, 2003), (4, 2023)])
-    lines = [(game, 1, "A", game * 10) for game in (0, 2, 3, 4)] + [(2, 1, "A", 1), (2, 2, "B", None)]
+    lines = [(game, 1, "A", game * 10) for game in (0, 2, 3, 4)]
+    lines += [(2, 1, "A", 1), (2, 2, "B", None)]
     table("game_details", "game_id player_id player_name pts", lines)
     expected = [
         (2000, None, 1, 1, 0.0),
@@ -133,7 +135,8 @@ def test_a_hit_is_late_from_exactly_fifteen_seconds_after_its_window(spark, tabl
 def test_lift_with_a_pooled_z_and_a_welch_t(spark, table, folder):
     def users(in_test: bool) -> list[int]:
         digests = ((n, hashlib.md5(b"button_color_v3:%d" % n).hexdigest()) for n in count())
-        return list(islice((n for n, d in digests if (int(d[:8], 16) % 10000 >= 5000) == in_test), 4))
+        chosen = (n for n, digest in digests if (int(digest[:8], 16) % 10000 >= 5000) == in_test)
+        return list(islice(chosen, 4))
 
     # Per user: seconds from exposure to sign-up, of which 0 is not later, and later active days.
     behaviour = [(1, 0), (0, 0), (-1, 1), (0, 1), (1, 1), (1, 1), (1, 3), (0, 3)]
