@@ -10,6 +10,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from itertools import groupby
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -78,11 +79,11 @@ OPTION_TYPES = {
 FLAGS = {"tables": "--buckets"}
 
 
-def commands() -> dict[str, Callable]:
-    """The public functions of ``MODULES`` that can be run from their options alone."""
+def commands(modules: Sequence[ModuleType] = MODULES) -> dict[str, Callable]:
+    """The public functions of ``modules`` that can be run from their options alone."""
     return {
         name: function
-        for module in MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -99,25 +100,25 @@ def _is_runnable(function: Callable) -> bool:
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = MODULES) -> argparse.ArgumentParser:
     """A parser with a subcommand for each of the ``commands``."""
     parser = argparse.ArgumentParser(
         prog="tallyhouse",
         description="Run a job, which works on a warehouse, or a report on the raw tables.",
-        epilog=_catalogue(),
+        epilog=_catalogue(modules),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND", help="one of those below")
-    for name, function in commands().items():
+    for name, function in commands(modules).items():
         command = subparsers.add_parser(name, description=inspect.getdoc(function))
         command.set_defaults(function=function)
         _add_options(command, function)
     return parser
 
 
-def _catalogue() -> str:
+def _catalogue(modules: Sequence[ModuleType]) -> str:
     lines = []
-    for module, functions in groupby(commands().values(), inspect.getmodule):
+    for module, functions in groupby(commands(modules).values(), inspect.getmodule):
         lines += ["", inspect.getdoc(module).splitlines()[0]]
         lines += [f"  {f.__name__:<28} {inspect.getdoc(f).splitlines()[0]}" for f in functions]
     return "\n".join(lines)
@@ -167,9 +168,9 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
             print(result)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = MODULES) -> None:
     """Parse the command line, start a session and run the command."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(modules).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     run(build_session(f"tallyhouse {options.function.__name__}"), options)
