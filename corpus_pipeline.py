@@ -22,7 +22,7 @@ from tallyhouse.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what scores 0.5 or more under a model fitted on ``labels``. Null texts score as empty."""
+    """Drop what scores 0.5 or more under a model fitted on ``labels``. Null scores as empty."""
     return drop_toxic(docs, fit_toxicity(docs, training_labels(spark, sf_dir)))
 
 
