@@ -53,7 +53,7 @@ def union(*parts: Transducer) -> Transducer:
 
     def arcs(state: tuple[int, Hashable], role: Role) -> list[Arc]:
         part, inner = state
-        return [((part, to), output, weight) for to, output, weight in parts[part].arcs(inner, role)]
+        return [((part, to), *rest) for to, *rest in parts[part].arcs(inner, role)]
 
     starts = [(number, start) for number, part in enumerate(parts) for start in part.starts]
     return Transducer(starts, arcs, lambda state: parts[state[0]].is_final(state[1]))

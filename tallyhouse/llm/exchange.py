@@ -29,7 +29,7 @@ type Records = np.ndarray
 
 @dataclass(frozen=True)
 class Exchange:
-    """Brings records with equal ``key(records)`` together, at one of ``fan ** levels`` addresses."""
+    """Unites records with equal ``key(records)`` at one of ``fan ** levels`` addresses."""
 
     key: Callable[[Records], np.ndarray]
     fan: int

@@ -192,7 +192,8 @@ FORMATS = (
     _alphanumeric("access_key", r"A[KS]IA[0-9A-Z]{16}", "(?<=^....).+"),
     _alphanumeric(
         "secret",
-        r"""(?i:password|passwd|secret|token|api_key) ?[=:] ?["']?(?=[A-Za-z_-]{0,127}\d)[\w-]{8,256}""",
+        r"""(?i:password|passwd|secret|token|api_key) ?[=:] ?["']?"""
+        r"(?=[A-Za-z_-]{0,127}\d)[\w-]{8,256}",
         r"[\w-]+$",
     ),
     Format(

@@ -94,7 +94,8 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     key = spark.conf.get(KEY_SETTING, TRIAL_KEY)
     result = pseudonymise(read_table(spark, data_dir, "documents"), key, mistyped_cards=True)
     kinds = F.array_join(F.array_sort(F.array_distinct("kinds")), ",").alias("kinds")
-    return result.select("doc_id", "text", F.size("kinds").cast("bigint").alias("n_replaced"), kinds)
+    count = F.size("kinds").cast("bigint").alias("n_replaced")
+    return result.select("doc_id", "text", count, kinds)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

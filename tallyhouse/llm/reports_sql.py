@@ -53,7 +53,7 @@ windows AS (
 ), hits AS (
     SELECT doc_id, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,
         string_agg(DISTINCT item, ',' ORDER BY item) AS items
-    FROM (SELECT *, unnest(range(at_, at_ + size)) AS place FROM runs JOIN windows USING (size, run))
+    FROM runs JOIN windows USING (size, run), unnest(range(at_, at_ + size)) covered(place)
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,

@@ -94,8 +94,8 @@ def repeated_spans(
 
 def _fragments(texts: DataFrame, window: int, groups: int, fingerprint_bits: int) -> DataFrame:
     """The repeated paths, in pieces that stay within one stretch of one document."""
-    by_edge = Exchange.among(groups, key=lambda records: records[0])
-    by_place = Exchange.among(groups, key=lambda records: (records[0] << 24) + records[1] // STRETCH)
+    by_edge = Exchange.among(groups, key=lambda fields: fields[0])
+    by_place = Exchange.among(groups, key=lambda fields: (fields[0] << 24) + fields[1] // STRETCH)
 
     def send_edges(batch: pa.RecordBatch) -> Columns:
         words, doc_ids = Words.of(batch["text"]), batch["doc_id"].to_numpy()
@@ -103,7 +103,8 @@ def _fragments(texts: DataFrame, window: int, groups: int, fingerprint_bits: int
         hashes = words.window_hashes(words.first[text] + start, window) >> (64 - fingerprint_bits)
         edges = np.stack([hashes.view(np.int64), doc_ids[text], start])
         repeats, is_first = _link_repeats(edges)
-        return by_edge.send(zlib.crc32(doc_ids), edges.compress(is_first, axis=1), _compact(repeats))
+        unlinked = edges.compress(is_first, axis=1)
+        return by_edge.send(zlib.crc32(doc_ids), unlinked, _compact(repeats))
 
     def link(inbox: Inbox) -> Columns:
         repeats, _ = _link_repeats(inbox.records(EDGE_FIELDS))
@@ -126,8 +127,9 @@ def _link_repeats(edges: Records) -> tuple[Records, np.ndarray]:
     previous = np.full(len(label), -1)
     previous[shared[1:][follows]] = shared[:-1][follows]
     repeat = np.flatnonzero(previous >= 0)
-    source, one = previous[repeat], np.ones_like(repeat)
-    fragments = np.stack([doc[repeat], start[repeat], one, doc[source], start[source] - start[repeat]])
+    source = previous[repeat]
+    shift = start[source] - start[repeat]
+    fragments = np.stack([doc[repeat], start[repeat], np.ones_like(repeat), doc[source], shift])
     return fragments, previous < 0
 
 
@@ -165,8 +167,8 @@ def _rematched(texts: DataFrame, refuted: DataFrame, window: int) -> DataFrame:
     but does repeat something, then an earlier copy of it is next to a stranger too.
     """
     start = F.explode(F.sequence("start", F.col("stop") - window)).alias("start")
-    windows = _both_ends(refuted).select("doc_id", start).withColumn("stop", F.col("start") + window)
-    digests = keep(_digests(texts, windows))
+    starts = _both_ends(refuted).select("doc_id", start)
+    digests = keep(_digests(texts, starts.withColumn("stop", F.col("start") + window)))
     earliest = digests.groupBy("digest").agg(F.min(F.struct(*OWN)).alias("source"))
     repeats = attach(digests, earliest, ["digest"]).where(F.struct(*OWN) > F.col("source"))
     return repeats.select(*OWN, "source.*").toDF(*OWN, *SOURCE)

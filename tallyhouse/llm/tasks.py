@@ -1,11 +1,8 @@
 """Running Arrow code in Spark tasks, on slices of bounded size, and keeping what it gives."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import tallyhouse
-from tallyhouse.scratch import scratch_folder, stage
+from tallyhouse.scratch import stage
 from tallyhouse.session import SHUFFLE_PARTITIONS, setting
-from tallyhouse.sources.folders import Folder
+from tallyhouse.shipping import ship_package
 
 SLICE_BYTES = 4 * 2**20
-PACKAGE_ARCHIVE = "tallyhouse-package.zip"
 FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The columns of a result, in the order of its schema: Arrow arrays, numpy arrays or lists.
@@ -107,21 +102,6 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
 
 def _batch_maker(spark: SparkSession, schema: str) -> Callable[[Columns], pa.RecordBatch]:
     """A function for tasks that turns columns into a batch. No columns stand for no rows."""
-    _ship_package(spark)
+    ship_package(spark)
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return lambda columns: pa.record_batch(list(columns) or [[]] * len(fields), schema=fields)
-
-
-def _ship_package(spark: SparkSession) -> None:
-    """Let executors import a package that was run from its source folder and not installed."""
-    root = Path(tallyhouse.__file__).parent
-    shipped = any(file.endswith(PACKAGE_ARCHIVE) for file in spark.sparkContext.listFiles)
-    if shipped or not root.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in root.rglob("*.py"):
-            archive.writestr(source.relative_to(root.parent).as_posix(), source.read_bytes())
-    folder = Folder(spark, scratch_folder(spark))
-    folder.write_bytes(PACKAGE_ARCHIVE, content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.uri()}/{PACKAGE_ARCHIVE}")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import pfor
 from tallyhouse.llm.tables import identified_texts
-from tallyhouse.llm.tasks import Columns, map_tasks, slices
+from tallyhouse.llm.tasks import Columns, map_tasks, slices, transposed
 from tallyhouse.llm.token_ids import ENCODE_BYTES, Encoder, id_bytes
 from tallyhouse.llm.tokenizer_files import shared_tokenizer
 from tallyhouse.llm.words import offsets_of
@@ -45,8 +45,9 @@ def write_tokens(
         offset = 0
         for rows in (rows for batch in batches for rows in slices(batch, "text", ENCODE_BYTES)):
             ids, starts = load().encode(rows["text"], end_id)
-            documents = [rows["doc_id"].to_numpy()], [np.diff(starts)]
-            yield [rows["part"][:1], [offset], [len(ids)], *documents, [pfor.encode(ids, percentile)]]
+            place = rows["part"][0].as_py(), offset, len(ids)
+            documents = rows["doc_id"].to_numpy(), np.diff(starts)
+            yield transposed([(*place, *documents, pfor.encode(ids, percentile))])
             offset += len(ids)
 
     ordered = identified_texts(docs).sort("doc_id").withColumn("part", F.spark_partition_id())
@@ -87,7 +88,8 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
             yield [[first], id_bytes(ids, np.array([0, len(ids)]))]
 
     overlaps = (F.col("start") < stop) & (F.col("start") + F.col("n_tokens") > start)
-    return map_tasks(_placed_segments(spark, path).where(overlaps), runs, "start bigint, ids binary")
+    segments = _placed_segments(spark, path).where(overlaps)
+    return map_tasks(segments, runs, "start bigint, ids binary")
 
 
 def _segments(spark: SparkSession, path: str) -> DataFrame:

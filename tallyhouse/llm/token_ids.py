@@ -1,6 +1,7 @@
 """Token ids from the tokenizers library, which sees each distinct word only once per worker."""
 
 import json
+from functools import partial
 from itertools import batched, chain
 
 import numpy as np
@@ -46,8 +47,8 @@ class Encoder:
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _from_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encode = self._tokenizer.encode
-        ids = [np.array(encode(t, add_special_tokens=False).ids, ID_TYPE) for t in texts.to_pylist()]
+        encode = partial(self._tokenizer.encode, add_special_tokens=False)
+        ids = [np.array(encode(text).ids, ID_TYPE) for text in texts.to_pylist()]
         return np.concatenate(ids), offsets_of([len(of_text) for of_text in ids])
 
     def _from_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -26,7 +26,7 @@ BETWEEN_PIECES, IN_WORD, IN_PUNCTUATION, IN_CONTRACTION = range(4)
 # Normalised text is in lower case, so a capital is free to stand for a special token.
 SPECIAL_TOKEN = "S"
 # Below the combining marks, composition changes nothing and all libraries agree on case.
-BEYOND_LATIN = re.compile("[^\x00-˿]")
+BEYOND_LATIN = re.compile(r"[^\x00-\u02ff]")
 
 CACHED_TRANSITIONS = 2**19
 CACHED_WORDS = 2**18

@@ -82,7 +82,7 @@ class ClauseReader:
     def _suspect_clauses(self, text: str) -> list[str]:
         """The grammar accepts no clause without a word that begins like a term."""
         spotted = self._spotter.iter(text) if self._terms else ()
-        places = [end for end, length in spotted if end < length or not text[end - length].isalnum()]
+        places = [end for end, size in spotted if end < size or not text[end - size].isalnum()]
         if not places:
             return []
         ends = [0, *(match.end() for match in CLAUSE_END.finditer(text))]

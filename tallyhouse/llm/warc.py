@@ -77,7 +77,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                 stream = io.BufferedReader(pa.BufferReader(content.as_buffer()))
                 if stream.peek(len(GZIP_MAGIC)).startswith(GZIP_MAGIC):
                     stream = gzip.open(stream)
-                rows = ((name, place, *record) for place, record in enumerate(parse_records(stream)))
+                rows = ((name, n, *record) for n, record in enumerate(parse_records(stream)))
                 yield from map(transposed, batched(rows, RECORDS_PER_BATCH))
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")

@@ -102,7 +102,7 @@ def list_pages(records: DataFrame) -> DataFrame:
         )
     )
     is_response, measures = F.col("record_type") == "response", ["payload_bytes", "payload_digest"]
-    holders = found.where(is_response).select("holder", F.col("page_id").alias("original"), *measures)
+    holders = found.where(is_response).selectExpr("holder", "page_id AS original", *measures)
     refers_to = F.when(~is_response, F.col("original")).alias("refers_to")
     resolved = attach(found.drop(*measures), holders, ["holder"], "left")
     return resolved.select("page_id", *measures, "record_type", refers_to, "url")

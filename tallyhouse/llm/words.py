@@ -61,7 +61,8 @@ class Words:
         spaced = pc.binary_join_element_wise(texts.cast(pa.binary()).fill_null(b""), b"", b" ")
         joined, origins = text_bytes(spaced)
         data = b"".join([joined, b" " * LANE_BYTES])
-        in_word = np.frombuffer(data.translate(bytes(b not in separators for b in range(256))), bool)
+        word_bytes = bytes(byte not in separators for byte in range(256))
+        in_word = np.frombuffer(data.translate(word_bytes), bool)
         return cls(data, origins, np.flatnonzero(np.diff(in_word, prepend=False)))
 
     @property

@@ -9,8 +9,10 @@ COLUMNS = "doc_id bigint, text string"
 
 TRICKY_PIECES = (
     *("'", "s", "t", "r", "e", "v", "l", "d", "m", "a", "aaaa", "The", "ing", "1", "!", "."),
-    *(" ", "  ", "\n", "\t", "\x00", "\x1c", "\x85", " ", " ", " ", "　"),
-    *("é", "é", "İ", "Σ", "ß", "٣", "中", "😀"),
+    *(" ", "  ", "\n", "\t", "\x00", "\x1c", "\x85", "\N{NO-BREAK SPACE}", "\N{LINE SEPARATOR}"),
+    *("\N{OGHAM SPACE MARK}", "\N{MEDIUM MATHEMATICAL SPACE}", "\N{IDEOGRAPHIC SPACE}"),
+    *("\N{MONGOLIAN VOWEL SEPARATOR}", "\N{ZERO WIDTH SPACE}", "\N{COMBINING ACUTE ACCENT}"),
+    *("\N{ANGSTROM SIGN}", "é", "İ", "Σ", "ß", "٣", "中", "😀"),
     *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>"),
 )
 

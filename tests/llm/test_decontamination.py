@@ -45,7 +45,8 @@ def test_every_occurrence_of_every_window_is_found(seed):
     items = [(str(n), prose(draw.random(), draw.randrange(14), vocabulary)) for n in range(8)]
     texts = [prose(draw.random(), draw.randrange(60), vocabulary + 1) for _ in range(10)]
     index = ItemIndex(pa.table(list(map(list, zip(*items))), ["item_id", "text"]), window)
-    expected = {(n, *hit) for n, text in enumerate(texts) for hit in occurrences(text, items, window)}
+    found = (occurrences(text, items, window) for text in texts)
+    expected = {(number, *hit) for number, hits in enumerate(found) for hit in hits}
     assert set(index.occurrences(Words.of(pa.array(texts)))) == expected
 
 

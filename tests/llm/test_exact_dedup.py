@@ -20,7 +20,8 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
     for doc_id, text in folded:
         ids = [other for other, same in folded if same == text]
         keep_id = max((other for other in ids if other is not None), default=None)
-        result.append((doc_id, keep_id, len(ids), doc_id == keep_id, hashlib.sha256(text).hexdigest()))
+        digest = hashlib.sha256(text).hexdigest()
+        result.append((doc_id, keep_id, len(ids), doc_id == keep_id, digest))
     return result
 
 

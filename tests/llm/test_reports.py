@@ -39,7 +39,8 @@ def texts(sql):
 def test_report_matches_its_sql(spark, folder, sql, name):
     result = getattr(reports, name)(spark, folder).toArrow()
     expected = sql(getattr(reports_sql, name.upper())).to_arrow_table()
-    assert (result.schema.names, result.schema.types) == (expected.schema.names, expected.schema.types)
+    assert result.schema.names == expected.schema.names
+    assert result.schema.types == expected.schema.types
     assert_rows(result, rows_of(expected))
 
 

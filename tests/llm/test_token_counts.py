@@ -45,7 +45,8 @@ def test_chunks_cut_anywhere_compose_to_the_library_count(transducer, library_co
 
 def test_every_latin_character_is_read_as_the_library_reads_it(transducer, library_count):
     for text in (f"a{chr(code)}{chr(code)}b" for code in range(0x380)):
-        assert transducer.run(START, transducer.normalise(text) + " ") == (START, library_count(text))
+        outcome = transducer.run(START, transducer.normalise(text) + " ")
+        assert outcome == (START, library_count(text))
 
 
 @pytest.mark.parametrize("unit", ["a", "ha", "!", "中", "internationalization"])
