@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.minhash import Banding, consensus, ngram_sets, overlaps, similarities
-from tallyhouse.llm.tables import identified_texts
+from tallyhouse.llm.tables import identified_texts, sift
 from tallyhouse.llm.tasks import Columns, keep, map_groups, map_tasks, map_texts
 from tallyhouse.operators.connectivity import connected_components, least_connected
 from tallyhouse.operators.joins import attach
@@ -123,9 +123,9 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     Rows without a ``doc_id`` stay, and so do all rows of a ``doc_id`` that stays.
     """
-    dropped = similarity_classes(docs, similarity).where(~F.col("kept")).select("doc_id")
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    return rows.join(keep(dropped), "doc_id", "left_anti").select("row.*")
+    dropped = keep(similarity_classes(docs, similarity).where(~F.col("kept")).select("doc_id"))
+    suspects, others = sift(docs.select("doc_id", F.struct("*").alias("row")), dropped, "doc_id")
+    return suspects.join(dropped, "doc_id", "left_anti").unionByName(others).select("row.*")
 
 
 def _candidates(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
@@ -153,8 +153,8 @@ def _candidates(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, Dat
         .join(sets.select("set_id", "copies", "ngrams"), "set_id")
     )
     members = attach(signed.select("doc_id", "digest"), sets, ["digest"])
-    candidates = keep(pivots.join(texts.toDF("set_id", "text"), "set_id"))
-    return members.select("doc_id", "set_id", "copies"), candidates
+    wanted, _ = sift(texts.toDF("set_id", "text"), pivots, "set_id")
+    return members.select("doc_id", "set_id", "copies"), keep(pivots.join(wanted, "set_id"))
 
 
 def _cores(candidates: DataFrame, similarity: Similarity) -> DataFrame:

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sources.raw import raw_path
 
+# A filter on ids has at most this many words of 64 bits, however many ids there are.
+FILTER_WORDS = 2**22
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``documents``, ``pages``, ``labels`` or ``benchmark``, with any columns it has."""
@@ -34,3 +37,18 @@ def one_row_per_id(rows: DataFrame, key: str, *values: Column) -> DataFrame:
 def identified_texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and a never-null ``text``, under the rules of ``one_row_per_id``."""
     return one_row_per_id(docs, "doc_id", or_empty())
+
+
+def sift(rows: DataFrame, ids: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, the rows whose ``key`` may be among ``ids``, and all the others.
+
+    Only the first need take part in a join with the ids. What is broadcast is a Bloom filter of
+    bounded size: with billions of ids it merely lets more rows through.
+    """
+    hashed = F.xxhash64(F.col(key).cast("bigint"))
+    word = F.pmod(F.shiftright(hashed, 6), FILTER_WORDS).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(hashed, 64).cast("int"))
+    bloom = ids.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    probed = rows.select("*", word).join(F.broadcast(bloom), "_word", "left")
+    is_set = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+    return probed.where(is_set).select(*rows.columns), probed.where(~is_set).select(*rows.columns)
