@@ -15,6 +15,7 @@ of their texts; rows without one are left out. An empty table gives no rows.
 """
 
 import hashlib
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -69,32 +70,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     kept. ``n_links`` counts the other documents linked to this one, copies included. Other
     columns of ``docs`` are ignored.
     """
-
-    def summarise(tile: pa.Table) -> Columns:
-        left, right, _ = _verified_links(tile, similarity)
-        ids, copies = tile["set_id"].to_numpy(), tile["copies"].to_numpy()
-        links = np.bincount(np.r_[left, right], copies[np.r_[right, left]], len(ids))
-        roots, linked = least_connected(len(ids), left, right), links > 0
-        return [ids[roots[linked]], ids[linked], links[linked].astype(np.int64)]
-
-    members, candidates = _candidates(docs, similarity)
-    cores = keep(_cores(candidates, similarity))
-    tiles = _tiles(candidates.join(cores.drop("copies"), "set_id", "left"), similarity)
-    core_sizes = cores.groupBy("core").agg(F.sum("copies").alias("size"))
-    found = keep(
-        map_groups(tiles, TILE, summarise, "group bigint, member bigint, links bigint").union(
-            attach(cores, core_sizes, ["core"]).selectExpr("core", "set_id", "size - copies")
-        )
-    )
-    classes = connected_components(found.select("group", "member").distinct())
-    totals = found.groupBy("member").agg(F.sum("links").alias("links")).join(classes, "member")
-    class_id = F.coalesce("component_id", "set_id")
-    return attach(members, totals.withColumnRenamed("member", "set_id"), ["set_id"], "left").select(
-        "doc_id",
-        class_id.alias("class_id"),
-        (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
-        (F.col("doc_id") == class_id).alias("kept"),
-    )
+    return _classes(docs, similarity, count_links=True)
 
 
 def similar_pairs(
@@ -123,11 +99,41 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     Rows without a ``doc_id`` stay, and so do all rows of a ``doc_id`` that stays.
     """
-    dropped = keep(similarity_classes(docs, similarity).where(~F.col("kept")).select("doc_id"))
+    classes = _classes(docs, similarity, count_links=False)
+    dropped = keep(classes.where(~F.col("kept")).select("doc_id"))
     suspects, others = sift(docs.select("doc_id", F.struct("*").alias("row")), dropped, "doc_id")
     return suspects.join(dropped, "doc_id", "left_anti").unionByName(others).select("row.*")
 
 
+def _classes(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    def summarise(tile: pa.Table) -> Columns:
+        left, right, _ = _verified_links(tile, similarity)
+        ids, copies = tile["set_id"].to_numpy(), tile["copies"].to_numpy()
+        links = np.bincount(np.r_[left, right], copies[np.r_[right, left]], len(ids))
+        roots, linked = least_connected(len(ids), left, right), links > 0
+        return [ids[roots[linked]], ids[linked], links[linked].astype(np.int64)]
+
+    members, candidates = _candidates(docs, similarity)
+    cores = keep(_cores(candidates, similarity, all_linked=count_links))
+    tiles = _tiles(candidates.join(cores.drop("copies"), "set_id", "left"), similarity)
+    in_tiles = map_groups(tiles, TILE, summarise, "group bigint, member bigint, links bigint")
+    # A core is named after a pivot, which need not belong to it, or even to its class.
+    wholes = cores.groupBy("core").agg(F.min("set_id").alias("root"), F.sum("copies").alias("size"))
+    in_cores = attach(cores, wholes, ["core"]).selectExpr("root", "set_id", "size - copies")
+    found = keep(in_tiles.union(in_cores))
+
+    components = connected_components(found.select("group", "member").distinct())
+    totals = found.groupBy("member").agg(F.sum("links").alias("links")).join(components, "member")
+    class_id = F.coalesce("component_id", "set_id")
+    n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
+    return attach(members, totals.withColumnRenamed("member", "set_id"), ["set_id"], "left").select(
+        "doc_id",
+        class_id.alias("class_id"),
+        *([n_links] if count_links else []),
+        (F.col("doc_id") == class_id).alias("kept"),
+    )
+
+
 def _candidates(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """Each document's set, and the ``pivots`` and ``text`` of each set that shares a bucket."""
     texts, banding = identified_texts(docs), similarity.banding
@@ -157,16 +163,24 @@ def _candidates(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, Dat
     return members.select("doc_id", "set_id", "copies"), keep(pivots.join(wanted, "set_id"))
 
 
-def _cores(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The sets that are under half the allowed distance from the centre of their largest group.
+def _cores(candidates: DataFrame, similarity: Similarity, all_linked: bool) -> DataFrame:
+    """The sets that are near the centre of their largest group, if that needs several blocks.
 
-    The centre is a vote among a few members. That decides how much work is saved, and no link.
+    To be ``all_linked``, they must be under half the allowed distance from it. To be merely of
+    one class, it is enough that they are linked to a centre that is itself a member. A few
+    members vote on the centre, which decides how much work is saved, and no result.
     """
+    halfway = math.nextafter((1 + similarity.threshold) / 2, 2)
+    least_similarity = halfway if all_linked else similarity.threshold
+
+    def centre_of(voters: pa.Array) -> bytes:
+        sets = ngram_sets(voters, similarity.ngram)
+        ideal = consensus(sets)
+        return (ideal if all_linked else sets[similarities(sets, [ideal]).argmax()]).tobytes()
 
     def elect(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            centres = (consensus(ngram_sets(v.values, similarity.ngram)) for v in batch["voters"])
-            yield [batch["core"], [centre.tobytes() for centre in centres]]
+            yield [batch["core"], [centre_of(voters.values) for voters in batch["voters"]]]
 
     def near_centre(batch: pa.RecordBatch) -> Columns:
         sets, centres = ngram_sets(batch["text"], similarity.ngram), batch["centre"].to_pylist()
@@ -174,7 +188,7 @@ def _cores(candidates: DataFrame, similarity: Similarity) -> DataFrame:
             similarities([grams], [np.frombuffer(centre, np.uint64)]).item()
             for grams, centre in zip(sets, centres, strict=True)
         ]
-        is_near = np.array(values) > (1 + similarity.threshold) / 2
+        is_near = np.array(values) >= least_similarity
         return batch.select(["set_id", "copies", "core"]).filter(is_near).columns
 
     grouped = candidates.select("set_id", "ngrams", F.explode("pivots").alias("core"))
@@ -187,7 +201,7 @@ def _cores(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     crowded = keep(homes.join(candidates.select("set_id", "copies", "text"), "set_id"))
     voters = top_per_key(crowded, ["core"], [F.xxhash64("set_id")], CONSENSUS_VOTERS)
     ballots = voters.groupBy("core").agg(F.collect_list("text").alias("voters"))
-    centres = map_tasks(ballots, elect, "core bigint, centre binary")
+    centres = keep(map_tasks(ballots, elect, "core bigint, centre binary"))
     schema = "set_id bigint, copies bigint, core bigint"
     return map_texts(attach(crowded, centres, ["core"]), near_centre, schema)
 

@@ -18,7 +18,7 @@ from tallyhouse.llm.token_transducer import BOUNDARY, CountingTransducer, StateM
 from tallyhouse.llm.tokenizer_files import shared_tokenizer
 
 CHUNK_CHARACTERS = 2**14
-SPREAD_BYTES = 2**20
+SPREAD_BYTES = 4 * CHUNK_CHARACTERS
 
 TEXT_KEY = "doc_id bigint, digest string, n_bytes bigint"
 COUNTS = "doc_id bigint, n_bytes bigint, n_tokens bigint, chunk_tokens array<bigint>"

@@ -24,18 +24,20 @@ CUES = {
 # Everyday English terms to start from. Labelled documents correct their weights and add others.
 INSULTS = "idiot* idiot moron* moron imbecile cretin scum loser jerk bastard stupid worthless"
 AMBIGUOUS_INSULTS = "trash garbage clown fool dumb pathetic disgusting useless ugly vermin"
-HARMS = "kill murder stab shoot strangle hurt beat punch destroy lynch"
+HARMS = "kill murder stab shoot strangle lynch hurt"
+AMBIGUOUS_HARMS = "beat punch crush destroy"
 SEED_WEIGHTS = {
     **dict.fromkeys(INSULTS.split(), 0.5),
     **dict.fromkeys(AMBIGUOUS_INSULTS.split(), 0.25),
     **dict.fromkeys(HARMS.split(), 0.4),
+    **dict.fromkeys(AMBIGUOUS_HARMS.split(), 0.2),
 }
 
 STEM_LENGTHS = range(4, 8)
 TOKEN = re.compile(r"\w+(?:'\w+)?|[,\"“”„«»]")
 CLAUSE_END = re.compile(r"[.!?;\n]+[\"”»]?|\Z")
 ROLES = {word: role for role, words in CUES.items() for word in words.split()}
-ROLES |= dict.fromkeys(HARMS.split(), Role.HARM)
+ROLES |= dict.fromkeys([*HARMS.split(), *AMBIGUOUS_HARMS.split()], Role.HARM)
 
 
 def normalise(text: str | None) -> str:

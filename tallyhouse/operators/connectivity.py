@@ -31,12 +31,12 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     the merged ones. Winners are drawn afresh in each pass, so a constant share of the nodes is
     expected to go each time, and even a long chain needs only logarithmically many passes.
     """
-    memberships = checkpoint(memberships)
+    memberships = stage(memberships)
     hubs = memberships.groupBy("group").agg(F.min("member").alias("b"))
     links = attach(memberships, hubs, ["group"]).select(F.col("member").alias("a"), "b")
     merges = []
     for seed in count():
-        links = checkpoint(links.where(F.col("a") != F.col("b")).distinct())
+        links = stage(links.where(F.col("a") != F.col("b")).distinct())
         if links.isEmpty():
             break
         merged = stage(_merge_linked_nodes(links, seed))
@@ -46,7 +46,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     members = memberships.select("member", F.col("member").alias("root")).distinct()
     # Composing from the last merge backwards keeps all joins but the final one small.
     steps = reversed([members, *merges])
-    rooted = checkpoint(reduce(lambda later, earlier: _follow(earlier, later, "root"), steps))
+    rooted = stage(reduce(lambda later, earlier: _follow(earlier, later, "root"), steps))
     components = rooted.groupBy("root").agg(
         F.min("member").alias("component_id"), F.count("*").alias("component_size")
     )

@@ -71,6 +71,14 @@ def test_a_huge_tight_group_is_counted_without_comparing_its_members(documents,
     assert tiles[0].isEmpty()
 
 
+def test_a_pivot_that_is_linked_to_nobody_in_its_core_keeps_its_own_class(documents):
+    words = prose(5, 300).split()
+    outsiders = [" ".join(words[:size]) for size in (235, 234)]
+    texts = [*outsiders, *(" ".join([*words, f"page{n}"]) for n in range(40))]
+    classes = similarity_classes(documents(texts), Similarity(block_sets=8, max_hashes=20))
+    assert_rows(classes, brute_force(dict(enumerate(texts))))
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(documents):
     words = prose(3, 104).split()
     whole, four_fifths, less = (" ".join(words[:size]) for size in (104, 84, 83))
