@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import attach, stack
-from tallyhouse.scratch import checkpoint, stage
+from tallyhouse.scratch import checkpoint, stage, stage_result
 from tallyhouse.shipping import ship_package
 
 # A task merges this many Arrow batches at a time: two million links at Spark's default size.
@@ -31,6 +31,15 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     the merged ones. Winners are drawn afresh in each pass, so a constant share of the nodes is
     expected to go each time, and even a long chain needs only logarithmically many passes.
     """
+    rooted = stage_result(lambda: _roots(memberships))
+    components = rooted.groupBy("root").agg(
+        F.min("member").alias("component_id"), F.count("*").alias("component_size")
+    )
+    return attach(rooted, components, ["root"]).drop("root")
+
+
+def _roots(memberships: DataFrame) -> DataFrame:
+    """Each ``member`` with the ``root`` that its whole component was merged into."""
     memberships = stage(memberships)
     hubs = memberships.groupBy("group").agg(F.min("member").alias("b"))
     links = attach(memberships, hubs, ["group"]).select(F.col("member").alias("a"), "b")
@@ -46,11 +55,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     members = memberships.select("member", F.col("member").alias("root")).distinct()
     # Composing from the last merge backwards keeps all joins but the final one small.
     steps = reversed([members, *merges])
-    rooted = stage(reduce(lambda later, earlier: _follow(earlier, later, "root"), steps))
-    components = rooted.groupBy("root").agg(
-        F.min("member").alias("component_id"), F.count("*").alias("component_size")
-    )
-    return attach(rooted, components, ["root"]).drop("root")
+    return reduce(lambda later, earlier: _follow(earlier, later, "root"), steps)
 
 
 def least_connected(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders that ``stage`` has made for the innermost running ``stage_result`` of this thread.
+_STAGED: ContextVar[list[str]] = ContextVar("staged")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate results.
@@ -42,5 +47,23 @@ def stage(rows: DataFrame) -> DataFrame:
     they soon have millions of digits, and planning stalls.
     """
     folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, mode="errorifexists")
+    _STAGED.get([]).append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def stage_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``compute`` returns, and then delete the tables that it staged on the way.
+
+    Tables from before the call are never touched, and after a failure nothing is deleted.
+    """
+    on_the_way: list[str] = []
+    outer = _STAGED.set(on_the_way)
+    try:
+        rows = compute()
+    finally:
+        _STAGED.reset(outer)
+    result, spark = stage(rows), rows.sparkSession
+    for folder in map(spark._jvm.org.apache.hadoop.fs.Path, on_the_way):
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    return result
