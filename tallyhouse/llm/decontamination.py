@@ -4,7 +4,8 @@ Words are runs of ASCII letters, digits and any characters beyond ASCII, with A-
 window is ``window`` consecutive words of an item; a shorter item is one window. A word of a
 document is hit if it lies in an occurrence of a window. The items' suffix automaton is broadcast
 and the documents stream through it, so they are never shuffled. A benchmark too large for one
-automaton is split into shards, each of which takes a pass of its own.
+automaton is split into shards, each of which reads the documents once. Only their hits are stored,
+and only the documents that may have one are shuffled to meet them.
 
 Null and empty texts have no words, be they documents or items. An item without an id still hits,
 but is not listed, and an id that repeats is listed once. Every document row is judged alone and
@@ -12,7 +13,7 @@ whole, whatever its id and length. No items hit nothing, and no documents give n
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,23 +23,26 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.spans import SPANS, Span, as_spans, covered, merged, text_without
 from tallyhouse.llm.suffix_automaton import SuffixAutomaton
-from tallyhouse.llm.tables import or_empty
+from tallyhouse.llm.tables import or_empty, sift
 from tallyhouse.llm.tasks import Columns, column_function, keep
 from tallyhouse.llm.words import ASCII_NON_ALPHANUMERIC, Words
+from tallyhouse.operators.joins import attach, stack
 
 WINDOW = 10
 MAX_COVERAGE = 0.5
 SHARD_BYTES = 4 * 2**20
-OVERLAP = f"n_words bigint, n_hit bigint, spans {SPANS}, items array<string>"
+OVERLAP = f"n_words bigint, n_hit bigint, spans {SPANS}, items array<string>, longest bigint"
+TEXT_KEY = ["key", "digest"]
 
 
 def find_overlaps(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
-    """For each row: ``doc_id``, ``n_words``, ``n_hit``, the hit ``spans`` and their ``items``.
+    """For each row: ``doc_id``, ``n_words``, ``n_hit``, the hit ``spans``, ``items``, ``longest``.
 
     ``benchmark`` has an ``item_id`` and a ``text``. Item ids are given as text, in ascending
-    order. Other columns of both tables are ignored.
+    order. ``longest`` is the most hit words in a row that any one item has in that order. Other
+    columns of both tables are ignored.
     """
     rows = _with_overlap(docs.select("doc_id", "text"), benchmark, window, shard_bytes)
     return rows.select("row.doc_id", "overlap.*")
@@ -81,15 +85,15 @@ class ItemIndex:
         self._ids, self._vocabulary = items["item_id"].to_pylist(), coded.dictionary
         self._automaton = SuffixAutomaton(numbered, len(self._vocabulary), window)
 
-    def occurrences(self, words: Words) -> Iterator[tuple[int, Span, str | None]]:
-        """The text, the span in it and the item's id for every occurrence of a window."""
+    def occurrences(self, words: Words) -> Iterator[tuple[int, Span, str | None, int]]:
+        """For every occurrence of a window: the text, the span, the item and the quoted length."""
         known = pc.index_in(words.values(), value_set=self._vocabulary)
         numbers = known.fill_null(len(self._vocabulary)).to_numpy()
         for begin, end in self._automaton.candidate_runs(numbers, words.first):
             text = np.searchsorted(words.first, begin, side="right") - 1
             before = int(begin - words.first[text])
-            for start, stop, item in self._automaton.matches(numbers[begin:end].tolist()):
-                yield text, (before + start, before + stop), self._ids[item]
+            for start, stop, item, quoted in self._automaton.matches(numbers[begin:end].tolist()):
+                yield text, (before + start, before + stop), self._ids[item], quoted
 
 
 def _with_overlap(
@@ -99,34 +103,55 @@ def _with_overlap(
     items = benchmark.select(F.col("item_id").cast("string"), or_empty()).distinct()
     size = F.octet_length(F.concat_ws(" ", *items.columns))
     (total_bytes,) = items.agg(F.zeroifnull(F.sum(size))).first()
-    shards = math.ceil(total_bytes / shard_bytes) or 1
+    count = math.ceil(total_bytes / shard_bytes) or 1
+    shard = F.pmod(F.xxhash64(*items.columns), count)
+    *others, last = (items.where(shard == number) for number in range(count))
 
     rows = docs.select(F.struct("*").alias("row"))
-    so_far = F.lit(None).cast(SPANS), F.lit(None).cast("array<string>")
-    for shard in range(shards):
-        if shard:
-            rows, so_far = keep(rows), (F.col("overlap.spans"), F.col("overlap.items"))
-        extend = _extender(items.where(F.pmod(F.xxhash64(*items.columns), shards) == shard), window)
-        rows = rows.select("row", extend(F.col("row.text"), *so_far).alias("overlap"))
-    return rows
+    if others:
+        rows = _with_hits(rows, others, window)
+    else:
+        rows = rows.withColumn("hits", _no_hits())
+    return rows.select("row", _matcher(last, window)("row.text", "hits").alias("overlap"))
 
 
-def _extender(items: DataFrame, window: int) -> Callable[..., Column]:
-    """A function that adds the hits of one shard to a text's spans and items."""
+def _with_hits(rows: DataFrame, shards: Sequence[DataFrame], window: int) -> DataFrame:
+    """Add ``hits``: a text's overlap with each of the shards that hits it, or null if none does."""
+    text = F.col("row.text")
+    keyed = rows.withColumns({"key": F.xxhash64(text), "digest": F.sha2(text, 256)})
+
+    def hits_of(items: DataFrame) -> DataFrame:
+        overlap = _matcher(items, window)(text, _no_hits()).alias("overlap")
+        return keep(keyed.select(*TEXT_KEY, overlap).where(F.col("overlap.n_hit") > 0).distinct())
+
+    hits = stack(*map(hits_of, shards))
+    per_text = hits.groupBy(*TEXT_KEY).agg(F.collect_list("overlap").alias("hits"))
+    suspects, clean = sift(keyed, hits, "key")
+    return stack(attach(suspects, per_text, TEXT_KEY, "left"), clean)
+
+
+def _matcher(items: DataFrame, window: int) -> Callable[..., Column]:
+    """A function that gives a text's overlap with one shard, united with its hits by others."""
     spark = items.sparkSession
     index = spark.sparkContext.broadcast(ItemIndex(items.toArrow(), window))
 
-    def extend(texts: pa.Array, earlier_spans: pa.Array, earlier_items: pa.Array) -> Columns:
-        words = _words(texts)
-        spans = [set(as_spans(found)) for found in earlier_spans.to_pylist()]
-        ids = [set(found or ()) for found in earlier_items.to_pylist()]
-        for text, span, item_id in index.value.occurrences(words):
+    def overlaps(texts: pa.Array, other_hits: pa.Array) -> Columns:
+        words, known = _words(texts), [hits or () for hits in other_hits.to_pylist()]
+        spans = [{span for hit in hits for span in as_spans(hit["spans"])} for hits in known]
+        ids = [{item_id for hit in hits for item_id in hit["items"]} for hits in known]
+        longest = [max((hit["longest"] for hit in hits), default=0) for hits in known]
+        for text, span, item_id, quoted in index.value.occurrences(words):
             spans[text].add(span)
             ids[text].add(item_id)
-        spans = list(map(merged, spans))
-        return [words.counts, list(map(covered, spans)), spans, [sorted(s - {None}) for s in ids]]
+            longest[text] = max(longest[text], quoted)
+        spans, listed = list(map(merged, spans)), [sorted(found - {None}) for found in ids]
+        return [words.counts, list(map(covered, spans)), spans, listed, longest]
+
+    return column_function(spark, overlaps, OVERLAP)
+
 
-    return column_function(spark, extend, OVERLAP)
+def _no_hits() -> Column:
+    return F.lit(None).cast(f"array<struct<{OVERLAP}>>")
 
 
 def _words(texts: pa.Array) -> Words:

@@ -24,6 +24,7 @@ class SuffixAutomaton:
 
     def __init__(self, items: Sequence[Sequence[int]], vocabulary: int, window: int):
         arcs, links, lengths = _build(items)
+        self._window = window
         self._link, self._length = np.array(links, np.int32), np.array(lengths, np.int32)
         self._first_arc = offsets_of([len(of_state) for of_state in arcs])
         in_order = (arc for of_state in arcs for arc in sorted(of_state.items()))
@@ -71,8 +72,12 @@ class SuffixAutomaton:
         stops, earliest = np.unique(stop[viable], return_index=True)
         return zip(viable[earliest].tolist(), stops.tolist(), strict=True)
 
-    def matches(self, words: Sequence[int]) -> Iterator[tuple[int, int, int]]:
-        """The start, the stop and the item's number for every occurrence of every window."""
+    def matches(self, words: Sequence[int]) -> Iterator[tuple[int, int, int, int]]:
+        """For every occurrence of every window: its start, its stop, the item, and a length.
+
+        That is of the longest quotation which ends with the window. A quotation is a run of words
+        of any one item that is at least a window long, or a shorter item as a whole.
+        """
         link, nearest, first, sizes, items = map(
             memoryview,
             (self._link, self._nearest, self._first_window, self._window_size, self._window_item),
@@ -80,8 +85,9 @@ class SuffixAutomaton:
         for stop, (state, matched) in enumerate(self._walk(words), start=1):
             while (state := nearest[state]) != NONE:
                 for entry in range(first[state], first[state + 1]):
-                    if sizes[entry] <= matched:
-                        yield stop - sizes[entry], stop, items[entry]
+                    if (size := sizes[entry]) <= matched:
+                        quoted = matched if matched >= self._window else size
+                        yield stop - size, stop, items[entry], quoted
                 state = link[state]
 
     def _walk(self, words: Sequence[int]) -> Iterator[tuple[int, int]]:

@@ -28,13 +28,21 @@ def occurrences(text: str | None, items: list[tuple], window: int) -> set[tuple]
     return found
 
 
+def longest_quotation(text: str | None, items: list[tuple], window: int) -> int:
+    """Widen the window for as long as it still occurs."""
+    found = occurrences(text, items, window)
+    longest = max((stop - start for (start, stop), _ in found), default=0)
+    return longest if longest < window else max(longest, longest_quotation(text, items, window + 1))
+
+
 def brute_force(rows: list[tuple], items: list[tuple], window: int = 10) -> list[tuple]:
     result = []
     for doc_id, text in rows:
         found = occurrences(text, items, window)
         hit = {place for span, _ in found for place in range(*span)}
         ids = sorted({str(item_id) for _, item_id in found if item_id is not None})
-        result.append((doc_id, len(words_of(text)), len(hit), ids))
+        longest = longest_quotation(text, items, window)
+        result.append((doc_id, len(words_of(text)), len(hit), ids, longest))
     return result
 
 
@@ -47,7 +55,11 @@ def test_every_occurrence_of_every_window_is_found(seed):
     index = ItemIndex(pa.table(list(map(list, zip(*items))), ["item_id", "text"]), window)
     found = (occurrences(text, items, window) for text in texts)
     expected = {(number, *hit) for number, hits in enumerate(found) for hit in hits}
-    assert set(index.occurrences(Words.of(pa.array(texts)))) == expected
+    hits = list(index.occurrences(Words.of(pa.array(texts))))
+    assert {hit[:3] for hit in hits} == expected
+    for number, text in enumerate(texts):
+        longest = max((quoted for at, *_, quoted in hits if at == number), default=0)
+        assert longest == longest_quotation(text, items, window)
 
 
 @pytest.mark.parametrize("shard_bytes", [200, 2**20])
