@@ -3,11 +3,15 @@
     python corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
 Each stage takes what its predecessor kept. Its result is written as Parquet to the shared folder
-and read back, so a lost executor costs part of one stage at most. The four filters return whole
-rows of ``documents``, unchanged; how each treats odd rows is stated with its operator.
+and read back, so a lost executor costs part of one stage at most.
+
+The four filters return whole rows of ``documents``, unchanged and with all their columns, whatever
+those are called. In every stage a null text counts as empty, a long one is read whole, and no
+documents give no rows.
 """
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,23 +20,36 @@ from tallyhouse.llm.exact_dedup import drop_copies
 from tallyhouse.llm.jaccard_join import drop_near_copies
 from tallyhouse.llm.reports import packing_plan, training_labels
 from tallyhouse.llm.tables import read_table
-from tallyhouse.llm.tasks import keep
+from tallyhouse.llm.tasks import freeing_shuffles
 from tallyhouse.llm.toxicity import drop_toxic, fit_toxicity
+from tallyhouse.scratch import stage_result
 from tallyhouse.session import build_session
 
+type Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what scores 0.5 or more under a model fitted on ``labels``. Null scores as empty."""
+    """Drop what scores 0.5 or more under a model fitted on ``labels``.
+
+    Each row is judged by its text alone, so repeated rows all stay or all go.
+    """
     return drop_toxic(docs, fit_toxicity(docs, training_labels(spark, sf_dir)))
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the largest id, of texts that are equal but for the case of A-Z."""
+    """Keep one row, that with the largest id, of texts that are equal but for the case of A-Z.
+
+    A null id is the smallest. Of repeated rows, and of others that tie, exactly one stays.
+    """
     return drop_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each class of documents linked by a 5-gram similarity of 0.8 or more."""
+    """Keep the least id of each class of documents linked by a 5-gram similarity of 0.8 or more.
+
+    Texts without words form one class. Rows that share an id stay or go together, and rows
+    without one stay.
+    """
     return drop_near_copies(docs)
 
 
@@ -40,12 +57,17 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Drop every document that quotes a ``benchmark`` item.
 
     The whole document goes, since the text around a test question tends to hold its answer.
+    Each row is judged by its text alone, and texts or items without words match nothing.
     """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"), max_coverage=0)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every remaining document in sequences of 2,048 tokens. No documents give no rows."""
+    """Place every remaining document in sequences of 2,048 tokens.
+
+    Rows that share an id are one document, with the greatest of their texts. Rows without one
+    cannot be referred to, and are left out.
+    """
     return packing_plan(docs)
 
 
@@ -59,11 +81,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, and return the placed pieces."""
-    rows = read_table(spark, sf_dir, "documents")
-    for _, apply_stage in STAGES:
-        rows = keep(apply_stage(spark, rows, sf_dir))
-    return rows
+    """Apply all stages to ``documents``, and return the placed pieces.
+
+    Once a stage's result is stored, its working tables and its predecessor's result are deleted.
+    So the shared folder holds the results of two stages at most, and in the end only the last.
+    """
+    with freeing_shuffles(spark):
+        return _after(STAGES, spark, sf_dir)
+
+
+def _after(stages: Sequence[Stage], spark: SparkSession, sf_dir: str) -> DataFrame:
+    if not stages:
+        return read_table(spark, sf_dir, "documents")
+    *earlier, (_, last) = stages
+    return stage_result(lambda: last(spark, _after(earlier, spark, sf_dir), sf_dir))
 
 
 def main() -> None:
