@@ -4,6 +4,9 @@ import pytest
 
 import corpus_pipeline
 from tallyhouse.llm.tasks import keep
+from tallyhouse.scratch import shared_folder
+from tallyhouse.shipping import ship_package
+from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.raw import raw_path
 from tests.llm.corpus import CLASHING, ODD_COLUMNS, ODD_ROWS, prose
 from tests.support import assert_rows
@@ -50,6 +53,10 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, frame, folder, libr
     assert_rows(pack(spark, docs, folder).groupBy("doc_id").sum("length"), tokens)
 
 
-def test_no_documents_pass_all_stages(spark, no_docs, folder):
+def test_no_documents_pass_all_stages_and_only_the_result_is_left(spark, no_docs, folder):
     no_docs.write.parquet(raw_path(folder, "documents"))
+    ship_package(spark)
+    shared = Folder(spark, shared_folder(spark))
+    before = shared.names()
     assert corpus_pipeline.run(spark, folder).isEmpty()
+    assert len(shared.names() ^ before) == 1
