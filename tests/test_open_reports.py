@@ -1,6 +1,9 @@
 """What reports guarantee beyond a fixed set of rows: order, error bounds and sizes."""
 
+import json
+import shutil
 from collections import Counter, defaultdict
+from datetime import timedelta
 from itertools import pairwise
 
 import pytest
@@ -20,6 +23,7 @@ from tallyhouse.plans import (
     monthly_metrics_sql,
     traffic,
 )
+from tallyhouse.sources.raw import raw_path
 from tallyhouse.streaming import reports, reports_sql
 from tallyhouse.streaming.jobs import SESSION_GAP
 from tests.support import assert_matches_sql, in_order, rows_of, run_duckdb
@@ -65,6 +69,18 @@ def test_session_quantiles_are_durations_of_the_right_rank(spark, data_dir):
             assert sum(d < value for d in durations[host]) <= (share + 0.01) * count
 
 
+@pytest.fixture
+def with_straggler(frame, data_dir, tmp_path):
+    """The messages and a made-up last one, which is a day late wherever the deliveries are cut."""
+    table = raw_path(str(tmp_path), "traffic_messages")
+    shutil.copytree(raw_path(data_dir, "traffic_messages"), table)
+    payload = json.dumps({"host": "straggler", "event_time": "2023-03-30T13:00:00.000Z"})
+    last = [(2**63 - 1, reports.HANDOVER + timedelta(days=1), payload)]
+    columns = "message_id bigint, received_at timestamp, payload string"
+    frame(columns, last).write.parquet(table, mode="append")
+    return str(tmp_path)
+
+
 @pytest.mark.parametrize(
     ("report", "sql"),
     [
@@ -73,15 +89,16 @@ def test_session_quantiles_are_durations_of_the_right_rank(spark, data_dir):
     ],
     ids=["live", "backlog_to_live"],
 )
-def test_live_counts_lose_late_hits_only(spark, data_dir, report, sql):
-    result = rows_of(report(spark, data_dir))
+def test_live_counts_lose_late_hits_only(spark, with_straggler, report, sql):
+    result = rows_of(report(spark, with_straggler))
     counts = {(start, host): hits for start, host, hits in result}
-    bounds = rows_of(run_duckdb(sql, data_dir))
+    bounds = rows_of(run_duckdb(sql, with_straggler))
     assert len(counts) == len(result)
     assert counts.keys() <= {row[:2] for row in bounds}
     for start, host, on_time, arrived in bounds:
         assert on_time <= counts.get((start, host), 0) <= arrived
     assert sum(counts.values()) < sum(arrived for *_, arrived in bounds)
+    assert "straggler" not in {host for _, host in counts}
 
 
 def test_live_sessions_are_disjoint_and_lose_or_split_only_at_late_hits(spark, data_dir):
