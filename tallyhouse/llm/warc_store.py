@@ -65,7 +65,10 @@ def archive_pages(
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The records as they were stored. A missing or altered payload fails the job."""
+    """The records as they were stored. A missing or altered payload fails the job.
+
+    Revisits and other records without a payload all have one address, and so skip the join.
+    """
 
     def restore(stored: pa.Array, addresses: pa.Array) -> Columns:
         decompress = zstandard.ZstdDecompressor().decompress
@@ -77,8 +80,10 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
     heads, payloads = (spark.read.parquet(f"{path}/{table}") for table in ("heads", "payloads"))
     restored = column_function(spark, restore, "payload binary")("stored", "address")
-    records = attach(heads, payloads, ["address"], "left")
-    return records.select("record.*", restored["payload"].alias("payload"))
+    is_bare = F.col("address") == _address(F.lit(b""))
+    bare = heads.where(is_bare).select("record.*", F.lit(b""))
+    records = attach(heads.where(~is_bare), payloads, ["address"], "left")
+    return records.select("record.*", restored["payload"].alias("payload")).union(bare)
 
 
 def list_pages(records: DataFrame) -> DataFrame:
