@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.tasks import keep
 from tallyhouse.sources.raw import raw_path
 
 # A filter on ids has at most this many words of 64 bits, however many ids there are.
@@ -23,15 +24,16 @@ def one_row_per_id(rows: DataFrame, key: str, *values: Column) -> DataFrame:
     """``key`` as a BIGINT that is unique and never null, with ``values``.
 
     Rows that share an id are one item, for which the greatest values count. A row without an id
-    cannot be referred to, and is left out. Whether any id repeats is checked on the ids alone,
-    so that the texts of a sound table are not shuffled.
+    cannot be referred to, and is left out. Repeats are looked for among the ids alone, and
+    only the rows that may have one are shuffled.
     """
     rows = rows.select(F.col(key).cast("bigint").alias(key), *values).where(F.isnotnull(key))
     repeated = rows.groupBy(key).count().where(F.col("count") > 1)
     if not repeated.count():
         return rows
+    suspects, others = sift(rows, keep(repeated), key)
     greatest = F.max(F.struct(*rows.columns[1:])).alias("greatest")
-    return rows.groupBy(key).agg(greatest).select(key, "greatest.*")
+    return suspects.groupBy(key).agg(greatest).select(key, "greatest.*").unionByName(others)
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:
