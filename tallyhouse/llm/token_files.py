@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import pfor
@@ -78,7 +78,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
     """The stream from ``start`` up to ``stop``, as a ``start`` and ``ids`` per segment.
 
-    The block index is used to decode nothing but the blocks in the range.
+    Of files outside the range only the footers are read, and the block index is used to decode
+    nothing but the blocks in it. A range that holds no id gives no rows.
     """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -87,19 +88,27 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
             ids = pfor.decode(segment["blocks"], first - segment["start"], stop - segment["start"])
             yield [[first], id_bytes(ids, np.array([0, len(ids)]))]
 
-    overlaps = (F.col("start") < stop) & (F.col("start") + F.col("n_tokens") > start)
-    segments = _placed_segments(spark, path).where(overlaps)
+    def in_range(begin: str, length: str) -> Column:
+        end = F.col(begin) + F.col(length)
+        return F.greatest(begin, F.lit(start)) < F.least(end, F.lit(stop))
+
+    parts = _parts(spark, path).where(in_range("part_start", "part_tokens"))
+    is_needed = F.col("part").between(*parts.agg(F.min("part"), F.max("part")).first())
+    segments = _placed_segments(spark, path).where(is_needed & in_range("start", "n_tokens"))
     return map_tasks(segments, runs, "start bigint, ids binary")
 
 
+def _parts(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(PARTS).parquet(f"{path}/parts")
+
+
 def _segments(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SEGMENTS).parquet(f"{path}/segments")
 
 
 def _placed_segments(spark: SparkSession, path: str) -> DataFrame:
     """The segments with their ``start`` in the stream. The broadcast has one row per file."""
-    parts = spark.read.schema(PARTS).parquet(f"{path}/parts")
-    segments = _segments(spark, path).join(F.broadcast(parts), "part")
+    segments = _segments(spark, path).join(F.broadcast(_parts(spark, path)), "part")
     return segments.withColumn("start", F.col("part_start") + F.col("offset"))
 
 

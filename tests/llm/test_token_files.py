@@ -14,7 +14,7 @@ from tallyhouse.llm.token_ids import Encoder, Tokenizer
 from tallyhouse.llm.tokenizer_files import tokenizer_path
 from tallyhouse.session import setting
 from tests.llm.corpus import ODD_BY_ID, tricky_texts
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, physical_plan, rows_of
 
 
 def as_bytes(ids: list[int]) -> bytes:
@@ -69,6 +69,17 @@ def test_odd_rows_are_one_stream_in_id_order_over_several_files(
     assert b"".join(content for _, content in runs) == as_bytes(stream[1000:-20])
 
 
+def test_a_range_skips_the_files_that_it_does_not_need(spark, documents, tokenizer, tmp_path):
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        write_tokens(documents([""] * 30), str(tmp_path), tokenizer, end_id=2)
+    with setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
+        middle = read_token_range(spark, str(tmp_path), 14, 16)
+        assert "GreaterThanOrEqual(part,1), LessThanOrEqual(part,1)" in physical_plan(middle)
+    assert_rows(middle, [(14, as_bytes([2, 2]))])
+    for start, stop in [(15, 15), (16, 14), (30, 40)]:
+        assert read_token_range(spark, str(tmp_path), start, stop).isEmpty()
+
+
 def test_no_rows_give_an_empty_stream(spark, no_docs, tokenizer, tmp_path):
     write_tokens(no_docs, str(tmp_path), tokenizer, end_id=2)
     assert read_tokens(spark, str(tmp_path)).isEmpty()
