@@ -4,7 +4,8 @@
 2. Representatives are shuffled on their MinHash bands. The least member of a bucket is its pivot,
    and the buckets of one pivot form a group, so a text travels once per pivot and not per band.
 3. In a large group, the sets close to its consensus form a core. Jaccard distance is a metric, so
-   these are all linked, and are counted without being compared with each other.
+   these are all linked, and are counted without being compared with each other. Sets with too
+   many n-grams of their own to be linked to any other member leave the group. See ``crowds``.
 4. All other pairs of a group are verified on their full n-gram sets, each in the first group
    that they share. A large group is cut into blocks and each two blocks make a tile, so no bucket
    is capped and no task is large. A tile reports link counts and a spanning forest, not pairs.
@@ -15,8 +16,6 @@ of their texts; rows without one are left out. An empty table gives no rows.
 """
 
 import hashlib
-import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,17 +23,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.minhash import Banding, consensus, ngram_sets, overlaps, similarities
+from tallyhouse.llm.crowds import cores_and_loners
+from tallyhouse.llm.minhash import Banding, ngram_sets, overlaps, similarities
 from tallyhouse.llm.tables import identified_texts, sift
-from tallyhouse.llm.tasks import Columns, keep, map_groups, map_tasks, map_texts
+from tallyhouse.llm.tasks import Columns, keep, map_groups, map_texts
 from tallyhouse.operators.connectivity import connected_components, least_connected
-from tallyhouse.operators.joins import attach
-from tallyhouse.operators.ranking import top_per_key
+from tallyhouse.operators.joins import attach, stack
 
 TILE = ["pivot", "low", "high"]
 # Signing passes over its n-grams once per hash, so they should fit the processor's cache.
 SIGNING_BYTES = 2**20
-CONSENSUS_VOTERS = 9
 
 
 @dataclass(frozen=True)
@@ -114,8 +112,12 @@ def _classes(docs: DataFrame, similarity: Similarity, count_links: bool) -> Data
         return [ids[roots[linked]], ids[linked], links[linked].astype(np.int64)]
 
     members, candidates = _candidates(docs, similarity)
-    cores = keep(_cores(candidates, similarity, all_linked=count_links))
-    tiles = _tiles(candidates.join(cores.drop("copies"), "set_id", "left"), similarity)
+    crowded = keep(_crowded(candidates, similarity))
+    cores, loners = cores_and_loners(crowded, similarity.ngram, similarity.threshold, count_links)
+    verdicts = keep(stack(cores.drop("copies"), loners))
+    remaining = F.coalesce(F.array_except("pivots", "crowds"), "pivots")
+    contenders = candidates.join(verdicts, "set_id", "left").withColumn("pivots", remaining)
+    tiles = _tiles(contenders, similarity)
     in_tiles = map_groups(tiles, TILE, summarise, "group bigint, member bigint, links bigint")
     # A core is named after a pivot, which need not belong to it, or even to its class.
     wholes = cores.groupBy("core").agg(F.min("set_id").alias("root"), F.sum("copies").alias("size"))
@@ -163,47 +165,17 @@ def _candidates(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, Dat
     return members.select("doc_id", "set_id", "copies"), keep(pivots.join(wanted, "set_id"))
 
 
-def _cores(candidates: DataFrame, similarity: Similarity, all_linked: bool) -> DataFrame:
-    """The sets that are near the centre of their largest group, if that needs several blocks.
-
-    To be ``all_linked``, they must be under half the allowed distance from it. To be merely of
-    one class, it is enough that they are linked to a centre that is itself a member. A few
-    members vote on the centre, which decides how much work is saved, and no result.
-    """
-    halfway = math.nextafter((1 + similarity.threshold) / 2, 2)
-    least_similarity = halfway if all_linked else similarity.threshold
-
-    def centre_of(voters: pa.Array) -> bytes:
-        sets = ngram_sets(voters, similarity.ngram)
-        ideal = consensus(sets)
-        return (ideal if all_linked else sets[similarities(sets, [ideal]).argmax()]).tobytes()
-
-    def elect(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            yield [batch["core"], [centre_of(voters.values) for voters in batch["voters"]]]
-
-    def near_centre(batch: pa.RecordBatch) -> Columns:
-        sets, centres = ngram_sets(batch["text"], similarity.ngram), batch["centre"].to_pylist()
-        values = [
-            similarities([grams], [np.frombuffer(centre, np.uint64)]).item()
-            for grams, centre in zip(sets, centres, strict=True)
-        ]
-        is_near = np.array(values) >= least_similarity
-        return batch.select(["set_id", "copies", "core"]).filter(is_near).columns
-
+def _crowded(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets with ``crowds``, groups that need several blocks. The largest names the ``core``."""
     grouped = candidates.select("set_id", "ngrams", F.explode("pivots").alias("core"))
     sizes = grouped.groupBy("core").agg(similarity.blocks(F.lit(True)).alias("blocks"))
-    homes = (
+    largest = F.min(F.struct(-F.col("blocks"), "core"))["core"]
+    return (
         attach(grouped, sizes.where(F.col("blocks") > 1), ["core"])
         .groupBy("set_id")
-        .agg(F.min(F.struct(-F.col("blocks"), "core"))["core"].alias("core"))
+        .agg(largest.alias("core"), F.collect_set("core").alias("crowds"))
+        .join(candidates.drop("pivots"), "set_id")
     )
-    crowded = keep(homes.join(candidates.select("set_id", "copies", "text"), "set_id"))
-    voters = top_per_key(crowded, ["core"], [F.xxhash64("set_id")], CONSENSUS_VOTERS)
-    ballots = voters.groupBy("core").agg(F.collect_list("text").alias("voters"))
-    centres = keep(map_tasks(ballots, elect, "core bigint, centre binary"))
-    schema = "set_id bigint, copies bigint, core bigint"
-    return map_texts(attach(crowded, centres, ["core"]), near_centre, schema)
 
 
 def _tiles(candidates: DataFrame, similarity: Similarity) -> DataFrame:
