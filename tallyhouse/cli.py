@@ -8,6 +8,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import date, datetime
 from itertools import groupby
 from types import ModuleType
@@ -34,6 +35,7 @@ from tallyhouse.plans import (
     traffic,
 )
 from tallyhouse.plans.matches import MatchTables
+from tallyhouse.scratch import releasing_scratch
 from tallyhouse.session import build_session
 from tallyhouse.sources.raw import SCHEMAS, read_raw
 from tallyhouse.sources.warehouse import DEFAULT_DATABASE, Warehouse
@@ -143,10 +145,16 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
                 **OPTION_TYPES[p.annotation],
             )
     command.add_argument("--output", help="a new folder for the result, instead of a preview")
+    command.add_argument("--keep-scratch", action="store_true", help="keep the working tables")
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run the command that ``options`` were parsed for, and deliver its result."""
+    """Run the command that ``options`` were parsed for, deliver its result and clear up."""
+    with nullcontext() if options.keep_scratch else releasing_scratch(spark):
+        _deliver(spark, options)
+
+
+def _deliver(spark: SparkSession, options: argparse.Namespace) -> None:
     arguments = {}
     for name in inspect.signature(options.function).parameters:
         if name == "spark":

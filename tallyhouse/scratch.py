@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # The folders that ``stage`` has made for the innermost running ``stage_result`` of this thread.
 _STAGED: ContextVar[list[str]] = ContextVar("staged")
+# For each open ``releasing_scratch`` block, the scratch folders that any thread has made in it.
+_TO_RELEASE: list[list[str]] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,7 +34,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/scratch_{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/scratch_{uuid.uuid4().hex}"
+    if _TO_RELEASE:
+        _TO_RELEASE[-1].append(folder)
+    return folder
+
+
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Delete the scratch folders made in a ``with`` block, and the databases named after them.
+
+    The block must deliver its results, and be all that the process is doing meanwhile. Folders
+    from before it are never touched, and after a failure nothing is deleted.
+    """
+    _TO_RELEASE.append([])
+    try:
+        yield
+    finally:
+        made = _TO_RELEASE.pop()
+    for folder in made:
+        spark.sql(f"DROP DATABASE IF EXISTS `{folder.rpartition('/')[2]}` CASCADE")
+    _delete(spark, made)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -63,7 +86,11 @@ def stage_result(compute: Callable[[], DataFrame]) -> DataFrame:
         rows = compute()
     finally:
         _STAGED.reset(outer)
-    result, spark = stage(rows), rows.sparkSession
-    for folder in map(spark._jvm.org.apache.hadoop.fs.Path, on_the_way):
-        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    result = stage(rows)
+    _delete(rows.sparkSession, on_the_way)
     return result
+
+
+def _delete(spark: SparkSession, own_folders: list[str]) -> None:
+    for folder in map(spark._jvm.org.apache.hadoop.fs.Path, own_folders):
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -2,12 +2,13 @@
 
 import io
 import threading
+import uuid
 import zipfile
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.scratch import scratch_folder
+from tallyhouse.scratch import shared_folder
 from tallyhouse.sources.folders import Folder
 
 PACKAGE_ARCHIVE = "tallyhouse-package.zip"
@@ -26,6 +27,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for source in root.rglob("*.py"):
                 archive.writestr(source.relative_to(root.parent).as_posix(), source.read_bytes())
-        folder = Folder(spark, scratch_folder(spark))
+        # Not a scratch folder: executors that join later need it for as long as the session lasts.
+        folder = Folder(spark, shared_folder(spark)) / f"package_{uuid.uuid4().hex}"
         folder.write_bytes(PACKAGE_ARCHIVE, content.getvalue())
         spark.sparkContext.addPyFile(f"{folder.uri()}/{PACKAGE_ARCHIVE}")

@@ -3,6 +3,8 @@
 import pytest
 
 from tallyhouse import cli
+from tallyhouse.scratch import shared_folder
+from tallyhouse.sources.folders import Folder
 from tests.support import assert_matches_sql, assert_rows
 
 
@@ -30,6 +32,19 @@ def test_any_statement_runs_for_any_date(spark, run, data_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(str(output)), expected, data_dir)
 
 
+def test_a_report_leaves_its_scratch_warehouse_only_when_asked(spark, run, tmp_path):
+    def traces() -> tuple[set, set]:
+        databases = {database.name for database in spark.catalog.listDatabases()}
+        return Folder(spark, shared_folder(spark)).names(), databases
+
+    before = traces()
+    run("team_vertex_job", "--output", tmp_path / "teams")
+    assert traces() == before
+    assert spark.read.parquet(str(tmp_path / "teams")).count() >= 30
+    run("team_vertex_job", "--keep-scratch")
+    assert all(now > earlier for now, earlier in zip(traces(), before, strict=True))
+
+
 def test_an_experiment_is_read_from_a_settings_file(run, tmp_path, capsys):
     design = tmp_path / "design.toml"
     design.write_text('name = "banner"\nshares.everyone = 1\ndefaults.text = "Hello"\n')

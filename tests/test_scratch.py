@@ -2,7 +2,8 @@
 
 import pytest
 
-from tallyhouse.scratch import shared_folder, stage, stage_result
+from tallyhouse.scratch import releasing_scratch, shared_folder, stage, stage_result
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.folders import Folder
 from tests.support import assert_rows
 
@@ -25,6 +26,25 @@ def test_nested_results_leave_only_the_last_and_what_was_there_before(spark, sha
     assert_rows(earlier, [(0,), (1,), (2,)])
 
 
+def test_a_block_releases_what_its_threads_made_and_nothing_older(spark, shared):
+    earlier = stage(spark.range(1))
+    before = shared.names()
+    with releasing_scratch(spark):
+        side_by_side(spark, lambda: stage(earlier), lambda: stage_result(lambda: stage(earlier)))
+        assert len(shared.names() - before) == 2
+    assert shared.names() == before
+    assert_rows(earlier, [(0,)])
+
+
+def test_a_block_that_fails_keeps_its_tables(spark):
+    with pytest.raises(KeyError), releasing_scratch(spark):
+        staged = stage(spark.range(1))
+        raise KeyError
+    with releasing_scratch(spark):
+        stage(staged)
+    assert_rows(staged, [(0,)])
+
+
 def test_a_failure_deletes_nothing(spark):
     staged = []
 
