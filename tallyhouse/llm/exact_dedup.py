@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.tables import or_empty
+from tallyhouse.llm.tables import or_empty, sift
 from tallyhouse.llm.tasks import Columns, column_function, keep, map_tasks, transposed
 from tallyhouse.llm.words import text_bytes
 from tallyhouse.operators.joins import attach
@@ -34,10 +34,7 @@ def copy_groups(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     columns of ``docs`` are ignored.
     """
     digests = keep(docs.select("doc_id", _digest(docs.sparkSession)))
-    routed = digests.join(F.broadcast(frequent_winners(digests, counters)), "digest", "left")
-    frequent = routed.where(F.isnotnull("group_size"))
-    rare = routed.where(F.isnull("group_size")).select(*digests.columns)
-    return frequent.unionByName(attach(rare, _winners(rare), ["digest"])).select(
+    return _with_winners(digests, frequent_winners(digests, counters)).select(
         "doc_id",
         "keep_id",
         "group_size",
@@ -49,10 +46,17 @@ def copy_groups(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
 def drop_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """Exactly one row for each text, with all its columns unchanged, whatever their names.
 
-    Among rows that tie on text and ``doc_id``, a hash of the whole row decides.
+    Among rows that tie on text and ``doc_id``, a hash of the whole row decides. Copies are found
+    among the digests alone, so that only the rows that may have one are shuffled.
     """
-    rows = docs.select("doc_id", _digest(docs.sparkSession), F.struct("*").alias("row"))
-    winners = frequent_winners(keep(rows.drop("row")), counters)
+    digest = _digest(docs.sparkSession)
+    digests = keep(docs.select("doc_id", digest))
+    winners = frequent_winners(digests, counters)
+    copied = keep(_with_winners(digests, winners).where(F.col("group_size") > 1).select("doc_id"))
+    whole_rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    suspects, unique = sift(whole_rows, copied, "doc_id")
+
+    rows = suspects.select("doc_id", digest, "row")
     contenders = rows.join(F.broadcast(winners), "digest", "left").where(
         F.isnull("group_size") | F.col("doc_id").eqNullSafe(F.col("keep_id"))
     )
@@ -60,7 +64,7 @@ def drop_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
         F.desc_nulls_last("doc_id"), F.xxhash64(F.col("row").cast("string"))
     )
     ranked = contenders.withColumn("rank", F.row_number().over(best_first))
-    return ranked.where(F.col("rank") == 1).select("row.*")
+    return ranked.where(F.col("rank") == 1).select("row.*").union(unique.select("row.*"))
 
 
 def frequent_winners(digests: DataFrame, counters: int) -> DataFrame:
@@ -96,6 +100,14 @@ def misra_gries(batches: Iterable[Iterable], counters: int) -> Counter:
     return summary
 
 
+def _with_winners(digests: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Add ``keep_id`` and ``group_size``: from the ``frequent`` winners, or else by a shuffle."""
+    routed = digests.join(F.broadcast(frequent), "digest", "left")
+    settled = routed.where(F.isnotnull("group_size"))
+    rare = routed.where(F.isnull("group_size")).select(*digests.columns)
+    return settled.unionByName(attach(rare, _winners(rare), ["digest"]))
+
+
 def _winners(digests: DataFrame) -> DataFrame:
     return digests.groupBy("digest").agg(
         F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
