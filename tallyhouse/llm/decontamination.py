@@ -67,11 +67,14 @@ def decontaminate(
 
     rows = _with_overlap(docs, benchmark, window, shard_bytes)
     hit, text = F.col("overlap.n_hit"), F.col("row.text")
+    tolerable = rows.where(hit <= max_coverage * F.col("overlap.n_words"))
+    if not max_coverage:
+        # Nothing is left to cut, and cutting would keep a second Python worker in every task.
+        return tolerable.select("row.*")
     remainder = column_function(docs.sparkSession, cut, "text string")(
         F.when(hit > 0, text), F.col("overlap.spans")
     )
     cleaned = F.col("row").withField("text", F.when(hit > 0, remainder["text"]).otherwise(text))
-    tolerable = rows.where(hit <= max_coverage * F.col("overlap.n_words"))
     return tolerable.select(cleaned.alias("row")).select("row.*")
 
 
