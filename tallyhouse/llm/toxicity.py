@@ -9,7 +9,6 @@ whatever its id and length, so repeated rows get equal scores. An empty table gi
 """
 
 import math
-from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -19,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.tables import or_empty
-from tallyhouse.llm.tasks import Columns, column_function, keep, map_texts, transposed
+from tallyhouse.llm.tasks import Columns, column_function, keep, map_texts
 from tallyhouse.llm.toxic_lexicon import SEED_WEIGHTS, ClauseReader, possible_terms, stems_of
 
 THRESHOLD = 0.5
@@ -93,10 +92,12 @@ def fit_toxicity(
 
 def _telling_terms(examples: DataFrame, limit: int) -> set[str]:
     def count(batch: pa.RecordBatch) -> Columns:
-        seen = {False: Counter(), True: Counter()}
-        for row in batch.to_pylist():
-            seen[row["toxic"]].update(possible_terms(row["text"]))
-        return transposed((t, seen[True][t], n) for t, n in (seen[True] + seen[False]).items())
+        texts = batch["text"].to_pylist()
+        per_text = [pa.array(list(possible_terms(text)), pa.string()) for text in texts]
+        coded = pa.concat_arrays(per_text).dictionary_encode()
+        terms, seen = coded.dictionary, coded.indices.to_numpy()
+        toxic = seen[np.repeat(batch["toxic"].to_pylist(), list(map(len, per_text)))]
+        return [terms, *(np.bincount(uses, minlength=len(terms)) for uses in (toxic, seen))]
 
     counts = (
         map_texts(examples, count, "term string, toxic bigint, seen bigint")
