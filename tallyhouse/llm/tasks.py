@@ -1,5 +1,8 @@
 """Running Arrow code in Spark tasks, on slices of bounded size, and keeping what it gives."""
 
+import ctypes
+import platform
+import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager
 from itertools import pairwise
@@ -17,6 +20,8 @@ from tallyhouse.session import SHUFFLE_PARTITIONS, setting
 from tallyhouse.shipping import ship_package
 
 SLICE_BYTES = 4 * 2**20
+# Shorter work has used little memory, and handing it back would cost too much by comparison.
+RELEASE_AFTER_SECONDS = 0.05
 FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The columns of a result, in the order of its schema: Arrow arrays, numpy arrays or lists.
@@ -48,7 +53,8 @@ def map_texts(
     """Apply ``function`` to slices of rows that hold about ``limit`` bytes of ``text``."""
 
     def each_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return (function(part) for batch in batches for part in slices(batch, "text", limit))
+        parts = (part for batch in batches for part in slices(batch, "text", limit))
+        return (_call_and_release(function, part) for part in parts)
 
     return map_tasks(rows, each_slice, schema)
 
@@ -62,8 +68,12 @@ def map_groups(
     """
     spark = rows.sparkSession
     as_batch = _batch_maker(spark, schema)
+
+    def apply(group: pa.Table) -> pa.Table:
+        return pa.table(as_batch(_call_and_release(function, group)))
+
     groups = rows.repartition(int(spark.conf.get(SHUFFLE_PARTITIONS)), *keys).groupBy(*keys)
-    return groups.applyInArrow(lambda group: pa.table(as_batch(function(group))), schema)
+    return groups.applyInArrow(apply, schema)
 
 
 def column_function(
@@ -77,8 +87,9 @@ def column_function(
 
     def apply(*arguments: pa.Array) -> pa.Array:
         batch = pa.record_batch(list(arguments), names=[str(i) for i in range(len(arguments))])
-        parts = [as_batch(function(*part.columns)) for part in slices(batch, "0", SLICE_BYTES)]
-        return pa.concat_batches(parts or [as_batch([])]).to_struct_array()
+        parts = slices(batch, "0", SLICE_BYTES)
+        results = [as_batch(_call_and_release(function, *part.columns)) for part in parts]
+        return pa.concat_batches(results or [as_batch([])]).to_struct_array()
 
     # Marked so, Spark evaluates it once, and not again for each filter on its result.
     return F.arrow_udf(apply, StructType.fromDDL(schema)).asNondeterministic()
@@ -100,6 +111,21 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return setting(spark, FREE_SHUFFLE_FILES, "true")
 
 
+def _call_and_release(function: Callable[..., Columns], *arguments: object) -> Columns:
+    """Call ``function``, and hand the memory that it freed back to the system.
+
+    Arrow and the C library each keep what was freed for their own later use. Workers last from
+    job to job, so they would come to hold the sum of both peaks.
+    """
+    started = time.monotonic()
+    result = function(*arguments)
+    if time.monotonic() - started > RELEASE_AFTER_SECONDS:
+        pa.default_memory_pool().release_unused()
+        if platform.libc_ver()[0] == "glibc":
+            ctypes.CDLL(None).malloc_trim(0)
+    return result
+
+
 def _batch_maker(spark: SparkSession, schema: str) -> Callable[[Columns], pa.RecordBatch]:
     """A function for tasks that turns columns into a batch. No columns stand for no rows."""
     ship_package(spark)
