@@ -1,6 +1,6 @@
 """From raw documents to a plan of training sequences.
 
-    python corpus_pipeline.py DATA_DIR OUTPUT_DIR
+    python corpus_pipeline.py DATA_DIR OUTPUT_DIR [--sequences]
 
 Each stage takes what its predecessor kept. Its result is written as Parquet to the shared folder
 and read back, so a lost executor costs part of one stage at most.
@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.llm.decontamination import decontaminate
 from tallyhouse.llm.exact_dedup import drop_copies
 from tallyhouse.llm.jaccard_join import drop_near_copies
-from tallyhouse.llm.reports import packing_plan, training_labels
+from tallyhouse.llm.reports import packing_plan, training_labels, training_sequences
 from tallyhouse.llm.tables import read_table
 from tallyhouse.llm.tasks import freeing_shuffles
 from tallyhouse.llm.toxicity import drop_toxic, fit_toxicity
-from tallyhouse.scratch import stage_result
+from tallyhouse.scratch import releasing_scratch, stage_result
 from tallyhouse.session import build_session
 
 type Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
@@ -90,6 +90,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return _after(STAGES, spark, sf_dir)
 
 
+def sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Like ``run``, but one row per sequence, with the token ids that a trainer reads."""
+    *filters, _ = STAGES
+    with freeing_shuffles(spark):
+        return training_sequences(_after(filters, spark, sf_dir))
+
+
 def _after(stages: Sequence[Stage], spark: SparkSession, sf_dir: str) -> DataFrame:
     if not stages:
         return read_table(spark, sf_dir, "documents")
@@ -101,8 +108,11 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="the folder with documents, labels and benchmark")
     parser.add_argument("output", help="a new folder for the result")
+    parser.add_argument("--sequences", action="store_true", help="write token ids, not the plan")
     arguments = parser.parse_args()
-    run(build_session("corpus_pipeline"), arguments.data).write.parquet(arguments.output)
+    spark, produce = build_session("corpus_pipeline"), sequences if arguments.sequences else run
+    with releasing_scratch(spark):
+        produce(spark, arguments.data).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.decontamination import find_overlaps
 from tallyhouse.llm.exact_dedup import copy_groups
 from tallyhouse.llm.jaccard_join import similarity_classes
-from tallyhouse.llm.packing import SEQUENCE_LENGTH, cut_documents, pack
+from tallyhouse.llm.packing import SEQUENCE_LENGTH, assemble, cut_documents, pack
 from tallyhouse.llm.pseudonyms import pseudonymise
 from tallyhouse.llm.substring_dedup import drop_repeats
 from tallyhouse.llm.tables import read_table
@@ -105,8 +105,12 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_plan(docs: DataFrame) -> DataFrame:
     """The placed pieces of ``docs``, each with a checksum in place of its ids."""
-    pieces = cut_documents(docs, tokenizer_path(TRAINING_TOKENIZER), PACKING_END_ID)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pack(_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """The sequences that ``packing_plan`` describes, with their ids."""
+    return assemble(pack(_pieces(docs)))
 
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,5 +120,9 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_tokens(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def _pieces(docs: DataFrame) -> DataFrame:
+    return cut_documents(docs, tokenizer_path(TRAINING_TOKENIZER), PACKING_END_ID)
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0

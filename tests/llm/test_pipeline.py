@@ -1,5 +1,6 @@
 """Each stage removes what was planted for it. The documents are made up for the tests."""
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -8,7 +9,7 @@ from tallyhouse.scratch import shared_folder
 from tallyhouse.shipping import ship_package
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.raw import raw_path
-from tests.llm.corpus import CLASHING, ODD_COLUMNS, ODD_ROWS, prose
+from tests.llm.corpus import CLASHING, COLUMNS, ODD_COLUMNS, ODD_ROWS, prose
 from tests.support import assert_rows
 
 QUESTION = prose(20, 12)
@@ -53,6 +54,14 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, frame, folder, libr
     assert_rows(pack(spark, docs, folder).groupBy("doc_id").sum("length"), tokens)
 
 
+def test_the_sequences_hold_the_ids_of_the_documents_that_stay(spark, frame, folder, library_ids):
+    frame(COLUMNS, PLANTED).write.parquet(raw_path(folder, "documents"))
+    (sequence,) = corpus_pipeline.sequences(spark, folder).collect()
+    pieces = np.split(np.frombuffer(sequence.ids, "<u4"), sequence.offsets[1:])
+    found = {doc_id: ids.tolist() for doc_id, ids in zip(sequence.doc_ids, pieces, strict=True)}
+    assert found == {n: [*library_ids(text), 0] for n, text in PLANTED if n in (12, 13, 16)}
+
+
 def test_no_documents_pass_all_stages_and_only_the_result_is_left(spark, no_docs, folder):
     no_docs.write.parquet(raw_path(folder, "documents"))
     ship_package(spark)
