@@ -22,6 +22,8 @@ from tallyhouse.shipping import ship_package
 SLICE_BYTES = 4 * 2**20
 # Shorter work has used little memory, and handing it back would cost too much by comparison.
 RELEASE_AFTER_SECONDS = 0.05
+BATCH_BYTES = 2 * SLICE_BYTES
+MAX_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The columns of a result, in the order of its schema: Arrow arrays, numpy arrays or lists.
@@ -101,8 +103,12 @@ def transposed(rows: Iterable[tuple]) -> Columns:
 
 
 def keep(rows: DataFrame) -> DataFrame:
-    """Store ``rows`` in the shared folder, and free the shuffle files that went into them."""
-    with freeing_shuffles(rows.sparkSession):
+    """Store ``rows`` in the shared folder, and free the shuffle files that went into them.
+
+    Meanwhile Arrow batches are kept small, since the executor and its worker each buffer them.
+    """
+    spark = rows.sparkSession
+    with freeing_shuffles(spark), setting(spark, MAX_BATCH_BYTES, str(BATCH_BYTES)):
         return stage(rows)
 
 
