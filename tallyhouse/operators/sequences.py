@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.scratch import checkpoint
+from tallyhouse.scratch import checkpoint, stage
 
 # The low bits of ``monotonically_increasing_id`` number the rows of a partition.
 ROW_IN_BLOCK_MASK = (1 << 33) - 1
@@ -58,6 +58,29 @@ def with_earlier_max(rows: DataFrame, order: Sequence[str], value: str, name: st
     return blocks.select(*rows.columns, greatest.alias(name))
 
 
+def with_earlier_sum(
+    rows: DataFrame, key: str, order: Sequence[str], value: Column, name: str
+) -> DataFrame:
+    """Add the sum of ``value`` over the key's earlier rows. Null keys are equal to each other.
+
+    Only a block's first key can have rows in earlier blocks, so one row per block is broadcast.
+    """
+    preceding = Window.rowsBetween(Window.unboundedPreceding, -1)
+    in_block = F.sum(value).over(preceding.partitionBy(key, "_block").orderBy(*order))
+    blocks = stage(_in_blocks(rows, [key, *order]).withColumn("_within", in_block))
+    earlier = F.sum("_own").over(preceding.partitionBy("_key").orderBy("_number"))
+    carried = (
+        blocks.groupBy(F.col("_block").alias("_number"), F.col(key).alias("_key"))
+        .agg(F.sum(value).alias("_own"))
+        .withColumn("_earlier", earlier)
+        .where(F.isnotnull("_earlier"))
+    )
+    continues = (F.col("_block") == F.col("_number")) & F.col(key).eqNullSafe(F.col("_key"))
+    total = F.zeroifnull("_earlier") + F.zeroifnull("_within")
+    joined = blocks.join(F.broadcast(carried), continues, "left")
+    return joined.select(*rows.columns, total.alias(name))
+
+
 def best_stretch(
     rows: DataFrame,
     key: str,

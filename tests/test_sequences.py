@@ -6,7 +6,13 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sequences import best_stretch, longest_streak, numbered, with_earlier_max
+from tallyhouse.operators.sequences import (
+    best_stretch,
+    longest_streak,
+    numbered,
+    with_earlier_max,
+    with_earlier_sum,
+)
 from tallyhouse.session import setting
 from tests.support import assert_rows
 
@@ -69,3 +75,10 @@ def test_the_longest_streak_may_span_blocks(outcomes):
         longest_streak(outcomes, "key", ["n"], F.col("met")),
         [(key, len(series), longest(series)) for key, series in OUTCOMES.items()],
     )
+
+
+def test_earlier_sums_start_again_with_each_key(frame):
+    rows = [(key, n, int(bool(won))) for key, run in OUTCOMES.items() for n, won in enumerate(run)]
+    table = frame("key string, n int, value int", rows).repartition(5)
+    expected = [(*row, sum(v for k, n, v in rows if k == row[0] and n < row[1])) for row in rows]
+    assert_rows(with_earlier_sum(table, "key", ["n"], F.col("value"), "earlier"), expected)
