@@ -9,22 +9,33 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.decontamination import find_overlaps
 from tallyhouse.llm.exact_dedup import copy_groups
 from tallyhouse.llm.jaccard_join import similarity_classes
+from tallyhouse.llm.merkle import Manifest, as_hex, folded_root, leaf_digest, proof_digest
+from tallyhouse.llm.mixing import Mix, measure
 from tallyhouse.llm.packing import SEQUENCE_LENGTH, assemble, cut_documents, pack
 from tallyhouse.llm.pseudonyms import pseudonymise
 from tallyhouse.llm.substring_dedup import drop_repeats
 from tallyhouse.llm.tables import read_table
+from tallyhouse.llm.tasks import keep
 from tallyhouse.llm.token_counts import count_tokens
 from tallyhouse.llm.token_files import read_tokens, write_tokens
 from tallyhouse.llm.tokenizer_files import tokenizer_path
 from tallyhouse.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 from tallyhouse.llm.warc_store import archive_pages, list_pages, read_archive
-from tallyhouse.scratch import scratch_folder
+from tallyhouse.llm.whitening import fit_whitening, is_finite
+from tallyhouse.operators.sequences import numbered
+from tallyhouse.scratch import scratch_folder, stage_result
 
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 TRAINING_TOKENIZER = "byte_bpe_50k.json"
 PACKING_END_ID = 0
 STREAM_END_ID = 2
 FOLDS = 5
+SOURCE_WEIGHTS = [3, 1, 2]
+TRAINING_MIX = Mix(epochs=1.5, max_copies=2)
+# Embeddings are put on an integer grid, with so many steps to the unit, far from the origin.
+GRID_STEPS, GRID_ORIGIN = 64, 1_000_000
+COMPONENTS = 16
+MANIFEST_ARITY = 3
 KEY_SETTING = "spark.tallyhouse.pseudonyms.secret"
 # Anyone can undo pseudonyms made with this key. It is for trials, where the setting is absent.
 TRIAL_KEY = "public trial key"
@@ -120,6 +131,74 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_tokens(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document go into a mix whose sources weigh 3, 1, 2, 3 and so on."""
+
+    def plan() -> DataFrame:
+        sizes = measure(read_table(spark, data_dir, "documents"))
+        sources = numbered(sizes.select("source").distinct(), [F.asc_nulls_last("source")])
+        turn = ((F.col("position") - 1) % len(SOURCE_WEIGHTS)).cast("int")
+        return TRAINING_MIX.plan(sizes, sources.withColumn("weight", F.lit(SOURCE_WEIGHTS)[turn]))
+
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return stage_result(plan).select("doc_id", "size", "source_size", "target", taken, "copies")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's first 16 whitened components, fitted on the distinct points of a grid.
+
+    ``deviation`` is the squared distance from the mean times ``n`` squared. It is exact, and null
+    where that exceeds a BIGINT.
+    """
+    point = F.transform(
+        F.col("embedding").cast("array<double>"),
+        lambda entry: F.try_add(F.floor(entry * GRID_STEPS), F.lit(GRID_ORIGIN)),
+    )
+    rows = read_table(spark, data_dir, "embeddings").where(is_finite(F.col("embedding")))
+    rows = rows.select("vec_id", point.alias("point"))
+    distinct = keep(rows.select("point").distinct())
+    model = fit_whitening(distinct, "point", COMPONENTS)
+    totals = distinct.select(F.posexplode("point")).groupBy("pos").agg(F.try_sum("col"))
+    sums = F.lit([total for _, total in sorted(totals.collect())]).cast("array<bigint>")
+    n, zero = F.lit(model.count).cast("bigint"), F.lit(0).cast("bigint")
+    offsets = F.zip_with("point", sums, lambda x, s: F.try_subtract(F.try_multiply(n, x), s))
+    deviation = F.aggregate(offsets, zero, lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    whitened = model.apply(rows.withColumn("deviation", deviation), "point")
+    return whitened.select("*", F.posexplode("point").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(model.identity_error(distinct, "point")).alias("identity_error"),
+    )
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in the corpus's Merkle manifest, and a drill that its proof works.
+
+    For the drill, every second document by a hash of its id is checked without its line breaks.
+    """
+    text, fields = F.col("text"), ("doc_id", "source", "lang", "n_chars")
+    in_drill = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    checked = F.when(in_drill, leaf_digest(*fields, F.replace(text, F.lit("\n"))))
+    leaves = read_table(spark, data_dir, "documents").select(
+        "source", "doc_id", leaf_digest(*fields, text).alias("leaf"), checked.alias("checked")
+    )
+    manifest = Manifest.write(leaves, scratch_folder(spark), MANIFEST_ARITY)
+    proof = F.col("proof")
+    proofs = manifest.proofs().select(
+        "row.doc_id",
+        as_hex("row.leaf").alias("leaf"),
+        as_hex("subroot").alias("subroot"),
+        F.lit(manifest.root).cast("string").alias("root"),
+        as_hex(proof_digest(proof)).alias("proof_sha256"),
+        as_hex(folded_root(F.coalesce("row.checked", "row.leaf"), proof)).alias("folded_root"),
+    )
+    return proofs.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
 def _pieces(docs: DataFrame) -> DataFrame:
     return cut_documents(docs, tokenizer_path(TRAINING_TOKENIZER), PACKING_END_ID)
 

@@ -5,15 +5,22 @@ import hashlib
 import math
 import re
 import zlib
+from collections import Counter
+from functools import reduce
+from itertools import cycle
 
 import duckdb
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 from tallyhouse.llm import reports, reports_sql
 from tallyhouse.llm.tokenizer_files import tokenizer_path
 from tallyhouse.sources.raw import raw_path
+from tests.llm.test_merkle import path_digest, plain_leaf, plain_manifest, sha256
+from tests.llm.test_mixing import reshared
 from tests.support import assert_rows, given_data, rows_of
 
 
@@ -22,6 +29,19 @@ def folder():
     return given_data("sf0.01")
 
 
+@pytest.fixture
+def with_rows(folder, tmp_path):
+    """Copies a given table with more rows to a new data folder, and returns all its rows."""
+
+    def write(name, rows):
+        given = pq.read_table(raw_path(folder, name))
+        table = pa.concat_tables([given, pa.Table.from_pylist(rows, given.schema)])
+        pq.write_table(table, raw_path(str(tmp_path), name))
+        return table.to_pylist()
+
+    return write
+
+
 @pytest.fixture(scope="module")
 def sql(folder):
     connection = duckdb.connect()
@@ -96,3 +116,70 @@ def test_personal_data_is_replaced_and_other_documents_are_untouched(spark, fold
     for row in rows:
         assert (row.text == texts[row.doc_id]) == (row.n_replaced == 0)
         assert not any(value in row.text for value in personal.findall(texts[row.doc_id]))
+
+
+def test_mixed_sources(spark, tmp_path, with_rows):
+    docs = with_rows("documents", [{"doc_id": -1}, {"doc_id": -2, "text": "no\N{EN SPACE}source"}])
+    sizes = {doc["doc_id"]: len((doc["text"] or "").encode().split()) for doc in docs}
+    sources, totals, taken = {doc["doc_id"]: doc["source"] for doc in docs}, Counter(), Counter()
+    for doc_id, size in sizes.items():
+        totals[sources[doc_id]] += size
+    weights = dict(zip([*sorted(filter(None, totals)), None], cycle([3, 1, 2])))
+    targets = reshared(totals, weights, 1.5 * totals.total(), 2)
+    result = reports.mixed_sources(spark, str(tmp_path))
+    expected = [(n, size, totals[sources[n]], targets[sources[n]]) for n, size in sizes.items()]
+    assert_rows(result.select("doc_id", "size", "source_size", "target"), expected)
+    for row in result.collect():
+        assert row.taken in (0, row.size, 2 * row.size)
+        taken[sources[row.doc_id]] += row.taken
+    assert taken == pytest.approx(targets, rel=0.002)
+
+
+def test_whitened_embeddings(spark, tmp_path, with_rows):
+    odd = [None, [0.25] * 64, [0.251] * 64, [math.nan] * 64, [None] * 64, [math.inf] * 64]
+    rows = with_rows("embeddings", [{"vec_id": -n, "embedding": v} for n, v in enumerate(odd, 1)])
+    vectors = {row["vec_id"]: np.array(row["embedding"], float) for row in rows}
+    ids = sorted(n for n, vector in vectors.items() if np.isfinite(vector).all())
+    points = np.floor(64 * np.array([vectors[n] for n in ids])).astype(int) + 1_000_000
+    distinct = np.unique(points, axis=0)
+    offsets = len(distinct) * points - distinct.sum(0)
+    variances, axes = np.linalg.eigh(np.cov(distinct.T, bias=True))
+    expected = (offsets / len(distinct) @ axes / np.sqrt(variances))[:, :-17:-1]
+    result = reports.whitened_embeddings(spark, str(tmp_path))
+    whitened = np.array(rows_of(result.select("vec_id", "component", "whitened")))[:, 2]
+    whitened = whitened.reshape(-1, 16)
+    assert np.allclose(whitened, expected * np.sign((whitened * expected).sum(0)), 0, 1e-9)
+    assert result.first().identity_error < 1e-12
+    assert_rows(
+        result.drop("whitened", "identity_error"),
+        [
+            (n, k, len(distinct), int(offset @ offset), variances[-k] / variances.sum())
+            for n, offset in zip(ids, offsets, strict=True)
+            for k in range(1, 17)
+        ],
+    )
+
+
+def test_manifest_proofs(spark, tmp_path, with_rows):
+    docs = with_rows("documents", [{"doc_id": -n} for n in range(1, 9)])
+
+    def leaf(doc, text):
+        return plain_leaf(doc["doc_id"], doc["source"], doc["lang"], doc["n_chars"], text)
+
+    leaves = [(doc["source"], doc["doc_id"], leaf(doc, doc["text"])) for doc in docs]
+    root, entries = plain_manifest(leaves, 3)
+    unbroken = {d["doc_id"]: leaf(d, d["text"] and d["text"].replace("\n", "")) for d in docs}
+    expected = []
+    for n, stored, subroot, path in entries:
+        checked = stored if zlib.crc32(b"%d" % n) % 2 else unbroken[n]
+        folded = reduce(lambda node, step: sha256(*step[0], node, *step[1]), path, checked)
+        expected.append((n, stored, subroot, root, path_digest(path), folded, folded == root))
+    assert {row[-1] for row in expected} == {True, False}
+    assert_rows(reports.manifest_proofs(spark, str(tmp_path)), expected)
+
+
+@pytest.mark.parametrize("name", ["mixed_sources", "whitened_embeddings", "manifest_proofs"])
+def test_empty_tables_give_no_rows(spark, folder, tmp_path, name):
+    for table in ("documents", "embeddings"):
+        pq.write_table(pq.read_table(raw_path(folder, table))[:0], raw_path(str(tmp_path), table))
+    assert getattr(reports, name)(spark, str(tmp_path)).count() == 0
