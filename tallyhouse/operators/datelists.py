@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import all_present
 from tallyhouse.functions.times import event_day
-from tallyhouse.operators.joins import upsert
+from tallyhouse.operators.joins import join_records, split_by_keys, upsert
 
 DAYS_PER_TASK = 16
 
@@ -78,11 +78,22 @@ class DateList:
         known = snapshot.where(F.array_min(self.dates) <= day)
         return known.withColumns({self.dates: earlier, "date": F.lit(day)})
 
-    def restate(self, snapshots: DataFrame, late: DataFrame, days: Sequence[date]) -> DataFrame:
-        """The ``snapshots`` of ``days``, as if they had known the ``late`` events too."""
-        additions = self._as_of_each(self.snapshot(late, max(days)), F.lit(list(days)))
-        merge = {self.dates: lambda old, new: self._ordered(F.array_union(old, new))}
-        return upsert(snapshots, additions, [*self.keys, "date"], on_conflict=merge)
+    def restate(
+        self, snapshots: DataFrame, late: DataFrame, days: Sequence[date]
+    ) -> tuple[DataFrame, DataFrame]:
+        """The ``snapshots`` of ``days`` with the dates of a stored snapshot of ``late`` events.
+
+        They come in two parts. The first has the rows that may concern a late key, each with its
+        ``restatement``: added, changed or unchanged. The second has all others, unshuffled.
+        """
+        suspects, others = split_by_keys(snapshots, late, self.keys)
+        additions = self._as_of_each(late, F.lit(list(days)))
+        old, new = F.col("_old")[self.dates], F.col("_new")[self.dates]
+        merged = F.coalesce(self._ordered(F.array_union(old, new)), old, new)
+        label = F.when(old.isNull(), "added").when(old == merged, "unchanged").otherwise("changed")
+        both = join_records([*self.keys, "date"], "full", _old=suspects, _new=additions)
+        restated = (merged.alias(self.dates), "date", label.alias("restatement"))
+        return both.select(*self.keys, *restated), others
 
     def _as_of_each(self, latest: DataFrame, days: Column) -> DataFrame:
         so_far = F.filter(self.dates, lambda active: active <= F.col("date")).alias(self.dates)

@@ -10,6 +10,9 @@ from tallyhouse.functions.nulls import all_present
 
 BROADCAST_LIMIT_BYTES = 256 * 2**20
 HASH_ENTRY_BYTES = 64
+# A filter on keys has at most this many words of 64 bits, and sets so many bits for each key.
+FILTER_WORDS = 2**21
+BITS_PER_KEY = 3
 
 type Merge = Callable[[Column, Column], Column]
 
@@ -89,6 +92,26 @@ def join_records(keys: Sequence[str], how: str = "inner", **sides: DataFrame) ->
     return left.join(right, list(keys), how)
 
 
+def split_by_keys(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, the rows whose keys may be among those of ``wanted``, and all others.
+
+    Only the first need take part in a join. What is broadcast is a Bloom filter of bounded size,
+    which for many millions of keys merely lets more rows through. Both inputs are read twice.
+    """
+    hashed = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    word = F.pmod(F.shiftright(hashed, 6 * BITS_PER_KEY), FILTER_WORDS).alias("_word")
+    bits = F.lit(0)
+    for n in range(BITS_PER_KEY):
+        place = F.pmod(F.shiftright(hashed, 6 * n), 64).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+    bloom = wanted.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.select("*", word).join(F.broadcast(bloom), "_word", "left")
+    is_set = F.zeroifnull("_bits").bitwiseAND(bits) == bits
+    return probed.where(is_set).select(*rows.columns), probed.where(~is_set).select(*rows.columns)
+
+
 def upsert(
     stored: DataFrame, changes: DataFrame, keys: Sequence[str], on_conflict: Mapping[str, Merge]
 ) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.bits import WIDTH, as_digits, count_days, pack_dates
 from tallyhouse.operators.datelists import DateList, as_map
-from tallyhouse.operators.joins import attach, join_records
+from tallyhouse.operators.joins import attach, split_by_keys, stack
+from tallyhouse.scratch import stage
 from tallyhouse.sources.raw import read_raw, read_raws
 from tallyhouse.sources.warehouse import Table, Warehouse
 
@@ -35,6 +36,7 @@ USERS_CUMULATED = Table(
     "user_id bigint, dates_active array<date>, date date",
     partition_by=("date",),
     bucket_by=USER_DATES.keys,
+    personal=True,
 )
 USERS_NEWEST_FIRST = replace(USERS_CUMULATED, name="users_cumulated_newest_first")
 HOSTS_CUMULATED = Table(
@@ -47,11 +49,13 @@ USER_DEVICES_CUMULATED = Table(
     "user_id bigint, browser_type string, device_activity_datelist array<date>, date date",
     partition_by=("date",),
     bucket_by=BROWSER_DATES.keys,
+    personal=True,
 )
 USER_DATELIST_INT = Table(
     "user_datelist_int",
     "user_id bigint, datelist_int bigint, datelist_bits string, date date",
     partition_by=("date",),
+    personal=True,
 )
 
 
@@ -108,25 +112,24 @@ def restate_users(
     """Work events that arrived late into all stored date lists from their first day on.
 
     ``web_events`` holds only the late ones. Returns the corrected snapshots, in which
-    ``restatement`` says whether a row was added, changed or left unchanged.
+    ``restatement`` says whether a row was added, changed or left unchanged. Only the late users'
+    rows are joined, and readers see all snapshots change at once.
     """
     table, shape = _user_lists(newest_first)
-    (first_day,) = shape.active_days(web_events, date.max).agg(F.min("date")).first()
+    late = stage(warehouse.without_erased(shape.snapshot(web_events, date.max)).drop("date"))
+    (first_day,) = late.agg(F.min(F.array_min(shape.dates))).first()
     stored_days = sorted(warehouse.complete_partitions(table))
     days = [day for day in stored_days if first_day and day >= first_day]
-    before = table.no_rows(warehouse.spark)
+    restated = table.no_rows(warehouse.spark).withColumn("restatement", F.lit(""))
     if days:
-        correct = partial(shape.restate, late=web_events, days=days)
-        before = warehouse.rewrite_partitions(table, {"date": days}, correct)
-    return restatements(before, warehouse.read(table).where(F.col("date").isin(days)))
-
-
-def restatements(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Users' date lists ``after`` a correction, with the ``restatement`` that each underwent."""
-    old, new = F.col("old")[USER_DATES.dates], F.col("new")[USER_DATES.dates]
-    outcome = F.when(old.isNull(), "added").when(old == new, "unchanged").otherwise("changed")
-    both = join_records([*USER_DATES.keys, "date"], "left", new=after, old=before)
-    return both.select("user_id", "date", new.alias(USER_DATES.dates), outcome.alias("restatement"))
+        with warehouse.revising(table) as revision:
+            restated, others = shape.restate(revision.take((day,) for day in days), late, days)
+            restated = stage(restated)
+            revision.put_back(stack(others, warehouse.in_buckets(table, restated)))
+    stored = warehouse.read(table).where(F.col("date").isin(days))
+    _, untouched = split_by_keys(stored, late, shape.keys)
+    labelled = stack(restated, untouched.withColumn("restatement", F.lit("unchanged")))
+    return labelled.select("user_id", "date", shape.dates, "restatement")
 
 
 def seed_hosts(warehouse: Warehouse, web_events: DataFrame, day: date) -> DataFrame:

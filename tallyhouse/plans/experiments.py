@@ -32,6 +32,7 @@ UNIT_REVENUE = Table(
     "experiment_unit_revenue",
     "user_id bigint, variant string, revenue double, experiment string",
     partition_by=("experiment",),
+    personal=True,
 )
 WEEKLY_KPIS = Table(
     "kpi_summary",

@@ -38,11 +38,17 @@ PLAYS_ON_PROPERTIES = "num_games bigint"
 PLAYER_PAIR_PROPERTIES = "num_games bigint, subject_points double, object_points double"
 TEAM_FIELDS = ("abbreviation", "nickname", "city", "arena", "year_founded")
 
+VERTEX_KEY = ("identifier", "type")
+EDGE_KEY = ("subject_identifier", "subject_type", "object_identifier", "object_type", "edge_type")
+# The note in which each table names the games that were last added to it since it was loaded.
+LAST_ADDED = "last_added"
+
 VERTICES = Table(
     "vertices",
     "identifier string, type string, properties string",
     partition_by=("type",),
-    rules=(*primary_key("identifier", "type"), OneOf("type", VERTEX_TYPES)),
+    rules=(*primary_key(*VERTEX_KEY), OneOf("type", VERTEX_TYPES)),
+    versioned=True,
 )
 EDGES = Table(
     "edges",
@@ -50,13 +56,12 @@ EDGES = Table(
     object_type string, edge_type string, properties string""",
     partition_by=("edge_type",),
     rules=(
-        *primary_key(
-            "subject_identifier", "subject_type", "object_identifier", "object_type", "edge_type"
-        ),
+        *primary_key(*EDGE_KEY),
         OneOf("subject_type", VERTEX_TYPES),
         OneOf("object_type", VERTEX_TYPES),
         OneOf("edge_type", EDGE_TYPES),
     ),
+    versioned=True,
 )
 TEAM_VERTICES = Table(
     "team_vertices", "identifier bigint, type string, properties map<string, string>"
@@ -215,9 +220,12 @@ def load_graph(
         edges[("plays_on",)] = edges_to_teams(game_details)
 
     def load(table: Table, parts: Mapping[Sequence[str], DataFrame]) -> DataFrame:
-        # Stacked with other edges, the pairs would be shuffled again for the check of their key.
-        for types, rows in parts.items():
-            warehouse.load_partitions(table, types, rows)
+        with warehouse.revising(table) as revision:
+            revision.notes.pop(LAST_ADDED, None)
+            # Stacked with other edges, the pairs would be shuffled again to check their key.
+            for types, rows in parts.items():
+                revision.take((name,) for name in types)
+                revision.add(rows)
         counts = warehouse.read(table).groupBy(F.lit(table.name), *table.partition_by).count()
         return counts.toDF("table_name", "type", "row_count")
 

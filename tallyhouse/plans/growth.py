@@ -34,6 +34,7 @@ GROWTH = Table(
     daily_active_state string, weekly_active_state string, dates_active array<date>, date date""",
     partition_by=("date",),
     bucket_by=USER_DATES.keys,
+    personal=True,
 )
 DAILY_MODELS = (activity.USERS_CUMULATED, activity.USER_DATELIST_INT, GROWTH)
 

@@ -5,7 +5,6 @@ the live streaming jobs. A hit is a message with a readable payload and a valid
 """
 
 import ipaddress
-from collections.abc import Callable
 from dataclasses import replace
 from datetime import timedelta
 

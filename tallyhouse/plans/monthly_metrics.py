@@ -45,6 +45,7 @@ ARRAY_METRICS = Table(
     "array_metrics",
     "user_id bigint, month_start date, metric_name string, metric_array array<double>",
     partition_by=("metric_name", "month_start"),
+    personal=True,
 )
 MONTHLY_HITS = Table(
     "monthly_user_site_hits",
@@ -52,6 +53,7 @@ MONTHLY_HITS = Table(
     date_partition date""",
     partition_by=("date_partition",),
     bucket_by=USER_HITS.keys,
+    personal=True,
 )
 MONTHLY_HITS_SUMMARY = Table(
     "monthly_user_site_hits_agg",
@@ -62,11 +64,13 @@ HOST_ACTIVITY = Table(
     "host_activity_reduced",
     "month_start date, host string, hit_array array<bigint>, unique_visitors array<bigint>",
     partition_by=("month_start",),
+    versioned=True,
 )
 VISITOR_SKETCHES = Table(
     "host_visitor_sketches",
     "host string, date date, num_hits bigint, visitors binary, month_start date",
     partition_by=("month_start",),
+    versioned=True,
 )
 
 
@@ -99,10 +103,6 @@ def _with_day_set(shape: MonthlyArrays, month: DataFrame, daily: DataFrame, day:
     return shape.step(month, daily, day, longest)
 
 
-def _month_of(day: date) -> dict[str, list[date]]:
-    return {"month_start": [day.replace(day=1)]}
-
-
 def backfill_array_metrics(warehouse: Warehouse, web_events: DataFrame, through: date) -> DataFrame:
     """Load users' daily hits for all months up to a day. Other metrics stay as they are."""
     arrays = USER_METRIC.backfill(_user_hits(web_events, USER_METRIC), through)
@@ -115,7 +115,7 @@ def upsert_array_metrics(warehouse: Warehouse, web_events: DataFrame, day: date)
     daily = _user_hits(web_events, USER_METRIC)
     warehouse.rewrite_partitions(
         ARRAY_METRICS,
-        _month_of(day) | {"metric_name": [SITE_HITS]},
+        [(SITE_HITS, day.replace(day=1))],
         lambda month: _as_site_hits(_with_day_set(USER_METRIC, month, daily, day)),
     )
     return warehouse.read(ARRAY_METRICS)
@@ -175,7 +175,7 @@ def backfill_host_activity(warehouse: Warehouse, web_events: DataFrame, through:
 def upsert_host_activity(warehouse: Warehouse, web_events: DataFrame, day: date) -> DataFrame:
     """Set a day's hits and visitors in its month, adding the hosts that are new that month."""
     set_day = partial(_with_day_set, HOST_TRAFFIC, daily=_host_traffic(web_events), day=day)
-    warehouse.rewrite_partitions(HOST_ACTIVITY, _month_of(day), set_day)
+    warehouse.rewrite_partitions(HOST_ACTIVITY, [(day.replace(day=1),)], set_day)
     return warehouse.read(HOST_ACTIVITY)
 
 
@@ -197,7 +197,7 @@ def load_visitor_sketches(
     is_day = F.col("date") == day
     warehouse.rewrite_partitions(
         VISITOR_SKETCHES,
-        _month_of(day),
+        [(day.replace(day=1),)],
         lambda month: month.where(~is_day).unionByName(sketches.where(is_day)),
     )
 

@@ -54,7 +54,7 @@ def releasing_scratch(spark: SparkSession) -> Iterator[None]:
         made = _TO_RELEASE.pop()
     for folder in made:
         spark.sql(f"DROP DATABASE IF EXISTS `{folder.rpartition('/')[2]}` CASCADE")
-    _delete(spark, made)
+    delete_own(spark, made)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -87,10 +87,22 @@ def stage_result(compute: Callable[[], DataFrame]) -> DataFrame:
     finally:
         _STAGED.reset(outer)
     result = stage(rows)
-    _delete(rows.sparkSession, on_the_way)
+    delete_own(rows.sparkSession, on_the_way)
     return result
 
 
-def _delete(spark: SparkSession, own_folders: list[str]) -> None:
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``stage``, for the length of a ``with`` block. However that ends, no copy remains."""
+    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession)
+    try:
+        rows.write.parquet(folder, mode="errorifexists")
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        delete_own(spark, [folder])
+
+
+def delete_own(spark: SparkSession, own_folders: list[str]) -> None:
+    """Delete folders that this process has made itself, under names that it drew at random."""
     for folder in map(spark._jvm.org.apache.hadoop.fs.Path, own_folders):
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -1,10 +1,14 @@
 """Folders on any file system that Spark can reach. Nothing here deletes."""
 
+import json
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Two notes take turns, so that a stop in the middle of a write leaves the one before.
+RECORD_NOTES = ("even", "odd")
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -33,10 +37,18 @@ class Folder:
             return set()
         return {entry.getPath().getName() for entry in file_system.listStatus(path)}
 
-    def size_bytes(self) -> int:
-        """The total size of all files inside, at any depth."""
-        file_system, path = self._resolve(".")
-        return file_system.getContentSummary(path).getLength()
+    def matching(self, pattern: str) -> set[str]:
+        """The paths inside that match a pattern such as ``*/part-*``, relative to the folder."""
+        file_system, path = self._resolve(pattern)
+        found = (entry.getPath().toString() for entry in file_system.globStatus(path) or ())
+        return {"/".join(name.split("/")[-1 - pattern.count("/") :]) for name in found}
+
+    def move_to(self, target: "Folder") -> None:
+        """Give the folder a new path, at which there is nothing yet."""
+        file_system, path = target._resolve(".")
+        file_system.mkdirs(path.getParent())
+        if file_system.exists(path) or not file_system.rename(self._resolve(".")[1], path):
+            raise OSError(f"{self.path} cannot be moved to {target.path}")
 
     def has(self, name: str) -> bool:
         """Whether a file or folder of that name is inside."""
@@ -67,6 +79,23 @@ class Folder:
         finally:
             stream.close()
 
+    def read_json(self, name: str) -> dict:
+        """The JSON object in a note. One that is missing or was cut short is empty."""
+        try:
+            return json.loads(self.read_note(name) or "{}")
+        except json.JSONDecodeError:
+            return {}
+
+    def write_record(self, number: int, record: dict) -> None:
+        """Save the next of a series of records, which are numbered without gaps."""
+        note = json.dumps({"number": number, "record": record})
+        self.write_note(RECORD_NOTES[number % len(RECORD_NOTES)], note)
+
+    def read_record(self) -> dict:
+        """The last record that was saved completely, or an empty one."""
+        saved = filter(None, map(self.read_json, RECORD_NOTES))
+        return max(saved, key=lambda note: note["number"], default={}).get("record", {})
+
     def _resolve(self, name: str) -> tuple[JavaObject, JavaObject]:
         """Hadoop's file system and path for an entry. PySpark has no public way to reach them."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path, name)

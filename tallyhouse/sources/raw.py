@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.folders import Folder
-
 # Column order matters: where rows repeat a key, it decides which of them counts.
 SCHEMAS = {
     "web_events": """
@@ -64,11 +62,6 @@ def raw_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def stored_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
-    """The size of a raw table's files."""
-    return Folder(spark, raw_path(data_dir, name)).size_bytes()
-
-
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a raw table against its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(raw_path(data_dir, name))

@@ -1,25 +1,24 @@
 """Declared tables, stored as Parquet folders and registered in a Spark database."""
 
 import json
-import operator
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from contextlib import AbstractContextManager
 from datetime import date, timedelta
-from functools import cached_property, reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegralType, StructType
+from pyspark.sql.types import DateType, IntegralType, StructField
 
 from tallyhouse.operators.calendars import Period
-from tallyhouse.operators.joins import stack
-from tallyhouse.operators.quality import Rule, enforce
+from tallyhouse.operators.joins import Merge, stack
 from tallyhouse.scratch import scratch_folder
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.tables import Table, quoted
+from tallyhouse.sources.versions import NULL_VALUE, WRITE_ID, Partition, Revision, Versions
 
 DEFAULT_DATABASE = "tallyhouse"
 ROOT_MARKER = "_WAREHOUSE"
@@ -28,6 +27,8 @@ SEEDED = "seeded"
 FILE_SYSTEM_THREADS = 8
 BUCKET_IN_FILE_NAME = r"_(\d+)\.[^/]*$"
 
+ERASED_USERS = Table("erased_users", "user_id bigint", versioned=True)
+
 type PartitionValue = int | date | str
 
 
@@ -35,43 +36,6 @@ class MissingPartitionError(LookupError):
     """A job needs a partition that has not been loaded completely."""
 
 
-@dataclass(frozen=True)
-class Table:
-    """A table's name, its columns in DDL, its layout, and the rules that every write enforces.
-
-    A table that names ``bucket_by`` but no number of ``buckets`` holds snapshots. It is bucketed
-    if and as its warehouse says.
-    """
-
-    name: str
-    columns: str
-    partition_by: tuple[str, ...] = ()
-    sort_by: tuple[str, ...] = ()
-    bucket_by: tuple[str, ...] = ()
-    buckets: int | None = None
-    rules: tuple[Rule, ...] = ()
-
-    @cached_property
-    def schema(self) -> StructType:
-        return StructType.fromDDL(self.columns)
-
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Pick the declared columns from ``rows`` by name, cast them and apply the rules."""
-        typed = rows.selectExpr(
-            *(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema)
-        )
-        return enforce(typed, self.name, self.rules)
-
-    def no_rows(self, spark: SparkSession) -> DataFrame:
-        """An empty DataFrame with the table's columns."""
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-        return spark.range(0).select(*nulls).limit(0)
-
-    def bucket_id(self) -> Column:
-        """The bucket in which Spark stores a row."""
-        return F.pmod(F.hash(*self.bucket_by), self.buckets)
-
-
 class Warehouse:
     """The tables under ``root``, which SQL users find in ``database``.
 
@@ -101,7 +65,7 @@ class Warehouse:
         if snapshot_buckets not in (None, self.snapshot_buckets):
             raise ValueError(f"{root} was set up with {self.snapshot_buckets} snapshot buckets")
         location = self.root.path
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_quoted(location)}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {quoted(location)}")
         registered = unquote(spark.catalog.getDatabase(f"`{database}`").locationUri)
         if Folder(spark, registered).uri() != location:
             raise ValueError(f"The database {database} exists, but not at {root}")
@@ -122,16 +86,21 @@ class Warehouse:
 
     def create(self, table: Table, *, replace: bool = False) -> None:
         """Declare the table in the database. ``replace`` drops an earlier declaration first."""
-        name = self.sql_name(table)
+        name = self._stored_name(table)
         if replace:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         elif self.spark.catalog.tableExists(name):
             return
-        # An insert takes its overwrite mode from the table, and ignores the writer's.
-        mode = "static" if table.buckets else "dynamic"
-        clauses = ["USING parquet", f"OPTIONS (partitionOverwriteMode '{mode}')"]
-        if table.partition_by:
-            clauses.append(f"PARTITIONED BY ({', '.join(table.partition_by)})")
+        columns, partition_by, clauses = table.columns, table.partition_by, ["USING parquet"]
+        if table.versioned:
+            columns, partition_by = f"{columns}, {WRITE_ID} string", (*partition_by, WRITE_ID)
+        elif not table.buckets:
+            # An insert takes its overwrite mode from the table, and ignores the writer's.
+            clauses.append("OPTIONS (partitionOverwriteMode 'dynamic')")
+        else:
+            clauses.append("OPTIONS (partitionOverwriteMode 'static')")
+        if partition_by:
+            clauses.append(f"PARTITIONED BY ({', '.join(partition_by)})")
         if table.buckets:
             self._record_buckets(table, replace)
         if buckets := self._buckets(table):
@@ -139,31 +108,53 @@ class Warehouse:
             clauses.append(f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS")
         folder = self.folder(table)
         folder.create()
-        clauses.append(f"LOCATION {_quoted(folder.path)}")
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({table.columns}) {' '.join(clauses)}")
+        clauses.append(f"LOCATION {quoted(folder.path)}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) {' '.join(clauses)}")
         if folder.names():
             self._refresh(table)
 
+    def versions(self, table: Table) -> Versions:
+        """The folders and notes of a versioned table."""
+        if not table.versioned:
+            raise ValueError(f"{table.name} is not versioned")
+        self.create(table)
+        return Versions(table, self.root, self.sql_name(table), self._stored_name(table))
+
+    def revising(self, table: Table) -> AbstractContextManager[Revision]:
+        """Change a versioned table in a ``with`` block. Readers see all of that, or none."""
+
+        def prepare(rows: DataFrame) -> DataFrame:
+            rows = table.conform(rows)
+            return self.without_erased(rows) if table.personal else rows
+
+        return self.versions(table).revising(prepare)
+
+    def without_erased(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``user_id`` has not asked to be erased."""
+        if not self.root.has(ERASED_USERS.name):
+            return rows
+        same_type = F.col("user_id").cast(rows.schema["user_id"].dataType).alias("_erased")
+        erased = self.read(ERASED_USERS).select(same_type)
+        return rows.join(erased, F.col("user_id") == F.col("_erased"), "left_anti")
+
     def read(self, table: Table, *, by_bucket: bool = True) -> DataFrame:
         """All rows of the table. Unless ``by_bucket``, Spark is not told about its buckets."""
+        if table.versioned:
+            versions = self.versions(table)
+            return versions.rows(versions.current().folders)
         self.create(table)
-        if journal := self._journal(table):
-            untouched = self._scan(table, self.folder(table)).where(~_within(journal["partitions"]))
-            return untouched.unionByName(self.read(_undo_table(table)))
         if self._buckets(table) and by_bucket:
             return self.spark.table(self.sql_name(table)).select(*table.schema.names)
         return self._scan(table, self.folder(table))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows. The table's rules are checked among the new rows only."""
-        self._roll_back(table)
         self._write(table, rows, "append")
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace all rows of the table, and return them as stored."""
         if self._buckets(table) and not table.buckets:
             raise ValueError(f"{table.name} can only be overwritten by partition")
-        self._roll_back(table)
         self._write(table, rows, "overwrite")
         return self.read(table)
 
@@ -171,33 +162,33 @@ class Warehouse:
         """Replace the partitions that occur in ``rows`` and leave the others alone.
 
         Spark stages the new files and swaps them in when the job has succeeded, so a failed job
-        leaves the table as it was. A stop during the swap calls for a rerun. Rows that are made
-        from the partitions which they replace therefore belong in ``rewrite_partitions``.
+        leaves the table as it was. Unless the table is versioned, a stop during the swap calls for
+        a rerun, and ``rows`` should not be made from the partitions that they replace.
         """
         if table.buckets or not table.partition_by:
             raise ValueError(f"{table.name} can only be overwritten as a whole")
-        self._roll_back(table)
         self._write(table, rows, "overwrite", partition_mode="dynamic")
 
     def rewrite_partitions(
         self,
         table: Table,
-        partitions: Mapping[str, Sequence[PartitionValue]],
+        partitions: Iterable[Partition],
         change: Callable[[DataFrame], DataFrame],
-    ) -> DataFrame:
-        """Replace partitions by what ``change`` makes of their rows, all of them or none.
+    ) -> None:
+        """Replace partitions of a versioned table by what ``change`` makes of their rows."""
+        with self.revising(table) as revision:
+            revision.add(self.in_buckets(table, change(revision.take(partitions))))
 
-        Their rows are first copied to the table ``NAME_undo``, which is returned. Until the swap
-        has ended, readers are given that copy, and after a stop the next write puts it back.
-        """
-        self._roll_back(table)
-        chosen = {column: list(map(str, partitions[column])) for column in table.partition_by}
-        before = self.overwrite(_undo_table(table), self.read(table).where(_within(chosen)))
-        markable = chosen[table.partition_by[0]] if len(chosen) == 1 else []
-        marks = {value: self.partition_note(table, value) for value in markable}
-        self._keep_journal(table, {"partitions": chosen, "marks": marks})
-        self._swap_in(table, change(before), marks)
-        return before
+    def upsert(
+        self,
+        table: Table,
+        changes: DataFrame,
+        keys: Sequence[str],
+        on_conflict: Mapping[str, Merge],
+    ) -> None:
+        """Insert new keys into a versioned table and update known ones, as ``joins.upsert``."""
+        with self.revising(table) as revision:
+            revision.upsert(changes, keys, on_conflict)
 
     def load_partitions(
         self, table: Table, values: Iterable[PartitionValue], rows: DataFrame, note: str = ""
@@ -206,7 +197,7 @@ class Warehouse:
 
         The mark tells a finished partition, even an empty one, from one that is half written.
         """
-        self._replace_and_mark(table, values, self._by_bucket(table, rows), note)
+        self._replace_and_mark(table, values, self.in_buckets(table, rows), note)
 
     def load_partition(
         self, table: Table, value: PartitionValue, rows: DataFrame, note: str = ""
@@ -224,7 +215,7 @@ class Warehouse:
         """The rows of one complete partition. No other partition is listed or read."""
         if self.partition_note(table, value) is None:
             raise MissingPartitionError(f"{table.name} has no complete partition {value}")
-        if self._buckets(table) or self._journal(table):
+        if self._buckets(table) or table.versioned:
             return self.read(table).where(F.col(*table.partition_by) == value)
         return self._scan(table, self._partition(table, value))
 
@@ -236,7 +227,6 @@ class Warehouse:
         A table's first period starts from no rows. Advancing over a gap, or from nothing onto a
         seed, would lose history and is refused.
         """
-        self._roll_back(table)
         has_history = any(value < period for value in self._partition_values(table))
         if not has_history and self.partition_note(table, period) != SEEDED:
             return self.load_partition(table, period, step(table.no_rows(self.spark)))
@@ -251,23 +241,45 @@ class Warehouse:
 
     def complete_partitions(self, table: Table) -> set[PartitionValue]:
         """The values of the partitions that are marked complete."""
-        values = self._partition_values(table)
-        return {value for value in values if self.partition_note(table, value) is not None}
+        return set(self.partition_notes(table))
+
+    def partition_notes(self, table: Table) -> dict[PartitionValue, str]:
+        """The note that each complete partition was loaded with."""
+        if table.versioned:
+            notes = self.versions(table).current().notes
+            return {value: notes[name] for name, value in _named_values(table, notes).items()}
+        notes = {v: self.partition_note(table, v) for v in self._partition_values(table)}
+        return {value: note for value, note in notes.items() if note is not None}
 
     def partition_note(self, table: Table, value: PartitionValue) -> str | None:
         """The note that a partition was loaded with, or None if it is not complete."""
-        note = self._partition(table, value).read_note(COMPLETE_MARKER)
-        return self._journal(table).get("marks", {}).get(str(value)) if note is None else note
+        if table.versioned:
+            return self.versions(table).current().notes.get(_partition_name(table, value))
+        return self._partition(table, value).read_note(COMPLETE_MARKER)
+
+    def files(self, table: Table) -> DataFrame:
+        """The ``path``, ``length`` and partition of each of the table's data files."""
+        folder = self.folder(table)
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        names = self.versions(table).current().folders if table.versioned else [""]
+        listed = reader.load([(folder / name).path for name in names]).select("path", "length")
+        values = {name: _value_in_path(table.schema[name]) for name in table.partition_by}
+        return listed.withColumns(values)
 
     def file_stats(self, table: Table) -> DataFrame:
         """One row: ``num_files`` and ``size_bytes`` of the table's data files. None is opened."""
-        return self._files(table).agg(
+        return self.files(table).agg(
             F.count("*").alias("num_files"), F.zeroifnull(F.sum("length")).alias("size_bytes")
         )
 
+    def in_buckets(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The rows in one task per bucket, if any. Else every task would write to every bucket."""
+        buckets = self._buckets(table)
+        return table.conform(rows).repartition(buckets, *table.bucket_by) if buckets else rows
+
     def has_hot_bucket(self, *tables: Table, factor: float = 3) -> bool:
         """Whether a bucket of tables bucketed alike is over ``factor`` times the mean size."""
-        files = stack(*map(self._files, tables))
+        files = stack(*map(self.files, tables))
         bucket = F.regexp_extract("path", BUCKET_IN_FILE_NAME, 1)
         sizes = files.groupBy(bucket).agg(F.sum("length").alias("size"))
         even_share = F.sum("size") / tables[0].buckets
@@ -289,39 +301,28 @@ class Warehouse:
                 nothing.write.parquet(folder.path, mode="overwrite")
             folder.write_note(COMPLETE_MARKER, note)
 
-        self._roll_back(table)
+        values = list(values)
+        if table.versioned:
+            with self.revising(table) as revision:
+                revision.notes |= {_partition_name(table, value): note for value in values}
+                revision.take((value,) for value in values)
+                revision.replace(rows)
+            return
         folders = [self._partition(table, value) for value in values]
         with ThreadPoolExecutor(FILE_SYSTEM_THREADS) as pool:
             before = list(pool.map(Folder.names, folders))
             self.overwrite_partitions(table, rows)
             list(pool.map(finish, folders, before))
 
-    def _journal(self, table: Table) -> dict:
-        """The ``partitions`` and ``marks`` of a rewrite that has not ended, or nothing."""
-        return json.loads(self.root.read_note(f"_{table.name}.rewrite") or "{}")
-
-    def _keep_journal(self, table: Table, journal: dict) -> None:
-        self.root.write_note(f"_{table.name}.rewrite", json.dumps(journal))
-
-    def _roll_back(self, table: Table) -> None:
-        if journal := self._journal(table):
-            self._swap_in(table, self.read(_undo_table(table)), journal["marks"])
-
-    def _swap_in(self, table: Table, rows: DataFrame, marks: Mapping[str, str | None]) -> None:
-        self._write(table, self._by_bucket(table, rows), "overwrite", partition_mode="dynamic")
-        for value, note in marks.items():
-            if note is not None:
-                self._partition(table, value).write_note(COMPLETE_MARKER, note)
-        self._keep_journal(table, {})
-
-    def _by_bucket(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Without this, every task would write a file into every bucket."""
-        buckets = self._buckets(table)
-        return table.conform(rows).repartition(buckets, *table.bucket_by) if buckets else rows
-
     def _write(
         self, table: Table, rows: DataFrame, mode: str, partition_mode: str = "static"
     ) -> None:
+        if table.versioned:
+            with self.revising(table) as revision:
+                if (mode, partition_mode) == ("overwrite", "static"):
+                    revision.folders, revision.notes = set(), {}
+                (revision.add if mode == "append" else revision.replace)(rows)
+            return
         self.create(table)
         rows = table.conform(rows)
         if table.sort_by:
@@ -347,52 +348,52 @@ class Warehouse:
         elif int(stored) != table.buckets:
             raise ValueError(f"{table.name} is stored in {stored} buckets, not {table.buckets}")
 
+    def _stored_name(self, table: Table) -> str:
+        return f"`{self.database}`.`{table.name}{'_writes' if table.versioned else ''}`"
+
     def _refresh(self, table: Table) -> None:
-        if table.partition_by:
-            self.spark.catalog.recoverPartitions(self.sql_name(table))
+        if table.partition_by or table.versioned:
+            self.spark.catalog.recoverPartitions(self._stored_name(table))
         else:
             self.spark.catalog.refreshTable(self.sql_name(table))
 
-    def _files(self, table: Table) -> DataFrame:
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return reader.load(self.folder(table).path).select("path", "length")
-
     def _scan(self, table: Table, folder: Folder) -> DataFrame:
         reader = self.spark.read.schema(table.columns).option("basePath", self.folder(table).path)
         return reader.parquet(folder.path).selectExpr(*(f"`{n}`" for n in table.schema.names))
 
     def _partition(self, table: Table, value: PartitionValue) -> Folder:
-        (column,) = table.partition_by
-        if not re.fullmatch(r"[\w.-]+", str(value)):
-            raise ValueError(f"{value!r} cannot name a partition of {table.name}")
-        return self.folder(table) / f"{column}={value}"
-
-    def _partition_values(self, table: Table) -> list[PartitionValue]:
-        (column,) = table.partition_by
-        match table.schema[column].dataType:
-            case DateType():
-                parse = date.fromisoformat
-            case IntegralType():
-                parse = int
-            case _:
-                parse = str
-        prefix = f"{column}="
-        names = self.folder(table).names()
-        values = {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
-        return list(map(parse, values.union(self._journal(table).get("marks", ()))))
-
-
-def _undo_table(table: Table) -> Table:
-    return Table(f"{table.name}_undo", table.columns)
-
-
-def _within(partitions: Mapping[str, Sequence[str]]) -> Column:
-    listed = (
-        F.isnotnull(column) & F.col(column).cast("string").isin(values)
-        for column, values in partitions.items()
-    )
-    return reduce(operator.and_, listed)
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return self.folder(table) / _partition_name(table, value)
+
+    def _partition_values(self, table: Table) -> Iterable[PartitionValue]:
+        if not table.versioned:
+            return _named_values(table, self.folder(table).names()).values()
+        version = self.versions(table).current()
+        names = (folder.partition("/")[0] for folder in version.folders)
+        return _named_values(table, {*names, *version.notes}).values()
+
+
+def _partition_name(table: Table, value: PartitionValue) -> str:
+    (column,) = table.partition_by
+    if not re.fullmatch(r"[\w.-]+", str(value)):
+        raise ValueError(f"{value!r} cannot name a partition of {table.name}")
+    return f"{column}={value}"
+
+
+def _named_values(table: Table, names: Iterable[str]) -> dict[str, PartitionValue]:
+    """Of some names, those that ``_partition_name`` gives, with their values."""
+    (column,) = table.partition_by
+    match table.schema[column].dataType:
+        case DateType():
+            parse = date.fromisoformat
+        case IntegralType():
+            parse = int
+        case _:
+            parse = str
+    prefix = f"{column}="
+    return {name: parse(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}
+
+
+def _value_in_path(column: StructField) -> Column:
+    escaped = F.regexp_extract("path", f".*/{column.name}=([^/]*)/", 1)
+    text = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    return F.nullif(text, F.lit(NULL_VALUE)).cast(column.dataType)

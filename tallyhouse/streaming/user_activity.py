@@ -24,6 +24,7 @@ USER_ACTIVITY = Table(
     "users_cumulated_live",
     "user_id bigint, dates_active array<date>, num_hits bigint, layer int",
     partition_by=("layer",),
+    personal=True,
 )
 
 
@@ -76,8 +77,8 @@ def _layers(batches: int) -> set[int]:
 
 
 def _batches_stored(warehouse: Warehouse) -> int:
-    layers = warehouse.complete_partitions(USER_ACTIVITY)
-    return max((int(warehouse.partition_note(USER_ACTIVITY, n) or 0) for n in layers), default=0)
+    notes = warehouse.partition_notes(USER_ACTIVITY).values()
+    return max((int(note or 0) for note in notes), default=0)
 
 
 def _read(warehouse: Warehouse, layers: set[int]) -> DataFrame:

@@ -2,17 +2,21 @@
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.raw import SCHEMAS, raw_path
+from tallyhouse.sources.warehouse import Table, Warehouse
 
 
 def given_data(scale: str) -> str:
@@ -92,6 +96,26 @@ def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) ->
     assert_rows(actual, rows_of(expected))
 
 
+def assert_stored(warehouse: Warehouse, table: Table, expected: list[tuple]) -> None:
+    """SQL readers, who are asked first, and the library both find exactly these rows."""
+    assert_rows(warehouse.spark.sql(f"SELECT * FROM {warehouse.sql_name(table)}"), expected)
+    assert_rows(warehouse.read(table), expected)
+
+
+@contextmanager
+def stopped_before(owner: type, step: str, when: Callable = lambda *_: True) -> Iterator[None]:
+    """The block ends where it would call a method, with arguments for which ``when`` holds."""
+    method = getattr(owner, step)
+
+    def stopping(*arguments):
+        if when(*arguments):
+            raise InterruptedError("stopped by the test")
+        return method(*arguments)
+
+    with patch.object(owner, step, stopping), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def physical_plan(result: DataFrame) -> str:
     """The plan as it stands now, without the one that adaptive execution started from."""
     plan = result._jdf.queryExecution().executedPlan().toString()

@@ -1,9 +1,6 @@
 """Date lists, lifecycle states and monthly arrays, and the daily jobs that keep them."""
 
-import shutil
-from contextlib import contextmanager
 from datetime import date, datetime
-from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,8 +16,9 @@ from tallyhouse.operators.metric_arrays import sum_days
 from tallyhouse.plans import activity, growth, monthly_metrics
 from tallyhouse.plans.activity import USER_DATES, USERS_NEWEST_FIRST
 from tallyhouse.plans.monthly_metrics import ARRAY_METRICS
-from tallyhouse.sources.warehouse import COMPLETE_MARKER, MissingPartitionError, Table, Warehouse
-from tests.support import assert_rows, data_files, local_path, rows_of
+from tallyhouse.sources.versions import Versions
+from tallyhouse.sources.warehouse import MissingPartitionError, Warehouse
+from tests.support import assert_rows, assert_stored, data_files, rows_of, stopped_before
 
 
 def march(day: int) -> date:
@@ -81,9 +79,9 @@ def test_catch_up_redoes_a_half_written_day_and_nothing_else(warehouse, hits):
         growth.catch_up(warehouse, events, march(3))
     growth.seed_daily_models(warehouse, events, march(1))
     seeded = data_files(warehouse.root)
-    # An outage leaves wrong rows in one model, and no mark of completion in another.
-    assert growth.catch_up(warehouse, hits({7: [2]}), march(2)) == [march(2)]
-    (local_path(warehouse.folder(growth.GROWTH)) / "date=2023-03-02" / COMPLETE_MARKER).unlink()
+    # An outage leaves wrong rows in two models, and unpublished files in the third.
+    with stopped_before(Versions, "_show", lambda versions, *_: versions.table == growth.GROWTH):
+        growth.catch_up(warehouse, hits({7: [2]}), march(2))
 
     assert growth.catch_up(warehouse, events, march(3)) == [march(2), march(3)]
     caught_up = data_files(warehouse.root)
@@ -113,40 +111,25 @@ def test_an_upsert_into_a_misaligned_month_shortens_nothing(warehouse, frame, hi
     assert "Arrays of 1 to 4 days" in caplog.text
 
 
-@contextmanager
-def stopped_at_the_swap(warehouse: Warehouse, table: Table, partition: str):
-    """Stops a load when a partition's old files have gone, and its new ones are not there yet."""
-    write = warehouse._write
-
-    def stopping(target: Table, *arguments, **options) -> None:
-        if target != table:
-            return write(target, *arguments, **options)
-        shutil.rmtree(local_path(warehouse.folder(table)) / partition)
-        raise KeyboardInterrupt
-
-    with patch.object(warehouse, "_write", stopping), pytest.raises(KeyboardInterrupt):
-        yield
-
-
 @pytest.mark.parametrize(
-    ("load", "table", "parent"),
+    ("load", "table"),
     [
-        (monthly_metrics.upsert_array_metrics, ARRAY_METRICS, "metric_name=site_hits"),
-        (monthly_metrics.upsert_host_activity, monthly_metrics.HOST_ACTIVITY, "."),
-        (monthly_metrics.load_visitor_sketches, monthly_metrics.VISITOR_SKETCHES, "."),
+        (monthly_metrics.upsert_array_metrics, ARRAY_METRICS),
+        (monthly_metrics.upsert_host_activity, monthly_metrics.HOST_ACTIVITY),
+        (monthly_metrics.load_visitor_sketches, monthly_metrics.VISITOR_SKETCHES),
     ],
 )
-def test_a_month_survives_a_stop_in_the_middle_of_its_swap(spark, hits, load, table, parent):
+def test_a_stopped_upsert_leaves_no_trace_even_on_the_first_of_a_month(spark, hits, load, table):
     events, stopped, undisturbed = hits({1: [1, 2]}), *map(Warehouse.scratch, [spark] * 2)
-    for warehouse, day in [(stopped, 1), (undisturbed, 1), (undisturbed, 2)]:
-        load(warehouse, events, march(day))
-    previous = rows_of(stopped.read(table))
-    with stopped_at_the_swap(stopped, table, f"{parent}/month_start=2023-03-01"):
-        load(stopped, events, march(2))
-    assert_rows(stopped.read(table), previous)
-    load(stopped, events, march(2))
-    in_sql = spark.table(stopped.sql_name(table)).select(*table.schema.names)
-    assert_rows(in_sql, rows_of(undisturbed.read(table)))
+    february = events.withColumn("event_time", F.col("event_time") - F.expr("INTERVAL 28 DAYS"))
+    for day in (1, 2):
+        with stopped_before(Versions, "_show", lambda _, version, verb: verb == "ALTER"):
+            load(stopped, events, march(day))
+        assert_stored(stopped, table, rows_of(undisturbed.read(table)))
+        for rows, when in ((february, date(2023, 2, day)), (events, march(day))):
+            for warehouse in (stopped, undisturbed):
+                load(warehouse, rows, when)
+            assert_stored(stopped, table, rows_of(undisturbed.read(table)))
 
 
 @pytest.mark.parametrize("buckets", [None, 2])
@@ -157,9 +140,9 @@ def test_late_events_correct_all_later_snapshots_once(spark, hits, tmp_path, buc
         activity.advance_users(warehouse, hits({1: [1, 3], 2: [2]}), march(day), newest_first=True)
     previous, late = rows_of(warehouse.read(table)), hits({1: [2], 2: [2], 3: [3, 4]})
     first_day = data_files(warehouse.folder(table) / "date=2023-03-01")
-    with stopped_at_the_swap(warehouse, table, "date=2023-03-02"):
+    with stopped_before(Versions, "_show"):
         activity.restate_users(warehouse, late, newest_first=True)
-    assert_rows(warehouse.read(table), previous)
+    assert_stored(warehouse, table, previous)
     assert warehouse.read_partition(table, march(2)).count() == 2
 
     expected = [

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.graphs import meetings
 from tallyhouse.operators.growth import with_growth_states
-from tallyhouse.operators.joins import attach, attach_dimension, attach_to_stream
+from tallyhouse.operators.joins import attach, attach_dimension, attach_to_stream, split_by_keys
 from tallyhouse.operators.scd import Type2History
 from tallyhouse.plans import (
     activity,
@@ -34,7 +34,6 @@ from tallyhouse.sources.warehouse import Warehouse
 from tests.support import (
     assert_matches_sql,
     assert_rows,
-    data_files,
     executed_plan,
     given_data,
     rows_of,
@@ -115,6 +114,26 @@ def test_checking_the_key_of_pair_edges_adds_no_shuffle(spark):
     assert re.findall(r"Window |Exchange|HashAggregate", plan)[:2] == ["Window ", "HashAggregate"]
 
 
+def test_a_key_filter_loses_no_wanted_row_and_lets_few_others_through(spark):
+    wanted = spark.range(0, 200_000, 4).select(F.col("id").cast("int"))
+    suspects, others = split_by_keys(spark.range(200_000), wanted, ["id"])
+    assert others.where("id % 4 = 0").isEmpty()
+    assert 50_000 <= suspects.count() == 200_000 - others.count() < 50_050
+
+
+def test_a_restatement_shuffles_only_the_late_users_rows(spark):
+    def lists(users, day):
+        return users.select(F.col("id").alias("user_id"), F.lit([day]).alias("dates_active"))
+
+    first, second = date(2023, 3, 1), date(2023, 3, 2)
+    snapshot = lists(spark.range(50_000), first).withColumn("date", F.lit(second))
+    late = lists(spark.range(49_999, 50_001), second)
+    joined, others = activity.USER_DATES.restate(snapshot, late, [second])
+    assert_rows(joined.select("user_id", "restatement"), [(49_999, "changed"), (50_000, "added")])
+    plan = executed_plan(others)
+    assert "Exchange" not in plan[: plan.index("Range (0, 50000")]
+
+
 def test_the_funnel_scans_the_log_once(spark, data_dir):
     assert executed_plan(traffic.funnel_conversion(spark, data_dir)).count("FileScan") == 1
 
@@ -139,7 +158,7 @@ def test_bucketed_snapshots_advance_without_being_shuffled(spark, data_dir, tmp_
     for day in (days[1], days[2], days[2]):
         snapshot = growth.advance_growth(reopened, events, day)
     assert_matches_sql(snapshot, GROWTH_ACCOUNTING_STEP, data_dir)
-    assert len(data_files(reopened.root)) == 5 * len(days)
+    assert reopened.files(growth.GROWTH).count() == 5 * len(days)
     assert reopened.complete_partitions(growth.GROWTH) == set(days)
     text_ids = events.withColumn("user_id", F.col("user_id").cast("string"))
 
