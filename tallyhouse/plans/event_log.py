@@ -17,7 +17,7 @@ from tallyhouse.operators.quality import first_broken_rule
 from tallyhouse.operators.ranking import first_rows, least_first
 from tallyhouse.operators.sequences import numbered
 from tallyhouse.plans.data_quality import EVENT_RULES
-from tallyhouse.scratch import checkpoint
+from tallyhouse.scratch import staged
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.csv_files import read_declared_csv
 from tallyhouse.sources.layouts import compare_layouts
@@ -34,10 +34,16 @@ IDENTIFIED_EVENTS_OF_DAY = """
 """
 
 LOADED_EVENTS = Table(
-    "events_loaded", f"{SCHEMAS['web_events']}, delivery string", partition_by=("delivery",)
+    "events_loaded",
+    f"{SCHEMAS['web_events']}, delivery string",
+    partition_by=("delivery",),
+    personal=True,
 )
 REJECTED_EVENTS = Table(
-    "events_rejected", "reason string, record string, delivery string", partition_by=("delivery",)
+    "events_rejected",
+    "reason string, record string, user_id bigint, delivery string",
+    partition_by=("delivery",),
+    personal=True,
 )
 EVENTS = Table(
     "events",
@@ -87,26 +93,38 @@ def run_sql(spark: SparkSession, statement: str, run_date: date, **inputs: DataF
     return spark.sql(statement, args={"run_date": run_date}, **inputs)
 
 
+def delivered_events(
+    spark: SparkSession, path: str, line_end: str | None = None, quoted_line_breaks: bool = True
+) -> DataFrame:
+    """The records of CSV files. An unsound one has a ``reason``, and its text in ``record``."""
+    schema, reason = StructType.fromDDL(SCHEMAS["web_events"]), F.col("reason")
+    records = read_declared_csv(
+        spark, path, schema, line_end=line_end, quoted_line_breaks=quoted_line_breaks
+    )
+    judged = records.withColumn("reason", F.coalesce("parse_error", first_broken_rule(EVENT_RULES)))
+    as_delivered = F.when(reason.isNotNull(), F.to_json("raw"))
+    return judged.select(*schema.names, reason, as_delivered.alias("record"))
+
+
 def ingest_event_files(
-    warehouse: Warehouse, path: str, delivery: str, line_end: str | None = None
+    warehouse: Warehouse,
+    path: str,
+    delivery: str,
+    line_end: str | None = None,
+    quoted_line_breaks: bool = True,
 ) -> DataFrame:
     """Load a delivery of CSV files, setting aside the records that break the event's rules.
 
     Each delivery is a partition of both tables, so loading it again adds no row twice.
     """
-    schema = StructType.fromDDL(SCHEMAS["web_events"])
     reason = F.col("reason")
-    records = checkpoint(
-        read_declared_csv(warehouse.spark, path, schema, line_end=line_end)
-        .withColumn("reason", F.coalesce("parse_error", first_broken_rule(EVENT_RULES)))
-        .select(*schema.names, reason, F.when(reason.isNotNull(), F.to_json("raw")).alias("record"))
-    )
-    sound, rejected = records.where(reason.isNull()), records.where(reason.isNotNull())
-    loaded, _ = side_by_side(
-        warehouse.spark,
-        lambda: warehouse.load_partition(LOADED_EVENTS, delivery, sound),
-        lambda: warehouse.load_partition(REJECTED_EVENTS, delivery, rejected),
-    )
+    with staged(delivered_events(warehouse.spark, path, line_end, quoted_line_breaks)) as records:
+        sound, rejected = records.where(reason.isNull()), records.where(reason.isNotNull())
+        loaded, _ = side_by_side(
+            warehouse.spark,
+            lambda: warehouse.load_partition(LOADED_EVENTS, delivery, sound),
+            lambda: warehouse.load_partition(REJECTED_EVENTS, delivery, rejected),
+        )
     return loaded
 
 

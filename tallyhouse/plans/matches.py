@@ -230,9 +230,12 @@ def load_matches(
     return stack(*map(describe, tables, stored))
 
 
-def load_match_files(warehouse: Warehouse, path: str, tables: MatchTables = BUCKETED) -> DataFrame:
+def load_match_files(
+    warehouse: Warehouse, path: str, tables: MatchTables = BUCKETED, quoted_line_breaks: bool = True
+) -> DataFrame:
     """Load the three bucketed tables from ``NAME.csv`` in a folder, inferring the types."""
-    inputs = (read_csv(warehouse.spark, f"{path}/{n}.csv", infer_types=True) for n in RAW_TABLES)
+    options = {"infer_types": True, "quoted_line_breaks": quoted_line_breaks}
+    inputs = (read_csv(warehouse.spark, f"{path}/{name}.csv", **options) for name in RAW_TABLES)
     return load_matches(warehouse, *inputs, tables)
 
 

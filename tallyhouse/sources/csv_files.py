@@ -1,13 +1,17 @@
 """CSV files with a header, in a dialect that keeps every value exactly.
 
 An empty field is null and a quoted empty field is empty text. Quotes are doubled, white space is
-kept, and quoted fields may span lines. Spark cannot split such files, so large deliveries should
-come as many files. Unless it is given, the line end of a delivery is that of its first header.
+kept, and quoted fields may span lines. Unless it is given, the line end of a delivery is that of
+its first header.
+
+From the middle of a file, a line break in a field cannot be told from the end of a record, so each
+file is read by one task. A delivery that is declared free of ``quoted_line_breaks`` is split over
+as many tasks as its size calls for. There every line is taken for a record.
 """
 
 import uuid
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +23,8 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Any whole fields, and then one whose quotes are not closed.
+ENDS_INSIDE_QUOTES = r'\A(?:(?:"(?:[^"]|"")*+"|(?!")[^,]*+),)*+"(?:[^"]|"")*+\z'
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -27,27 +33,38 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, *, infer_types: bool = False, line_end: str | None = None
+    spark: SparkSession,
+    path: str,
+    *,
+    infer_types: bool = False,
+    line_end: str | None = None,
+    quoted_line_breaks: bool = True,
 ) -> DataFrame:
     """Read CSV files with all columns as text, or with types inferred in an extra pass."""
-    return _reader(spark, path, line_end).csv(path, inferSchema=infer_types)
+    return _reader(spark, path, line_end, quoted_line_breaks).csv(path, inferSchema=infer_types)
 
 
 def read_declared_csv(
-    spark: SparkSession, path: str, schema: StructType, *, line_end: str | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    *,
+    line_end: str | None = None,
+    quoted_line_breaks: bool = True,
 ) -> DataFrame:
     """Read CSV files against ``schema`` without losing the records that do not fit it.
 
     Adds ``parse_error``, which is null for a sound record, and ``raw``, a struct of the fields as
-    delivered. A file whose header names other columns fails the job.
+    delivered. A file whose header names other columns fails the job. So does a line that ends
+    inside quotes, if there were to be none, since the rest of its record could pass for a whole.
     """
     as_text = ", ".join(f"`{name}` string" for name in [*schema.names, "malformed_line"])
-    text = _reader(spark, path, line_end).csv(
+    text = _reader(spark, path, line_end, quoted_line_breaks).csv(
         path, as_text, enforceSchema=False, columnNameOfCorruptRecord="malformed_line"
     )
     typed = {field.name: F.col(field.name).try_cast(field.dataType) for field in schema}
     errors = [
-        F.when(F.isnotnull("malformed_line"), "field_count"),
+        F.when(F.isnotnull("malformed_line"), _malformed(quoted_line_breaks)),
         *(F.when(F.isnotnull(n) & value.isNull(), f"type({n})") for n, value in typed.items()),
     ]
     return text.select(
@@ -57,12 +74,22 @@ def read_declared_csv(
     )
 
 
-def _reader(spark: SparkSession, path: str, line_end: str | None) -> DataFrameReader:
+def _malformed(quoted_line_breaks: bool) -> Column:
+    if quoted_line_breaks:
+        return F.lit("field_count")
+    refusal = F.concat(F.input_file_name(), F.lit(" has a line break inside quotes"))
+    is_open = F.col("malformed_line").rlike(ENDS_INSIDE_QUOTES)
+    return F.when(is_open, F.raise_error(refusal)).otherwise("field_count")
+
+
+def _reader(
+    spark: SparkSession, path: str, line_end: str | None, multiline: bool
+) -> DataFrameReader:
     if line_end is None:
         header = spark.read.text(path, lineSep="\n").first()
         line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
     # Spark reads an empty field as ``nullValue``, and any text equal to that as null. A value
     # that no file holds keeps empty text from turning into null.
     return spark.read.options(
-        **DIALECT, multiLine=True, lineSep=line_end, nullValue=uuid.uuid4().hex, emptyValue=""
+        **DIALECT, multiLine=multiline, lineSep=line_end, nullValue=uuid.uuid4().hex, emptyValue=""
     )
