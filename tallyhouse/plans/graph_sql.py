@@ -70,6 +70,24 @@ SELECT table_name, type, count(*) AS row_count FROM (
 ) GROUP BY ALL
 """
 
+PROPERTY_GRAPH_UPKEEP = f"""
+WITH kept AS ({APPEARANCES}), links AS (
+    SELECT game_id, player_id, game_id AS object, 'plays_in' AS edge_type, pts, NULL AS other_pts
+    FROM kept
+    UNION ALL
+    SELECT game_id, high.player_id, low.player_id,
+        if(high.team_abbreviation = low.team_abbreviation, 'shares_team', 'plays_against'),
+        high.pts, low.pts
+    FROM kept high JOIN kept low USING (game_id) WHERE high.player_id > low.player_id
+)
+SELECT player_id::VARCHAR AS subject_identifier, object::VARCHAR AS object_identifier, edge_type,
+    count(*) AS num_games,
+    count(*) FILTER (game_id NOT IN (SELECT game_id FROM games WHERE season = 2022))
+        AS previous_games,
+    sum(pts) AS subject_points, sum(other_pts) AS object_points
+FROM links GROUP BY ALL
+"""
+
 GRAPH_PLAYER_MAX_POINTS = f"""
 SELECT v.player_name, {nearest_int("max(pts)")} AS max_pts
 FROM game_details JOIN ({PLAYER_VERTICES}) v ON identifier = player_id::VARCHAR

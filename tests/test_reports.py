@@ -21,6 +21,7 @@ from tallyhouse.plans import (
     games_sql,
     graph,
     graph_sql,
+    graph_upkeep,
     growth,
     growth_sql,
     matches,
@@ -57,6 +58,7 @@ STATED_RESULTS = {
     graph.player_team_edges: graph_sql.PLAYER_TEAM_EDGES,
     graph.player_player_edges: graph_sql.PLAYER_PLAYER_EDGES,
     graph.property_graph_load: graph_sql.PROPERTY_GRAPH_LOAD,
+    graph_upkeep.property_graph_upkeep: graph_sql.PROPERTY_GRAPH_UPKEEP,
     graph.graph_player_max_points: graph_sql.GRAPH_PLAYER_MAX_POINTS,
     graph.graph_neighbor_metrics: graph_sql.GRAPH_NEIGHBOR_METRICS,
     graph.teammate_components: graph_sql.TEAMMATE_COMPONENTS,
