@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import attach
+from tallyhouse.operators.sequences import with_earlier_sum
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.warehouse import Table, Warehouse
@@ -18,6 +19,7 @@ STAGED_USAGE = Table(
     "events_aggregated_staging",
     "user_id bigint, device_id bigint, event_counts bigint, host_array array<string>, ds string",
     partition_by=("ds",),
+    personal=True,
 )
 USER_ROLLUP = Table(
     "user_device_rollup",
@@ -54,15 +56,14 @@ def devices_per_user(staged: DataFrame) -> DataFrame:
 def user_pages_per_device(
     staged: DataFrame, devices: DataFrame, page_size: int = 100_000
 ) -> DataFrame:
-    """Each known device's users, hashed into as many pages of about ``page_size`` as it needs.
+    """Each known device's users in ascending order, cut into pages of ``page_size`` from page 0.
 
     A common device is shared by a good part of all users, which is too many for one row or task.
     """
     pairs = staged.where(F.isnotnull("device_id")).select("device_id", "user_id")
-    pages = pairs.groupBy("device_id").agg(F.ceil(F.count("*") / page_size).alias("pages"))
     return (
-        attach(pairs, pages, ["device_id"])
-        .groupBy("device_id", F.pmod(F.xxhash64("user_id"), "pages").alias("page"))
+        with_earlier_sum(pairs, "device_id", ["user_id"], F.lit(1), "rank")
+        .groupBy("device_id", F.floor(F.col("rank") / page_size).alias("page"))
         .agg(F.sort_array(F.collect_list("user_id")).alias("users"))
         .transform(attach, devices.select("device_id", "device_type").distinct(), ["device_id"])
         .select("device_id", "device_type", "page", "users")
@@ -70,8 +71,11 @@ def user_pages_per_device(
 
 
 def users_per_device(pages: DataFrame) -> DataFrame:
-    """Merge each device's pages into a single list, for consumers that need it in one row."""
-    users = F.sort_array(F.flatten(F.collect_list("users")))
+    """Each device's pages end to end, for consumers that need the whole list in one row.
+
+    Only the pages' numbers are compared, so no user is sorted again.
+    """
+    users = F.flatten(F.sort_array(F.collect_list(F.struct("page", "users")))["users"])
     return pages.groupBy("device_id", "device_type").agg(users.alias("users"))
 
 
