@@ -22,16 +22,20 @@ from tallyhouse.plans import (
     churn,
     data_quality,
     device_usage,
+    erasure,
     event_log,
     experiments,
     games,
     graph,
+    graph_upkeep,
     growth,
+    maintenance,
     match_layouts,
     matches,
     messages,
     monthly_metrics,
     players,
+    publishing,
     traffic,
 )
 from tallyhouse.plans.matches import MatchTables
@@ -47,7 +51,9 @@ MODULES = (
     actors,
     games,
     graph,
+    graph_upkeep,
     event_log,
+    publishing,
     data_quality,
     activity,
     growth,
@@ -59,6 +65,8 @@ MODULES = (
     match_layouts,
     matches,
     messages,
+    erasure,
+    maintenance,
     settings,
     user_activity,
     reports,

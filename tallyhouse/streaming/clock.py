@@ -12,50 +12,67 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from tallyhouse.functions.times import micros, shift
 from tallyhouse.sources.folders import Folder
 
 CLOCK = "_clock"
-END_NOTE = "end"
 
 # More than lies between any two times with a four-digit year. Spark's watermark starts in 1970,
 # so the clock runs this far ahead of event time, and older events count too.
 ALL_OF_TIME = timedelta(days=366 * 10_000)
+END_OF_TIME = micros(ALL_OF_TIME)
 
 
 @dataclass(frozen=True)
 class Clock:
-    """One job's clock. It waits ``disorder`` for late events, or with None until it is told."""
+    """One job's clock. It waits ``disorder`` for late events, or with None until it is told.
+
+    With ``max_lead``, no event moves it further than that past the event's receipt. One from the
+    far future then waits in its own window, instead of closing all windows up to it.
+    """
 
     notes: Folder
     disorder: timedelta | None
+    max_lead: timedelta | None = None
+
+    def reading(self, time: Column, received: Column) -> Column:
+        """The time to which an event moves the clock."""
+        return time if self.max_lead is None else F.least(time, shift(received, self.max_lead))
 
-    def follow(self, events: DataFrame, time: str) -> DataFrame:
-        """Add the watermarked column ``CLOCK`` to events whose ``time`` is never null."""
+    def follow(self, events: DataFrame, time: str, reading: str) -> DataFrame:
+        """Replace the events' ``reading`` by the watermarked ``CLOCK`` of their non-null time."""
         delay = ALL_OF_TIME if self.disorder is None else self.disorder
         self.notes.create()
         complete_until = events.sparkSession.readStream.text(self.notes.path)
         ticks = F.timestamp_micros(F.col("value").cast("bigint") + micros(ALL_OF_TIME + delay))
-        return (
-            events.withColumn(CLOCK, shift(F.col(time), ALL_OF_TIME))
-            .unionByName(complete_until.select(ticks.alias(CLOCK)), allowMissingColumns=True)
-            .withWatermark(CLOCK, as_interval(delay))
-            # Naming the clock keeps Spark from dropping the notes before the watermark sees them.
-            .where(F.isnotnull(time) | F.isnull(CLOCK))
+        watched = (
+            events.withColumn(reading, shift(F.col(reading), ALL_OF_TIME))
+            .unionByName(complete_until.select(ticks.alias(reading)), allowMissingColumns=True)
+            .withWatermark(reading, as_interval(delay))
         )
+        # Naming the reading keeps Spark from dropping the notes before the watermark sees them.
+        clock = as_clock(F.when(F.isnotnull(reading), F.col(time)), watched.schema[reading])
+        return watched.select("*", clock).drop(reading).where(F.isnotnull(CLOCK))
 
     def close_until(self, epoch_micros: int) -> None:
         """Have the job, when it next runs, close the windows that end by then."""
-        self.notes.write_note(f"until_{uuid.uuid4().hex}", str(epoch_micros))
+        self.notes.write_note(f"until_{epoch_micros}_{uuid.uuid4().hex}", str(epoch_micros))
 
-    def end(self) -> None:
-        """Have the job, when it next runs, close all windows for good."""
-        self.notes.write_note(f"{END_NOTE}_{uuid.uuid4().hex}", str(micros(ALL_OF_TIME)))
+    @property
+    def told_until(self) -> int:
+        """The latest time until which the job was told to close its windows."""
+        return max((int(name.split("_")[1]) for name in self.notes.names()), default=-END_OF_TIME)
 
     @property
     def has_ended(self) -> bool:
-        return any(name.startswith(END_NOTE) for name in self.notes.names())
+        return self.told_until == END_OF_TIME
+
+
+def as_clock(time: Column, like: StructField) -> Column:
+    """An event time as a ``CLOCK``. Spark knows a watermarked column by its metadata."""
+    return shift(time, ALL_OF_TIME).alias(CLOCK, metadata=like.metadata)
 
 
 def event_time(clock: Column) -> Column:

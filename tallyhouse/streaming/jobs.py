@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.json_text import json_object
-from tallyhouse.functions.times import parse_utc_millis
+from tallyhouse.functions.times import parse_utc_millis, utc_date
 from tallyhouse.operators.geolocation import locate
 from tallyhouse.sources.messages import traffic_hits, traffic_records, unpack, unreadable
 from tallyhouse.sources.raw import SCHEMAS
@@ -16,8 +16,8 @@ from tallyhouse.sources.warehouse import Table
 from tallyhouse.streaming.run import StreamRun
 from tallyhouse.streaming.sinks import Sink
 from tallyhouse.streaming.topics import Topic
-from tallyhouse.streaming.totals import Totals
-from tallyhouse.streaming.windows import sessions, sessions_merged_before_shuffle, tumbling
+from tallyhouse.streaming.windowed import start_windows
+from tallyhouse.streaming.windows import TIME, Sessions, Tumbling
 
 WINDOW = timedelta(minutes=5)
 SESSION_GAP = timedelta(minutes=5)
@@ -28,28 +28,39 @@ LOCATED_FIELDS = ("ip", "event_timestamp", "referrer", "host", "url", "geodata")
 PROCESSED_EVENTS = Table(
     "processed_events",
     """message_id bigint, ip string, event_timestamp timestamp, referrer string, host string,
-    url string, geodata string""",
+    url string, geodata string, received_date date""",
+    partition_by=("received_date",),
+    sort_by=("host",),
+    versioned=True,
 )
-REJECTED_MESSAGES = Table("rejected_messages", SCHEMAS["traffic_messages"])
+REJECTED_MESSAGES = Table("rejected_messages", SCHEMAS["traffic_messages"], versioned=True)
 HOST_HITS = Table(
-    "processed_events_aggregated", "window_start timestamp, host string, num_hits bigint"
+    "processed_events_aggregated",
+    "window_start timestamp, host string, num_hits bigint",
+    versioned=True,
 )
 REFERRER_HITS = Table(
     "processed_events_aggregated_source",
     "window_start timestamp, host string, referrer string, num_hits bigint",
+    versioned=True,
 )
 COUNTRY_HITS = Table(
-    "processed_events_aggregated_country", "window_start timestamp, country string, num_hits bigint"
+    "processed_events_aggregated_country",
+    "window_start timestamp, country string, num_hits bigint",
+    versioned=True,
 )
 SESSIONS = Table(
     "sessions",
     "ip string, host string, session_start timestamp, session_end timestamp, num_events bigint",
+    versioned=True,
 )
+TABLES = (PROCESSED_EVENTS, REJECTED_MESSAGES, HOST_HITS, REFERRER_HITS, COUNTRY_HITS, SESSIONS)
 
 
 def located_events(messages: DataFrame, ip_index: DataFrame | None) -> DataFrame:
     """Every readable message with its ``geodata``. Without an index no address is known."""
     events = traffic_records(messages, "ip", "referrer", "host", "url")
+    events = events.withColumn("received_date", utc_date(F.col("received_at")))
     if ip_index is None:
         return events.withColumn("geodata", F.lit("{}"))
     return locate(events, ip_index, "ip", "message_id")
@@ -94,13 +105,12 @@ def start_hit_counts(
 
     Only hits that have a host are counted, so a row for the null host shows 0.
     """
-    num_hits = F.count("host").alias("num_hits")
+    counted = {"num_hits": F.when(F.isnotnull("host"), F.col("num_events")).otherwise(0)}
     jobs = []
     for table in tables:
-        keys = [name for name in ("host", "referrer") if name in table.schema.names]
-        hits = traffic_hits(messages, *keys).select(*keys, "event_timestamp")
-        counts = tumbling(run.clock(table.name), hits, keys, "event_timestamp", WINDOW, num_hits)
-        jobs.append(sink.append(run, table, counts))
+        keys = tuple(name for name in ("host", "referrer") if name in table.schema.names)
+        hits = traffic_hits(messages, *keys)
+        jobs.append(start_windows(run, hits, Tumbling(keys, WINDOW), sink, table, counted))
     return jobs
 
 
@@ -109,20 +119,13 @@ def start_country_counts(run: StreamRun, records: DataFrame, sink: Sink) -> list
 
     A topic that may repeat records gives each a ``key``, by which they are counted once.
     """
-    key = "key" if "key" in records.columns else None
-    time = parse_utc_millis(F.col("event_timestamp")).alias("time")
-    hits = read_located(records).select("country", time, *filter(None, [key]))
-    clock, num_hits = run.clock(COUNTRY_HITS.name), F.count("*").alias("num_hits")
-    counts = tumbling(
-        clock, hits.where(F.isnotnull("time")), ["country"], "time", WINDOW, num_hits, once_per=key
-    )
-    return [sink.append(run, COUNTRY_HITS, counts)]
+    windows = Tumbling(("country",), WINDOW, "key" if "key" in records.columns else None)
+    timed = read_located(records).withColumn(TIME, parse_utc_millis(F.col("event_timestamp")))
+    hits, counted = timed.where(F.isnotnull(TIME)), {"num_hits": F.col("num_events")}
+    return [start_windows(run, hits, windows, sink, COUNTRY_HITS, counted)]
 
 
 def start_sessions(run: StreamRun, messages: DataFrame, sink: Sink) -> list[StreamingQuery]:
     """Append each session of an address on a host, once five minutes of silence have ended it."""
-    hits = traffic_hits(messages, *SESSION_KEYS).select(*SESSION_KEYS, "event_timestamp")
-    closed = sessions(run.clock(SESSIONS.name), hits, SESSION_KEYS, "event_timestamp", SESSION_GAP)
-    nothing_is_late = run.disorder is None and not run.totals().get(SESSIONS.name, Totals()).stored
-    with sessions_merged_before_shuffle(messages.sparkSession, on=nothing_is_late):
-        return [sink.append(run, SESSIONS, closed)]
+    hits = traffic_hits(messages, *SESSION_KEYS)
+    return [start_windows(run, hits, Sessions(SESSION_KEYS, SESSION_GAP), sink, SESSIONS)]

@@ -3,6 +3,9 @@
 The table is its own memory, so the job has no state that grows. Copies of an event have the same
 time, and a batch is therefore compared only with the stored events of the hours that it touches.
 That also makes a repeated batch harmless: whatever of it was stored is now a copy.
+
+The copy that stays is the first of the first batch to bring one. That is the least ``message_id``
+as long as batches come in arrival order, which the files of a backlog need not.
 """
 
 from functools import partial

@@ -1,13 +1,20 @@
-"""Replaying a stored table to streaming jobs, in the order in which its rows once arrived."""
+"""Replaying a stored table to streaming jobs, in the order in which its rows once arrived.
 
-from collections.abc import Iterator
-from itertools import pairwise
+Where deliveries are cut decides which events are late, so the cuts depend on the rows alone: not
+on their bytes, their files or the machine.
+"""
+
+from collections.abc import Iterator, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import slot_start
+from tallyhouse.operators.sequences import numbered
 from tallyhouse.scratch import scratch_folder
 from tallyhouse.sources.folders import Folder
+from tallyhouse.streaming.backlog import stream_of_folders
 
 
 class Replay:
@@ -16,8 +23,8 @@ class Replay:
     def __init__(self, rows: DataFrame, arrival_order: str) -> None:
         self.rows = rows
         self.arrival_order = F.col(arrival_order)
-        self.inbox = Folder(rows.sparkSession, scratch_folder(rows.sparkSession))
-        self.inbox.create()
+        self.folder = Folder(rows.sparkSession, scratch_folder(rows.sparkSession))
+        self.delivered = 0
 
     def stream(self, batch_bytes: int | None = None) -> DataFrame:
         """The rows, as they are delivered.
@@ -25,31 +32,44 @@ class Replay:
         A delivery's files have no order. Only jobs to which that does not matter may take it in
         several batches, of ``batch_bytes`` each.
         """
-        reader = self.rows.sparkSession.readStream.schema(self.rows.schema)
-        if batch_bytes:
-            reader = reader.option("maxBytesPerTrigger", batch_bytes)
-        return reader.parquet(self.inbox.path)
+        limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+        return stream_of_folders(self.folder / "inbox", self.rows.schema, **limit)
 
     def deliver(self, chosen: Column) -> None:
         """Make one delivery of the ``chosen`` rows."""
-        self.rows.where(chosen).write.parquet(self.inbox.path, mode="append")
-
-    def deliveries(self, count: int, chosen: Column | None = None) -> Iterator[None]:
-        """Deliver the ``chosen`` rows, by default all, in ``count`` parts. Pause after each."""
-        chosen = F.lit(True) if chosen is None else chosen
-        for after, through in pairwise([None, *self._bounds(count, chosen), None]):
-            part = chosen
-            if after is not None:
-                part &= self.arrival_order > after
-            if through is not None:
-                part &= self.arrival_order <= through
-            self.deliver(part)
+        list(self.deliveries(1, chosen))
+
+    def deliveries(self, cut: int | timedelta, chosen: Column | None = None) -> Iterator[None]:
+        """Deliver the ``chosen`` rows, by default all, in parts, and pause after each.
+
+        ``cut`` is a number of equal parts, or a span of ``received_at`` whose first row starts a
+        new part. The table is read once for all of them.
+        """
+        rows = self.rows if chosen is None else self.rows.where(chosen)
+        starts, parts = self._starts(rows, cut), self.folder / f"cut_{self.delivered}"
+        numbered_parts = rows.withColumn("_part", self._part_among(starts))
+        numbered_parts.write.parquet(parts.path, partitionBy="_part")
+        for name in (f"_part={n}" for n in range(len(starts) + 1)):
+            self.delivered += 1
+            if parts.has(name):
+                (parts / name).move_to(self.folder / "inbox" / str(self.delivered))
             yield
 
-    def _bounds(self, count: int, chosen: Column) -> list:
-        if count == 1:
+    def _starts(self, rows: DataFrame, cut: int | timedelta) -> list:
+        """Where in the arrival order each part but the first begins."""
+        if cut == 1:
             return []
-        shares = [n / count for n in range(1, count)]
-        quantiles = F.percentile_approx("_order", shares, accuracy=100 * count)
-        order = self.rows.where(chosen).select(self.arrival_order.alias("_order"))
-        return order.agg(quantiles).first()[0] or []
+        if isinstance(cut, timedelta):
+            order, part = self.arrival_order, slot_start(F.col("received_at"), cut)
+        else:
+            rows = numbered(rows.select(self.arrival_order.alias("order")), ["order"])
+            order, part = "order", F.floor((F.col("position") - 1) * cut / max(rows.count(), 1))
+        return sorted({first for _, first in rows.groupBy(part).agg(F.min(order)).collect()})[1:]
+
+    def _part_among(self, starts: Sequence, first: int = 0) -> Column:
+        if not starts:
+            return F.lit(first)
+        middle = len(starts) // 2
+        earlier = self._part_among(starts[:middle], first)
+        later = self._part_among(starts[middle + 1 :], first + middle + 1)
+        return F.when(self.arrival_order < starts[middle], earlier).otherwise(later)

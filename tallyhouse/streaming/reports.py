@@ -1,20 +1,22 @@
 """Running the streaming jobs over stored tables, and returning what their sinks then hold."""
 
 import logging
-import math
 from collections.abc import Callable
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.geolocation import with_location_fields
 from tallyhouse.operators.joins import stack
+from tallyhouse.plans.maintenance import compact_table
 from tallyhouse.plans.messages import SITES, visitor_session_stats
-from tallyhouse.sources.raw import read_raw, stored_bytes
+from tallyhouse.scratch import stage
+from tallyhouse.sources.compaction import FILE_BYTES
+from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.warehouse import Table, Warehouse
 from tallyhouse.streaming import jobs
 from tallyhouse.streaming.redeliveries import BOOKKEEPING, UNIQUE_EVENTS, start_unique_events
@@ -27,6 +29,8 @@ from tallyhouse.streaming.user_activity import current_activity, start_user_acti
 log = logging.getLogger(__name__)
 
 HANDOVER = datetime(2023, 3, 30, 20, 2, 30, tzinfo=UTC)
+COMPACTION = datetime(2023, 3, 31, 6, tzinfo=UTC)
+DELIVERY_MINUTES = 8 * 60
 
 type Job = Callable[[StreamRun, DataFrame, Sink], list[StreamingQuery]]
 
@@ -34,16 +38,15 @@ _start_host_counts = partial(jobs.start_hit_counts, tables=[jobs.HOST_HITS])
 
 
 def replay_live(
-    setup: StreamSetup, job: Job, deliveries: int, handover: datetime | None = None
+    setup: StreamSetup, job: Job, deliveries: int | timedelta, handover: datetime | None = None
 ) -> Warehouse:
     """Run a job over the stored messages as it would have run live, and store its totals.
 
     Messages received before ``handover`` are its backlog. The others come in the order of their
-    arrival, in at least so many ``deliveries`` of at most one batch. A hit is dropped if an
-    earlier delivery has closed its window, so more deliveries come closer to a live run.
+    arrival, in a number of equal ``deliveries`` or in one per span of arrival time. A hit is
+    dropped if an earlier delivery has closed its window, so shorter ones come closer to a live run.
     """
-    table = (setup.spark, setup.data_dir, "traffic_messages")
-    replay = Replay(read_raw(*table), "message_id")
+    replay = Replay(read_raw(setup.spark, setup.data_dir, "traffic_messages"), "message_id")
     live = replace(setup.run, disorder=LIVE_DISORDER)
 
     def start(run: StreamRun) -> list[StreamingQuery]:
@@ -53,13 +56,12 @@ def replay_live(
     if handover:
         replay.deliver(in_backlog)
         live.catch_up(start)
-    batches = math.ceil(stored_bytes(*table) / setup.batch_bytes)
-    for _ in replay.deliveries(max(deliveries, batches), ~in_backlog):
+    for _ in replay.deliveries(deliveries, ~in_backlog):
         live.wait(start(live))
     live.end_input()
     live.work_off(start)
     for row in setup.store_totals().collect():
-        log.info("%s dropped %d of %d events", row.job, row.dropped_or_open, row.arrived)
+        log.info("%s dropped %d of %d events", row.job, row.dropped, row.arrived)
     return setup.warehouse
 
 
@@ -120,24 +122,65 @@ def stream_visitor_session_stats(
     return visitor_session_stats(_worked_off(spark, data_dir, "sessions").warehouse, sites)
 
 
-def stream_late_drop(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
+def stream_late_drop(
+    spark: SparkSession, data_dir: str, delivery_minutes: int = DELIVERY_MINUTES
+) -> DataFrame:
     """Hits per window and host when windows close after 15 seconds of disorder, as they do live."""
-    warehouse = replay_live(_backlog(spark, data_dir), _start_host_counts, deliveries)
-    return warehouse.read(jobs.HOST_HITS).where(F.isnotnull("host"))
+    setup, span = _backlog(spark, data_dir), timedelta(minutes=delivery_minutes)
+    counts = replay_live(setup, _start_host_counts, span).read(jobs.HOST_HITS)
+    return counts.where(F.isnotnull("host"))
 
 
-def stream_sessions_live(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
+def stream_sessions_live(
+    spark: SparkSession, data_dir: str, delivery_minutes: int = DELIVERY_MINUTES
+) -> DataFrame:
     """The sessions as the live job finds them, where a late hit may be lost or split one."""
-    warehouse = replay_live(_backlog(spark, data_dir), jobs.start_sessions, deliveries)
-    return warehouse.read(jobs.SESSIONS)
+    setup, span = _backlog(spark, data_dir), timedelta(minutes=delivery_minutes)
+    return replay_live(setup, jobs.start_sessions, span).read(jobs.SESSIONS)
 
 
 def stream_backlog_to_live(
-    spark: SparkSession, data_dir: str, deliveries: int = 3, handover: datetime = HANDOVER
+    spark: SparkSession,
+    data_dir: str,
+    delivery_minutes: int = DELIVERY_MINUTES,
+    handover: datetime = HANDOVER,
 ) -> DataFrame:
     """Hits per window and host from a job that caught up on a backlog and then ran live."""
-    warehouse = replay_live(_backlog(spark, data_dir), _start_host_counts, deliveries, handover)
-    return warehouse.read(jobs.HOST_HITS)
+    setup, span = _backlog(spark, data_dir), timedelta(minutes=delivery_minutes)
+    return replay_live(setup, _start_host_counts, span, handover).read(jobs.HOST_HITS)
+
+
+def stream_sink_compaction(
+    spark: SparkSession,
+    data_dir: str,
+    deliveries: int = 3,
+    compact_at: datetime = COMPACTION,
+    file_bytes: int = FILE_BYTES,
+) -> DataFrame:
+    """Per day, the event table's files around a compaction, and its rows when the stream ends."""
+    setup, table = _backlog(spark, data_dir), jobs.PROCESSED_EVENTS
+    run, warehouse = setup.run, setup.warehouse
+    replay = Replay(read_raw(spark, data_dir, "traffic_messages"), "message_id")
+    events = jobs.located_events(replay.stream(setup.batch_bytes), setup.ip_index)
+
+    def ingest(parts: int, chosen: Column) -> None:
+        for _ in replay.deliveries(parts, chosen):
+            run.wait([setup.sink.append(run, table, events)])
+
+    def per_day(rows: DataFrame, **measures: Column) -> DataFrame:
+        return rows.groupBy("received_date").agg(*(m.alias(name) for name, m in measures.items()))
+
+    count, is_early = F.count("*"), F.col("received_at") < compact_at
+    ingest(deliveries, is_early)
+    before = stage(per_day(warehouse.files(table), files_before=count))
+    compact_table(warehouse, table.name, file_bytes)
+    after = stage(per_day(warehouse.files(table), files_after=count, bytes_after=F.sum("length")))
+    compacted = stage(per_day(warehouse.read(table), compacted_rows=count))
+    ingest(1, ~is_early)
+    messages = F.count_distinct("message_id")
+    final = per_day(warehouse.read(table), row_count=count, distinct_messages=messages)
+    figures = stack(compacted, final, before, after)
+    return per_day(figures, **{name: F.zeroifnull(F.max(name)) for name in figures.columns[1:]})
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:

@@ -41,6 +41,13 @@ SELECT host, count(*) AS sink_rows, count(*) AS distinct_messages,
 FROM records GROUP BY host
 """
 
+EVENTS_AROUND_COMPACTION = f"""{TRAFFIC}
+SELECT received_at::DATE AS received_date,
+    count(*) FILTER (received_at < '2023-03-31 06:00:00+00') AS compacted_rows,
+    count(*) AS row_count, count(DISTINCT message_id) AS distinct_messages
+FROM records GROUP BY ALL
+"""
+
 STREAM_USERS_CUMULATED = """
 SELECT user_id, list_sort(list(DISTINCT event_time::DATE)) AS dates_active,
     min(event_time)::DATE AS first_active_date, max(event_time)::DATE AS last_active_date,

@@ -1,5 +1,6 @@
 """How streaming jobs run: where they save progress, how often, and how long they wait."""
 
+import json
 import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field, replace
@@ -10,14 +11,18 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tallyhouse.functions.times import micros
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.folders import Folder
-from tallyhouse.streaming.clock import Clock, as_interval
+from tallyhouse.streaming.backlog import CLOSING, DONE, Backlog
+from tallyhouse.streaming.clock import END_OF_TIME, Clock, as_interval
 from tallyhouse.streaming.totals import Totals
 
 log = logging.getLogger(__name__)
 
 LIVE_DISORDER = timedelta(seconds=15)
 LIVE_INTERVAL = timedelta(seconds=10)
-CLOCKS, TOTALS = "clocks", "totals"
+RANGE_LENGTH = timedelta(days=1)
+# The unit of Spark's watermarks.
+MILLISECOND = micros(timedelta(milliseconds=1))
+BACKLOGS, CLOCKS, TOTALS = "backlogs", "clocks", "totals"
 
 # Starts or resumes some jobs under the run that it is given.
 type Starter = Callable[["StreamRun"], Iterable[StreamingQuery]]
@@ -36,13 +41,19 @@ class StreamRun:
     ``state_partitions`` is the number of stores that hold a job's open windows, by default the
     session's shuffle partitions. It is fixed when the job first starts, and every store is saved
     after every batch, however little it holds.
+
+    ``max_lead`` bounds how far past its receipt an event may move a job's clock. A backlog is
+    closed in ranges of ``range_length``, and the stores hold the windows of one at a time.
     """
 
     checkpoints: Folder
     disorder: timedelta | None = LIVE_DISORDER
     interval: timedelta | None = LIVE_INTERVAL
     state_partitions: int | None = None
-    _job_names: dict[str, str] = field(default_factory=dict, repr=False, compare=False)
+    max_lead: timedelta | None = None
+    range_length: timedelta = RANGE_LENGTH
+    staging: bool = False
+    _started: dict[str, tuple[str, Totals]] = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
     def backlog(cls, checkpoints: Folder, state_partitions: int | None = None) -> "StreamRun":
@@ -51,25 +62,42 @@ class StreamRun:
 
     def clock(self, job: str) -> Clock:
         """The clock for the windows of the job of that name."""
-        return Clock(self.checkpoints / CLOCKS / job, self.disorder)
+        return Clock(self.checkpoints / CLOCKS / job, self.disorder, self.max_lead)
+
+    def backlog_of(self, job: str) -> Backlog:
+        """The staged events of the job of that name."""
+        return Backlog(self.checkpoints / BACKLOGS / job, self.range_length)
+
+    def stream_id(self, job: str) -> str | None:
+        """The id in a job's checkpoint, which lasts exactly as long as its batch numbers."""
+        return (self.checkpoints / job).read_json("metadata").get("id")
+
+    def closed_until(self, job: str, batch_id: int) -> int:
+        """The time until which a batch closes windows, as Spark logs it before the batch runs."""
+        logged = (self.checkpoints / job / "offsets").read_note(str(batch_id))
+        watermark = json.loads(logged.splitlines()[1])["batchWatermarkMs"] if logged else 0
+        return watermark * MILLISECOND - END_OF_TIME
 
     def totals(self) -> dict[str, Totals]:
         """The figures of each job that has run under these checkpoints."""
-        folder = self.checkpoints / TOTALS
-        return {job: Totals.load(folder / job) for job in sorted(folder.names())}
+        return {job: self._totals_of(job) for job in sorted((self.checkpoints / TOTALS).names())}
 
     def start(self, job: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start the job of that name, or resume it from its checkpoint."""
         if self.disorder is not None:
             self._require_open(job)
+            self._require_phase(job, DONE)
+        elif not self.staging:
+            self._require_phase(job, DONE, CLOSING)
         if self.interval is None:
-            writer = writer.trigger(availableNow=True)
-        else:
-            writer = writer.trigger(processingTime=as_interval(self.interval))
-        with shuffle_partitions(self.checkpoints.spark, self.state_partitions):
-            started = writer.option("checkpointLocation", (self.checkpoints / job).path).start()
-        self._job_names[started.id] = job
-        return started
+            return self._launch(job, writer.trigger(availableNow=True))
+        return self._launch(job, writer.trigger(processingTime=as_interval(self.interval)))
+
+    def complete_last_batch(self, job: str, query: Callable[[], DataStreamWriter]) -> None:
+        """If a job was stopped in the middle of a batch, run that batch and no other."""
+        begun, done = ((self.checkpoints / job / part).names() for part in ("offsets", "commits"))
+        if any(name.isdigit() for name in begun - done):
+            self.wait([self._launch(job, query().trigger(once=True))])
 
     def start_to_folder(self, job: str, writer: DataStreamWriter, path: str) -> StreamingQuery:
         """Start or resume a job that writes files, of which Spark keeps a log in their folder.
@@ -83,52 +111,48 @@ class StreamRun:
         return self.start(job, writer.option("path", path))
 
     def wait(self, jobs: Iterable[StreamingQuery]) -> None:
-        """Keep the jobs' totals until all have stopped. If one fails, stop the others and raise."""
+        """Wait until all jobs have stopped. If one fails, stop the others and raise."""
         running = []
-        before = self.totals()
         try:
             running.extend(jobs)
             while not all([job.awaitTermination(1) for job in running]):
-                self._record(running)
+                pass
         finally:
             for job in running:
                 job.stop()
-            after = self._record(running)
-        for name, totals in after.items():
-            if totals.late_groups > before.get(name, Totals()).late_groups:
+        for name, before in (self._started[job.id] for job in running):
+            if dropped := self._totals_of(name).dropped - before.dropped:
                 if self.clock(name).has_ended:
                     raise RuntimeError(f"Events came after the end of the backlog of {name}")
-                log.warning("%s dropped events that came for closed windows", name)
+                log.warning("%s dropped %d events that came for closed windows", name, dropped)
 
-    def work_off(self, *starters: Starter) -> list[str]:
-        """Run jobs as a backlog until they have caught up, and name those that have windows.
+    def work_off(self, start: Starter, staging: bool = False) -> list[str]:
+        """Run jobs until they have caught up, with no event moving their clocks.
 
-        The starters take turns, since the output of one may be the input of the next.
+        Returns the names of those that have windows.
         """
-        backlog = replace(self, disorder=None, interval=None, _job_names={})
-        for start in starters:
-            backlog.wait(start(backlog))
-        return sorted((self.checkpoints / CLOCKS).names() & {*backlog._job_names.values()})
+        backlog = replace(self, disorder=None, interval=None, staging=staging, _started={})
+        backlog.wait(start(backlog))
+        started = {name for name, _ in backlog._started.values()}
+        return sorted((self.checkpoints / CLOCKS).names() & started)
 
     def catch_up(self, *starters: Starter) -> None:
         """Work off the input without loss, and leave the jobs as this live run would have.
 
         The windows that it would have closed are stored, and the others stay open for it.
         """
+
+        def live_clock(job: str) -> int:
+            newest = self._totals_of(job).newest_micros
+            return -END_OF_TIME if newest is None else newest - micros(self.disorder)
+
         for job in (self.checkpoints / CLOCKS).names():
             self._require_open(job)
-        windowed, totals = self.work_off(*starters), self.totals()
-        for job in windowed:
-            if (newest := totals.get(job, Totals()).newest_micros) is not None:
-                self.clock(job).close_until(newest - micros(self.disorder))
-        if windowed:
-            self.work_off(*starters)
-
-    def finish(self, *starters: Starter) -> None:
-        """Work off the input without loss, and then close the jobs' windows for good."""
-        if windowed := self.work_off(*starters):
-            self.end_input(*windowed)
-            self.work_off(*starters)
+        self._by_ranges(starters, live_clock)
+
+    def finish(self, *starters: Starter, until_micros: int = END_OF_TIME) -> None:
+        """Work off the input without loss, and close the jobs' windows, by default for good."""
+        self._by_ranges(starters, lambda _: until_micros)
 
     def end_input(self, *jobs: str) -> None:
         """Declare that jobs which have caught up, by default all, will get no more events.
@@ -136,7 +160,40 @@ class StreamRun:
         This is final. Their open windows are stored when they next work off their input.
         """
         for job in jobs or (self.checkpoints / CLOCKS).names():
-            self.clock(job).end()
+            self._require_phase(job, DONE)
+            self.clock(job).close_until(END_OF_TIME)
+
+    def _by_ranges(self, starters: Iterable[Starter], until: Callable[[str], int]) -> None:
+        """The starters take turns, since the output of one may be the input of the next."""
+        for start in starters:
+            backlogs = {job: self.backlog_of(job) for job in self.work_off(start, staging=True)}
+            waiting = {job: backlog.turns() for job, backlog in backlogs.items()}
+            for backlog in backlogs.values():
+                backlog.enter(CLOSING)
+            while waiting:
+                for job, turns in waiting.items():
+                    if turns:
+                        backlogs[job].release(turns[0])
+                    complete = turns[0].end_micros - MILLISECOND if turns[1:] else END_OF_TIME
+                    self.clock(job).close_until(min(complete, until(job)))
+                self.work_off(start)
+                waiting = {job: turns[1:] for job, turns in waiting.items() if turns[1:]}
+            for backlog in backlogs.values():
+                backlog.enter(DONE)
+
+    def _launch(self, job: str, writer: DataStreamWriter) -> StreamingQuery:
+        before = self._totals_of(job)
+        with shuffle_partitions(self.checkpoints.spark, self.state_partitions):
+            started = writer.option("checkpointLocation", (self.checkpoints / job).path).start()
+        self._started[started.id] = job, before
+        return started
+
+    def _totals_of(self, job: str) -> Totals:
+        return Totals.load(self.checkpoints / TOTALS / job)
+
+    def _require_phase(self, job: str, *allowed: str) -> None:
+        if self.backlog_of(job).phase not in allowed:
+            raise ValueError(f"{job} was stopped in its backlog; catch up or finish that first")
 
     def _require_open(self, job: str) -> None:
         if self.clock(job).has_ended:
@@ -144,16 +201,3 @@ class StreamRun:
                 f"The input of {job} has ended in {self.checkpoints.path}, so a live run would"
                 " drop every event. To go from a backlog to live, catch up instead of ending it."
             )
-
-    def _record(self, jobs: Iterable[StreamingQuery]) -> dict[str, Totals]:
-        recorded = {}
-        for job in jobs:
-            name = self._job_names[job.id]
-            folder = self.checkpoints / TOTALS / name
-            totals, latest = Totals.load(folder), job.lastProgress
-            if latest and latest.batchId >= totals.batches:
-                # Fetching all the reports that Spark remembers is slow, and seldom needed.
-                is_next = latest.batchId == totals.batches
-                totals = totals.record(folder, [latest] if is_next else job.recentProgress)
-            recorded[name] = totals
-        return recorded

@@ -3,7 +3,7 @@
 import os
 import tomllib
 from collections.abc import Mapping
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import UTC, datetime, timedelta
 from functools import cached_property, partial
 from pathlib import Path
@@ -23,8 +23,8 @@ from tallyhouse.sources.raw import read_raw, stream_raw
 from tallyhouse.sources.warehouse import Table, Warehouse
 from tallyhouse.streaming import jobs
 from tallyhouse.streaming.redeliveries import start_unique_events
-from tallyhouse.streaming.run import LIVE_DISORDER, LIVE_INTERVAL, StreamRun
-from tallyhouse.streaming.sinks import DatabaseSink, Sink, WarehouseSink
+from tallyhouse.streaming.run import LIVE_DISORDER, LIVE_INTERVAL, RANGE_LENGTH, StreamRun
+from tallyhouse.streaming.sinks import COMPACT_EVERY, DatabaseSink, Sink, WarehouseSink
 from tallyhouse.streaming.topics import FolderTopic, KafkaTopic, Topic
 from tallyhouse.streaming.user_activity import start_user_activity
 
@@ -33,8 +33,8 @@ BATCH_BYTES_PER_CORE = 32 * 2**20
 
 STREAM_TOTALS = Table(
     "stream_totals",
-    """job string, batches bigint, unseen_batches bigint, arrived bigint, stored bigint,
-    dropped_or_open bigint, late_groups bigint, has_ended boolean""",
+    """job string, batches bigint, arrived bigint, stored bigint, dropped bigint, open bigint,
+    has_ended boolean""",
 )
 
 
@@ -66,14 +66,20 @@ class StreamSetup:
         options = self.settings.get("run", {})
         default_folder = self.warehouse.root / "checkpoints"
         checkpoints = Folder(self.spark, options.get("checkpoints", default_folder.path))
-        if options.get("backlog"):
-            return StreamRun.backlog(checkpoints, options.get("state_partitions"))
-        return StreamRun(
+
+        def duration(name: str, default: timedelta | None) -> timedelta | None:
+            unit = name.rpartition("_")[2]
+            return timedelta(**{unit: options[name]}) if name in options else default
+
+        live = StreamRun(
             checkpoints,
-            timedelta(seconds=options.get("disorder_seconds", LIVE_DISORDER.total_seconds())),
-            timedelta(seconds=options.get("interval_seconds", LIVE_INTERVAL.total_seconds())),
+            duration("disorder_seconds", LIVE_DISORDER),
+            duration("interval_seconds", LIVE_INTERVAL),
             options.get("state_partitions"),
+            duration("max_lead_seconds", None),
+            duration("range_hours", RANGE_LENGTH),
         )
+        return replace(live, disorder=None, interval=None) if options.get("backlog") else live
 
     @cached_property
     def batch_bytes(self) -> int:
@@ -89,7 +95,8 @@ class StreamSetup:
     @cached_property
     def sink(self) -> Sink:
         if "database" not in self.settings:
-            return WarehouseSink(self.warehouse)
+            compact_every = self.settings.get("run", {}).get("compact_every", COMPACT_EVERY)
+            return WarehouseSink(self.warehouse, compact_every)
         properties = dict(self.settings["database"])
         return DatabaseSink(Database(self.spark, properties.pop("url"), properties))
 
@@ -129,7 +136,7 @@ class StreamSetup:
     def store_totals(self) -> DataFrame:
         """Overwrite the table of what each job with windows has read, stored and dropped."""
         rows = [
-            asdict(totals) | {"job": job, "dropped_or_open": totals.missing, "has_ended": ended}
+            asdict(totals) | {"job": job, "open": totals.open, "has_ended": ended}
             for job, totals in self.run.totals().items()
             if (ended := self.run.clock(job).has_ended) or totals.arrived
         ]
@@ -147,9 +154,7 @@ def run_streams(warehouse: Warehouse, data_dir: str, settings: str) -> DataFrame
             run.catch_up(*starters)
         run.wait(job for start in starters for job in start(run))
     elif complete_until := options.get("complete_until"):
-        for job in run.work_off(*starters):
-            run.clock(job).close_until(micros(complete_until - datetime.fromtimestamp(0, UTC)))
-        run.work_off(*starters)
+        run.finish(*starters, until_micros=micros(complete_until - datetime.fromtimestamp(0, UTC)))
     else:
         run.finish(*starters)
     return setup.store_totals()

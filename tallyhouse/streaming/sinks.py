@@ -1,29 +1,69 @@
 """Tables that streams append to. Each gets every row exactly once, over any number of restarts."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from uuid import UUID
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.sources.compaction import compact
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.warehouse import Table, Warehouse
 from tallyhouse.streaming.run import StreamRun
 
+# A table's notes of the stream that feeds it, the last batch that it holds, and how many it holds.
+STREAM, LAST_BATCH, APPENDS = "stream", "last_batch", "appends"
+COMPACT_EVERY = 100
+
+# Appends the rows of the batch with that id, unless it has done so before.
+type BatchWriter = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class WarehouseSink:
-    """Warehouse tables. Spark logs each batch's files, and readers see only logged ones."""
+    """Warehouse tables.
+
+    A versioned table publishes each batch together with its id, which outlasts the batch's files.
+    So it can be compacted at any time, and is after every ``compact_every`` appends. For other
+    tables Spark logs each batch's files, and readers see only logged ones.
+    """
 
     warehouse: Warehouse
+    compact_every: int = COMPACT_EVERY
 
     def append(self, run: StreamRun, table: Table, rows: DataFrame) -> StreamingQuery:
         """Start or resume appending ``rows`` to the table, which is created if it is missing."""
+        if table.versioned:
+            writer = rows.writeStream.foreachBatch(self.batch_writer(run, table))
+            return run.start(table.name, writer)
         self.warehouse.create(table)
         writer = table.conform(rows).writeStream.partitionBy(*table.partition_by)
         path = self.warehouse.folder(table).path
         return run.start_to_folder(table.name, writer.format("parquet"), path)
 
+    def batch_writer(self, run: StreamRun, table: Table) -> BatchWriter:
+        """Create a versioned table if it is missing, for the job of the same name.
+
+        A job with a new checkpoint would take its batches for stored ones, so it is refused.
+        """
+        fed_by = self.warehouse.versions(table).current().notes.get(STREAM)
+        if fed_by not in (None, run.stream_id(table.name)):
+            raise ValueError(f"{table.name} was not written from {run.checkpoints.path}")
+
+        def append_batch(rows: DataFrame, batch_id: int) -> None:
+            with self.warehouse.revising(table) as revision:
+                notes = revision.notes
+                if batch_id <= int(notes.get(LAST_BATCH, -1)):
+                    return
+                revision.add(rows)
+                appends, stream = int(notes.get(APPENDS, 0)) + 1, run.stream_id(table.name)
+                notes |= {STREAM: stream, LAST_BATCH: str(batch_id), APPENDS: str(appends)}
+            if self.compact_every and appends % self.compact_every == 0:
+                compact(self.warehouse, table)
+
+        return append_batch
+
 
 @dataclass(frozen=True)
 class DatabaseSink:
@@ -33,14 +73,16 @@ class DatabaseSink:
 
     def append(self, run: StreamRun, table: Table, rows: DataFrame) -> StreamingQuery:
         """Start or resume appending ``rows`` to the table, which is created if it is missing."""
+        return run.start(table.name, rows.writeStream.foreachBatch(self.batch_writer(run, table)))
+
+    def batch_writer(self, run: StreamRun, table: Table) -> BatchWriter:
+        """Create the table if it is missing, for the job of the same name."""
 
-        def append_batch(batch: DataFrame, batch_id: int) -> None:
-            # The id is kept in the checkpoint, so it lasts exactly as long as the batch numbers.
-            job = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            self.database.append_once(table, batch, UUID(job), batch_id)
+        def append_batch(rows: DataFrame, batch_id: int) -> None:
+            self.database.append_once(table, rows, UUID(run.stream_id(table.name)), batch_id)
 
         self.database.prepare(table)
-        return run.start(table.name, rows.writeStream.foreachBatch(append_batch))
+        return append_batch
 
 
 type Sink = WarehouseSink | DatabaseSink

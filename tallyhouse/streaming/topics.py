@@ -25,7 +25,8 @@ class FolderTopic:
     def stream(self, spark: SparkSession, batch_bytes: int) -> DataFrame:
         """The records, from the first one on, as they are published."""
         reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
-        return reader.text(self.path).toDF("payload")
+        lines = reader.text(self.path).select("value", "_metadata.file_modification_time")
+        return lines.toDF("payload", "received_at")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The records that have been published so far."""

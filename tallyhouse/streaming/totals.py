@@ -1,80 +1,48 @@
 """What a streaming job has read, stored and dropped, over all its batches and restarts.
 
-Spark remembers the figures of a job's latest batches only, so they are added up as they appear.
+A batch adds its figures under its id, after its rows are stored and before Spark records it as
+done. So wherever a job is killed, the batch is either counted already or run again.
 """
 
-import json
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.listener import StreamingQueryProgress
-
 from tallyhouse.sources.folders import Folder
 
-ARRIVED, STORED = "arrived", "stored"
-# Two notes take turns, so that a stop in the middle of a write leaves the one before.
-NOTES = ("even", "odd")
-
 
 @dataclass(frozen=True)
 class Totals:
-    """Events ``arrived`` at a job's windows, and those ``stored`` as part of a closed one.
+    """The events that ``arrived``, were ``stored`` in a closed window, or were ``dropped`` as late.
 
-    ``late_groups`` counts what came for closed windows, after each task has merged its events.
-    ``unseen_batches`` ended just before a crash: their rows are stored, but not counted here.
+    ``newest_micros`` is the furthest that any has moved the job's clock.
     """
 
-    saves: int = 0
-    batches: int = 0
-    unseen_batches: int = 0
     arrived: int = 0
     stored: int = 0
-    late_groups: int = 0
+    dropped: int = 0
     newest_micros: int | None = None
+    batches: int = 0
 
     @property
-    def missing(self) -> int:
-        """The events that were dropped, and until the input has ended those in open windows."""
-        return self.arrived - self.stored
+    def open(self) -> int:
+        """The events that wait for their window to close, and repeats that were counted once."""
+        return self.arrived - self.stored - self.dropped
 
     @classmethod
     def load(cls, folder: Folder) -> "Totals":
         """The totals last saved in ``folder``, or all zero."""
-        saved = (cls(**json.loads(text)) for name in NOTES if (text := folder.read_note(name)))
-        return max(saved, key=lambda totals: totals.saves, default=cls())
-
-    def record(self, folder: Folder, reports: list[StreamingQueryProgress]) -> "Totals":
-        """Add the batches that are not counted yet, and save the result in ``folder``."""
-        new = [r for r in reports if r.batchId >= self.batches and "addBatch" in r.durationMs]
-        if not new:
-            return self
-
-        def observed(name: str, measure: str) -> list[int]:
-            rows = (report.observedMetrics.get(name) for report in new)
-            return [row[measure] for row in rows if row and row[measure] is not None]
-
-        earlier = [] if self.newest_micros is None else [self.newest_micros]
-        late = (state.numRowsDroppedByWatermark for r in new for state in r.stateOperators)
-        totals = Totals(
-            saves=self.saves + 1,
-            batches=new[-1].batchId + 1,
-            unseen_batches=self.unseen_batches + new[0].batchId - self.batches,
-            arrived=self.arrived + sum(observed(ARRIVED, "events")),
-            stored=self.stored + sum(observed(STORED, "events")),
-            late_groups=self.late_groups + sum(late),
-            newest_micros=max(earlier + observed(ARRIVED, "newest"), default=None),
+        return cls(**folder.read_record())
+
+    def add_to(self, folder: Folder, batch_id: int) -> None:
+        """Add one batch's figures to those in ``folder``, unless they include that batch."""
+        before = Totals.load(folder)
+        if batch_id < before.batches:
+            return
+        newest = {before.newest_micros, self.newest_micros} - {None}
+        after = Totals(
+            before.arrived + self.arrived,
+            before.stored + self.stored,
+            before.dropped + self.dropped,
+            max(newest, default=None),
+            batch_id + 1,
         )
-        folder.write_note(NOTES[totals.saves % len(NOTES)], json.dumps(asdict(totals)))
-        return totals
-
-
-def count_arrivals(events: DataFrame, time: str) -> DataFrame:
-    """The same events, measured for ``Totals``."""
-    newest = F.max(F.unix_micros(time)).alias("newest")
-    return events.observe(ARRIVED, F.count("*").alias("events"), newest)
-
-
-def count_stored(windows: DataFrame, events: str) -> DataFrame:
-    """The same closed windows, measured for ``Totals`` by their number of ``events``."""
-    return windows.observe(STORED, F.sum(events).alias("events"))
+        folder.write_record(after.batches, asdict(after))

@@ -1,67 +1,120 @@
-"""Event-time windows and sessions on a stream. Each is emitted once, when it has closed."""
+"""Event-time windows and sessions on a stream. Each is emitted once, when it has closed.
 
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+Events have the windows' keys, a ``TIME``, and a ``WEIGHT`` that says for how many they stand.
+"""
+
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.session import setting
-from tallyhouse.streaming.clock import CLOCK, Clock, as_interval, event_time
-from tallyhouse.streaming.totals import count_arrivals, count_stored
+from tallyhouse.functions.times import micros, shift, slot_start
+from tallyhouse.streaming.clock import CLOCK, as_clock, as_interval, event_time
+
+TIME, WEIGHT = "event_timestamp", "weight"
 
 
-def tumbling(
-    clock: Clock,
-    events: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    length: timedelta,
-    *measures: Column,
-    once_per: str | None = None,
-) -> DataFrame:
-    """Aggregate per ``window_start`` and key, in back-to-back windows that divide the day.
+@dataclass(frozen=True)
+class Tumbling:
+    """Back-to-back windows that divide the day.
 
     Events that agree in their time and in the column ``once_per`` count as one.
     """
-    if timedelta(days=1) % length:
-        raise ValueError(f"Windows of {length} do not divide a day")
-    timed = clock.follow(count_arrivals(events, time), time)
-    if once_per:
-        timed = timed.dropDuplicates([once_per, CLOCK])
-    return (
-        timed.groupBy(F.window(CLOCK, as_interval(length)), *keys)
-        .agg(*measures, F.count("*").alias("_events"))
-        .transform(count_stored, "_events")
-        .select(event_time(F.col("window.start")).alias("window_start"), "*")
-        .drop("window", "_events")
-    )
-
-
-def sessions(
-    clock: Clock, events: DataFrame, keys: Sequence[str], time: str, gap: timedelta
-) -> DataFrame:
-    """Runs of a key's events that each come at most ``gap`` after the one before."""
-    return (
-        clock.follow(count_arrivals(events, time), time)
-        .groupBy(F.session_window(CLOCK, as_interval(gap)), *keys)
-        .agg(F.count("*").alias("num_events"))
-        .transform(count_stored, "num_events")
-        .select(
-            *keys,
-            event_time(F.col("session_window.start")).alias("session_start"),
-            event_time(F.col("session_window.end")).alias("session_end"),
-            "num_events",
-        )
-    )
 
+    keys: tuple[str, ...]
+    length: timedelta
+    once_per: str | None = None
+
+    def __post_init__(self) -> None:
+        _require_divides_day(self.length)
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return (*self.keys, self.once_per) if self.once_per else self.keys
+
+    def deadline(self) -> Column:
+        """The time from which an event is too late."""
+        return F.col(TIME) if self.once_per else _slot_end(self.length)
 
-def sessions_merged_before_shuffle(spark: SparkSession, on: bool) -> AbstractContextManager[None]:
-    """Whether jobs started in this context shuffle a hot key's partial sessions, or its events.
+    def condensed(self, events: DataFrame) -> DataFrame:
+        """The fewest events that give the same windows."""
+        time = F.col(TIME) if self.once_per else slot_start(F.col(TIME), self.length)
+        return events.groupBy(*self.columns, time.alias(TIME)).agg(F.sum(WEIGHT).alias(WEIGHT))
 
-    Spark merges before it drops late events. Once sessions have been stored, a late event could
-    so be carried into a new session that overlaps a stored one.
+    def closed(self, timed: DataFrame) -> DataFrame:
+        """``num_events`` per ``window_start`` and key, of events that follow a clock."""
+        if self.once_per:
+            timed = timed.dropDuplicates([self.once_per, CLOCK]).withColumn(WEIGHT, F.lit(1))
+        windows = timed.groupBy(F.window(CLOCK, as_interval(self.length)), *self.keys)
+        start = event_time(F.col("window.start")).alias("window_start")
+        return windows.agg(F.sum(WEIGHT).alias("num_events")).select(start, "*").drop("window")
+
+
+@dataclass(frozen=True)
+class Sessions:
+    """Runs of a key's events that each come at most ``gap`` after the one before.
+
+    A key's events in one ``slot`` of time always share a session. They are first reduced to one
+    row, which Spark does in every task before the shuffle, however busy the key is. An event is
+    late once its slot has closed, and a session waits for the slot in which it ends. So no event
+    that is let in can fall into a stored session.
     """
-    name = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-    return setting(spark, name, str(on).lower())
+
+    keys: tuple[str, ...]
+    gap: timedelta
+    slot: timedelta = timedelta(minutes=1)
+
+    def __post_init__(self) -> None:
+        _require_divides_day(self.slot)
+        if self.slot > self.gap:
+            raise ValueError(f"A slot of {self.slot} could hold two sessions")
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return self.keys
+
+    def deadline(self) -> Column:
+        """The time from which an event is too late."""
+        return _slot_end(self.slot)
+
+    def condensed(self, events: DataFrame) -> DataFrame:
+        """Each slot's first event, which stands for all, and its last."""
+        slots = self._slots(events, slot_start(F.col(TIME), self.slot))
+        ends = slots.withColumn(TIME, F.explode(F.array_distinct(F.array("first", "last"))))
+        weight = F.when(F.col(TIME) == F.col("first"), F.col(WEIGHT)).otherwise(0)
+        return ends.select(*self.keys, TIME, weight.alias(WEIGHT))
+
+    def closed(self, timed: DataFrame) -> DataFrame:
+        """``session_start``, ``session_end`` and ``num_events``, of events that follow a clock."""
+        slots = self._slots(timed, F.window(CLOCK, as_interval(self.slot)))
+        reach = F.unix_micros("last") - F.unix_micros("first") + micros(self.gap)
+        seconds = (reach.cast("decimal(18)") / 1_000_000).alias("seconds")
+        delayed = as_clock(shift(F.col("first"), self.slot), like=timed.schema[CLOCK])
+        start, end = (
+            shift(event_time(F.col("session_window")[edge]), -self.slot).alias(f"session_{edge}")
+            for edge in ("start", "end")
+        )
+        return (
+            slots.select(*self.keys, WEIGHT, seconds, delayed)
+            .groupBy(F.session_window(CLOCK, F.make_interval(secs="seconds")), *self.keys)
+            .agg(F.sum(WEIGHT).alias("num_events"))
+            .select(*self.keys, start, end, "num_events")
+        )
+
+    def _slots(self, events: DataFrame, slot: Column) -> DataFrame:
+        return events.groupBy(slot, *self.keys).agg(
+            F.min(TIME).alias("first"), F.max(TIME).alias("last"), F.sum(WEIGHT).alias(WEIGHT)
+        )
+
+
+type Windows = Tumbling | Sessions
+
+
+def _slot_end(length: timedelta) -> Column:
+    return shift(slot_start(F.col(TIME), length), length)
+
+
+def _require_divides_day(length: timedelta) -> None:
+    if timedelta(days=1) % length:
+        raise ValueError(f"Windows of {length} do not divide a day")

@@ -126,8 +126,17 @@ def test_device_pages_are_small_and_hold_every_user_once(spark, data_dir):
     for device, device_type, _, users in pages:
         merged[device, device_type] += users
     whole = rows_of(run_duckdb(device_usage_sql.DEVICE_USER_ROLLUP, data_dir))
-    assert {key: sorted(users) for key, users in merged.items()} == {r[:2]: r[2] for r in whole}
-    assert max(len(row[3]) for row in pages) <= 40 < max(len(row[2]) for row in whole)
+    assert merged == {row[:2]: row[2] for row in whole}
+    assert max(len(row[3]) for row in pages) == 20 < max(len(row[2]) for row in whole) / 2
+
+
+def test_compaction_changes_no_count_and_leaves_one_file_a_day(spark, data_dir):
+    result = reports.stream_sink_compaction(spark, data_dir).toArrow()
+    assert_matches_sql(result.select(range(4)), reports_sql.EVENTS_AROUND_COMPACTION, data_dir)
+    days = result.to_pylist()
+    for day in days:
+        assert day["files_after"] == (day["compacted_rows"] > 0) == (day["bytes_after"] > 0)
+    assert sum(day["files_before"] for day in days) > sum(day["files_after"] for day in days)
 
 
 def test_sorted_events_take_less_space(spark, data_dir):

@@ -11,19 +11,22 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.geolocation import index_ranges, register_sql_functions
+from tallyhouse.plans.maintenance import compact_table
 from tallyhouse.plans.messages import visitor_session_stats
 from tallyhouse.session import setting
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.raw import SCHEMAS, raw_path, stream_raw
 from tallyhouse.sources.warehouse import MissingPartitionError, Table
 from tallyhouse.streaming import jobs, redeliveries, user_activity
+from tallyhouse.streaming.backlog import Backlog
+from tallyhouse.streaming.clock import Clock
 from tallyhouse.streaming.reports import replay_live
 from tallyhouse.streaming.run import StreamRun
 from tallyhouse.streaming.settings import STREAM_TOTALS, StreamSetup, read_settings, run_streams
 from tallyhouse.streaming.sinks import WarehouseSink
 from tallyhouse.streaming.topics import KafkaTopic, as_messages
-from tallyhouse.streaming.totals import count_arrivals
-from tests.support import assert_rows, data_files, local_path
+from tallyhouse.streaming.totals import Totals
+from tests.support import assert_rows, data_files, local_path, stopped_before
 
 NOON = datetime(2023, 3, 30, 12, tzinfo=UTC)
 KAFKA_COLUMNS = "partition int, offset bigint, timestamp timestamp, key binary, value binary"
@@ -53,8 +56,9 @@ def deliver(frame, tmp_path):
     ranges.write.parquet(raw_path(str(tmp_path), "ip_ranges"))
     ids = count()
 
-    def add(*payloads: str) -> None:
-        messages = frame(SCHEMAS["traffic_messages"], [(next(ids), NOON, p) for p in payloads])
+    def add(*payloads: str, received: int = 0) -> None:
+        rows = [(next(ids), at(received), payload) for payload in payloads]
+        messages = frame(SCHEMAS["traffic_messages"], rows)
         messages.coalesce(1).write.parquet(raw_path(str(tmp_path), "traffic_messages"), "append")
 
     return add
@@ -83,16 +87,42 @@ def test_a_hit_is_dropped_once_its_window_has_closed(warehouse, deliver, tmp_pat
     deliver(*map(hit, [10, 314, 20, 315, 30, 310]))
     replay_live(StreamSetup(warehouse, str(tmp_path), BACKLOG), HOST_COUNTS, deliveries=3)
     assert_rows(warehouse.read(jobs.HOST_HITS), [(at(0), "h", 2), (at(300), "h", 3)])
-    totals = warehouse.read(STREAM_TOTALS).select("arrived", "dropped_or_open", "has_ended")
-    assert_rows(totals, [(6, 1, True)])
+    totals = warehouse.read(STREAM_TOTALS).select("arrived", "dropped", "open", "has_ended")
+    assert_rows(totals, [(6, 1, 0, True)])
+
+
+@pytest.mark.parametrize("settings", [BACKLOG, FILE_BY_FILE])
+def test_arrival_time_alone_decides_what_a_replay_drops(warehouse, deliver, tmp_path, settings):
+    for second, received in [(315, 0), (20, 59), (30, 60)]:
+        deliver(hit(second), received=received)
+    replay_live(StreamSetup(warehouse, str(tmp_path), settings), HOST_COUNTS, timedelta(minutes=1))
+    assert_rows(warehouse.read(jobs.HOST_HITS), [(at(0), "h", 1), (at(300), "h", 1)])
+
+
+def test_a_bounded_clock_is_not_led_away_by_a_hit_from_the_future(warehouse, deliver, tmp_path):
+    for second, received in [(9_000_000, 0), (70, 70), (400, 400), (80, 460)]:
+        deliver(hit(second), received=received)
+    setup = StreamSetup(warehouse, str(tmp_path), {"run": {"backlog": True, "max_lead_seconds": 5}})
+    replay_live(setup, HOST_COUNTS, timedelta(minutes=1))
+    assert_rows(warehouse.read(jobs.HOST_HITS), [(at(n), "h", 1) for n in (0, 300, 9_000_000)])
+    assert_rows(warehouse.read(STREAM_TOTALS).select("dropped", "open"), [(1, 0)])
 
 
 def test_a_late_hit_never_reopens_a_stored_session(warehouse, deliver, tmp_path):
-    # 50 lies inside the stored session, and only 300 links it to one that is still open.
+    # 50 lies inside the first session, and 300 would link it to the second. Both come too late.
     deliver(*map(hit, [0, 100, 420, 50, 300, 430]))
     replay_live(StreamSetup(warehouse, str(tmp_path), BACKLOG), jobs.start_sessions, deliveries=2)
     sessions = warehouse.read(jobs.SESSIONS).drop(*jobs.SESSION_KEYS)
-    assert_rows(sessions, [(at(0), at(400), 2), (at(300), at(730), 3)])
+    assert_rows(sessions, [(at(0), at(400), 2), (at(420), at(730), 2)])
+    assert_rows(warehouse.read(STREAM_TOTALS).select("dropped", "open"), [(2, 0)])
+
+
+def test_a_session_waits_for_the_slot_in_which_it_ends(warehouse, deliver, tmp_path):
+    # After 350 the clock is past 310, where the first session would end, but 305 is still let in.
+    deliver(*map(hit, [10, 350, 351, 352, 305, 2000]))
+    replay_live(StreamSetup(warehouse, str(tmp_path), BACKLOG), jobs.start_sessions, deliveries=3)
+    sessions = warehouse.read(jobs.SESSIONS).drop(*jobs.SESSION_KEYS)
+    assert_rows(sessions, [(at(10), at(652), 5), (at(2000), at(2300), 1)])
 
 
 def test_a_disordered_backlog_goes_in_batches_and_resumes_midway(warehouse, deliver, tmp_path):
@@ -111,15 +141,74 @@ def test_a_disordered_backlog_goes_in_batches_and_resumes_midway(warehouse, deli
     assert totals.batches > totals.arrived == totals.stored == len(seconds)
 
 
-def test_totals_cover_more_batches_than_spark_remembers(spark, warehouse, tmp_path):
-    for number in range(105):
-        (tmp_path / f"{number}.txt").write_text("2023-03-30")
-    lines = spark.readStream.option("maxFilesPerTrigger", 1).text(str(tmp_path))
-    events = count_arrivals(lines.select(F.to_timestamp("value").alias("time")), "time")
-    run = StreamRun.backlog(warehouse.root / "checkpoints")
-    job = run.start("lines", events.writeStream.format("noop"))
-    run.wait([job])
-    assert len(job.recentProgress) < run.totals()["lines"].arrived == 105
+@pytest.mark.parametrize("days", [1, 4])
+def test_open_windows_do_not_grow_with_the_backlogs_history(warehouse, deliver, tmp_path, days):
+    def start(run: StreamRun):
+        queries.extend(HOST_COUNTS(run, setup.messages, setup.sink))
+        return queries[-1:]
+
+    seconds = [day * 86_400 + n * 300 for n in range(100) for day in range(days)]
+    deliver(*map(hit, seconds * 2))
+    setup, queries = StreamSetup(warehouse, str(tmp_path), BACKLOG), []
+    setup.run.finish(start)
+    assert_rows(warehouse.read(jobs.HOST_HITS), [(at(second), "h", 2) for second in seconds])
+    stores = (batch.stateOperators[0] for query in queries for batch in query.recentProgress)
+    assert max(store.numRowsTotal + store.numRowsRemoved for store in stores) == 100
+    assert not data_files(setup.run.checkpoints)
+
+
+@pytest.mark.parametrize(
+    ("owner", "step"), [(Totals, "add_to"), (Backlog, "release"), (Clock, "close_until")]
+)
+def test_a_stopped_backlog_is_finished_and_never_skipped(warehouse, deliver, tmp_path, owner, step):
+    # The first session lasts from one range into the next.
+    deliver(*map(hit, [43_300, 43_150, 43_170, 43_190, 90_000]))
+    setup = StreamSetup(warehouse, str(tmp_path), BACKLOG)
+    with stopped_before(owner, step):
+        setup.run.finish(partial(setup.start, "sessions"))
+    with pytest.raises(ValueError, match="was stopped in its backlog"):
+        StreamSetup(warehouse, str(tmp_path), {}).start("sessions")
+    setup.run.finish(partial(setup.start, "sessions"))
+    sessions = warehouse.read(jobs.SESSIONS).drop(*jobs.SESSION_KEYS)
+    assert_rows(sessions, [(at(43_150), at(43_600), 4), (at(90_000), at(90_300), 1)])
+    assert_rows(setup.store_totals().select("arrived", "stored", "dropped"), [(5, 5, 0)])
+
+
+def test_totals_are_exact_wherever_a_job_is_killed(warehouse, deliver, tmp_path):
+    setup = StreamSetup(warehouse, str(tmp_path), BACKLOG)
+    live = StreamRun(setup.run.checkpoints, interval=None)
+    start = partial(HOST_COUNTS, messages=setup.messages, sink=setup.sink)
+    deliver(hit(10), hit(400))
+    with stopped_before(Totals, "add_to", lambda totals, *_: totals.stored):
+        live.wait(start(live))
+    deliver(hit(20), hit(30), hit(410))
+    # Nothing looks at this query's progress, as after a kill that follows its last commit.
+    start(live)[0].awaitTermination()
+    assert_rows(setup.store_totals().select("arrived", "stored", "dropped", "open"), [(5, 1, 2, 2)])
+
+    forget_last_commits(live)
+    deliver(hit(40), hit(420))
+    live.catch_up(start)
+    live.finish(start)
+    assert_rows(setup.store_totals().select("arrived", "stored", "dropped", "open"), [(7, 4, 3, 0)])
+    assert_rows(warehouse.read(jobs.HOST_HITS), [(at(0), "h", 1), (at(300), "h", 3)])
+
+
+def test_a_batch_that_is_repeated_after_its_compaction_adds_nothing(warehouse, deliver, tmp_path):
+    settings = {"run": {"backlog": True, "batch_bytes": 1, "compact_every": 2}}
+    setup, table = StreamSetup(warehouse, str(tmp_path), settings), jobs.PROCESSED_EVENTS
+    for second in range(3):
+        deliver(hit(second))
+    events = jobs.located_events(setup.messages, None)
+    setup.run.wait([setup.sink.append(setup.run, table, events)])
+    assert warehouse.files(table).count() == 2
+    compact_table(warehouse, table.name)
+    assert len(data_files(warehouse.folder(table))) == 1
+    forget_last_commits(setup.run)
+    deliver(hit(3))
+    setup.run.wait([setup.sink.append(setup.run, table, events)])
+    stored = warehouse.spark.sql(f"SELECT message_id FROM {warehouse.sql_name(table)}")
+    assert_rows(stored, [(n,) for n in range(4)])
 
 
 def test_a_finished_backlog_refuses_to_go_live_before_reading(warehouse, deliver, tmp_path):
@@ -148,7 +237,7 @@ def test_catching_up_stores_finished_windows_and_hands_open_ones_on(warehouse, d
     live.wait(HOST_COUNTS(live, setup.messages, setup.sink))
     expected = [(at(0), "h", 1), (at(300), "h", 2), (at(600), "h", 2)]
     assert_rows(warehouse.read(jobs.HOST_HITS), expected)
-    assert live.totals()[jobs.HOST_HITS.name].late_groups == 1
+    assert live.totals()[jobs.HOST_HITS.name].dropped == 1
 
 
 def test_a_long_backlog_can_be_closed_range_by_range(warehouse, deliver, tmp_path):
@@ -158,7 +247,7 @@ def test_a_long_backlog_can_be_closed_range_by_range(warehouse, deliver, tmp_pat
         'jobs = ["sessions"]\nrun.backlog = true\nrun.complete_until = 2023-03-30T12:10:00Z\n'
     )
     totals = run_streams(warehouse, str(tmp_path), str(path))
-    assert_rows(totals.select("stored", "dropped_or_open", "has_ended"), [(1, 1, False)])
+    assert_rows(totals.select("stored", "open", "has_ended"), [(1, 1, False)])
     assert_rows(warehouse.read(jobs.SESSIONS).select("session_start"), [(at(1),)])
 
 
@@ -177,13 +266,15 @@ def test_live_jobs_emit_closed_windows_and_keep_running(warehouse, deliver, tmp_
     assert_rows(warehouse.read(jobs.REFERRER_HITS), [(at(0), "h", None, 1)])
 
 
-def test_sessions_are_merged_before_the_shuffle(warehouse, deliver, tmp_path, capsys):
-    deliver(hit(0))
-    setup = StreamSetup(warehouse, str(tmp_path), BACKLOG)
-    (job,) = setup.start("sessions")
-    setup.run.wait([job])
+def test_live_sessions_are_reduced_before_the_shuffle(warehouse, deliver, tmp_path, capsys):
+    deliver(*map(hit, [*range(120)] * 10))
+    setup = StreamSetup(warehouse, str(tmp_path), {})
+    live = StreamRun(setup.run.checkpoints, interval=None)
+    (job,) = setup.start("sessions", live)
+    live.wait([job])
     job.explain()
-    assert "MergingSessions" in capsys.readouterr().out.partition("Exchange")[2]
+    assert "partial_min" in capsys.readouterr().out.rpartition("Exchange")[2]
+    assert job.recentProgress[0].stateOperators[-1].numRowsUpdated == 2
 
 
 def test_an_open_session_survives_a_restart_and_a_late_hit_joins_two(warehouse, deliver, tmp_path):
@@ -193,9 +284,8 @@ def test_an_open_session_survives_a_restart_and_a_late_hit_joins_two(warehouse,
     assert warehouse.read(jobs.SESSIONS).isEmpty()
     deliver(hit(300))
     setup.run.end_input()
-    (resumed,) = setup.start("sessions")
-    setup.run.wait([resumed])
-    assert resumed.recentProgress[0].sources[0].numInputRows == 1
+    work_off(setup, "sessions")
+    assert setup.run.totals()[jobs.SESSIONS.name].arrived == 4
     sessions = warehouse.read(jobs.SESSIONS).drop(*jobs.SESSION_KEYS)
     assert_rows(sessions, [(at(0), at(900), 3), (at(5000), at(5300), 1)])
 
