@@ -1,14 +1,17 @@
 """A weighted finite-state grammar of hostile clauses.
 
-A clause is read as a sequence of word roles. Two transducers each mark one word as an attack: an
-insult, or a harm that is threatened. Three more weigh that attack by whether it has a target, is
-negated, or is only reported. Their composition is built as it is used. Weights multiply along a
-path, and each accepted path is one reading of the clause.
+A clause is read as a sequence of word roles. Three transducers each mark one word as an attack: an
+insult, an everyday word that someone may be called, or a harm that may be threatened. Three more
+weigh that attack by whether it has a target, is negated, or is only reported. Their composition is
+built as it is used, and each accepted path is one reading of the clause.
+
+An arc's weight is the factor of a circumstance, and weights multiply along a path. Arcs name their
+factors, so that these can be fitted without reading the examples again.
 """
 
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from enum import IntEnum, auto
+from enum import Flag, IntEnum, auto
 from functools import cache, reduce
 from itertools import product
 
@@ -18,9 +21,13 @@ class Role(IntEnum):
 
     OTHER = auto()
     INSULT = auto()
+    EPITHET = auto()
     HARM = auto()
     INTENT = auto()
     TARGET = auto()
+    COPULA = auto()
+    TARGET_AND_COPULA = auto()
+    FILLER = auto()
     NEGATION = auto()
     REPORT = auto()
     QUOTE = auto()
@@ -29,14 +36,28 @@ class Role(IntEnum):
     ATTACK = auto()
 
 
+class Circumstance(Flag):
+    """What bears on the weight of an attack. An ambiguous one has a harmless meaning as well."""
+
+    BARE = 0
+    TARGETED = auto()
+    NEGATED = auto()
+    REPORTED = auto()
+    AMBIGUOUS = auto()
+
+
+BARE = Circumstance.BARE
+TARGETED, NEGATED, REPORTED, AMBIGUOUS = Circumstance
+SEED_FACTORS = {TARGETED: 3.0, NEGATED: 0.1, REPORTED: 0.2, AMBIGUOUS: 0.5}
+TARGET_ROLES = (Role.TARGET, Role.TARGET_AND_COPULA)
+# What may stand between "you are" and an epithet.
+QUALIFIERS = (Role.FILLER, Role.NEGATION, Role.INSULT, Role.EPITHET)
 # How many words a cue acts over.
 INTENT_REACH, TARGET_REACH, NEGATION_REACH, REPORT_REACH = 6, 5, 3, 6
 OBJECT_REACH = 2
-# What each circumstance does to the weight of an attack.
-WITHOUT_INTENT, TARGETED, NEGATED, REPORTED = 0.1, 3.0, 0.1, 0.2
 
 MARKED = "marked"
-type Arc = tuple[Hashable, Role, float]
+type Arc = tuple[Hashable, Role, Circumstance]
 
 
 @dataclass(frozen=True)
@@ -65,7 +86,7 @@ def compose(first: Transducer, second: Transducer) -> Transducer:
     @cache
     def arcs(state: tuple[Hashable, Hashable], role: Role) -> list[Arc]:
         return [
-            ((first_to, second_to), output, first_weight * second_weight)
+            ((first_to, second_to), output, first_weight | second_weight)
             for first_to, middle, first_weight in first.arcs(state[0], role)
             for second_to, output, second_weight in second.arcs(state[1], middle)
         ]
@@ -83,68 +104,84 @@ def _countdown(left: int, role: Role, cue: Role, reach: int) -> int:
 
 
 def _insult(state: Hashable, role: Role) -> Iterator[Arc]:
-    yield state, role, 1.0
+    yield state, role, BARE
     if role is Role.INSULT and state != MARKED:
-        yield MARKED, Role.ATTACK, 1.0
+        yield MARKED, Role.ATTACK, BARE
+
+
+def _name_calling(last: Hashable, role: Role) -> Iterator[Arc]:
+    """An epithet is ambiguous unless a target is said to be it."""
+    if last == MARKED:
+        yield MARKED, role, BARE
+        return
+    opens = role is Role.TARGET_AND_COPULA or (last, role) == (Role.TARGET, Role.COPULA)
+    is_open = last is Role.TARGET_AND_COPULA
+    yield Role.TARGET_AND_COPULA if opens or (is_open and role in QUALIFIERS) else role, role, BARE
+    if role is Role.EPITHET:
+        yield MARKED, Role.ATTACK, BARE if is_open else AMBIGUOUS
 
 
-def _threat(intent: Hashable, role: Role) -> Iterator[Arc]:
-    if intent == MARKED:
-        yield MARKED, role, 1.0
+def _threat(state: Hashable, role: Role) -> Iterator[Arc]:
+    """A harm is ambiguous unless it is intended, and the next word is its target."""
+    if state in (MARKED, Role.HARM):
+        yield MARKED, role, BARE if state == MARKED or role is Role.TARGET else AMBIGUOUS
         return
-    yield _countdown(intent, role, Role.INTENT, INTENT_REACH), role, 1.0
+    (intent,) = state
+    yield (_countdown(intent, role, Role.INTENT, INTENT_REACH),), role, BARE
     if role is Role.HARM:
-        yield MARKED, Role.ATTACK, 1.0 if intent else WITHOUT_INTENT
+        yield (Role.HARM, Role.ATTACK, BARE) if intent else (MARKED, Role.ATTACK, AMBIGUOUS)
 
 
 def _target(state: tuple[bool, int], role: Role) -> Iterator[Arc]:
     """A target counts shortly before the attack, or else directly after it."""
     attacked, left = state
     if role is Role.ATTACK:
-        yield (True, 0 if left else OBJECT_REACH), role, TARGETED if left else 1.0
+        yield (True, 0 if left else OBJECT_REACH), role, TARGETED if left else BARE
     elif not attacked:
-        yield (False, _countdown(left, role, Role.TARGET, TARGET_REACH)), role, 1.0
-    elif role in (Role.TARGET, Role.END):
-        yield (True, 0), role, TARGETED if role is Role.TARGET else 1.0
+        yield (False, TARGET_REACH if role in TARGET_ROLES else max(left - 1, 0)), role, BARE
+    elif left and role in TARGET_ROLES:
+        yield (True, 0), role, TARGETED
     else:
-        yield (True, left - 1), role, 1.0
+        yield (True, 0 if role is Role.END else max(left - 1, 0)), role, BARE
 
 
 def _negation(left: int, role: Role) -> Iterator[Arc]:
-    weight = NEGATED if left and role is Role.ATTACK else 1.0
+    weight = NEGATED if left and role is Role.ATTACK else BARE
     left = 0 if role is Role.PAUSE else _countdown(left, role, Role.NEGATION, NEGATION_REACH)
     yield left, role, weight
 
 
 def _reported_speech(state: tuple[bool, int], role: Role) -> Iterator[Arc]:
     quoted, left = state
-    weight = REPORTED if (quoted or left) and role is Role.ATTACK else 1.0
+    weight = REPORTED if (quoted or left) and role is Role.ATTACK else BARE
     left = _countdown(left, role, Role.REPORT, REPORT_REACH)
     yield (quoted != (role is Role.QUOTE), left), role, weight
 
 
 INSULTS = Transducer([None], _insult, lambda state: state == MARKED)
-THREATS = Transducer([0], _threat, lambda state: state == MARKED)
+NAME_CALLING = Transducer([None], _name_calling, lambda state: state == MARKED)
+THREATS = Transducer([(0,)], _threat, lambda state: state == MARKED)
 TARGETS = Transducer([(False, 0)], _target, lambda state: state == (True, 0))
 NEGATIONS = Transducer([0], _negation, lambda _: True)
 REPORTED_SPEECH = Transducer([(False, 0)], _reported_speech, lambda _: True)
 
-GRAMMAR = reduce(compose, [union(INSULTS, THREATS), TARGETS, NEGATIONS, REPORTED_SPEECH])
+ATTACKS = union(INSULTS, NAME_CALLING, THREATS)
+GRAMMAR = reduce(compose, [ATTACKS, TARGETS, NEGATIONS, REPORTED_SPEECH])
 
 
-def readings(roles: Sequence[Role]) -> Iterator[tuple[int, float]]:
+def readings(roles: Sequence[Role]) -> Iterator[tuple[int, Circumstance]]:
     """The place of each attack in a clause, with the weight of the path that marks it.
 
     A path is accepted within a few words of its attack, so the work is linear in the clause.
     """
-    paths = [(start, None, 1.0) for start in GRAMMAR.starts]
+    paths = [(start, None, BARE) for start in GRAMMAR.starts]
     for place, role in enumerate([*roles, Role.END]):
         extended = []
         for state, attack, weight in paths:
             for to, output, factor in GRAMMAR.arcs(state, role):
                 marked = place if output is Role.ATTACK else attack
                 if GRAMMAR.is_final(to):
-                    yield marked, weight * factor
+                    yield marked, weight | factor
                 else:
-                    extended.append((to, marked, weight * factor))
+                    extended.append((to, marked, weight | factor))
         paths = extended

@@ -5,19 +5,27 @@ A term is a lower-case word, or a stem followed by ``*`` that stands for all lon
 
 import re
 from bisect import bisect_left
-from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import ahocorasick
 
-from tallyhouse.llm.clause_grammar import Role, readings
+from tallyhouse.llm.clause_grammar import Circumstance, Role, readings
 
 # English cue words, by their role in the grammar.
 CUES = {
     Role.INTENT: "will shall gonna going i'll we'll should must deserve deserves hope want go",
-    Role.TARGET: "you you're your yourself yourselves him her them he's she's they're",
-    Role.NEGATION: "not never nobody isn't aren't wasn't weren't don't won't wouldn't cannot",
-    Role.REPORT: "said says wrote writes called calls claimed shouted quoted reported alleged",
+    Role.TARGET: "you yourself yourselves he him she her they them",
+    Role.COPULA: "are is were was look looks sound sounds",
+    Role.TARGET_AND_COPULA: "you're he's she's they're",
+    Role.FILLER: "a an the such so just really all and like complete total utter absolute piece of",
+    Role.NEGATION: (
+        "no not never nobody none neither nor hardly isn't aren't ain't wasn't weren't don't"
+        " doesn't didn't won't wouldn't shouldn't can't cannot"
+    ),
+    Role.REPORT: (
+        "said says told tells wrote writes called calls calling claimed shouted yelled quoted"
+        " reported alleged word term"
+    ),
     Role.QUOTE: '" “ ” „ « »',
     Role.PAUSE: ", but yet however",
 }
@@ -38,6 +46,7 @@ TOKEN = re.compile(r"\w+(?:'\w+)?|[,\"“”„«»]")
 CLAUSE_END = re.compile(r"[.!?;\n]+[\"”»]?|\Z")
 ROLES = {word: role for role, words in CUES.items() for word in words.split()}
 ROLES |= dict.fromkeys([*HARMS.split(), *AMBIGUOUS_HARMS.split()], Role.HARM)
+ROLES |= dict.fromkeys(AMBIGUOUS_INSULTS.split(), Role.EPITHET)
 
 
 def normalise(text: str | None) -> str:
@@ -66,22 +75,20 @@ class ClauseReader:
             self._spotter.add_word(term.removesuffix("*"))
         self._spotter.make_automaton()
 
-    def evidence(self, text: str | None) -> Counter:
-        """For each term, the summed weight of the readings in which it is the attack."""
-        found = Counter()
-        for clause in self._suspect_clauses(normalise(text)):
-            words = TOKEN.findall(clause)
+    def attacks(self, text: str | None) -> Iterator[tuple[int, str, Circumstance]]:
+        """For each reading, in order: about where its word stands, its term and circumstances."""
+        text = normalise(text)
+        for start, stop in self._suspect_clauses(text):
+            words = TOKEN.findall(text, start, stop)
             terms = [self._terms & {word, *stems_of(word)} for word in words]
             roles = [
                 ROLES.get(word, Role.INSULT if matched else Role.OTHER)
                 for word, matched in zip(words, terms, strict=True)
             ]
-            for place, weight in readings(roles):
-                for term in terms[place]:
-                    found[term] += weight
-        return found
+            for place, circumstances in sorted(readings(roles)):
+                yield from ((start + place, term, circumstances) for term in sorted(terms[place]))
 
-    def _suspect_clauses(self, text: str) -> list[str]:
+    def _suspect_clauses(self, text: str) -> list[tuple[int, int]]:
         """The grammar accepts no clause without a word that begins like a term."""
         spotted = self._spotter.iter(text) if self._terms else ()
         places = [end for end, size in spotted if end < size or not text[end - size].isalnum()]
@@ -89,4 +96,4 @@ class ClauseReader:
             return []
         ends = [0, *(match.end() for match in CLAUSE_END.finditer(text))]
         numbers = sorted({bisect_left(ends, place + 1) for place in places})
-        return [text[ends[number - 1] : ends[number]] for number in numbers]
+        return [(ends[number - 1], ends[number]) for number in numbers]

@@ -1,29 +1,38 @@
 """Toxicity scores from the clauses that a weighted finite-state grammar matches.
 
-A matched clause weighs what ``clause_grammar`` gives its circumstances, times the weight of the
-term that attacks. Each clause is an independent chance of making the document toxic, so the score
-is ``1 - exp(-sum of the weights)``. Nothing but the text enters a score.
+A matched clause weighs the factors of its circumstances, times the weight of the term that attacks.
+Each clause is an independent chance of making the document toxic, so the score is
+``1 - exp(-sum of the weights)``. Nothing but the text enters a score.
+
+A clause that plainly attacks a target counts wherever it stands. All other readings count only in
+the text's worst passage, so they do not add up with its length. Those that are negated, reported or
+ambiguous, as an isolated word is, can tip the scales, but together cannot make a text toxic.
 
 Null and empty texts match nothing and get the base score. Every row is scored alone and whole,
 whatever its id and length, so repeated rows get equal scores. An empty table gives no rows.
 """
 
 import math
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.clause_grammar import AMBIGUOUS, BARE, SEED_FACTORS, TARGETED, Circumstance
 from tallyhouse.llm.tables import or_empty
 from tallyhouse.llm.tasks import Columns, column_function, keep, map_texts
 from tallyhouse.llm.toxic_lexicon import SEED_WEIGHTS, ClauseReader, possible_terms, stems_of
 
 THRESHOLD = 0.5
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 2_000
+PASSAGE_CHARACTERS = 2_000
+MAX_WEAK_WEIGHT = 0.4
 # A term is worth weighing if so many, and such a share, of the examples that have it are toxic.
 MIN_TOXIC_EXAMPLES = 3
 MIN_TOXIC_SHARE = 0.4
@@ -35,21 +44,41 @@ NEGLIGIBLE_WEIGHT = 0.01
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The weight of each term, and the ``base`` weight that every document has."""
+    """The weight of each term, the ``base`` of every document, and each circumstance's factor."""
 
     weights: Mapping[str, float] = field(default_factory=SEED_WEIGHTS.copy)
     base: float = 0.01
+    factors: Mapping[Circumstance, float] = field(default_factory=SEED_FACTORS.copy)
+
+    def weight(self, term: str, circumstances: Circumstance) -> float:
+        """The weight of one reading."""
+        return self.weights[term] * math.prod(map(self.factors.get, circumstances))
+
+    def evidence(self, reader: ClauseReader, text: str | None) -> Counter:
+        """How many of the readings that count there are, by term and circumstances."""
+        attacks = list(reader.attacks(text))
+        others = [attack for attack in attacks if attack[2] != TARGETED]
+        starts = [start for start, _, _ in others]
+        sums = [0, *accumulate(self.weight(*attack[1:]) for attack in others)]
+        ends = (bisect_left(starts, start + PASSAGE_CHARACTERS) for start in starts)
+        first, end = max(enumerate(ends), key=lambda p: sums[p[1]] - sums[p[0]], default=(0, 0))
+        doubt = AMBIGUOUS if len({*starts[first:end]}) == 1 else BARE
+        passage = ((term, circumstances | doubt) for _, term, circumstances in others[first:end])
+        return Counter(attack[1:] for attack in attacks if attack[2] == TARGETED) + Counter(passage)
 
     def score(self, spark: SparkSession, text: Column) -> Column:
         """A score from 0 to 1 for a text column, of a table or of a stream."""
 
+        def score_of(evidence: Counter) -> float:
+            strong, weak = [], []
+            for (term, circumstances), count in evidence.items():
+                kind = strong if circumstances in (BARE, TARGETED) else weak
+                kind.append(count * self.weight(term, circumstances))
+            return -math.expm1(-self.base - sum(strong) - min(sum(weak), MAX_WEAK_WEIGHT))
+
         def scores(texts: pa.Array) -> Columns:
             reader = ClauseReader(self.weights)
-            totals = (
-                math.fsum(self.weights[term] * weight for term, weight in found.items())
-                for found in map(reader.evidence, texts.to_pylist())
-            )
-            return [[-math.expm1(-self.base - total) for total in totals]]
+            return [[score_of(self.evidence(reader, text)) for text in texts.to_pylist()]]
 
         return column_function(spark, scores, "score double")(text)["score"]
 
@@ -65,14 +94,13 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_terms: int = MAX_TERMS
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
 ) -> ToxicityModel:
-    """Learn further insult terms, in any language, and the weights of all terms.
+    """Learn further insult terms, in any language, all terms' weights and the factors.
 
     ``labels`` has a ``doc_id`` and ``toxic`` as 0 or 1. At most ``max_examples`` of them are used,
-    chosen by a hash of the id, and at most ``max_terms`` terms are added. Null labels are ignored.
-    An id or a text that repeats is one example, and toxic if any of its labels says so. Without
-    examples the result is the untrained model.
+    chosen by a hash of the id. Null labels are ignored. An id or a text that repeats is one
+    example, and toxic if any of its labels says so. Without examples the model stays untrained.
     """
     chosen = (
         labels.where(F.isnotnull("doc_id") & F.isnotnull("toxic"))
@@ -86,11 +114,11 @@ def fit_toxicity(
     examples = keep(one_per_id.groupBy("text").agg(F.max("toxic").alias("toxic")))
     if examples.isEmpty():
         return ToxicityModel()
-    terms = sorted({*SEED_WEIGHTS, *_telling_terms(examples, max_terms)})
+    terms = sorted({*SEED_WEIGHTS, *_telling_terms(examples)})
     return _fit_weights(terms, _evidence(examples, terms).toArrow().combine_chunks())
 
 
-def _telling_terms(examples: DataFrame, limit: int) -> set[str]:
+def _telling_terms(examples: DataFrame) -> set[str]:
     def count(batch: pa.RecordBatch) -> Columns:
         texts = batch["text"].to_pylist()
         per_text = [pa.array(list(possible_terms(text)), pa.string()) for text in texts]
@@ -105,7 +133,7 @@ def _telling_terms(examples: DataFrame, limit: int) -> set[str]:
         .agg(F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen"))
     )
     needed = F.greatest(F.lit(MIN_TOXIC_EXAMPLES), MIN_TOXIC_SHARE * F.col("seen"))
-    telling = counts.where(F.col("toxic") >= needed).orderBy(F.desc("toxic"), "term").limit(limit)
+    telling = counts.where(F.col("toxic") >= needed)
     support = {row.term: row.toxic for row in telling.collect()}
     # If "path*" finds no more than "pathetic" does, it could only wrong other words.
     needless = {
@@ -118,34 +146,47 @@ def _telling_terms(examples: DataFrame, limit: int) -> set[str]:
 
 
 def _evidence(examples: DataFrame, terms: list[str]) -> DataFrame:
-    """For each example, its label and the grammar's weight for each term that attacks in it."""
+    """For each example, its label and its readings: the term's number, circumstances and count."""
     numbers = {term: number for number, term in enumerate(terms)}
+    unweighted = ToxicityModel(dict.fromkeys(terms, 1.0))
 
     def read(batch: pa.RecordBatch) -> Columns:
-        found = list(map(ClauseReader(terms).evidence, batch["text"].to_pylist()))
-        matched = [[numbers[term] for term in of_text] for of_text in found]
-        return [batch["toxic"], matched, [list(of_text.values()) for of_text in found]]
+        reader = ClauseReader(terms)
+        found = (unweighted.evidence(reader, text).items() for text in batch["text"].to_pylist())
+        return [batch["toxic"], [[[numbers[t], c.value, n] for (t, c), n in of] for of in found]]
 
-    return map_texts(examples, read, "toxic boolean, terms array<int>, weights array<double>")
+    return map_texts(examples, read, "toxic boolean, readings array<array<int>>")
 
 
 def _fit_weights(terms: list[str], evidence: pa.Table) -> ToxicityModel:
-    """Expectation maximisation: share each toxic label among its clauses, and reweigh the terms.
+    """Expectation maximisation: share each toxic label among its clauses, and reweigh them.
 
     A term that merely accompanies real insults loses its share to them, and fades away.
     """
     toxic = evidence["toxic"].to_numpy().astype(float)
-    matches, strengths = evidence["terms"].chunk(0), evidence["weights"].chunk(0)
-    example, term = matches.value_parent_indices().to_numpy(), matches.flatten().to_numpy()
-    strength = strengths.flatten().to_numpy()
+    readings = evidence["readings"].chunk(0)
+    example = readings.value_parent_indices().to_numpy()
+    term, flags, count = readings.flatten().flatten().to_numpy().reshape(-1, 3).T
+    applies = {circumstance: flags & circumstance.value > 0 for circumstance in SEED_FACTORS}
     prior = PRIOR_SIGHTINGS * np.array([SEED_WEIGHTS.get(name, 0) for name in terms])
-    exposure = np.bincount(term, strength, len(terms)) + PRIOR_SIGHTINGS
 
-    weights, base = np.ones(len(terms)), ToxicityModel.base
+    weights, base, factors = np.ones(len(terms)), ToxicityModel.base, SEED_FACTORS.copy()
     for _ in range(FITTING_ROUNDS):
+        strength = count * math.prod(factors[c] ** rows for c, rows in applies.items())
         clauses = weights[term] * strength
         blame = toxic / -np.expm1(-base - np.bincount(example, clauses, len(toxic)))
-        weights = (np.bincount(term, clauses * blame[example], len(terms)) + prior) / exposure
+        shares, exposure = clauses * blame[example], np.bincount(term, strength, len(terms))
+        weights = (np.bincount(term, shares, len(terms)) + prior) / (exposure + PRIOR_SIGHTINGS)
         base = (base * blame.sum() + ToxicityModel.base) / (len(toxic) + 1)
+        for circumstance, rows in applies.items():
+            strength[rows] /= factors[circumstance]
+            earned = shares[rows].sum() + PRIOR_SIGHTINGS * SEED_FACTORS[circumstance]
+            offered = weights[term[rows]] @ strength[rows] + PRIOR_SIGHTINGS
+            factors[circumstance] = earned / offered
+            strength[rows] *= factors[circumstance]
     learned = zip(terms, weights.round(6).tolist(), strict=True)
-    return ToxicityModel({t: w for t, w in learned if w > NEGLIGIBLE_WEIGHT}, round(float(base), 6))
+    return ToxicityModel(
+        {name: weight for name, weight in learned if weight > NEGLIGIBLE_WEIGHT},
+        round(float(base), 6),
+        {circumstance: round(float(factor), 6) for circumstance, factor in factors.items()},
+    )

@@ -1,10 +1,12 @@
 """The clause grammar and its fitting. The hostile sentences are made up for the tests."""
 
 import random
+from itertools import dropwhile, takewhile
 
 import pytest
 
 from tallyhouse.llm import clause_grammar as grammar
+from tallyhouse.llm.clause_grammar import Role
 from tallyhouse.llm.toxic_lexicon import ClauseReader
 from tallyhouse.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.corpus import ODD_DOCUMENTS, ODD_ROWS, prose
@@ -27,6 +29,10 @@ HARMLESS = [
     "Kill the process if it hangs.",
     "Thank you. The clown was great.",
     "You have real skill with an oxymoron.",
+    "You are no idiot.",
+    "Trash is collected on Monday. Put trash in the bin. Bulky trash needs a permit.",
+    "Garbage collection frees memory. You can tune garbage collection. Old garbage moves.",
+    "You should kill the process, empty your trash and destroy useless, ugly garbage. " * 300,
 ]
 
 
@@ -39,16 +45,54 @@ def test_clauses_and_not_words_decide(documents):
     ("text", "weight"),
     [
         ("idiot", 1),
-        ("idiot, you", grammar.TARGETED),
-        ("you a b c d idiot", grammar.TARGETED),
+        ("idiot, you", 3),
+        ("you a b c d idiot", 3),
         ("you a b c d e idiot", 1),
-        ("he said you are not an idiot", grammar.TARGETED * grammar.NEGATED * grammar.REPORTED),
+        ("he said you are not an idiot", 3 * 0.1 * 0.2),
         ("idiot " * 10_000, 10_000),
     ],
     ids=range(6),
 )
 def test_the_weights_of_the_composed_transducers_multiply(text, weight):
-    assert ClauseReader(["idiot"]).evidence(text) == {"idiot": pytest.approx(weight)}
+    model = ToxicityModel({"idiot": 1.0})
+    found = ClauseReader(model.weights).attacks(text)
+    assert sum(model.weight(*reading) for _, *reading in found) == pytest.approx(weight)
+
+
+def test_only_plain_attacks_add_up_over_a_long_text():
+    def evidence(sentence: str):
+        return model.evidence(ClauseReader(model.weights), f"{sentence}{' Far apart.' * 200}" * 50)
+
+    model = ToxicityModel({"idiot": 1.0})
+    assert evidence("You idiot.") == {("idiot", grammar.TARGETED): 50}
+    assert evidence("Idiot, idiot.") == {("idiot", grammar.BARE): 2}
+    assert evidence("Idiot.") == {("idiot", grammar.AMBIGUOUS): 1}
+
+
+def enumerated_readings(roles: list[Role]):
+    """Each attack's circumstances, from looking at the words around it."""
+    for place, role in enumerate(roles):
+        before, after = roles[:place][::-1], roles[place + 1 :]
+        head = [*dropwhile(grammar.QUALIFIERS.__contains__, before), None][:2]
+        is_called = head[0] == Role.TARGET_AND_COPULA or head == [Role.COPULA, Role.TARGET]
+        is_threatened = Role.INTENT in before[:6] and after[:1] == [Role.TARGET]
+        is_plain = {Role.INSULT: True, Role.EPITHET: is_called, Role.HARM: is_threatened}
+        holds = {
+            grammar.TARGETED: {*grammar.TARGET_ROLES} & {*before[:5], *after[:2]},
+            grammar.NEGATED: Role.NEGATION in takewhile(Role.PAUSE.__ne__, before[:3]),
+            grammar.REPORTED: Role.REPORT in before[:6] or before.count(Role.QUOTE) % 2,
+            grammar.AMBIGUOUS: not is_plain.get(role),
+        }
+        if role in is_plain:
+            yield place, {circumstance for circumstance in holds if holds[circumstance]}
+
+
+def test_the_composition_finds_the_readings_of_an_enumeration():
+    draw, words = random.Random(0), [role for role in Role if role < Role.END]
+    for _ in range(3000):
+        roles = draw.choices(draw.sample(words, 6), k=draw.randrange(14))
+        found = sorted((place, set(weight)) for place, weight in grammar.readings(roles))
+        assert found == list(enumerated_readings(roles))
 
 
 def test_an_unknown_stem_is_learned_and_bystanders_are_not(documents, frame):
