@@ -4,21 +4,51 @@ Digits and radices cover exactly the valid values of a format, so any permutatio
 too. Check digits are left out and computed anew.
 """
 
-import string
+import json
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
+from itertools import starmap
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.feistel import bind
 
-# Dates are permuted within two centuries, whose 73,049 days are 17 times 4,297.
-FIRST_DAY, LAST_DAY, DAY_RADICES = date(1900, 1, 1), date(2099, 12, 31), (17, 4297)
+# Dates are permuted within two centuries. Each era has a first day, and so many cycles of so many
+# days that begin on 1 January. 1900 was no leap year, so its four years are an era of their own.
+ERAS = ((date(1900, 1, 1), 4, 365), (date(1904, 1, 1), 49, 1461))
+FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 # North American area codes run from 200; social security areas run to 899, without 666.
 FIRST_AREA_CODE, LAST_SSN_AREA, UNUSED_SSN_AREA = 200, 899, 666
-ALPHABETS = (string.digits, string.ascii_uppercase, string.ascii_lowercase)
+# The first and last characters of the digits, and of each run of Latin, Greek or Cyrillic letters.
+ALPHABETS = ("09", "AZ", "az", "ÀÖ", "ØÞ", "ßö", "øÿ", "Āɏ", "ΑΡ", "ΣΫ", "άώ", "ЀЯ", "аџ", "Ḁỿ")
+LETTERS_AND_DIGITS = "".join(map("-".join, ALPHABETS))
+CHARACTER = f"[{LETTERS_AND_DIGITS}]"
+# The countries of the IBAN registry, by the length of their account numbers.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+# No pattern matches or looks ahead over more characters.
+LONGEST_MATCH = 700
 
 
 @dataclass(frozen=True)
@@ -26,7 +56,8 @@ class Format:
     """One way of writing one ``kind`` of value.
 
     ``pattern`` is a Java regular expression. ``read(text)`` gives the digits and their radices,
-    and ``write(text, digits)`` puts other digits into the layout of ``text``.
+    and ``write(text, digits)`` puts other digits into the layout of ``text``. ``end`` must match
+    after the value.
     """
 
     kind: str
@@ -34,6 +65,15 @@ class Format:
     read: Callable[[Column], tuple[Column, Column]]
     write: Callable[[Column, Column], Column]
     is_valid: Callable[[Column], Column] = lambda _: F.lit(True)
+    end: str = r"(?!\w)"
+
+    @property
+    def delimited(self) -> str:
+        return f"(?:{self.pattern})(?:{self.end})"
+
+
+def _constant(table: object, schema: str) -> Column:
+    return F.from_json(F.lit(json.dumps(table)), schema)
 
 
 def _all(text: Column, pattern: str) -> Column:
@@ -48,7 +88,7 @@ def _sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0).cast("bigint"), lambda total, value: total + value)
 
 
-def replace_each(text: Column, pattern: str, replacements: Column) -> Column:
+def _replace_each(text: Column, pattern: str, replacements: Column) -> Column:
     """``text`` with its n-th match of ``pattern`` replaced by the n-th of ``replacements``."""
     pieces = F.zip_with(F.split(text, pattern), replacements, lambda a, b: F.concat_ws("", a, b))
     return F.array_join(pieces, "")
@@ -56,26 +96,28 @@ def replace_each(text: Column, pattern: str, replacements: Column) -> Column:
 
 def _with_digits(text: Column, digits: Column) -> Column:
     """Write a string of digits over the digits of ``text``."""
-    return replace_each(text, "[0-9]", _all(digits, "[0-9]"))
+    return _replace_each(text, "[0-9]", _all(digits, "[0-9]"))
 
 
 def _alphabet(character: Column) -> Column:
-    digits, capitals, small = ALPHABETS
-    return F.when(character <= "9", digits).when(character <= "Z", capitals).otherwise(small)
+    """The first code point and the size of a character's alphabet."""
+    table = [(ord(first), ord(last) - ord(first) + 1) for first, last in ALPHABETS]
+    begun = F.filter(_constant(table, "array<array<int>>"), lambda a: a[0] <= F.ascii(character))
+    return F.element_at(begun, -1)
 
 
 def _read_characters(text: Column) -> tuple[Column, Column]:
     """Letters and digits, each within its own alphabet."""
-    characters = _all(text, "[0-9A-Za-z]")
-    digits = F.transform(characters, lambda c: F.position(c, _alphabet(c)) - 1)
-    return digits, F.transform(characters, lambda c: F.length(_alphabet(c)))
+    characters = _all(text, CHARACTER)
+    digits = F.transform(characters, lambda c: F.ascii(c) - _alphabet(c)[0])
+    return digits, F.transform(characters, lambda c: _alphabet(c)[1])
 
 
 def _write_characters(text: Column, digits: Column) -> Column:
     def spell(old: Column, digit: Column) -> Column:
-        return F.substr(_alphabet(old), digit.cast("int") + 1, F.lit(1))
+        return F.decode(F.unhex(F.lpad(F.hex(_alphabet(old)[0] + digit), 4, "0")), "UTF-16BE")
 
-    return replace_each(text, "[0-9A-Za-z]", F.zip_with(_all(text, "[0-9A-Za-z]"), digits, spell))
+    return _replace_each(text, CHARACTER, F.zip_with(_all(text, CHARACTER), digits, spell))
 
 
 def _alphanumeric(kind: str, pattern: str, secret: str) -> Format:
@@ -99,19 +141,30 @@ def _luhn_remainder(digits: Column) -> Column:
     return _sum(F.transform(F.reverse(digits), weigh)) % 10
 
 
+def _network(text: Column) -> Column:
+    """The digits that name a card's network, and stay: the first, or two if that is a 2."""
+    return _numbers(F.regexp_extract(text, r"2?\d", 0), "[0-9]")
+
+
 def _read_card(text: Column) -> tuple[Column, Column]:
-    """The first digit, which names the network, stays."""
-    digits = _numbers(text, "[0-9]")
-    return F.slice(digits, 2, F.size(digits) - 2), F.array_repeat(F.lit(10), F.size(digits) - 2)
+    digits, kept = _numbers(text, "[0-9]"), F.size(_network(text))
+    count = F.size(digits) - kept - 1
+    return F.slice(digits, kept + 1, count), F.array_repeat(F.lit(10), count)
 
 
 def _write_card(text: Column, digits: Column) -> Column:
-    body = F.array_prepend(digits, F.substring(text, 1, 1).cast("bigint"))
+    body = F.concat(_network(text), digits)
     wanted = _luhn_remainder(_numbers(text, "[0-9]"))
     check = F.pmod(wanted - _luhn_remainder(F.array_append(body, 0)), 10)
     return _with_digits(text, F.array_append(body, check).cast("string"))
 
 
+def _iban_pattern(length: int, countries: str) -> str:
+    groups, rest = divmod(length - 4, 4)
+    spaced = f"(?: [0-9A-Z]{{4}}){{{groups}}}" + (f" [0-9A-Z]{{{rest}}}" if rest else "")
+    return rf"(?:{countries.replace(' ', '|')})\d\d(?:[0-9A-Z]{{{length - 4}}}|{spaced})"
+
+
 def _iban_remainder(text: Column) -> Column:
     def append(remainder: Column, character: Column) -> Column:
         return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
@@ -159,36 +212,83 @@ def _write_ssn(_: Column, digits: Column) -> Column:
     return F.format_string("%03d-%02d-%04d", area, group, serial)
 
 
-def _date(layout: str) -> Format:
-    """Dates in a layout of ``yyyy``, ``MM`` and ``dd``. A day has one pseudonym in all layouts."""
-    places = {part: layout.index(part) + 1 for part in ("yyyy", "MM", "dd")}
+def _day_classes() -> list[dict]:
+    """For each era, the days of a cycle that are written alike.
 
-    def day(text: Column) -> Column:
-        parts = (F.substring(text, place, len(part)) for part, place in places.items())
-        return F.concat_ws("-", *parts).try_cast("date")
+    They agree in the digits that month and day need, and in whether the day could be a month. A
+    pseudonym from the same class fits the same layout, and is read in the same order.
+    """
+    classes = defaultdict(list)
+    for first, cycles, length in ERAS:
+        for offset in range(length):
+            day = first + timedelta(offset)
+            alike = day.month < 10, day.day < 10, day.day <= 12
+            classes[str(first), cycles, length, alike].append(offset)
+    return [
+        {"first": first, "cycles": cycles, "length": length, "offsets": offsets}
+        for (first, cycles, length, _), offsets in classes.items()
+    ]
 
-    def read(text: Column) -> tuple[Column, Column]:
-        number, radix = F.datediff(day(text), F.lit(FIRST_DAY)), DAY_RADICES[1]
-        return F.array(F.floor(number / radix), number % radix), F.lit(list(DAY_RADICES))
 
-    def write(text: Column, digits: Column) -> Column:
-        number = (digits[0] * DAY_RADICES[1] + digits[1]).cast("int")
-        template = layout.replace("yyyy", "$1").replace("MM", "$2").replace("dd", "$3")
-        moved = F.date_add(F.lit(FIRST_DAY), number).cast("string")
-        return F.regexp_replace(moved, "(....)-(..)-(..)", template)
+def _class_of(day: Column) -> Column:
+    def holds(days: Column) -> Column:
+        elapsed = F.datediff(day, days["first"])
+        in_era = elapsed.between(0, days["cycles"] * days["length"] - 1)
+        return in_era & F.array_contains(days["offsets"], elapsed % days["length"])
+
+    schema = "array<struct<first: date, cycles: int, length: int, offsets: array<int>>>"
+    return F.filter(_constant(_day_classes(), schema), holds)[0]
+
+
+def _date_order(text: Column) -> Column:
+    """Where year, month and day stand. Between slashes the month comes first, if it can."""
+    order = F.when(text.rlike(r"^\d{4}"), "ymd").when(text.rlike(r"^(0?\d|1[0-2])/"), "mdy")
+    return F.split(order.otherwise("dmy"), "")
 
-    def is_valid(text: Column) -> Column:
-        return F.coalesce(day(text).between(FIRST_DAY, LAST_DAY), F.lit(False))
 
-    pattern = "".join(r"\d" if symbol.isalpha() else f"[{symbol}]" for symbol in layout)
-    return Format("date", pattern, read, write, is_valid)
+def _day(text: Column) -> Column:
+    parts = F.map_from_arrays(_date_order(text), _all(text, "[0-9]+"))
+    return bind(parts, lambda p: F.concat_ws("-", p["y"], p["m"], p["d"]).try_cast("date"))
+
+
+def _read_date(text: Column) -> tuple[Column, Column]:
+    """A day has the same digits in all layouts: its cycle, and its rank in its class."""
+
+    def digits(days: Column) -> Column:
+        elapsed = F.datediff(day, days["first"])
+        rank = F.array_position(days["offsets"], elapsed % days["length"]) - 1
+        return F.array(F.floor(elapsed / days["length"]), rank)
+
+    day = _day(text)
+    days = bind(day, _class_of)
+    return bind(days, digits), bind(days, lambda d: F.array(d["cycles"], F.size(d["offsets"])))
+
+
+def _write_date(text: Column, digits: Column) -> Column:
+    def moved(days: Column) -> Column:
+        cycle, rank = (digits[place].cast("int") for place in (0, 1))
+        return F.date_add(days["first"], cycle * days["length"] + days["offsets"][rank])
+
+    def spelt(day: Column) -> Column:
+        def number(part: Column, old: Column) -> Column:
+            new = F.when(part == "y", F.year(day)).when(part == "m", F.month(day))
+            return F.lpad(new.otherwise(F.day(day)).cast("string"), F.length(old), "0")
+
+        return F.zip_with(_date_order(text), _all(text, "[0-9]+"), number)
+
+    return _replace_each(text, "[0-9]+", bind(bind(bind(_day(text), _class_of), moved), spelt))
 
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
-# Where two formats match at the same place, the earlier one is taken.
+# Where two formats are valid at the same place, the earlier one is taken.
 FORMATS = (
-    _alphanumeric("email", r"\w[\w.%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,}", "[^@]+"),
+    _alphanumeric(
+        "email",
+        rf"[_{LETTERS_AND_DIGITS}][_.%+{LETTERS_AND_DIGITS}-]{{0,63}}+"
+        rf"@(?:[{LETTERS_AND_DIGITS}-]{{1,63}}\.){{1,8}}(?:(?!\d){CHARACTER}){{2,63}}",
+        "[^@]+",
+    ),
     _alphanumeric("access_key", r"A[KS]IA[0-9A-Z]{16}", "(?<=^....).+"),
     _alphanumeric(
         "secret",
@@ -198,14 +298,14 @@ FORMATS = (
     ),
     Format(
         "iban",
-        r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: \d{1,3})?)",
+        r"(?=[A-Z]{2}\d\d)(?:" + "|".join(starmap(_iban_pattern, IBAN_COUNTRIES.items())) + ")",
         lambda text: _read_characters(F.substr(text, F.lit(5))),
         _write_iban,
         lambda text: (_iban_remainder(text) == 1) & F.substring(text, 3, 2).between("02", "98"),
     ),
     Format(
         "card",
-        r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
+        r"(?:2[2-7]|[3-6]\d)\d\d(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
         _read_card,
         _write_card,
         lambda text: _luhn_remainder(_numbers(text, "[0-9]")) == 0,
@@ -224,9 +324,14 @@ FORMATS = (
         lambda text: (_numbers(text), F.lit([256] * 4)),
         lambda _, digits: F.array_join(digits.cast("array<string>"), "."),
     ),
-    _date("yyyy-MM-dd"),
-    _date("MM/dd/yyyy"),
-    _date("dd.MM.yyyy"),
+    Format(
+        "date",
+        r"\d{4}(?:-\d\d?-|/\d\d?/)\d\d?|\d\d?(?:/\d\d?/|\.\d\d?\.)\d{4}",
+        _read_date,
+        _write_date,
+        lambda text: F.coalesce(_day(text).between(FIRST_DAY, LAST_DAY), F.lit(False)),
+        end=r"(?!\w)|(?=T\d)",
+    ),
 )
 # Sixteen digits that are no valid card may be one with a typing error, which gives it away all
 # the same. The pseudonym fails the check in the same way, so it never equals a valid card's.

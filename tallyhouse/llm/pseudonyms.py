@@ -6,6 +6,9 @@ pseudonym has the layout of its original and passes the same checks. Equal value
 pseudonyms everywhere, without a shuffle or a table of values, and different values never do.
 Whatever fails its check, such as a number with a wrong check digit, stays as it is.
 
+Candidates are looked for at every place, inside each other too, and are checked before any overlap
+is settled. So a look-alike never hides a real value. Of valid ones that overlap, the first counts.
+
 A null text stays null and an empty one empty. Every row is treated alone and whole, whatever its
 id and length, so repeated rows get equal results. An empty table gives no rows.
 """
@@ -17,11 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.feistel import bind, permute
-from tallyhouse.llm.pii_formats import FORMATS, MISTYPED_CARD, Format, replace_each
+from tallyhouse.llm.pii_formats import FORMATS, LONGEST_MATCH, MISTYPED_CARD, Format
 
 # Every format but the access keys has one of these characters. Most texts have none.
 TELLTALE = "[0-9@]"
 ACCESS_KEY_STARTS = ("AKIA", "ASIA")
+PIECES = "array<struct<raw: string, format: int, kind: string>>"
 
 
 def pseudonymise(
@@ -30,9 +34,10 @@ def pseudonymise(
     """For each row: ``doc_id``, the new ``text``, and the ``kinds`` of the values replaced in it.
 
     With ``mistyped_cards``, all numbers of sixteen digits are replaced, valid or not. ``inverse``
-    restores the originals, given the same key and options. The key's hash is part of the query
-    plan, so guard plans and event logs as you guard the key. Other columns are ignored; use
-    ``pseudonymised`` to keep them.
+    restores the originals, given the same key and options, unless a pseudonym happens to complete
+    a valid value with the digits before it. The key's hash is part of the query plan, so guard
+    plans and event logs as you guard the key. Other columns are ignored; use ``pseudonymised`` to
+    keep them.
     """
     result = pseudonymised(F.col("text"), key, mistyped_cards=mistyped_cards, inverse=inverse)
     return docs.select("doc_id", F.inline(F.array(result)))
@@ -46,7 +51,6 @@ def pseudonymised(
         raise ValueError("Pseudonyms need a secret key")
     secret = hashlib.sha256(key.encode()).hexdigest()
     formats = (*FORMATS, MISTYPED_CARD) if mistyped_cards else FORMATS
-    pattern = r"(?<!\w)(?:" + "|".join(f"(?:{known.pattern})" for known in formats) + r")(?!\w)"
 
     def replaced(value: Column) -> Column:
         def by_format(case: Callable[[Format], Column]) -> Column:
@@ -66,30 +70,66 @@ def pseudonymised(
         pseudonym = bind(bind(by_format(as_number), permuted), written)
         return F.when(value["format"].isNotNull(), pseudonym).otherwise(value["raw"])
 
-    def rewritten(values: Column) -> Column:
-        new_text = replace_each(text, pattern, F.transform(values, replaced))
-        new_text = F.when(F.size(values) > 0, new_text).otherwise(text)
-        return F.struct(new_text.alias("text"), F.array_compact(values["kind"]).alias("kinds"))
+    def with_mistyped_cards(piece: Column) -> Column:
+        in_rest = _pieces(piece["raw"], [MISTYPED_CARD], first_number=len(FORMATS))
+        return F.when(piece["format"].isNull(), in_rest).otherwise(F.array(piece))
+
+    def rewritten(pieces: Column) -> Column:
+        new_text = F.when(F.size(pieces) > 1, F.array_join(F.transform(pieces, replaced), ""))
+        kinds = F.array_compact(pieces["kind"])
+        return F.struct(new_text.otherwise(text).alias("text"), kinds.alias("kinds"))
 
     suspect = text.rlike(TELLTALE)
     for start in ACCESS_KEY_STARTS:
         suspect |= text.contains(start)
-    found = F.when(suspect, F.regexp_extract_all(text, F.lit(pattern), 0)).otherwise(F.array())
-    return bind(F.transform(found, lambda raw: _classified(raw, formats)), rewritten)
+    pieces = _pieces(text, FORMATS)
+    if mistyped_cards:
+        pieces = F.flatten(F.transform(pieces, with_mistyped_cards))
+    return bind(F.when(suspect, pieces).otherwise(F.array()), rewritten)
 
 
-def _classified(raw: Column, formats: Sequence[Format]) -> Column:
-    """A match, with the number and kind of the first format whose check it passes, if any."""
+def _pieces(text: Column, formats: Sequence[Format], first_number: int = 0) -> Column:
+    """A text cut into its valid values and what lies between them, which has no format.
 
-    def described(number: Column) -> Column:
-        kind = F.get(F.lit([known.kind for known in formats]), number)
-        return F.struct(raw.alias("raw"), number.alias("format"), kind.alias("kind"))
-
-    cases = [
-        (F.when(raw.rlike(f"^(?:{known.pattern})$"), known.is_valid(raw)), F.lit(number))
-        for number, known in enumerate(formats)
-    ]
-    return bind(_first_case(cases), described)
+    Places are counted in bytes, since finding the n-th character takes a walk through the text.
+    """
+    start = r"(?<!\w)(?=" + "|".join(known.delimited for known in formats) + ")"
+    excerpts = F.regexp_extract_all(text, F.lit(f"{start}(?=((?s).{{1,{LONGEST_MATCH}}}))"), 1)
+    # The space gives a candidate at the very start a lead too.
+    leads = F.transform(F.split(F.concat(F.lit(" "), text), start), F.octet_length)
+
+    def first_valid(excerpt: Column, lead: Column) -> Column:
+        cases = []
+        for number, known in enumerate(formats, first_number):
+            raw = F.regexp_extract(excerpt, rf"\A{known.delimited}", 0)
+            cases.append((F.when(raw != "", known.is_valid(raw)), _piece(raw, number, known.kind)))
+        return F.struct(lead.alias("lead"), _first_case(cases).alias("value"))
+
+    def cut(content: Column) -> Column:
+        def state(place: Column, taken: Column, pieces: Column) -> Column:
+            return F.struct(place.alias("place"), taken.alias("taken"), pieces.alias("pieces"))
+
+        def up_to(so_far: Column, place: Column) -> Column:
+            between = F.substr(content, so_far["taken"] + 1, place - so_far["taken"])
+            return F.array_append(so_far["pieces"], _piece(between.cast("string")))
+
+        def advance(so_far: Column, candidate: Column) -> Column:
+            place, value = so_far["place"] + candidate["lead"], candidate["value"]
+            pieces = F.array_append(up_to(so_far, place), value)
+            taking = state(place, place + F.octet_length(value["raw"]), pieces)
+            passing = state(place, so_far["taken"], so_far["pieces"])
+            return F.when(value.isNotNull() & (place >= so_far["taken"]), taking).otherwise(passing)
+
+        nothing = state(F.lit(-1), F.lit(0), F.array().cast(PIECES))
+        candidates = F.zip_with(excerpts, leads, first_valid)
+        return F.aggregate(candidates, nothing, advance, lambda s: up_to(s, F.length(content)))
+
+    return bind(text.cast("binary"), cut)
+
+
+def _piece(raw: Column, number: int | None = None, kind: str | None = None) -> Column:
+    described = F.lit(number).cast("int").alias("format"), F.lit(kind).cast("string").alias("kind")
+    return F.struct(raw.alias("raw"), *described)
 
 
 def _first_case(cases: Sequence[tuple[Column, Column]]) -> Column:

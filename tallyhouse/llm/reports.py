@@ -3,6 +3,8 @@
 Texts and token ids are reported as digests, so that two runs are cheap to compare.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from tallyhouse.llm.whitening import fit_whitening, is_finite
 from tallyhouse.operators.sequences import numbered
 from tallyhouse.scratch import scratch_folder, stage_result
 
+log = logging.getLogger(__name__)
+
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 TRAINING_TOKENIZER = "byte_bpe_50k.json"
 PACKING_END_ID = 0
@@ -37,7 +41,6 @@ GRID_STEPS, GRID_ORIGIN = 64, 1_000_000
 COMPONENTS = 16
 MANIFEST_ARITY = 3
 KEY_SETTING = "spark.tallyhouse.pseudonyms.secret"
-# Anyone can undo pseudonyms made with this key. It is for trials, where the setting is absent.
 TRIAL_KEY = "public trial key"
 
 
@@ -102,7 +105,18 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its personal data replaced, under the key in ``KEY_SETTING``."""
-    key = spark.conf.get(KEY_SETTING, TRIAL_KEY)
+    if not (key := spark.conf.get(KEY_SETTING, None)):
+        raise ValueError(f"Set {KEY_SETTING} to a secret key")
+    return _pseudonymised(spark, data_dir, key)
+
+
+def trial_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A preview of what would be replaced, under a public key that protects nothing."""
+    log.warning("Anyone can undo these pseudonyms. Use pseudonymised_documents for real data")
+    return _pseudonymised(spark, data_dir, TRIAL_KEY)
+
+
+def _pseudonymised(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
     result = pseudonymise(read_table(spark, data_dir, "documents"), key, mistyped_cards=True)
     kinds = F.array_join(F.array_sort(F.array_distinct("kinds")), ",").alias("kinds")
     count = F.size("kinds").cast("bigint").alias("n_replaced")

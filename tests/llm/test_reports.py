@@ -18,9 +18,11 @@ from tokenizers import Tokenizer
 
 from tallyhouse.llm import reports, reports_sql
 from tallyhouse.llm.tokenizer_files import tokenizer_path
+from tallyhouse.llm.toxicity import drop_toxic, fit_toxicity
 from tallyhouse.sources.raw import raw_path
 from tests.llm.test_merkle import path_digest, plain_leaf, plain_manifest, sha256
 from tests.llm.test_mixing import reshared
+from tests.llm.test_toxicity import HARMLESS, HOSTILE
 from tests.support import assert_rows, given_data, rows_of
 
 
@@ -109,9 +111,18 @@ def test_toxicity_on_held_out_labels(spark, folder, sql):
     assert 2 * cases.count((1, 1)) / (2 * cases.count((1, 1)) + errors) >= 0.8
 
 
+def test_clauses_still_decide_once_the_model_is_fitted(spark, folder, documents):
+    docs = spark.read.parquet(raw_path(folder, "documents"))
+    model = fit_toxicity(docs, reports.training_labels(spark, folder))
+    kept = drop_toxic(documents(HOSTILE + HARMLESS), model)
+    assert sorted(row.text for row in kept.collect()) == sorted(HARMLESS)
+
+
 def test_personal_data_is_replaced_and_other_documents_are_untouched(spark, folder, texts):
     personal = re.compile(r"\S+@\S+\.com|\b\d{16}\b|\(\d{3}\) \d{3}-\d{4}|\b\d+(?:\.\d+){3}\b")
-    rows = reports.pseudonymised_documents(spark, folder).collect()
+    with pytest.raises(ValueError, match="secret key"):
+        reports.pseudonymised_documents(spark, folder)
+    rows = reports.trial_pseudonyms(spark, folder).collect()
     assert len(rows) == len(texts)
     for row in rows:
         assert (row.text == texts[row.doc_id]) == (row.n_replaced == 0)
