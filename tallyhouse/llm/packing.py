@@ -73,12 +73,16 @@ def pack(
     """Add each piece's ``sequence_id`` and its ``offset`` there, replacing columns of those names.
 
     ``pieces`` has a unique (``doc_id``, ``piece``) and a ``length`` from 1 to ``capacity``, as
-    ``cut_documents`` gives them. No shard gets more sequences than best-fit decreasing would
-    need. Pieces of equal length are taken in key order. An empty table gives no rows.
+    ``cut_documents`` gives them, and anything else is refused. No shard gets more sequences than
+    best-fit decreasing would need. Pieces of equal length are taken in key order. An empty table
+    gives no rows.
     """
     pieces = keep(pieces.drop("sequence_id", "offset"))
     fits = F.col("length").between(1, capacity)
-    count, fitting = pieces.agg(F.count("*"), F.count_if(fits)).first()
+    figures = pieces.agg(F.count("*"), F.count_if(fits), F.count_distinct(*PIECE_KEY))
+    count, fitting, keys = figures.first()
+    if keys < count:
+        raise ValueError("Every piece must have a doc_id and a number, and no two the same")
     if fitting < count:
         raise ValueError(f"Every piece must have a length from 1 to {capacity}")
     shard = F.pmod(F.xxhash64(*PIECE_KEY), math.ceil(count / search.shard_pieces) or 1)
@@ -99,7 +103,11 @@ def pack(
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces.
+
+    ``packed`` is what ``pack`` returns. Other columns are ignored, a sequence with null ``ids`` in
+    any piece has null ones, and an empty table gives no rows.
+    """
 
     def joined(parts: Column) -> Column:
         return F.aggregate(parts, F.lit(b""), lambda whole, part: F.concat(whole, part))

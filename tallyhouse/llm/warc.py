@@ -59,8 +59,13 @@ def header_field(head: Column, name: str) -> Column:
 
 
 def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Write records, in their order, as standard WARC files in the new folder ``path``."""
-    content = F.concat("head", "payload").cast("string")
+    """Write records, in their order, as standard WARC files in the new folder ``path``.
+
+    A null payload is empty, and a row without a head is no record. A file is compressed as a whole,
+    so it can be read from its start only.
+    """
+    content = F.concat("head", F.coalesce("payload", F.lit(b""))).cast("string")
+    records = records.where(F.isnotnull("head"))
     writer = records.select(content).write.option("maxRecordsPerFile", RECORDS_PER_FILE)
     writer.text(path, compression=compression, lineSep=BLANK_LINE.decode())
 

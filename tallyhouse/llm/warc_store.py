@@ -29,8 +29,8 @@ HTML_RESPONSE = (
 def archive_records(records: DataFrame, path: str) -> None:
     """Store rows of a ``head`` and a ``payload`` in the new folder ``path``.
 
-    A null payload counts as empty. Repeated rows all come back, and so do other columns, whatever
-    their names.
+    A null payload counts as empty, and a very long one is stored whole, by one task. Repeated rows
+    all come back, and so do other columns, whatever their names.
     """
     details = F.struct(*(records[name] for name in records.columns if name != "payload"))
     heads = records.select(details.alias("record"), _address(F.col("payload")))
@@ -42,6 +42,8 @@ def archive_pages(
 ) -> None:
     """Store one record per page, with its ``html`` in UTF-8, in the new folder ``path``.
 
+    A very long page is stored whole, by one task.
+
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest
     ``page_id`` is a response, and the others are revisits that refer to it. The id is kept in the
     field WARC-Page-ID. Null html is empty, and a null ``url`` becomes ``urn:page:ID``. Rows that

@@ -87,6 +87,16 @@ def test_spans_are_cut_up_to_the_coverage_limit_without_a_shuffle(documents, fra
     assert "Exchange" not in executed_plan(clean).partition("InMemoryTableScan")[0]
 
 
+def test_spans_are_cut_from_odd_and_long_rows(odd_docs, frame):
+    quoted = [" ".join(text.split()[3:15]) for text in (LONG_TEXT[-500:], SHARED_TEXT)]
+
+    def cut(text: str | None) -> str | None:
+        return text and text.replace(f"{quoted[0]} ", "").replace(f"{quoted[1]} ", "")
+
+    clean = decontaminate(odd_docs, frame(ITEMS, enumerate(quoted)))
+    assert_rows(clean, [(doc_id, cut(text), *rest) for doc_id, text, *rest in ODD_ROWS])
+
+
 def test_no_rows_on_either_side(no_docs, odd_docs, frame):
     assert find_overlaps(no_docs, frame(ITEMS, [(1, "a")])).isEmpty()
     assert_rows(decontaminate(odd_docs, frame(ITEMS, [])), ODD_ROWS)

@@ -71,5 +71,11 @@ def test_a_piece_that_cannot_be_packed_is_refused(frame, length):
         pack(frame(PIECES, [(1, 0, length, None, None)]), 100)
 
 
+@pytest.mark.parametrize("doc_id", [1, None])
+def test_pieces_that_cannot_be_told_apart_are_refused(frame, doc_id):
+    with pytest.raises(ValueError, match="no two the same"):
+        pack(frame(PIECES, [(1, 0, 5, None, None), (doc_id, 0, 5, None, None)]), 100)
+
+
 def test_no_rows(no_docs, tokenizer):
     assert assemble(pack(cut_documents(no_docs, tokenizer, 0))).isEmpty()

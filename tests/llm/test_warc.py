@@ -97,6 +97,13 @@ def test_an_altered_payload_is_noticed(spark, pages, tmp_path):
         read_archive(spark, f"{tmp_path}/bad").collect()
 
 
+def test_a_record_with_a_null_payload_is_written_as_an_empty_one(spark, frame, tmp_path):
+    head = record(b"", b"")[:-4]
+    records = frame("head binary, payload binary", [(head, None), (None, b"x")])
+    write_warc(records, f"{tmp_path}/out")
+    assert_rows(read_warc(spark, f"{tmp_path}/out").select("head", "payload"), [(head, b"")])
+
+
 def test_a_record_that_is_cut_off_is_refused():
     with pytest.raises(ValueError, match="does not end"):
         list(parse_records(io.BytesIO(record(b"", b"payload")[:-6])))
