@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from tallyhouse.llm.words import cut_bytes, offsets_of, text_bytes
 
 ID_TYPE = np.dtype("<u4")
-ENCODE_BYTES = 8 * 2**20
+ENCODE_BYTES = 4 * 2**20
 CACHE_BYTES = 64 * 2**20
 WORDS_PER_SEQUENCE = 64
 SEQUENCES_PER_CALL = 256
@@ -37,8 +37,7 @@ class Encoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._cache_bytes = cache_bytes
-        self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.binary())
+        self._words, self._ids = _Strings(), _Strings()
         self._uses = np.zeros(0, np.int32)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -61,22 +60,23 @@ class Encoder:
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words, as bytes. Those not yet in the cache are added to it."""
-        while self._words.nbytes + self._ids.nbytes > self._cache_bytes:
+        while self._words.view().nbytes + self._ids.view().nbytes > self._cache_bytes:
             busier_half = np.argsort(-self._uses, kind="stable")[: len(self._uses) // 2]
-            self._words, self._ids = self._words.take(busier_half), self._ids.take(busier_half)
+            self._words.keep(busier_half)
+            self._ids.keep(busier_half)
             self._uses = self._uses[busier_half] // 2
-        asked_as = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
+        asked_as = pc.index_in(self._words.view(), value_set=words).fill_null(-1).to_numpy()
         hits = np.flatnonzero(asked_as >= 0)
         slots = np.full(len(words), -1)
         slots[asked_as[hits]] = hits
         missing = np.flatnonzero(slots < 0)
-        slots[missing] = len(self._words) + np.arange(len(missing))
+        slots[missing] = len(self._uses) + np.arange(len(missing))
         new_words = words.take(missing)
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = pa.concat_arrays([self._ids, self._ask_library(new_words)])
+        self._ids.extend(self._ask_library(new_words))
+        self._words.extend(new_words)
         self._uses = np.append(self._uses, np.zeros(len(missing), np.int32))
         self._uses[slots] += 1
-        return self._ids.take(slots)
+        return self._ids.view().take(slots)
 
     def _ask_library(self, words: pa.Array) -> pa.Array:
         """Encode many words per call, and tell their ids apart by the bytes that they cover."""
@@ -90,6 +90,28 @@ class Encoder:
         return id_bytes(ids, offsets)
 
 
+class _Strings:
+    """Byte strings that grow in place, where an Arrow array would be copied for each addition."""
+
+    def __init__(self) -> None:
+        self._data, self._offsets = bytearray(), bytearray(np.zeros(1, np.int32))
+
+    def view(self) -> pa.Array:
+        """The strings as an array, which must be given up before any are added."""
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), len(self._offsets) // 4 - 1, buffers)
+
+    def extend(self, strings: pa.Array) -> None:
+        data, offsets = text_bytes(strings)
+        self._offsets += (offsets[1:] + len(self._data)).astype(np.int32).data
+        self._data += data
+
+    def keep(self, places: np.ndarray) -> None:
+        kept = self.view().take(places)
+        del self._data[:], self._offsets[4:]
+        self.extend(kept)
+
+
 def id_bytes(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The ids between neighbouring offsets, as little-endian unsigned 32-bit integers."""
     return cut_bytes(ids.astype(ID_TYPE, copy=False), offsets * ID_TYPE.itemsize)
