@@ -2,7 +2,8 @@
 
 Filters: ``toxicity``, ``exact_dedup``, ``jaccard_join``, ``substring_dedup``, ``decontamination``
 and ``pseudonyms``. Tokens: ``token_counts``, ``packing`` and ``token_files``. Crawls: ``warc`` and
-``warc_store``. ``reports`` applies each of them to the tables of a data folder.
+``warc_store``. Whole datasets: ``mixing`` and ``merkle``. Embeddings: ``whitening``. ``reports``
+applies each of them to the tables of a data folder.
 
 Operators take a DataFrame with a BIGINT ``doc_id`` and a ``text``. Nothing outside this package
 imports it.
