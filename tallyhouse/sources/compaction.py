@@ -2,15 +2,18 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Sequence
 from itertools import accumulate
 
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.versions import Partition, Revision, partition_of
+from tallyhouse.sources.versions import Partition, partition_of
 from tallyhouse.sources.warehouse import Table, Warehouse
 
 FILE_BYTES = 128 * 2**20
+PLACE = ("_metadata.file_path", "_metadata.row_index")
 
 
 def compact(warehouse: Warehouse, table: Table, file_bytes: int = FILE_BYTES) -> None:
@@ -18,22 +21,26 @@ def compact(warehouse: Warehouse, table: Table, file_bytes: int = FILE_BYTES) ->
 
     Writes whose files have half that size on average are left alone, so the work follows what was
     appended since the last compaction. Merged rows can compress better than their small files did,
-    and are then merged again. So a second compaction finds nothing to do.
+    and are then merged again. So a second compaction finds nothing to do. A bucketed table gets
+    one file per bucket instead.
     """
+    buckets, files_before = warehouse.buckets(table), math.inf
     while True:
         with warehouse.revising(table) as revision:
-            small = defaultdict(dict)
-            for folder, (files, size) in _sizes(warehouse, table).items():
+            sizes, small, wanted = _sizes(warehouse, table), defaultdict(list), {}
+            for folder, (files, size) in sizes.items():
                 if size < files * file_bytes / 2:
-                    small[partition_of(folder)][folder] = files, size
-            wanted = {}
+                    small[partition_of(folder)].append(folder)
             for partition, folders in small.items():
-                files, size = map(sum, zip(*folders.values(), strict=True))
-                if files > math.ceil(size / file_bytes):
-                    wanted[partition] = math.ceil(size / file_bytes)
-            if not wanted:
+                files, size = map(sum, zip(*map(sizes.get, folders), strict=True))
+                if files > (enough := buckets or math.ceil(size / file_bytes)):
+                    wanted[partition] = enough
+            files_now = sum(files for files, _ in sizes.values())
+            if not wanted or files_now >= files_before:
                 return
-            _rewrite(revision, [folder for p in wanted for folder in small[p]], wanted)
+            rows = revision.take_folders([folder for key in wanted for folder in small[key]])
+            revision.put_back(_dealt(rows, table, wanted, table.bucket_by if buckets else PLACE))
+        files_before = files_now
 
 
 def _sizes(warehouse: Warehouse, table: Table) -> dict[str, tuple[int, int]]:
@@ -43,19 +50,17 @@ def _sizes(warehouse: Warehouse, table: Table) -> dict[str, tuple[int, int]]:
     return {name: (files, size) for name, files, size in sizes.collect()}
 
 
-def _rewrite(revision: Revision, folders: Collection[str], files: dict[Partition, int]) -> None:
-    """Each new file has a task of its own, so a large partition is written by many."""
-    columns = revision.versions.table.partition_by
-    rows = revision.take_folders(folders)
-    tasks = rows.sparkSession.createDataFrame(
-        list(zip(map(list, files), files.values(), accumulate(files.values()), strict=True)),
-        "_partition array<string>, _files int, _end int",
-    )
-    partition = F.array(*(F.col(name).cast("string") for name in columns)).cast("array<string>")
-    place = F.hash("_metadata.file_path", "_metadata.row_index")
-    revision.put_back(
-        rows.select("*", partition.alias("_partition"), place.alias("_place"))
-        .join(F.broadcast(tasks), "_partition")
-        .withColumn("_task", F.col("_end") - 1 - F.pmod("_place", "_files"))
-        .repartitionById(sum(files.values()), "_task")
+def _dealt(
+    rows: DataFrame, table: Table, files: dict[Partition, int], by: Sequence[str]
+) -> DataFrame:
+    """The rows in one task for each new file, so that a large partition is written by many."""
+    ends = list(accumulate(files.values()))
+    values = pa.array(map(list, files), pa.list_(pa.string()))
+    tasks = pa.table({"_partition": values, "_files": list(files.values()), "_end": ends})
+    partition = F.array(*(F.col(name).cast("string") for name in table.partition_by))
+    return (
+        rows.withColumns({"_partition": partition.cast("array<string>"), "_place": F.hash(*by)})
+        .join(F.broadcast(rows.sparkSession.createDataFrame(tasks)), "_partition")
+        .withColumn("_task", (F.col("_end") - 1 - F.pmod("_place", "_files")).cast("int"))
+        .repartitionById(ends[-1], "_task")
     )

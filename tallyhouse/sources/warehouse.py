@@ -103,7 +103,7 @@ class Warehouse:
             clauses.append(f"PARTITIONED BY ({', '.join(partition_by)})")
         if table.buckets:
             self._record_buckets(table, replace)
-        if buckets := self._buckets(table):
+        if buckets := self.buckets(table):
             key = ", ".join(table.bucket_by)
             clauses.append(f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS")
         folder = self.folder(table)
@@ -143,7 +143,7 @@ class Warehouse:
             versions = self.versions(table)
             return versions.rows(versions.current().folders)
         self.create(table)
-        if self._buckets(table) and by_bucket:
+        if self.buckets(table) and by_bucket:
             return self.spark.table(self.sql_name(table)).select(*table.schema.names)
         return self._scan(table, self.folder(table))
 
@@ -153,7 +153,7 @@ class Warehouse:
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace all rows of the table, and return them as stored."""
-        if self._buckets(table) and not table.buckets:
+        if self.buckets(table) and not table.buckets:
             raise ValueError(f"{table.name} can only be overwritten by partition")
         self._write(table, rows, "overwrite")
         return self.read(table)
@@ -215,7 +215,7 @@ class Warehouse:
         """The rows of one complete partition. No other partition is listed or read."""
         if self.partition_note(table, value) is None:
             raise MissingPartitionError(f"{table.name} has no complete partition {value}")
-        if self._buckets(table) or table.versioned:
+        if self.buckets(table) or table.versioned:
             return self.read(table).where(F.col(*table.partition_by) == value)
         return self._scan(table, self._partition(table, value))
 
@@ -234,7 +234,7 @@ class Warehouse:
         previous = self.read_partition(table, period - one_period)
         # With more shuffle partitions than buckets, Spark would shuffle the snapshot after all.
         # With as many, each task joins one bucket and writes one file.
-        with shuffle_partitions(self.spark, self._buckets(table)):
+        with shuffle_partitions(self.spark, self.buckets(table)):
             snapshot = step(previous).withColumn(*table.partition_by, F.lit(period))
             self._replace_and_mark(table, [period], snapshot)
         return self.read_partition(table, period)
@@ -272,9 +272,13 @@ class Warehouse:
             F.count("*").alias("num_files"), F.zeroifnull(F.sum("length")).alias("size_bytes")
         )
 
+    def buckets(self, table: Table) -> int | None:
+        """The number of buckets in which the table is stored here, if any."""
+        return (table.buckets or self.snapshot_buckets) if table.bucket_by else None
+
     def in_buckets(self, table: Table, rows: DataFrame) -> DataFrame:
         """The rows in one task per bucket, if any. Else every task would write to every bucket."""
-        buckets = self._buckets(table)
+        buckets = self.buckets(table)
         return table.conform(rows).repartition(buckets, *table.bucket_by) if buckets else rows
 
     def has_hot_bucket(self, *tables: Table, factor: float = 3) -> bool:
@@ -328,7 +332,7 @@ class Warehouse:
         if table.sort_by:
             # Spark sorts by the partition columns as it writes, unless the order starts with them.
             rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
-        if self._buckets(table):
+        if self.buckets(table):
             name = self.sql_name(table)
             rows.select(*self.spark.table(name).columns).write.mode(mode).insertInto(name)
         else:
@@ -336,9 +340,6 @@ class Warehouse:
             writer.parquet(self.folder(table).path, partitionBy=list(table.partition_by))
             self._refresh(table)
 
-    def _buckets(self, table: Table) -> int | None:
-        return (table.buckets or self.snapshot_buckets) if table.bucket_by else None
-
     def _record_buckets(self, table: Table, replace: bool) -> None:
         """Spark would silently miss rows if a table were read with the wrong number of buckets."""
         note = f"_{table.name}.buckets"

@@ -86,7 +86,7 @@ def _hit_counts(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 def stream_ingest_geodata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of processed events: every readable message with its address's location."""
     events = _worked_off(spark, data_dir, "ingest").warehouse.read(jobs.PROCESSED_EVENTS)
-    return with_location_fields(events)
+    return with_location_fields(events.drop("received_date"))
 
 
 def stream_republish_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -138,3 +138,11 @@ def test_compaction_leaves_few_sorted_files_and_then_nothing_to_do(spark, wareho
     notes = set(local_path(warehouse.root).rglob("*"))
     compact(warehouse, table, 150_000)
     assert set(local_path(warehouse.root).rglob("*")) == notes
+
+
+def test_a_bucketed_table_is_compacted_to_one_file_per_bucket(spark, warehouse):
+    table = Table("ids", "id bigint", bucket_by=("id",), buckets=3, versioned=True)
+    warehouse.append(table, spark.range(0, 100, 1, 4))
+    compact(warehouse, table)
+    assert warehouse.files(table).count() == 3
+    assert_stored(warehouse, table, [(n,) for n in range(100)])
