@@ -103,6 +103,6 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def delete_own(spark: SparkSession, own_folders: list[str]) -> None:
-    """Delete folders that this process has made itself, under names that it drew at random."""
+    """Delete folders that this process has made itself. No other path may be given."""
     for folder in map(spark._jvm.org.apache.hadoop.fs.Path, own_folders):
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
