@@ -7,15 +7,15 @@ A record is its head, its payload and two line ends, so nothing is lost by the s
 import gzip
 import io
 import re
-from collections.abc import Iterator
-from itertools import batched
+from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.tasks import Columns, map_tasks, transposed
+from tallyhouse.llm.tasks import SLICE_BYTES, Columns, map_tasks, transposed
 
 LINE_END = "\r\n"
 BLANK_LINE = b"\r\n\r\n"
@@ -24,7 +24,6 @@ HTTP_RESPONSE = "application/http; msgtype=response"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # The digits of base 32 as Spark's ``conv`` writes them, and as RFC 4648 does.
 PLAIN_DIGITS, BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
-RECORDS_PER_BATCH = 256
 RECORDS_PER_FILE = 10_000
 
 
@@ -70,22 +69,26 @@ def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> None
     writer.text(path, compression=compression, lineSep=BLANK_LINE.decode())
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, streamed: bool = True) -> DataFrame:
     """The ``file``, ``position``, ``head`` and ``payload`` of all records in plain or gzip files.
 
-    Each file is read by one task and may have up to 2 GB. A damaged record fails the job.
+    Spark lists the files and deals them out. A task opens its files with Arrow and holds a few
+    megabytes of records at a time, so a file may have any size. For storage that only Spark can
+    reach, set ``streamed`` to false: it then loads each file whole, which it does up to 2 GB.
+    An empty file has no records, and a damaged record fails the job.
     """
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                stream = io.BufferedReader(pa.BufferReader(content.as_buffer()))
-                if stream.peek(len(GZIP_MAGIC)).startswith(GZIP_MAGIC):
-                    stream = gzip.open(stream)
-                rows = ((name, n, *record) for n, record in enumerate(parse_records(stream)))
-                yield from map(transposed, batched(rows, RECORDS_PER_BATCH))
-
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
+        for file in (file for batch in batches for file in batch.to_struct_array()):
+            name, source = file["path"].as_py(), file["source"]
+            raw = _open(source.as_py()) if streamed else pa.BufferReader(source.as_buffer())
+            with io.BufferedReader(raw, SLICE_BYTES) as stream:
+                zipped = stream.peek(len(GZIP_MAGIC)).startswith(GZIP_MAGIC)
+                parsed = parse_records(gzip.open(stream) if zipped else stream)
+                yield from _in_batches(name, parsed)
+
+    source = F.col("_metadata.file_path" if streamed else "content").alias("source")
+    files = spark.read.format("binaryFile").load(path).select("path", source)
     return map_tasks(files, records, "file string, position bigint, head binary, payload binary")
 
 
@@ -107,3 +110,19 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[bytes, bytes]]:
             yield header + http_header + blank, payload
         else:
             yield header, block
+
+
+def _open(uri: str) -> pa.NativeFile:
+    files, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+    return files.open_input_stream(path, compression=None)
+
+
+def _in_batches(file: str, records: Iterable[tuple[bytes, bytes]]) -> Iterator[Columns]:
+    """A file's rows, handed on whenever they reach ``SLICE_BYTES``."""
+    rows, size = [], 0
+    for position, (head, payload) in enumerate(records):
+        rows.append((file, position, head, payload))
+        if (size := size + len(head) + len(payload)) >= SLICE_BYTES:
+            yield transposed(rows)
+            rows, size = [], 0
+    yield transposed(rows)

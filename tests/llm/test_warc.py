@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.warc import parse_records, read_warc, write_warc
 from tallyhouse.llm.warc_store import archive_pages, archive_records, list_pages, read_archive
+from tallyhouse.session import setting
 from tests.support import assert_rows, rows_of
 
 COLUMNS = "page_id bigint, url string, html string, address string, size string, head string"
@@ -104,6 +105,19 @@ def test_a_record_with_a_null_payload_is_written_as_an_empty_one(spark, frame, t
     assert_rows(read_warc(spark, f"{tmp_path}/out").select("head", "payload"), [(head, b"")])
 
 
+@pytest.mark.parametrize("encode", [bytes, gzip.compress])
+def test_a_file_too_large_for_one_value_is_read_in_pieces(spark, tmp_path, encode):
+    payloads = [b"%d" % number * 2**19 for number in range(15)]
+    content = b"".join(encode(record(b"", payload)) for payload in payloads)
+    (tmp_path / "100% of a crawl").write_bytes(content)
+    (tmp_path / "empty").touch()
+    expected = [(n, hashlib.md5(payload).hexdigest()) for n, payload in enumerate(payloads)]
+    columns = ["position", F.md5("payload")]
+    assert_rows(read_warc(spark, str(tmp_path), streamed=False).select(columns), expected)
+    with setting(spark, "spark.sql.sources.binaryFile.maxLength", "1000"):
+        assert_rows(read_warc(spark, str(tmp_path)).select(columns), expected)
+
+
 def test_a_record_that_is_cut_off_is_refused():
     with pytest.raises(ValueError, match="does not end"):
         list(parse_records(io.BytesIO(record(b"", b"payload")[:-6])))
