@@ -3,9 +3,13 @@
 Words are runs of ASCII letters, digits and any characters beyond ASCII, with A-Z lower-cased. A
 window is ``window`` consecutive words of an item; a shorter item is one window. A word of a
 document is hit if it lies in an occurrence of a window. The items' suffix automaton is broadcast
-and the documents stream through it, so they are never shuffled. A benchmark too large for one
-automaton is split into shards, each of which reads the documents once. Only their hits are stored,
-and only the documents that may have one are shuffled to meet them.
+and the documents stream through it, so they are never shuffled.
+
+A benchmark of more than ``shard_bytes`` gives the same rows by another route. It is split into
+shards, and only a Bloom filter of its windows is broadcast. One pass finds the passages that the
+filter accepts, and a join sends each distinct passage to the shards that have one of its windows.
+Tasks build the shards' automata and stream those passages through them. However many shards there
+are, the documents are read three times, and only those that may have a hit are shuffled.
 
 Null and empty texts have no words, be they documents or items. An item without an id still hits,
 but is not listed, and an id that repeats is listed once. Every document row is judged alone and
@@ -13,24 +17,36 @@ whole, whatever its id and length. No items hit nothing, and no documents give n
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.spans import SPANS, Span, as_spans, covered, merged, text_without
 from tallyhouse.llm.suffix_automaton import SuffixAutomaton
 from tallyhouse.llm.tables import or_empty, sift
-from tallyhouse.llm.tasks import Columns, column_function, keep
+from tallyhouse.llm.tasks import (
+    SLICE_BYTES,
+    Columns,
+    column_function,
+    keep,
+    map_groups,
+    map_texts,
+    slices,
+    transposed,
+)
+from tallyhouse.llm.window_filter import WindowFilter
 from tallyhouse.llm.words import ASCII_NON_ALPHANUMERIC, Words
 from tallyhouse.operators.joins import attach, stack
 
 WINDOW = 10
 MAX_COVERAGE = 0.5
 SHARD_BYTES = 4 * 2**20
+# A task that has built a shard's automaton matches passages of so many times the shard's size.
+PASSAGES_PER_SHARD = 8
 OVERLAP = f"n_words bigint, n_hit bigint, spans {SPANS}, items array<string>, longest bigint"
 TEXT_KEY = ["key", "digest"]
 
@@ -88,15 +104,32 @@ class ItemIndex:
         self._ids, self._vocabulary = items["item_id"].to_pylist(), coded.dictionary
         self._automaton = SuffixAutomaton(numbered, len(self._vocabulary), window)
 
-    def occurrences(self, words: Words) -> Iterator[tuple[int, Span, str | None, int]]:
-        """For every occurrence of a window: the text, the span, the item and the quoted length."""
+    def overlaps(self, texts: pa.Array) -> Columns:
+        """Each text's ``OVERLAP``. A window's items are looked up once, however often it occurs."""
+        words = _words(texts)
+        spans, windows = ([set() for _ in range(len(texts))] for _ in range(2))
+        longest = [0] * len(texts)
+        for text, span, window, quoted in self.occurrences(words):
+            spans[text].add(span)
+            windows[text].add(window)
+            longest[text] = max(longest[text], quoted)
+        spans = list(map(merged, spans))
+        ids = [sorted(set().union(*map(self.items_with, found)) - {None}) for found in windows]
+        return [words.counts, list(map(covered, spans)), spans, ids, longest]
+
+    def items_with(self, window: int) -> list[str | None]:
+        """The ids of the items that have a window."""
+        return [self._ids[item] for item in self._automaton.items_with(window)]
+
+    def occurrences(self, words: Words) -> Iterator[tuple[int, Span, int, int]]:
+        """For every occurrence of a window: the text, the span, the window, the quoted length."""
         known = pc.index_in(words.values(), value_set=self._vocabulary)
         numbers = known.fill_null(len(self._vocabulary)).to_numpy()
         for begin, end in self._automaton.candidate_runs(numbers, words.first):
             text = np.searchsorted(words.first, begin, side="right") - 1
             before = int(begin - words.first[text])
-            for start, stop, item, quoted in self._automaton.matches(numbers[begin:end].tolist()):
-                yield text, (before + start, before + stop), self._ids[item], quoted
+            for start, stop, *match in self._automaton.matches(numbers[begin:end].tolist()):
+                yield text, (before + start, before + stop), *match
 
 
 def _with_overlap(
@@ -106,55 +139,104 @@ def _with_overlap(
     items = benchmark.select(F.col("item_id").cast("string"), or_empty()).distinct()
     size = F.octet_length(F.concat_ws(" ", *items.columns))
     (total_bytes,) = items.agg(F.zeroifnull(F.sum(size))).first()
-    count = math.ceil(total_bytes / shard_bytes) or 1
-    shard = F.pmod(F.xxhash64(*items.columns), count)
-    *others, last = (items.where(shard == number) for number in range(count))
-
     rows = docs.select(F.struct("*").alias("row"))
-    if others:
-        rows = _with_hits(rows, others, window)
-    else:
-        rows = rows.withColumn("hits", _no_hits())
-    return rows.select("row", _matcher(last, window)("row.text", "hits").alias("overlap"))
+    if total_bytes > shard_bytes:
+        shard = F.pmod(F.xxhash64(*items.columns), math.ceil(total_bytes / shard_bytes))
+        return _routed(rows, keep(items.withColumn("shard", shard)), window, shard_bytes)
 
+    spark = docs.sparkSession
+    index = spark.sparkContext.broadcast(ItemIndex(items.toArrow(), window))
+    overlap = column_function(spark, lambda texts: index.value.overlaps(texts), OVERLAP)
+    return rows.select("row", overlap("row.text").alias("overlap"))
 
-def _with_hits(rows: DataFrame, shards: Sequence[DataFrame], window: int) -> DataFrame:
-    """Add ``hits``: a text's overlap with each of the shards that hits it, or null if none does."""
+
+def _routed(rows: DataFrame, items: DataFrame, window: int, shard_bytes: int) -> DataFrame:
+    """Add the ``overlap`` with items that have a ``shard``, by sending passages to the shards."""
     text = F.col("row.text")
     keyed = rows.withColumns({"key": F.xxhash64(text), "digest": F.sha2(text, 256)})
+    windows = keep(_windows(items, window))
+    places = keep(_passages(keyed.select(*TEXT_KEY, text), windows, window))
+    matched = _match_in_shards(places, windows, items, window, PASSAGES_PER_SHARD * shard_bytes)
+    hits = keep(
+        attach(places.select(*TEXT_KEY, "start", "passage"), matched, ["passage"])
+        .groupBy(*TEXT_KEY)
+        .agg(F.collect_set(F.struct("start", "spans", "items", "longest")).alias("hits"))
+    )
+    suspects, clean = sift(keyed, hits, "key")
+    overlap = column_function(rows.sparkSession, _united, OVERLAP)(text, "hits").alias("overlap")
+    return stack(attach(suspects, hits, TEXT_KEY, "left"), clean).select("row", overlap)
 
-    def hits_of(items: DataFrame) -> DataFrame:
-        overlap = _matcher(items, window)(text, _no_hits()).alias("overlap")
-        return keep(keyed.select(*TEXT_KEY, overlap).where(F.col("overlap.n_hit") > 0).distinct())
 
-    hits = stack(*map(hits_of, shards))
-    per_text = hits.groupBy(*TEXT_KEY).agg(F.collect_list("overlap").alias("hits"))
-    suspects, clean = sift(keyed, hits, "key")
-    return stack(attach(suspects, per_text, TEXT_KEY, "left"), clean)
+def _windows(items: DataFrame, window: int) -> DataFrame:
+    """The ``hash`` and ``size`` of each window, once for each ``shard`` that has it."""
 
+    def cut(batch: pa.RecordBatch) -> Columns:
+        words = _words(batch["text"])
+        sizes = np.minimum(words.counts, window)
+        item, place = words.leading(np.where(sizes > 0, words.counts - sizes + 1, 0))
+        hashes = words.window_hashes(words.first[item] + place, sizes[item])
+        return [hashes.view(np.int64), sizes[item], batch["shard"].take(item)]
 
-def _matcher(items: DataFrame, window: int) -> Callable[..., Column]:
-    """A function that gives a text's overlap with one shard, united with its hits by others."""
-    spark = items.sparkSession
-    index = spark.sparkContext.broadcast(ItemIndex(items.toArrow(), window))
+    return map_texts(items, cut, "hash bigint, size bigint, shard bigint").distinct()
+
+
+def _passages(texts: DataFrame, windows: DataFrame, window: int) -> DataFrame:
+    """Each run of words that may hold a hit: where it is, its ``text``, and a digest of that."""
+    known = texts.sparkSession.sparkContext.broadcast(WindowFilter.of(windows))
+
+    def narrow(batch: pa.RecordBatch) -> Columns:
+        # The windows of a quotation overlap, unless they are single words.
+        found = known.value.passages(_words(batch["text"]), touching=window == 1)
+        keys = batch.select(TEXT_KEY).take(found.text)
+        return [*keys.columns, found.start, found.content, found.hashes]
+
+    schema = "key bigint, digest string, start bigint, text string, hashes array<bigint>"
+    return map_texts(texts, narrow, schema).withColumn("passage", F.unhex(F.sha2("text", 256)))
+
+
+def _match_in_shards(
+    places: DataFrame, windows: DataFrame, items: DataFrame, window: int, lane_bytes: int
+) -> DataFrame:
+    """The overlap of each distinct ``passage`` with each shard that has one of its windows.
+
+    A shard that attracts more than ``lane_bytes`` of passages is built in several lanes.
+    """
+
+    def match(lane: pa.Table) -> Columns:
+        index = ItemIndex(lane.filter(lane["passage"].is_null()), window)
+        batches = lane.filter(lane["passage"].is_valid()).to_batches()
+        parts = (part for batch in batches for part in slices(batch, "text", SLICE_BYTES))
+        results = ([part["passage"].to_pylist(), *index.overlaps(part["text"])] for part in parts)
+        return transposed(row for columns in results for row in zip(*columns, strict=True))
+
+    passages = keep(places.select("passage", "text", "hashes").dropDuplicates(["passage"]))
+    hashes = passages.select("passage", F.explode("hashes").alias("hash"))
+    routes = attach(hashes, windows, ["hash"]).select("passage", "shard").distinct()
+    routed = keep(routes.join(passages.drop("hashes"), "passage"))
+    lanes = F.ceil(F.sum(F.octet_length("text") + F.length("passage")) / lane_bytes)
+    layout = keep(routed.groupBy("shard").agg(lanes.alias("lanes")))
+    own_lane = F.pmod(F.xxhash64("passage"), F.col("lanes"))
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    work = stack(
+        attach(routed, layout, ["shard"]).withColumn("lane", own_lane),
+        attach(items, layout, ["shard"]).withColumn("lane", every_lane),
+    )
+    return map_groups(work, ["shard", "lane"], match, f"passage binary, {OVERLAP}")
 
-    def overlaps(texts: pa.Array, other_hits: pa.Array) -> Columns:
-        words, known = _words(texts), [hits or () for hits in other_hits.to_pylist()]
-        spans = [{span for hit in hits for span in as_spans(hit["spans"])} for hits in known]
-        ids = [{item_id for hit in hits for item_id in hit["items"]} for hits in known]
-        longest = [max((hit["longest"] for hit in hits), default=0) for hits in known]
-        for text, span, item_id, quoted in index.value.occurrences(words):
-            spans[text].add(span)
-            ids[text].add(item_id)
-            longest[text] = max(longest[text], quoted)
-        spans, listed = list(map(merged, spans)), [sorted(found - {None}) for found in ids]
-        return [words.counts, list(map(covered, spans)), spans, listed, longest]
 
-    return column_function(spark, overlaps, OVERLAP)
+def _united(texts: pa.Array, hits: pa.Array) -> Columns:
+    """Each text's ``OVERLAP``, from those of its passages."""
 
+    def unite(parts: list[dict]) -> tuple:
+        spans = merged(
+            (part["start"] + start, part["start"] + stop)
+            for part in parts
+            for start, stop in as_spans(part["spans"])
+        )
+        ids = sorted({item_id for part in parts for item_id in part["items"]})
+        return covered(spans), spans, ids, max((part["longest"] for part in parts), default=0)
 
-def _no_hits() -> Column:
-    return F.lit(None).cast(f"array<struct<{OVERLAP}>>")
+    return [_words(texts).counts, *transposed(unite(parts or []) for parts in hits.to_pylist())]
 
 
 def _words(texts: pa.Array) -> Words:

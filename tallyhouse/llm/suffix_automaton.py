@@ -45,8 +45,10 @@ class SuffixAutomaton:
             np.minimum.at(self._shortest_from, list(item[: len(item) - size + 1]), size)
 
         # The windows that each state stands for, and the nearest suffix state that has any.
-        windows = np.unique(np.array(ends, np.int32).reshape(-1, 3), axis=0)
-        states, self._window_size, self._window_item = windows.T.copy()
+        uses = np.unique(np.array(ends, np.int32).reshape(-1, 3), axis=0)
+        firsts = np.flatnonzero(np.diff(uses[:, :2], axis=0, prepend=NONE).any(axis=1))
+        states, self._window_size = uses[firsts, :2].T.copy()
+        self._first_item, self._item = np.append(firsts, len(uses)), uses[:, 2].copy()
         self._first_window = np.searchsorted(states, np.arange(len(links) + 1))
         self._nearest = np.full(len(links), NONE, np.int32)
         self._nearest[states] = states
@@ -73,23 +75,26 @@ class SuffixAutomaton:
         return zip(viable[earliest].tolist(), stops.tolist(), strict=True)
 
     def matches(self, words: Sequence[int]) -> Iterator[tuple[int, int, int, int]]:
-        """For every occurrence of every window: its start, its stop, the item, and a length.
+        """For every occurrence of every window: its start, its stop, its number, and a length.
 
         That is of the longest quotation which ends with the window. A quotation is a run of words
         of any one item that is at least a window long, or a shorter item as a whole.
         """
-        link, nearest, first, sizes, items = map(
-            memoryview,
-            (self._link, self._nearest, self._first_window, self._window_size, self._window_item),
+        link, nearest, first, sizes = map(
+            memoryview, (self._link, self._nearest, self._first_window, self._window_size)
         )
         for stop, (state, matched) in enumerate(self._walk(words), start=1):
             while (state := nearest[state]) != NONE:
-                for entry in range(first[state], first[state + 1]):
-                    if (size := sizes[entry]) <= matched:
+                for window in range(first[state], first[state + 1]):
+                    if (size := sizes[window]) <= matched:
                         quoted = matched if matched >= self._window else size
-                        yield stop - size, stop, items[entry], quoted
+                        yield stop - size, stop, window, quoted
                 state = link[state]
 
+    def items_with(self, window: int) -> list[int]:
+        """The numbers of the items that have the window with this number."""
+        return self._item[self._first_item[window] : self._first_item[window + 1]].tolist()
+
     def _walk(self, words: Sequence[int]) -> Iterator[tuple[int, int]]:
         """After each word, the state and the length of the longest match."""
         link, length, first, labels, targets = map(

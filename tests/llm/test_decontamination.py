@@ -56,7 +56,8 @@ def test_every_occurrence_of_every_window_is_found(seed):
     found = (occurrences(text, items, window) for text in texts)
     expected = {(number, *hit) for number, hits in enumerate(found) for hit in hits}
     hits = list(index.occurrences(Words.of(pa.array(texts))))
-    assert {hit[:3] for hit in hits} == expected
+    listed = {(at, span, item) for at, span, found, _ in hits for item in index.items_with(found)}
+    assert listed == expected
     for number, text in enumerate(texts):
         longest = max((quoted for at, *_, quoted in hits if at == number), default=0)
         assert longest == longest_quotation(text, items, window)
@@ -80,6 +81,23 @@ def test_odd_rows_and_odd_items_in_one_shard_or_several(odd_docs, frame, shard_b
     assert_rows(clean, [row for row in ODD_ROWS if not occurrences(row[1], items, 10)])
 
 
+@pytest.mark.parametrize(("window", "shard_bytes"), [(4, 40), (4, 600), (1, 300)])
+def test_the_corpus_is_read_three_times_with_few_shards_or_many(spark, frame, window, shard_bytes):
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    items = [(n, prose(n, 2 + n % 13, 7)) for n in range(40)]
+    rows = [(n, prose(100 + n, n, 8)) for n in range(60)]
+    rows += [(60 + n, f"{items[n][1]}. {items[n + 1][1]}") for n in range(20)] * 2
+    rows_read, docs = spark.sparkContext.accumulator(0), frame("doc_id bigint, text string", rows)
+    docs = docs.mapInArrow(counting, docs.schema)
+    found = find_overlaps(docs, frame(ITEMS, items), window, shard_bytes)
+    assert_rows(found.drop("spans"), brute_force(rows, items, window))
+    assert rows_read.value == 3 * len(rows)
+
+
 def test_spans_are_cut_up_to_the_coverage_limit_without_a_shuffle(documents, frame):
     texts = ["Mine: what is Two + two? Also mine, this.", "So what is two two", "what is two"]
     clean = decontaminate(documents(texts).cache(), frame(ITEMS, [(1, "What is two & two")]))
@@ -100,3 +118,8 @@ def test_spans_are_cut_from_odd_and_long_rows(odd_docs, frame):
 def test_no_rows_on_either_side(no_docs, odd_docs, frame):
     assert find_overlaps(no_docs, frame(ITEMS, [(1, "a")])).isEmpty()
     assert_rows(decontaminate(odd_docs, frame(ITEMS, [])), ODD_ROWS)
+
+
+def test_shards_without_documents_or_without_words(no_docs, odd_docs, frame):
+    assert find_overlaps(no_docs, frame(ITEMS, [(1, "a b")]), shard_bytes=2).isEmpty()
+    assert_rows(decontaminate(odd_docs, frame(ITEMS, [(1, "...")]), shard_bytes=2), ODD_ROWS)
