@@ -1,17 +1,21 @@
 """A grouping genetic algorithm for bin packing, as it runs on one island.
 
 A packing is an array with the bin of each item. Its genes are its bins: they are inherited whole.
+Best fit alone seldom fills a bin with a few large items, so founders and mutations also bring in
+bins that were filled to the brim on purpose.
 """
 
 from bisect import bisect_left, insort
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 UNPLACED = -1
-MOST_INJECTED = 8
-MOST_DISSOLVED = 8
+# A crossover or a mutation takes up to so many bins, plus this share of all.
+MOST_CHANGED, CHANGED_SHARE = 8, 0.125
+# A founder leaves up to this share of its items, the longest, to best fit.
+MOST_SPARED = 0.25
 # Displaced items go back largest first, by lengths that are off by up to this share.
 ORDER_NOISE = 0.2
 
@@ -31,7 +35,8 @@ class Island:
         unplaced = np.full(len(self.lengths), UNPLACED, np.int32)
         plain = self.best_fit(unplaced, noise=0)
         others = 0 if self.is_optimal(plain) else count - 1
-        return [plain, *(self.best_fit(unplaced, ORDER_NOISE) for _ in range(others))]
+        spared = (MOST_SPARED * ((n + self.random.random()) / others) ** 2 for n in range(others))
+        return [plain, *(self.best_fit(self.fill_bins(unplaced, share), 0) for share in spared)]
 
     def evolve(self, packings: Sequence[Packing], size: int, children: int) -> list[Packing]:
         """The ``size`` fittest packings, best first, after breeding up to ``children`` more."""
@@ -49,24 +54,45 @@ class Island:
         return [population[cost] for cost in sorted(population)[:size]]
 
     def crossover(self, host: Packing, donor: Packing) -> Packing:
-        """Inject some of the donor's fuller bins, and empty the host's bins that share items."""
+        """Inject some of the donor's fuller bins, and empty the host's bins that share items.
+
+        Only bins that hold an item more tightly than the host does are worth injecting. So the
+        bins that both have, such as those of items as long as the capacity, take no part.
+        """
         fills = self.fills(donor)
-        well_filled = np.flatnonzero(fills >= np.median(fills))
-        chosen = self.random.choice(well_filled, self.random.integers(MOST_INJECTED) + 1)
-        injected = np.isin(donor, chosen)
+        better = np.flatnonzero(np.bincount(donor[fills[donor] > self.fills(host)[host]]))
+        if not len(better):
+            return host
+        well_filled = better[fills[better] >= np.median(fills[better])]
+        injected = np.isin(donor, self.random.choice(well_filled, self._some_of(len(better))))
         child = np.where(np.isin(host, host[injected]), UNPLACED, host)
         child[injected] = host.max() + 1 + donor[injected]
         return child
 
     def mutate(self, packing: Packing) -> Packing:
-        """Empty a few bins, drawn in proportion to the room that they waste."""
+        """Empty some bins, drawn by the room that they waste. Every other time, fill new ones."""
         fills = self.fills(packing)
         waste = np.where(fills > 0, self.capacity - fills, 0)
         if not waste.any():
             return packing
-        count = self.random.integers(MOST_DISSOLVED) + 1
+        count = self._some_of(np.count_nonzero(waste))
         dissolved = self.random.choice(len(waste), count, p=waste / waste.sum())
-        return np.where(np.isin(packing, dissolved), UNPLACED, packing)
+        packing = np.where(np.isin(packing, dissolved), UNPLACED, packing)
+        return self.fill_bins(packing, spared=0) if self.random.integers(2) else packing
+
+    def fill_bins(self, packing: Packing, spared: float) -> Packing:
+        """Put unplaced items into new bins, each as full as can be, but for a ``spared`` share.
+
+        Those are the longest, which would use up the short items that complete other bins.
+        """
+        items = np.flatnonzero(packing == UNPLACED)
+        items = items[np.argsort(-self.lengths[items], kind="stable")][int(spared * len(items)) :]
+        bins = list(_full_bins(np.bincount(self.lengths[items], minlength=self.capacity + 1)))
+        lengths = np.array([length for content in bins for length in content], np.int64)
+        numbers = np.repeat(np.arange(len(bins)), list(map(len, bins)))
+        packing = packing.copy()
+        packing[items] = packing.max() + 1 + numbers[np.argsort(-lengths, kind="stable")]
+        return packing
 
     def best_fit(self, packing: Packing, noise: float) -> Packing:
         """Put each unplaced item into the fullest bin that has room, and number the bins anew."""
@@ -102,3 +128,40 @@ class Island:
         """Whether the total length, or the items that cannot share a bin, need as many bins."""
         by_volume = -(-self.lengths.sum() // self.capacity)
         return packing.max() < max(by_volume, np.count_nonzero(2 * self.lengths > self.capacity))
+
+    def _some_of(self, bins: int) -> int:
+        """How many of so many bins to change. Every order of magnitude is as likely."""
+        return round((MOST_CHANGED + CHANGED_SHARE * bins) ** self.random.random())
+
+
+def _full_bins(stock: np.ndarray) -> Iterator[list[int]]:
+    """Use up ``stock``, the number of items of each length up to the capacity, longest first."""
+    capacity = len(stock) - 1
+    for longest in np.flatnonzero(stock)[::-1].tolist():
+        while stock[longest]:
+            content, room, length = [], capacity, longest
+            while length:
+                content.append(length)
+                stock[length] -= 1
+                room -= length
+                length = _next_length(stock[: room + 1])
+            yield content
+
+
+def _next_length(stock: np.ndarray) -> int:
+    """What to put into a room of ``len(stock) - 1``, or 0 if nothing fits.
+
+    That is an item which fills it, or one of the most plentiful pair that does, or the longest
+    that leaves room for another, or else the longest.
+    """
+    room = len(stock) - 1
+    if stock[room] or not room:
+        return room
+    pairs = stock * stock[::-1]
+    if room % 2 == 0:
+        pairs[room // 2] -= stock[room // 2]
+    if pairs[length := int(pairs.argmax())]:
+        return length
+    fitting = np.flatnonzero(stock)
+    roomy = fitting[fitting + fitting[:1] <= room]
+    return int((roomy if len(roomy) else fitting).max(initial=0))

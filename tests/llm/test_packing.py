@@ -1,6 +1,7 @@
 """Every token lands in exactly one sequence, and breeding beats the greedy packing."""
 
 from collections import defaultdict
+from itertools import count
 
 import numpy as np
 import pytest
@@ -19,6 +20,40 @@ def ids_of(content: bytes) -> list[int]:
     return np.frombuffer(content, "<u4").tolist()
 
 
+def fewest_bins(lengths: list[int], capacity: int) -> int:
+    """Try every way to put the items into one bin, then into two, and so on."""
+
+    def fits(items: list[int], rooms: list[int]) -> bool:
+        return not items or any(
+            fits(items[1:], [*rooms[:at], room - items[0], *rooms[at + 1 :]])
+            for at, room in enumerate(rooms)
+            if room >= items[0] and room not in rooms[:at]
+        )
+
+    return next(bins for bins in count(1) if fits(sorted(lengths)[::-1], [capacity] * bins))
+
+
+def bred_bins(lengths: np.ndarray, capacity: int) -> int:
+    """The bins that one island needs with the usual settings."""
+    island, search = Island(lengths, capacity, np.random.default_rng(0)), Search()
+    children = search.epochs * search.children_per_epoch
+    best, *_ = island.evolve(island.founders(search.population), search.population, children)
+    assert best.min() == 0
+    assert island.fills(best).max() <= capacity
+    return best.max() + 1
+
+
+@pytest.mark.parametrize("seed", range(30))
+def test_small_cases_reach_the_optimum_of_an_exhaustive_search(seed):
+    lengths = np.random.default_rng(seed).integers(18, 52, 13)
+    assert bred_bins(lengths, 100) == fewest_bins(lengths.tolist(), 100)
+
+
+def test_a_full_shard_of_awkward_lengths_comes_within_a_hundredth_of_its_volume():
+    lengths = np.random.default_rng(0).integers(400, 1000, Search().shard_pieces)
+    assert bred_bins(lengths, 2048) < 1.01 * lengths.sum() / 2048
+
+
 def test_documents_can_be_read_back_from_the_sequences(odd_docs, tokenizer, library_ids):
     pieces = cut_documents(odd_docs, tokenizer, end_id=7, capacity=64)
     packed = pack(pieces, 64, Search(shard_pieces=1500, epochs=2)).cache()
