@@ -3,11 +3,12 @@
 A Spark row costs some tens of bytes, which is too much for a record per word of a corpus.
 Records are a matrix of 64-bit integers with one line per field. A task sends one parcel to each
 of at most ``MAX_FAN_OUT`` addresses. Where more addresses are needed to keep groups small, the
-records take several shuffles, each of which settles one digit of their address.
+records take several shuffles, each of which settles one digit of their address. The other digits
+are still the sender's and act as a salt, so a frequent key can be reduced on its way.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import count, pairwise
@@ -22,6 +23,7 @@ from tallyhouse.llm.tasks import Columns, map_groups, transposed
 from tallyhouse.llm.words import mix, offsets_of
 
 MAX_FAN_OUT = 512
+ADDRESSES_PER_TASK = 8
 PARCELS = "address bigint, fields int, parcel binary"
 
 type Records = np.ndarray
@@ -51,17 +53,30 @@ class Exchange:
         return transposed(row for records in kinds for row in self._parcels(sender, records, level))
 
     def receive(
-        self, parcels: DataFrame, function: Callable[["Inbox"], Columns], schema: str
+        self,
+        parcels: DataFrame,
+        function: Callable[["Inbox"], Columns],
+        schema: str,
+        reduce: Callable[["Inbox"], Iterable[Records]] | None = None,
     ) -> DataFrame:
-        """Apply ``function`` to what arrives at each address."""
+        """Apply ``function`` to what arrives at each address.
+
+        ``reduce`` gives the records that travel on from a stop on the way. If it leaves one per
+        key, then ``fan`` at most arrive for a key, however many senders had it.
+        """
+
+        def forward(level: int, inbox: Inbox) -> Columns:
+            return self.send(inbox.address, *(reduce or Inbox.kinds)(inbox), level=level)
+
         for level in range(1, self.levels):
-            parcels = map_groups(parcels, ["address"], partial(self._forward, level), PARCELS)
-        return map_groups(parcels, ["address"], lambda group: function(Inbox(group)), schema)
+            parcels = self._deliver(parcels, partial(forward, level), PARCELS)
+        return self._deliver(parcels, function, schema)
 
-    def _forward(self, level: int, group: pa.Table) -> Columns:
-        inbox = Inbox(group)
-        kinds = map(inbox.records, pc.unique(group["fields"]).to_pylist())
-        return self.send(inbox.address, *kinds, level=level)
+    def _deliver(
+        self, parcels: DataFrame, function: Callable[["Inbox"], Columns], schema: str
+    ) -> DataFrame:
+        tasks = self.fan**self.levels // ADDRESSES_PER_TASK
+        return map_groups(parcels, ["address"], lambda group: function(Inbox(group)), schema, tasks)
 
     def _parcels(self, sender: int, records: Records, level: int) -> Iterator[tuple]:
         place, sender = self.fan**level, sender % self.fan**self.levels
@@ -86,6 +101,10 @@ class Inbox:
     def address(self) -> int:
         return self.parcels["address"][0].as_py()
 
+    def kinds(self) -> Iterator[Records]:
+        """The records of each kind that arrived."""
+        return map(self.records, pc.unique(self.parcels["fields"]).to_pylist())
+
     def records(self, fields: int) -> Records:
         """All records with so many fields, in no particular order."""
         decompress = zstandard.ZstdDecompressor().decompress

@@ -3,13 +3,13 @@
 Each window of k words is an edge, from its first k - 1 words to its last k - 1.
 
 1. Edges meet by fingerprint. Each occurrence but the first gets the coordinates of the one before
-   it, its source. Repeats within a task are linked there, so a passage that fills a third of the
-   corpus is still sent only once per slice of text.
+   it, its source. Repeats are linked wherever they first meet, and only the earliest travels on,
+   so even a passage that fills a third of the corpus reaches its group a few hundred times.
 2. Neighbouring edges lie on one path until their sources part, which is where the graph
    branches. Such paths are compacted within short stretches, and joins glue the fragments.
 3. The words of each path are compared with those at its source coordinates, by SHA-256. Where
    fingerprints collided, the windows involved are matched again by SHA-256, so nothing depends
-   on the fingerprint's luck.
+   on the fingerprint's luck. Only the texts that may have a path are shuffled to meet it.
 
 Words are separated by ASCII white space and compared unchanged. Earlier means in a document with
 a smaller ``doc_id``, or at an earlier start in the same one. Null and empty texts have no words.
@@ -27,12 +27,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.exchange import PARCELS, Exchange, Inbox, Records
+from tallyhouse.llm.exchange import MAX_FAN_OUT, PARCELS, Exchange, Inbox, Records
 from tallyhouse.llm.spans import SPANS, as_spans, covered, merged, text_without
-from tallyhouse.llm.tables import identified_texts
+from tallyhouse.llm.tables import identified_texts, sift
 from tallyhouse.llm.tasks import Columns, keep, map_texts, transposed
 from tallyhouse.llm.words import Words
-from tallyhouse.operators.joins import attach
+from tallyhouse.operators.joins import attach, stack
 
 WINDOW = 20
 # The edges of this much text meet in one group.
@@ -58,9 +58,10 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW, **tuning: int) -> DataFr
         texts = [text_without(words, text, removed) for text, removed in enumerate(spans)]
         return [batch["doc_id"], words.counts, list(map(covered, spans)), spans, texts]
 
-    repeats = _by_document(repeated_spans(docs, window, **tuning))
+    repeats = keep(_by_document(repeated_spans(docs, window, **tuning)))
+    suspects, intact = sift(identified_texts(docs), repeats, "doc_id")
     schema = f"doc_id bigint, n_words bigint, n_removed bigint, removed {SPANS}, text string"
-    return map_texts(identified_texts(docs).join(repeats, "doc_id", "left"), cut, schema)
+    return map_texts(stack(suspects.join(repeats, "doc_id", "left"), intact), cut, schema)
 
 
 def repeated_spans(
@@ -68,16 +69,18 @@ def repeated_spans(
     window: int = WINDOW,
     group_bytes: int = GROUP_BYTES,
     fingerprint_bits: int = 64,
+    max_fan: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """Spans of at least ``window`` words, each with an earlier place that has the same words.
 
     The columns are ``doc_id``, ``start``, ``stop``, ``source_id``, ``source_start`` and
-    ``source_stop``. Spans may overlap. The words that they cover do not depend on the last two
+    ``source_stop``. Spans may overlap. The words that they cover do not depend on the last three
     arguments.
     """
     texts = identified_texts(docs)
     (total_bytes,) = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
-    fragments = _fragments(texts, window, total_bytes // group_bytes + 1, fingerprint_bits)
+    groups = total_bytes // group_bytes + 1
+    fragments = _fragments(texts, window, groups, fingerprint_bits, max_fan)
     paths = keep(_glued(keep(fragments), window))
 
     digests = keep(_digests(texts, _both_ends(paths)))
@@ -92,10 +95,12 @@ def repeated_spans(
     return verified.unionByName(_rematched(texts, refuted, window))
 
 
-def _fragments(texts: DataFrame, window: int, groups: int, fingerprint_bits: int) -> DataFrame:
+def _fragments(
+    texts: DataFrame, window: int, groups: int, fingerprint_bits: int, max_fan: int
+) -> DataFrame:
     """The repeated paths, in pieces that stay within one stretch of one document."""
-    by_edge = Exchange.among(groups, key=lambda fields: fields[0])
-    by_place = Exchange.among(groups, key=lambda fields: (fields[0] << 24) + fields[1] // STRETCH)
+    by_edge = Exchange.among(groups, lambda edge: edge[0], max_fan)
+    by_place = Exchange.among(groups, lambda part: (part[0] << 24) + part[1] // STRETCH, max_fan)
 
     def send_edges(batch: pa.RecordBatch) -> Columns:
         words, doc_ids = Words.of(batch["text"]), batch["doc_id"].to_numpy()
@@ -107,16 +112,23 @@ def _fragments(texts: DataFrame, window: int, groups: int, fingerprint_bits: int
         return by_edge.send(zlib.crc32(doc_ids), unlinked, _compact(repeats))
 
     def link(inbox: Inbox) -> Columns:
-        repeats, _ = _link_repeats(inbox.records(EDGE_FIELDS))
-        return by_place.send(inbox.address, np.hstack([repeats, inbox.records(FRAGMENT_FIELDS)]))
+        _, fragments = _link_arrivals(inbox)
+        return by_place.send(inbox.address, fragments)
 
     def compact(inbox: Inbox) -> Columns:
         return list(_compact(inbox.records(FRAGMENT_FIELDS)))
 
-    linked = by_edge.receive(map_texts(texts, send_edges, PARCELS), link, PARCELS)
+    linked = by_edge.receive(map_texts(texts, send_edges, PARCELS), link, PARCELS, _link_arrivals)
     return by_place.receive(linked, compact, FRAGMENTS)
 
 
+def _link_arrivals(inbox: Inbox) -> tuple[Records, Records]:
+    """The earliest edge of each fingerprint, and the fragments of all repeats found so far."""
+    edges = inbox.records(EDGE_FIELDS)
+    repeats, is_first = _link_repeats(edges)
+    return edges.compress(is_first, axis=1), np.hstack([repeats, inbox.records(FRAGMENT_FIELDS)])
+
+
 def _link_repeats(edges: Records) -> tuple[Records, np.ndarray]:
     """A fragment of one edge for each repeat, and which occurrences repeat nothing."""
     fingerprint, doc, start = edges
@@ -187,7 +199,8 @@ def _digests(texts: DataFrame, spans: DataFrame) -> DataFrame:
         return transposed(rows)
 
     schema = "doc_id bigint, start bigint, stop bigint, digest binary"
-    return map_texts(texts.join(_by_document(spans), "doc_id"), digest, schema)
+    wanted, _ = sift(texts, spans, "doc_id")
+    return map_texts(wanted.join(_by_document(spans), "doc_id"), digest, schema)
 
 
 def _both_ends(paths: DataFrame) -> DataFrame:
@@ -195,5 +208,5 @@ def _both_ends(paths: DataFrame) -> DataFrame:
 
 
 def _by_document(spans: DataFrame) -> DataFrame:
-    """A list no longer than a few times the document: a window is the source of two at most."""
+    """A list no longer than a few times the document: a window is a source once per shuffle."""
     return spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))

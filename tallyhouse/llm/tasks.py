@@ -62,7 +62,11 @@ def map_texts(
 
 
 def map_groups(
-    rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], Columns], schema: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[pa.Table], Columns],
+    schema: str,
+    min_tasks: int = 1,
 ) -> DataFrame:
     """Apply ``function`` to each group of rows. The caller sees to it that groups are bounded.
 
@@ -74,8 +78,8 @@ def map_groups(
     def apply(group: pa.Table) -> pa.Table:
         return pa.table(as_batch(_call_and_release(function, group)))
 
-    groups = rows.repartition(int(spark.conf.get(SHUFFLE_PARTITIONS)), *keys).groupBy(*keys)
-    return groups.applyInArrow(apply, schema)
+    tasks = max(int(spark.conf.get(SHUFFLE_PARTITIONS)), min_tasks)
+    return rows.repartition(tasks, *keys).groupBy(*keys).applyInArrow(apply, schema)
 
 
 def column_function(

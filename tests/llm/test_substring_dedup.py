@@ -29,7 +29,14 @@ def outcome(result) -> list[tuple]:
     return [(*row[:3], row[-1].encode().split()) for row in rows_of(result)]
 
 
-@pytest.mark.parametrize("tuning", [{"group_bytes": 500}, {"fingerprint_bits": 5}])
+@pytest.mark.parametrize(
+    "tuning",
+    [
+        {"group_bytes": 500},
+        {"fingerprint_bits": 5},
+        {"group_bytes": 2000, "max_fan": 2, "fingerprint_bits": 8},
+    ],
+)
 def test_repeats_are_exact_even_when_fingerprints_collide(documents, tuning):
     draw = random.Random(1)
     words = ["a", "A", "é", "x" * 33 + "y", "x" * 33 + "z", "b b"]
@@ -78,3 +85,22 @@ def test_an_exchange_of_several_levels_unites_each_key_and_loses_nothing(spark):
     assert exchange.levels == 3
     assert [row[:2] for row in rows] == [(key, 10) for key in range(500)]
     assert {row[2] for row in rows} == set(range(27))
+
+
+@pytest.mark.parametrize("senders", [27, 2700])
+def test_a_key_that_every_sender_has_is_reduced_on_its_way(spark, senders):
+    exchange = Exchange.among(27, key=lambda records: records[0], max_fan=3)
+
+    def send(batches):
+        for sender in (sender for batch in batches for sender in batch["id"].to_pylist()):
+            yield exchange.send(sender, np.array([[7], [1]]))
+
+    def add_up(inbox):
+        return [np.array([[7], [inbox.records(2)[1].sum()]])]
+
+    def arrivals(inbox):
+        counts = inbox.records(2)[1]
+        return [[len(counts)], [counts.sum()]]
+
+    parcels = map_tasks(spark.range(0, senders, 1, 3), send, PARCELS)
+    assert_rows(exchange.receive(parcels, arrivals, "n bigint, sum bigint", add_up), [(3, senders)])
