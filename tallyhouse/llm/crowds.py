@@ -4,10 +4,13 @@ A group gets large in two ways. Near copies of one text all lie close to a centr
 that they are linked. Pages of one template share a bucket through their boilerplate, and the
 n-grams that each has to itself prove that they are not. Both proofs are exact, and take work in
 proportion to the group. The choice of the centre decides how much they save, and no result.
+The sets that neither proof settles are the group's fringe, which is left to ``families``.
 """
 
 import math
 from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,31 +26,43 @@ VOTERS = 9
 MEMBER = ["set_id", "copies", "ngrams", "core", "crowds"]
 MEASURED = """
     set_id bigint, copies bigint, ngrams bigint, core bigint, crowds array<bigint>,
-    centre_ngrams int, extras array<bigint>"""
+    centre_ngrams int, extras array<bigint>, missing array<bigint>"""
 
 
-def cores_and_loners(
-    crowded: DataFrame, ngram: int, threshold: float, all_linked: bool
-) -> tuple[DataFrame, DataFrame]:
-    """The sets near their centre, and those of the rest that are linked to no other crowded set.
+class Crowds(NamedTuple):
+    """The crowded sets, sorted by what is known of their links. All tables have a ``set_id``.
+
+    ``cores`` are near their centre, and have ``copies`` and ``core``. ``loners`` are linked to no
+    other crowded set, and have ``crowds``. ``families`` are all but the loners, and have
+    ``copies``, ``ngrams``, ``core``, whether they are ``near``, and their ``differences``.
+    """
+
+    cores: DataFrame
+    loners: DataFrame
+    families: DataFrame
 
-    ``crowded`` has the columns in ``MEMBER`` and a ``text``. The first result has ``set_id``,
-    ``copies`` and ``core``, and the second ``set_id`` and ``crowds``.
+
+def split_crowds(crowded: DataFrame, ngram: int, threshold: float, all_linked: bool) -> Crowds:
+    """Measure sets, with the columns in ``MEMBER`` and a ``text``, against their core's centre.
 
     For the sets of a core to be ``all_linked``, they must be under half the allowed distance from
     the centre. To be merely of one class, it is enough that they are linked to a centre that is
     itself a member.
     """
     centres = keep(_centres(crowded, ngram, among_members=not all_linked))
-    measured = keep(_with_extras(attach(crowded, centres, ["core"]), ngram))
+    measured = keep(_with_differences(attach(crowded, centres, ["core"]), ngram))
     extras = F.size("extras")
     closeness = (F.col("ngrams") - extras) / (F.col("centre_ngrams") + extras)
     is_near = closeness >= (math.nextafter((1 + threshold) / 2, 2) if all_linked else threshold)
 
     far = measured.where(~is_near).join(_private_ngrams(measured, centres), "set_id")
     best_possible = (F.col("ngrams") - F.col("private")) / F.col("ngrams")
-    loners = far.where(best_possible < threshold).select("set_id", "crowds")
-    return measured.where(is_near).select("set_id", "copies", "core"), loners
+    loners = keep(far.where(best_possible < threshold).select("set_id", "crowds"))
+    differences = F.concat("extras", "missing").alias("differences")
+    families = measured.join(loners, "set_id", "left_anti").select(
+        "set_id", "copies", "ngrams", "core", is_near.alias("near"), differences
+    )
+    return Crowds(measured.where(is_near).select("set_id", "copies", "core"), loners, families)
 
 
 def _centres(crowded: DataFrame, ngram: int, among_members: bool) -> DataFrame:
@@ -68,15 +83,15 @@ def _centres(crowded: DataFrame, ngram: int, among_members: bool) -> DataFrame:
     return map_tasks(ballots, elect, "core bigint, centre array<bigint>")
 
 
-def _with_extras(members: DataFrame, ngram: int) -> DataFrame:
-    """Replace each ``text`` by its ``extras``: the n-grams that its ``centre`` lacks."""
+def _with_differences(members: DataFrame, ngram: int) -> DataFrame:
+    """Replace each ``text`` by its ``extras`` and ``missing`` n-grams, against its ``centre``."""
 
     def measure(batch: pa.RecordBatch) -> Columns:
-        extras = [
-            np.setdiff1d(grams.view(np.int64), centre.values.to_numpy(), assume_unique=True)
-            for grams, centre in zip(ngram_sets(batch["text"], ngram), batch["centre"], strict=True)
-        ]
-        return [*batch.select(MEMBER).columns, batch["centre"].value_lengths(), extras]
+        sets = [grams.view(np.int64) for grams in ngram_sets(batch["text"], ngram)]
+        centres = [centre.values.to_numpy() for centre in batch["centre"]]
+        without = partial(np.setdiff1d, assume_unique=True)
+        extras, missing = list(map(without, sets, centres)), list(map(without, centres, sets))
+        return [*batch.select(MEMBER).columns, batch["centre"].value_lengths(), extras, missing]
 
     return map_texts(members, measure, MEASURED)
 

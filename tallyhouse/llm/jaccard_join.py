@@ -6,6 +6,7 @@
 3. In a large group, the sets close to its consensus form a core. Jaccard distance is a metric, so
    these are all linked, and are counted without being compared with each other. Sets with too
    many n-grams of their own to be linked to any other member leave the group. See ``crowds``.
+   The rest are compared by their differences from the consensus. See ``families``.
 4. All other pairs of a group are verified on their full n-gram sets, each in the first group
    that they share. A large group is cut into blocks and each two blocks make a tile, so no bucket
    is capped and no task is large. A tile reports link counts and a spanning forest, not pairs.
@@ -23,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.crowds import cores_and_loners
+from tallyhouse.llm.crowds import split_crowds
+from tallyhouse.llm.families import LINKS, family_links, tiled
 from tallyhouse.llm.minhash import Banding, ngram_sets, overlaps, similarities
 from tallyhouse.llm.tables import identified_texts, sift
 from tallyhouse.llm.tasks import Columns, keep, map_groups, map_texts
@@ -113,16 +115,18 @@ def _classes(docs: DataFrame, similarity: Similarity, count_links: bool) -> Data
 
     members, candidates = _candidates(docs, similarity)
     crowded = keep(_crowded(candidates, similarity))
-    cores, loners = cores_and_loners(crowded, similarity.ngram, similarity.threshold, count_links)
-    verdicts = keep(stack(cores.drop("copies"), loners))
+    threshold = similarity.threshold
+    cores, loners, families = split_crowds(crowded, similarity.ngram, threshold, count_links)
+    in_families = family_links(families, threshold, similarity.block_sets, similarity.block_ngrams)
+    verdicts = keep(stack(families.select("set_id", "core"), loners))
     remaining = F.coalesce(F.array_except("pivots", "crowds"), "pivots")
     contenders = candidates.join(verdicts, "set_id", "left").withColumn("pivots", remaining)
     tiles = _tiles(contenders, similarity)
-    in_tiles = map_groups(tiles, TILE, summarise, "group bigint, member bigint, links bigint")
+    in_tiles = map_groups(tiles, TILE, summarise, LINKS)
     # A core is named after a pivot, which need not belong to it, or even to its class.
     wholes = cores.groupBy("core").agg(F.min("set_id").alias("root"), F.sum("copies").alias("size"))
     in_cores = attach(cores, wholes, ["core"]).selectExpr("root", "set_id", "size - copies")
-    found = keep(in_tiles.union(in_cores))
+    found = keep(in_tiles.union(in_families).union(in_cores))
 
     components = connected_components(found.select("group", "member").distinct())
     totals = found.groupBy("member").agg(F.sum("links").alias("links")).join(components, "member")
@@ -166,16 +170,24 @@ def _candidates(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, Dat
 
 
 def _crowded(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The sets with ``crowds``, groups that need several blocks. The largest names the ``core``."""
-    grouped = candidates.select("set_id", "ngrams", F.explode("pivots").alias("core"))
-    sizes = grouped.groupBy("core").agg(similarity.blocks(F.lit(True)).alias("blocks"))
-    largest = F.min(F.struct(-F.col("blocks"), "core"))["core"]
-    return (
-        attach(grouped, sizes.where(F.col("blocks") > 1), ["core"])
+    """The sets with ``crowds``, groups that need several blocks, and the ``core`` that they join.
+
+    A set votes for its largest crowd, and follows the majority of that crowd. So the overlapping
+    crowds of one text's copies come to share a core.
+    """
+    grouped = candidates.select("set_id", "ngrams", F.explode("pivots").alias("crowd"))
+    sizes = grouped.groupBy("crowd").agg(similarity.blocks(F.lit(True)).alias("blocks"))
+    largest = F.min(F.struct(-F.col("blocks"), "crowd"))["crowd"]
+    voters = keep(
+        attach(grouped, sizes.where(F.col("blocks") > 1), ["crowd"])
         .groupBy("set_id")
-        .agg(largest.alias("core"), F.collect_set("core").alias("crowds"))
-        .join(candidates.drop("pivots"), "set_id")
+        .agg(largest.alias("crowd"), F.collect_set("crowd").alias("crowds"))
     )
+    votes = voters.select(F.col("crowd").alias("core"), F.explode("crowds").alias("crowd"))
+    majority = F.max(F.struct("count", "core"))["core"].alias("core")
+    elected = votes.groupBy("crowd", "core").count().groupBy("crowd").agg(majority)
+    joined = attach(voters, elected, ["crowd"]).drop("crowd")
+    return joined.join(candidates.drop("pivots"), "set_id")
 
 
 def _tiles(candidates: DataFrame, similarity: Similarity) -> DataFrame:
@@ -193,16 +205,8 @@ def _tiles(candidates: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(similarity.blocks(~is_inner), similarity.blocks(is_inner))
         .toDF("pivot", "main", "outer", "inner")
     )
-    outer, inner, draw = F.col("outer"), F.col("inner"), F.xxhash64("set_id")
-    block = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
-    partners = F.when(is_inner, outer).otherwise(outer + inner)
-    return (
-        attach(grouped, layouts.where(outer > 0), ["pivot"])
-        .withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select(*TILE, "block", "set_id", "copies", "pivots", "core", "text")
-    )
+    tiles = tiled(attach(grouped, layouts.where(F.col("outer") > 0), ["pivot"]), is_inner)
+    return tiles.select(*TILE, "block", "set_id", "copies", "pivots", "core", "text")
 
 
 def _verified_links(

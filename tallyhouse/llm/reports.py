@@ -74,7 +74,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies, and its number of links."""
-    return similarity_classes(read_table(spark, data_dir, "documents"))
+    return stage_result(lambda: similarity_classes(read_table(spark, data_dir, "documents")))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

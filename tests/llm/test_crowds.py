@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyhouse.llm.crowds import cores_and_loners
+from tallyhouse.llm.crowds import split_crowds
 from tallyhouse.llm.jaccard_join import Similarity, drop_near_copies, similarity_classes
 from tests.llm.corpus import prose
 from tests.support import assert_rows
@@ -36,7 +36,7 @@ def test_only_sets_with_too_much_of_their_own_are_loners(frame, all_linked):
         for core, members in groups.items()
         for set_id, text in members.items()
     ]
-    cores, loners = cores_and_loners(frame(CROWDED, rows), 1, 0.8, all_linked)
+    cores, loners, _ = split_crowds(frame(CROWDED, rows), 1, 0.8, all_linked)
     in_cores = {row.set_id for row in cores.collect()}
     assert {30, 31, 32} <= in_cores
     assert len(in_cores & {*range(20)}) <= (0 if all_linked else 1)

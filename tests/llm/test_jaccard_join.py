@@ -50,6 +50,19 @@ def texts():
     return random.Random(0).sample(texts, len(texts))
 
 
+@pytest.fixture
+def text_tiles(monkeypatch):
+    """Fills with the tables of texts that are sent to be verified."""
+
+    def noting_tiles(*arguments):
+        tiles.append(make_tiles(*arguments))
+        return tiles[-1]
+
+    tiles, make_tiles = [], jaccard_join._tiles
+    monkeypatch.setattr(jaccard_join, "_tiles", noting_tiles)
+    return tiles
+
+
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(block_sets=12)])
 def test_classes_and_link_counts_are_exact_however_groups_are_cut(documents, texts, similarity):
     expected = brute_force(dict(enumerate(texts)))
@@ -58,17 +71,21 @@ def test_classes_and_link_counts_are_exact_however_groups_are_cut(documents, tex
     assert_rows(drop_near_copies(documents(texts), similarity), survivors)
 
 
-def test_a_huge_tight_group_is_counted_without_comparing_its_members(documents, monkeypatch):
-    def noting_tiles(*arguments):
-        tiles.append(make_tiles(*arguments))
-        return tiles[-1]
-
-    tiles, make_tiles = [], jaccard_join._tiles
-    monkeypatch.setattr(jaccard_join, "_tiles", noting_tiles)
+def test_a_huge_tight_group_is_counted_without_comparing_its_members(documents, text_tiles):
     template = prose(4, 300)
     classes = similarity_classes(documents([f"{template} page{n}" for n in range(3000)]))
     assert_rows(classes, [(n, 0, 2999, n == 0) for n in range(3000)])
-    assert tiles[0].isEmpty()
+    assert text_tiles[0].isEmpty()
+
+
+def test_a_loose_group_is_verified_exactly_without_sending_its_texts(documents, text_tiles):
+    texts = [edited(prose(6, 200), seed, edits=3) for seed in range(400)]
+    texts += texts[:20]
+    classes = similarity_classes(documents(texts), Similarity(block_sets=16))
+    expected = brute_force(dict(enumerate(texts)))
+    assert_rows(classes, expected)
+    assert len({links for _, _, links, _ in expected}) > 10
+    assert text_tiles[0].isEmpty()
 
 
 def test_a_pivot_that_is_linked_to_nobody_in_its_core_keeps_its_own_class(documents):
@@ -103,5 +120,13 @@ def test_odd_rows(odd_docs):
     assert_rows(drop_near_copies(odd_docs), [row for row in ODD_ROWS if row[0] not in (2, 3, 6)])
 
 
+def test_pairs_of_odd_rows(odd_docs):
+    pairs, members = similar_pairs(odd_docs)
+    classes = {doc_id: class_id for doc_id, class_id, *_ in brute_force(ODD_BY_ID)}
+    lesser = {row.other_set_id: row.set_id for row in pairs.collect()}
+    assert {row.doc_id: lesser.get(row.set_id, row.set_id) for row in members.collect()} == classes
+
+
 def test_no_rows(no_docs):
     assert similarity_classes(no_docs).isEmpty()
+    assert all(table.isEmpty() for table in similar_pairs(no_docs))
