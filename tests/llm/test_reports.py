@@ -20,6 +20,7 @@ from tallyhouse.llm import reports, reports_sql
 from tallyhouse.llm.tokenizer_files import tokenizer_path
 from tallyhouse.llm.toxicity import drop_toxic, fit_toxicity
 from tallyhouse.sources.raw import raw_path
+from tests.llm.test_jaccard_join import brute_force
 from tests.llm.test_merkle import path_digest, plain_leaf, plain_manifest, sha256
 from tests.llm.test_mixing import reshared
 from tests.llm.test_toxicity import HARMLESS, HOSTILE
@@ -66,6 +67,12 @@ def test_report_matches_its_sql(spark, folder, sql, name):
     assert_rows(result, rows_of(expected))
 
 
+def test_near_copies_have_every_link_that_brute_force_finds(spark, folder, texts):
+    expected = brute_force(texts)
+    assert_rows(reports.near_copies(spark, folder), expected)
+    assert any(texts[doc_id].lower() != texts[least].lower() for doc_id, least, *_ in expected)
+
+
 def test_token_counts(spark, folder, texts):
     library = Tokenizer.from_file(tokenizer_path(reports.COUNTING_TOKENIZER))
     counts = {n: len(library.encode(text, add_special_tokens=False)) for n, text in texts.items()}
