@@ -8,6 +8,7 @@ import gzip
 import io
 import re
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -15,7 +16,9 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.tasks import SLICE_BYTES, Columns, map_tasks, transposed
+from tallyhouse.llm.tasks import SLICE_BYTES, Columns, column_function, map_tasks, transposed
+from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.warehouse import FILE_SYSTEM_THREADS
 
 LINE_END = "\r\n"
 BLANK_LINE = b"\r\n\r\n"
@@ -25,6 +28,10 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 # The digits of base 32 as Spark's ``conv`` writes them, and as RFC 4648 does.
 PLAIN_DIGITS, BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 RECORDS_PER_FILE = 10_000
+EXTENSIONS = {"none": ".warc", "gzip": ".warc.gz"}
+GZIP_LEVEL = 6
+# A gzip member ends in the highest byte of its content's length, which is zero below 16 MiB.
+MEMBER_END = b"\0"
 
 
 def payload_digest(payload: Column) -> Column:
@@ -60,13 +67,19 @@ def header_field(head: Column, name: str) -> Column:
 def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> None:
     """Write records, in their order, as standard WARC files in the new folder ``path``.
 
-    A null payload is empty, and a row without a head is no record. A file is compressed as a whole,
-    so it can be read from its start only.
+    With ``gzip`` every record is a member of its own, so a reader can seek to it. A null payload is
+    empty, a very long one is written whole, and a row without a head is no record. Files get their
+    extension only when all of them are complete, and no records give an empty file.
     """
-    content = F.concat("head", F.coalesce("payload", F.lit(b""))).cast("string")
-    records = records.where(F.isnotnull("head"))
-    writer = records.select(content).write.option("maxRecordsPerFile", RECORDS_PER_FILE)
-    writer.text(path, compression=compression, lineSep=BLANK_LINE.decode())
+    if compression not in EXTENSIONS:
+        raise ValueError(f"The compression must be one of {list(EXTENSIONS)}")
+    content, ending = F.concat("head", F.coalesce("payload", F.lit(b""))), BLANK_LINE
+    if compression == "gzip":
+        compress = column_function(records.sparkSession, _members, "member binary")
+        content, ending = compress(content)["member"], MEMBER_END
+    writer = records.where(F.isnotnull("head")).select(content.cast("string")).write
+    writer.option("maxRecordsPerFile", RECORDS_PER_FILE).text(path, "none", ending.decode())
+    _set_extensions(Folder(records.sparkSession, path), EXTENSIONS[compression])
 
 
 def read_warc(spark: SparkSession, path: str, streamed: bool = True) -> DataFrame:
@@ -112,6 +125,26 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[bytes, bytes]]:
             yield header, block
 
 
+def _members(contents: pa.Array) -> Columns:
+    """Each record as a gzip member, without the ``MEMBER_END`` that Spark writes after a row."""
+
+    def member(content: pa.Scalar) -> bytes:
+        packed = gzip.compress(content.as_py() + BLANK_LINE, GZIP_LEVEL, mtime=0)
+        if not packed.endswith(MEMBER_END):
+            packed += gzip.compress(b"", mtime=0)
+        return packed.removesuffix(MEMBER_END)
+
+    return [list(map(member, contents))]
+
+
+def _set_extensions(folder: Folder, extension: str) -> None:
+    def rename(name: str) -> None:
+        (folder / name).move_to(folder / f"{name.removesuffix('.txt')}{extension}")
+
+    with ThreadPoolExecutor(FILE_SYSTEM_THREADS) as pool:
+        list(pool.map(rename, (name for name in folder.names() if name.endswith(".txt"))))
+
+
 def _open(uri: str) -> pa.NativeFile:
     files, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
     return files.open_input_stream(path, compression=None)

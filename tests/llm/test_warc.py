@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import io
+import zlib
 
 import pytest
 import zstandard
@@ -40,6 +41,17 @@ def record(fields: bytes, block: bytes) -> bytes:
     return b"WARC/1.0\r\n%bcontent-length:  %d\r\n\r\n%b\r\n\r\n" % (fields, len(block), block)
 
 
+def members(content: bytes) -> list[bytes]:
+    """What each gzip member holds, when it is unpacked without the bytes before it."""
+    found = []
+    while content:
+        member = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        found.append(member.decompress(content))
+        assert member.eof
+        content = member.unused_data
+    return found
+
+
 @pytest.fixture(scope="module")
 def pages(frame):
     return frame(COLUMNS, [(*page, "x", "y", None) for page in PAGES])
@@ -105,6 +117,29 @@ def test_a_record_with_a_null_payload_is_written_as_an_empty_one(spark, frame, t
     assert_rows(read_warc(spark, f"{tmp_path}/out").select("head", "payload"), [(head, b"")])
 
 
+def test_every_record_can_be_unpacked_on_its_own(spark, frame, tmp_path):
+    payloads = [b"first", b"", bytes(range(256)) * 2**16, b"\0", b"first"]
+    records = [record(b"", payload) for payload in payloads]
+    rows = [(whole[: -len(body) - 4], body) for whole, body in zip(records, payloads, strict=True)]
+    write_warc(frame("head binary, payload binary", rows).coalesce(1), f"{tmp_path}/out")
+    (file,) = (tmp_path / "out").glob("part-*")
+    assert file.name.endswith(".warc.gz")
+    assert [member for member in members(file.read_bytes()) if member] == records
+    read = read_warc(spark, f"{tmp_path}/out").select("position", F.length("payload"))
+    assert_rows(read, enumerate(map(len, payloads)))
+
+
+@pytest.mark.parametrize("compression", ["none", "gzip"])
+def test_no_records_are_read_back_as_none(spark, frame, tmp_path, compression):
+    write_warc(frame("head binary, payload binary", []), f"{tmp_path}/out", compression)
+    assert read_warc(spark, f"{tmp_path}/out").isEmpty()
+
+
+def test_a_compression_that_could_not_be_read_back_is_refused(frame, tmp_path):
+    with pytest.raises(ValueError, match="must be one of"):
+        write_warc(frame("head binary, payload binary", []), f"{tmp_path}/out", "bzip2")
+
+
 @pytest.mark.parametrize("encode", [bytes, gzip.compress])
 def test_a_file_too_large_for_one_value_is_read_in_pieces(spark, tmp_path, encode):
     payloads = [b"%d" % number * 2**19 for number in range(15)]
