@@ -1,7 +1,17 @@
 """What the reports on stored traffic messages return, in DuckDB SQL over the raw tables."""
 
+
+def sessions_of(hits: str) -> str:
+    """SQL for the sessions of a table of hits."""
+    return f"""
+    SELECT ip, host, min(ms) AS first_ms, max(ms) AS last_ms, count(*) AS num_events FROM (
+        SELECT *, count(*) FILTER (pause > 300000) OVER (PARTITION BY ip, host ORDER BY ms) AS run
+        FROM (SELECT *, ms - lag(ms) OVER (PARTITION BY ip, host ORDER BY ms) AS pause FROM {hits})
+    ) GROUP BY ip, host, run"""
+
+
 # The readable messages, their hits with times in epoch milliseconds, and the hits' sessions.
-TRAFFIC = r"""
+TRAFFIC = f"""
 WITH records AS (
     SELECT message_id, received_at, body ->> 'ip' AS ip, body ->> 'referrer' AS referrer,
         body ->> 'host' AS host, body ->> 'url' AS url, body ->> 'event_time' AS event_time,
@@ -14,12 +24,7 @@ WITH records AS (
     SELECT *, floor(ms / 300000)::BIGINT * 300000 AS window_ms,
         (max(ms) OVER (ORDER BY message_id) >= window_ms + 315000) IS TRUE AS late
     FROM records WHERE ms IS NOT NULL
-), sessions AS (
-    SELECT ip, host, min(ms) AS first_ms, max(ms) AS last_ms, count(*) AS num_events FROM (
-        SELECT *, count(*) FILTER (pause > 300000) OVER (PARTITION BY ip, host ORDER BY ms) AS run
-        FROM (SELECT *, ms - lag(ms) OVER (PARTITION BY ip, host ORDER BY ms) AS pause FROM hits)
-    ) GROUP BY ip, host, run
-)"""
+), sessions AS ({sessions_of("hits")})"""
 
 # Adds every distinct address with its number and location.
 LOCATED_TRAFFIC = rf"""{TRAFFIC}, numbered AS (

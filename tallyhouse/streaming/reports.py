@@ -22,7 +22,7 @@ from tallyhouse.streaming import jobs
 from tallyhouse.streaming.redeliveries import BOOKKEEPING, UNIQUE_EVENTS, start_unique_events
 from tallyhouse.streaming.replay import Replay
 from tallyhouse.streaming.run import LIVE_DISORDER, StreamRun
-from tallyhouse.streaming.settings import StreamSetup
+from tallyhouse.streaming.settings import STREAM_TOTALS, StreamSetup
 from tallyhouse.streaming.sinks import Sink
 from tallyhouse.streaming.user_activity import current_activity, start_user_activity
 
@@ -31,6 +31,8 @@ log = logging.getLogger(__name__)
 HANDOVER = datetime(2023, 3, 30, 20, 2, 30, tzinfo=UTC)
 COMPACTION = datetime(2023, 3, 31, 6, tzinfo=UTC)
 DELIVERY_MINUTES = 8 * 60
+# Less than the allowed disorder, so that no hit can close a window which is still being received.
+MAX_LEAD_SECONDS = 5
 
 type Job = Callable[[StreamRun, DataFrame, Sink], list[StreamingQuery]]
 
@@ -65,10 +67,10 @@ def replay_live(
     return setup.warehouse
 
 
-def _backlog(spark: SparkSession, data_dir: str) -> StreamSetup:
+def _backlog(spark: SparkSession, data_dir: str, **settings: int) -> StreamSetup:
     """A run that nothing will resume on a larger cluster, so one state store per core will do."""
     run = {"backlog": True, "state_partitions": spark.sparkContext.defaultParallelism}
-    return StreamSetup(Warehouse.scratch(spark), data_dir, {"run": run})
+    return StreamSetup(Warehouse.scratch(spark), data_dir, {"run": run | settings})
 
 
 def _worked_off(spark: SparkSession, data_dir: str, *names: str) -> StreamSetup:
@@ -83,6 +85,11 @@ def _hit_counts(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return setup.warehouse.read(table)
 
 
+def _live_host_counts(setup: StreamSetup, delivery_minutes: int) -> DataFrame:
+    warehouse = replay_live(setup, _start_host_counts, timedelta(minutes=delivery_minutes))
+    return warehouse.read(jobs.HOST_HITS).where(F.isnotnull("host"))
+
+
 def stream_ingest_geodata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of processed events: every readable message with its address's location."""
     events = _worked_off(spark, data_dir, "ingest").warehouse.read(jobs.PROCESSED_EVENTS)
@@ -126,9 +133,38 @@ def stream_late_drop(
     spark: SparkSession, data_dir: str, delivery_minutes: int = DELIVERY_MINUTES
 ) -> DataFrame:
     """Hits per window and host when windows close after 15 seconds of disorder, as they do live."""
+    return _live_host_counts(_backlog(spark, data_dir), delivery_minutes)
+
+
+def stream_bounded_clock(
+    spark: SparkSession,
+    data_dir: str,
+    delivery_minutes: int = DELIVERY_MINUTES,
+    max_lead_seconds: int = MAX_LEAD_SECONDS,
+) -> DataFrame:
+    """Live hits per window and host, by a clock that no sender's wrong time can lead away.
+
+    A hit from the future is counted in its own window, and the windows before it stay open.
+    """
+    setup = _backlog(spark, data_dir, max_lead_seconds=max_lead_seconds)
+    return _live_host_counts(setup, delivery_minutes)
+
+
+def stream_live_totals(
+    spark: SparkSession, data_dir: str, delivery_minutes: int = DELIVERY_MINUTES
+) -> DataFrame:
+    """How many hits the live counts and sessions each took in, stored and dropped as late.
+
+    The jobs restart with every delivery, and their figures cover all of those runs.
+    """
+
+    def both(run: StreamRun, messages: DataFrame, sink: Sink) -> list[StreamingQuery]:
+        return _start_host_counts(run, messages, sink) + jobs.start_sessions(run, messages, sink)
+
     setup, span = _backlog(spark, data_dir), timedelta(minutes=delivery_minutes)
-    counts = replay_live(setup, _start_host_counts, span).read(jobs.HOST_HITS)
-    return counts.where(F.isnotnull("host"))
+    totals = replay_live(setup, both, span).read(STREAM_TOTALS)
+    share = F.try_divide("dropped", "arrived").alias("dropped_share")
+    return totals.select("job", "arrived", "stored", "dropped", share)
 
 
 def stream_sessions_live(

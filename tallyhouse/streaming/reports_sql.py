@@ -1,9 +1,35 @@
 """What the sinks of the streaming jobs hold in the end, in DuckDB SQL over the raw tables."""
 
-from tallyhouse.plans.messages_sql import LOCATED_TRAFFIC, TRAFFIC, instant
+from tallyhouse.plans.messages_sql import LOCATED_TRAFFIC, TRAFFIC, instant, sessions_of
 
 _WINDOW_START = f"{instant('window_ms')} AS window_start"
 
+
+def _replayed(reading: str = "ms", in_backlog: str = "false") -> str:
+    """Adds the hits as they are ``judged`` when each eight hours of arrivals are one delivery.
+
+    The clock stands 15 seconds before the latest ``reading`` of all earlier deliveries. A backlog
+    is delivery 0.
+    """
+    return f"""{TRAFFIC}, spans AS (
+    SELECT message_id, {in_backlog} AS in_backlog, floor(epoch(received_at) / 28800) AS span
+    FROM traffic_messages
+), deliveries AS (
+    SELECT message_id, if(in_backlog, 0,
+        count(*) FILTER (message_id = opener AND NOT in_backlog) OVER (ORDER BY message_id)
+    ) AS delivery
+    FROM (SELECT *, min(message_id) OVER (PARTITION BY in_backlog, span) AS opener FROM spans)
+), judged AS (
+    SELECT *, (window_ms + 300000 <= clock) IS TRUE AS window_closed,
+        ((floor(ms / 60000) + 1) * 60000 <= clock) IS TRUE AS minute_closed
+    FROM (
+        SELECT *, max({reading}) OVER earlier - 15000 AS clock
+        FROM hits JOIN deliveries USING (message_id)
+        WINDOW earlier AS (ORDER BY delivery RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    )
+)"""
+
+
 STREAM_INGEST_GEODATA = f"""{LOCATED_TRAFFIC}
 SELECT message_id, ip, {instant("ms")} AS event_timestamp, referrer, host, url, geodata,
     country, state, city
@@ -55,6 +81,36 @@ SELECT user_id, list_sort(list(DISTINCT event_time::DATE)) AS dates_active,
 FROM web_events WHERE user_id IS NOT NULL AND event_time IS NOT NULL GROUP BY user_id
 """
 
+STREAM_LATE_DROP = f"""{_replayed()}
+SELECT {_WINDOW_START}, host, count(*) AS num_hits
+FROM judged WHERE host IS NOT NULL AND NOT window_closed GROUP BY ALL
+"""
+
+STREAM_BOUNDED_CLOCK = f"""{_replayed("least(ms, epoch_ms(received_at) + 5000)")}
+SELECT {_WINDOW_START}, host, count(*) AS num_hits
+FROM judged WHERE host IS NOT NULL AND NOT window_closed GROUP BY ALL
+"""
+
+STREAM_BACKLOG_TO_LIVE = f"""{_replayed(in_backlog="received_at < '2023-03-30 20:02:30+00'")}
+SELECT {_WINDOW_START}, host, count(host) AS num_hits
+FROM judged WHERE NOT window_closed GROUP BY ALL
+"""
+
+STREAM_SESSIONS_LIVE = f"""{_replayed()}, let_in AS (FROM judged WHERE NOT minute_closed)
+SELECT ip, host, {instant("first_ms")} AS session_start,
+    {instant("last_ms + 300000")} AS session_end, num_events
+FROM ({sessions_of("let_in")})
+"""
+
+STREAM_LIVE_TOTALS = f"""{_replayed()}
+SELECT job, count(*) AS arrived, count(*) FILTER (NOT closed) AS "stored",
+    count(*) FILTER (closed) AS dropped, dropped / arrived AS dropped_share
+FROM (
+    SELECT 'processed_events_aggregated' AS job, window_closed AS closed FROM judged
+    UNION ALL SELECT 'sessions', minute_closed FROM judged
+) GROUP BY job
+"""
+
 # A live count lies between these two, depending on how the messages fall into batches.
 LIVE_COUNT_BOUNDS = f"""{TRAFFIC}
 SELECT {_WINDOW_START}, host, count(*) FILTER (NOT late) AS on_time, count(*) AS arrived

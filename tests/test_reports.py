@@ -130,6 +130,8 @@ STATED_RESULTS = {
     reports.stream_hits_by_referrer: reports_sql.STREAM_HITS_BY_REFERRER,
     reports.stream_hits_by_country: reports_sql.STREAM_HITS_BY_COUNTRY,
     reports.stream_sessions: reports_sql.STREAM_SESSIONS,
+    reports.stream_bounded_clock: reports_sql.STREAM_BOUNDED_CLOCK,
+    reports.stream_live_totals: reports_sql.STREAM_LIVE_TOTALS,
     reports.stream_restart_recovery: reports_sql.STREAM_RESTART_RECOVERY,
     reports.stream_users_cumulated: reports_sql.STREAM_USERS_CUMULATED,
     reports.stream_drop_redeliveries: reports_sql.STREAM_DROP_REDELIVERIES,
