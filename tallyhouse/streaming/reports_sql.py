@@ -19,14 +19,14 @@ def _replayed(reading: str = "ms", in_backlog: str = "false") -> str:
         count(*) FILTER (message_id = opener AND NOT in_backlog) OVER (ORDER BY message_id)
     ) AS delivery
     FROM (SELECT *, min(message_id) OVER (PARTITION BY in_backlog, span) AS opener FROM spans)
+), clocks AS (
+    SELECT delivery, max(max({reading})) OVER earlier - 15000 AS clock
+    FROM hits JOIN deliveries USING (message_id) GROUP BY delivery
+    WINDOW earlier AS (ORDER BY delivery ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ), judged AS (
     SELECT *, (window_ms + 300000 <= clock) IS TRUE AS window_closed,
         ((floor(ms / 60000) + 1) * 60000 <= clock) IS TRUE AS minute_closed
-    FROM (
-        SELECT *, max({reading}) OVER earlier - 15000 AS clock
-        FROM hits JOIN deliveries USING (message_id)
-        WINDOW earlier AS (ORDER BY delivery RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-    )
+    FROM hits JOIN deliveries USING (message_id) JOIN clocks USING (delivery)
 )"""
 
 

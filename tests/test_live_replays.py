@@ -8,7 +8,7 @@ import pytest
 
 from tallyhouse.sources.raw import SCHEMAS, raw_path
 from tallyhouse.streaming import reports, reports_sql
-from tests.support import assert_matches_sql, run_duckdb
+from tests.support import assert_matches_sql, given_data, run_duckdb
 
 # Where one delivery ends and the next begins.
 CUTS = [
@@ -50,6 +50,12 @@ def test_a_live_result_follows_from_the_messages_alone(spark, unruly, report):
     assert_matches_sql(report(spark, unruly), LIVE_RESULTS[report], unruly)
 
 
+def test_the_totals_are_exact_for_deliveries_of_many_thousand_messages(spark):
+    data = given_data("sf0.1")
+    totals = reports.stream_live_totals(spark, data)
+    assert_matches_sql(totals, reports_sql.STREAM_LIVE_TOTALS, data)
+
+
 def test_a_bounded_clock_saves_the_hits_after_one_from_the_future(unruly):
     def counted(sql: str) -> int:
         return sum(run_duckdb(sql, unruly)["num_hits"].to_pylist())
