@@ -25,11 +25,16 @@ DIALECT = {
 }
 # Any whole fields, and then one whose quotes are not closed.
 ENDS_INSIDE_QUOTES = r'\A(?:(?:"(?:[^"]|"")*+"|(?!")[^,]*+),)*+"(?:[^"]|"")*+\z'
+FILE_RECORDS = 100_000
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write rows as CSV files into a folder that does not exist yet."""
-    rows.write.options(**DIALECT, **EXACT_TIME_FORMATS).csv(path, lineSep="\n")
+def write_csv(rows: DataFrame, path: str, file_records: int = FILE_RECORDS) -> None:
+    """Write rows as CSV files into a folder that does not exist yet.
+
+    One task will have to read a file whole, so none gets more than ``file_records``.
+    """
+    writer = rows.write.options(**DIALECT, **EXACT_TIME_FORMATS, maxRecordsPerFile=file_records)
+    writer.csv(path, lineSep="\n")
 
 
 def read_csv(

@@ -4,12 +4,14 @@ from datetime import UTC, date, datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import upsert
 from tallyhouse.operators.quality import OneOf, QualityError, Unique, audit, require_schema
 from tallyhouse.plans import data_quality, device_usage, event_log, games, graph, matches
 from tallyhouse.plans.device_usage_sql import DEVICE_USER_ROLLUP, USER_DEVICE_ROLLUP
+from tallyhouse.session import setting
 from tallyhouse.sources.csv_files import read_csv, write_csv
 from tallyhouse.sources.raw import SCHEMAS, read_raws
 from tests.odd_rows import IDS, TEXTS
@@ -28,6 +30,15 @@ def test_csv_files_keep_every_value_and_load_once(warehouse, frame, tmp_path):
     assert_rows(warehouse.read(event_log.LOADED_EVENTS).drop("delivery"), rows)
 
 
+def test_a_large_export_is_read_by_several_tasks_despite_its_line_breaks(spark, tmp_path):
+    path = str(tmp_path / "csv")
+    write_csv(spark.range(0, 250_000, 1, 1).withColumn("text", F.lit("two\nlines")), path)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "1m"):
+        whole = read_csv(spark, path).where(F.col("text") == "two\nlines")
+        per_task = whole.groupBy(F.spark_partition_id()).count().select("count")
+        assert_rows(per_task, [(50_000,), (100_000,), (100_000,)])
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_unsound_records_are_set_aside_with_the_reason(warehouse, tmp_path, line_end):
     # The broken records are made up for the test.
