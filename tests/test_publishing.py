@@ -56,6 +56,21 @@ def test_one_file_is_split_only_if_it_has_no_quoted_line_breaks(
     assert tasks == 1 if quoted_line_breaks else tasks > 20
 
 
+def test_a_large_export_is_audited_in_parts_and_repeats_are_found_across_them(
+    spark, warehouse, frame, tmp_path
+):
+    path, url = str(tmp_path / "csv"), F.concat(F.lit("/two\nlines/"), F.col("id") % 149_000)
+    hit = frame(SCHEMAS["web_events"], [event("/", 1)])
+    hits = spark.range(0, 150_000, 1, 1).crossJoin(F.broadcast(hit))
+    write_csv(hits.withColumn("url", url).drop("id"), path)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "1m"):
+        per_task = delivered_events(spark, path).groupBy(F.spark_partition_id()).count()
+        assert_rows(per_task.select("count"), [(50_000,), (100_000,)])
+        audit = publish_event_files(warehouse, path, "d1")
+    assert_rows(audit, [(january(1), 150_000, 1_000, "added", "d1")])
+    assert warehouse.read(EVENT_LOG).count() == 149_000
+
+
 def test_a_false_declaration_fails_instead_of_loading_half_a_record(warehouse, one_file):
     path = one_file([event("/two\nlines", 1)])
     with pytest.raises(Exception, match="has a line break inside quotes"):
