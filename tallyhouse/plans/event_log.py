@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.text import unicode_upper
 from tallyhouse.functions.times import event_day
+from tallyhouse.operators.balancing import TASK_BYTES, Workload, sort_bytes
 from tallyhouse.operators.quality import first_broken_rule
 from tallyhouse.operators.ranking import first_rows, least_first
 from tallyhouse.operators.sequences import numbered
@@ -137,6 +138,16 @@ def load_events(warehouse: Warehouse, web_events: DataFrame, devices: DataFrame)
     return warehouse.overwrite(EVENTS, events_with_families(web_events, devices))
 
 
+def _in_small_sorts(events: DataFrame) -> DataFrame:
+    """The events in tasks that can sort them in memory. A small log stays as it was read.
+
+    A larger one is cut into ranges of dates. A busy day or host is spread over several tasks.
+    """
+    stored = events.select(*EVENTS.schema.names)
+    work = Workload.measure(stored, "event_date", sort_bytes(EVENTS.schema))
+    return work.dealt(stored.columns) if work.total_bytes > TASK_BYTES else stored
+
+
 def _events_and_devices(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_raws(spark, data_dir, "web_events", "devices")
 
@@ -170,7 +181,7 @@ def events_partitioned_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_layout_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, files and bytes of the events table when its files are sorted and when they are not."""
-    events = events_with_families(*_events_and_devices(spark, data_dir))
+    events = _in_small_sorts(events_with_families(*_events_and_devices(spark, data_dir)))
     return compare_layouts(Warehouse.scratch(spark), events, EVENT_LAYOUTS)
 
 
