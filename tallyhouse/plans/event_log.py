@@ -130,12 +130,9 @@ def ingest_event_files(
 
 
 def load_events(warehouse: Warehouse, web_events: DataFrame, devices: DataFrame) -> DataFrame:
-    """Create the events table anew, partitioned by year and sorted within its files.
-
-    Each task sorts and writes what it read. Nothing is shuffled, so no day or host is a hot spot.
-    """
+    """Create the events table anew, partitioned by year and sorted within its files."""
     warehouse.create(EVENTS, replace=True)
-    return warehouse.overwrite(EVENTS, events_with_families(web_events, devices))
+    return warehouse.overwrite(EVENTS, _in_small_sorts(events_with_families(web_events, devices)))
 
 
 def _in_small_sorts(events: DataFrame) -> DataFrame:

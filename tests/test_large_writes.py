@@ -1,13 +1,16 @@
 """However well rows compress, no task of a write is given more than it can sort in memory."""
 
+from datetime import date
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.balancing import TASK_BYTES, Workload
 from tallyhouse.plans import event_log
-from tallyhouse.sources.raw import SCHEMAS, raw_path
+from tallyhouse.sources.raw import SCHEMAS, raw_path, read_raws
 from tallyhouse.sources.tables import Table
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, data_files, in_order, rows_of
 
 HITS = 80_000
 URL_BYTES = 4_000
@@ -37,6 +40,15 @@ def test_small_groups_share_a_task_and_a_large_one_is_spread(spark):
     assert_rows(Workload.measure(rows.limit(0), "day", F.lit(1)).dealt(["id"]), [])
 
 
+def test_a_busy_day_is_loaded_in_several_sorted_files(spark, warehouse, busy_day):
+    stored = event_log.load_events(warehouse, *read_raws(spark, busy_day, "web_events", "devices"))
+    assert_rows(stored.agg(F.count("*"), F.count_distinct("event_time")), [(HITS, HITS)])
+    assert_rows(stored.select("event_date", "event_year").distinct(), [(date(2023, 1, 1), 2023)])
+    for file in data_files(warehouse.folder(event_log.EVENTS)):
+        hosts = pq.ParquetFile(file).read(["host"])["host"].to_pylist()
+        assert hosts == in_order(hosts) and len(hosts) * URL_BYTES < TASK_BYTES
+
+
 def test_both_layouts_of_a_busy_day_are_written_by_the_same_small_tasks(spark, busy_day):
     ordered, as_read = event_log.events_layout_comparison(spark, busy_day).sort("layout").collect()
     assert ordered.row_count == as_read.row_count == HITS
