@@ -1,7 +1,7 @@
 """Merging the small files that appends leave in a versioned table into few sorted ones."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -13,6 +13,10 @@ from tallyhouse.sources.versions import Partition, partition_of
 from tallyhouse.sources.warehouse import Table, Warehouse
 
 FILE_BYTES = 128 * 2**20
+SORT_ROWS = 1_000_000
+LEAST_FILE_SHARE = 1 / 8
+# Files near the least size are planned this much larger, since their rows shrink when merged.
+SHRINKAGE = 1.5
 PLACE = ("_metadata.file_path", "_metadata.row_index")
 
 
@@ -23,18 +27,31 @@ def compact(warehouse: Warehouse, table: Table, file_bytes: int = FILE_BYTES) ->
     appended since the last compaction. Merged rows can compress better than their small files did,
     and are then merged again. So a second compaction finds nothing to do. A bucketed table gets
     one file per bucket instead.
+
+    One task sorts each file of a sorted or partitioned table, in many times the file's size. Such
+    a file is therefore also full at ``SORT_ROWS``, once it has ``LEAST_FILE_SHARE`` of that size.
     """
     buckets, files_before = warehouse.buckets(table), math.inf
+    rows_matter = (table.sort_by or table.partition_by) and not buckets
+    least_bytes = file_bytes * LEAST_FILE_SHARE
+
+    def enough(size: int, count: int, at_least: float) -> int:
+        return buckets or math.ceil(max(size / file_bytes, min(count / SORT_ROWS, size / at_least)))
+
     while True:
         with warehouse.revising(table) as revision:
             sizes, small, wanted = _sizes(warehouse, table), defaultdict(list), {}
-            for folder, (files, size) in sizes.items():
-                if size < files * file_bytes / 2:
+            short = [name for name, (files, size) in sizes.items() if size < files * file_bytes / 2]
+            counts = Counter(revision.versions.row_counts(short) if rows_matter and short else {})
+            for folder in short:
+                files, size = sizes[folder]
+                if counts[folder] < files * SORT_ROWS / 2 or size < files * least_bytes:
                     small[partition_of(folder)].append(folder)
             for partition, folders in small.items():
                 files, size = map(sum, zip(*map(sizes.get, folders), strict=True))
-                if files > (enough := buckets or math.ceil(size / file_bytes)):
-                    wanted[partition] = enough
+                count = sum(counts[folder] for folder in folders)
+                if files > enough(size, count, least_bytes):
+                    wanted[partition] = enough(size, count, SHRINKAGE * least_bytes)
             files_now = sum(files for files, _ in sizes.values())
             if not wanted or files_now >= files_before:
                 return

@@ -109,6 +109,13 @@ class Versions:
         stored = self.root.spark.table(self.writes).where(self._among(folders))
         return stored.select(*self.table.schema.names)
 
+    def row_counts(self, folders: Collection[str]) -> dict[str, int]:
+        """The number of rows in each of some folders. No stored column is read."""
+        stored = self.root.spark.table(self.writes).where(self._among(folders))
+        sizes = stored.groupBy(*self.table.partition_by, WRITE_ID).agg(F.count("*").alias("_rows"))
+        counts = dict(sizes.selectExpr(self._folder_values, "_rows").collect())
+        return {folder: counts.get("/".join(_values(folder)), 0) for folder in folders}
+
     def write(self, rows: DataFrame, number: int) -> set[str]:
         """Store conforming rows where no reader sees them yet, and return their folders."""
         spark, table, write_id = self.root.spark, self.table, _fresh_name(number)
@@ -162,10 +169,14 @@ class Versions:
         exists = spark.catalog.tableExists(self.view)
         return spark.sql(f"SHOW CREATE TABLE {self.view}").collect()[0][0] if exists else ""
 
-    def _among(self, folders: Collection[str]) -> str:
+    @property
+    def _folder_values(self) -> str:
         texts = (f"nvl(string(`{name}`), '{NULL_VALUE}')" for name in self.table.partition_by)
+        return f"concat_ws('/', {', '.join([*texts, WRITE_ID])})"
+
+    def _among(self, folders: Collection[str]) -> str:
         listed = ", ".join(quoted("/".join(_values(folder))) for folder in folders)
-        return f"concat_ws('/', {', '.join([*texts, WRITE_ID])}) IN ({listed or quoted('')})"
+        return f"{self._folder_values} IN ({listed or quoted('')})"
 
     def _discard(self, version: Version, grace_seconds: float) -> None:
         retired = self._written.keys() - version.folders

@@ -140,6 +140,26 @@ def test_compaction_leaves_few_sorted_files_and_then_nothing_to_do(spark, wareho
     assert set(local_path(warehouse.root).rglob("*")) == notes
 
 
+@pytest.mark.parametrize(("file_bytes", "expected"), [(16 * 2**20, 2), (128 * 2**20, 1)])
+def test_many_rows_are_sorted_by_several_tasks_unless_the_files_would_be_tiny(
+    spark, warehouse, file_bytes, expected
+):
+    table = Table("log", "id bigint, host int, site string", ("site",), ("host",), versioned=True)
+    rows = spark.range(0, 1_200_000, 1, 8).selectExpr("id", "id % 7 AS host", "'a:b/c+' AS site")
+    warehouse.append(table, rows)
+    compact(warehouse, table, file_bytes)
+    warehouse.versions(table).discard_retired()
+    files = data_files(warehouse.root)
+    assert len(files) == expected
+    for file in files:
+        hosts = pq.ParquetFile(file).read(["host"])["host"].to_pylist()
+        assert hosts == sorted(hosts) and len(hosts) < 1_210_000 / expected
+    digest = F.count("*"), F.sum(F.hash(*table.schema.names))
+    assert_rows(warehouse.read(table).agg(*digest), rows_of(table.conform(rows).agg(*digest)))
+    compact(warehouse, table, file_bytes)
+    assert data_files(warehouse.root) == files
+
+
 def test_a_bucketed_table_is_compacted_to_one_file_per_bucket(spark, warehouse):
     table = Table("ids", "id bigint", bucket_by=("id",), buckets=3, versioned=True)
     warehouse.append(table, spark.range(0, 100, 1, 4))
