@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import all_present
 from tallyhouse.functions.times import event_day
+from tallyhouse.operators.balancing import Workload, sort_bytes
 from tallyhouse.operators.joins import join_records, split_by_keys, upsert
 
 DAYS_PER_TASK = 16
+DATE_BYTES = 4
+# Room for the columns that are derived from a list before it is stored, such as lifecycle states.
+DERIVED_BYTES = 96
 
 
 @dataclass(frozen=True)
@@ -52,12 +56,15 @@ class DateList:
 
         A key is shuffled once per run of ``DAYS_PER_TASK`` dates, and only then becomes a row per
         date. So the result can be written by date as it is, without a file per task and date.
+        Tasks are sized by the rows that they will make, for which ``latest`` is read once more.
         """
         first, last, run = F.array_min(self.dates), F.col("date"), F.col("_run")
         runs = F.sequence(F.lit(0), F.datediff(last, first), F.lit(DAYS_PER_TASK))
         days = F.sequence(F.greatest(first, last - run - (DAYS_PER_TASK - 1)), last - run)
-        dealt = latest.withColumn("_run", F.explode(runs)).hint("rebalance", "_run")
-        return self._as_of_each(dealt, days)
+        row_bytes = sort_bytes(latest.schema) + DATE_BYTES * F.size(self.dates) + DERIVED_BYTES
+        in_runs = latest.withColumn("_run", F.explode(runs))
+        work = Workload.measure(in_runs, "_run", F.size(days) * row_bytes)
+        return self._as_of_each(work.dealt(self.keys), days)
 
     def step(self, previous: DataFrame, events: DataFrame, day: date) -> DataFrame:
         """The snapshot of ``day``, from the one before it and that day's events."""

@@ -108,6 +108,16 @@ def test_a_history_is_shuffled_before_it_becomes_a_row_per_day(spark, data_dir):
     assert plan.count("FileScan") == 1
 
 
+def test_a_history_is_dealt_by_the_rows_that_it_becomes(spark):
+    first, last = date(2023, 1, 1), date(2023, 1, 16)
+    lists = {"dates_active": F.lit([first]), "date": F.lit(last)}
+    latest = spark.range(0, 200_000, 1, 1).toDF("user_id").withColumns(lists)
+    tasks = activity.USER_DATES.history(latest).groupBy(F.spark_partition_id()).count()
+    per_task = [row["count"] for row in tasks.collect()]
+    assert sum(per_task) == 16 * 200_000
+    assert max(per_task) < 1_500_000
+
+
 def test_checking_the_key_of_pair_edges_adds_no_shuffle(spark):
     edges = graph.edges_between_players(read_raw(spark, given_data("sf0.001"), "game_details"))
     plan = executed_plan(graph.EDGES.conform(edges))
