@@ -4,6 +4,7 @@ A day with too many bad records is more likely broken than unlucky, so it is hel
 readers keep what they had. All other days of a delivery replace the stored ones at one moment.
 """
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -13,10 +14,14 @@ from tallyhouse.functions.times import event_day
 from tallyhouse.operators.joins import stack
 from tallyhouse.plans.event_log import delivered_events
 from tallyhouse.scratch import staged
+from tallyhouse.session import min_shuffle_partitions
+from tallyhouse.sources.csv_files import stored_bytes
 from tallyhouse.sources.raw import SCHEMAS
 from tallyhouse.sources.warehouse import Table, Warehouse
 
 MAX_REJECTED_SHARE = 1 / 40
+# The most of a delivery for one shuffle partition. Spark merges partitions that turn out small.
+PARTITION_BYTES = 64 * 2**20
 
 EVENT_LOG = Table(
     "event_log",
@@ -62,7 +67,11 @@ def publish_event_files(
     A record is rejected if it cannot be parsed, lacks its host, url or time, or repeats another
     exactly. A day is held if more than ``max_rejected_share`` of its records are. Whatever is not
     published is set aside with the reason, under the name ``delivery``.
+
+    Finding repeats shuffles nearly every record, and Spark never splits a partition of a grouping.
+    So a larger delivery is given more partitions, however few the session has.
     """
+    partitions = math.ceil(stored_bytes(warehouse.spark, path) / PARTITION_BYTES)
     day, copies, is_sound = F.col("event_date"), F.col("copies"), F.isnull("reason")
     records = delivered_events(warehouse.spark, path, line_end, quoted_line_breaks)
     distinct = records.groupBy(*records.columns).agg(F.count("*").alias("copies"))
@@ -70,6 +79,7 @@ def publish_event_files(
     counts = F.sum(copies).alias("delivered_rows"), F.sum(rejected).alias("rejected_rows")
     is_held = F.col("rejected_rows") / F.col("delivered_rows") > max_rejected_share
     with (
+        min_shuffle_partitions(warehouse.spark, partitions),
         staged(distinct.withColumn("event_date", F.to_date("event_time"))) as rows,
         staged(rows.groupBy(day).agg(*counts)) as days,
     ):

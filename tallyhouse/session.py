@@ -55,6 +55,12 @@ def shuffle_partitions(spark: SparkSession, count: int | None) -> AbstractContex
     return setting(spark, SHUFFLE_PARTITIONS, str(count)) if count else nullcontext()
 
 
+def min_shuffle_partitions(spark: SparkSession, count: int) -> AbstractContextManager[None]:
+    """Shuffle into ``count`` partitions within a ``with`` block, unless the session has more."""
+    is_more = count > int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return shuffle_partitions(spark, count if is_more else None)
+
+
 def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once and return their results in order.
 

@@ -79,6 +79,12 @@ def read_declared_csv(
     )
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files that reading ``path`` would take in. None is opened."""
+    files = spark.read.format("binaryFile").load(path)
+    return files.agg(F.zeroifnull(F.sum("length"))).first()[0]
+
+
 def _malformed(quoted_line_breaks: bool) -> Column:
     if quoted_line_breaks:
         return F.lit("field_count")

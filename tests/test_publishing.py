@@ -1,5 +1,6 @@
 """Reading large CSV files in parallel, and auditing a delivery before it is published."""
 
+from contextlib import contextmanager
 from datetime import date, datetime
 
 import pytest
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from tallyhouse.plans import publishing
 from tallyhouse.plans.event_log import delivered_events
 from tallyhouse.plans.publishing import EVENT_LOG, SET_ASIDE, publish_event_files
-from tallyhouse.session import setting
+from tallyhouse.scratch import staged
+from tallyhouse.session import SHUFFLE_PARTITIONS, setting, shuffle_partitions
 from tallyhouse.sources.csv_files import write_csv
 from tallyhouse.sources.raw import SCHEMAS
 from tallyhouse.sources.versions import Versions
@@ -71,6 +73,33 @@ def test_a_large_export_is_audited_in_parts_and_repeats_are_found_across_them(
     assert warehouse.read(EVENT_LOG).count() == 149_000
 
 
+def test_a_large_delivery_gets_more_tasks_than_the_session_has_to_find_repeats(
+    spark, warehouse, frame, tmp_path, monkeypatch
+):
+    task_bytes = []
+
+    @contextmanager
+    def measured(rows):
+        with staged(rows) as stored:
+            if "url" in stored.columns:
+                per_task = stored.groupBy("_metadata.file_name").agg(F.sum(F.length("url")))
+                task_bytes.extend(size for _, size in per_task.collect())
+            yield stored
+
+    # Urls of 4 KB that hardly compress, made up for the test. The last 250 repeat the first.
+    url = "concat_ws('\\n', transform(sequence(1, 32), n -> sha2(id % 17750 || '/' || n, 512)))"
+    path, hit = str(tmp_path / "csv"), frame(SCHEMAS["web_events"], [event("/", 1)])
+    hits = spark.range(0, 18_000, 1, 1).crossJoin(F.broadcast(hit))
+    write_csv(hits.withColumn("url", F.expr(url)).drop("id"), path)
+    monkeypatch.setattr(publishing, "staged", measured)
+    with shuffle_partitions(spark, 1):
+        audit = publish_event_files(warehouse, path, "d1")
+        assert spark.conf.get(SHUFFLE_PARTITIONS) == "1"
+    assert max(task_bytes) < 64 * 2**20
+    assert_rows(audit, [(january(1), 18_000, 250, "added", "d1")])
+    assert warehouse.read(EVENT_LOG).count() == 17_750
+
+
 def test_a_false_declaration_fails_instead_of_loading_half_a_record(warehouse, one_file):
     path = one_file([event("/two\nlines", 1)])
     with pytest.raises(Exception, match="has a line break inside quotes"):
