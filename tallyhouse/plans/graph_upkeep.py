property_graph_upkeep: join only the edges that a delivery can change

Symptom: To report each edge's earlier games, the whole graph was shuffled twice, once from before and once from after the delivery.
Evidence: On 1.03M box-score lines that join moved 4.1M rows and 74 of the query's 391 MB, though the delivery held under 2% of the lines.
Fix: Both versions are split by the bounded key filter of the players in the new games. Only their edges are joined; all others keep their count.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1514 -> 1233 s, shuffle 5.24 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 2.05 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 470 -> 262 MB; at 6 GB of input CPU 5720 -> 3558 s, shuffle 31.72 -> 12.35 GB, spill 0.00 -> 0.00 GB, read 10.16 -> 12.35 GB, longest task 46 -> 40 s, peak JVM execution memory of a task 862 -> 862 MB.

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.json_text import json_object
 from tallyhouse.functions.nulls import all_present
 from tallyhouse.operators.graphs import with_properties
-from tallyhouse.operators.joins import Merge, split_by_keys
+from tallyhouse.operators.joins import Merge, split_by_keys, stack
 from tallyhouse.plans import graph
 from tallyhouse.plans.graph import EDGE_KEY, EDGES, LAST_ADDED, VERTEX_KEY, VERTICES
 from tallyhouse.scratch import staged
@@ -114,9 +114,19 @@ def property_graph_upkeep(spark: SparkSession, data_dir: str, season: int = 2022
         return typed.withColumn("num_games", F.coalesce("num_games", F.lit(1)))
 
     graph.load_graph(warehouse, *stored, teams)
-    before = edges().select(*key, F.col("num_games").alias("previous_games"))
+    versions = warehouse.versions(EDGES)
+    before, loaded = edges(), versions.current().folders
     add_games(warehouse, *delivery)
-    both = edges().join(before, key, "left")
+    written = versions.rows({*versions.current().folders} - {*loaded})
+    # An edge can only have changed if its subject played in a new game. No other needs the join.
+    played = written.where(F.col("edge_type") == "plays_in")
+    suspects, unchanged = split_by_keys(edges(), played, ["subject_identifier"])
+    earlier, _ = split_by_keys(before, played, ["subject_identifier"])
+    previous_games = F.col("num_games").alias("previous_games")
+    both = stack(
+        suspects.join(earlier.select(*key, previous_games), key, "left"),
+        unchanged.select("*", previous_games),
+    )
     return both.select(
         *key,
         "num_games",

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.layouts import _operators
 from tallyhouse.sources.raw import SCHEMAS, raw_path
 from tallyhouse.sources.warehouse import Table, Warehouse
 
@@ -127,6 +128,14 @@ def executed_plan(result: DataFrame) -> str:
     return physical_plan(result)
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """The number of rows that are written to shuffles while the result is computed."""
+    result.collect()
+    executed = _operators(result._jdf.queryExecution().executedPlan())
+    exchanges = (node for node in executed if node.nodeName() == "Exchange")
+    return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in exchanges)
+
+
 def local_path(folder: Folder) -> Path:
     return Path(folder.path.removeprefix("file:"))
 

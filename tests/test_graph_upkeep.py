@@ -1,13 +1,41 @@
 """Adding games to the stored graph gives what a full load gives."""
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tallyhouse.plans.graph import EDGES, VERTICES, load_graph
-from tallyhouse.plans.graph_upkeep import add_games
-from tallyhouse.sources.raw import read_raws
+from tallyhouse.plans.graph_upkeep import add_games, property_graph_upkeep
+from tallyhouse.session import setting
+from tallyhouse.sources.raw import SCHEMAS, raw_path, read_raws
 from tallyhouse.sources.versions import Versions
 from tallyhouse.sources.warehouse import Warehouse
-from tests.support import assert_stored, data_files, rows_of, stopped_before
+from tests.support import (
+    assert_rows,
+    assert_stored,
+    data_files,
+    rows_of,
+    shuffled_rows,
+    stopped_before,
+)
+
+
+@pytest.fixture
+def league(frame, tmp_path):
+    """Writes raw tables of some games and their lines. All other columns are null."""
+
+    def write_table(name: str, columns: str, rows) -> None:
+        names = StructType.fromDDL(SCHEMAS[name]).names
+        given = (dict(zip(columns.split(), row, strict=True)) for row in rows)
+        table = frame(SCHEMAS[name], [tuple(map(row.get, names)) for row in given])
+        table.write.parquet(raw_path(str(tmp_path), name))
+
+    def write(games, lines) -> str:
+        write_table("games", "game_id season", games)
+        write_table("game_details", "game_id player_id team_abbreviation pts", lines)
+        write_table("teams", "", [])
+        return str(tmp_path)
+
+    return write
 
 
 def test_deliveries_equal_one_load_in_spite_of_a_stop_and_a_rerun(spark, warehouse, data_dir):
@@ -33,3 +61,42 @@ def test_deliveries_equal_one_load_in_spite_of_a_stop_and_a_rerun(spark, warehou
     files = data_files(warehouse.root)
     add_games(warehouse, games, lines)
     assert data_files(warehouse.root) == files
+
+
+def test_previous_games_are_found_without_shuffling_the_edges_of_other_players(spark, league):
+    games = [(1, 2021), (2, 2022), (2, 2022), (3, None)]
+    stored = [(1, 1, "A", 1.0), (1, 2, "A", 2.0), (1, 3, None, None)]
+    delivered = [(2, 1, "A", 4.0), (2, 1, "A", 5.0), (2, 2, "A", None), (2, 4, None, 7.0)]
+    incomplete = [(2, None, "A", 9.0), (None, 2, "A", 9.0)]
+    others = [(3, player, "B", None) for player in range(10, 50)]
+    data_dir = league(games, stored + delivered + incomplete + others)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        edges = property_graph_upkeep(spark, data_dir)
+        assert shuffled_rows(edges) < len(others)
+    assert_rows(
+        edges,
+        [
+            ("1", "1", "plays_in", 1, 1, 1.0, None),
+            ("2", "1", "plays_in", 1, 1, 2.0, None),
+            ("3", "1", "plays_in", 1, 1, None, None),
+            ("1", "2", "plays_in", 1, 0, 5.0, None),
+            ("2", "2", "plays_in", 1, 0, None, None),
+            ("4", "2", "plays_in", 1, 0, 7.0, None),
+            ("2", "1", "shares_team", 2, 1, 2.0, 6.0),
+            ("3", "1", "plays_against", 1, 1, None, 1.0),
+            ("3", "2", "plays_against", 1, 1, None, 2.0),
+            ("4", "1", "plays_against", 1, 0, 7.0, 5.0),
+            ("4", "2", "plays_against", 1, 0, 7.0, None),
+            *((str(high), "3", "plays_in", 1, 1, None, None) for high in range(10, 50)),
+            *(
+                (str(high), str(low), "shares_team", 1, 1, None, None)
+                for high in range(10, 50)
+                for low in range(10, high)
+            ),
+        ],
+    )
+
+
+def test_an_empty_delivery_leaves_all_games_previous_ones(spark, league):
+    edges = property_graph_upkeep(spark, league([(1, 2021)], [(1, 7, "A", 3.0)]))
+    assert_rows(edges, [("7", "1", "plays_in", 1, 1, 3.0, None)])
