player_player_edges: pair similar games in one task and shuffle only subtotals

Symptom: Building the edges between players shuffled 224 MB for 17 MB of box scores.
Evidence: Games were dealt at random, so few repeats of a pair met in one task: 5.6M rows (136 MB) were shuffled for 1.05M edges. Each side of the self-join also had a shuffle of its own (45 MB together).
Fix: Games with similar rosters share a task, in batches of bounded size, and one shuffle serves both sides of the join. Each task totals its pairs by numeric id. The subtotals keep the session's number of tasks, and one sort both checks the key and orders the write.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 832 -> 780 s, shuffle 3.45 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.28 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 235 -> 220 MB; at 6 GB of input CPU 2574 -> 2347 s, shuffle 20.90 -> 6.24 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.67 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 587 -> 747 MB.

@@ -54,27 +54,46 @@ def meetings(members: DataFrame, group: str, member: str, slice_size: int = 256)
 
     A group of more than ``slice_size`` members is cut into slices, and every two slices meet
     under a join key of their own, so a large group's work is spread over the whole cluster.
+    Groups with much the same members go to the same ``task``. Totals per task and pair need no
+    shuffle, and take in most repeats of a pair.
     """
-    large_groups = (
-        members.groupBy(group)
-        .agg(F.ceil(F.count("*") / slice_size).cast("int").alias("_slices"))
-        .where(F.col("_slices") > 1)
-    )
-    slices = F.coalesce("_slices", F.lit(1))
-    sliced = attach(members, large_groups, [group], "left").select(
-        group,
-        F.pmod(F.hash(member), slices),
-        F.explode(F.sequence(F.lit(0), slices - 1)),
-        F.struct(*members.columns),
-    )
-    subjects = sliced.toDF(group, "_subject_slice", "_object_slice", "subject")
-    objects = sliced.toDF(group, "_object_slice", "_subject_slice", "object")
-    tile = [group, "_subject_slice", "_object_slice"]
     # The number of tasks is fixed, or Spark would size them by the members and not by the pairs.
     tasks = int(members.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    slices = F.col("_slices")
+    sliced = attach(members, _batches(members, group, member, slice_size), [group]).select(
+        *members.columns,
+        "_batch",
+        F.pmod(F.hash(member), slices).alias("_own"),
+        F.explode(F.sequence(F.lit(0), slices - 1)).alias("_other"),
+    )
+    # Two slices have the same task in either order, so one shuffle serves both sides of the join.
+    task = F.pmod(F.hash("_batch", F.least("_own", "_other"), F.greatest("_own", "_other")), tasks)
+    dealt = (
+        sliced.select(*members.columns, "_own", "_other", task.alias("task"))
+        .repartitionById(tasks, "task")
+        .select("task", group, "_own", "_other", F.struct(*members.columns))
+    )
+    subjects = dealt.toDF("task", group, "_subject_slice", "_object_slice", "subject")
+    objects = dealt.toDF("task", group, "_object_slice", "_subject_slice", "object")
     return (
-        subjects.repartition(tasks, *tile)
-        .join(objects.repartition(tasks, *tile), tile)
+        subjects.join(objects, ["task", group, "_subject_slice", "_object_slice"])
         .where(F.col("subject")[member] > F.col("object")[member])
-        .select("subject", "object")
+        .select("subject", "object", "task")
+    )
+
+
+def _batches(members: DataFrame, group: str, member: str, slice_size: int) -> DataFrame:
+    """Each group's number of ``_slices``, and a ``_batch`` that similar groups tend to share.
+
+    The more members two groups share, the likelier they have the same least member hash. Where
+    the groups of one hash make more pairs than two full slices, they are dealt to several batches.
+    """
+    groups = members.groupBy(group).agg(
+        (F.count("*") / slice_size).alias("_size"), F.min(F.hash(member)).alias("_least")
+    )
+    lanes = groups.groupBy("_least").agg(F.ceil(F.sum(F.col("_size") ** 2)).alias("_lanes"))
+    return attach(groups, lanes, ["_least"]).select(
+        group,
+        F.ceil("_size").cast("int").alias("_slices"),
+        F.hash("_least", F.pmod(F.hash(group), "_lanes")).alias("_batch"),
     )

@@ -19,7 +19,7 @@ from tallyhouse.operators.quality import OneOf, primary_key
 from tallyhouse.operators.ranking import first_per_key, least_first
 from tallyhouse.plans.games import appearances, distinct_games
 from tallyhouse.scratch import checkpoint
-from tallyhouse.session import side_by_side
+from tallyhouse.session import SHUFFLE_PARTITIONS, side_by_side
 from tallyhouse.sources.raw import read_raw, read_raws
 from tallyhouse.sources.warehouse import Table, Warehouse
 
@@ -56,7 +56,8 @@ EDGES = Table(
     object_type string, edge_type string, properties string""",
     partition_by=("edge_type",),
     rules=(
-        *primary_key(*EDGE_KEY),
+        # With the partition column first, the sort that checks the key also serves the write.
+        *primary_key("edge_type", *EDGE_KEY[:-1]),
         OneOf("subject_type", VERTEX_TYPES),
         OneOf("object_type", VERTEX_TYPES),
         OneOf("edge_type", EDGE_TYPES),
@@ -122,17 +123,17 @@ def edges_to_teams(game_details: DataFrame) -> DataFrame:
 def edges_between_players(game_details: DataFrame) -> DataFrame:
     """An edge per two players who met and the way they met, from the higher id to the lower.
 
-    The pairs are grouped by the key as it is stored, so checking that key needs no new shuffle.
+    Only each task's subtotals are shuffled. They are dealt by the ids as these are stored, so
+    checking the key needs no new shuffle.
     """
     same_side = F.col("subject.team_abbreviation") == F.col("object.team_abbreviation")
-    lines = appearances(game_details, "team_abbreviation")
-    named = lines.withColumn("identifier", F.col("player_id").cast("string"))
-    totals = (
-        meetings(named, "game_id", "player_id")
+    subtotals = (
+        meetings(appearances(game_details, "team_abbreviation"), "game_id", "player_id")
         .groupBy(
-            F.col("subject.identifier").alias("subject_id"),
-            F.col("object.identifier").alias("object_id"),
-            F.when(same_side, "shares_team").otherwise("plays_against").alias("way"),
+            "task",
+            F.col("subject.player_id").alias("subject_id"),
+            F.col("object.player_id").alias("object_id"),
+            same_side.alias("same_side"),
         )
         .agg(
             F.count("*").alias("num_games"),
@@ -140,8 +141,17 @@ def edges_between_players(game_details: DataFrame) -> DataFrame:
             F.sum("object.pts").alias("object_points"),
         )
     )
-    source, target = ("subject_id", "player"), ("object_id", "player")
+    ends = [F.col(name).cast("string").alias(name) for name in ("subject_id", "object_id")]
+    way = F.when(F.col("same_side"), "shares_team").otherwise("plays_against").alias("way")
     properties = ("num_games", "subject_points", "object_points")
+    # The number of tasks is fixed, or Spark would merge them as subtotals take so few bytes.
+    tasks = int(game_details.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    totals = (
+        subtotals.repartition(tasks, *ends)
+        .groupBy(*ends, way)
+        .agg(*(F.sum(name).alias(name) for name in properties))
+    )
+    source, target = ("subject_id", "player"), ("object_id", "player")
     return as_edges(totals, source, F.col("way"), target, *properties)
 
 

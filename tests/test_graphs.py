@@ -65,6 +65,29 @@ def test_a_sliced_group_gives_every_pair_once(frame):
     )
 
 
+@pytest.mark.parametrize("slice_size", [1, 256])
+def test_nulls_meet_nobody_and_a_repeated_member_meets_others_twice(frame, slice_size):
+    rows = [(None, 1), (None, 2), (1, None), (1, 3), (1, 4), (1, 4), (2, None), (2, None)]
+    pairs = meetings(frame(MEMBERSHIPS, rows), "group", "member", slice_size)
+    assert_rows(pairs.select("subject.member", "object.member"), [(4, 3), (4, 3)])
+
+
+def test_a_pair_has_one_edge_of_each_type_whatever_its_lines_lack(frame):
+    columns = "game_id bigint, team_abbreviation string, player_id bigint, pts float"
+    teammates = [(1, "A", 10, 1.0), (1, "A", 10, 2.0), (1, "A", 9, None)]
+    opponents = [(2, "A", 10, 3.0), (2, "B", 9, None), (3, None, 10, 4.0), (3, None, 9, 5.0)]
+    incomplete = [(None, "A", 10, 1.0), (None, "A", 9, 1.0), (1, "A", None, 1.0)]
+    edges = graph.edges_between_players(frame(columns, teammates + opponents + incomplete))
+    assert_rows(
+        with_properties(edges, graph.PLAYER_PAIR_PROPERTIES).drop("properties"),
+        [
+            ("10", "player", "9", "player", "shares_team", 1, 2.0, None),
+            ("10", "player", "9", "player", "plays_against", 2, 7.0, 5.0),
+        ],
+    )
+    assert graph.edges_between_players(frame(columns, [])).isEmpty()
+
+
 @pytest.mark.parametrize("large_group", [0, 10, 1000])
 def test_neighbours_are_counted_exactly(frame, large_group):
     groups = [*GROUPS, range(20, 70)]

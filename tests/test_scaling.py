@@ -37,6 +37,7 @@ from tests.support import (
     executed_plan,
     given_data,
     rows_of,
+    shuffled_rows,
 )
 
 AS_IF_LARGE = {
@@ -70,6 +71,35 @@ def test_a_huge_group_is_paired_by_many_tasks(spark):
     assert max(per_task) < sum(per_task) / 4
 
 
+def test_groups_that_all_share_a_member_are_paired_by_many_tasks(spark):
+    members = spark.range(8000).selectExpr("id AS game", "explode(array(-1, id)) AS player")
+    pairs = meetings(members, "game", "player", slice_size=10)
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 8000
+    assert max(per_task) < sum(per_task) / 4
+
+
+def test_pairs_that_meet_again_are_totalled_before_they_are_shuffled(spark):
+    # Each of 20 groups of 40 players meets in 8 games.
+    lines = spark.range(160 * 40).selectExpr(
+        "id div 40 AS game_id", "'A' AS team_abbreviation", "id % 800 AS player_id", "1F AS pts"
+    )
+    edges, pairs = graph.edges_between_players(lines), 20 * 40 * 39 // 2
+    assert shuffled_rows(edges) < pairs + 4 * lines.count()
+    assert_rows(
+        edges.groupBy("properties").count(),
+        [('{"num_games":8,"subject_points":8.0,"object_points":8.0}', pairs)],
+    )
+
+
+def test_pair_edges_keep_their_tasks_and_are_sorted_once_for_key_and_partition(spark):
+    edges = graph.edges_between_players(read_raw(spark, given_data("sf0.001"), "game_details"))
+    with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m"):
+        plan = executed_plan(graph.EDGES.conform(edges).sortWithinPartitions("edge_type"))
+    last_stage = plan.partition("ShuffleQueryStage")[0]
+    assert re.findall(r"Sort |AQEShuffleRead", last_stage) == ["Sort "]
+
+
 def test_events_are_loaded_without_a_shuffle_of_their_own(spark, data_dir):
     events, _ = event_log._events_and_devices(spark, data_dir)
     assert "Exchange" not in executed_plan(events)
