@@ -85,12 +85,7 @@ def publish_event_files(
     ):
         passed = days.where(~is_held).select(day.cast("string")).collect()
         in_passed = day.cast("string").isin([text for (text,) in passed if text])
-        repeats = {"reason": F.coalesce("reason", F.lit("repeated")), "copies": rejected}
-        held = rows.where(is_sound & ~in_passed)
-        set_aside = stack(
-            rows.where(rejected > 0).withColumns(repeats),
-            held.withColumns({"reason": F.lit("day_held"), "copies": F.lit(1)}),
-        )
+        set_aside = _set_aside(rows, rejected, held=is_sound & ~in_passed)
         warehouse.load_partition(SET_ASIDE, delivery, set_aside)
         with warehouse.revising(EVENT_LOG) as revision:
             was_stored = F.array(day.cast("string")).isin(*map(_as_texts, revision.partitions))
@@ -115,6 +110,18 @@ def delivery_report(warehouse: Warehouse, delivery: str) -> DataFrame:
     return stack(audit, published).groupBy("event_date").agg(*merged)
 
 
+def _set_aside(rows: DataFrame, rejected: Column, held: Column) -> DataFrame:
+    """Each record's rejected copies and its held one, found in one pass. It may have both."""
+    as_rejected = F.coalesce("reason", F.lit("repeated")), rejected
+    as_held = F.lit("day_held"), held.cast("bigint")
+    entries = F.stack(F.lit(2), *as_rejected, *as_held).alias("reason", "copies")
+    return (
+        rows.where((rejected > 0) | held)
+        .select(*rows.drop("reason", "copies").columns, entries)
+        .where(F.col("copies") > 0)
+    )
+
+
 def _by_day(events: DataFrame) -> DataFrame:
     """Few files a day, however the events came. Spark splits a large day over several tasks."""
     return events.hint("rebalance", "event_date")

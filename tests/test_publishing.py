@@ -15,7 +15,7 @@ from tallyhouse.sources.csv_files import write_csv
 from tallyhouse.sources.raw import SCHEMAS
 from tallyhouse.sources.versions import Versions
 from tests.odd_rows import TEXTS
-from tests.support import assert_rows, assert_stored, stopped_before
+from tests.support import assert_rows, assert_stored, physical_plan, stopped_before
 
 
 def january(day: int) -> date:
@@ -137,6 +137,32 @@ def test_sound_days_are_published_at_once_and_the_rest_is_set_aside(warehouse, f
     )
 
 
+def test_rejected_and_held_copies_are_set_aside_in_one_scan(warehouse, one_file, monkeypatch):
+    scans, load_partition = {}, warehouse.load_partition
+
+    def noting(table, value, rows):
+        scans[table] = physical_plan(rows).count("FileScan")
+        return load_partition(table, value, rows)
+
+    sound_day = [event("/a", 1), event("/a", 1), event("/a", 1, ""), event("/b", 1)]
+    held_day = [*[event("/a", 2)] * 3, event("/b", 2), event(None, 2), event(None, 2)]
+    monkeypatch.setattr(warehouse, "load_partition", noting)
+    publish_event_files(warehouse, one_file([*sound_day, *held_day, event("", None)]), "d1", 0.25)
+    set_aside = warehouse.read(SET_ASIDE)
+    assert_rows(
+        set_aside.select("url", "event_date", "reason", "copies", F.isnotnull("record")),
+        [
+            ("/a", january(1), "repeated", 1, False),
+            ("/a", january(2), "repeated", 2, False),
+            ("/a", january(2), "day_held", 1, False),
+            ("/b", january(2), "day_held", 1, False),
+            (None, january(2), "not_null(url)", 2, True),
+            ("", None, "not_null(event_time)", 1, True),
+        ],
+    )
+    assert scans[SET_ASIDE] == 1
+
+
 @pytest.mark.parametrize("delivered", [[], [event("/a", 1)]])
 def test_a_first_delivery_needs_no_stored_log(warehouse, one_file, delivered):
     audit = publish_event_files(warehouse, one_file(delivered), "d1")
