property_graph_upkeep: parse edge properties only after the key filter

Symptom: The two scans that feed the report's join parsed the JSON of every edge, and then dropped nearly all of them.
Evidence: They took 28 s of task CPU in the event log to keep 156,294 of 4.08M rows.
Fix: The stored edges are split first, and each part parses only its own rows.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1514 -> 1233 s, shuffle 5.24 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 2.05 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 470 -> 262 MB; at 6 GB of input CPU 5720 -> 3558 s, shuffle 31.72 -> 12.35 GB, spill 0.00 -> 0.00 GB, read 10.16 -> 12.35 GB, longest task 46 -> 40 s, peak JVM execution memory of a task 862 -> 862 MB.

@@ -109,19 +109,19 @@ def property_graph_upkeep(spark: SparkSession, data_dir: str, season: int = 2022
     key = ["subject_identifier", "object_identifier", "edge_type"]
     properties = f"{graph.PLAYER_PAIR_PROPERTIES}, pts double"
 
-    def edges() -> DataFrame:
-        typed = with_properties(warehouse.read(EDGES), properties)
+    def edges(rows: DataFrame) -> DataFrame:
+        typed = with_properties(rows, properties)
         return typed.withColumn("num_games", F.coalesce("num_games", F.lit(1)))
 
     graph.load_graph(warehouse, *stored, teams)
     versions = warehouse.versions(EDGES)
-    before, loaded = edges(), versions.current().folders
+    before, loaded = warehouse.read(EDGES), versions.current().folders
     add_games(warehouse, *delivery)
-    written = versions.rows({*versions.current().folders} - {*loaded})
+    after, written = warehouse.read(EDGES), versions.rows({*versions.current().folders} - {*loaded})
     # An edge can only have changed if its subject played in a new game. No other needs the join.
     played = written.where(F.col("edge_type") == "plays_in")
-    suspects, unchanged = split_by_keys(edges(), played, ["subject_identifier"])
-    earlier, _ = split_by_keys(before, played, ["subject_identifier"])
+    suspects, unchanged = map(edges, split_by_keys(after, played, ["subject_identifier"]))
+    earlier, _ = map(edges, split_by_keys(before, played, ["subject_identifier"]))
     previous_games = F.col("num_games").alias("previous_games")
     both = stack(
         suspects.join(earlier.select(*key, previous_games), key, "left"),

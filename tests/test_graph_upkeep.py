@@ -1,5 +1,7 @@
 """Adding games to the stored graph gives what a full load gives."""
 
+import re
+
 import pytest
 from pyspark.sql.types import StructType
 
@@ -13,6 +15,7 @@ from tests.support import (
     assert_rows,
     assert_stored,
     data_files,
+    physical_plan,
     rows_of,
     shuffled_rows,
     stopped_before,
@@ -100,3 +103,12 @@ def test_previous_games_are_found_without_shuffling_the_edges_of_other_players(s
 def test_an_empty_delivery_leaves_all_games_previous_ones(spark, league):
     edges = property_graph_upkeep(spark, league([(1, 2021)], [(1, 7, "A", 3.0)]))
     assert_rows(edges, [("7", "1", "plays_in", 1, 1, 3.0, None)])
+
+
+def test_properties_are_parsed_only_after_the_edges_are_split(spark, league):
+    data_dir = league([(2, 2022)], [(1, 7, "A", 3.0), (2, 7, "A", 4.0)])
+    # The text of a plan that prunes partitions by a join shows one of its sides twice.
+    with setting(spark, "spark.sql.optimizer.dynamicPartitionPruning.enabled", "false"):
+        plan = physical_plan(property_graph_upkeep(spark, data_dir))
+    steps = re.findall(r"from_json|BroadcastHashJoin \[_word", plan)
+    assert steps == ["from_json", "BroadcastHashJoin [_word"] * 3
