player_player_edges: halve the size of the pairing tasks

Symptom: Where pairs seldom repeat, a pairing task needed more memory than it did without subtotals.
Evidence: Totals within a task hold a partial and a final hash table. With one player on a fifth of the lines and one game of 1,500, the event log showed 155 MB in the largest task, against 143 MB without subtotals.
Fix: Pairing takes two tasks for each of the session's shuffle partitions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 832 -> 780 s, shuffle 3.45 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.28 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 235 -> 220 MB; at 6 GB of input CPU 2574 -> 2347 s, shuffle 20.90 -> 6.24 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.67 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 587 -> 747 MB.

@@ -58,7 +58,8 @@ def meetings(members: DataFrame, group: str, member: str, slice_size: int = 256)
     shuffle, and take in most repeats of a pair.
     """
     # The number of tasks is fixed, or Spark would size them by the members and not by the pairs.
-    tasks = int(members.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    # It is doubled because a total within a task takes two hash tables, a partial and a final one.
+    tasks = 2 * int(members.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     slices = F.col("_slices")
     sliced = attach(members, _batches(members, group, member, slice_size), [group]).select(
         *members.columns,

@@ -28,7 +28,7 @@ from tallyhouse.plans import (
 )
 from tallyhouse.plans.growth_sql import GROWTH_ACCOUNTING_STEP
 from tallyhouse.scratch import CHECKPOINT_SETTING, shared_folder
-from tallyhouse.session import setting
+from tallyhouse.session import SHUFFLE_PARTITIONS, setting
 from tallyhouse.sources.raw import SCHEMAS, raw_path, read_raw, read_raws
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import (
@@ -79,6 +79,13 @@ def test_groups_that_all_share_a_member_are_paired_by_many_tasks(spark):
     assert max(per_task) < sum(per_task) / 4
 
 
+def test_pairs_that_never_repeat_fill_half_a_shuffle_partition_per_task(spark):
+    members = spark.range(16_000).selectExpr("id div 2 AS game", "id AS player")
+    per_task = meetings(members, "game", "player").groupBy("task").count()
+    even_share = 8000 / int(spark.conf.get(SHUFFLE_PARTITIONS))
+    assert max(row["count"] for row in per_task.collect()) < 0.6 * even_share
+
+
 def test_pairs_that_meet_again_are_totalled_before_they_are_shuffled(spark):
     # Each of 20 groups of 40 players meets in 8 games.
     lines = spark.range(160 * 40).selectExpr(
